@@ -1,0 +1,91 @@
+"""Keeping the location summary current without adding up all of Silver again.
+
+After each merge, the rows of the files that left Silver are subtracted and those of the files that
+entered it are added. Floating point makes plain subtraction unsafe: NaN and infinity never cancel,
+and taking back an absurd amount wipes out the small ones beside it. So the running sums are kept
+apart by order of magnitude, and a band whose last ride is taken back is dropped with its residue.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
+
+from farelake.functions.values import is_finite
+from farelake.operators.summaries import summed_totals
+from farelake.plans.taxi import SILVER_INCREMENTAL
+from farelake.plans.update import Update
+from farelake.schemas import ROUTE, TRIP
+from farelake.storage.lake import Lake
+from farelake.storage.table import Batch, Table, TableSpec, Version
+from farelake.streaming.runner import TableStream
+from farelake.streaming.state import add_up
+
+GOLD_BY_LOCATION_CURRENT = TableSpec(
+    "gold_by_location_current",
+    StructType([TRIP[name] for name in ROUTE])
+    .add("total_rides", LongType())
+    .add("total_distance", DoubleType())
+    .add("total_amount", DoubleType()),
+)
+
+LOCATION_SUMS = TableSpec(
+    "location_sums",
+    StructType([*GOLD_BY_LOCATION_CURRENT.schema])
+    .add("distance_band", DoubleType())
+    .add("amount_band", DoubleType()),
+)
+
+_BANDED_ROUTE = (*ROUTE, "distance_band", "amount_band")
+
+
+def maintain_location_summary(update: Update, interval: str | None = None) -> TableStream:
+    """Stream changes into Silver, and after each batch into :data:`GOLD_BY_LOCATION_CURRENT`."""
+    dataset = update.pipeline[SILVER_INCREMENTAL.name]
+    silver = update.lake.table(dataset.spec)
+    update.lake.table(GOLD_BY_LOCATION_CURRENT).create()
+    return update.start_stream(dataset, silver, interval, lambda: follow(update.lake, silver))
+
+
+def follow(lake: Lake, silver: Table) -> Version:
+    """Bring the summary up to Silver's newest version, from whichever it reflected last."""
+    sums, newest = lake.table(LOCATION_SUMS), silver.latest()
+    reflected = sums.latest().progress.get(silver.spec.name)
+    before = silver.snapshot(Version(silver.spec) if reflected is None else silver.version(reflected))
+    after = silver.snapshot(newest)
+    increments = (
+        _signed(after.read_missing_from(before), 1)
+        .unionByName(_signed(before.read_missing_from(after), -1))
+        .groupBy(*_BANDED_ROUTE)
+        .agg(*summed_totals())
+    )
+    batch = Batch(silver.spec.name, newest.table_version)
+    bands = sums.read(add_up(sums, increments, _BANDED_ROUTE, batch, keep="total_rides > 0"))
+    summary = bands.groupBy(*ROUTE).agg(
+        F.sum("total_rides").alias("total_rides"),
+        _sum_of_bands("distance_band", "total_distance"),
+        _sum_of_bands("amount_band", "total_amount"),
+    )
+    return lake.table(GOLD_BY_LOCATION_CURRENT).overwrite(summary)
+
+
+def _signed(rides: DataFrame, sign: int) -> DataFrame:
+    distance, amount = F.col("trip_distance"), F.col("total_amount")
+    return rides.select(
+        *ROUTE,
+        _band(distance).alias("distance_band"),
+        _band(amount).alias("amount_band"),
+        F.lit(sign).cast("bigint").alias("total_rides"),
+        (distance * sign).alias("total_distance"),
+        (amount * sign).alias("total_amount"),
+    )
+
+
+def _band(value: Column) -> Column:
+    """Six powers of ten per band, with 0.001 to 1000 in one; NaN and infinity are their own."""
+    return F.when(is_finite(value), F.rint(F.log10(F.abs(value)) / 6)).otherwise(value)
+
+
+def _sum_of_bands(band: str, total: str) -> Column:
+    return F.sum(F.when(~is_finite(F.col(band)), F.col(band)).otherwise(F.col(total))).alias(total)
