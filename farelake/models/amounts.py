@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import epoch_seconds, utc_hour
-from farelake.functions.values import clamp, is_finite_positive
+from farelake.functions.values import is_finite_positive
 from farelake.schemas import CARD_PAYMENT, FLAT_FARE_TARIFF, RARE_TARIFFS
 
 # Beyond these a meter reading is a fault. Holding the distance here keeps predictions finite.
@@ -21,13 +21,15 @@ MAX_MINUTES = 360.0
 # A training row is an outlier this many interquartile ranges outside the quartiles.
 _FENCE = 3.0
 
+_DAY_PARTS = 6
+
 
 def train(trips: DataFrame) -> LinearRegressionModel:
     """Fit the fare as a linear function of miles and minutes per tariff and way of payment.
 
     Amounts and distances that are a hundred times too large would dominate a least-squares fit, so
-    rides with a far-out price per mile are left out. That takes two passes over the trips, one for
-    the quartiles and one for the normal equations, and no shuffle of rows.
+    rides with a far-out price per mile are left out. All others are averaged within cells of like
+    rides, and the regression runs on those cells, weighted by their numbers of rides.
     """
     usable = trips.where(is_finite_positive("total_amount") & is_finite_positive("trip_distance"))
     # The added mile stands for the base fare, which would make short rides look far out.
@@ -40,44 +42,63 @@ def train(trips: DataFrame) -> LinearRegressionModel:
     typical = usable.where(
         log_price.between(low - reach, high + reach) & (F.col("trip_distance") <= MAX_MILES)
     )
+    cells = (
+        typical.withColumns(_description())
+        .groupBy("tariff", "by_card", "day_part", F.ceil(F.col("miles") * 2), F.ceil("minutes"))
+        .agg(
+            F.count("*").alias("rides"),
+            *(F.avg(name).alias(name) for name in ("miles", "minutes", "total_amount")),
+        )
+    )
     regression = LinearRegression(
-        labelCol="total_amount", predictionCol="predicted_amount", solver="normal", regParam=1e-3
+        labelCol="total_amount",
+        weightCol="rides",
+        predictionCol="predicted_amount",
+        solver="normal",
+        regParam=1e-3,
     )
-    return regression.fit(typical.select("total_amount", _features().alias("features")))
+    return regression.fit(cells.select("total_amount", "rides", _features().alias("features")))
 
 
 def predict(model: LinearRegressionModel, trips: DataFrame) -> DataFrame:
     """Add a finite ``predicted_amount`` to the trips that have a finite, positive distance."""
-    measured = trips.where(is_finite_positive("trip_distance"))
-    return model.transform(measured.withColumn("features", _features())).drop("features")
+    described = trips.where(is_finite_positive("trip_distance")).withColumns(_description())
+    priced = model.transform(described.withColumn("features", _features()))
+    return priced.select(*trips.columns, "predicted_amount")
+
+
+def _description() -> dict[str, Column]:
+    """A ride without nulls: unknown codes mean a metered cash ride, a bad clock zero minutes."""
+    minutes = (epoch_seconds("drop_time") - epoch_seconds("pickup_time")) / 60
+    tariff = F.col("ratecode_id")
+    return {
+        "miles": F.least("trip_distance", F.lit(MAX_MILES)),
+        "minutes": F.when(minutes.between(0, MAX_MINUTES), minutes).otherwise(0.0),
+        "tariff": F.when(tariff.isin(FLAT_FARE_TARIFF, *RARE_TARIFFS), tariff).otherwise(0),
+        "by_card": F.col("payment_type").eqNullSafe(CARD_PAYMENT),
+        "day_part": F.coalesce(F.floor(utc_hour("pickup_time") * _DAY_PARTS / 24), F.lit(0)),
+    }
 
 
 def _features() -> Column:
-    """Null and unknown codes fall back on a metered cash ride, a bad clock on the miles alone."""
-    miles = clamp(F.col("trip_distance"), 0.0, MAX_MILES)
-    duration = (epoch_seconds("drop_time") - epoch_seconds("pickup_time")) / 60
-    timed = _flag((duration > 0) & (duration <= MAX_MINUTES))
-    minutes = timed * F.coalesce(duration, F.lit(0.0))
-    flat = _flag(F.col("ratecode_id") == FLAT_FARE_TARIFF)
-    card = _flag(F.col("payment_type") == CARD_PAYMENT)
+    miles, minutes, card = F.col("miles"), F.col("minutes"), F.col("by_card").cast("double")
+    flat, *rare = (_is("tariff", tariff) for tariff in (FLAT_FARE_TARIFF, *RARE_TARIFFS))
     metered_miles = (1 - flat) * miles
-    rare = [_flag(F.col("ratecode_id") == tariff) for tariff in RARE_TARIFFS]
-    hour = utc_hour("pickup_time")
     return array_to_vector(
         F.array(
             metered_miles,
             (1 - flat) * minutes,
-            (1 - timed) * metered_miles,
+            _is("minutes", 0) * metered_miles,
             flat,
             card,
             card * flat,
             card * metered_miles,
             *rare,
             *(tariff * miles for tariff in rare),
-            *(_flag(hour.between(start, start + 3)) for start in range(4, 24, 4)),
+            *(_is("day_part", part) for part in range(1, _DAY_PARTS)),
         )
     )
 
 
-def _flag(condition: Column) -> Column:
-    return F.when(condition, 1.0).otherwise(0.0)
+def _is(column: str, value: int) -> Column:
+    return (F.col(column) == value).cast("double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_seconds
 from farelake.functions.values import clamp, is_finite
+from farelake.operators.frames import with_computed_once
 from farelake.rides import valid_trips
 from farelake.schemas import CHARGES, FLAT_FARE_TARIFF, RIDE_FACTS, RIDE_KEY
 from farelake.session import materialised
@@ -20,61 +21,68 @@ from farelake.session import materialised
 # Scores are held to this and rounded to hundredths, so at most 100,001 different ones exist.
 MAX_SCORE = 1_000.0
 
+# The signals, each with the least spread that it is granted. Totals usually match their charges to
+# the cent, and without a floor any difference at all would look infinitely odd.
+LEAST_SPREADS = {
+    "price_per_mile": 0.3,
+    "distance": 0.7,
+    "speed": 0.4,
+    "total_against_charges": 0.05,
+    "pickup_date": 30.0,
+}
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILES_APART = 1.349
 
 
 @dataclass(frozen=True)
 class Norm:
-    """The usual value of a signal, and its robust standard deviation."""
+    """The usual value of a signal for one kind of ride, and its robust standard deviation."""
 
+    signal: str
+    flat_fare: bool
     centre: float
     spread: float
 
 
-Norms = dict[bool, dict[str, Norm]]
-
-
-def learn_norms(trips: DataFrame) -> Norms:
-    """Each signal's norm for flat-fare (``True``) and other rides, from one pass of sketches."""
-    signals = _signals()
+def learn_norms(trips: DataFrame) -> list[Norm]:
+    """Each signal's norm for flat-fare and for other rides, from one pass of quantile sketches."""
     quartiles = (
-        F.percentile_approx(F.when(is_finite(value), value), [0.25, 0.5, 0.75], 1_000).alias(name)
-        for name, (value, _) in signals.items()
+        F.percentile_approx(F.when(is_finite(F.col(name)), F.col(name)), [0.25, 0.5, 0.75], 1_000)
+        for name in LEAST_SPREADS
     )
-    norms: Norms = {}
-    for tariff in valid_trips(trips).groupBy(_is_flat_fare().alias("flat")).agg(*quartiles).collect():
-        norms[tariff.flat] = {}
-        for name, (_, least_spread) in signals.items():
-            if tariff[name]:
-                low, centre, high = tariff[name]
+    norms = []
+    for flat_fare, *found in _with_signals(trips).groupBy("flat_fare").agg(*quartiles).collect():
+        for (signal, least_spread), values in zip(LEAST_SPREADS.items(), found):
+            if values:
+                low, centre, high = values
                 spread = max((high - low) / _QUARTILES_APART, least_spread)
-                norms[tariff.flat][name] = Norm(centre, spread)
+                norms.append(Norm(signal, flat_fare, centre, spread))
     return norms
 
 
-def score_trips(trips: DataFrame, norms: Norms) -> DataFrame:
+def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
     """Give each valid trip its greatest deviation, in spreads, and that signal as the reason."""
 
-    def deviation(name: str, value: Column) -> Column:
+    def deviation(signal: str) -> Column:
         spreads = F.lit(None).cast("double")
-        for flat, known in norms.items():
-            if norm := known.get(name):
-                off = F.abs(value - norm.centre) / norm.spread
-                spreads = F.when(_is_flat_fare() == flat, off).otherwise(spreads)
-        return F.struct(clamp(spreads, 0.0, MAX_SCORE).alias("score"), F.lit(name).alias("signal"))
-
-    worst = F.greatest(*(deviation(name, value) for name, (value, _) in _signals().items()))
-    return (
-        valid_trips(trips)
-        .select(*RIDE_KEY, *RIDE_FACTS, worst.alias("worst"))
-        .withColumns({"anomaly_score": F.col("worst.score"), "reason": F.col("worst.signal")})
-        .drop("worst")
+        for norm in norms:
+            if norm.signal == signal:
+                off = F.abs(F.col(signal) - norm.centre) / norm.spread
+                spreads = F.when(F.col("flat_fare") == norm.flat_fare, off).otherwise(spreads)
+        return F.struct(spreads.alias("spreads"), F.lit(signal).alias("signal"))
+
+    worst = F.greatest(*(deviation(signal) for signal in LEAST_SPREADS))
+    return with_computed_once(_with_signals(trips), {"worst": worst}).select(
+        *RIDE_KEY,
+        *RIDE_FACTS,
+        clamp(F.col("worst.spreads"), 0.0, MAX_SCORE).alias("anomaly_score"),
+        F.col("worst.signal").alias("reason"),
     )
 
 
 def rank_suspicious(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """All trips that score at least ``threshold``, with ``review_rank`` 1 for the worst.
+    """All trips that score at least ``threshold``, with ``anomaly_rank`` 1 for the worst.
 
     Equal scores share a rank. The ranks come from a count per score, which is small enough for one
     window and a broadcast however many trips there are.
@@ -84,26 +92,24 @@ def rank_suspicious(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
         scored.where(score >= threshold).withColumn("anomaly_score", F.round(score, 2))
     )
     as_bad = F.sum("count").over(Window.orderBy(score.desc()))
-    ranks = suspicious.groupBy(score).count()
-    ranks = ranks.select(score, (as_bad - F.col("count") + 1).alias("review_rank"))
-    return suspicious.join(F.broadcast(ranks), "anomaly_score").select("review_rank", *scored.columns)
+    ranks = suspicious.groupBy(score).count().withColumn("anomaly_rank", as_bad - F.col("count") + 1)
+    ranked = suspicious.join(F.broadcast(ranks), "anomaly_score")
+    return ranked.select("anomaly_rank", *scored.columns)
 
 
-def _signals() -> dict[str, tuple[Column, float]]:
-    """Each signal with the least spread it is granted; totals usually match their charges exactly."""
+def _with_signals(trips: DataFrame) -> DataFrame:
+    """The valid trips with their signals; ratios are logarithms, so that both directions count."""
     amount, miles = F.col("total_amount"), F.col("trip_distance")
     seconds = epoch_seconds("drop_time") - epoch_seconds("pickup_time")
-    # A ride that ends before it starts is treated as an impossibly fast one.
-    hours = clamp(seconds, 0.1, float("inf")) / SECONDS_PER_HOUR
-    charges = clamp(sum(F.col(name) for name in CHARGES), 0.01, float("inf"))
-    return {
-        "price_per_mile": (F.log(amount) - F.log1p(miles), 0.3),
-        "distance": (F.log(miles), 0.7),
-        "speed": (F.log(miles / hours), 0.4),
-        "total_against_charges": (F.log(amount / charges), 0.05),
-        "pickup_time": (epoch_seconds("pickup_time") / SECONDS_PER_DAY, 30.0),
+    charges = sum(F.col(name) for name in CHARGES)
+    # A ride that ends before it starts counts as an impossibly fast one.
+    hours = F.when(seconds < 0.1, 0.1).otherwise(seconds) / SECONDS_PER_HOUR
+    signals = {
+        "flat_fare": F.col("ratecode_id").eqNullSafe(FLAT_FARE_TARIFF),
+        "price_per_mile": F.log(amount) - F.log1p(miles),
+        "distance": F.log(miles),
+        "speed": F.log(miles / hours),
+        "total_against_charges": F.log(amount / F.when(charges < 0.01, 0.01).otherwise(charges)),
+        "pickup_date": epoch_seconds("pickup_time") / SECONDS_PER_DAY,
     }
-
-
-def _is_flat_fare() -> Column:
-    return F.col("ratecode_id").eqNullSafe(FLAT_FARE_TARIFF)
+    return with_computed_once(valid_trips(trips), signals)

@@ -37,12 +37,13 @@ def rank_locations(trips: DataFrame, iterations: int = 20, damping: float = 0.85
     even_share = F.lit(1 / max(locations.count(), 1))
     links = materialised(_links(routes, locations, even_share))
 
-    dead_ends = locations.where(F.col("leaving").isNull()).select(F.lit(_HUB).alias("node"))
-    scores = stack([locations, dead_ends]).groupBy("node").agg(F.sum(even_share).alias("score"))
+    start = locations.select("node", even_share.alias("score"))
+    stranded = locations.select(F.lit(_HUB), _if_dead_end(even_share))
+    scores = start.union(stranded).groupBy("node").agg(F.sum("score").alias("score"))
     restart = F.when(F.col("node") == _HUB, 1 - damping).otherwise(0)
     received = F.sum(F.col("share") * (damping * F.col("score") + restart)).alias("score")
     for done in range(iterations):
-        if done % _ITERATIONS_PER_PLAN == 0:
+        if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialised(scores)
         scores = links.join(scores, "node").groupBy("target").agg(received).toDF("node", "score")
     return scores.where(F.col("node") != _HUB).toDF("location_id", "flow_score")
@@ -64,7 +65,11 @@ def _links(routes: DataFrame, locations: DataFrame, even_share: Column) -> DataF
     into_hub = (
         direct.join(locations.withColumnRenamed("node", "target"), "target")
         .groupBy("node")
-        .agg(F.sum(F.when(F.col("leaving").isNull(), F.col("share")).otherwise(0)).alias("share"))
+        .agg(F.sum(_if_dead_end(F.col("share"))).alias("share"))
         .withColumn("target", F.lit(_HUB))
     )
     return direct.unionByName(into_hub)
+
+
+def _if_dead_end(value: Column) -> Column:
+    return F.when(F.col("leaving").isNull(), value).otherwise(0)

@@ -14,9 +14,11 @@ from farelake.operators.joins import matching
 from farelake.storage.snapshot import FILE
 from farelake.storage.table import Batch, Table, Version, WriteKind
 
-# A segment of at most this many rows is rewritten whole by the next merge. That is cheaper than
-# searching it, and keeps a run of small deliveries from leaving a trail of small files.
+# A merge rewrites a segment whole if it has at most this many rows, or at most this many times the
+# rows of the delivery. That is cheaper than searching it, and keeps a run of small deliveries from
+# leaving a trail of small files.
 FOLD_ROWS = 2_000_000
+FOLD_RATIO = 3
 
 # Up to this many integer keys, about 100 MB in memory, are sent to every executor.
 BROADCAST_KEYS = 1_000_000
@@ -86,21 +88,16 @@ def merge(
     base = table.latest()
     if base.has_applied(batch):
         return base
+    if input_rows is None:
+        input_rows = changes.count()
     stored = table.snapshot(base)
-    kept = replace(stored, segments=[s for s in stored.segments if s.rows > FOLD_ROWS])
-    if kept.segments:
-        reached = affected(kept.read(with_files=True)).select(FILE).distinct().collect()
-        files = kept.read_files((row[FILE] for row in reached), with_files=True)
-        kept = kept.without(dict(files.groupBy(FILE).count().collect()))
-    merged = combine(stored.read_missing_from(kept).unionByName(changes))
-    return table.rewrite(
-        base,
-        WriteKind.MERGE,
-        kept.segments,
-        table.spec.arrange(merged),
-        batch,
-        changes.count() if input_rows is None else input_rows,
-    )
+    fold_rows = max(FOLD_ROWS, FOLD_RATIO * input_rows) if input_rows else 0
+    kept = replace(stored, segments=[s for s in stored.segments if s.rows > fold_rows])
+    if kept.segments and input_rows:
+        reached = affected(kept.read(with_files=True)).select(FILE).distinct()
+        kept = kept.without(row[FILE] for row in reached.collect())
+    merged = table.spec.arrange(combine(stored.read_missing_from(kept).unionByName(changes)))
+    return table.rewrite(base, WriteKind.MERGE, kept.segments, merged, batch, input_rows)
 
 
 def with_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

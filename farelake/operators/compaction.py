@@ -2,61 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_on_keys
-from farelake.session import materialised
 from farelake.storage.snapshot import FILE, FILE_BYTES
 from farelake.storage.table import Table, Version, WriteKind
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
-_PARTITION = "_partition"
+# Files merged per version. It bounds the file names that are collected and broadcast; further
+# passes take the rest.
+FILES_PER_PASS = 100_000
 
 
 def live_files(table: Table, version: Version | None = None) -> DataFrame:
-    """One row per data file of a version: ``partition``, ``file``, ``bytes`` and ``rows``."""
-    return (
-        table.snapshot(version)
-        .read(with_files=True)
-        .groupBy(
-            _partition_value(table).alias("partition"),
-            F.col(FILE).alias("file"),
-            F.col(FILE_BYTES).alias("bytes"),
-        )
-        .agg(F.count("*").alias("rows"))
-    )
+    """One row per data file of a version: its ``partition`` value, ``file`` name and ``bytes``."""
+    partition = F.col(table.spec.partition_by) if table.spec.partition_by else F.lit(None)
+    rows = table.snapshot(version).read(with_files=True)
+    return rows.select(partition, FILE, FILE_BYTES).toDF("partition", "file", "bytes").distinct()
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Rewrite each partition's files of under a quarter of ``target_bytes`` into fewer ones.
 
-    A partition gets as many bins as its small files fill, so a hot one is still written by many
-    tasks. Every file goes whole into one bin, so no partition ends with more files than it had.
-    Readers switch over with the new version, and streams of the table never see the new files.
+    The files are packed into bins of up to that size and each bin is written by a task of its own,
+    so a hot partition is still shared out and none ends with more files than it had. Readers switch
+    over with the new version, and streams of the table never see the new files.
     """
-    base = table.latest()
-    small = live_files(table, base).where(F.col("bytes") < target_bytes // 4)
-    small = materialised(small.withColumnRenamed("partition", _PARTITION))
-    bins = (
-        small.groupBy(_PARTITION)
-        .agg(F.ceil(F.sum("bytes") / target_bytes).alias("_bins"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
-        .drop("files")
-    )
-    file_rows = dict(join_on_keys(small, bins, [_PARTITION]).select("file", "rows").collect())
-    if not file_rows:
-        return base
+    while True:
+        base = table.latest()
+        small = live_files(table, base).where(F.col("bytes") < target_bytes // 4)
+        picked = small.orderBy("partition", "file").take(FILES_PER_PASS)
+        bins = _pack(picked, target_bytes)
+        if not bins:
+            return base
+        version = _rewrite_bins(table, base, bins)
+        if len(picked) < FILES_PER_PASS:
+            return version
 
-    stored = table.snapshot(base)
-    kept = stored.without(file_rows)
-    rows = stored.read_missing_from(kept, with_files=True)
-    binned = join_on_keys(rows.withColumn(_PARTITION, _partition_value(table)), bins, [_PARTITION])
-    tasks = bins.agg(F.sum("_bins")).first()[0]
-    packed = binned.repartition(tasks, _PARTITION, F.pmod(F.xxhash64(FILE), F.col("_bins")))
-    return table.rewrite(base, WriteKind.COMPACT, kept.segments, packed.select(*stored.schema.names))
 
+def _pack(files: Iterable[Row], target_bytes: int) -> list[list[str]]:
+    """Group neighbouring files of a partition; a file that stays alone is left as it is."""
+    filled, bins = defaultdict(int), defaultdict(list)
+    for partition, file, size in files:
+        bins[partition, filled[partition] // target_bytes].append(file)
+        filled[partition] += size
+    return [members for members in bins.values() if len(members) > 1]
 
-def _partition_value(table: Table) -> Column:
-    return F.col(table.spec.partition_by) if table.spec.partition_by else F.lit(None).cast("string")
+
+def _rewrite_bins(table: Table, base: Version, bins: list[list[str]]) -> Version:
+    stored = table.snapshot(base)
+    kept = stored.without(file for members in bins for file in members)
+    rows = stored.read_missing_from(kept, with_files=True)
+    bin_of = rows.sparkSession.createDataFrame(
+        [(file, number) for number, members in enumerate(bins) for file in members],
+        f"{FILE} string, _bin int",
+    )
+    packed = rows.join(F.broadcast(bin_of), FILE).repartitionById(len(bins), "_bin")
+    return table.rewrite(base, WriteKind.COMPACT, kept.segments, packed.select(stored.schema.names))

@@ -49,10 +49,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     cannot hold. Values are scanned only for columns that arrive in another type.
     """
     given = [field for field in schema if GENERATED_AS not in field.metadata]
-    sources = _match_names(rows.schema, schema, given)
-    _require_convertible(rows, list(zip(sources, given)))
-    bound = rows.select(*(_convert(s, field).alias(field.name) for s, field in zip(sources, given)))
-    return bound.select(*(_declared(field) for field in schema))
+    pairs = list(zip(_match_names(rows.schema, schema, given), given))
+    _require_convertible(rows, pairs)
+    if any((have.name, have.dataType) != (want.name, want.dataType) for have, want in pairs):
+        rows = rows.select(*(_convert(have, want).alias(want.name) for have, want in pairs))
+    return rows.select(*(_declared(field) for field in schema))
 
 
 def _match_names(

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,6 +26,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that Spark does not copy them into every later filter and aggregate.
+
+    The optimiser inlines a projection into its users, but not a generator of one row.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
     """A few rows of metadata as one partition, without the Python workers of createDataFrame."""
     schema = StructType.fromDDL(columns)

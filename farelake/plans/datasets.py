@@ -27,11 +27,16 @@ class PipelineError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """Data from outside the pipeline: ``read`` gives all its rows, ``stream`` the new ones."""
+    """Data from outside the pipeline: ``read`` gives all its rows, ``stream`` the new ones.
+
+    A micro-batch is passed over more than once. ``cache_batches`` is for sources whose files are so
+    many that opening them again would cost more than keeping their rows.
+    """
 
     name: str
     read: Callable[[SparkSession], DataFrame] | None = None
     stream: Callable[[SparkSession], DataFrame] | None = None
+    cache_batches: bool = False
 
     inputs = ()
 

@@ -33,6 +33,11 @@ def _with_load_time(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.current_timestamp().alias("created_on"))
 
 
+def _typed_csv_trips(lines: DataFrame) -> DataFrame:
+    """The files are small and many, so their rows are gathered into full-sized Bronze files."""
+    return type_lines(lines, schemas.TRIP).hint("rebalance", "vendor_id")
+
+
 BRONZE_COMPLETE = Stored(
     TableSpec(
         "bronze_complete",
@@ -89,7 +94,7 @@ BRONZE_INCREMENTAL = Stored(
     ),
     Mode.INCREMENTAL,
     inputs=("trip_csv_files",),
-    query=partial(type_lines, schema=schemas.TRIP),
+    query=_typed_csv_trips,
 )
 
 VIEW_INCREMENTAL = View(
@@ -131,7 +136,11 @@ def taxi_pipeline(landing: Landing) -> Pipeline:
         [
             Source("taxi_trips", read=partial(read_with_provenance, path=landing.parquet_trips)),
             Source("taxi_zones", read=lambda spark: spark.read.parquet(landing.zones)),
-            Source("trip_csv_files", stream=partial(stream_lines, folder=landing.csv_trips)),
+            Source(
+                "trip_csv_files",
+                stream=partial(stream_lines, folder=landing.csv_trips),
+                cache_batches=True,
+            ),
             BRONZE_COMPLETE,
             SILVER_COMPLETE,
             GOLD_BY_LOCATION,

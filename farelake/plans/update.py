@@ -7,6 +7,7 @@ import threading
 import time
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from farelake.operators.expectations import (
     passing_sql,
     violations,
 )
+from farelake.operators.frames import cached
 from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View
 from farelake.plans.logs import enforce_rules, update_log
 from farelake.storage.lake import Lake, new_run_id
@@ -118,10 +120,13 @@ class Update:
         """Start moving the new rows of an incremental dataset's input into ``table``."""
         source = self.pipeline[dataset.inputs[0]]
         view = source if isinstance(source, View) else None
+        origin = self.pipeline[view.source] if view else source
+        hold = cached if isinstance(origin, Source) and origin.cache_batches else nullcontext
 
         def apply(rows: DataFrame, batch: Batch) -> None:
             if not table.latest().has_applied(batch):
-                self._apply_batch(dataset, view, table, rows, batch)
+                with hold(rows):
+                    self._apply_batch(dataset, view, table, rows, batch)
             after_batch()
 
         return TableStream(self._stream(source.name), table, apply, interval)

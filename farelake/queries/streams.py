@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.jobs.monitors import start_monitor
 from farelake.plans.update import Update
 from farelake.queries.workspace import (
     FEBRUARY,
@@ -14,20 +15,12 @@ from farelake.queries.workspace import (
     rows_unless_refused,
 )
 from farelake.schemas import BRONZE_TRIP
-from farelake.streaming.borough_hourly import BOROUGH_HOURLY, count_borough_hours
-from farelake.streaming.cab_shifts import CAB_SHIFTS, track_cab_shifts
 from farelake.streaming.location_totals import GOLD_BY_LOCATION_CURRENT, maintain_location_summary
-from farelake.streaming.resent_rows import DISTINCT_TRIPS, drop_resent_rows
-from farelake.streaming.rule_counts import DELIVERY_QUALITY, track_rule_counts
 
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality log: passes and violations per delivery and rule."""
-    work = Workspace(spark, data_dir)
-    for delivery in work.feed_deliveries(FEBRUARY):
-        work.deliver(delivery)
-        track_rule_counts(work.lake, work.bronze.read_stream()).wait()
-    return work.lake.read(DELIVERY_QUALITY.name)
+    return _replay_into_monitor(Workspace(spark, data_dir), "delivery_quality")
 
 
 @rows_unless_refused(f"{ROUTE_COLUMNS}, {TOTAL_COLUMNS}")
@@ -44,25 +37,23 @@ def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_borough_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per borough and pickup hour, from the rows that came within three days."""
     work = Workspace(spark, data_dir)
-    for delivery in work.feed_deliveries(FEBRUARY):
-        work.deliver(delivery)
-        count_borough_hours(work.lake, work.bronze.read_stream(), work.source("taxi_zones")).wait()
-    return work.lake.read(BOROUGH_HOURLY.name)
+    work.jobs().update("zones_bronze")
+    return _replay_into_monitor(work, "borough_hourly")
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with every row that was sent again left out."""
-    work = Workspace(spark, data_dir)
-    for delivery in work.feed_deliveries(FEBRUARY):
-        work.deliver(delivery)
-        drop_resent_rows(work.lake, work.bronze.read_stream()).wait()
-    return work.lake.read(DISTINCT_TRIPS.name).select(*BRONZE_TRIP.names)
+    distinct = _replay_into_monitor(Workspace(spark, data_dir), "distinct_trips")
+    return distinct.select(*BRONZE_TRIP.names)
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's working shifts; a pause of more than two hours ends one."""
-    work = Workspace(spark, data_dir)
+    return _replay_into_monitor(Workspace(spark, data_dir), "cab_shifts")
+
+
+def _replay_into_monitor(work: Workspace, table: str) -> DataFrame:
     for delivery in work.feed_deliveries(FEBRUARY):
         work.deliver(delivery)
-        track_cab_shifts(work.lake, work.bronze.read_stream()).wait()
-    return work.lake.read(CAB_SHIFTS.name)
+        start_monitor(work.lake, table).wait()
+    return work.lake.read(table)

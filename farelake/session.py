@@ -25,6 +25,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small delivery still opens hundreds of partition files: keep all cores writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Landed files are tiny. At Spark's 4 MB per open file a task would read only 32 of them.
+        "spark.sql.files.openCostInBytes": "256k",
         # One listing task per core instead of one per partition folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(8, spark.sparkContext.defaultParallelism)

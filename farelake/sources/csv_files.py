@@ -63,10 +63,11 @@ def type_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     layouts = (
         numbered.groupBy("path")
         .agg(F.min(F.struct("block", "line_id", "line", "modified_at")).alias("first"))
+        .withColumn("header", header_keys(F.col("first.line")))
         .select(
             "path",
             F.col("first.line_id").alias("header_id"),
-            column_positions(header_keys(F.col("first.line")), schema).alias("positions"),
+            column_positions(F.col("header"), schema).alias("positions"),
             delivered_name(stored_name).alias("file_name"),
             intake_time(stored_name, F.col("first.modified_at")).alias("created_on"),
         )
@@ -121,8 +122,8 @@ def archive_lines(archive: DataFrame, **per_file: Column) -> DataFrame:
 
 def column_positions(header: Column, schema: StructType) -> Column:
     """For each declared column, where the header keys first name it: from 1, or 0 if nowhere."""
-    keys = F.lit([name_key(field.name) for field in schema])
-    return F.transform(keys, lambda key: F.array_position(header, key).cast("int"))
+    positions = (F.array_position(header, name_key(field.name)) for field in schema)
+    return F.array(*positions).cast("array<int>")
 
 
 def declared_cells(schema: StructType) -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -13,9 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.storage.location import Location
 
+# Columns that a scan adds on request: the row's segment, its file from there on, and that file's size.
 SEGMENT = "segment"
-
-# Columns that a scan adds on request: the row's file, named from its segment on, and its size.
 FILE = "_file"
 FILE_BYTES = "_file_bytes"
 
@@ -48,7 +47,7 @@ class Snapshot:
     segments: Sequence[Segment] = ()
 
     def read(self, with_files: bool = False) -> DataFrame:
-        """The rows, optionally with the :data:`FILE` and :data:`FILE_BYTES` columns."""
+        """The rows, optionally with the columns that tell where each is stored."""
         names = [segment.name for segment in self.segments]
         return self._scan(names, with_files, self._live_sql())
 
@@ -69,18 +68,17 @@ class Snapshot:
         rows = replace(self, segments=whole).read(with_files)
         return rows.unionByName(self.read_files(single, with_files)) if single else rows
 
-    def without(self, file_rows: Mapping[str, int]) -> Snapshot:
-        """This snapshot less some files, each given with its number of rows."""
-        by_segment = defaultdict(list)
-        for file in file_rows:
-            by_segment[file.partition("/")[0]].append(file)
+    def without(self, files: Iterable[str]) -> Snapshot:
+        """This snapshot less some of its files, whose rows are counted from their footers."""
+        files = sorted(files)
+        counted = self.read_files(files, with_files=True).groupBy(SEGMENT).count()
+        lost_rows = dict(counted.collect())
+        lost_files = defaultdict(list)
+        for file in files:
+            lost_files[file.partition("/")[0]].append(file)
         segments = [
-            Segment(
-                segment.name,
-                segment.rows - sum(file_rows[file] for file in by_segment[segment.name]),
-                [*segment.retired, *by_segment[segment.name]],
-            )
-            for segment in self.segments
+            Segment(s.name, s.rows - lost_rows.get(s.name, 0), [*s.retired, *lost_files[s.name]])
+            for s in self.segments
         ]
         return replace(self, segments=[segment for segment in segments if segment.rows])
 
@@ -113,7 +111,7 @@ class Snapshot:
             rows = rows.where(condition)
         columns = [f"`{name}`" for name in self.schema.names]
         if with_files:
-            columns += [f"{_FILE_SQL} AS {FILE}", f"_metadata.file_size AS {FILE_BYTES}"]
+            columns += [SEGMENT, f"{_FILE_SQL} AS {FILE}", f"_metadata.file_size AS {FILE_BYTES}"]
         return rows.selectExpr(*columns)
 
 

@@ -43,6 +43,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
