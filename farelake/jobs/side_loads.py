@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.changes import upsert
-from farelake.operators.expectations import passing
 from farelake.plans.datasets import View
-from farelake.plans.logs import enforce_rules
+from farelake.plans.gate import Gate
 from farelake.rides import RIDE_VERSIONS, VALID_RIDE_ID
 from farelake.schemas import BRONZE_TRIP
 from farelake.storage.lake import Lake, new_run_id
@@ -26,9 +25,8 @@ def apply_changes(
     lake: Lake, view: View, silver: Table, changes: DataFrame, batch: Batch | None = None
 ) -> Version:
     """Pass raw change rows through the checked view, as the stream does, and upsert them."""
-    rows = changes.selectExpr(*view.columns)
-    counts = enforce_rules(lake, new_run_id(), view.name, rows, view.rules)
-    return upsert(silver, passing(rows, view.rules), RIDE_VERSIONS, batch, counts.kept)
+    passed = Gate(lake, new_run_id()).check(view, changes.selectExpr(*view.columns))
+    return upsert(silver, passed.rows, RIDE_VERSIONS, batch, passed.row_count)
 
 
 def seed(lake: Lake, view: View, silver: Table, trips: DataFrame) -> Version:

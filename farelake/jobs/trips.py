@@ -11,6 +11,7 @@ from farelake.operators.compaction import compact
 from farelake.plans import taxi
 from farelake.plans.continuous import ContinuousUpdate
 from farelake.plans.datasets import Pipeline, View
+from farelake.plans.gate import Withdrawal
 from farelake.plans.update import Update
 from farelake.sources.landing import Landing
 from farelake.storage.lake import Lake
@@ -54,7 +55,8 @@ class TripJobs:
         ``withdraw`` resumes a stream that bad ride ids have halted, by quarantining those rows.
         """
         pipeline = self.pipeline.leading_to(*datasets) if datasets else self.pipeline
-        return Update(pipeline, self.lake, self.retries, withdraw).run()
+        withdrawal = Withdrawal.ALL if withdraw else Withdrawal.NONE
+        return Update(pipeline, self.lake, self.retries, withdrawal).run()
 
     def refresh_complete(self) -> Update:
         """Read every landed Parquet trip again and replace Bronze, Silver and both summaries."""
@@ -90,7 +92,8 @@ class TripJobs:
     def rebuild_silver(self) -> Update:
         """Rebuild the incremental Silver table under the pipeline's present rules.
 
-        The seed and the backfills that the old table had are applied to the new one as well.
+        The seed and the backfills that the old table had are applied to the new one as well, and
+        rows that were withdrawn from the stream stay out.
         """
 
         def repeat_side_loads(draft: Table) -> None:
@@ -100,7 +103,7 @@ class TripJobs:
             if backfills.exists():
                 side_loads.apply_changes(self.lake, self._view, draft, backfills.read())
 
-        update = Update(self.pipeline, self.lake, self.retries)
+        update = Update(self.pipeline, self.lake, self.retries, Withdrawal.EARLIER)
         return update.rebuild(self._silver.spec.name, repeat_side_loads)
 
     def compact_bronze(self) -> Version:

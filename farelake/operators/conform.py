@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
@@ -80,13 +80,25 @@ def _require_convertible(rows: DataFrame, pairs: list[tuple[StructField, StructF
         if not _related(source.dataType, target.dataType):
             found, wanted = source.dataType.simpleString(), target.dataType.simpleString()
             raise SchemaMismatch(target.name, f"is {found}, not {wanted}")
-    if not retyped:
-        return
-    losses = rows.agg(*(F.count_if(_is_lost(source, target)) for source, target in retyped)).first()
-    for (_, target), lost in zip(retyped, losses):
-        if lost:
-            wanted = target.dataType.simpleString()
-            raise SchemaMismatch(target.name, f"has {lost} values that are not {wanted}")
+    if retyped and (lost := _find_lost_value(rows, retyped)):
+        raise SchemaMismatch(lost.column, f"holds {lost.value!r}, which is not {lost.wanted}")
+
+
+def _find_lost_value(rows: DataFrame, pairs: list[tuple[StructField, StructField]]) -> Row | None:
+    """Look for a value that does not convert. Failing casts are slow, so each task stops at one."""
+    findings = (
+        F.when(
+            _is_lost(source, target),
+            F.struct(
+                F.lit(target.name).alias("column"),
+                F.lit(target.dataType.simpleString()).alias("wanted"),
+                _column(source).cast("string").alias("value"),
+            ),
+        )
+        for source, target in pairs
+    )
+    found = rows.select(F.coalesce(*findings).alias("lost")).dropna().limit(1)
+    return found.agg(F.first("lost")).first()[0]
 
 
 def _related(source: DataType, target: DataType) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -52,7 +52,12 @@ class RuleCounts:
     @property
     def fatal(self) -> list[Rule]:
         """The broken rules that fail the update."""
-        return [rule for rule, rows in self.violated.items() if rows and rule.action is Action.FAIL]
+        return fail_rules(rule for rule, rows in self.violated.items() if rows)
+
+
+def fail_rules(rules: Iterable[Rule]) -> list[Rule]:
+    """The rules whose action is to fail the update."""
+    return [rule for rule in rules if rule.action is Action.FAIL]
 
 
 def meets_all(rules: Sequence[Rule]) -> Column:
@@ -104,6 +109,6 @@ def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.where(~meets_all(rules)).withColumns(
         {
             "broken_rules": F.concat_ws(",", *(F.when(~r.holds(), r.name) for r in by_name)),
-            "fails_update": ~meets_all([rule for rule in rules if rule.action is Action.FAIL]),
+            "fails_update": ~meets_all(fail_rules(rules)),
         }
     )

@@ -69,6 +69,11 @@ class View:
         return (self.source,)
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The query of a table that takes its one input as it is."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Stored:
     """A published table: ``query`` over the ``inputs``, with rules on the result.
@@ -80,7 +85,7 @@ class Stored:
     spec: TableSpec
     mode: Mode
     inputs: tuple[str, ...]
-    query: Callable[..., DataFrame] = lambda rows: rows
+    query: Callable[..., DataFrame] = unchanged
     rules: tuple[Rule, ...] = ()
     upsert_by: ChangeOrder | None = None
 

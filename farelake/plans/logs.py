@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from farelake.operators.expectations import Rule, RuleCounts, RuleViolation, count_violations
+from farelake.operators.expectations import Rule, RuleCounts, count_violations
 from farelake.storage.lake import Journal, Lake
 from farelake.storage.table import Batch
 
@@ -57,22 +57,3 @@ def log_rule_counts(
     verdict = "refused" if counts.fatal else "accepted"
     quality_log(lake).record(f"{dataset}-{batch or run_id}-{verdict}", entries)
     return counts
-
-
-def enforce_rules(
-    lake: Lake,
-    run_id: str,
-    dataset: str,
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    batch: Batch | None = None,
-) -> RuleCounts:
-    """Log the rule counts, then raise :class:`RuleViolation` if a fail rule is broken.
-
-    Every rule sees every row, so a row fails the update even if another rule would drop it.
-    """
-    counts = log_rule_counts(lake, run_id, dataset, rows, rules, batch)
-    if counts.fatal:
-        rule = counts.fatal[0]
-        raise RuleViolation(run_id, dataset, rule, counts.violated[rule])
-    return counts

@@ -14,42 +14,37 @@ from pyspark.sql import DataFrame
 
 from farelake.operators.changes import upsert
 from farelake.operators.conform import SchemaMismatch
-from farelake.operators.expectations import (
-    Action,
-    RuleViolation,
-    passing,
-    passing_sql,
-    violations,
-)
+from farelake.operators.expectations import RuleViolation, passing, passing_sql
 from farelake.operators.frames import cached
-from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View
-from farelake.plans.logs import enforce_rules, update_log
+from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View, unchanged
+from farelake.plans.gate import Checked, Gate, Withdrawal
+from farelake.plans.logs import update_log
 from farelake.storage.lake import Lake, new_run_id
-from farelake.storage.table import Batch, Table, TableSpec
+from farelake.storage.table import Batch, Table
 from farelake.streaming.runner import TableStream
 
 _log = logging.getLogger(__name__)
 
 
-def withdrawn_table(dataset: str) -> str:
-    """The name of the table that keeps the rows withdrawn on their way into ``dataset``."""
-    return f"{dataset}_withdrawn"
-
-
 class Update:
     """One run of a pipeline against a lake.
 
     ``retries`` is how often a dataset is tried again after a failure that is not the data's fault.
-    ``withdraw`` is the way out of a stream that a fail rule has halted: for this one run the
-    offending rows go to a quarantine table and the rest of their delivery is applied.
+    ``withdrawal`` is the way out of a stream that a fail rule has halted; see :class:`Gate`.
     """
 
-    def __init__(self, pipeline: Pipeline, lake: Lake, retries: int = 0, withdraw: bool = False):
+    def __init__(
+        self,
+        pipeline: Pipeline,
+        lake: Lake,
+        retries: int = 0,
+        withdrawal: Withdrawal = Withdrawal.NONE,
+    ):
         self.pipeline = pipeline
         self.lake = lake
         self.run_id = new_run_id()
         self._retries = retries
-        self._withdraw = withdraw
+        self._gate = Gate(lake, self.run_id, withdrawal)
         self._pinned: dict[str, DataFrame] = {}
         self._pinning = threading.RLock()
 
@@ -155,7 +150,7 @@ class Update:
     def _refresh_view(self, view: View) -> None:
         """Check and name a view. An incremental one is checked batch by batch by its readers."""
         if view.mode is Mode.COMPLETE:
-            self._check(view, self.read(view.source).selectExpr(*view.columns))
+            self._gate.check(view, self.read(view.source).selectExpr(*view.columns))
         if self.lake.database and not isinstance(self.pipeline[view.source], Source):
             selected = f"SELECT {', '.join(view.columns)} FROM {self.lake.database}.{view.source}"
             query = f"SELECT * FROM ({selected}) WHERE {passing_sql(view.rules)}"
@@ -167,15 +162,9 @@ class Update:
             self.start_stream(dataset, table).wait()
         else:
             rows = dataset.query(*(self.read(name) for name in dataset.inputs))
-            table.overwrite(self._check(dataset, rows))
+            table.overwrite(self._gate.check(dataset, rows).rows)
         self.lake.name_table(table)
 
-    def _check(self, dataset: View | Stored, rows: DataFrame) -> DataFrame:
-        if not dataset.rules:
-            return rows
-        enforce_rules(self.lake, self.run_id, dataset.name, rows, dataset.rules)
-        return passing(rows, dataset.rules)
-
     def _stream(self, name: str) -> DataFrame:
         """A dataset's new rows. A view narrows them here, where it still prunes the scan."""
         match self.pipeline[name]:
@@ -189,30 +178,14 @@ class Update:
     def _apply_batch(
         self, dataset: Stored, view: View | None, table: Table, rows: DataFrame, batch: Batch
     ) -> None:
-        counted = None
-        if view and view.rules:
-            rows, counted = self._check_batch(view, dataset, rows, batch)
-        if (queried := dataset.query(rows)) is not rows:
-            rows, counted = queried, None
-        if dataset.rules:
-            rows, counted = self._check_batch(dataset, dataset, rows, batch)
+        logged_as = Batch(f"{dataset.name}-{batch.writer}", batch.number)
+        passed = self._gate.check(view, rows, logged_as) if view else Checked(rows)
+        if dataset.query is not unchanged or dataset.rules:
+            passed = self._gate.check(dataset, dataset.query(passed.rows), logged_as)
         if dataset.upsert_by:
-            upsert(table, rows, dataset.upsert_by, batch, counted)
+            upsert(table, passed.rows, dataset.upsert_by, batch, passed.row_count)
         else:
-            table.append(rows, batch)
-
-    def _check_batch(
-        self, ruled: View | Stored, target: Stored, rows: DataFrame, batch: Batch
-    ) -> tuple[DataFrame, int]:
-        """The rows of a batch that pass on their way into ``target``, and their number."""
-        batch = Batch(f"{ruled.name}-{target.name}-{batch.writer}", batch.number)
-        if self._withdraw:
-            fatal = [rule for rule in ruled.rules if rule.action is Action.FAIL]
-            quarantine = self.lake.table(TableSpec(withdrawn_table(ruled.name), rebalance=True))
-            quarantine.append(violations(rows, fatal), batch)
-            rows = passing(rows, fatal)
-        counts = enforce_rules(self.lake, self.run_id, ruled.name, rows, ruled.rules, batch)
-        return passing(rows, ruled.rules), counts.kept
+            table.append(passed.rows, batch)
 
     def _log_outcome(
         self,

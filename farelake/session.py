@@ -7,6 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARQUET_WRITE_OPTIONS = {
+    # About 150 MB of trips, so that files stay small enough to rewrite however large a task is.
+    "maxRecordsPerFile": "5000000",
+    # No reader goes by the marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Parquet pages carry checksums. On a mounted folder Hadoop would add a .crc file to each file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def build_session(app_name: str = "farelake") -> SparkSession:
     """Return the application's session; master, memory and credentials come from its launch."""
@@ -24,7 +34,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Split a hot join key even where that costs the next operator another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small delivery still opens hundreds of partition files: keep all cores writing.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # Landed files are tiny. At Spark's 4 MB per open file a task would read only 32 of them.
         "spark.sql.files.openCostInBytes": "256k",
         # One listing task per core instead of one per partition folder.
@@ -39,17 +49,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder below ``spark.checkpoint.dir``.
+    """Return the folder that the session names in ``spark.checkpoint.dir``.
 
     A local session without the setting gets a temporary folder. A cluster must name one, since
     executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farelake-"))
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()
 
 
@@ -65,5 +76,5 @@ def materialised(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -11,9 +11,9 @@ from farelake.jobs.side_loads import REFUSED_BACKFILL_FILES
 from farelake.jobs.trips import TripJobs
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation
+from farelake.plans.gate import withdrawn_table
 from farelake.plans.logs import quality_log, update_log
 from farelake.plans.taxi import VIEW_INCREMENTAL
-from farelake.plans.update import withdrawn_table
 from farelake.rides import VALID_RIDE_ID
 from farelake.schemas import TRIP
 from farelake.storage.lake import Lake
@@ -222,6 +222,11 @@ def test_a_rebuild_is_not_halted_by_rows_that_were_withdrawn(site):
     assert_rows(site.silver(), [(1, 10.0)])
     assert site.lake.read(withdrawn_table("view_incremental")).count() == 1
 
+    site.land_csv((0, 5))
+    site.jobs.update("bronze_incremental")
+    with pytest.raises(RuleViolation, match="1 rows violate Valid_RideId"):
+        site.jobs.rebuild_silver()
+
 
 def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
     site.land_parquet(trip(1))
