@@ -26,5 +26,5 @@ MONITORS = {
 
 
 def start_monitor(lake: Lake, name: str, interval: str | None = None) -> TableStream:
-    """Start one of the :data:`MONITORS` where it last stopped; with an interval it keeps running."""
-    return MONITORS[name](lake, lake.table(BRONZE_INCREMENTAL.spec).read_stream(), interval)
+    """Start one of the :data:`MONITORS` where it last stopped; an interval keeps it running."""
+    return MONITORS[name](lake, lake.open(BRONZE_INCREMENTAL.name).read_stream(), interval)

@@ -23,8 +23,8 @@ FOLD_RATIO = 3
 # Up to this many integer keys, about 100 MB in memory, are sent to every executor.
 BROADCAST_KEYS = 1_000_000
 
-# Vendors number their rides in far-apart blocks, so one range over all keys would skip little.
-KEY_RANGES = 32
+# Ride ids come in far-apart blocks and some clocks are years off, so one range would skip little.
+COVERING_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -90,10 +90,11 @@ def merge(
         return base
     if input_rows is None:
         input_rows = changes.count()
-    stored = table.snapshot(base)
-    fold_rows = max(FOLD_ROWS, FOLD_RATIO * input_rows) if input_rows else 0
-    kept = replace(stored, segments=[s for s in stored.segments if s.rows > fold_rows])
-    if kept.segments and input_rows:
+    stored = kept = table.snapshot(base)
+    if input_rows:
+        fold_rows = max(FOLD_ROWS, FOLD_RATIO * input_rows)
+        kept = replace(stored, segments=[s for s in stored.segments if s.rows > fold_rows])
+    if input_rows and kept.segments:
         reached = affected(kept.read(with_files=True)).select(FILE).distinct()
         kept = kept.without(row[FILE] for row in reached.collect())
     merged = table.spec.arrange(combine(stored.read_missing_from(kept).unionByName(changes)))
@@ -110,16 +111,25 @@ def with_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     wanted = changes.select(*keys).distinct()
     if all(isinstance(field.dataType, IntegralType) for field in wanted.schema):
         first = F.col(keys[0])
-        bounds = (F.min(first).alias("low"), F.max(first).alias("high"))
-        count, low, high = changes.agg(F.count("*"), *bounds).first()
-        stretch = F.width_bucket(first, F.lit(low), F.lit(high), KEY_RANGES)
-        ranges = changes.groupBy(stretch).agg(*bounds).collect()
+        ranges = covering_ranges(changes, first)
         stored = stored.where(first.isNull() | any_of(first.between(r.low, r.high) for r in ranges))
-        if count <= BROADCAST_KEYS:
+        if sum(r.row_count for r in ranges) <= BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
     return matching(stored, wanted, keys)
 
 
+def covering_ranges(rows: DataFrame, number: Column) -> list[Row]:
+    """A few ranges from ``low`` to ``high`` that hold all values, each with its ``row_count``.
+
+    Null values form a range of their own, with null bounds.
+    """
+    bounds = (F.min(number).alias("low"), F.max(number).alias("high"))
+    low, high = rows.agg(*bounds).first()
+    stretch = F.width_bucket(number, F.lit(low), F.lit(high), COVERING_RANGES)
+    stretches = rows.groupBy(number.isNull(), stretch)
+    return stretches.agg(*bounds, F.count("*").alias("row_count")).collect()
+
+
 def diff_versions(
     table: Table, old: Version, new: Version, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

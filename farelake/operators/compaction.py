@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farelake.storage.snapshot import FILE, FILE_BYTES
+from farelake.storage.snapshot import FILE
 from farelake.storage.table import Table, Version, WriteKind
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -20,9 +20,7 @@ FILES_PER_PASS = 100_000
 
 def live_files(table: Table, version: Version | None = None) -> DataFrame:
     """One row per data file of a version: its ``partition`` value, ``file`` name and ``bytes``."""
-    partition = F.col(table.spec.partition_by) if table.spec.partition_by else F.lit(None)
-    rows = table.snapshot(version).read(with_files=True)
-    return rows.select(partition, FILE, FILE_BYTES).toDF("partition", "file", "bytes").distinct()
+    return table.snapshot(version).list_files(table.spec.partition_by)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:

@@ -22,6 +22,9 @@ from pyspark.sql.types import (
 
 GENERATED_AS = "generated_as"
 
+# A clock time followed by a zone name or offset. Any other time is taken as UTC.
+_TIME_WITH_ZONE = r":[0-9.]+\s*[A-Za-z+-]"
+
 
 class SchemaMismatch(ValueError):
     """The rows do not fit the declared schema; ``column`` names the first problem."""
@@ -125,9 +128,9 @@ def _convert(source: StructField, target: StructField) -> Column:
     if source.dataType == target.dataType:
         return value
     if isinstance(target.dataType, TimestampType):
-        # A time without a zone is UTC. One that names its zone fails the first cast.
-        in_utc = F.concat(F.trim(value.cast("string")), F.lit("Z")).try_cast(target.dataType)
-        return F.coalesce(in_utc, value.try_cast(target.dataType))
+        text = value.cast("string")
+        in_utc = F.concat(value.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+        value = F.when(text.rlike(_TIME_WITH_ZONE), text).otherwise(in_utc)
     return value.try_cast(target.dataType)
 
 

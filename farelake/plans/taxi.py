@@ -101,7 +101,7 @@ VIEW_INCREMENTAL = View(
     "view_incremental",
     Mode.INCREMENTAL,
     source="bronze_incremental",
-    columns=(*RIDE_COLUMNS, "created_on", *PICKUP_DATE_COLUMNS),
+    columns=(*schemas.CHANGE_COLUMNS, *PICKUP_DATE_COLUMNS),
     rules=TRIP_RULES,
 )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack
 from farelake.plans.datasets import Mode, View
-from farelake.plans.taxi import PICKUP_DATE_COLUMNS, RIDE_COLUMNS, SILVER_COMPLETE
+from farelake.plans.taxi import BRONZE_COMPLETE, PICKUP_DATE_COLUMNS, RIDE_COLUMNS, SILVER_COMPLETE
 from farelake.queries.workspace import (
     DATE_COLUMNS,
     FEBRUARY,
@@ -20,6 +20,9 @@ from farelake.queries.workspace import (
 from farelake.reports.traffic import borough_days
 from farelake.schemas import COMPLETE_SILVER_TRIP
 
+# For Silver alone, the landed trips need not be stored first.
+_UNSTORED_BRONZE = View(BRONZE_COMPLETE.name, Mode.COMPLETE, source="taxi_trips")
+
 # For one summary alone, Silver's rows need to be checked but neither they nor Bronze's stored.
 _UNSTORED_SILVER = View(
     SILVER_COMPLETE.name,
@@ -111,5 +114,5 @@ def partition_pruned_read(
 ) -> DataFrame:
     """Publish all of Silver, then sum up one borough's days from its own partitions."""
     work = Workspace(spark, data_dir)
-    silver = work.jobs().update("silver_complete").read("silver_complete")
+    silver = work.jobs(_UNSTORED_BRONZE).update("silver_complete").read("silver_complete")
     return borough_days(silver, work.source("taxi_zones"), borough)

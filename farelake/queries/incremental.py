@@ -32,7 +32,7 @@ from farelake.storage.table import TableSpec
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)
 def checked_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the checked view passes on, over two deliveries to Bronze."""
-    work = Workspace(spark, data_dir)
+    work = Workspace.for_replay(spark, data_dir)
     passed_on = Stored(
         TableSpec("checked_trips", INCREMENTAL_SILVER_TRIP),
         Mode.INCREMENTAL,
@@ -47,7 +47,7 @@ def checked_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)
 def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into Silver in three deliveries, keeping each ride's newest version."""
-    work = Workspace(spark, data_dir)
+    work = Workspace.for_replay(spark, data_dir)
     for delivery in work.feed_deliveries(JANUARY, FEBRUARY):
         work.deliver(delivery)
         work.jobs_on_deliveries().update("silver_incremental")
@@ -137,7 +137,7 @@ def incremental_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the daily summary, which is as if the new rule had always applied.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace.for_replay(spark, data_dir)
     early, late = work.feed_deliveries(FEBRUARY)
     work.deliver(early)
     work.jobs_on_deliveries().update("silver_incremental")

@@ -7,13 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.jobs.side_loads import files_with_bad_ride_ids
 from farelake.jobs.trips import TripJobs
 from farelake.operators.compaction import live_files
 from farelake.operators.expectations import RuleViolation
 from farelake.operators.frames import stack
-from farelake.plans.datasets import Mode, Stored
+from farelake.plans.datasets import Mode, Stored, View
 from farelake.plans.logs import quality_log
 from farelake.plans.taxi import GOLD_BY_DATE, SILVER_COMPLETE
 from farelake.queries.workspace import (
@@ -25,7 +26,7 @@ from farelake.queries.workspace import (
     rows_unless_refused,
 )
 from farelake.rides import VALID_RIDE_ID
-from farelake.schemas import BRONZE_TRIP, TRIP
+from farelake.schemas import RIDE_KEY, TRIP
 from farelake.storage.lake import Lake
 from farelake.storage.table import Table, TableSpec, Version
 
@@ -73,7 +74,7 @@ def failed_refresh_keeps_version(spark: SparkSession, data_dir: str) -> DataFram
 
 def failed_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the backfill into Silver; when bad ride ids halt it, withdraw them and resume."""
-    work = Workspace(spark, data_dir)
+    work = Workspace.for_replay(spark, data_dir)
     jobs = work.jobs_on_deliveries()
     for delivery in cut_by_time(work.source("trip_backfill"), "created_on", JANUARY):
         work.deliver(delivery)
@@ -117,15 +118,17 @@ def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact Bronze between deliveries, under a stream that copies it.
+    """Compact Bronze between deliveries, under a stream that notes the key of each row it gets.
 
     Per vendor: its rows after compaction, at the end and as streamed, and its number of files just
     before and after compaction.
     """
     work = Workspace(spark, data_dir)
     bronze = work.bronze
-    copy = Stored(TableSpec("bronze_copy", BRONZE_TRIP), Mode.INCREMENTAL, (bronze.spec.name,))
-    jobs = work.jobs_on_deliveries(copy)
+    keys = View("bronze_keys", Mode.INCREMENTAL, bronze.spec.name, RIDE_KEY)
+    key_schema = StructType([TRIP[name] for name in RIDE_KEY])
+    copy = Stored(TableSpec("streamed_keys", key_schema), Mode.INCREMENTAL, (keys.name,))
+    jobs = work.jobs_on_deliveries(keys, copy)
     *early, late = work.feed_deliveries(JANUARY, MID_JANUARY, FEBRUARY)
     for delivery in early:
         work.deliver(delivery)

@@ -17,16 +17,19 @@ from farelake.queries.workspace import (
 from farelake.schemas import BRONZE_TRIP
 from farelake.streaming.location_totals import GOLD_BY_LOCATION_CURRENT, maintain_location_summary
 
+# The columns that the rules and the test for lateness look at.
+_JUDGED = ("ride_id", "trip_distance", "total_amount", "created_on")
+
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality log: passes and violations per delivery and rule."""
-    return _replay_into_monitor(Workspace(spark, data_dir), "delivery_quality")
+    return _replay_into_monitor(Workspace.for_replay(spark, data_dir, _JUDGED), "delivery_quality")
 
 
 @rows_unless_refused(f"{ROUTE_COLUMNS}, {TOTAL_COLUMNS}")
 def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location summary, kept current by taking back what corrected rides had added."""
-    work = Workspace(spark, data_dir)
+    work = Workspace.for_replay(spark, data_dir)
     pipeline = work.jobs_on_deliveries().pipeline
     for delivery in work.feed_deliveries(JANUARY, FEBRUARY):
         work.deliver(delivery)
@@ -36,20 +39,22 @@ def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_borough_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per borough and pickup hour, from the rows that came within three days."""
-    work = Workspace(spark, data_dir)
+    columns = (*_JUDGED, "vendor_id", "pickup_time", "pickup_location_id")
+    work = Workspace.for_replay(spark, data_dir, columns)
     work.jobs().update("zones_bronze")
     return _replay_into_monitor(work, "borough_hourly")
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with every row that was sent again left out."""
-    distinct = _replay_into_monitor(Workspace(spark, data_dir), "distinct_trips")
-    return distinct.select(*BRONZE_TRIP.names)
+    work = Workspace.for_replay(spark, data_dir, BRONZE_TRIP.names)
+    return _replay_into_monitor(work, "distinct_trips").select(*BRONZE_TRIP.names)
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's working shifts; a pause of more than two hours ends one."""
-    return _replay_into_monitor(Workspace(spark, data_dir), "cab_shifts")
+    columns = ("cab_number", "pickup_time", "trip_distance", "total_amount")
+    return _replay_into_monitor(Workspace.for_replay(spark, data_dir, columns), "cab_shifts")
 
 
 def _replay_into_monitor(work: Workspace, table: str) -> DataFrame:

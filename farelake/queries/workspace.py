@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -16,12 +16,12 @@ from farelake.jobs.trips import TripJobs
 from farelake.operators.expectations import RuleViolation
 from farelake.plans.datasets import Dataset, Mode, Source
 from farelake.plans.taxi import BRONZE_INCREMENTAL, taxi_pipeline
-from farelake.schemas import BRONZE_TRIP, TRIP
+from farelake.schemas import BRONZE_TRIP, CHANGE_COLUMNS, TRIP
 from farelake.session import apply_defaults, scratch_folder
 from farelake.sources.landing import Landing, land_files
 from farelake.sources.parquet_files import stream_files
 from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, Version
+from farelake.storage.table import Batch, TableSpec, Version
 
 _log = logging.getLogger(__name__)
 
@@ -105,6 +105,16 @@ class Workspace:
         self.landing = replace(Landing.under(data_dir), csv_trips=f"{self.root}/landing/trip_csv")
         self.bronze = self.lake.table(BRONZE_INCREMENTAL.spec)
 
+    @classmethod
+    def for_replay(
+        cls, spark: SparkSession, data_dir: str, columns: Collection[str] = CHANGE_COLUMNS
+    ) -> Workspace:
+        """A workspace whose Bronze only hands deliveries on, and so keeps just these columns."""
+        work = cls(spark, data_dir)
+        schema = StructType([field for field in BRONZE_TRIP if field.name in columns])
+        work.bronze = work.lake.table(TableSpec(BRONZE_INCREMENTAL.name, schema))
+        return work
+
     def source(self, name: str) -> DataFrame:
         """All rows of a source table."""
         return read_source(self.spark, self.data_dir, name)
@@ -127,7 +137,8 @@ class Workspace:
 
     def deliver(self, changes: DataFrame) -> Version:
         """Append recorded change rows to the incremental Bronze table, as its ingest would."""
-        return self.bronze.append(changes, Batch("replay", self.bronze.latest().table_version + 1))
+        batch = Batch("replay", self.bronze.latest().table_version + 1)
+        return self.bronze.append(changes.select(*self.bronze.spec.schema.names), batch)
 
     def jobs(self, *changed: Dataset, **landing: str) -> TripJobs:
         """The jobs on the landed files, optionally with other declarations or landing paths."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from farelake.operators.changes import ChangeOrder, latest_per_key
 from farelake.operators.expectations import Action, Rule, passing
-from farelake.schemas import RIDE_FACTS, RIDE_KEY
+from farelake.schemas import CHANGE_COLUMNS, RIDE_KEY
 
 VALID_TOTAL_AMOUNT = Rule("Valid_TotalAmount", "total_amount > 0", Action.DROP)
 VALID_TRIP_DISTANCE = Rule("Valid_TripDistance", "trip_distance > 0", Action.DROP)
@@ -36,5 +36,4 @@ def checked_zones(zones: DataFrame) -> DataFrame:
 
 def current_rides(changes: DataFrame) -> DataFrame:
     """The newest valid version of every ride among raw change rows."""
-    versions = valid_trips(changes).select(*RIDE_KEY, *RIDE_FACTS, "created_on")
-    return latest_per_key(versions, RIDE_VERSIONS)
+    return latest_per_key(valid_trips(changes).select(*CHANGE_COLUMNS), RIDE_VERSIONS)

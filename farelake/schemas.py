@@ -53,6 +53,9 @@ RIDE_FACTS = (
     "total_amount",
 )
 
+# What Silver reads of a change row.
+CHANGE_COLUMNS = (*RIDE_KEY, *RIDE_FACTS, "created_on")
+
 # The single charges that normally add up to total_amount.
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
 

@@ -13,11 +13,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.storage.location import Location
 
-# Columns that a scan adds on request: the row's segment, its file from there on, and that file's size.
+# Columns that a scan adds on request: the row's segment, and the path of its file from there on.
 SEGMENT = "segment"
 FILE = "_file"
-FILE_BYTES = "_file_bytes"
 
+_LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_SQL = f"substring_index(_metadata.file_path, '/{SEGMENT}=', -1)"
 
 
@@ -68,6 +68,18 @@ class Snapshot:
         rows = replace(self, segments=whole).read(with_files)
         return rows.unionByName(self.read_files(single, with_files)) if single else rows
 
+    def list_files(self, partition_by: str | None) -> DataFrame:
+        """Each file's ``partition`` value, ``file`` name and ``bytes``, without opening any."""
+        in_folders = [field for field in self.schema if field.name == partition_by]
+        schema = StructType([*StructType.fromDDL(_LISTING_COLUMNS), *in_folders])
+        names = [segment.name for segment in self.segments]
+        return (
+            self._load("binaryFile", schema, names)
+            .where(self._live_sql())
+            .selectExpr(f"`{partition_by}`" if partition_by else "NULL", _FILE_SQL, "length")
+            .toDF("partition", "file", "bytes")
+        )
+
     def without(self, files: Iterable[str]) -> Snapshot:
         """This snapshot less some of its files, whose rows are counted from their footers."""
         files = sorted(files)
@@ -94,25 +106,25 @@ class Snapshot:
         folders = segment_folder(self.data, "{" + ",".join(s.name for s in self.segments) + "}")
         return (
             f"SELECT {columns} FROM parquet.`{folders.path}` "
-            f"WITH ('basePath' = {sql_text(self.data.path)}) WHERE {self._live_sql() or 'true'}"
+            f"WITH ('basePath' = {sql_text(self.data.path)}) WHERE {self._live_sql()}"
         )
 
-    def _live_sql(self) -> str | None:
+    def _live_sql(self) -> str:
         """A filter on file metadata, which Spark applies before it opens any file."""
         retired = [sql_text(file) for segment in self.segments for file in segment.retired]
-        return f"{_FILE_SQL} NOT IN ({', '.join(retired)})" if retired else None
+        return f"{_FILE_SQL} NOT IN ({', '.join(retired)})" if retired else "true"
 
-    def _scan(self, names: list[str], with_files: bool, condition: str | None = None) -> DataFrame:
-        reader = self.data.spark.read.schema(with_segment(self.schema))
-        if names:
-            reader = reader.option("basePath", self.data.path)
-        rows = reader.parquet(*(segment_folder(self.data, name).path for name in names))
-        if condition:
-            rows = rows.where(condition)
+    def _scan(self, names: list[str], with_files: bool, condition: str = "true") -> DataFrame:
         columns = [f"`{name}`" for name in self.schema.names]
         if with_files:
-            columns += [SEGMENT, f"{_FILE_SQL} AS {FILE}", f"_metadata.file_size AS {FILE_BYTES}"]
-        return rows.selectExpr(*columns)
+            columns += [SEGMENT, f"{_FILE_SQL} AS {FILE}"]
+        return self._load("parquet", self.schema, names).where(condition).selectExpr(*columns)
+
+    def _load(self, file_format: str, schema: StructType, names: list[str]) -> DataFrame:
+        reader = self.data.spark.read.format(file_format).schema(with_segment(schema))
+        if names:
+            reader = reader.option("basePath", self.data.path)
+        return reader.load([segment_folder(self.data, name).path for name in names])
 
 
 def segment_folder(data: Location, name: str) -> Location:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from farelake.operators.changes import merge
-from farelake.operators.frames import cached
+from farelake.functions.values import any_of
+from farelake.operators.changes import covering_ranges, merge
 from farelake.rides import valid_trips
 from farelake.schemas import TRIP, pickup_week_field
 from farelake.storage.lake import Lake
@@ -54,15 +54,16 @@ def track_cab_shifts(
     )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        append_unseen(pickups, rows, rows.columns, batch)
-        with cached(_spans(pickups.read_appended(batch), pause)) as spans:
-            merge(
-                shifts,
-                spans,
-                affected=lambda stored: _within_reach(stored, spans, pause),
-                combine=lambda both: _join_spans(both, pause),
-                batch=batch,
-            )
+        added = append_unseen(pickups, rows, rows.columns, batch)
+        new = pickups.read_appended(batch)
+        merge(
+            shifts,
+            _spans(new, pause),
+            affected=lambda stored: _within_reach(stored, new, pause),
+            combine=lambda spans: _join_spans(spans, pause),
+            batch=batch,
+            input_rows=added.input_rows,
+        )
 
     return TableStream(usable, shifts, apply, interval)
 
@@ -85,11 +86,14 @@ def _spans(pickups: DataFrame, pause: int) -> DataFrame:
     )
 
 
-def _within_reach(shifts: DataFrame, spans: DataFrame, pause: int) -> DataFrame:
-    """The stored shifts that did not end well before their cab's earliest new pickup."""
-    earliest = spans.groupBy("cab_number").agg(F.min("first_pickup").alias("earliest"))
-    return shifts.join(earliest, "cab_number").where(
-        F.unix_micros("earliest") - F.unix_micros("last_pickup") <= pause
+def _within_reach(shifts: DataFrame, pickups: DataFrame, pause: int) -> DataFrame:
+    """The stored shifts near the periods of the new pickups, as a filter that reaches the scan."""
+    return shifts.where(
+        any_of(
+            (F.col("last_pickup") >= F.timestamp_micros(F.lit(period.low - pause)))
+            & (F.col("first_pickup") <= F.timestamp_micros(F.lit(period.high + pause)))
+            for period in covering_ranges(pickups, F.unix_micros("pickup_time"))
+        )
     )
 
 

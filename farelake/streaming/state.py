@@ -8,33 +8,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.values import is_among
-from farelake.operators.changes import merge, with_keys_of
-from farelake.operators.frames import cached
-from farelake.operators.joins import not_matching
+from farelake.operators.changes import BROADCAST_KEYS, merge, with_keys_of
+from farelake.operators.frames import cached, stack
 from farelake.storage.table import Batch, Table, Version
 
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> None:
+def append_unseen(
+    table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch
+) -> Version:
     """Append one row for each ``identity`` that the table does not hold yet; nulls match.
 
-    Of several copies in the batch, the one with the least other columns is kept. They are reduced
-    by an aggregate, so a flood of copies shrinks to one row per task before the shuffle.
-
-    The table's partition column must follow from the identity. Then a copy can only lie in the
-    partitions that the batch itself has, and no other is read.
+    New and stored rows meet in one aggregate, so a flood of copies shrinks to one row per task
+    before the only shuffle. Of several new copies, the one with the least other columns is kept.
+    The table's partition column must be generated from the identity.
     """
-    if table.latest().has_applied(batch):
-        return
+    base = table.latest()
+    if base.has_applied(batch):
+        return base
     rows = table.bind(rows)
-    rest = [name for name in rows.columns if name not in identity]
-    unseen = rows.groupBy(*identity).agg(F.min(F.struct(*rest)).alias("_first"))
-    unseen = unseen.select(*identity, "_first.*")
-    if table.latest().table_rows:
-        partition = table.spec.partition_by
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        stored = table.read().where(is_among(partition, touched)).select(*identity)
-        unseen = not_matching(unseen, stored, identity)
-    table.append(unseen, batch)
+    copies = rows.withColumn("_is_new", F.lit(True))
+    if base.table_rows:
+        copies = stack([copies, _possible_copies(table, rows, identity)])
+
+    rest = [name for name in rows.columns if name not in (*identity, table.spec.partition_by)]
+    aggregates = [(F.count("_is_new") == F.count("*")).alias("_is_unseen")]
+    if rest:
+        aggregates.append(F.min(F.struct(*rest)).alias("_first"))
+    # With the hash in front, a sort by these keys seldom has to compare whole rows.
+    unseen = copies.groupBy(F.xxhash64(*identity), *identity).agg(*aggregates).where("_is_unseen")
+    return table.append(unseen.select(*identity, *(f"_first.{name}" for name in rest)), batch)
+
+
+def _possible_copies(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stored identities in the partitions that the rows fall into.
+
+    If the rows are counted to be few, their hashes are broadcast to leave out all others, so that
+    a small batch does not shuffle weeks of stored rows.
+    """
+    partition = table.spec.partition_by
+    rows_in = dict(rows.groupBy(partition).count().collect())
+    stored = table.read().where(is_among(partition, rows_in)).select(*identity)
+    if sum(rows_in.values()) > BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(rows.select(F.xxhash64(*identity).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*identity) == F.col("_hash"), "left_semi")
 
 
 def add_up(
