@@ -13,11 +13,11 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, Ti
 
 from farelake.functions.values import non_empty
 
-# The spellings that typed cells may have, once trimmed of spaces.
-DIGITS = r"^[+-]?[0-9]+\z"
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-UTC_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
+# The spellings that typed cells may have, between any number of spaces.
+DIGITS = r"^ *+[+-]?+[0-9]++ *+\z"
+WHOLE_NUMBER = r"^ *+[+-]?+[0-9]++(?:\.0++)?+ *+\z"
+DECIMAL_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+UTC_TIME = r"^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?+Z?+ *+\z"
 
 # A comma and the cell after it. The quantifiers are possessive so that a long quoted note neither
 # backtracks nor overflows the stack.
@@ -44,16 +44,15 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
     """The cell as ``data_type``; null if it is empty, absent or does not convert."""
     if isinstance(data_type, StringType):
         return non_empty(cell)
-    text = F.trim(cell)
     if isinstance(data_type, IntegralType):
-        pattern, castable = WHOLE_NUMBER, F.substring_index(text, ".", 1)
+        pattern, castable = WHOLE_NUMBER, F.substring_index(cell, ".", 1)
     elif isinstance(data_type, DoubleType):
-        pattern, castable = DECIMAL_NUMBER, text
+        pattern, castable = DECIMAL_NUMBER, cell
     elif isinstance(data_type, TimestampType):
-        pattern, castable = UTC_TIME, F.concat(F.substring_index(text, "Z", 1), F.lit("Z"))
+        pattern, castable = UTC_TIME, F.concat(F.substring_index(F.trim(cell), "Z", 1), F.lit("Z"))
     else:
         raise ValueError(f"CSV cells cannot be read as {data_type.simpleString()}")
-    return F.when(text.rlike(pattern), castable.try_cast(data_type))
+    return F.when(cell.rlike(pattern), castable.try_cast(data_type))
 
 
 def is_unconvertible(cell: Column, data_type: DataType) -> Column:

@@ -34,8 +34,13 @@ def _with_load_time(rows: DataFrame) -> DataFrame:
 
 
 def _typed_csv_trips(lines: DataFrame) -> DataFrame:
-    """The files are small and many, so their rows are gathered into full-sized Bronze files."""
-    return type_lines(lines, schemas.TRIP).hint("rebalance", "vendor_id")
+    """The files are small and many, so their rows are gathered into full-sized Bronze files.
+
+    Two vendors hold most rows, so each vendor's are dealt into eight lots.
+    """
+    lot = F.pmod(F.hash("ride_id", "pickup_time"), F.lit(8))
+    trips = type_lines(lines, schemas.TRIP).withColumn("lot", lot)
+    return trips.hint("rebalance", "vendor_id", "lot").drop("lot")
 
 
 BRONZE_COMPLETE = Stored(

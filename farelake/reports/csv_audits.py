@@ -104,9 +104,11 @@ def _fitting_types(text: Column) -> Column:
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
+    # A range test, since a failing cast to int would throw inside Spark for every large ride id.
+    number = text.try_cast("bigint")
     whole = (
-        F.when(text.try_cast("int").isNotNull(), bits("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), bits("bigint", "double"))
+        F.when(number.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(number.isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
     return (

@@ -1,18 +1,19 @@
 """The landing folder: where deliveries lie, putting archived files back, and listing it.
 
-A file's intake time is its modification time. Most stores cannot set that, so a file that is landed
-from an archive carries its original time in its name instead: ``landed-<microseconds>-<name>``.
+A file's intake time is its modification time. Most stores cannot set that, so a file landed from an
+archive carries its original time in its name instead: ``landed-<microseconds>-<name>``.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.times import utc_date
@@ -58,16 +59,19 @@ def land_files(archive: DataFrame, folder: str) -> None:
     """
     uri = _arrow_uri(Location(archive.sparkSession, folder))
     encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    # Spark would go by another ending, such as .gz, and try to unpack the text.
+    encoded = F.regexp_replace(encoded, r"\.(?!csv\z)", "%2E")
     files = archive.select(
         utc_date("landed_at").cast("string").alias("day"),
         F.concat_ws("-", F.lit("landed"), F.unix_micros("landed_at"), encoded).alias("name"),
         F.col("csv_text").cast("binary").alias("content"),
     )
 
-    def write(rows: Iterator) -> None:
+    def write(rows: Iterator[Row]) -> None:
         store, root = fs.FileSystem.from_uri(uri)
+        make_folder = functools.cache(store.create_dir)
         for day, name, content in rows:
-            store.create_dir(f"{root}/{day}")
+            make_folder(f"{root}/{day}")
             draft = f"{root}/{day}/.{uuid.uuid4().hex}.tmp"
             with store.open_output_stream(draft) as stream:
                 stream.write(content)

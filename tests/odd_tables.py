@@ -120,6 +120,7 @@ def _csv_files(dice: random.Random) -> pa.Table:
     texts = {name: _csv_text(dice) for name in names}
     texts |= {
         "again.csv": texts["plain.csv"],
+        "unpacked.csv.gz": texts[".dot"],
         "empty.csv": "",
         "blank.csv": "\r\n  \n",
         "header.csv": ",".join(TRIP.names),
