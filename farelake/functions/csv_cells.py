@@ -19,9 +19,9 @@ WHOLE_NUMBER = r"^ *+[+-]?+[0-9]++(?:\.0++)?+ *+\z"
 DECIMAL_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 UTC_TIME = r"^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?+Z?+ *+\z"
 
-# A comma and the cell after it. The quantifiers are possessive so that a long quoted note neither
-# backtracks nor overflows the stack.
-_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A comma and the cell after it, quoted (group 1) or plain (group 2). The quantifiers are possessive
+# so that a long quoted note neither backtracks nor overflows the stack.
+_CELL = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def is_blank(text: Column) -> Column:
@@ -30,14 +30,19 @@ def is_blank(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells without their quoting; a line with no quote takes the cheap split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    """The line's cells without their quoting.
+
+    In a line with quotes the separating commas first become line feeds, which no cell can hold.
+    """
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _CELL, "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def header_keys(header: Column) -> Column:
-    """The header's names in lower case without spaces or underscores."""
-    return F.transform(split_cells(header), lambda name: F.lower(F.translate(name, " _", "")))
+    """The header's names in lower case without spaces or underscores; none if it is blank."""
+    keys = F.transform(split_cells(header), lambda name: F.lower(F.translate(name, " _", "")))
+    return F.when(is_blank(header), F.array()).otherwise(keys)
 
 
 def parse_cell(cell: Column, data_type: DataType) -> Column:
@@ -58,8 +63,3 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
 def is_unconvertible(cell: Column, data_type: DataType) -> Column:
     """True if the cell holds something, but nothing that reads as ``data_type``."""
     return cell.isNotNull() & ~is_blank(cell) & parse_cell(cell, data_type).isNull()
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from enum import StrEnum
 from graphlib import CycleError, TopologicalSorter
@@ -29,14 +30,13 @@ class PipelineError(ValueError):
 class Source:
     """Data from outside the pipeline: ``read`` gives all its rows, ``stream`` the new ones.
 
-    A micro-batch is passed over more than once. ``cache_batches`` is for sources whose files are so
-    many that opening them again would cost more than keeping their rows.
+    For a stream of whole files, ``open_batch`` gives the rows of a micro-batch while it is entered.
     """
 
     name: str
     read: Callable[[SparkSession], DataFrame] | None = None
     stream: Callable[[SparkSession], DataFrame] | None = None
-    cache_batches: bool = False
+    open_batch: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
 
     inputs = ()
 
@@ -51,6 +51,11 @@ class Source:
         """Incremental if new rows can be told from old ones."""
         return Mode.INCREMENTAL if self.stream else Mode.COMPLETE
 
+    @property
+    def streams_files(self) -> bool:
+        """Whether the stream holds files that have yet to be opened, rather than rows."""
+        return self.open_batch is not nullcontext
+
 
 @dataclass(frozen=True)
 class View:
@@ -169,5 +174,7 @@ def _check_modes(dataset: Dataset, inputs: list[Dataset]) -> None:
             )
         if isinstance(dataset, View) and isinstance(source, View):
             raise PipelineError(f"{dataset.name} must read a table or a source, not a view")
+        if isinstance(dataset, View) and isinstance(source, Source) and source.streams_files:
+            raise PipelineError(f"{dataset.name} can read {source.name} only once it is stored")
         if isinstance(dataset, Stored) and dataset.spec.schema is None:
             raise PipelineError(f"{dataset.name} is incremental, so it needs a declared schema")

@@ -20,7 +20,7 @@ from farelake import schemas
 from farelake.operators import summaries
 from farelake.plans.datasets import Mode, Pipeline, Source, Stored, View
 from farelake.rides import RIDE_VERSIONS, TRIP_RULES, ZONE_RULES
-from farelake.sources.csv_files import stream_lines, type_lines
+from farelake.sources.csv_files import open_batch, stream_csv_files
 from farelake.sources.landing import Landing
 from farelake.sources.parquet_files import read_with_provenance
 from farelake.storage.table import TableSpec
@@ -33,14 +33,9 @@ def _with_load_time(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.current_timestamp().alias("created_on"))
 
 
-def _typed_csv_trips(lines: DataFrame) -> DataFrame:
-    """The files are small and many, so their rows are gathered into full-sized Bronze files.
-
-    Two vendors hold most rows, so each vendor's are dealt into eight lots.
-    """
-    lot = F.pmod(F.hash("ride_id", "pickup_time"), F.lit(8))
-    trips = type_lines(lines, schemas.TRIP).withColumn("lot", lot)
-    return trips.hint("rebalance", "vendor_id", "lot").drop("lot")
+def _evenly_gathered(trips: DataFrame) -> DataFrame:
+    """CSV files are small and many, so their rows are gathered into full-sized Bronze files."""
+    return trips.hint("rebalance", "ride_id", "pickup_time", "file_name")
 
 
 BRONZE_COMPLETE = Stored(
@@ -99,7 +94,7 @@ BRONZE_INCREMENTAL = Stored(
     ),
     Mode.INCREMENTAL,
     inputs=("trip_csv_files",),
-    query=_typed_csv_trips,
+    query=_evenly_gathered,
 )
 
 VIEW_INCREMENTAL = View(
@@ -143,8 +138,8 @@ def taxi_pipeline(landing: Landing) -> Pipeline:
             Source("taxi_zones", read=lambda spark: spark.read.parquet(landing.zones)),
             Source(
                 "trip_csv_files",
-                stream=partial(stream_lines, folder=landing.csv_trips),
-                cache_batches=True,
+                stream=partial(stream_csv_files, folder=landing.csv_trips),
+                open_batch=partial(open_batch, schema=schemas.TRIP),
             ),
             BRONZE_COMPLETE,
             SILVER_COMPLETE,

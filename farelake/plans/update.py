@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from farelake.operators.changes import upsert
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation, passing, passing_sql
-from farelake.operators.frames import cached
 from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View, unchanged
 from farelake.plans.gate import Checked, Gate, Withdrawal
 from farelake.plans.logs import update_log
@@ -115,12 +114,11 @@ class Update:
         """Start moving the new rows of an incremental dataset's input into ``table``."""
         source = self.pipeline[dataset.inputs[0]]
         view = source if isinstance(source, View) else None
-        origin = self.pipeline[view.source] if view else source
-        hold = cached if isinstance(origin, Source) and origin.cache_batches else nullcontext
+        open_batch = source.open_batch if isinstance(source, Source) else nullcontext
 
-        def apply(rows: DataFrame, batch: Batch) -> None:
+        def apply(arrivals: DataFrame, batch: Batch) -> None:
             if not table.latest().has_applied(batch):
-                with hold(rows):
+                with open_batch(arrivals) as rows:
                     self._apply_batch(dataset, view, table, rows, batch)
             after_batch()
 

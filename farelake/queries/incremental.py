@@ -31,17 +31,14 @@ from farelake.storage.table import TableSpec
 
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)
 def checked_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that the checked view passes on, over two deliveries to Bronze."""
-    work = Workspace.for_replay(spark, data_dir)
+    """Everything that the checked view passes on from the streamed feed, each row once."""
     passed_on = Stored(
         TableSpec("checked_trips", INCREMENTAL_SILVER_TRIP),
         Mode.INCREMENTAL,
         inputs=(VIEW_INCREMENTAL.name,),
     )
-    for delivery in work.feed_deliveries(FEBRUARY):
-        work.deliver(delivery)
-        work.jobs_on_deliveries(passed_on).update(passed_on.name)
-    return work.lake.read(passed_on.name)
+    jobs = Workspace(spark, data_dir).jobs_on_feed(passed_on)
+    return jobs.update(passed_on.name).read(passed_on.name)
 
 
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)

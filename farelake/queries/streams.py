@@ -1,10 +1,13 @@
-"""The streams that watch the change feed. Between deliveries each is stopped and resumed."""
+"""The streams that watch the change feed."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.monitors import start_monitor
+from farelake.plans.taxi import SILVER_INCREMENTAL
 from farelake.plans.update import Update
 from farelake.queries.workspace import (
     FEBRUARY,
@@ -14,23 +17,41 @@ from farelake.queries.workspace import (
     Workspace,
     rows_unless_refused,
 )
-from farelake.schemas import BRONZE_TRIP
+from farelake.schemas import BRONZE_TRIP, CHANGE_COLUMNS
+from farelake.streaming.borough_hourly import BOROUGH_HOURLY
+from farelake.streaming.cab_shifts import CAB_SHIFTS, track_cab_shifts
 from farelake.streaming.location_totals import GOLD_BY_LOCATION_CURRENT, maintain_location_summary
+from farelake.streaming.resent_rows import DISTINCT_TRIPS
+from farelake.streaming.rule_counts import DELIVERY_QUALITY, track_rule_counts
 
-# The columns that the rules and the test for lateness look at.
-_JUDGED = ("ride_id", "trip_distance", "total_amount", "created_on")
+# Where Silver only remembers each ride for a summary, nobody reads it by location.
+_UNPARTITIONED_SILVER = replace(
+    SILVER_INCREMENTAL, spec=replace(SILVER_INCREMENTAL.spec, partition_by=None)
+)
 
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality log: passes and violations per delivery and rule."""
-    return _replay_into_monitor(Workspace.for_replay(spark, data_dir, _JUDGED), "delivery_quality")
+    work = Workspace(spark, data_dir)
+    track_rule_counts(work.lake, work.feed_stream()).wait()
+    return work.lake.read(DELIVERY_QUALITY.name)
+
+
+def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cab's working shifts; a pause of more than two hours ends one."""
+    work = Workspace(spark, data_dir)
+    track_cab_shifts(work.lake, work.feed_stream()).wait()
+    return work.lake.read(CAB_SHIFTS.name)
 
 
 @rows_unless_refused(f"{ROUTE_COLUMNS}, {TOTAL_COLUMNS}")
 def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location summary, kept current by taking back what corrected rides had added."""
+    """The location summary, kept current by taking back what corrected rides had added.
+
+    The feed comes in three deliveries, and the stream is stopped and resumed between them.
+    """
     work = Workspace.for_replay(spark, data_dir)
-    pipeline = work.jobs_on_deliveries().pipeline
+    pipeline = work.jobs_on_deliveries(_UNPARTITIONED_SILVER).pipeline
     for delivery in work.feed_deliveries(JANUARY, FEBRUARY):
         work.deliver(delivery)
         maintain_location_summary(Update(pipeline, work.lake)).wait()
@@ -39,26 +60,21 @@ def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_borough_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rides per borough and pickup hour, from the rows that came within three days."""
-    columns = (*_JUDGED, "vendor_id", "pickup_time", "pickup_location_id")
+    columns = set(CHANGE_COLUMNS) - {"drop_time", "drop_location_id"}
     work = Workspace.for_replay(spark, data_dir, columns)
     work.jobs().update("zones_bronze")
-    return _replay_into_monitor(work, "borough_hourly")
+    return _replay_with_restart(work, BOROUGH_HOURLY.name)
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with every row that was sent again left out."""
     work = Workspace.for_replay(spark, data_dir, BRONZE_TRIP.names)
-    return _replay_into_monitor(work, "distinct_trips").select(*BRONZE_TRIP.names)
-
-
-def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cab's working shifts; a pause of more than two hours ends one."""
-    columns = ("cab_number", "pickup_time", "trip_distance", "total_amount")
-    return _replay_into_monitor(Workspace.for_replay(spark, data_dir, columns), "cab_shifts")
+    return _replay_with_restart(work, DISTINCT_TRIPS.name).select(*BRONZE_TRIP.names)
 
 
-def _replay_into_monitor(work: Workspace, table: str) -> DataFrame:
+def _replay_with_restart(work: Workspace, monitor: str) -> DataFrame:
+    """Give a monitor the feed in two deliveries, with a stop between, and read its table."""
     for delivery in work.feed_deliveries(FEBRUARY):
         work.deliver(delivery)
-        start_monitor(work.lake, table).wait()
-    return work.lake.read(table)
+        start_monitor(work.lake, monitor).wait()
+    return work.lake.read(monitor)

@@ -149,7 +149,7 @@ class Workspace:
         """The jobs, with Bronze filled by :meth:`deliver` instead of from CSV files."""
         return self.jobs(Source.of_table(self.bronze, Mode.INCREMENTAL), *changed)
 
-    def jobs_on_feed(self, **landing: str) -> TripJobs:
+    def jobs_on_feed(self, *changed: Dataset, **landing: str) -> TripJobs:
         """The jobs, with the whole change feed in the place of Bronze."""
         feed = Source(BRONZE_INCREMENTAL.name, stream=lambda spark: self.feed_stream())
-        return self.jobs(feed, **landing)
+        return self.jobs(feed, *changed, **landing)

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from farelake.functions.csv_cells import DECIMAL_NUMBER, DIGITS, is_unconvertible, parse_cell
+from farelake.functions.csv_cells import (
+    DECIMAL_NUMBER,
+    DIGITS,
+    is_blank,
+    is_unconvertible,
+    parse_cell,
+)
 from farelake.schemas import TRIP
 from farelake.sources.csv_files import archive_lines, column_positions, declared_cells
 
@@ -25,7 +31,6 @@ def validate_files(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
     matched = F.size(F.array_remove("positions", 0))
     cells = lines.select(
         "file_name",
-        "line_number",
         (len(schema) - matched).alias("missing_columns"),
         (F.col("width") - matched).alias("extra_columns"),
         (F.array_size("cells") != F.col("width")).alias("is_ragged"),
@@ -36,7 +41,7 @@ def validate_files(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
     return (
         cells.groupBy("file_name")
         .agg(
-            F.count("line_number").alias("data_lines"),
+            F.count("is_ragged").alias("data_lines"),
             F.max("missing_columns").alias("missing_columns"),
             F.max("extra_columns").alias("extra_columns"),
             F.count_if("is_ragged").alias("ragged_lines"),
@@ -76,9 +81,9 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
     )
     cells = (
         archive_lines(archive, names=first_of_each)
-        .select("file_name", F.inline_outer(F.arrays_zip("names", "cells")))
-        .select("file_name", F.col("names").alias("column_name"), F.trim("cells").alias("text"))
-        .where(F.col("column_name").isNotNull() & (F.col("text") != ""))
+        .select("file_name", "names", F.posexplode_outer("cells").alias("position", "text"))
+        .select("file_name", F.get("names", "position").alias("column_name"), "text")
+        .where(F.col("column_name").isNotNull() & ~is_blank(F.col("text")))
     )
     per_type = (
         cells.groupBy("file_name", "column_name")
@@ -111,10 +116,12 @@ def _fitting_types(text: Column) -> Column:
         .when(number.isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
+    time = F.when(parse_cell(text, TimestampType()).isNotNull(), bits("timestamp")).otherwise(0)
+    # Its punctuation tells which pattern a cell could match, so that most are tried against one.
     return (
-        F.when(text.rlike(DIGITS), whole)
+        F.when(text.contains(":"), time)
+        .when(~text.contains(".") & text.rlike(DIGITS), whole)
         .when(text.rlike(DECIMAL_NUMBER), bits("double"))
-        .when(parse_cell(text, TimestampType()).isNotNull(), bits("timestamp"))
         .otherwise(0)
     )
 

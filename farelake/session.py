@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 PARQUET_WRITE_OPTIONS = {
     # About 150 MB of trips, so that files stay small enough to rewrite however large a task is.
     "maxRecordsPerFile": "5000000",
-    # No reader goes by the marker file.
+    # Ids and times seldom repeat, so a dictionary of them would be built only to be given up.
+    "parquet.enable.dictionary#ride_id": "false",
+    "parquet.enable.dictionary#pickup_time": "false",
+    "parquet.enable.dictionary#drop_time": "false",
+    # No reader goes by the size histograms or the marker file.
+    "parquet.size.statistics.enabled": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Parquet pages carry checksums. On a mounted folder Hadoop would add a .crc file to each file.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -31,12 +36,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     defaults = {
         # The older INT96 encoding has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The JVM compiles larger methods badly or not at all, and typing a CSV line makes one.
+        "spark.sql.codegen.hugeMethodLimit": "4000",
+        # With a file open for each vendor, Bronze rows need not be sorted before they are written.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
+        # Hold a sketch for each location and month in memory; by default Spark sorts from 128 on.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
         # Split a hot join key even where that costs the next operator another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small delivery still opens hundreds of partition files: keep all cores writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # Landed files are tiny. At Spark's 4 MB per open file a task would read only 32 of them.
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "32k",
         # One listing task per core instead of one per partition folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(8, spark.sparkContext.defaultParallelism)

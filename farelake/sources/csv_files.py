@@ -1,123 +1,99 @@
 """Reading CSV files whose column order differs from file to file.
 
-Both readers, of a landing folder and of an archive table, give one row per data line with the
-line's ``cells`` and the ``header`` of its file. Lines end with LF or CRLF, blank ones are skipped,
-and the first that is left is the header.
+Both readers, of a landing folder and of an archive table, pair each line with what the header of
+its file says. Lines end with LF or CRLF, blank ones are skipped, and the first that is left is the
+header.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.csv_cells import header_keys, is_blank, parse_cell, split_cells
 from farelake.operators.conform import name_key
-from farelake.sources.landing import delivered_name, intake_time
-from farelake.storage.location import Location
+from farelake.operators.frames import cached, stack, with_computed_once
+from farelake.sources.landing import delivered_name, intake_time, stored_name
+from farelake.storage.location import BINARY_FILE_COLUMNS, Location
 
-# Files per micro-batch. It bounds the table of file layouts that each batch broadcasts.
+# Files per micro-batch. It bounds the paths that a batch collects and the headers it broadcasts.
 MAX_FILES_PER_BATCH = 100_000
 
-# An archived text above this size has its lines spread over the cluster before they are split.
+# One task takes a file of up to this size whole. A larger one is shared among tasks.
 LARGE_TEXT_BYTES = 8 * 2**20
 
+# The endings by which Spark's text source knows that it must unpack a file.
+_PACKED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+_BYTE_ORDER_MARK = "\ufeff"
+_LEADING_BLANK_LINES = r"^(?: *+\r?+\n)*+"
+
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lines of every file that lands below a folder, each file once.
+def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream one row for every file that lands below a folder; read it with :func:`open_batch`.
 
-    Files are read as splittable text, so a large one is shared among tasks.
+    Small files bring their ``csv_text``. Large and packed ones are not opened yet and have none.
     """
     Location(spark, folder).make_folder()
-    lines = (
-        spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_COLUMNS)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         # By default Spark skips a file whose modification time is a week behind the newest.
         .option("maxFileAge", "36500d")
-        .text(folder, lineSep="\n", recursiveFileLookup=True)
+        .load(folder, recursiveFileLookup=True)
     )
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
+    name = stored_name(F.col("_metadata.file_path"))
+    provenance = (
+        F.col("_metadata.file_path").alias("uri"),
+        delivered_name(name).alias("file_name"),
+        intake_time(name, F.col("modificationTime")).alias("created_on"),
     )
+    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("csv_text")
+    is_small = (F.col("length") <= LARGE_TEXT_BYTES) & ~F.col("_metadata.file_name").rlike(_PACKED)
+    small, large = files.where(is_small), files.where(~is_small)
+    return stack([small.select(*provenance, text), large.select(*provenance)])
 
 
-def type_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Turn one micro-batch of :func:`stream_lines` into rows of ``schema``, bound by header name.
+@contextmanager
+def open_batch(files: DataFrame, schema: StructType) -> Iterator[DataFrame]:
+    """The rows of a micro-batch of :func:`stream_csv_files`, bound to ``schema`` by header name.
 
-    Adds ``file_name`` and the file's intake time as ``created_on``. A first pass reduces each file
-    to the positions of the declared columns in its header. That table has at most
-    :data:`MAX_FILES_PER_BATCH` short rows and is broadcast, so the lines are never shuffled.
+    Adds ``file_name`` and the file's intake time as ``created_on``. Every file is fetched from
+    storage once, and its lines are not shuffled.
     """
-    # A micro-batch has fixed partitions that are read in file order, so both passes and any
-    # retried task number the lines alike.
-    numbered = lines.where(~is_blank(F.col("line"))).withColumn(
-        "line_id", F.monotonically_increasing_id()
-    )
-    stored_name = F.url_decode(
-        F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    )
-    layouts = (
-        numbered.groupBy("path")
-        .agg(F.min(F.struct("block", "line_id", "line", "modified_at")).alias("first"))
-        .withColumn("header", header_keys(F.col("first.line")))
-        .select(
-            "path",
-            F.col("first.line_id").alias("header_id"),
-            column_positions(F.col("header"), schema).alias("positions"),
-            delivered_name(stored_name).alias("file_name"),
-            intake_time(stored_name, F.col("first.modified_at")).alias("created_on"),
-        )
-    )
-    data_lines = (
-        numbered.join(F.broadcast(layouts), "path")
-        .where(F.col("line_id") != F.col("header_id"))
-        .select("file_name", "created_on", "positions", split_cells(F.col("line")).alias("cells"))
-    )
-    cells = data_lines.select(*declared_cells(schema), "file_name", "created_on")
-    return cells.withColumns({f.name: parse_cell(F.col(f.name), f.dataType) for f in schema})
+    positions = column_positions(F.col("header"), schema)
+    with cached(files):
+        has_text = F.col("csv_text").isNotNull()
+        lines = _text_lines(files.where(has_text).drop("uri"), positions=positions)
+        lines = lines.where(F.col("line").isNotNull()).drop("line_number")
+        unopened = files.where(~has_text).drop("csv_text")
+        uris = [file.uri for file in unopened.select("uri").collect()]
+        if not uris:
+            yield _typed(lines, schema)
+            return
+        with cached(_read_in_blocks(files.sparkSession, uris)) as blocks:
+            yield _typed(stack([lines, _block_lines(blocks, unopened, positions)]), schema)
 
 
 def archive_lines(archive: DataFrame, **per_file: Column) -> DataFrame:
     """Split the ``csv_text`` of archived files into ``line_number`` and ``cells`` per data line.
 
     ``per_file`` are expressions over ``header``, the file's header keys. They are computed once
-    per file and repeated on its lines. A file without data lines keeps one row with null cells.
+    per file and repeated on its lines. Every file, even an empty one, also gives one row with null
+    cells in the place of its header.
     """
-
-    def explode(texts: DataFrame) -> DataFrame:
-        numbered = F.transform(
-            F.split("csv_text", r"\r?\n"),
-            lambda line, index: F.struct((index + 1).cast("bigint").alias("number"), line.alias("text")),
-        )
-        filled = F.filter(numbered, lambda line: ~is_blank(line["text"]))
-        header = F.coalesce(header_keys(F.get("lines", 0)["text"]), F.array())
-        return (
-            texts.select("file_name", filled.alias("lines"))
-            .withColumn("header", header)
-            .withColumns(per_file)
-            .select(
-                "file_name",
-                *per_file,
-                F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"),
-            )
-        )
-
+    texts = archive.select("file_name", "csv_text")
     is_large = F.octet_length("csv_text") > LARGE_TEXT_BYTES
-    spread = explode(archive.where(is_large)).hint("rebalance", "file_name", "line")
-    return (
-        explode(archive.where(~is_large))
-        .unionByName(spread)
-        .select(
-            "file_name",
-            *per_file,
-            F.col("line.number").alias("line_number"),
-            split_cells(F.col("line.text")).alias("cells"),
-        )
-    )
+    small = _text_lines(texts.where(~is_large), **per_file)
+    spread = _text_lines(texts.where(is_large), **per_file).hint("rebalance", "line_number")
+    return stack([small, spread]).withColumn("cells", split_cells(F.col("line"))).drop("line")
 
 
 def column_positions(header: Column, schema: StructType) -> Column:
@@ -132,3 +108,66 @@ def declared_cells(schema: StructType) -> list[Column]:
         F.expr(f"get(cells, positions[{index}] - 1) AS `{field.name}`")
         for index, field in enumerate(schema)
     ]
+
+
+def _text_lines(files: DataFrame, **per_file: Column) -> DataFrame:
+    """Replace ``csv_text`` by a ``line_number`` and ``line`` per row; a header's line is null."""
+    kept = [name for name in files.columns if name != "csv_text"]
+    text, index, header_index = F.col("csv_text"), F.col("line_index"), F.col("header_index")
+    # Splitting at one fixed character is several times faster than at a pattern.
+    lines = F.when(text.contains("\r"), F.split(text, r"\r?\n")).otherwise(F.split(text, "\n"))
+    blank_lines = F.regexp_count(F.regexp_extract(text, _LEADING_BLANK_LINES, 0), F.lit("\n"))
+    split = files.select(*kept, lines.alias("lines"), blank_lines.alias("header_index"))
+    return (
+        with_computed_once(split, {"header": header_keys(F.get("lines", header_index))})
+        .withColumns(per_file)
+        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
+        .where((index == header_index) | ~is_blank(F.col("line")))
+        .select(
+            *kept,
+            *per_file,
+            (index + 1).cast("bigint").alias("line_number"),
+            F.when(index > header_index, F.col("line")).alias("line"),
+        )
+    )
+
+
+def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The filled lines of files that tasks share; ``place`` orders them within their file."""
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return (
+        spark.read.text(paths, lineSep="\n")
+        .select(F.col("_metadata.file_path").alias("uri"), place.alias("place"), line.alias("line"))
+        .where(~is_blank(F.col("line")))
+    )
+
+
+def _block_lines(blocks: DataFrame, files: DataFrame, positions: Column) -> DataFrame:
+    """The data lines of :func:`_read_in_blocks`, each with the ``positions`` of its header.
+
+    ``blocks`` must be cached. That fixes its partitions, so that both passes over it, and any task
+    that has to read its block again, place the lines alike.
+    """
+    layouts = (
+        blocks.groupBy("uri")
+        .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("line"))
+        .withColumn("header", header_keys(F.col("line")))
+        .select("uri", "header_place", positions.alias("positions"))
+        .join(files, "uri")
+    )
+    return (
+        blocks.join(F.broadcast(layouts), "uri")
+        .where(F.col("place") != F.col("header_place"))
+        .drop("uri", "place", "header_place")
+    )
+
+
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    return (
+        lines.withColumn("cells", split_cells(F.col("line")))
+        .select(*declared_cells(schema), "file_name", "created_on")
+        .withColumns({field.name: parse_cell(F.col(field.name), field.dataType) for field in schema})
+    )

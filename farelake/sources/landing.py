@@ -38,15 +38,20 @@ class Landing:
         return cls(f"{root}/taxi_trips.parquet", f"{root}/trip_csv", f"{root}/taxi_zones.parquet")
 
 
-def delivered_name(stored_name: Column) -> Column:
-    """The name that a file was delivered under."""
-    stamped = F.try_url_decode(F.regexp_extract(stored_name, _STAMPED_NAME, 2))
-    return F.coalesce(F.when(stored_name.rlike(_STAMPED_NAME), stamped), stored_name)
+def stored_name(uri: Column) -> Column:
+    """The name that a file has in storage."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def intake_time(stored_name: Column, modified_at: Column) -> Column:
-    """When a file arrived."""
-    stamp = F.regexp_extract(stored_name, _STAMPED_NAME, 1).try_cast("bigint")
+def delivered_name(name: Column) -> Column:
+    """The name that a file was delivered under, from the one it has in storage."""
+    stamped = F.try_url_decode(F.regexp_extract(name, _STAMPED_NAME, 2))
+    return F.coalesce(F.when(name.rlike(_STAMPED_NAME), stamped), name)
+
+
+def intake_time(name: Column, modified_at: Column) -> Column:
+    """When the file with that name in storage arrived."""
+    stamp = F.regexp_extract(name, _STAMPED_NAME, 1).try_cast("bigint")
     return F.coalesce(F.timestamp_micros(stamp), modified_at)
 
 

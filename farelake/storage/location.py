@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials.
@@ -19,7 +22,9 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self.spark, f"{self.path}/{child}")
+        below = Location(self.spark, f"{self.path}/{child}")
+        below._file_system = self._file_system
+        return below
 
     @property
     def uri(self) -> str:
@@ -34,10 +39,6 @@ class Location:
         """Create the folder and its parents unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def count(self, pattern: str) -> int:
-        """The number of entries in the folder whose names match a glob pattern."""
-        return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.storage.location import Location
+from farelake.storage.location import BINARY_FILE_COLUMNS, Location
 
 # Columns that a scan adds on request: the row's segment, and the path of its file from there on.
 SEGMENT = "segment"
 FILE = "_file"
 
-_LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_SQL = f"substring_index(_metadata.file_path, '/{SEGMENT}=', -1)"
 
 
@@ -71,7 +70,7 @@ class Snapshot:
     def list_files(self, partition_by: str | None) -> DataFrame:
         """Each file's ``partition`` value, ``file`` name and ``bytes``, without opening any."""
         in_folders = [field for field in self.schema if field.name == partition_by]
-        schema = StructType([*StructType.fromDDL(_LISTING_COLUMNS), *in_folders])
+        schema = StructType([*StructType.fromDDL(BINARY_FILE_COLUMNS), *in_folders])
         names = [segment.name for segment in self.segments]
         return (
             self._load("binaryFile", schema, names)

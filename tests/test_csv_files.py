@@ -1,6 +1,7 @@
 """Landing, listing and typing CSV files. The faulty texts are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Tim
 from farelake.functions.csv_cells import parse_cell, split_cells
 from farelake.jobs.trips import TripJobs
 from farelake.queries import csv_intake, csv_intake_sql
+from farelake.queries.workspace import read_source
 from farelake.sources import csv_files
 from farelake.sources.landing import land_files, list_files
 from tests.building import utc
@@ -58,13 +60,25 @@ def test_splitting_undoes_the_standard_csv_writer(spark, quoting):
     assert [row[0] for row in lines.select(split_cells(F.col("line"))).collect()] == rows
 
 
-def test_a_file_split_among_tasks_is_bound_by_its_one_header(spark, tmp_path, set_conf):
+@pytest.mark.parametrize(
+    ("name", "pack", "large_from"),
+    [
+        ("a+b c.csv", bytes, 2**20),
+        ("a+b c.csv", bytes, 100),
+        ("[a]%20{b}*.csv", bytes, 100),
+        ("a.csv.gz", gzip.compress, 2**20),
+    ],
+)
+def test_a_file_is_bound_by_its_one_header_whether_whole_split_or_packed(
+    spark, tmp_path, set_conf, monkeypatch, name, pack, large_from
+):
     set_conf("spark.sql.files.maxPartitionBytes", "256")
+    monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", large_from)
     header = "Total_Amount,ride id,RIDEID"
     lines = [" "] * 200 + [header, *(f"{n}.5,{n},0" for n in range(100)), header, "1.0"]
-    path = tmp_path / "landing" / "trip_csv" / "a+b c.csv"
+    path = tmp_path / "landing" / "trip_csv" / name
     path.parent.mkdir(parents=True)
-    path.write_bytes("\r\n".join(lines).encode())
+    path.write_bytes(pack("\r\n".join(lines).encode("utf-8-sig")))
     os.utime(path, (86_400, 86_400))
 
     jobs = TripJobs.at(spark, str(tmp_path / "landing"), str(tmp_path / "lake"))
@@ -74,7 +88,7 @@ def test_a_file_split_among_tasks_is_bound_by_its_one_header(spark, tmp_path, se
         [*((n, n + 0.5) for n in range(100)), (None, None), (None, 1.0)],
     )
     provenance = bronze.select("file_name", "created_on").distinct()
-    assert_rows(provenance, [("a+b c.csv", utc("1970-01-02 00:00"))])
+    assert_rows(provenance, [(name, utc("1970-01-02 00:00"))])
 
 
 def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
@@ -108,6 +122,13 @@ def test_landed_files_hold_exactly_their_text_and_markers_are_not_listed(spark,
         assert file.size_bytes == os.path.getsize(file.file_path) and file.modified_at
 
 
+def test_large_and_small_files_are_ingested_side_by_side(spark, sample_dir, monkeypatch):
+    sizes = read_source(spark, sample_dir, "trip_csv_files").select(F.octet_length("csv_text"))
+    monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", max(sizes.collect())[0] - 1)
+    bronze = csv_intake.bronze_csv_ingest(spark, sample_dir)
+    assert_matches_sql(bronze, sample_dir, csv_intake_sql.BRONZE_CSV_INGEST)
+
+
 def test_large_archived_texts_are_audited_like_small_ones(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", 10)
     findings = csv_intake.csv_file_validation(spark, odd_dir)

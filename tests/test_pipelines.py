@@ -5,6 +5,7 @@ from pyspark.sql.types import LongType, StructType
 
 from farelake.operators.changes import ChangeOrder
 from farelake.operators.expectations import Action, Rule, RuleViolation
+from farelake.operators.frames import cached
 from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View
 from farelake.plans.logs import update_log
 from farelake.plans.update import Update
@@ -14,6 +15,7 @@ from tests.comparing import assert_rows
 IDS = StructType().add("id", LongType())
 FILES = Source("files", read=lambda spark: spark.range(3))
 FEED = Source("feed", stream=lambda spark: None)
+UNOPENED = Source("unopened", stream=lambda spark: None, open_batch=cached)
 BY_ID = ChangeOrder(("id",), "id")
 
 
@@ -41,6 +43,7 @@ def outcomes(lake):
         ([complete("a", "files", upsert_by=BY_ID)], "cannot take upserts"),
         ([complete("a", "feed")], "only once it is stored"),
         ([View("a", Mode.INCREMENTAL, "feed"), View("b", Mode.INCREMENTAL, "a")], "not a view"),
+        ([UNOPENED, View("a", Mode.INCREMENTAL, "unopened")], "only once it is stored"),
         ([Stored(TableSpec("a"), Mode.INCREMENTAL, ("feed",))], "needs a declared schema"),
     ],
 )
