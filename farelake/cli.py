@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 import signal
 import threading
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,30 @@ from farelake.jobs.trips import TripJobs
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation
 from farelake.plans import describe
-from farelake.plans.datasets import PipelineError
+from farelake.plans.datasets import PipelineError, View
 from farelake.plans.logs import quality_log, update_log
 from farelake.plans.update import Update
 from farelake.session import build_session
 from farelake.sources.landing import list_files
 from farelake.storage.table import TableNotPublished
+from farelake.streaming.runner import CheckpointLost
 
 _log = logging.getLogger("farelake")
 
-Command = Callable[[TripJobs, argparse.Namespace], object]
+Command = Callable[[TripJobs, Namespace], object]
+
+_REFUSALS = (RuleViolation, SchemaMismatch, PipelineError, TableNotPublished, CheckpointLost)
+
+_JOBS_WITHOUT_OPTIONS = {
+    "complete": TripJobs.refresh_complete,
+    "incremental": TripJobs.refresh_incremental,
+    "zones": TripJobs.refresh_zones,
+    "restate-zones": TripJobs.restate_zones,
+    "seed": TripJobs.seed_silver,
+    "rebuild": TripJobs.rebuild_silver,
+    "compact": TripJobs.compact_bronze,
+    "follow": TripJobs.follow_silver,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,16 +51,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     )
     try:
         result = options.command(jobs, options)
-    except (RuleViolation, SchemaMismatch, PipelineError, TableNotPublished) as refusal:
+    except _REFUSALS as refusal:
         _log.error("%s", refusal)
         return 1
     if isinstance(result, DataFrame):
-        result.show(options.rows, truncate=80)
+        result.show(options.rows, truncate=200)
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="farelake", description=__doc__)
     parser.add_argument("--landing", required=True, help="root of the delivered files")
     parser.add_argument("--lake", required=True, help="root of the published tables")
     parser.add_argument("--database", help="also name the datasets in this catalog database")
@@ -54,46 +68,48 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="rows to print of a listing")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, purpose: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
-        return subparser
+    def add(name: str, command: Command, description: str | None = None) -> ArgumentParser:
+        description = description or command.__doc__
+        added = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        added.set_defaults(command=command)
+        return added
 
-    update = add(
-        "update",
-        "update the named datasets and what they need, or all",
-        lambda jobs, options: jobs.update(*options.datasets, withdraw=options.withdraw),
-    )
+    update = add("update", _update)
     update.add_argument("datasets", nargs="*")
-    update.add_argument(
-        "--withdraw", action="store_true", help="quarantine the rows that have halted a stream"
-    )
-    add("complete", "replace the tables of the Parquet trips", lambda j, _: j.refresh_complete())
-    add("incremental", "take the new CSV files and stop", lambda j, _: j.refresh_incremental())
-    add("continuous", "keep taking CSV files until stopped", _run_continuously).add_argument(
-        "--interval", default="30 seconds"
-    )
-    add("zones", "load and check the zone file", lambda j, _: j.refresh_zones())
-    add("restate-zones", "load a new zone file and restate by it", lambda j, _: j.restate_zones())
-    add("seed", "start incremental Silver from the Parquet trips", lambda j, _: j.seed_silver())
-    add("rebuild", "rebuild incremental Silver from Bronze", lambda j, _: j.rebuild_silver())
-    add("compact", "merge the small files of incremental Bronze", lambda j, _: j.compact_bronze())
-    add("backfill", "merge hand-keyed Parquet rows into Silver", _merge_backfill).add_argument("path")
-    add("monitor", "bring a table that watches Bronze up to date", _run_monitor).add_argument(
-        "name", choices=MONITORS
-    )
-
-    add("inventory", "list the landed files", lambda j, o: list_files(j.lake.spark, o.landing))
-    add("preview", "show rows of a dataset", _preview).add_argument("dataset")
-    add("history", "list the versions of tables", _history).add_argument("tables", nargs="+")
-    add("describe", "list the columns of tables", _describe).add_argument("tables", nargs="+")
-    add("lineage", "publish and show which dataset feeds which", _lineage)
-    add("quality", "show the logged rule counts", lambda j, _: _newest(quality_log(j.lake).read()))
-    add("runs", "show the logged outcomes", lambda j, _: _newest(update_log(j.lake).read()))
+    update.add_argument("--withdraw", action="store_true", help="quarantine rows that halt a stream")
+    for name, job in _JOBS_WITHOUT_OPTIONS.items():
+        add(name, _ignoring_options(job), job.__doc__)
+    add("continuous", _run_continuously).add_argument("--interval", default="30 seconds")
+    add("backfill", _merge_backfill).add_argument("path")
+    add("monitor", _run_monitor).add_argument("name", choices=MONITORS)
+    add("report", _publish_reports).add_argument("names", nargs="*")
+
+    preview = add("preview", _preview)
+    preview.add_argument("dataset")
+    preview.add_argument("--version", type=int, help="an earlier version of a table")
+    add("history", _history).add_argument("tables", nargs="+")
+    add("describe", _describe).add_argument("tables", nargs="+")
+    folders = add("folders", _folders)
+    folders.add_argument("table")
+    folders.add_argument("--keep", type=int, default=7, help="versions that must stay readable")
+    add("inventory", _inventory)
+    add("lineage", _lineage)
+    add("quality", _quality)
+    add("runs", _runs)
     return parser
 
 
-def _run_continuously(jobs: TripJobs, options: argparse.Namespace) -> None:
+def _ignoring_options(job: Callable[[TripJobs], object]) -> Command:
+    return lambda jobs, options: job(jobs)
+
+
+def _update(jobs: TripJobs, options: Namespace) -> None:
+    """Update the named datasets and all that they need; without names, every dataset."""
+    jobs.update(*options.datasets, withdraw=options.withdraw)
+
+
+def _run_continuously(jobs: TripJobs, options: Namespace) -> None:
+    """Keep taking CSV files until SIGINT or SIGTERM."""
     stop_requested = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop_requested.set())
@@ -101,31 +117,60 @@ def _run_continuously(jobs: TripJobs, options: argparse.Namespace) -> None:
         running.wait(stop_requested)
 
 
-def _merge_backfill(jobs: TripJobs, options: argparse.Namespace) -> None:
+def _merge_backfill(jobs: TripJobs, options: Namespace) -> None:
+    """Merge hand-keyed Parquet rows into Silver and restate the summaries."""
     jobs.merge_backfill(jobs.lake.spark.read.parquet(options.path))
 
 
-def _run_monitor(jobs: TripJobs, options: argparse.Namespace) -> None:
+def _run_monitor(jobs: TripJobs, options: Namespace) -> None:
+    """Bring a table that watches Bronze up to date."""
     start_monitor(jobs.lake, options.name).wait()
 
 
-def _preview(jobs: TripJobs, options: argparse.Namespace) -> DataFrame:
-    if options.dataset in (dataset.name for dataset in jobs.pipeline if dataset.inputs):
+def _publish_reports(jobs: TripJobs, options: Namespace) -> None:
+    """Publish the named audits and analyses as tables; without names, all of them."""
+    jobs.publish_reports(*options.names)
+
+
+def _preview(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """Show rows of a table or view."""
+    views = {dataset.name for dataset in jobs.pipeline if isinstance(dataset, View)}
+    if options.dataset in views and options.version is None:
         return Update(jobs.pipeline, jobs.lake).read(options.dataset)
-    return jobs.lake.read(options.dataset)
+    table = jobs.lake.open(options.dataset)
+    return table.read(None if options.version is None else table.version(options.version))
 
 
-def _history(jobs: TripJobs, options: argparse.Namespace) -> DataFrame:
+def _history(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """List the versions of tables, newest first."""
     return describe.history(jobs.lake, options.tables).orderBy("committed_at", ascending=False)
 
 
-def _describe(jobs: TripJobs, options: argparse.Namespace) -> DataFrame:
+def _describe(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """List the columns of tables."""
     return describe.column_catalog(jobs.lake, options.tables)
 
 
-def _lineage(jobs: TripJobs, options: argparse.Namespace) -> DataFrame:
+def _folders(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """List a table's folders of data, first those that are no longer needed."""
+    return jobs.lake.open(options.table).folders(options.keep).orderBy("is_needed", "folder")
+
+
+def _inventory(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """List the landed files."""
+    return list_files(jobs.lake.spark, options.landing)
+
+
+def _lineage(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """Publish and show which dataset feeds which."""
     return describe.publish_lineage(Update(jobs.pipeline, jobs.lake))
 
 
-def _newest(log: DataFrame) -> DataFrame:
-    return log.orderBy("recorded_at", ascending=False)
+def _quality(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """Show the logged rule counts, newest first."""
+    return quality_log(jobs.lake).read().orderBy("recorded_at", ascending=False)
+
+
+def _runs(jobs: TripJobs, options: Namespace) -> DataFrame:
+    """Show the logged outcomes, newest first."""
+    return update_log(jobs.lake).read().orderBy("recorded_at", ascending=False)

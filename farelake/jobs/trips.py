@@ -7,15 +7,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs import side_loads
+from farelake.jobs.reports import REPORTS
 from farelake.operators.compaction import compact
 from farelake.plans import taxi
 from farelake.plans.continuous import ContinuousUpdate
-from farelake.plans.datasets import Pipeline, View
+from farelake.plans.datasets import Pipeline, PipelineError, View
 from farelake.plans.gate import Withdrawal
 from farelake.plans.update import Update
 from farelake.sources.landing import Landing
 from farelake.storage.lake import Lake
 from farelake.storage.table import Table, Version
+from farelake.streaming.location_totals import follow
 
 _INCREMENTAL_GOLD = (taxi.GOLD_BY_DATE_CURRENT.name, taxi.GOLD_BY_ZONE.name)
 
@@ -113,6 +115,18 @@ class TripJobs:
         self.lake.name_table(bronze)
         return version
 
+    def publish_reports(self, *names: str) -> Update:
+        """Replace the named :data:`REPORTS`, or all of them, from the tables as they are now."""
+        reports = {report.name: report for report in REPORTS}
+        if unknown := sorted(set(names) - set(reports)):
+            raise PipelineError(f"{unknown[0]} is none of the reports: {', '.join(reports)}")
+        pipeline = self.pipeline.replacing(*(reports[name] for name in names or reports))
+        return Update(pipeline, self.lake, self.retries).run(only=names or reports)
+
+    def follow_silver(self) -> Version:
+        """Bring the current location summary up to date from the Silver files that have changed."""
+        return follow(self.lake, self.lake.open(taxi.SILVER_INCREMENTAL.name))
+
     @property
     def _view(self) -> View:
         return self.pipeline[taxi.VIEW_INCREMENTAL.name]

@@ -45,6 +45,11 @@ class Norm:
     spread: float
 
 
+def find_suspicious(trips: DataFrame) -> DataFrame:
+    """Learn the norms from the trips, and rank those of them that are far from normal."""
+    return rank_suspicious(score_trips(trips, learn_norms(trips)))
+
+
 def learn_norms(trips: DataFrame) -> list[Norm]:
     """Each signal's norm for flat-fare and for other rides, from one pass of quantile sketches."""
     quartiles = (

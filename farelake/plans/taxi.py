@@ -20,7 +20,7 @@ from farelake import schemas
 from farelake.operators import summaries
 from farelake.plans.datasets import Mode, Pipeline, Source, Stored, View
 from farelake.rides import RIDE_VERSIONS, TRIP_RULES, ZONE_RULES
-from farelake.sources.csv_files import open_batch, stream_csv_files
+from farelake.sources.csv_files import open_batch, read_as_archive, stream_csv_files
 from farelake.sources.landing import Landing
 from farelake.sources.parquet_files import read_with_provenance
 from farelake.storage.table import TableSpec
@@ -141,6 +141,7 @@ def taxi_pipeline(landing: Landing) -> Pipeline:
                 stream=partial(stream_csv_files, folder=landing.csv_trips),
                 open_batch=partial(open_batch, schema=schemas.TRIP),
             ),
+            Source("trip_csv_texts", read=partial(read_as_archive, folder=landing.csv_trips)),
             BRONZE_COMPLETE,
             SILVER_COMPLETE,
             GOLD_BY_LOCATION,

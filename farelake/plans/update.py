@@ -19,11 +19,14 @@ from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Store
 from farelake.plans.gate import Checked, Gate, Withdrawal
 from farelake.plans.logs import update_log
 from farelake.storage.lake import Lake, new_run_id
-from farelake.storage.table import Batch, Table
-from farelake.streaming.runner import TableStream
+from farelake.storage.table import Batch, Table, TableNotPublished
+from farelake.streaming.runner import CheckpointLost, TableStream
 
 _log = logging.getLogger(__name__)
 
+# Failures that another try would only repeat.
+_LASTING_FAULTS = (RuleViolation, SchemaMismatch, TableNotPublished, CheckpointLost)
+
 
 class Update:
     """One run of a pipeline against a lake.
@@ -139,7 +142,7 @@ class Update:
                 work()
                 break
             except Exception as error:
-                if not retries_left or isinstance(error, (RuleViolation, SchemaMismatch)):
+                if not retries_left or isinstance(error, _LASTING_FAULTS):
                     self._log_outcome(name, order, "failed", began, error)
                     raise
                 _log.warning("%s failed and is tried again: %s", name, error)

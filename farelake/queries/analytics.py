@@ -82,5 +82,4 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips that are far from normal, ranked worst first, each with its reason."""
-    trips = read_source(spark, data_dir, "taxi_trips")
-    return anomalies.rank_suspicious(anomalies.score_trips(trips, anomalies.learn_norms(trips)))
+    return anomalies.find_suspicious(read_source(spark, data_dir, "taxi_trips"))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs import quality
+from farelake.operators.expectations import Action, Rule
 from farelake.queries.workspace import Workspace, read_source
-from farelake.reports import change_audits, raw_trips, reconciliation
-from farelake.rides import TRIP_RULES, ZONE_RULES, current_rides
+from farelake.reports import change_audits, deliveries, raw_trips, reconciliation
+from farelake.rides import TRIP_DROP_RULES, TRIP_RULES, ZONE_RULES, current_rides
+
+# Rules that would refuse absurd amounts and let in rides whose meter shows no distance.
+PROPOSED_RULES = (
+    Rule("Valid_TotalAmount", "total_amount > 0 AND total_amount <= 1000", Action.DROP),
+    Rule("Valid_TripDistance", "trip_distance >= 0", Action.DROP),
+)
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +53,34 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_trips.profile_columns(read_source(spark, data_dir, "taxi_trips"))
 
 
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides and revenue whose totals do not match their single charges."""
+    return raw_trips.reconcile_charges(read_source(spark, data_dir, "taxi_trips"))
+
+
+def identifier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt cab and licence values of the landed trips, each with its standard spelling."""
+    return raw_trips.misspelt_identifiers(read_source(spark, data_dir, "taxi_trips"))
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's daily deliveries, with alerts for missing, thin, swollen and faulty ones."""
+    return deliveries.delivery_health(read_source(spark, data_dir, "trip_feed"))
+
+
+def ride_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each ride has had, with the time in which it was the current one."""
+    return change_audits.version_history(read_source(spark, data_dir, "trip_feed"))
+
+
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, proposed: Sequence[Rule] = PROPOSED_RULES
+) -> DataFrame:
+    """The rides that other drop rules would add to Silver, remove from it or replace in it."""
+    feed = read_source(spark, data_dir, "trip_feed")
+    return reconciliation.compare_rules(feed, TRIP_DROP_RULES, proposed)
+
+
 def upsert_change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that each delivery inserts, changes, repeats and moves."""
     return change_audits.changes_per_delivery(read_source(spark, data_dir, "trip_feed"))

@@ -8,8 +8,9 @@ from farelake.queries.shared_sql import (
     PICKUP_ZONE,
     TOTALS,
     VALID,
+    current_rides,
 )
-from farelake.schemas import TRIP
+from farelake.schemas import CHARGES, TRIP
 
 # Each rule's name, the column that must be positive, and its action.
 TRIP_RULES = (
@@ -178,3 +179,84 @@ WITH rides AS (
 SELECT vendor_id, finding, count(*) AS ride_keys, sum(complete_rows)::BIGINT AS complete_rows
 FROM rides GROUP BY ALL
 """
+
+CHARGE_RECONCILIATION = f"""
+SELECT vendor_id, payment_type, finding, count(*) AS total_rides, sum(total_amount) AS total_amount,
+    coalesce(sum(gap) FILTER (finding LIKE '%charged'), 0) AS unexplained_amount
+FROM (
+    SELECT *, total_amount - ({" + ".join(CHARGES)}) AS gap,
+        CASE WHEN isfinite(gap) IS NOT TRUE THEN 'unverifiable' WHEN gap > 0.005 THEN 'overcharged'
+            WHEN gap < -0.005 THEN 'undercharged' ELSE 'balanced' END AS finding
+    FROM taxi_trips WHERE {VALID}
+)
+GROUP BY vendor_id, payment_type, finding
+"""
+
+IDENTIFIER_SPELLINGS = r"""
+SELECT column_name, spelling, count(*) AS row_count,
+    nullif(upper(regexp_replace(regexp_extract(spelling, '\S+'), '\p{Pd}', '-', 'g')), '')
+        AS standard_spelling
+FROM (UNPIVOT taxi_trips ON cab_number, driver_license_number INTO NAME column_name VALUE spelling)
+GROUP BY column_name, spelling HAVING spelling IS DISTINCT FROM standard_spelling
+"""
+
+_FAR_ABOVE = "{0} > 2 * {1} AND {0} - {1} > 3 * sqrt({0})".format
+
+DELIVERY_HEALTH = f"""
+WITH dated AS (
+    SELECT vendor_id AS vendor, (created_on AT TIME ZONE 'UTC')::DATE AS day, {VALID} AS is_valid
+    FROM trip_feed
+), calendar AS (
+    SELECT vendor AS vendor_id,
+        unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY))::DATE
+            AS intake_date
+    FROM dated GROUP BY vendor
+), daily AS (
+    SELECT vendor_id, intake_date, count(day) AS row_count,
+        count(day) FILTER (is_valid IS NOT TRUE) AS rejected_rows
+    FROM calendar LEFT JOIN dated ON day = intake_date AND vendor IS NOT DISTINCT FROM vendor_id
+    GROUP BY vendor_id, intake_date
+)
+SELECT today.*, usual_rows,
+    CASE WHEN {_FAR_ABOVE("usual_rows", "row_count")} THEN if(row_count = 0, 'missing', 'low_volume')
+        WHEN {_FAR_ABOVE("row_count", "usual_rows")} THEN 'high_volume'
+        WHEN {_FAR_ABOVE("rejected_rows", "(row_count * share)")} THEN 'many_rejects' END AS alert
+FROM daily today LEFT JOIN LATERAL (
+    SELECT count(*) AS days, avg(row_count) AS usual_rows,
+        sum(rejected_rows) / nullif(sum(row_count), 0) AS share
+    FROM daily
+    WHERE vendor_id IS NOT DISTINCT FROM today.vendor_id
+        AND intake_date BETWEEN today.intake_date - 14 AND today.intake_date - 1
+) ON days >= 7
+"""
+
+RIDE_VERSION_HISTORY = f"""
+WITH delivered AS (
+    SELECT *, ({FACTS}) AS version FROM trip_feed WHERE {VALID}
+    QUALIFY row_number() OVER (
+        PARTITION BY ride_id, vendor_id, created_on ORDER BY {GREATEST_FACTS_FIRST}) = 1
+), changed AS (
+    SELECT * FROM delivered
+    QUALIFY version IS DISTINCT FROM lag(version) OVER (
+        PARTITION BY ride_id, vendor_id ORDER BY created_on)
+)
+SELECT ride_id, vendor_id, (row_number() OVER ride)::INT AS version_number, {FACTS},
+    created_on AS valid_from, lead(created_on) OVER ride AS valid_to
+FROM changed WINDOW ride AS (PARTITION BY ride_id, vendor_id ORDER BY created_on)
+"""
+
+_PROPOSED = "total_amount > 0 AND total_amount <= 1000 AND trip_distance >= 0"
+_RIDE_VERSION = f"[ride_id, vendor_id] AS ride, vendor_id, total_amount, ({FACTS}) AS version"
+
+RULE_CHANGE_IMPACT = f"""
+SELECT coalesce(present.vendor_id, proposed.vendor_id) AS vendor_id,
+    CASE WHEN present.ride IS NULL THEN 'added' WHEN proposed.ride IS NULL THEN 'removed'
+        WHEN present.version IS DISTINCT FROM proposed.version THEN 'replaced'
+        ELSE 'unchanged' END AS effect,
+    count(*) AS rides, coalesce(sum(present.total_amount), 0) AS amount_before,
+    coalesce(sum(proposed.total_amount), 0) AS amount_after
+FROM (SELECT {_RIDE_VERSION} FROM {CURRENT_FEED}) present
+FULL JOIN (SELECT {_RIDE_VERSION} FROM {current_rides("trip_feed", _PROPOSED)}) proposed
+    ON present.ride IS NOT DISTINCT FROM proposed.ride
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from farelake.queries.workspace import (
     TOTAL_COLUMNS,
     ZONE_COLUMNS,
     Workspace,
+    read_source,
     rows_unless_refused,
 )
 from farelake.reports import csv_audits
@@ -105,3 +106,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     inferred = work.lake.publish("csv_column_types", inferred)
     work.lake.publish("csv_schema", inferred.select("column_name", "merged_type").distinct())
     return inferred
+
+
+def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again under a new name, each with the first that had its text."""
+    return csv_audits.resent_files(read_source(spark, data_dir, "trip_csv_files"))

@@ -95,3 +95,11 @@ WITH named AS (
 SELECT column_name, inferred_type, count(*) AS file_count, merged_type
 FROM per_file JOIN merged USING (column_name) GROUP BY ALL
 """
+
+RESENT_CSV_FILES = """
+SELECT file_name, landed_at, first_value(file_name) OVER same_text AS first_file_name,
+    first_value(landed_at) OVER same_text AS first_landed_at
+FROM trip_csv_files WHERE csv_text <> ''
+WINDOW same_text AS (PARTITION BY csv_text ORDER BY landed_at, file_name)
+QUALIFY row_number() OVER same_text > 1
+"""

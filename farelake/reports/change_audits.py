@@ -1,4 +1,4 @@
-"""What the change feed does to Silver: changes, ties, stale rides and late arrivals.
+"""What the change feed does to Silver: versions, changes, ties, stale rides and late arrivals.
 
 Windows over a ride come after an aggregate by delivery. However many rows a faulty terminal sends
 under one ride id, such a window grows only with the number of deliveries.
@@ -6,7 +6,7 @@ under one ride id, such a window grows only with the number of deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.functions.times import utc_date
@@ -16,17 +16,33 @@ from farelake.rides import TRIP_DROP_RULES, current_rides, valid_trips
 from farelake.schemas import RIDE_FACTS, RIDE_KEY
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version that each ride has had, numbered from 1, with the time it was current.
+
+    A version holds from ``valid_from`` until just before ``valid_to``, which is null for the current
+    one. So the rides as they were known at any time are one filter away, long after that version of
+    Silver is gone. A row that is only sent again starts no new version.
+    """
+    return (
+        _delivered_versions(feed)
+        .where(~F.col("version").eqNullSafe(F.col("previous")))
+        .select(
+            *RIDE_KEY,
+            F.row_number().over(_in_intake_order()).alias("version_number"),
+            "version.*",
+            F.col("created_on").alias("valid_from"),
+            F.lead("created_on").over(_in_intake_order()).alias("valid_to"),
+        )
+    )
+
+
 def changes_per_delivery(feed: DataFrame) -> DataFrame:
     """Per intake time: rides inserted, changed, sent again unchanged, and moved in location."""
     version, previous = F.col("version"), F.col("previous")
     is_known = previous.isNotNull()
     has_moved = ~version["pickup_location_id"].eqNullSafe(previous["pickup_location_id"])
-    in_order = Window.partitionBy(*RIDE_KEY).orderBy("created_on")
     return (
-        valid_trips(feed)
-        .groupBy(*RIDE_KEY, "created_on")
-        .agg(F.count("*").alias("row_count"), F.max(F.struct(*RIDE_FACTS)).alias("version"))
-        .withColumn("previous", F.lag(version).over(in_order))
+        _delivered_versions(feed)
         .groupBy("created_on")
         .agg(
             F.sum("row_count").alias("valid_rows"),
@@ -100,3 +116,17 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
     vendor = Window.partitionBy("vendor_id")
     share = dated_rows.over(vendor.orderBy("delay_days")) / dated_rows.over(vendor)
     return per_delay.withColumn("arrived_share", F.when(is_dated, share))
+
+
+def _delivered_versions(feed: DataFrame) -> DataFrame:
+    """Per ride and intake time: its valid rows, the winning ``version`` and the ``previous`` one."""
+    return (
+        valid_trips(feed)
+        .groupBy(*RIDE_KEY, "created_on")
+        .agg(F.count("*").alias("row_count"), F.max(F.struct(*RIDE_FACTS)).alias("version"))
+        .withColumn("previous", F.lag("version").over(_in_intake_order()))
+    )
+
+
+def _in_intake_order() -> WindowSpec:
+    return Window.partitionBy(*RIDE_KEY).orderBy("created_on")

@@ -1,4 +1,4 @@
-"""Strict looks at archived CSV files, whose ingest forgives everything.
+"""Strict looks at landed or archived CSV files, whose ingest forgives everything.
 
 Each takes rows of ``file_name`` and ``csv_text`` and splits them just as the ingest does.
 """
@@ -17,6 +17,7 @@ from farelake.functions.csv_cells import (
     parse_cell,
 )
 from farelake.schemas import TRIP
+from farelake.session import materialised
 from farelake.sources.csv_files import archive_lines, column_positions, declared_cells
 
 # The types that a cell can fit, narrowest first, each as one bit. What fits none is a string.
@@ -97,6 +98,32 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(archive: DataFrame) -> DataFrame:
+    """The files whose text, by its SHA-256 digest, had already come in as ``first_file_name``.
+
+    The ingest goes by name and reads them again. They get a later intake time from ``landed_at``,
+    so their old rows can undo corrections that arrived in between. Empty files are left out.
+    """
+    files = materialised(
+        archive.where(F.col("csv_text") != "").select(
+            "file_name", "landed_at", F.sha2("csv_text", 256).alias("digest")
+        )
+    )
+    # Written out, the originals are a plain join input, so Spark can split a flood of one file.
+    originals = materialised(
+        files.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("landed_at", "file_name")).alias("first"))
+        .where(F.col("copies") > 1)
+        .select(
+            "digest",
+            F.col("first.file_name").alias("first_file_name"),
+            F.col("first.landed_at").alias("first_landed_at"),
+        )
+    )
+    is_later_copy = F.col("file_name") != F.col("first_file_name")
+    return files.join(originals, "digest").where(is_later_copy).drop("digest")
+
+
 def _typed_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, StringType)]
 

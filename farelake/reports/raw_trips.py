@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from farelake.functions.times import epoch_seconds
-from farelake.functions.values import is_finite
+from farelake.functions.values import is_finite, non_empty
 from farelake.operators.expectations import meets_all
+from farelake.operators.frames import with_computed_once
 from farelake.operators.joins import matching
-from farelake.rides import TRIP_DROP_RULES
-from farelake.schemas import RIDE_KEY, TRIP
+from farelake.rides import TRIP_DROP_RULES, valid_trips
+from farelake.schemas import CHARGES, RIDE_KEY, TRIP
 from farelake.session import materialised
 
+_HALF_A_CENT = 0.005
+
 
 def file_provenance(bronze: DataFrame) -> DataFrame:
     """Per source file: its rows, the usable ones, its distinct rides and the period it covers."""
@@ -91,6 +94,52 @@ def profile_columns(rows: DataFrame, group: str = "vendor_id") -> DataFrame:
     return rows.groupBy(group).agg(profiles.alias("profiles")).select(group, F.inline("profiles"))
 
 
+def reconcile_charges(trips: DataFrame) -> DataFrame:
+    """Per vendor and way of payment, whether the valid trips' totals match their single charges.
+
+    ``finding`` is ``balanced``, ``overcharged``, ``undercharged`` or, where an amount is null or not
+    finite, ``unverifiable``. ``unexplained_amount`` is the revenue that no charge accounts for.
+    """
+    gap = F.col("gap")
+    finding = (
+        F.when(gap.isNull(), "unverifiable")
+        .when(gap > _HALF_A_CENT, "overcharged")
+        .when(gap < -_HALF_A_CENT, "undercharged")
+        .otherwise("balanced")
+    )
+    return (
+        valid_trips(trips)
+        .withColumn("gap", F.col("total_amount") - sum(F.col(name) for name in CHARGES))
+        .withColumn("gap", F.when(is_finite(gap), gap))
+        .groupBy("vendor_id", "payment_type", finding.alias("finding"))
+        .agg(
+            F.count("*").alias("total_rides"),
+            F.sum("total_amount").alias("total_amount"),
+            F.sum(F.when(F.abs(gap) > _HALF_A_CENT, gap).otherwise(0)).alias("unexplained_amount"),
+        )
+    )
+
+
+def misspelt_identifiers(trips: DataFrame) -> DataFrame:
+    """The cab and licence values that are not in their standard spelling, each with that spelling.
+
+    Text compares exactly everywhere else, so each of these passes for a cab or driver of its own.
+    The standard spelling is the first word in upper case with plain hyphens, or null without one.
+    """
+    values = trips.unpivot([], ["cab_number", "driver_license_number"], "column_name", "spelling")
+    first_word = non_empty(F.regexp_extract("spelling", r"\S+", 0))
+    return (
+        values.groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .transform(with_computed_once, {"standard_spelling": _in_standard_letters(first_word)})
+        .where(~F.col("spelling").eqNullSafe(F.col("standard_spelling")))
+    )
+
+
+def _in_standard_letters(word: Column) -> Column:
+    return F.upper(F.regexp_replace(word, r"\p{Pd}", "-"))
+
+
 def _measure(field: StructField) -> Column:
     if isinstance(field.dataType, TimestampType):
         return epoch_seconds(field.name)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.expectations import meets_all
+from farelake.operators.expectations import Rule, meets_all
 from farelake.operators.frames import stack
 from farelake.operators.summaries import TOTALS, summarise
 from farelake.rides import TRIP_DROP_RULES, ZONE_RULES, checked_zones, valid_trips
@@ -118,6 +120,35 @@ def reconcile_routes(trips: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def compare_rules(feed: DataFrame, present: Sequence[Rule], proposed: Sequence[Rule]) -> DataFrame:
+    """What a rebuild of Silver under other drop rules would do, found without writing anything.
+
+    Per vendor and ``effect``, the rides that would be ``added``, ``removed``, ``replaced`` by another
+    of their versions or left ``unchanged``, with their revenue before and after.
+    """
+    before, after = F.col("before"), F.col("after")
+    effect = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(before == after, "unchanged")
+        .otherwise("replaced")
+    )
+    return (
+        feed.where(meets_all(present) | meets_all(proposed))
+        .groupBy(*RIDE_KEY)
+        .agg(
+            F.max(F.when(meets_all(present), _ranked_version()))["facts"].alias("before"),
+            F.max(F.when(meets_all(proposed), _ranked_version()))["facts"].alias("after"),
+        )
+        .groupBy("vendor_id", effect.alias("effect"))
+        .agg(
+            F.count("*").alias("rides"),
+            F.coalesce(F.sum("before.total_amount"), F.lit(0)).alias("amount_before"),
+            F.coalesce(F.sum("after.total_amount"), F.lit(0)).alias("amount_after"),
+        )
+    )
+
+
 def _ranked_version() -> Column:
     """A change row as a value whose greatest is the ride's current version."""
     return F.struct("created_on", F.struct(*RIDE_FACTS).alias("facts"))

@@ -49,16 +49,19 @@ def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("maxFileAge", "36500d")
         .load(folder, recursiveFileLookup=True)
     )
-    name = stored_name(F.col("_metadata.file_path"))
-    provenance = (
-        F.col("_metadata.file_path").alias("uri"),
-        delivered_name(name).alias("file_name"),
-        intake_time(name, F.col("modificationTime")).alias("created_on"),
-    )
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("csv_text")
-    is_small = (F.col("length") <= LARGE_TEXT_BYTES) & ~F.col("_metadata.file_name").rlike(_PACKED)
-    small, large = files.where(is_small), files.where(~is_small)
-    return stack([small.select(*provenance, text), large.select(*provenance)])
+    is_small = (F.col("length") <= LARGE_TEXT_BYTES) & ~_is_packed()
+    small = files.where(is_small).select(*_provenance(), _text())
+    return stack([small, files.where(~is_small).select(*_provenance())])
+
+
+def read_as_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``landed_at`` and ``csv_text`` of the landed files, for the audits.
+
+    Empty and packed files give no row, and a text cannot be longer than 2 GB.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    texts = files.where(~_is_packed()).select(*_provenance(), _text())
+    return texts.select("file_name", F.col("created_on").alias("landed_at"), "csv_text")
 
 
 @contextmanager
@@ -110,6 +113,23 @@ def declared_cells(schema: StructType) -> list[Column]:
     ]
 
 
+def _provenance() -> list[Column]:
+    uri = F.col("_metadata.file_path")
+    return [
+        uri.alias("uri"),
+        delivered_name(stored_name(uri)).alias("file_name"),
+        intake_time(stored_name(uri), F.col("modificationTime")).alias("created_on"),
+    ]
+
+
+def _is_packed() -> Column:
+    return F.col("_metadata.file_name").rlike(_PACKED)
+
+
+def _text() -> Column:
+    return F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("csv_text")
+
+
 def _text_lines(files: DataFrame, **per_file: Column) -> DataFrame:
     """Replace ``csv_text`` by a ``line_number`` and ``line`` per row; a header's line is null."""
     kept = [name for name in files.columns if name != "csv_text"]

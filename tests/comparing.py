@@ -49,6 +49,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def paths_to_scans(plan: str) -> list[str]:
+    """For each file scan of a printed plan, the operators above it from the root down."""
+    paths, ancestors = [], {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = {level: operator for level, operator in ancestors.items() if level < depth}
+        if "FileScan" in line:
+            paths.append("\n".join(ancestors.values()))
+        ancestors[depth] = line
+    return paths
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -4,7 +4,9 @@ import pytest
 
 from farelake.jobs.quality import log_quality, quarantine
 from farelake.operators.expectations import RuleViolation, count_violations
-from farelake.plans.logs import enforce_rules, quality_log
+from farelake.plans.gate import Gate
+from farelake.plans.logs import quality_log
+from farelake.plans.taxi import VIEW_INCREMENTAL
 from farelake.rides import TRIP_RULES, valid_trips
 from farelake.storage.table import Batch
 from tests.building import INF, NAN, frame, trip
@@ -23,7 +25,7 @@ def test_null_zero_and_negative_fail_while_nan_passes(spark, column):
 def test_a_bad_ride_id_fails_even_on_a_row_that_would_be_dropped(spark, lake, ride_id):
     rows = frame(spark, [trip(), trip(ride_id, total_amount=None)])
     with pytest.raises(RuleViolation, match="1 rows violate Valid_RideId"):
-        enforce_rules(lake, "run", "trips", rows, TRIP_RULES)
+        Gate(lake, "run").check(VIEW_INCREMENTAL, rows)
     assert_rows(
         quality_log(lake).read().select("rule_name", "passed", "violated"),
         [("Valid_RideId", 1, 1), ("Valid_TotalAmount", 1, 1), ("Valid_TripDistance", 2, 0)],
@@ -32,7 +34,7 @@ def test_a_bad_ride_id_fails_even_on_a_row_that_would_be_dropped(spark, lake, ri
 
 def test_a_repeated_batch_is_logged_once(spark, lake):
     for run_id in ("first", "retry"):
-        enforce_rules(lake, run_id, "trips", frame(spark, [trip()]), TRIP_RULES, Batch("feed", 0))
+        Gate(lake, run_id).check(VIEW_INCREMENTAL, frame(spark, [trip()]), Batch("feed", 0))
     assert_rows(quality_log(lake).read().select("run_id", "batch_number"), [("first", 0)] * 3)
 
 

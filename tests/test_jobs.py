@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from farelake.cli import main
+from farelake.jobs.reports import REPORTS
 from farelake.jobs.side_loads import REFUSED_BACKFILL_FILES
 from farelake.jobs.trips import TripJobs
 from farelake.operators.conform import SchemaMismatch
@@ -28,7 +29,7 @@ class Site:
         self.landing = root / "landing"
         self.jobs = TripJobs.at(spark, str(self.landing), str(root / "lake"))
         self.lake = self.jobs.lake
-        self.files = 0
+        self.files = self.csv_files = 0
         self.land_zones((1, "Quay", "North"), (0, "Nowhere", "North"))
         (self.landing / "trip_csv").mkdir()
 
@@ -42,11 +43,11 @@ class Site:
 
     def land_csv(self, *rides):
         """One file of (ride id, amount) pairs, later than all before it."""
-        self.files += 1
+        self.csv_files += 1
         lines = [f"{ride},{amount},1,1" for ride, amount in rides]
-        draft = self.landing / "trip_csv" / f".{self.files}"
+        draft = self.landing / "trip_csv" / f".{self.csv_files}"
         draft.write_text("\n".join(["RideId,TotalAmount,TripDistance,PickupLocationId", *lines]))
-        draft.rename(draft.with_name(f"landed-{self.files}-trips.csv"))
+        draft.rename(draft.with_name(f"landed-{self.csv_files}-trips{self.csv_files}.csv"))
 
     def silver(self):
         return self.lake.read("silver_incremental").select("ride_id", "total_amount")
@@ -228,6 +229,20 @@ def test_a_rebuild_is_not_halted_by_rows_that_were_withdrawn(site):
         site.jobs.rebuild_silver()
 
 
+def test_every_report_is_published_from_the_lake_without_updating_it(site):
+    site.land_parquet(trip(1), trip(1))
+    for amount in (10, "ten", 10):
+        site.land_csv((1, amount))
+    site.jobs.update()
+    site.land_parquet(trip(1))
+    site.jobs.publish_reports()
+    assert site.versions("bronze_complete", *(r.name for r in REPORTS)) == [0] * (1 + len(REPORTS))
+    assert_rows(site.lake.read("primary_key_audit"), [(1, 2, 1, 1, "copies")])
+    assert_rows(site.lake.read("csv_bad_cells"), [("trips2.csv", 2, "total_amount", "ten")])
+    resent = site.lake.read("resent_csv_files").select("file_name", "first_file_name")
+    assert_rows(resent, [("trips3.csv", "trips1.csv")])
+
+
 def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
     site.land_parquet(trip(1))
     site.land_csv((1, 10), (2, 0))
@@ -235,13 +250,18 @@ def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
     assert len(spark.catalog.listTables("from_command_line")) == 11
     assert spark.table("from_command_line.view_incremental").count() == 1
     assert site.command("monitor", "delivery_quality") == 0
+    assert site.command("report", "charge_reconciliation") == 0
+    assert site.command("follow") == 0
+    assert_rows(site.lake.read("gold_by_location_current"), [(1, None, 1, 1.0, 10.0)])
     for words, shown in (
         (["preview", "zones_silver"], "Quay"),
         (["preview", "delivery_quality"], "Valid_RideId"),
+        (["preview", "charge_reconciliation", "--version", "0"], "balanced"),
+        (["folders", "silver_incremental"], "segment=merge"),
         (["history", "silver_incremental"], "merge"),
         (["describe", "bronze_complete"], "primary key"),
         (["lineage"], "trip_csv_files"),
-        (["inventory"], "trips.csv"),
+        (["inventory"], "trips1.csv"),
         (["quality"], "Valid_LocationId"),
         (["runs"], "updated"),
     ):
@@ -254,3 +274,4 @@ def test_the_command_line_reports_refusals_by_its_exit_code(site, caplog):
     assert site.command("complete") == 1
     assert "Valid_RideId" in caplog.text
     assert site.command("preview", "silver_complete") == 1
+    assert site.command("report", "silver_complete") == 1

@@ -220,8 +220,7 @@ def test_planted_faults_and_only_they_are_ranked_with_their_reasons(spark):
     rows = [metered(100 + ride, 0.5 + ride / 10) for ride in range(80)]
     rows += [metered(98, 3.0, drop_time=None, extra=None), metered(99, 3.0, total_amount=-900.0)]
     rows += [metered(ride, 3.0, **values) for ride, (_, values) in enumerate(planted)]
-    trips = frame(spark, rows)
-    ranked = anomalies.rank_suspicious(anomalies.score_trips(trips, anomalies.learn_norms(trips)))
+    ranked = anomalies.find_suspicious(frame(spark, rows))
     assert_rows(ranked.select("ride_id", "reason"), enumerate(reason for reason, _ in planted))
     ranks = tuples(ranked.select("anomaly_rank", "anomaly_score"))
     assert all(rank == 1 + sum(other > score for _, other in ranks) for rank, score in ranks)

@@ -14,7 +14,7 @@ from farelake.rides import checked_zones, current_rides
 from farelake.schemas import RIDE_FACTS
 from farelake.session import materialised, shared_folder
 from farelake.storage.snapshot import FILE
-from tests.comparing import final_plan
+from tests.comparing import final_plan, paths_to_scans
 
 REPORTS = [
     audits.file_provenance_summary,
@@ -26,6 +26,9 @@ REPORTS = [
     audits.duplicate_zone_keys,
     audits.layer_reconciliation,
     audits.complete_vs_incremental,
+    audits.identifier_spellings,
+    audits.ride_version_history,
+    audits.rule_change_impact,
     analytics.borough_flow_summary,
     analytics.vendor_calendar_rollup,
     analytics.top_routes_by_month,
@@ -44,7 +47,8 @@ def planned_as_large(set_conf):
 def test_reports_prune_columns_and_aggregate_before_their_first_shuffle(spark, odd_dir, report):
     plan = final_plan(report(spark, odd_dir))
     assert not re.search("fare_amount|Cartesian|NestedLoop|Broadcast|Python", plan)
-    for above_scan in plan.split("FileScan")[:-1]:
+    assert paths_to_scans(plan)
+    for above_scan in paths_to_scans(plan):
         assert above_scan.rfind("Aggregate") > above_scan.rfind("Exchange")
 
 

@@ -77,6 +77,23 @@ def test_a_later_session_finds_declaration_and_history(spark, lake):
     )
 
 
+def test_the_newest_of_many_versions_is_found(lake):
+    table = lake.table(BRONZE)
+    draft = table.draft()
+    draft.create()
+    for number in range(20):
+        assert table.adopt(draft).table_version == table.latest().table_version == number
+
+
+def test_folders_are_needed_by_recent_versions_and_by_streams(spark, lake):
+    table = lake.table(BRONZE)
+    versions = [table.append(rides(spark, 1), Batch("feed", 0))]
+    versions += [table.overwrite(rides(spark, 1, 2, 3)) for _ in range(3)]
+    needed = dict(table.folders(kept_versions=2).select("folder", "is_needed").collect())
+    folders = [f"{table.root.path}/data/segment={version.segments[0].name}" for version in versions]
+    assert needed == dict(zip(folders, [True, False, True, True]))
+
+
 def test_of_two_writers_from_one_version_the_second_is_refused(spark, lake):
     table = lake.table(BRONZE)
     base = table.create()
