@@ -67,7 +67,10 @@ def learn_norms(trips: DataFrame) -> list[Norm]:
 
 
 def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
-    """Give each valid trip its greatest deviation, in spreads, and that signal as the reason."""
+    """Give each valid trip its greatest deviation, in spreads, and that signal as the reason.
+
+    Of signals that deviate equally, the last in alphabetical order is named.
+    """
 
     def deviation(signal: str) -> Column:
         spreads = F.lit(None).cast("double")
@@ -75,14 +78,17 @@ def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
             if norm.signal == signal:
                 off = F.abs(F.col(signal) - norm.centre) / norm.spread
                 spreads = F.when(F.col("flat_fare") == norm.flat_fare, off).otherwise(spreads)
-        return F.struct(spreads.alias("spreads"), F.lit(signal).alias("signal"))
+        return spreads
 
-    worst = F.greatest(*(deviation(signal) for signal in LEAST_SPREADS))
-    return with_computed_once(_with_signals(trips), {"worst": worst}).select(
+    deviations = {signal: deviation(signal) for signal in sorted(LEAST_SPREADS, reverse=True)}
+    worst = F.col("worst")
+    reason = F.coalesce(*(F.when(off == worst, signal) for signal, off in deviations.items()))
+    scored = with_computed_once(_with_signals(trips), {"worst": F.greatest(*deviations.values())})
+    return scored.select(
         *RIDE_KEY,
         *RIDE_FACTS,
-        clamp(F.col("worst.spreads"), 0.0, MAX_SCORE).alias("anomaly_score"),
-        F.col("worst.signal").alias("reason"),
+        clamp(worst, 0.0, MAX_SCORE).alias("anomaly_score"),
+        reason.alias("reason"),
     )
 
 

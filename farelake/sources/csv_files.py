@@ -20,7 +20,7 @@ from farelake.functions.csv_cells import header_keys, is_blank, parse_cell, spli
 from farelake.operators.conform import name_key
 from farelake.operators.frames import cached, stack, with_computed_once
 from farelake.sources.landing import delivered_name, intake_time, stored_name
-from farelake.storage.location import BINARY_FILE_COLUMNS, Location
+from farelake.storage.location import Location
 
 # Files per micro-batch. It bounds the paths that a batch collects and the headers it broadcasts.
 MAX_FILES_PER_BATCH = 100_000
@@ -43,7 +43,7 @@ def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     Location(spark, folder).make_folder()
     files = (
         spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_COLUMNS)
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         # By default Spark skips a file whose modification time is a week behind the newest.
         .option("maxFileAge", "36500d")

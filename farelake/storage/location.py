@@ -7,9 +7,6 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-# The fixed schema of Spark's binaryFile source.
-BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials.

@@ -7,11 +7,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.storage.location import BINARY_FILE_COLUMNS, Location
+from farelake.storage.location import Location
 
 # Columns that a scan adds on request: the row's segment, and the path of its file from there on.
 SEGMENT = "segment"
@@ -19,6 +19,9 @@ FILE = "_file"
 
 _FILE_SQL = f"substring_index(_metadata.file_path, '/{SEGMENT}=', -1)"
 
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -69,15 +72,14 @@ class Snapshot:
 
     def list_files(self, partition_by: str | None) -> DataFrame:
         """Each file's ``partition`` value, ``file`` name and ``bytes``, without opening any."""
-        in_folders = [field for field in self.schema if field.name == partition_by]
-        schema = StructType([*StructType.fromDDL(BINARY_FILE_COLUMNS), *in_folders])
-        names = [segment.name for segment in self.segments]
-        return (
-            self._load("binaryFile", schema, names)
-            .where(self._live_sql())
-            .selectExpr(f"`{partition_by}`" if partition_by else "NULL", _FILE_SQL, "length")
-            .toDF("partition", "file", "bytes")
-        )
+        partition = F.lit(None)
+        if partition_by:
+            in_path = F.regexp_extract("file", f"/{partition_by}=([^/]*)/", 1)
+            partition = F.nullif(in_path, F.lit(_NULL_PARTITION))
+            partition = partition.try_cast(self.schema[partition_by].dataType)
+        folders = [segment_folder(self.data, segment.name).path for segment in self.segments]
+        files = list_segment_files(self.data.spark, folders, self._live_sql())
+        return files.select(partition.alias("partition"), "file", "bytes")
 
     def without(self, files: Iterable[str]) -> Snapshot:
         """This snapshot less some of its files, whose rows are counted from their footers."""
@@ -117,13 +119,17 @@ class Snapshot:
         columns = [f"`{name}`" for name in self.schema.names]
         if with_files:
             columns += [SEGMENT, f"{_FILE_SQL} AS {FILE}"]
-        return self._load("parquet", self.schema, names).where(condition).selectExpr(*columns)
-
-    def _load(self, file_format: str, schema: StructType, names: list[str]) -> DataFrame:
-        reader = self.data.spark.read.format(file_format).schema(with_segment(schema))
+        reader = self.data.spark.read.schema(with_segment(self.schema))
         if names:
             reader = reader.option("basePath", self.data.path)
-        return reader.load([segment_folder(self.data, name).path for name in names])
+        rows = reader.parquet(*(segment_folder(self.data, name).path for name in names))
+        return rows.where(condition).selectExpr(*columns)
+
+
+def list_segment_files(spark: SparkSession, folders: list[str], condition: str = "true") -> DataFrame:
+    """The ``file`` name and ``bytes`` of the data files below the folders."""
+    files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+    return files.where(condition).selectExpr(f"{_FILE_SQL} AS file", "length AS bytes")
 
 
 def segment_folder(data: Location, name: str) -> Location:

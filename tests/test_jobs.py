@@ -42,7 +42,7 @@ class Site:
         write_parquet(path, alter(arrow_rows(trips, TRIP)))
 
     def land_csv(self, *rides):
-        """One file of (ride id, amount) pairs, later than all before it."""
+        """One file of (ride id, amount) pairs without a vendor, later than all before it."""
         self.csv_files += 1
         lines = [f"{ride},{amount},1,1" for ride, amount in rides]
         draft = self.landing / "trip_csv" / f".{self.csv_files}"
@@ -175,7 +175,7 @@ def test_a_new_zone_edition_restates_the_summary_without_touching_trips(site):
 def test_the_seed_is_loaded_once_and_loses_to_the_stream(site):
     site.land_csv((1, 5))
     site.jobs.update("silver_incremental")
-    site.land_parquet(trip(1), trip(2), trip(2))
+    site.land_parquet(trip(1, vendor_id=None), trip(2), trip(2))
     site.jobs.seed_silver()
     site.land_parquet(trip(3))
     site.jobs.seed_silver()

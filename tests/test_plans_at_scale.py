@@ -11,7 +11,6 @@ from farelake.plans.taxi import SILVER_COMPLETE, SILVER_INCREMENTAL
 from farelake.queries import analytics, audits, complete
 from farelake.queries.workspace import read_source
 from farelake.rides import checked_zones, current_rides
-from farelake.schemas import RIDE_FACTS
 from farelake.session import materialised, shared_folder
 from farelake.storage.snapshot import FILE
 from tests.comparing import final_plan, paths_to_scans
@@ -69,7 +68,7 @@ def test_a_hot_location_is_written_by_several_tasks(spark, lake, set_conf, datas
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = spark.range(120_000, numPartitions=12).select(
         F.col("id").alias("ride_id"),
-        *(F.lit(None).alias(name) for name in ("vendor_id", "created_on", *RIDE_FACTS)),
+        *(F.lit(None).alias(name) for name in dataset.spec.schema.names if name != "ride_id"),
     )
     hot = F.when(F.col("ride_id") % 2 == 0, 83).otherwise(F.col("ride_id") % 20)
     table = lake.table(dataset.spec)

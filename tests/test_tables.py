@@ -165,6 +165,13 @@ def test_compaction_leaves_a_file_per_partition_and_streams_nothing(
     assert_rows(copy.read(), before)
 
 
+def test_a_table_without_rows_has_no_files_to_list_or_compact(spark, lake):
+    table = lake.table(BRONZE)
+    for write in (table.create, lambda: table.append(rides(spark), Batch("feed", 0))):
+        assert write().table_version == compact(table).table_version
+        assert live_files(table).isEmpty() and table.folders(kept_versions=1).isEmpty()
+
+
 def test_compaction_shares_a_large_partition_among_files(spark, lake):
     table = lake.table(BRONZE)
     for number in range(9):
