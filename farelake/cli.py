@@ -7,16 +7,20 @@ import signal
 import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from farelake.jobs.monitors import MONITORS, start_monitor
+from farelake.jobs.pricing import ModelNotTrained, price_trips, train_amount_model
 from farelake.jobs.trips import TripJobs
+from farelake.models.demand import forecast_demand
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation
 from farelake.plans import describe
 from farelake.plans.datasets import PipelineError, View
 from farelake.plans.logs import quality_log, update_log
+from farelake.plans.taxi import BRONZE_COMPLETE, SILVER_COMPLETE
 from farelake.plans.update import Update
 from farelake.session import build_session
 from farelake.sources.landing import list_files
@@ -27,7 +31,14 @@ _log = logging.getLogger("farelake")
 
 Command = Callable[[TripJobs, Namespace], object]
 
-_REFUSALS = (RuleViolation, SchemaMismatch, PipelineError, TableNotPublished, CheckpointLost)
+_REFUSALS = (
+    CheckpointLost,
+    ModelNotTrained,
+    PipelineError,
+    RuleViolation,
+    SchemaMismatch,
+    TableNotPublished,
+)
 
 _JOBS_WITHOUT_OPTIONS = {
     "complete": TripJobs.refresh_complete,
@@ -76,13 +87,18 @@ def _parser() -> ArgumentParser:
 
     update = add("update", _update)
     update.add_argument("datasets", nargs="*")
-    update.add_argument("--withdraw", action="store_true", help="quarantine rows that halt a stream")
+    update.add_argument("--withdraw", action="store_true", help="set aside rows that halt a stream")
     for name, job in _JOBS_WITHOUT_OPTIONS.items():
         add(name, _ignoring_options(job), job.__doc__)
     add("continuous", _run_continuously).add_argument("--interval", default="30 seconds")
     add("backfill", _merge_backfill).add_argument("path")
     add("monitor", _run_monitor).add_argument("name", choices=MONITORS)
     add("report", _publish_reports).add_argument("names", nargs="*")
+    add("train", _train).add_argument("before", type=_utc_midnight)
+    add("price", _price).add_argument("since", type=_utc_midnight)
+    forecast = add("forecast", _forecast)
+    forecast.add_argument("first_day", type=date.fromisoformat)
+    forecast.add_argument("last_day", type=date.fromisoformat)
 
     preview = add("preview", _preview)
     preview.add_argument("dataset")
@@ -103,6 +119,10 @@ def _ignoring_options(job: Callable[[TripJobs], object]) -> Command:
     return lambda jobs, options: job(jobs)
 
 
+def _utc_midnight(day: str) -> datetime:
+    return datetime.combine(date.fromisoformat(day), time(), UTC)
+
+
 def _update(jobs: TripJobs, options: Namespace) -> None:
     """Update the named datasets and all that they need; without names, every dataset."""
     jobs.update(*options.datasets, withdraw=options.withdraw)
@@ -132,6 +152,24 @@ def _publish_reports(jobs: TripJobs, options: Namespace) -> None:
     jobs.publish_reports(*options.names)
 
 
+def _train(jobs: TripJobs, options: Namespace) -> None:
+    """Learn what a ride should cost from the Parquet trips before a day, and store the model."""
+    train_amount_model(jobs.lake, jobs.lake.read(BRONZE_COMPLETE.name), options.before)
+
+
+def _price(jobs: TripJobs, options: Namespace) -> None:
+    """Publish priced_trips: the Parquet trips from a day on, with the amount the model expects."""
+    trips = jobs.lake.read(BRONZE_COMPLETE.name)
+    jobs.lake.publish("priced_trips", price_trips(jobs.lake, trips, options.since))
+
+
+def _forecast(jobs: TripJobs, options: Namespace) -> None:
+    """Publish zone_demand_forecast: the rides per location in the two weeks after a period."""
+    rides = jobs.lake.read(SILVER_COMPLETE.name)
+    forecast = forecast_demand(rides, options.first_day, options.last_day)
+    jobs.lake.publish("zone_demand_forecast", forecast)
+
+
 def _preview(jobs: TripJobs, options: Namespace) -> DataFrame:
     """Show rows of a table or view."""
     views = {dataset.name for dataset in jobs.pipeline if isinstance(dataset, View)}

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 
 from farelake.models import anomalies, demand, fleets, flow_rank
 from farelake.plans.datasets import Mode, Stored
-from farelake.reports import change_audits, csv_audits, deliveries, raw_trips, reconciliation, traffic
+from farelake.reports import (
+    change_audits,
+    csv_audits,
+    deliveries,
+    raw_trips,
+    reconciliation,
+    traffic,
+)
 from farelake.storage.table import TableSpec
 
 _TRIPS, _CHANGES = "bronze_complete", "bronze_incremental"

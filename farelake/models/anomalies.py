@@ -102,8 +102,8 @@ def rank_suspicious(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
     suspicious = materialised(
         scored.where(score >= threshold).withColumn("anomaly_score", F.round(score, 2))
     )
-    as_bad = F.sum("count").over(Window.orderBy(score.desc()))
-    ranks = suspicious.groupBy(score).count().withColumn("anomaly_rank", as_bad - F.col("count") + 1)
+    worse = F.sum("count").over(Window.orderBy(score.desc())) - F.col("count")
+    ranks = suspicious.groupBy(score).count().withColumn("anomaly_rank", worse + 1)
     ranked = suspicious.join(F.broadcast(ranks), "anomaly_score")
     return ranked.select("anomaly_rank", *scored.columns)
 

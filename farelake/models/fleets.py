@@ -16,10 +16,11 @@ def find_fleets(trips: DataFrame) -> DataFrame:
     pairing them all would, with one edge per cab.
     """
     cab, licence = F.col("cab_number"), F.col("driver_license_number")
-    driven = materialised(trips.where((cab != "") & (licence != "")).select(cab, licence).distinct())
+    identified = trips.where((cab != "") & (licence != ""))
+    driven = materialised(identified.select(cab, licence).distinct())
     anchors = materialised(driven.groupBy(licence).agg(F.min(cab).alias("anchor")))
     ties = driven.join(anchors, "driver_license_number")
-    components = connected_components(ties.select(cab.alias("left"), F.col("anchor").alias("right")))
+    components = connected_components(ties.select(cab, "anchor").toDF("left", "right"))
 
     members = materialised(
         ties.groupBy(cab)

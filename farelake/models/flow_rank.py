@@ -26,8 +26,9 @@ def rank_locations(trips: DataFrame, iterations: int = 20, damping: float = 0.85
     routes = materialised(
         valid_trips(trips)
         .where((F.col("pickup_location_id") > 0) & (F.col("drop_location_id") > 0))
-        .groupBy(F.col("pickup_location_id").alias("node"), F.col("drop_location_id").alias("target"))
-        .agg(F.count("*").alias("rides"))
+        .groupBy("pickup_location_id", "drop_location_id")
+        .count()
+        .toDF("node", "target", "rides")
     )
     locations = materialised(
         stack([routes.select("node", "rides"), routes.select(F.col("target").alias("node"))])

@@ -44,8 +44,9 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("left", "right")
     )
+    either_end = F.explode(F.array("left", "right"))
     return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("by"))
+        edges.select(either_end.alias("node"), F.least(*ranked).alias("by"))
         .groupBy("node")
         .agg(F.min("by")["node"].alias("component"))
     )

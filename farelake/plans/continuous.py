@@ -34,7 +34,8 @@ class ContinuousUpdate:
                 if isinstance(dataset, Stored) and dataset.mode is Mode.INCREMENTAL:
                     table = self._lake.table(dataset.spec)
                     publish = partial(self._publish_dependents, table)
-                    self._streams.append(update.start_stream(dataset, table, self._interval, publish))
+                    stream = update.start_stream(dataset, table, self._interval, publish)
+                    self._streams.append(stream)
         except BaseException:
             self.stop()
             raise

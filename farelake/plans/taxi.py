@@ -4,9 +4,10 @@
 
     Parquet trips -> bronze_complete -> silver_complete -> gold_by_location
                                                         -> gold_by_date
-    CSV trips -> bronze_incremental -> view_incremental -> silver_incremental -> gold_by_date_current
-                                                                              -> gold_by_zone
-    zone file -> zones_bronze -> zones_silver -----------------------------------^
+    CSV trips -> bronze_incremental -> view_incremental -> silver_incremental
+    zone file -> zones_bronze -> zones_silver
+    silver_incremental                -> gold_by_date_current
+    silver_incremental + zones_silver -> gold_by_zone
 """
 
 from __future__ import annotations
@@ -33,11 +34,6 @@ def _with_load_time(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.current_timestamp().alias("created_on"))
 
 
-def _evenly_gathered(trips: DataFrame) -> DataFrame:
-    """CSV files are small and many, so their rows are gathered into full-sized Bronze files."""
-    return trips.hint("rebalance", "ride_id", "pickup_time", "file_name")
-
-
 BRONZE_COMPLETE = Stored(
     TableSpec(
         "bronze_complete",
@@ -94,7 +90,6 @@ BRONZE_INCREMENTAL = Stored(
     ),
     Mode.INCREMENTAL,
     inputs=("trip_csv_files",),
-    query=_evenly_gathered,
 )
 
 VIEW_INCREMENTAL = View(

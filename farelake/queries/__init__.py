@@ -2,7 +2,8 @@
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that publish tables
 do so in a fresh lake below ``spark.checkpoint.dir``, so they can rehearse a job on recorded
-deliveries without touching a live lake.
+deliveries without touching a live lake. Where a job is to see the history arrive in parts, ``cut``
+or ``cuts`` names the instants between them.
 
 Each ``*_sql`` module states the results of its neighbour as plain DuckDB SQL over the same tables,
 for the tests to compare with.

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farelake.models import amounts, anomalies, demand, fleets, flow_rank
+from farelake.jobs import pricing
+from farelake.models import anomalies, demand, fleets, flow_rank
 from farelake.queries.workspace import FEBRUARY, Workspace, read_source
 from farelake.reports import traffic
 from farelake.rides import current_rides
@@ -57,10 +56,9 @@ def trip_amount_model(
 ) -> DataFrame:
     """Learn fares from the earlier trips, store the model, and price the later ones with it."""
     work = Workspace(spark, data_dir)
-    trips, stored = work.source("taxi_trips"), f"{work.root}/models/trip_amount"
-    amounts.train(trips.where(F.col("pickup_time") < score_from)).save(stored)
-    later = trips.where(F.col("pickup_time") >= score_from)
-    return amounts.predict(LinearRegressionModel.load(stored), later).select(
+    trips = work.source("taxi_trips")
+    pricing.train_amount_model(work.lake, trips, before=score_from)
+    return pricing.price_trips(work.lake, trips, since=score_from).select(
         *RIDE_KEY, "pickup_time", "trip_distance", "total_amount", "predicted_amount"
     )
 

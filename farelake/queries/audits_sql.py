@@ -218,7 +218,8 @@ WITH dated AS (
     GROUP BY vendor_id, intake_date
 )
 SELECT today.*, usual_rows,
-    CASE WHEN {_FAR_ABOVE("usual_rows", "row_count")} THEN if(row_count = 0, 'missing', 'low_volume')
+    CASE WHEN {_FAR_ABOVE("usual_rows", "row_count")}
+            THEN if(row_count = 0, 'missing', 'low_volume')
         WHEN {_FAR_ABOVE("row_count", "usual_rows")} THEN 'high_volume'
         WHEN {_FAR_ABOVE("rejected_rows", "(row_count * share)")} THEN 'many_rejects' END AS alert
 FROM daily today LEFT JOIN LATERAL (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,10 @@ def gold_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     "run_number int, bronze_rows bigint, silver_rows bigint, location_rows bigint, "
     "date_rows bigint, total_amount double"
 )
-def complete_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_rerun(spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY) -> DataFrame:
     """Show that reruns replace the tables and never double them.
 
-    The trips before February land ahead of the first run, the others ahead of the second, and
+    The trips before ``cut`` land ahead of the first run, the others ahead of the second, and
     nothing ahead of the third. One row per run describes the tables that it left.
     """
     work = Workspace(spark, data_dir)
@@ -93,7 +95,7 @@ def complete_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         "location_rows": "gold_by_location",
         "date_rows": "gold_by_date",
     }
-    early, late = cut_by_time(work.source("taxi_trips"), "pickup_time", FEBRUARY)
+    early, late = cut_by_time(work.source("taxi_trips"), "pickup_time", cut)
     runs = []
     for number, arrivals in enumerate((early, late, None), start=1):
         if arrivals is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,16 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.jobs().update("bronze_incremental").read("bronze_incremental")
 
 
-def triggered_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def triggered_ingest_runs(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY
+) -> DataFrame:
     """Show that each triggered run appends only the files that no earlier run has read.
 
-    The files before February land ahead of the first run, none ahead of the second, and the others
+    The files before ``cut`` land ahead of the first run, none ahead of the second, and the others
     ahead of the third. One row per run counts what it added to Bronze.
     """
     work = Workspace(spark, data_dir)
-    early, late = work.csv_deliveries(FEBRUARY)
+    early, late = work.csv_deliveries(cut)
     runs = []
     for number, arrivals in enumerate((early, None, late), start=1):
         if arrivals is not None:
@@ -72,10 +76,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @rows_unless_refused(f"{ZONE_COLUMNS}, {TOTAL_COLUMNS}")
-def continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run continuously while the files from February on land; return the final zone summary."""
+def continuous_refresh(spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY) -> DataFrame:
+    """Run continuously while the files from ``cut`` on land; return the final zone summary."""
     work = Workspace(spark, data_dir)
-    early, late = work.csv_deliveries(FEBRUARY)
+    early, late = work.csv_deliveries(cut)
     work.land_csv(early)
     with work.jobs().run_continuously("500 milliseconds") as running:
         work.land_csv(late)

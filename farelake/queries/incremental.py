@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,26 +44,30 @@ def checked_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)
-def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into Silver in three deliveries, keeping each ride's newest version."""
+def silver_trips_upsert(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (JANUARY, FEBRUARY)
+) -> DataFrame:
+    """Stream the feed into Silver delivery by delivery, keeping each ride's newest version."""
     work = Workspace.for_replay(spark, data_dir)
-    for delivery in work.feed_deliveries(JANUARY, FEBRUARY):
+    for delivery in work.feed_deliveries(*cuts):
         work.deliver(delivery)
         work.jobs_on_deliveries().update("silver_incremental")
     return work.lake.read("silver_incremental")
 
 
 @rows_unless_refused(f"delivery_number int, pickup_location_id int, {TOTAL_COLUMNS}")
-def upsert_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert January, all later rows, all earlier ones and January again; sum up after each.
+def upsert_out_of_order(
+    spark: SparkSession, data_dir: str, start: datetime = JANUARY, end: datetime = FEBRUARY
+) -> DataFrame:
+    """Upsert a period, all later rows, all earlier ones and the period again; sum up after each.
 
     The intake time, not the order of arrival, decides which version of a ride stays.
     """
     work = Workspace(spark, data_dir)
     silver = work.lake.table(SILVER_INCREMENTAL.spec)
-    earlier, january, later = work.feed_deliveries(JANUARY, FEBRUARY)
+    earlier, period, later = work.feed_deliveries(start, end)
     states = []
-    for number, delivery in enumerate((january, later, earlier, january), start=1):
+    for number, delivery in enumerate((period, later, earlier, period), start=1):
         version = apply_changes(work.lake, VIEW_INCREMENTAL, silver, delivery)
         totals = summarise(silver.read(version), "pickup_location_id")
         states.append(totals.withColumn("delivery_number", F.lit(number)))
@@ -85,13 +91,13 @@ def gold_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     "ride_id bigint, vendor_id int, change_kind string, changed_columns string, "
     "old_amount double, new_amount double"
 )
-def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides inserted or changed between Silver before February and Silver at the end."""
+def silver_version_diff(spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY) -> DataFrame:
+    """The rides inserted or changed between Silver before ``cut`` and Silver at the end."""
     work = Workspace(spark, data_dir)
     silver = work.lake.table(SILVER_INCREMENTAL.spec)
     old, new = (
         apply_changes(work.lake, VIEW_INCREMENTAL, silver, delivery)
-        for delivery in work.feed_deliveries(FEBRUARY)
+        for delivery in work.feed_deliveries(cut)
     )
     return diff_versions(silver, old, new, RIDE_KEY, RIDE_FACTS).withColumns(
         {"old_amount": F.col("old.total_amount"), "new_amount": F.col("new.total_amount")}
@@ -129,13 +135,15 @@ def zone_revision_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @rows_unless_refused(f"{DATE_COLUMNS}, {TOTAL_COLUMNS}")
-def incremental_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow zero distances from February on, rebuild Silver, and carry on with the stream.
+def incremental_full_rebuild(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY
+) -> DataFrame:
+    """Allow zero distances from ``cut`` on, rebuild Silver, and carry on with the stream.
 
     Returns the daily summary, which is as if the new rule had always applied.
     """
     work = Workspace.for_replay(spark, data_dir)
-    early, late = work.feed_deliveries(FEBRUARY)
+    early, late = work.feed_deliveries(cut)
     work.deliver(early)
     work.jobs_on_deliveries().update("silver_incremental")
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +37,18 @@ class Interrupted(Exception):
     """A drill has stopped the job between writing data and recording it."""
 
 
-def failed_refresh_keeps_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_refresh_keeps_version(
+    spark: SparkSession, data_dir: str, cut: datetime = JANUARY
+) -> DataFrame:
     """Show that a refused complete refresh leaves the last good tables in service.
 
-    Three refreshes read the backfill rows before January, then all of them, then only the files
+    Three refreshes read the backfill rows before ``cut``, then all of them, then only the files
     without a bad ride id. One row per run tells what it read and what readers saw afterwards.
     """
     work = Workspace(spark, data_dir)
     backfill = work.source("trip_backfill")
     landings = (
-        cut_by_time(backfill, "created_on", JANUARY)[0],
+        cut_by_time(backfill, "created_on", cut)[0],
         backfill,
         backfill.join(files_with_bad_ride_ids(backfill), "file_name", "left_anti"),
     )
@@ -72,11 +76,11 @@ def failed_refresh_keeps_version(spark: SparkSession, data_dir: str) -> DataFram
     return stack(runs)
 
 
-def failed_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_stream_resume(spark: SparkSession, data_dir: str, cut: datetime = JANUARY) -> DataFrame:
     """Stream the backfill into Silver; when bad ride ids halt it, withdraw them and resume."""
     work = Workspace.for_replay(spark, data_dir)
     jobs = work.jobs_on_deliveries()
-    for delivery in cut_by_time(work.source("trip_backfill"), "created_on", JANUARY):
+    for delivery in cut_by_time(work.source("trip_backfill"), "created_on", cut):
         work.deliver(delivery)
         try:
             jobs.update("silver_incremental")
@@ -86,15 +90,15 @@ def failed_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @rows_unless_refused("vendor_id int, bronze_rows bigint, silver_rows bigint, total_amount double")
-def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_after_crash(spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY) -> DataFrame:
     """Show that a job that dies in mid-update loses no row and applies none twice.
 
-    The files before February pass undisturbed. While it takes the others, the job is stopped once
+    The files before ``cut`` pass undisturbed. While it takes the others, the job is stopped once
     with Bronze's data written but not recorded, and once likewise with Silver's.
     """
     work = Workspace(spark, data_dir)
     jobs = work.jobs().leading_to("silver_incremental")
-    early, late = work.csv_deliveries(FEBRUARY)
+    early, late = work.csv_deliveries(cut)
     work.land_csv(early)
     jobs.update()
     work.land_csv(late)
@@ -117,8 +121,10 @@ def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact Bronze between deliveries, under a stream that notes the key of each row it gets.
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (JANUARY, MID_JANUARY, FEBRUARY)
+) -> DataFrame:
+    """Compact Bronze before the last delivery, under a stream that notes the keys it gets.
 
     Per vendor: its rows after compaction, at the end and as streamed, and its number of files just
     before and after compaction.
@@ -129,7 +135,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     key_schema = StructType([TRIP[name] for name in RIDE_KEY])
     copy = Stored(TableSpec("streamed_keys", key_schema), Mode.INCREMENTAL, (keys.name,))
     jobs = work.jobs_on_deliveries(keys, copy)
-    *early, late = work.feed_deliveries(JANUARY, MID_JANUARY, FEBRUARY)
+    *early, late = work.feed_deliveries(*cuts)
     for delivery in early:
         work.deliver(delivery)
     jobs.update(copy.name)

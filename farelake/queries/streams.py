@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,36 +47,42 @@ def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @rows_unless_refused(f"{ROUTE_COLUMNS}, {TOTAL_COLUMNS}")
-def stream_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_maintenance(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (JANUARY, FEBRUARY)
+) -> DataFrame:
     """The location summary, kept current by taking back what corrected rides had added.
 
-    The feed comes in three deliveries, and the stream is stopped and resumed between them.
+    The feed comes in several deliveries, and the stream is stopped and resumed between them.
     """
     work = Workspace.for_replay(spark, data_dir)
     pipeline = work.jobs_on_deliveries(_UNPARTITIONED_SILVER).pipeline
-    for delivery in work.feed_deliveries(JANUARY, FEBRUARY):
+    for delivery in work.feed_deliveries(*cuts):
         work.deliver(delivery)
         maintain_location_summary(Update(pipeline, work.lake)).wait()
     return work.lake.read(GOLD_BY_LOCATION_CURRENT.name)
 
 
-def stream_borough_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_borough_hourly(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY
+) -> DataFrame:
     """Distinct rides per borough and pickup hour, from the rows that came within three days."""
     columns = set(CHANGE_COLUMNS) - {"drop_time", "drop_location_id"}
     work = Workspace.for_replay(spark, data_dir, columns)
     work.jobs().update("zones_bronze")
-    return _replay_with_restart(work, BOROUGH_HOURLY.name)
+    return _replay_with_restart(work, BOROUGH_HOURLY.name, cut)
 
 
-def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_rows(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY
+) -> DataFrame:
     """The raw feed with every row that was sent again left out."""
     work = Workspace.for_replay(spark, data_dir, BRONZE_TRIP.names)
-    return _replay_with_restart(work, DISTINCT_TRIPS.name).select(*BRONZE_TRIP.names)
+    return _replay_with_restart(work, DISTINCT_TRIPS.name, cut).select(*BRONZE_TRIP.names)
 
 
-def _replay_with_restart(work: Workspace, monitor: str) -> DataFrame:
+def _replay_with_restart(work: Workspace, monitor: str, cut: datetime) -> DataFrame:
     """Give a monitor the feed in two deliveries, with a stop between, and read its table."""
-    for delivery in work.feed_deliveries(FEBRUARY):
+    for delivery in work.feed_deliveries(cut):
         work.deliver(delivery)
         start_monitor(work.lake, monitor).wait()
     return work.lake.read(monitor)

@@ -25,7 +25,7 @@ from farelake.storage.table import Batch, TableSpec, Version
 
 _log = logging.getLogger(__name__)
 
-# Where replays cut the recorded history into deliveries.
+# Where replays cut the recorded history into deliveries, unless they are given other instants.
 JANUARY = datetime(2024, 1, 1, tzinfo=UTC)
 MID_JANUARY = datetime(2024, 1, 16, tzinfo=UTC)
 FEBRUARY = datetime(2024, 2, 1, tzinfo=UTC)

@@ -19,9 +19,9 @@ from farelake.schemas import RIDE_FACTS, RIDE_KEY
 def version_history(feed: DataFrame) -> DataFrame:
     """Every version that each ride has had, numbered from 1, with the time it was current.
 
-    A version holds from ``valid_from`` until just before ``valid_to``, which is null for the current
-    one. So the rides as they were known at any time are one filter away, long after that version of
-    Silver is gone. A row that is only sent again starts no new version.
+    A version holds from ``valid_from`` until just before ``valid_to``, which is null for the
+    current one. So the rides as they were known at any time are one filter away, long after that
+    version of Silver is gone. A row that is only sent again starts no new version.
     """
     return (
         _delivered_versions(feed)
@@ -78,10 +78,11 @@ def sequence_ties(feed: DataFrame) -> DataFrame:
 
 def stale_rides(feed: DataFrame) -> DataFrame:
     """Rides that Silver still counts although the rules dropped a newer version, such as a void."""
+    is_refund = F.col("total_amount") < 0
     rejected = (
         feed.where(~meets_all(TRIP_DROP_RULES))
         .groupBy(*RIDE_KEY, F.col("created_on").alias("rejected_on"))
-        .agg(F.count("*").alias("row_count"), F.count_if(F.col("total_amount") < 0).alias("refunds"))
+        .agg(F.count("*").alias("row_count"), F.count_if(is_refund).alias("refunds"))
     )
     current = current_rides(feed).select(*RIDE_KEY, "created_on", "total_amount")
     return (
@@ -119,7 +120,7 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
 
 
 def _delivered_versions(feed: DataFrame) -> DataFrame:
-    """Per ride and intake time: its valid rows, the winning ``version`` and the ``previous`` one."""
+    """Per ride and delivery: its valid rows, the winning ``version`` and the ``previous`` one."""
     return (
         valid_trips(feed)
         .groupBy(*RIDE_KEY, "created_on")

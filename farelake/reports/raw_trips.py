@@ -97,8 +97,8 @@ def profile_columns(rows: DataFrame, group: str = "vendor_id") -> DataFrame:
 def reconcile_charges(trips: DataFrame) -> DataFrame:
     """Per vendor and way of payment, whether the valid trips' totals match their single charges.
 
-    ``finding`` is ``balanced``, ``overcharged``, ``undercharged`` or, where an amount is null or not
-    finite, ``unverifiable``. ``unexplained_amount`` is the revenue that no charge accounts for.
+    ``finding`` is ``balanced``, ``overcharged``, ``undercharged`` or, where an amount is null or
+    not finite, ``unverifiable``. ``unexplained_amount`` is the revenue that no charge accounts for.
     """
     gap = F.col("gap")
     finding = (

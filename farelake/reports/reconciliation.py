@@ -123,8 +123,8 @@ def reconcile_routes(trips: DataFrame, feed: DataFrame) -> DataFrame:
 def compare_rules(feed: DataFrame, present: Sequence[Rule], proposed: Sequence[Rule]) -> DataFrame:
     """What a rebuild of Silver under other drop rules would do, found without writing anything.
 
-    Per vendor and ``effect``, the rides that would be ``added``, ``removed``, ``replaced`` by another
-    of their versions or left ``unchanged``, with their revenue before and after.
+    Per vendor and ``effect``, the rides that would be ``added``, ``removed``, ``replaced`` by
+    another of their versions or left ``unchanged``, with their revenue before and after.
     """
     before, after = F.col("before"), F.col("after")
     effect = (

@@ -186,8 +186,9 @@ def _block_lines(blocks: DataFrame, files: DataFrame, positions: Column) -> Data
 
 
 def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    values = {field.name: parse_cell(F.col(field.name), field.dataType) for field in schema}
     return (
         lines.withColumn("cells", split_cells(F.col("line")))
         .select(*declared_cells(schema), "file_name", "created_on")
-        .withColumns({field.name: parse_cell(F.col(field.name), field.dataType) for field in schema})
+        .withColumns(values)
     )

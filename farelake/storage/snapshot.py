@@ -126,7 +126,9 @@ class Snapshot:
         return rows.where(condition).selectExpr(*columns)
 
 
-def list_segment_files(spark: SparkSession, folders: list[str], condition: str = "true") -> DataFrame:
+def list_segment_files(
+    spark: SparkSession, folders: list[str], condition: str = "true"
+) -> DataFrame:
     """The ``file`` name and ``bytes`` of the data files below the folders."""
     files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
     return files.where(condition).selectExpr(f"{_FILE_SQL} AS file", "length AS bytes")

@@ -52,8 +52,8 @@ def follow(lake: Lake, silver: Table) -> Version:
     """Bring the summary up to Silver's newest version, from whichever it reflected last."""
     sums, newest = lake.table(LOCATION_SUMS), silver.latest()
     reflected = sums.latest().progress.get(silver.spec.name)
-    before = silver.snapshot(Version(silver.spec) if reflected is None else silver.version(reflected))
-    after = silver.snapshot(newest)
+    earlier = Version(silver.spec) if reflected is None else silver.version(reflected)
+    before, after = silver.snapshot(earlier), silver.snapshot(newest)
     increments = (
         _signed(after.read_missing_from(before), 1)
         .unionByName(_signed(before.read_missing_from(after), -1))

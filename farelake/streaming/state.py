@@ -13,9 +13,7 @@ from farelake.operators.frames import cached, stack
 from farelake.storage.table import Batch, Table, Version
 
 
-def append_unseen(
-    table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch
-) -> Version:
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> Version:
     """Append one row for each ``identity`` that the table does not hold yet; nulls match.
 
     New and stored rows meet in one aggregate, so a flood of copies shrinks to one row per task

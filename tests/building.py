@@ -60,7 +60,9 @@ def arrow_rows(rows: Iterable[Mapping], schema: StructType = BRONZE_TRIP) -> pa.
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType = BRONZE_TRIP) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Mapping], schema: StructType = BRONZE_TRIP
+) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(arrow_rows(rows, schema), schema)
 

@@ -87,7 +87,9 @@ def test_small_deliveries_do_not_pile_up_segments(spark, lake):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_keys_are_broadcast_only_if_counted_to_be_few(spark, lake, set_conf, monkeypatch, limit, join):
+def test_keys_are_broadcast_only_if_counted_to_be_few(
+    spark, lake, set_conf, monkeypatch, limit, join
+):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     monkeypatch.setattr(changes, "BROADCAST_KEYS", limit)
@@ -99,7 +101,7 @@ def test_keys_are_broadcast_only_if_counted_to_be_few(spark, lake, set_conf, mon
     assert_rows(found, [(3, None, 1, 1, 1.0)])
 
 
-def test_a_diff_lists_inserts_updates_and_deletes_but_no_mere_resends(spark, lake, settled_segments):
+def test_a_diff_lists_inserts_updates_and_deletes_but_no_resends(spark, lake, settled_segments):
     table = new_table(lake)
     first = [(1, None, 1, 1, NAN), (2, 1, 1, 1, 5.0), (3, 1, 1, 2, 5.0)]
     second = [(1, None, 2, 1, NAN), (2, 1, 2, None, 6.0), (4, 1, 2, None, None)]

@@ -73,6 +73,7 @@ def test_a_file_is_bound_by_its_one_header_whether_whole_split_or_packed(
     spark, tmp_path, set_conf, monkeypatch, name, pack, large_from
 ):
     set_conf("spark.sql.files.maxPartitionBytes", "256")
+    set_conf("spark.sql.sources.binaryFile.maxLength", str(large_from))
     monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", large_from)
     header = "Total_Amount,ride id,RIDEID"
     lines = [" "] * 200 + [header, *(f"{n}.5,{n},0" for n in range(100)), header, "1.0"]

@@ -18,7 +18,7 @@ from farelake.plans.taxi import VIEW_INCREMENTAL
 from farelake.rides import VALID_RIDE_ID
 from farelake.schemas import TRIP
 from farelake.storage.lake import Lake
-from tests.building import arrow_rows, frame, trip, write_parquet, zone_rows
+from tests.building import arrow_rows, frame, trip, utc, write_parquet, zone_rows
 from tests.comparing import assert_rows
 
 
@@ -269,6 +269,22 @@ def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
         assert shown in capsys.readouterr().out
 
 
+def test_the_command_line_prices_by_the_newest_stored_model_and_forecasts(site):
+    def ride(day, miles, price):
+        start = utc(f"2024-01-{day}")
+        return trip(pickup_time=start, trip_distance=miles, total_amount=price * miles)
+
+    site.land_parquet(ride(10, 1.0, 4), ride(10, 2.0, 4), ride(11, 1.0, 8), ride(11, 2.0, 8))
+    site.jobs.update("silver_complete")
+    assert site.command("price", "2024-01-11") == 1
+    for before, expected in (("2024-01-11", [(4.0,), (8.0,)]), ("2024-01-12", [(6.0,), (12.0,)])):
+        assert site.command("train", before) == site.command("price", "2024-01-11") == 0
+        priced = site.lake.read("priced_trips")
+        assert_rows(priced.selectExpr("round(predicted_amount, 1)"), expected)
+    assert site.command("forecast", "2024-01-01", "2024-01-14") == 0
+    assert site.lake.read("zone_demand_forecast").count() == 14
+
+
 def test_the_command_line_reports_refusals_by_its_exit_code(site, caplog):
     site.land_parquet(trip(0))
     assert site.command("complete") == 1

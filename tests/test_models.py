@@ -100,7 +100,8 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain = random.Random(1).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(500, 600)), (900, 900)]
     members = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, ["left", "right"])).collect():
+    labels = connected_components(spark.createDataFrame(edges, ["left", "right"]))
+    for node, component in labels.collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(range(200)), list(range(500, 600))]
 
@@ -152,7 +153,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, realistic_dir):
     known = {location for location, day in rides if day and first <= day <= last} - {None}
     forecasts = tuples(analytics.zone_demand_forecast(spark, realistic_dir))
     assert sorted(row[:2] for row in forecasts) == [
-        (location, last + timedelta(days=step)) for location in sorted(known) for step in range(1, 15)
+        (location, last + timedelta(days=step))
+        for location in sorted(known)
+        for step in range(1, 15)
     ]
     error = naive_error = 0
     for location, day, actual, forecast in forecasts:
@@ -193,7 +196,8 @@ def test_every_location_is_nearest_to_the_mean_of_its_own_cluster(spark, any_dir
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     np.testing.assert_allclose(profiles.sum(axis=1), 1)
     np.testing.assert_allclose(found.centre_distance, distances.min(axis=1), atol=1e-6)
-    np.testing.assert_allclose(found.centre_distance, distances[found.index, found.cluster_id], atol=1e-9)
+    to_own_centre = distances[found.index, found.cluster_id]
+    np.testing.assert_allclose(found.centre_distance, to_own_centre, atol=1e-9)
 
 
 @pytest.mark.parametrize("hours", [[], [8, 8], [8, 8, 9]])

@@ -53,7 +53,8 @@ def test_impossible_declarations_are_refused(datasets, complaint):
 
 
 def test_datasets_follow_their_inputs_whatever_the_declared_order():
-    pipeline = Pipeline([complete("c", "b"), complete("d", "a"), complete("b", "a"), Source("a", id)])
+    tables = [complete("c", "b"), complete("d", "a"), complete("b", "a")]
+    pipeline = Pipeline([*tables, Source("a", id)])
     assert [dataset.name for dataset in pipeline.leading_to("c")] == ["a", "b", "c"]
     assert pipeline.dependents("b") == {"c"}
 
@@ -73,7 +74,12 @@ def test_a_failure_skips_its_dependents_and_spares_other_branches(lake):
         Update(pipeline, lake, retries=3).run()
     assert_rows(
         outcomes(lake),
-        [("checked", "failed"), ("child", "skipped"), ("grandchild", "skipped"), ("other", "updated")],
+        [
+            ("checked", "failed"),
+            ("child", "skipped"),
+            ("grandchild", "skipped"),
+            ("other", "updated"),
+        ],
     )
     assert not lake.table(TableSpec("checked")).exists()
 
