@@ -57,9 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
-    jobs = TripJobs.at(
-        build_session(), options.landing, options.lake, options.database, options.retries
-    )
+    spark = build_session(dict(options.conf))
+    jobs = TripJobs.at(spark, options.landing, options.lake, options.database, options.retries)
     try:
         result = options.command(jobs, options)
     except _REFUSALS as refusal:
@@ -77,6 +76,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--database", help="also name the datasets in this catalog database")
     parser.add_argument("--retries", type=int, default=2, help="new tries for a failed dataset")
     parser.add_argument("--rows", type=int, default=50, help="rows to print of a listing")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, description: str | None = None) -> ArgumentParser:
@@ -119,6 +121,11 @@ def _ignoring_options(job: Callable[[TripJobs], object]) -> Command:
     return lambda jobs, options: job(jobs)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _utc_midnight(day: str) -> datetime:
     return datetime.combine(date.fromisoformat(day), time(), UTC)
 

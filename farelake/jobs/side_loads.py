@@ -30,7 +30,7 @@ def apply_changes(
 
 
 def seed(lake: Lake, view: View, silver: Table, trips: DataFrame) -> Version:
-    """Load a snapshot of trips. They get no intake time, so any streamed version beats them."""
+    """Load the landed trips. They get no intake time, so any streamed version beats them."""
     undated = trips.withColumn("created_on", F.lit(None).cast("timestamp"))
     return apply_changes(lake, view, silver, undated, SEED)
 
@@ -41,8 +41,9 @@ def accept_backfill(lake: Lake, backfill: DataFrame) -> DataFrame:
     A hand-keyed file with a bad ride id is not to be trusted in its other rows either. It is
     refused whole, and listed in :data:`REFUSED_BACKFILL_FILES` to be keyed again.
     """
-    refused = lake.publish(REFUSED_BACKFILL_FILES, files_with_bad_ride_ids(backfill))
     bronze, batch = lake.table(BRONZE_BACKFILL), Batch(new_run_id(), 0)
+    backfill = bronze.bind(backfill)
+    refused = lake.publish(REFUSED_BACKFILL_FILES, files_with_bad_ride_ids(backfill))
     bronze.append(backfill.join(refused, "file_name", "left_anti"), batch)
     return bronze.read_appended(batch)
 

@@ -82,7 +82,9 @@ class TripJobs:
 
     def seed_silver(self) -> Version:
         """Start the incremental Silver table from the landed Parquet trips; happens only once."""
-        return self._seed(self._silver)
+        version = self._seed(self._silver)
+        self.lake.name_table(self._silver)
+        return version
 
     def merge_backfill(self, backfill: DataFrame) -> Update:
         """Merge the acceptable hand-keyed files into Silver and restate the summaries."""

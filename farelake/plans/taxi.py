@@ -129,7 +129,10 @@ def taxi_pipeline(landing: Landing) -> Pipeline:
     """All eleven datasets, fed from a landing folder."""
     return Pipeline(
         [
-            Source("taxi_trips", read=partial(read_with_provenance, path=landing.parquet_trips)),
+            Source(
+                "taxi_trips",
+                read=partial(read_with_provenance, path=landing.parquet_trips, schema=schemas.TRIP),
+            ),
             Source("taxi_zones", read=lambda spark: spark.read.parquet(landing.zones)),
             Source(
                 "trip_csv_files",

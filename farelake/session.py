@@ -7,9 +7,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that must be known when a session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "farelake",
+    # Unattended runs open no web page.
+    "spark.ui.enabled": "false",
+    # Keep generated classes from batch to batch, and share them among the sessions of streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the line that made each column takes several calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 PARQUET_WRITE_OPTIONS = {
+    # As fast as Snappy on trips, and nearly a fifth smaller.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # About 150 MB of trips, so that files stay small enough to rewrite however large a task is.
     "maxRecordsPerFile": "5000000",
+    # Smaller row groups let a merge skip more of a file, and take less memory per open writer.
+    "parquet.block.size": str(32 * 2**20),
     # Ids and times seldom repeat, so a dictionary of them would be built only to be given up.
     "parquet.enable.dictionary#ride_id": "false",
     "parquet.enable.dictionary#pickup_time": "false",
@@ -23,9 +40,10 @@ PARQUET_WRITE_OPTIONS = {
 }
 
 
-def build_session(app_name: str = "farelake") -> SparkSession:
-    """Return the application's session; master, memory and credentials come from its launch."""
-    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Return the application's session; ``settings`` add to or replace :data:`STARTUP_SETTINGS`."""
+    builder = SparkSession.builder.config(map=STARTUP_SETTINGS | (settings or {}))
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -7,10 +7,8 @@ header.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from farelake.functions.csv_cells import header_keys, is_blank, parse_cell, spli
 from farelake.operators.conform import name_key
 from farelake.operators.frames import cached, stack, with_computed_once
 from farelake.sources.landing import delivered_name, intake_time, stored_name
-from farelake.storage.location import Location
+from farelake.storage.location import Location, literal_path
 
 # Files per micro-batch. It bounds the paths that a batch collects and the headers it broadcasts.
 MAX_FILES_PER_BATCH = 100_000
@@ -154,12 +152,11 @@ def _text_lines(files: DataFrame, **per_file: Column) -> DataFrame:
 
 def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The filled lines of files that tasks share; ``place`` orders them within their file."""
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
-        spark.read.text(paths, lineSep="\n")
+        spark.read.text([literal_path(uri) for uri in uris], lineSep="\n")
         .select(F.col("_metadata.file_path").alias("uri"), place.alias("place"), line.alias("line"))
         .where(~is_blank(F.col("line")))
     )

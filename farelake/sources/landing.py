@@ -62,7 +62,7 @@ def land_files(archive: DataFrame, folder: str) -> None:
     A file gets its name only when it is complete, and a retried task lands the same names again,
     so a stream that is watching the folder reads each once and whole.
     """
-    uri = _arrow_uri(Location(archive.sparkSession, folder))
+    uri = Location(archive.sparkSession, folder).arrow_uri
     encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
     # Spark would go by another ending, such as .gz, and try to unpack the text.
     encoded = F.regexp_replace(encoded, r"\.(?!csv\z)", "%2E")
@@ -93,7 +93,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     start with ``_`` or ``.`` are markers and unfinished files, and give no row.
     """
     location = Location(spark, folder)
-    uri = _arrow_uri(location)
+    uri = location.arrow_uri
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +128,3 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             F.timestamp_micros("modified_micros").alias("modified_at"),
         )
     )
-
-
-def _arrow_uri(location: Location) -> str:
-    """The URI as Arrow's file systems spell it."""
-    return location.uri.replace("s3a://", "s3://", 1)

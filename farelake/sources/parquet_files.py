@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from farelake.operators.conform import conform, name_key
+from farelake.operators.frames import stack
+from farelake.storage.location import Location, literal_path
 
 
-def read_with_provenance(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of a Parquet file or folder, with the path of its file as ``file_name``.
+def read_with_provenance(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every row of a Parquet file or folder, bound to ``schema``, with its path as ``file_name``.
 
-    The columns come from the footers of all files, so one that a single file adds is noticed.
+    The columns come from the footers of all files, so one that a single file adds is refused. Files
+    that agree on spellings and types are one scan, in which a column that only some of them lack is
+    null. Otherwise the files of each layout are scanned and bound on their own.
     """
-    rows = spark.read.option("mergeSchema", True).parquet(path)
-    return rows.select("*", F.col("_metadata.file_path").alias("file_name"))
+    declared = StructType([*schema, StructField("file_name", StringType())])
+    merged = _scan_if_alike(spark, path)
+    if merged is not None:
+        return conform(merged, declared)
+    return stack(conform(_scan(spark, files), declared) for files in _files_by_layout(spark, path))
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,3 +40,35 @@ def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFram
         .option("maxFileAge", "36500d")
         .parquet(f"{parent}/{{{name}}}")
     )
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    rows = spark.read.option("mergeSchema", True).parquet(*paths)
+    return rows.select("*", F.col("_metadata.file_path").alias("file_name"))
+
+
+def _scan_if_alike(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        rows = _scan(spark, [path])
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+    return rows if len({name_key(name) for name in rows.columns}) == len(rows.columns) else None
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
+    """The executors read the footers; as for any scan, only the files' names come back."""
+    scheme = Location(spark, path).arrow_uri.partition(":")[0]
+
+    @F.udf(StringType())
+    def layout(uri: str) -> str:
+        store, file = fs.FileSystem.from_uri(f"{scheme}:{uri.partition(':')[2]}")
+        return str([(field.name, field.type) for field in pq.read_schema(file, filesystem=store)])
+
+    uri = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(path)
+    alike = defaultdict(list)
+    for file, columns in files.select(uri, F.sha2(layout(uri), 256)).toLocalIterator():
+        alike[columns].append(literal_path(file))
+    return list(alike.values())

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """The path for Spark to read exactly the file of that URI, and not to take it as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials.
 
@@ -24,9 +31,10 @@ class Location:
         return below
 
     @property
-    def uri(self) -> str:
-        """The full URI, with the default file system filled in."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The full URI as Arrow's file systems spell it, with the default file system filled in."""
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return uri.replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

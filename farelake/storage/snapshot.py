@@ -104,7 +104,8 @@ class Snapshot:
         )
         if not self.segments:
             return f"SELECT {columns} WHERE false"
-        folders = segment_folder(self.data, "{" + ",".join(s.name for s in self.segments) + "}")
+        names = ",".join(segment.name for segment in self.segments)
+        folders = segment_folder(self.data, names if len(self.segments) == 1 else f"{{{names}}}")
         return (
             f"SELECT {columns} FROM parquet.`{folders.path}` "
             f"WITH ('basePath' = {sql_text(self.data.path)}) WHERE {self._live_sql()}"

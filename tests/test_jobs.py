@@ -38,7 +38,7 @@ class Site:
 
     def land_parquet(self, *trips, alter=lambda table: table):
         self.files += 1
-        path = self.landing / "taxi_trips.parquet" / f"{self.files}.parquet"
+        path = self.landing / "taxi_trips.parquet" / f"[part] {self.files}.parquet"
         write_parquet(path, alter(arrow_rows(trips, TRIP)))
 
     def land_csv(self, *rides):
@@ -87,6 +87,30 @@ def test_parquet_files_with_different_column_orders_bind_by_name(site):
     assert_rows(site.lake.read("gold_by_location"), [(1, 2, 3, 6.0, 30.0)])
 
 
+@pytest.mark.parametrize(
+    ("name", "good", "bad"),
+    [("passenger_count", 3.0, 2.5), ("passenger_count", "3", "x"), ("PassengerCount", 3, 2**40)],
+)
+def test_parquet_files_with_other_types_or_spellings_are_bound_apart(site, name, good, bad):
+    def land(passengers):
+        def alter(table):
+            return table.drop_columns("passenger_count").append_column(name, [[passengers]])
+
+        site.land_parquet(trip(2), alter=alter)
+
+    site.land_parquet(trip(1))
+    land(good)
+    site.land_parquet(trip(3))
+    bronze = site.jobs.update("bronze_complete").read("bronze_complete")
+    assert_rows(
+        bronze.selectExpr("ride_id", "passenger_count", "right(file_name, 9)"),
+        [(1, 1, "1.parquet"), (2, 3, "2.parquet"), (3, 1, "3.parquet")],
+    )
+    land(bad)
+    with pytest.raises(SchemaMismatch, match="passenger_count holds"):
+        site.jobs.update("bronze_complete")
+
+
 def test_one_parquet_file_with_an_undeclared_column_refuses_the_load(site):
     site.land_parquet(trip(1))
     site.land_parquet(trip(2), alter=lambda table: table.append_column("fee", [[1.0]]))
@@ -191,6 +215,18 @@ def test_a_backfill_refuses_whole_files_and_can_be_repeated(spark, site):
     assert_rows(site.lake.read(REFUSED_BACKFILL_FILES), [("b", 2, 1)])
 
 
+def test_seed_and_backfill_are_bound_by_name_like_every_other_load(spark, site):
+    site.jobs.refresh_incremental()
+    respelt = {name: name.title().replace("_", "") for name in TRIP.names}
+    site.land_parquet(trip(1), alter=lambda table: table.rename_columns(respelt))
+    site.jobs.seed_silver()
+    backfill = frame(spark, [trip(2)]).withColumnsRenamed(respelt)
+    with pytest.raises(SchemaMismatch, match="ride_id"):
+        site.jobs.merge_backfill(backfill.drop("RideId"))
+    site.jobs.merge_backfill(backfill)
+    assert_rows(site.silver(), [(1, 10.0), (2, 10.0)])
+
+
 def test_a_rebuild_swaps_in_whole_keeps_side_loads_and_goes_on_incrementally(spark, site):
     site.land_parquet(trip(7))
     site.jobs.seed_silver()
