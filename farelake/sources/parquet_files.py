@@ -61,7 +61,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
     """The executors read the footers; as for any scan, only the files' names come back."""
     scheme = Location(spark, path).arrow_uri.partition(":")[0]
 
-    @F.udf(StringType())
+    @F.udf(StringType(), useArrow=False)
     def layout(uri: str) -> str:
         store, file = fs.FileSystem.from_uri(f"{scheme}:{uri.partition(':')[2]}")
         return str([(field.name, field.type) for field in pq.read_schema(file, filesystem=store)])

@@ -11,7 +11,9 @@ from farelake.plans.taxi import SILVER_COMPLETE, SILVER_INCREMENTAL
 from farelake.queries import analytics, audits, complete
 from farelake.queries.workspace import read_source
 from farelake.rides import checked_zones, current_rides
+from farelake.schemas import TRIP
 from farelake.session import materialised, shared_folder
+from farelake.sources.csv_files import open_batch
 from farelake.storage.snapshot import FILE
 from tests.comparing import final_plan, paths_to_scans
 
@@ -58,6 +60,14 @@ def test_the_zone_summary_joins_totals_and_pushes_its_rules_into_the_scans(spark
     assert "GreaterThan(total_amount,0.0)" in plan and "GreaterThan(location_id,0)" in plan
 
 
+def test_csv_lines_are_typed_without_a_shuffle_and_headers_are_split_once(spark, odd_dir):
+    archive = read_source(spark, odd_dir, "trip_csv_files")
+    files = archive.selectExpr("'' AS uri", "file_name", "landed_at AS created_on", "csv_text")
+    with open_batch(files, TRIP) as rows:
+        plan = final_plan(rows)
+    assert not re.search("Exchange|Python", plan) and plan.count("translate(") == 1
+
+
 def test_a_borough_is_read_from_its_own_partitions(spark, odd_dir):
     plan = final_plan(complete.partition_pruned_read(spark, odd_dir))
     assert re.search(r"PartitionFilters: \[pickup_location_id#\d+ IN \((1,2|2,1)\)\]", plan)

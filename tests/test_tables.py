@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators import compaction
 from farelake.operators.changes import upsert
 from farelake.operators.compaction import compact, live_files
+from farelake.operators.conform import SchemaMismatch
 from farelake.plans.taxi import BRONZE_INCREMENTAL
 from farelake.rides import RIDE_VERSIONS
 from farelake.storage.lake import Lake
@@ -18,6 +20,7 @@ from tests.building import frame, trip
 from tests.comparing import assert_rows, tuples
 
 BRONZE = BRONZE_INCREMENTAL.spec
+TEXT_RIDE_ID = StructField("ride_id", StringType())
 
 
 def rides(spark, *ids):
@@ -77,6 +80,24 @@ def test_a_later_session_finds_declaration_and_history(spark, lake):
     )
 
 
+@pytest.mark.parametrize(
+    "change",
+    [{"partition_by": "ride_id"}, {"schema": StructType([TEXT_RIDE_ID, *BRONZE.schema[1:]])}],
+    ids=["partitioning", "type"],
+)
+def test_a_changed_declaration_can_replace_the_rows_but_not_join_them(
+    spark, lake, settled_segments, change
+):
+    lake.table(BRONZE).append(rides(spark, 1), Batch("feed", 0))
+    changed = lake.table(replace(BRONZE, **change))
+    with pytest.raises(SchemaMismatch, match="ride_id"):
+        changed.append(rides(spark, 2), Batch("feed", 1))
+    with pytest.raises(SchemaMismatch, match="ride_id"):
+        upsert(changed, rides(spark, 2), RIDE_VERSIONS)
+    assert ride_ids(changed.read()) == [1]
+    assert changed.overwrite(rides(spark, 2, 3)).table_rows == 2
+
+
 def test_the_newest_of_many_versions_is_found(lake):
     table = lake.table(BRONZE)
     draft = table.draft()
