@@ -71,6 +71,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
             max(8, spark.sparkContext.defaultParallelism)
         ),
     }
+    if _is_local(spark):
+        # A hot partition is split at this size. Spark's 64 MB suit the tables of a cluster.
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -87,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()
@@ -107,3 +110,7 @@ def materialised(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,7 +12,7 @@ from farelake.queries import analytics, audits, complete
 from farelake.queries.workspace import read_source
 from farelake.rides import checked_zones, current_rides
 from farelake.schemas import TRIP
-from farelake.session import materialised, shared_folder
+from farelake.session import apply_defaults, materialised, shared_folder
 from farelake.sources.csv_files import open_batch
 from farelake.storage.snapshot import FILE
 from tests.comparing import final_plan, paths_to_scans
@@ -92,3 +92,8 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     files = materialised(spark.range(3)).inputFiles()
     assert files and all(folder in file for file in files)
+
+
+def test_settings_of_the_deployment_are_left_alone(spark, set_conf):
+    set_conf("spark.sql.files.openCostInBytes", "1m")
+    assert apply_defaults(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
