@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -95,32 +94,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, folder)
     uri = location.arrow_uri
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.udtf(returnType=_ENTRY_COLUMNS, useArrow=False)
+    class Entries:
+        def eval(self, subfolder: str, recursive: bool) -> Iterator[tuple]:
             store, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                yield batch
-                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
-                    found = store.get_file_info(fs.FileSelector(root + path, True, recursive))
-                    columns = (
-                        [info.path.removeprefix(root) for info in found],
-                        [not info.is_file for info in found],
-                        [info.size for info in found],
-                        [info.mtime_ns and info.mtime_ns // 1_000 for info in found],
-                    )
-                    yield pa.record_batch(list(columns), schema=batch.schema)
-
-        listed = entries.mapInArrow(expand, _ENTRY_COLUMNS)
-        return listed.where((F.col("path") != "") & ~F.col("path").rlike("/[_.]"))
-
-    root_entry = spark.sql(
-        "SELECT '' path, true is_folder, bigint(NULL) size_bytes, bigint(NULL) modified_micros"
+            wanted = fs.FileSelector(root + subfolder, allow_not_found=True, recursive=recursive)
+            for entry in store.get_file_info(wanted):
+                modified = entry.mtime_ns and entry.mtime_ns // 1_000
+                yield entry.path.removeprefix(root), not entry.is_file, entry.size, modified
+
+    is_folder, is_hidden = F.col("is_folder"), F.col("path").rlike("/[_.]")
+    top_level = Entries(F.lit(""), F.lit(False))
+    below = (
+        top_level.where(is_folder & ~is_hidden)
+        .select(F.col("path").alias("subfolder"))
+        .repartition(spark.sparkContext.defaultParallelism, "subfolder")
+        .lateralJoin(Entries(F.col("subfolder").outer(), F.lit(True)))
+        .drop("subfolder")
     )
-    top_level = open_folders(root_entry, recursive=False)
-    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
     return (
-        open_folders(spread, recursive=True)
-        .where(~F.col("is_folder"))
+        top_level.unionByName(below)
+        .where(~is_folder & ~is_hidden)
         .select(
             delivered_name(F.substring_index("path", "/", -1)).alias("file_name"),
             "size_bytes",
