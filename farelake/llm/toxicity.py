@@ -1,15 +1,16 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one for each label.
 
-Both models have one vocabulary: the words whose use differs significantly between the labels. All
-other words are one symbol, since their chance differences would drown a few insults in a long text.
-Both back off to continuation counts that they share, and are mixed with the model of all examples,
-so an expression that one label's examples happen to lack is rare there but not impossible.
+Both models have one vocabulary: the words and stems whose use differs significantly between the
+labels. A word that is not in it counts as its longest stem that is, which covers rare inflections.
+All other words are one symbol, since their chance differences would drown a few insults in a long
+text. Both models back off to continuation counts that they share, and are mixed with the model of
+all examples, so what one label's examples happen to lack is rare there but not impossible.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,17 +27,20 @@ from farelake.llm.supervision import Calibration, labelled_texts
 
 DISCOUNT = 0.75
 SHARED_WEIGHT = 0.1
+STEM_BYTES = (6, 5, 4, 3)
+# In choosing the vocabulary, a text has this many votes for a form, however often it repeats it.
+VOTES = 4
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
 _OTHER, _START, _FIRST_WORD = 0, 1, 2
 _MODELS = ("ordinary", "toxic", "shared")
 _COUNTS = "gram long, ordinary long, toxic long"
-_COUNTED_BYTES = 2**22
+_COUNTED_BYTES = 2**21
 
 
 @dataclass(frozen=True)
 class BigramModels:
-    """The ordinary, toxic and shared model: one row each of ``discounted`` and ``backoff``.
+    """The ordinary, toxic and shared model: one row each of the last three arrays.
 
     A bigram is ``context << 32 | symbol``. The last column of ``discounted`` is for unseen ones.
     """
@@ -45,12 +49,12 @@ class BigramModels:
     bigrams: np.ndarray
     discounted: np.ndarray
     backoff: np.ndarray
-    continuation: np.ndarray
+    lower_order: np.ndarray
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """Each symbol's probability after its context, in ordinary (row 0) and toxic text."""
-        known = _places(bigrams, self.bigrams, missing=-1)
-        lower_order = self.continuation[bigrams & 0xFFFFFFFF]
+        known = _places(bigrams, self.bigrams)
+        lower_order = self.lower_order[:, bigrams & 0xFFFFFFFF]
         each = self.discounted[:, known] + self.backoff[:, bigrams >> 32] * lower_order
         return (1 - SHARED_WEIGHT) * each[:2] + SHARED_WEIGHT * each[2]
 
@@ -100,7 +104,7 @@ def train_toxicity_model(
     With one label only, all texts with words get its smoothed share; with no example, one half.
     """
     examples = labelled_texts(documents, labels, column)
-    vocabulary = _telling_words(examples, max_words)
+    vocabulary = _telling_forms(examples, max_words)
     counts = _count_by_label(examples, partial(_bigrams, vocabulary))
     models = _estimate(vocabulary, counts, max_bigrams)
 
@@ -111,33 +115,37 @@ def train_toxicity_model(
     return ToxicityModel(models, Calibration.fit(margins, targets, sizes))
 
 
-def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the number of its text."""
+def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashes of all words, one for each length of their stems, and each word's text."""
     tokens = texts.lower().tokens(_WORD_BYTES)
-    return tokens.hashes().view(np.int64), arrays.owners_of(tokens.bounds)
+    heads, lengths = arrays.eight_bytes_at(tokens.data)[tokens.starts], tokens.ends - tokens.starts
+    stems = [(heads << 64 - 8 * size | size) * (lengths >= size) for size in STEM_BYTES]
+    return np.stack([tokens.hashes(), *stems]).view(np.int64), arrays.owners_of(tokens.bounds)
 
 
-def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words, owners = _words(texts)
-    coded = pa.array(words).dictionary_encode()
-    keys = np.sort(owners << 32 | coded.indices.to_numpy())
-    keys = keys[arrays.starts_run(keys)]
+def _votes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    forms, owners = _forms(texts)
+    coded = pa.array(forms.ravel()).dictionary_encode()
+    keys = np.sort(owners << 32 | coded.indices.to_numpy().reshape(forms.shape), axis=None)
+    keys = np.delete(keys, np.flatnonzero(keys[VOTES:] == keys[:-VOTES]))
     return coded.dictionary.to_numpy()[keys & 0xFFFFFFFF], keys >> 32
 
 
 def _bigrams(vocabulary: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words, owners = _words(texts)
-    symbols = _places(words, vocabulary, missing=_OTHER - _FIRST_WORD) + _FIRST_WORD
+    forms, owners = _forms(texts)
+    symbols = np.full(len(owners), _OTHER)
+    for places in _places(forms.ravel(), vocabulary).reshape(forms.shape)[::-1]:
+        np.copyto(symbols, places + _FIRST_WORD, where=places >= 0)
     contexts = np.where(arrays.starts_run(owners), _START, np.roll(symbols, 1))
     return contexts << 32 | symbols, owners
 
 
-def _places(values: np.ndarray, known: np.ndarray, missing: int) -> np.ndarray:
-    found = pc.index_in(pa.array(values), value_set=pa.array(known))
-    return found.fill_null(missing).to_numpy().astype(np.int64)
+def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each value stands among the known ones, or -1."""
+    return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
-def _count_by_label(examples: DataFrame, grams_of) -> DataFrame:
+def _count_by_label(examples: DataFrame, grams_of: Callable[[Texts], tuple]) -> DataFrame:
     """How often ``grams_of`` yields each ``gram`` in ordinary, toxic and all (shared) examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -153,10 +161,10 @@ def _count_by_label(examples: DataFrame, grams_of) -> DataFrame:
     return stored(counts).withColumn("shared", F.col("ordinary") + F.col("toxic"))
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose share of documents depends on the label, by a likelihood-ratio test."""
-    toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    frequencies = _count_by_label(examples, _distinct_words)
+def _telling_forms(examples: DataFrame, max_words: int) -> np.ndarray:
+    """The forms whose share of the votes depends on the label, by a likelihood-ratio test."""
+    toxic, total = examples.agg(VOTES * F.count_if(F.expr("label = 1")), VOTES * F.count("*")).first()
+    frequencies = _count_by_label(examples, _votes)
 
     def log_likelihood(ones: Column, count: Column) -> Column:
         parts = (F.when(part > 0, part * F.log(part / count)) for part in (ones, count - ones))
@@ -167,7 +175,7 @@ def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
         + log_likelihood(toxic - F.col("toxic"), total - F.col("shared"))
         - log_likelihood(F.lit(toxic), F.lit(total))
     )
-    # By chance alone, fewer than one of all words is expected to gain this much.
+    # About the most that any of so many forms gains by chance.
     by_chance = math.log(frequencies.count() + 1)
     chosen = frequencies.where(gain > by_chance).orderBy(gain.desc(), "gram").limit(max_words)
     return chosen.select("gram").toArrow()["gram"].to_numpy()
@@ -182,15 +190,21 @@ def _estimate(vocabulary: np.ndarray, counts: DataFrame, max_bigrams: int) -> Bi
         keys, *values = (column.to_numpy() for column in table.toArrow().columns)
         return keys, np.stack(values)
 
-    contexts, totals = collected(counts.groupBy(context).sum(*_MODELS))
-    context_totals = np.zeros((len(_MODELS), symbols))
-    context_totals[:, contexts] = totals
-    followers, predecessors = collected(counts.groupBy(symbol).count())
-    continuation = np.full(symbols, DISCOUNT)
-    continuation[followers] = predecessors[0]
+    def per_symbol(table: DataFrame) -> np.ndarray:
+        keys, values = collected(table)
+        return np.stack([np.bincount(keys, row, symbols) for row in values])
 
+    # The pooled symbol stands for ever new words, so each of its occurrences is a new context.
+    contexts = (F.when(context == _OTHER, F.col(name)).otherwise(F.sign(name)) for name in _MODELS)
+    continuations = per_symbol(counts.groupBy(symbol).agg(*map(F.sum, contexts)))
+    own = np.maximum(continuations - DISCOUNT, 0)
+    own /= np.maximum(continuations.sum(axis=1, keepdims=True), 1)
+    shared = np.maximum(continuations[-1], DISCOUNT)
+    lower_order = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
+
+    context_totals = per_symbol(counts.groupBy(context).sum(*_MODELS))
     bigrams, seen = collected(counts.orderBy(F.desc("shared"), "gram").limit(max_bigrams))
     discounted = np.maximum(seen - DISCOUNT, 0) / np.maximum(context_totals[:, bigrams >> 32], 1)
     backoff = 1 - np.stack([np.bincount(bigrams >> 32, row, symbols) for row in discounted])
     with_unseen = np.pad(discounted, ((0, 0), (0, 1)))
-    return BigramModels(vocabulary, bigrams, with_unseen, backoff, continuation / continuation.sum())
+    return BigramModels(vocabulary, bigrams, with_unseen, backoff, lower_order)
