@@ -27,10 +27,11 @@ CALIBRATION_FOLDS = 3
 
 # Runs of punctuation are tokens like words, and case is kept: both tell prose from junk.
 _TOKEN_CLASSES = arrays.byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[^\x20\x09-\x0D]")
+_BYTE_SHAPES = arrays.byte_classes(rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]")
 
 
 class _Features(NamedTuple):
-    """Hashed unigrams and bigrams; text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, each once."""
+    """Hashed n-grams; text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, each once."""
 
     ids: np.ndarray
     bounds: np.ndarray
@@ -111,10 +112,24 @@ def train_quality_model(
 
 
 def _features(texts: Texts) -> _Features:
+    """Unigrams and bigrams of tokens, and 4-grams of their shapes, which hold for unseen words."""
     tokens = texts.tokens(_TOKEN_CLASSES)
     unigrams, owners = tokens.hashes(), arrays.owners_of(tokens.bounds)
-    previous = np.where(arrays.starts_run(owners), np.uint64(1), np.roll(unigrams, 1))
-    grams = np.stack([unigrams, previous * ODD_MULTIPLIER + unigrams]) >> 64 - FEATURE_BITS
+    is_first = arrays.starts_run(owners)
+
+    def previous(values: np.ndarray) -> np.ndarray:
+        return np.where(is_first, np.uint64(1), np.roll(values, 1))
+
+    # A token's shape is the kind of its first and last byte, and whether it has just occurred.
+    kinds = np.frombuffer(texts.data.translate(_BYTE_SHAPES), np.uint8)
+    before = previous(unigrams)
+    repeats = (unigrams == before) | (unigrams == previous(before))
+    shapes = (kinds[tokens.starts] << 3 | kinds[tokens.ends - 1] << 1 | repeats).astype(np.uint64)
+    shape_pairs = previous(shapes) << 8 | shapes
+    shape_fours = arrays.mix(previous(previous(shape_pairs)) << 16 | shape_pairs)
+
+    grams = np.stack([unigrams, before * ODD_MULTIPLIER + unigrams, shape_fours])
+    grams >>= 64 - FEATURE_BITS
     keys = np.sort(grams.view(np.int64) | owners << FEATURE_BITS, axis=None)
     keys = keys[arrays.starts_run(keys)]
     bounds = np.searchsorted(keys, np.arange(len(tokens.bounds)) << FEATURE_BITS)
