@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -122,26 +124,21 @@ def salted_join(
     """Join ``rows`` to a stored ``table`` whose column ``count`` tells how many rows a key has.
 
     The rows of the :data:`HOT_KEYS` most frequent keys are spread over many tasks. Only the hashes
-    of those keys are broadcast, and no other key can hold over a ten-thousandth of the rows.
+    of those keys go into the plan, and no other key can hold over a ten-thousandth of the rows.
     """
     most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        table.where(F.col(count) > ROWS_PER_SALT)
-        .select(F.xxhash64(*keys).alias("hot_key"), count)
-        .orderBy(F.desc(count), "hot_key")
-        .limit(HOT_KEYS)
-        .groupBy("hot_key")
-        .agg(F.least(F.ceil(F.max(count) / ROWS_PER_SALT), F.lit(most)).alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("hot_key", F.xxhash64(*keys))
-        marked = marked.join(F.broadcast(hot), "hot_key", "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "salts")
-
-    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    key = f"xxhash64({', '.join(keys)})"
+    hot = table.where(F.col(count) > ROWS_PER_SALT).selectExpr(f"{key} AS hot_key", count)
+    # In powers of four, so that a row is looked up in a few sets however many keys are hot.
+    by_salts = defaultdict(list)
+    for hot_key, size in hot.orderBy(F.desc(count), "hot_key").take(HOT_KEYS):
+        by_salts[min(4 ** math.ceil(math.log(size / ROWS_PER_SALT, 4)), most)].append(f"{hot_key}L")
+    salts = F.lit(1)
+    for number, hot_keys in by_salts.items():
+        salts = F.when(F.expr(f"{key} IN ({', '.join(hot_keys)})"), number).otherwise(salts)
+
+    spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
 
 
