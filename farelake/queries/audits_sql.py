@@ -223,11 +223,14 @@ SELECT today.*, usual_rows,
         WHEN {_FAR_ABOVE("row_count", "usual_rows")} THEN 'high_volume'
         WHEN {_FAR_ABOVE("rejected_rows", "(row_count * share)")} THEN 'many_rejects' END AS alert
 FROM daily today LEFT JOIN LATERAL (
-    SELECT count(*) AS days, avg(row_count) AS usual_rows,
-        sum(rejected_rows) / nullif(sum(row_count), 0) AS share
-    FROM daily
-    WHERE vendor_id IS NOT DISTINCT FROM today.vendor_id
-        AND intake_date BETWEEN today.intake_date - 14 AND today.intake_date - 1
+    SELECT count(*) AS days, median(row_count) AS usual_rows,
+        median(rejected_rows / row_count) AS share
+    FROM (
+        FROM daily
+        WHERE vendor_id IS NOT DISTINCT FROM today.vendor_id
+            AND intake_date < today.intake_date AND row_count > 0
+        ORDER BY intake_date DESC LIMIT 14
+    )
 ) ON days >= 7
 """
 

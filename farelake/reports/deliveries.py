@@ -11,30 +11,40 @@ from farelake.operators.joins import join_on_keys
 from farelake.rides import TRIP_DROP_RULES
 from farelake.session import materialised
 
-# A day is compared with up to this many days before it, and judged once there are half as many.
+# A day is compared with up to this many days of deliveries, and judged once there are half as many.
 BASELINE_DAYS = 14
 
 
 def delivery_health(feed: DataFrame) -> DataFrame:
-    """Each vendor's rows per UTC intake day, against its ``usual_rows`` of the days before.
+    """Each vendor's rows per UTC intake day, against its ``usual_rows``.
 
-    A vendor has a row for every day from its first delivery to the feed's last, so one that falls
-    silent shows up. ``alert`` is ``missing``, ``low_volume``, ``high_volume``, ``many_rejects`` or,
+    Usual is the median of the last days on which the vendor delivered, so that neither one flood
+    nor a long silence becomes the norm. A vendor has a row for every day from its first delivery to
+    the feed's last. ``alert`` is ``missing``, ``low_volume``, ``high_volume``, ``many_rejects`` or,
     on an ordinary day, null.
     """
     rows, rejected, usual = F.col("row_count"), F.col("rejected_rows"), F.col("usual_rows")
-    before = Window.partitionBy("vendor_id").orderBy("intake_date").rowsBetween(-BASELINE_DAYS, -1)
-    has_baseline = F.count("*").over(before) >= BASELINE_DAYS // 2
-    usual_rejects = rows * F.try_divide(F.sum(rejected).over(before), F.sum(rows).over(before))
+    recent = Window.partitionBy("vendor_id", rows > 0).orderBy("intake_date")
+    recent = recent.rowsBetween(1 - BASELINE_DAYS, 0)
+    before = Window.partitionBy("vendor_id").orderBy("intake_date")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    has_baseline = (rows > 0) & (F.count("*").over(recent) >= BASELINE_DAYS // 2)
+    measures = {"usual_rows": rows, "usual_share": F.try_divide(rejected, rows)}
+    medians = {
+        name: F.when(has_baseline, F.percentile(measure, 0.5).over(recent))
+        for name, measure in measures.items()
+    }
     alert = (
         F.when(_far_above(usual, rows), F.when(rows == 0, "missing").otherwise("low_volume"))
         .when(_far_above(rows, usual), "high_volume")
-        .when(has_baseline & _far_above(rejected, usual_rejects), "many_rejects")
+        .when(_far_above(rejected, rows * F.col("usual_share")), "many_rejects")
     )
     return (
         _daily_counts(feed)
-        .withColumn("usual_rows", F.when(has_baseline, F.avg(rows).over(before)))
+        .withColumns(medians)
+        .withColumns({name: F.last(name, ignorenulls=True).over(before) for name in medians})
         .withColumn("alert", alert)
+        .drop("usual_share")
     )
 
 

@@ -44,11 +44,19 @@ def test_a_rule_change_adds_removes_and_replaces_rides(spark):
     )
 
 
-def test_each_kind_of_odd_delivery_raises_its_alert(spark):
-    def delivery(vendor, day, rows, rejected=1):
-        sent = {"vendor_id": vendor, "created_on": utc("2024-01-01") + timedelta(days=day)}
-        return [trip(**sent, total_amount=float(place >= rejected)) for place in range(rows)]
+def delivery(vendor, day, rows, rejected=1):
+    sent = {"vendor_id": vendor, "created_on": utc("2024-01-01") + timedelta(days=day)}
+    return [trip(**sent, total_amount=float(place >= rejected)) for place in range(rows)]
+
+
+def test_neither_a_flood_nor_a_long_silence_becomes_the_norm(spark):
+    feed = [row for day in range(35) for row in delivery(1, day, 800 if day == 10 else 40)]
+    feed += [row for day in range(10) for row in delivery(2, day, 40)]
+    alerts = deliveries.delivery_health(frame(spark, feed)).where("alert IS NOT NULL")
+    assert_rows(alerts.select("vendor_id", "alert"), [(1, "high_volume")] + [(2, "missing")] * 25)
+
 
+def test_each_kind_of_odd_delivery_raises_its_alert(spark):
     last_days = {None: (0,), 1: (10,), 2: (100,), 3: (40, 20), 4: (30, 4)}
     feed = [row for vendor in last_days for day in range(7) for row in delivery(vendor, day, 40)]
     feed += [row for vendor, counts in last_days.items() for row in delivery(vendor, 7, *counts)]
