@@ -10,10 +10,8 @@ from farelake.functions.times import epoch_seconds
 from farelake.functions.values import is_finite, non_empty
 from farelake.operators.expectations import meets_all
 from farelake.operators.frames import with_computed_once
-from farelake.operators.joins import matching
 from farelake.rides import TRIP_DROP_RULES, valid_trips
 from farelake.schemas import CHARGES, RIDE_KEY, TRIP
-from farelake.session import materialised
 
 _HALF_A_CENT = 0.005
 
@@ -47,18 +45,16 @@ def repeated_ride_ids(trips: DataFrame) -> DataFrame:
     ``copies`` are one row sent again, ``shared_by_vendors`` is one row for each of several vendors,
     and ``conflict`` means that a vendor gave the id to different rows.
 
-    The ids are counted first, so whole rows are compared only for the few that repeat.
+    Whole rows are grouped first and rolled up from there, so there is one scan and no join, and the
+    rows of a hot id are spread over all tasks.
     """
-    counted = trips.groupBy("ride_id").count()
-    repeated = materialised(counted.where(F.col("count") > 1).select("ride_id"))
     finding = (
         F.when(F.col("distinct_rows") == 1, "copies")
         .when(F.col("distinct_rows") == F.col("vendor_count"), "shared_by_vendors")
         .otherwise("conflict")
     )
     return (
-        matching(trips, repeated, ["ride_id"])
-        .groupBy(*TRIP.names)
+        trips.groupBy(*TRIP.names)
         .agg(F.count("*").alias("row_count"))
         .groupBy(*RIDE_KEY)
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -68,6 +64,7 @@ def repeated_ride_ids(trips: DataFrame) -> DataFrame:
             F.sum("distinct_rows").alias("distinct_rows"),
             F.count("*").alias("vendor_count"),
         )
+        .where(F.col("row_count") > 1)
         .withColumn("finding", finding)
     )
 
