@@ -35,11 +35,6 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def clamp(number: Column, low: float, high: float) -> Column:
-    """The number held within the bounds; null stays null and NaN becomes ``high``."""
-    return F.when(number < low, low).when(number > high, high).otherwise(number)
-
-
 def is_among(column: str, values: Iterable[object]) -> Column:
     """Like ``isin``, except that a ``None`` among the values matches null."""
     values = set(values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def price_trips(lake: Lake, trips: DataFrame, since: datetime) -> DataFrame:
     run_id = _model_log(lake).read().agg(F.max("run_id")).first()[0]
     if run_id is None:
         raise ModelNotTrained(f"no amount model has been trained in {lake.root.path}")
-    model = LinearRegressionModel.load(_folder(lake, run_id))
+    model = PipelineModel.load(_folder(lake, run_id))
     return amounts.predict(model, trips.where(F.col("pickup_time") >= since))
 
 

@@ -5,8 +5,12 @@ No money column is a feature, so the model can also price rides whose amounts ar
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +18,36 @@ from farelake.functions.times import epoch_seconds, utc_hour
 from farelake.functions.values import is_finite_positive
 from farelake.schemas import CARD_PAYMENT, FLAT_FARE_TARIFF, RARE_TARIFFS
 
-# Beyond these a meter reading is a fault. Holding the distance here keeps predictions finite.
-MAX_MILES = 500.0
-MAX_MINUTES = 360.0
-
-# A training row is an outlier this many interquartile ranges outside the quartiles.
+# A value is far out this many interquartile ranges outside the quartiles of its logarithm.
 _FENCE = 3.0
 
+# Leaves room to multiply a distance by any price without overflow.
+_OVERFLOW_MILES = 1e290
+
 _DAY_PARTS = 6
 
 
-def train(trips: DataFrame) -> LinearRegressionModel:
+def train(trips: DataFrame) -> PipelineModel:
     """Fit the fare as a linear function of miles and minutes per tariff and way of payment.
 
     Amounts and distances that are a hundred times too large would dominate a least-squares fit, so
-    rides with a far-out price per mile are left out. All others are averaged within cells of like
-    rides, and the regression runs on those cells, weighted by their numbers of rides.
+    fences are learnt first. Rides with a far-out price per mile or distance are left out, and a
+    far-out pace marks a bad clock. All others are averaged within cells of like rides, and the
+    regression runs on those cells, weighted by their numbers of rides.
     """
     usable = trips.where(is_finite_positive("total_amount") & is_finite_positive("trip_distance"))
+    usable = usable.withColumns(_description())
     # The added mile stands for the base fare, which would make short rides look far out.
-    log_price = F.log(F.col("total_amount") / (F.col("trip_distance") + 1))
-    quartiles = usable.agg(F.percentile_approx(log_price, [0.25, 0.75], 1_000)).first()[0]
-    if quartiles is None:
+    measures = ("ln(total_amount / (miles + 1))", "ln(miles)", "ln(clocked / (miles + 1))")
+    sketches = (F.percentile_approx(F.expr(each), [0.25, 0.75], 1_000) for each in measures)
+    quartiles = usable.agg(*sketches).first()
+    if quartiles[0] is None:
         raise ValueError("no trip with a finite, positive amount and distance to learn from")
-    low, high = quartiles
-    reach = max(_FENCE * (high - low), 1.0)
-    typical = usable.where(
-        log_price.between(low - reach, high + reach) & (F.col("trip_distance") <= MAX_MILES)
-    )
+    usual_price, usual_distance, usual_pace = map(_within_fence, measures, quartiles)
+
+    clock = SQLTransformer(statement=f"SELECT *, IF({usual_pace}, clocked, 0) minutes FROM __THIS__")
     cells = (
-        typical.withColumns(_description())
+        clock.transform(usable.where(usual_price).where(usual_distance))
         .groupBy("tariff", "by_card", "day_part", F.ceil(F.col("miles") * 2), F.ceil("minutes"))
         .agg(
             F.count("*").alias("rides"),
@@ -57,23 +61,33 @@ def train(trips: DataFrame) -> LinearRegressionModel:
         solver="normal",
         regParam=1e-3,
     )
-    return regression.fit(cells.select("total_amount", "rides", _features().alias("features")))
+    fares = regression.fit(cells.select("total_amount", "rides", _features().alias("features")))
+    return PipelineModel([clock, fares])
 
 
-def predict(model: LinearRegressionModel, trips: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """Add a finite ``predicted_amount`` to the trips that have a finite, positive distance."""
+    clock, fares = model.stages
     described = trips.where(is_finite_positive("trip_distance")).withColumns(_description())
-    priced = model.transform(described.withColumn("features", _features()))
+    priced = fares.transform(clock.transform(described).withColumn("features", _features()))
     return priced.select(*trips.columns, "predicted_amount")
 
 
+def _within_fence(measure: str, quartiles: list[float] | None) -> str:
+    """A SQL condition for the values that are not far out."""
+    if quartiles is None:
+        return "false"
+    low, high = quartiles
+    reach = max(_FENCE * (high - low), math.log(3))
+    return f"{measure} BETWEEN {low - reach}D AND {high + reach}D"
+
+
 def _description() -> dict[str, Column]:
-    """A ride without nulls: unknown codes mean a metered cash ride, a bad clock zero minutes."""
-    minutes = (epoch_seconds("drop_time") - epoch_seconds("pickup_time")) / 60
+    """A ride in which unknown codes mean a metered cash ride; ``clocked`` is in minutes."""
     tariff = F.col("ratecode_id")
     return {
-        "miles": F.least("trip_distance", F.lit(MAX_MILES)),
-        "minutes": F.when(minutes.between(0, MAX_MINUTES), minutes).otherwise(0.0),
+        "miles": F.least("trip_distance", F.lit(_OVERFLOW_MILES)),
+        "clocked": (epoch_seconds("drop_time") - epoch_seconds("pickup_time")) / 60,
         "tariff": F.when(tariff.isin(FLAT_FARE_TARIFF, *RARE_TARIFFS), tariff).otherwise(0),
         "by_card": F.col("payment_type").eqNullSafe(CARD_PAYMENT),
         "day_part": F.coalesce(F.floor(utc_hour("pickup_time") * _DAY_PARTS / 24), F.lit(0)),

@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_seconds
-from farelake.functions.values import clamp, is_finite
+from farelake.functions.values import is_finite
 from farelake.operators.frames import with_computed_once
+from farelake.operators.ranking import with_rank
 from farelake.rides import valid_trips
 from farelake.schemas import CHARGES, FLAT_FARE_TARIFF, RIDE_FACTS, RIDE_KEY
 from farelake.session import materialised
 
-# Scores are held to this and rounded to hundredths, so at most 100,001 different ones exist.
-MAX_SCORE = 1_000.0
-
 # The signals, each with the least spread that it is granted. Totals usually match their charges to
 # the cent, and without a floor any difference at all would look infinitely odd.
 LEAST_SPREADS = {
@@ -69,7 +67,8 @@ def learn_norms(trips: DataFrame) -> list[Norm]:
 def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
     """Give each valid trip its greatest deviation, in spreads, and that signal as the reason.
 
-    Of signals that deviate equally, the last in alphabetical order is named.
+    Of signals that deviate equally, the last in alphabetical order is named. A value that is not a
+    number deviates infinitely.
     """
 
     def deviation(signal: str) -> Column:
@@ -87,7 +86,7 @@ def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
     return scored.select(
         *RIDE_KEY,
         *RIDE_FACTS,
-        clamp(worst, 0.0, MAX_SCORE).alias("anomaly_score"),
+        F.nanvl(worst, F.lit(float("inf"))).alias("anomaly_score"),
         reason.alias("reason"),
     )
 
@@ -95,17 +94,13 @@ def score_trips(trips: DataFrame, norms: list[Norm]) -> DataFrame:
 def rank_suspicious(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
     """All trips that score at least ``threshold``, with ``anomaly_rank`` 1 for the worst.
 
-    Equal scores share a rank. The ranks come from a count per score, which is small enough for one
-    window and a broadcast however many trips there are.
+    Equal scores share a rank. A reset clock outscores any odd price, so ``reason_rank`` also ranks
+    each trip among those with the same reason.
     """
-    score = F.col("anomaly_score")
-    suspicious = materialised(
-        scored.where(score >= threshold).withColumn("anomaly_score", F.round(score, 2))
-    )
-    worse = F.sum("count").over(Window.orderBy(score.desc())) - F.col("count")
-    ranks = suspicious.groupBy(score).count().withColumn("anomaly_rank", worse + 1)
-    ranked = suspicious.join(F.broadcast(ranks), "anomaly_score")
-    return ranked.select("anomaly_rank", *scored.columns)
+    suspicious = materialised(scored.where(F.col("anomaly_score") >= threshold))
+    ranked = materialised(with_rank(suspicious, "anomaly_score", "anomaly_rank"))
+    ranked = with_rank(ranked, "anomaly_score", "reason_rank", within=["reason"])
+    return ranked.select("anomaly_rank", "reason_rank", *scored.columns)
 
 
 def _with_signals(trips: DataFrame) -> DataFrame:

@@ -146,6 +146,12 @@ def test_the_amount_model_ignores_outliers_and_prices_odd_rides(spark):
     assert priced[1] == pytest.approx(15.0, abs=0.1)
 
 
+def test_the_amount_model_learns_from_and_prices_rides_of_any_usual_length(spark):
+    rides = [metered(ride, 400.0 + 10 * ride) for ride in range(60)]
+    priced = amounts.predict(amounts.train(frame(spark, rides)), frame(spark, [metered(1, 2_000.0)]))
+    assert priced.first().predicted_amount == pytest.approx(8_003, rel=0.01)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, realistic_dir):
     daily = f"SELECT pickup_location_id, {PICKUP_DATE} FROM taxi_trips WHERE {VALID}"
     rides = Counter(tuples(run_sql(realistic_dir, daily)))
@@ -228,3 +234,16 @@ def test_planted_faults_and_only_they_are_ranked_with_their_reasons(spark):
     assert_rows(ranked.select("ride_id", "reason"), enumerate(reason for reason, _ in planted))
     ranks = tuples(ranked.select("anomaly_rank", "anomaly_score"))
     assert all(rank == 1 + sum(other > score for _, other in ranks) for rank, score in ranks)
+
+
+def test_ranks_follow_the_true_scores_overall_and_within_each_reason(spark):
+    dice = random.Random(3)
+    scores = [INF, INF, 5e300, 2_000.0, 1_500.0, 7.001, 7.002, *[9.0] * 300]
+    scores += [6 + dice.expovariate(0.1) for _ in range(700)]
+    rows = [(score, dice.choice("ab")) for score in scores]
+    ranked = anomalies.rank_suspicious(spark.createDataFrame(rows, ["anomaly_score", "reason"]))
+
+    def rank(score, reasons):
+        return 1 + sum(other > score and reason in reasons for other, reason in rows)
+
+    assert_rows(ranked, [(rank(s, "ab"), rank(s, reason), s, reason) for s, reason in rows])
