@@ -10,45 +10,38 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from farelake.jobs.monitors import MONITORS, start_monitor
 from farelake.jobs.pricing import ModelNotTrained, price_trips, train_amount_model
 from farelake.jobs.trips import TripJobs
 from farelake.models.demand import forecast_demand
-from farelake.operators.conform import SchemaMismatch
-from farelake.operators.expectations import RuleViolation
+from farelake.operators.frames import literal_rows
 from farelake.plans import describe
 from farelake.plans.datasets import PipelineError, View
 from farelake.plans.logs import quality_log, update_log
-from farelake.plans.taxi import BRONZE_COMPLETE, SILVER_COMPLETE
-from farelake.plans.update import Update
+from farelake.plans.taxi import BRONZE_COMPLETE, SILVER_COMPLETE, SILVER_WITH_VOIDS
+from farelake.plans.update import LASTING_FAULTS, Update
 from farelake.session import build_session
-from farelake.sources.landing import list_files
-from farelake.storage.table import TableNotPublished
-from farelake.streaming.runner import CheckpointLost
+from farelake.sources.landing import IntakeTime, list_files
 
 _log = logging.getLogger("farelake")
 
 Command = Callable[[TripJobs, Namespace], object]
 
-_REFUSALS = (
-    CheckpointLost,
-    ModelNotTrained,
-    PipelineError,
-    RuleViolation,
-    SchemaMismatch,
-    TableNotPublished,
-)
+_REFUSALS = (*LASTING_FAULTS, ModelNotTrained, PipelineError)
 
 _JOBS_WITHOUT_OPTIONS = {
     "complete": TripJobs.refresh_complete,
     "incremental": TripJobs.refresh_incremental,
     "zones": TripJobs.refresh_zones,
     "restate-zones": TripJobs.restate_zones,
+    "zones-as-of": TripJobs.summarise_zone_editions,
     "seed": TripJobs.seed_silver,
     "rebuild": TripJobs.rebuild_silver,
     "compact": TripJobs.compact_bronze,
     "follow": TripJobs.follow_silver,
+    "drift": TripJobs.check_csv_schema,
 }
 
 
@@ -57,10 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
-    spark = build_session(dict(options.conf))
-    jobs = TripJobs.at(spark, options.landing, options.lake, options.database, options.retries)
     try:
-        result = options.command(jobs, options)
+        result = options.command(_jobs(options), options)
     except _REFUSALS as refusal:
         _log.error("%s", refusal)
         return 1
@@ -69,6 +60,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _jobs(options: Namespace) -> TripJobs:
+    jobs = TripJobs.at(
+        build_session(dict(options.conf)),
+        options.landing,
+        options.lake,
+        options.database,
+        options.retries,
+        dict(options.csv),
+        options.intake,
+    )
+    jobs = jobs.declaring(SILVER_WITH_VOIDS) if options.apply_voids else jobs
+    return jobs.storing(dict(options.location))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farelake", description=__doc__)
     parser.add_argument("--landing", required=True, help="root of the delivered files")
@@ -76,9 +81,20 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--database", help="also name the datasets in this catalog database")
     parser.add_argument("--retries", type=int, default=2, help="new tries for a failed dataset")
     parser.add_argument("--rows", type=int, default=50, help="rows to print of a listing")
+    parser.add_argument("--apply-voids", action="store_true", help="let a void remove its ride")
     parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+        "--intake",
+        type=IntakeTime,
+        choices=list(IntakeTime),
+        default=IntakeTime.FILE,
+        help="order ride versions by the time of their file, or by the clock of the run",
     )
+    for name, meaning in (
+        ("--conf", "a Spark setting, as KEY=VALUE"),
+        ("--csv", "a CSV reader option, such as sep=;"),
+        ("--location", "where to store a table, as NAME=URI"),
+    ):
+        parser.add_argument(name, type=_setting, action="append", default=[], help=meaning)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, description: str | None = None) -> ArgumentParser:
@@ -94,6 +110,10 @@ def _parser() -> ArgumentParser:
         add(name, _ignoring_options(job), job.__doc__)
     add("continuous", _run_continuously).add_argument("--interval", default="30 seconds")
     add("backfill", _merge_backfill).add_argument("path")
+    add("withdraw-files", _withdraw_files).add_argument("names", nargs="+")
+    column = add("add-column", _add_column)
+    column.add_argument("name")
+    column.add_argument("type")
     add("monitor", _run_monitor).add_argument("name", choices=MONITORS)
     add("report", _publish_reports).add_argument("names", nargs="*")
     add("train", _train).add_argument("before", type=_utc_midnight)
@@ -149,6 +169,17 @@ def _merge_backfill(jobs: TripJobs, options: Namespace) -> None:
     jobs.merge_backfill(jobs.lake.spark.read.parquet(options.path))
 
 
+def _withdraw_files(jobs: TripJobs, options: Namespace) -> None:
+    """Take the named source files back out of Bronze, Silver and the summaries."""
+    names = [(name,) for name in options.names]
+    jobs.withdraw_files(literal_rows(jobs.lake.spark, names, "file_name string"))
+
+
+def _add_column(jobs: TripJobs, options: Namespace) -> None:
+    """Take one more CSV column into Bronze from now on."""
+    jobs.add_bronze_column(options.name, DataType.fromDDL(options.type))
+
+
 def _run_monitor(jobs: TripJobs, options: Namespace) -> None:
     """Bring a table that watches Bronze up to date."""
     start_monitor(jobs.lake, options.name).wait()
@@ -198,7 +229,7 @@ def _describe(jobs: TripJobs, options: Namespace) -> DataFrame:
 
 def _folders(jobs: TripJobs, options: Namespace) -> DataFrame:
     """List a table's folders of data, first those that are no longer needed."""
-    return jobs.lake.open(options.table).folders(options.keep).orderBy("is_needed", "folder")
+    return jobs.list_folders(options.table, options.keep).orderBy("is_needed", "folder")
 
 
 def _inventory(jobs: TripJobs, options: Namespace) -> DataFrame:

@@ -7,6 +7,9 @@ a time. So lines are read as text, and each cell must match a pattern before it
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampType
@@ -19,9 +22,35 @@ WHOLE_NUMBER = r"^ *+[+-]?+[0-9]++(?:\.0++)?+ *+\z"
 DECIMAL_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 UTC_TIME = r"^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?+Z?+ *+\z"
 
-# A comma and the cell after it, quoted (group 1) or plain (group 2). The quantifiers are possessive
-# so that a long quoted note neither backtracks nor overflows the stack.
-_CELL = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+CELL_TYPES = (StringType, IntegralType, DoubleType, TimestampType)
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a source writes its cells. A quote inside a quoted cell is doubled.
+
+    Files without a ``header`` hold the ``columns`` in that order. A cell that equals ``null_value``
+    counts as empty. ``timestamp_format`` is a Spark pattern, for UTC unless it has a zone.
+    """
+
+    sep: str = ","
+    quote: str = '"'
+    header: bool = True
+    null_value: str | None = None
+    timestamp_format: str | None = None
+    columns: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"([^\r\n]) (?!\1)[^\r\n]", f"{self.sep} {self.quote}"):
+            raise ValueError("sep and quote must be two different characters that end no line")
+
+    @property
+    def implied_header(self) -> str:
+        """The header line that files without one are read by."""
+        return self.sep.join(self.columns)
+
+
+PLAIN = Dialect()
 
 
 def is_blank(text: Column) -> Column:
@@ -29,26 +58,36 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: Column, dialect: Dialect = PLAIN) -> Column:
     """The line's cells without their quoting.
 
-    In a line with quotes the separating commas first become line feeds, which no cell can hold.
+    In a line with quotes the separators first become line feeds, which no cell can hold.
     """
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _CELL, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
-
-
-def header_keys(header: Column) -> Column:
+    sep, quote = re.escape(dialect.sep), re.escape(dialect.quote)
+    # A separator and the cell after it, quoted (group 1) or plain (group 2). The quantifiers are
+    # possessive so that a long quoted note neither backtracks nor overflows the stack.
+    cell = rf"{sep}(?:{quote}((?:[^{quote}]++|{quote * 2})*+){quote}(?={sep}|\z)|([^{sep}]*+))"
+    separated = F.substr(F.regexp_replace(F.concat(F.lit(dialect.sep), line), cell, "\n$1$2"), F.lit(2))
+    unquoted = F.split(F.replace(separated, F.lit(dialect.quote * 2), F.lit(dialect.quote)), "\n")
+    cells = F.when(line.contains(dialect.quote), unquoted).otherwise(F.split(line, sep))
+    if not dialect.null_value:
+        return cells
+    return F.transform(cells, lambda text: F.when(text == dialect.null_value, "").otherwise(text))
+
+
+def header_keys(header: Column, dialect: Dialect = PLAIN) -> Column:
     """The header's names in lower case without spaces or underscores; none if it is blank."""
-    keys = F.transform(split_cells(header), lambda name: F.lower(F.translate(name, " _", "")))
+    names = split_cells(header, dialect)
+    keys = F.transform(names, lambda name: F.lower(F.translate(name, " _", "")))
     return F.when(is_blank(header), F.array()).otherwise(keys)
 
 
-def parse_cell(cell: Column, data_type: DataType) -> Column:
+def parse_cell(cell: Column, data_type: DataType, dialect: Dialect = PLAIN) -> Column:
     """The cell as ``data_type``; null if it is empty, absent or does not convert."""
     if isinstance(data_type, StringType):
         return non_empty(cell)
+    if isinstance(data_type, TimestampType) and dialect.timestamp_format:
+        return _formatted_time(F.trim(cell), dialect.timestamp_format)
     if isinstance(data_type, IntegralType):
         pattern, castable = WHOLE_NUMBER, F.substring_index(cell, ".", 1)
     elif isinstance(data_type, DoubleType):
@@ -60,6 +99,12 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
     return F.when(cell.rlike(pattern), castable.try_cast(data_type))
 
 
-def is_unconvertible(cell: Column, data_type: DataType) -> Column:
+def is_unconvertible(cell: Column, data_type: DataType, dialect: Dialect = PLAIN) -> Column:
     """True if the cell holds something, but nothing that reads as ``data_type``."""
-    return cell.isNotNull() & ~is_blank(cell) & parse_cell(cell, data_type).isNull()
+    return cell.isNotNull() & ~is_blank(cell) & parse_cell(cell, data_type, dialect).isNull()
+
+
+def _formatted_time(text: Column, pattern: str) -> Column:
+    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(non_empty(text), F.lit(" Z")), F.lit(f"{pattern} X"))

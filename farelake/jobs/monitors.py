@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from farelake.plans.taxi import BRONZE_INCREMENTAL, ZONES_BRONZE
 from farelake.storage.lake import Lake
 from farelake.streaming.borough_hourly import BOROUGH_HOURLY, count_borough_hours
 from farelake.streaming.cab_shifts import CAB_SHIFTS, track_cab_shifts
 from farelake.streaming.resent_rows import DISTINCT_TRIPS, drop_resent_rows
 from farelake.streaming.rule_counts import DELIVERY_QUALITY, track_rule_counts
-from farelake.streaming.runner import TableStream
+from farelake.streaming.runner import Feed, TableStream
 
 
-def _count_by_published_zones(lake: Lake, changes: DataFrame, interval: str | None) -> TableStream:
+def _count_by_published_zones(lake: Lake, changes: Feed, interval: str | None) -> TableStream:
     return count_borough_hours(lake, changes, lake.read(ZONES_BRONZE.name), interval)
 
 
@@ -27,4 +25,4 @@ MONITORS = {
 
 def start_monitor(lake: Lake, name: str, interval: str | None = None) -> TableStream:
     """Start one of the :data:`MONITORS` where it last stopped; an interval keeps it running."""
-    return MONITORS[name](lake, lake.open(BRONZE_INCREMENTAL.name).read_stream(), interval)
+    return MONITORS[name](lake, lake.open(BRONZE_INCREMENTAL.name), interval)

@@ -6,9 +6,11 @@ They are not part of the regular updates; :meth:`TripJobs.publish_reports` refre
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farelake.functions.csv_cells import PLAIN, Dialect
 from farelake.models import anomalies, demand, fleets, flow_rank
 from farelake.plans.datasets import Mode, Stored
 from farelake.reports import (
@@ -19,7 +21,7 @@ from farelake.reports import (
     reconciliation,
     traffic,
 )
-from farelake.storage.table import TableSpec
+from farelake.storage.versions import TableSpec
 
 _TRIPS, _CHANGES = "bronze_complete", "bronze_incremental"
 _RIDES, _ZONES, _FILES = "silver_incremental", "zones_bronze", "trip_csv_texts"
@@ -29,11 +31,14 @@ def _report(name: str, query: Callable[..., DataFrame], *inputs: str) -> Stored:
     return Stored(TableSpec(name), Mode.COMPLETE, inputs, query)
 
 
-REPORTS = (
-    _report("csv_file_validation", csv_audits.validate_files, _FILES),
-    _report("csv_bad_cells", csv_audits.rescue_bad_cells, _FILES),
-    _report("csv_schema_inference", csv_audits.infer_column_types, _FILES),
-    _report("resent_csv_files", csv_audits.resent_files, _FILES),
+_CSV_AUDITS = {
+    "csv_file_validation": csv_audits.validate_files,
+    "csv_bad_cells": csv_audits.rescue_bad_cells,
+    "csv_schema_inference": csv_audits.infer_column_types,
+    "resent_csv_files": csv_audits.resent_files,
+}
+
+_TABLE_REPORTS = (
     _report("primary_key_audit", raw_trips.repeated_ride_ids, _TRIPS),
     _report("column_profile", raw_trips.profile_columns, _TRIPS),
     _report("charge_reconciliation", raw_trips.reconcile_charges, _TRIPS),
@@ -59,3 +64,9 @@ REPORTS = (
     _report("zone_demand_clusters", demand.cluster_locations, _TRIPS),
     _report("trip_anomaly_scores", anomalies.find_suspicious, _TRIPS),
 )
+
+
+def declare_reports(dialect: Dialect = PLAIN) -> tuple[Stored, ...]:
+    """All reports, for a landing whose CSV files are written in that dialect."""
+    audits = ((name, partial(audit, dialect=dialect)) for name, audit in _CSV_AUDITS.items())
+    return (*(_report(name, audit, _FILES) for name, audit in audits), *_TABLE_REPORTS)

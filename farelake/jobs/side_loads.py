@@ -1,17 +1,26 @@
-"""Loads that reach the incremental Silver table beside its stream: the seed and backfills."""
+"""Changes that reach the incremental Silver table beside its stream.
+
+These are the seed, backfills and withdrawn files. Each goes through the stream's own checked flow,
+and each can be repeated after a failure at any point.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.changes import upsert
-from farelake.plans.datasets import View
-from farelake.plans.gate import Gate
-from farelake.rides import RIDE_VERSIONS, VALID_RIDE_ID
-from farelake.schemas import BRONZE_TRIP
-from farelake.storage.lake import Lake, new_run_id
-from farelake.storage.table import Batch, Table, TableSpec, Version
+from farelake.operators.expectations import fail_rules, passing
+from farelake.operators.frames import stack
+from farelake.operators.joins import matching, not_matching
+from farelake.operators.upkeep import remove_rows
+from farelake.plans.flow import Flow
+from farelake.plans.gate import without_withdrawn_files
+from farelake.rides import VALID_RIDE_ID
+from farelake.schemas import BRONZE_TRIP, RIDE_KEY
+from farelake.session import materialised
+from farelake.storage.lake import Lake
+from farelake.storage.table import Table
+from farelake.storage.versions import Batch, TableSpec
 
 SEED = Batch("seed", 0)
 
@@ -21,31 +30,25 @@ BRONZE_BACKFILL = TableSpec(
 REFUSED_BACKFILL_FILES = "refused_backfill_files"
 
 
-def apply_changes(
-    lake: Lake, view: View, silver: Table, changes: DataFrame, batch: Batch | None = None
-) -> Version:
-    """Pass raw change rows through the checked view, as the stream does, and upsert them."""
-    passed = Gate(lake, new_run_id()).check(view, changes.selectExpr(*view.columns))
-    return upsert(silver, passed.rows, RIDE_VERSIONS, batch, passed.row_count)
-
+def as_seed(trips: DataFrame) -> DataFrame:
+    """The landed trips as changes without an intake time, so any streamed version beats them."""
+    return trips.withColumn("created_on", F.lit(None).cast("timestamp"))
 
-def seed(lake: Lake, view: View, silver: Table, trips: DataFrame) -> Version:
-    """Load the landed trips. They get no intake time, so any streamed version beats them."""
-    undated = trips.withColumn("created_on", F.lit(None).cast("timestamp"))
-    return apply_changes(lake, view, silver, undated, SEED)
 
-
-def accept_backfill(lake: Lake, backfill: DataFrame) -> DataFrame:
-    """Store and return the rows of the backfill files that may be merged.
+def accept_backfill(lake: Lake, backfill: DataFrame) -> Table:
+    """Store the rows of the backfill files that may be merged, unless they are stored already.
 
     A hand-keyed file with a bad ride id is not to be trusted in its other rows either. It is
     refused whole, and listed in :data:`REFUSED_BACKFILL_FILES` to be keyed again.
     """
-    bronze, batch = lake.table(BRONZE_BACKFILL), Batch(new_run_id(), 0)
-    backfill = bronze.bind(backfill)
+    bronze = lake.table(BRONZE_BACKFILL)
+    backfill = without_withdrawn_files(lake, bronze.bind(backfill))
     refused = lake.publish(REFUSED_BACKFILL_FILES, files_with_bad_ride_ids(backfill))
-    bronze.append(backfill.join(refused, "file_name", "left_anti"), batch)
-    return bronze.read_appended(batch)
+    accepted = not_matching(backfill, refused, ["file_name"])
+    new = not_matching(accepted, bronze.read(), backfill.columns)
+    if not (bronze.exists() and new.isEmpty()):
+        bronze.append(new)
+    return bronze
 
 
 def files_with_bad_ride_ids(rows: DataFrame) -> DataFrame:
@@ -58,3 +61,19 @@ def files_with_bad_ride_ids(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("bad_ride_ids") > 0)
     )
+
+
+def withdraw_files(
+    flow: Flow, silver: Table, files: DataFrame, raw: list[Table], seed: list[DataFrame]
+) -> None:
+    """Take the listed ``files`` out of Silver, and then out of the ``raw`` tables that tell how.
+
+    Only the rides that these files touched are worked out anew, from their remaining versions.
+    """
+    changes = stack([*(table.read(table.head()) for table in raw), *seed])
+    rides = materialised(matching(changes, files, ["file_name"]).select(*RIDE_KEY).distinct())
+    # Rows with a bad id have never reached Silver; whether they halt it is the stream's to say.
+    versions = passing(matching(changes, rides, RIDE_KEY), fail_rules(flow.view.rules))
+    flow.load(silver, versions, restated=rides)
+    for table in raw:
+        remove_rows(table, files, ["file_name"])

@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
+from farelake.functions.csv_cells import CELL_TYPES
 from farelake.jobs import side_loads
-from farelake.jobs.reports import REPORTS
-from farelake.operators.compaction import compact
+from farelake.jobs.csv_schema import watch_csv_schema
+from farelake.jobs.reports import declare_reports
+from farelake.operators.conform import SchemaMismatch
+from farelake.operators.joins import not_matching
+from farelake.operators.upkeep import compact, data_folders
 from farelake.plans import taxi
 from farelake.plans.continuous import ContinuousUpdate
-from farelake.plans.datasets import Pipeline, PipelineError, View
-from farelake.plans.gate import Withdrawal
+from farelake.plans.datasets import Dataset, Pipeline, PipelineError, Stored
+from farelake.plans.gate import WITHDRAWN_FILES, Withdrawal
 from farelake.plans.update import Update
-from farelake.sources.landing import Landing
+from farelake.sources.landing import IntakeTime, Landing
 from farelake.storage.lake import Lake
-from farelake.storage.table import Table, Version
-from farelake.streaming.location_totals import follow
+from farelake.storage.table import Table
+from farelake.storage.versions import Batch, Version
 
+_SILVER = taxi.SILVER_INCREMENTAL.name
 _INCREMENTAL_GOLD = (taxi.GOLD_BY_DATE_CURRENT.name, taxi.GOLD_BY_ZONE.name)
 
 
 @dataclass(frozen=True)
 class TripJobs:
-    """The taxi pipeline bound to a lake.
+    """The taxi pipeline bound to a landing folder and a lake.
 
-    Every job can be run again after any failure. One that meets a null or non-positive ride id
-    raises ``RuleViolation`` and leaves Silver and Gold as they were.
+    Every job can be run again after any failure. One that fails, for instance with
+    ``RuleViolation`` on a null or non-positive ride id, leaves Silver and Gold as they were.
     """
 
     pipeline: Pipeline
     lake: Lake
+    landing: Landing
     retries: int = 0
 
     @classmethod
@@ -42,10 +50,26 @@ class TripJobs:
         output_root: str,
         database: str | None = None,
         retries: int = 0,
+        csv_options: Mapping[str, str] | None = None,
+        intake: IntakeTime = IntakeTime.FILE,
     ) -> TripJobs:
         """The jobs of one environment; test and production differ only in these arguments."""
-        pipeline = taxi.taxi_pipeline(Landing.under(landing_root))
-        return cls(pipeline, Lake(spark, output_root, database), retries)
+        landing = replace(Landing.under(landing_root), csv_options=csv_options or {}, intake=intake)
+        lake = Lake(spark, output_root, database)
+        return cls(taxi.taxi_pipeline(landing), lake, landing, retries)
+
+    def declaring(self, *datasets: Dataset) -> TripJobs:
+        """The same jobs with these datasets added, or in the place of those with their names."""
+        return replace(self, pipeline=self.pipeline.replacing(*datasets))
+
+    def storing(self, locations: Mapping[str, str]) -> TripJobs:
+        """The same jobs with the named tables stored at these locations instead of in the lake."""
+        tables = [self.pipeline[name] for name in locations]
+        if others := [table.name for table in tables if not isinstance(table, Stored)]:
+            raise PipelineError(f"{others[0]} is not a table, so it has no location")
+        return self.declaring(
+            *(replace(t, spec=replace(t.spec, location=locations[t.name])) for t in tables)
+        )
 
     def leading_to(self, *datasets: str) -> TripJobs:
         """The same jobs for a deployment that wants only these datasets and what they need."""
@@ -56,9 +80,8 @@ class TripJobs:
 
         ``withdraw`` resumes a stream that bad ride ids have halted, by quarantining those rows.
         """
-        pipeline = self.pipeline.leading_to(*datasets) if datasets else self.pipeline
-        withdrawal = Withdrawal.ALL if withdraw else Withdrawal.NONE
-        return Update(pipeline, self.lake, self.retries, withdrawal).run()
+        jobs = self.leading_to(*datasets) if datasets else self
+        return jobs._update(withdrawal=Withdrawal.ALL if withdraw else Withdrawal.NONE).run()
 
     def refresh_complete(self) -> Update:
         """Read every landed Parquet trip again and replace Bronze, Silver and both summaries."""
@@ -72,43 +95,103 @@ class TripJobs:
         """Take the new CSV files through Bronze into Silver, replace both summaries, and stop."""
         return self.update(*_INCREMENTAL_GOLD)
 
-    def run_continuously(self, interval: str = "30 seconds") -> ContinuousUpdate:
-        """Like :meth:`refresh_incremental`, but keep taking files while the result is entered."""
-        return ContinuousUpdate(self.pipeline.leading_to(*_INCREMENTAL_GOLD), self.lake, interval)
+    def run_continuously(self, interval: str = "30 seconds", *datasets: str) -> ContinuousUpdate:
+        """Keep the named datasets, by default both summaries, fresh while the result is entered."""
+        pipeline = self.pipeline.leading_to(*(datasets or _INCREMENTAL_GOLD))
+        return ContinuousUpdate(pipeline, self.lake, interval, self.retries)
 
     def restate_zones(self) -> Update:
         """Load a new edition of the zone file and refresh what reads it; trips are left alone."""
-        return self._refresh_dependents(taxi.ZONES_BRONZE.inputs[0])
+        return self._update().run(self.pipeline.dependents(taxi.ZONES_BRONZE.inputs[0]))
+
+    def summarise_zone_editions(self) -> Update:
+        """Load all editions of the zone list, and sum up each ride under the one of its time."""
+        jobs = self.declaring(*taxi.ZONE_HISTORY)
+        return jobs._update().run([dataset.name for dataset in taxi.ZONE_HISTORY])
+
+    def follow_silver(self) -> Update:
+        """Bring the current location summary up to date from the changed buckets of Silver."""
+        jobs = self.declaring(taxi.GOLD_BY_LOCATION_CURRENT)
+        return jobs._update(by_differences=True).run([taxi.GOLD_BY_LOCATION_CURRENT.name])
+
+    def apply_changes(self, changes: DataFrame, batch: Batch | None = None) -> Version:
+        """Pass raw change rows through the checked view, as the stream does, and upsert them."""
+        update = self._update()
+        flow = update.flow(_SILVER)
+        update.run([_SILVER], {_SILVER: lambda silver: flow.load(silver, changes, batch)})
+        return self._silver.latest()
 
     def seed_silver(self) -> Version:
         """Start the incremental Silver table from the landed Parquet trips; happens only once."""
-        version = self._seed(self._silver)
-        self.lake.name_table(self._silver)
-        return version
+        if self._silver.latest().has_applied(side_loads.SEED):
+            return self._silver.latest()
+        return self.apply_changes(self._seed(), side_loads.SEED)
 
     def merge_backfill(self, backfill: DataFrame) -> Update:
-        """Merge the acceptable hand-keyed files into Silver and restate the summaries."""
-        accepted = side_loads.accept_backfill(self.lake, backfill)
-        side_loads.apply_changes(self.lake, self._view, self._silver, accepted)
-        self.lake.name_table(self._silver)
-        return self._refresh_dependents(self._silver.spec.name)
+        """Merge the acceptable hand-keyed files into Silver and restate the summaries.
+
+        Rows that have been merged before change nothing.
+        """
+        accepted, update = side_loads.accept_backfill(self.lake, backfill), self._update()
+        newest = accepted.latest()
+        batch = Batch(accepted.spec.name, newest.table_version)
+
+        def merge(silver: Table) -> None:
+            rows = accepted.appended(silver.head().progress.get(batch.writer), newest).read()
+            update.flow(_SILVER).load(silver, rows, batch)
+
+        return update if self._silver.latest().has_applied(batch) else update.change(_SILVER, merge)
 
     def rebuild_silver(self) -> Update:
         """Rebuild the incremental Silver table under the pipeline's present rules.
 
         The seed and the backfills that the old table had are applied to the new one as well, and
-        rows that were withdrawn from the stream stay out.
+        what was withdrawn stays out. Readers keep the old table until rows, progress and summaries
+        are replaced together, and later runs go on from there.
+        """
+        update = self._update(withdrawal=Withdrawal.EARLIER)
+
+        def refill(silver: Table) -> None:
+            deliveries = {side_loads.SEED: rows for rows in self._applied_seed()}
+            for table in self._raw_tables():
+                version = table.latest()
+                deliveries[Batch(table.spec.name, version.table_version)] = table.read(version)
+            update.flow(_SILVER).reload(silver, deliveries)
+
+        return update.change(_SILVER, refill)
+
+    def withdraw_files(self, files: DataFrame) -> Update:
+        """Take back the source files listed in the column ``file_name``, as if they had never come.
+
+        Their rows leave Bronze, each of their rides falls back to its best remaining version, and
+        all is published together with the summaries. No later run takes files of these names.
         """
+        update, listed = self._update(), self.lake.table(WITHDRAWN_FILES)
+        files = files.select("file_name").distinct()
+        if not_matching(files, listed.read(), files.columns).isEmpty():
+            return update
 
-        def repeat_side_loads(draft: Table) -> None:
-            if self._silver.latest().has_applied(side_loads.SEED):
-                self._seed(draft)
-            backfills = self.lake.table(side_loads.BRONZE_BACKFILL)
-            if backfills.exists():
-                side_loads.apply_changes(self.lake, self._view, draft, backfills.read())
+        def withdraw(silver: Table) -> None:
+            names, *raw = (update.joining(_SILVER, each) for each in (listed, *self._raw_tables()))
+            names.append(not_matching(files, names.read(names.head()), files.columns))
+            flow, seed = update.flow(_SILVER), self._applied_seed()
+            side_loads.withdraw_files(flow, silver, names.read(), raw, seed)
 
-        update = Update(self.pipeline, self.lake, self.retries, Withdrawal.EARLIER)
-        return update.rebuild(self._silver.spec.name, repeat_side_loads)
+        update.change(_SILVER, withdraw)
+        self.lake.name_table(self._raw_tables()[0])
+        return update
+
+    def add_bronze_column(self, name: str, data_type: DataType) -> Version:
+        """Take one more CSV column into Bronze from now on; earlier rows have null in it.
+
+        Running streams go on: the ingest fills the column, and readers keep the columns they had.
+        """
+        if not isinstance(data_type, CELL_TYPES):
+            raise SchemaMismatch(name, f"cannot be read from CSV as {data_type.simpleString()}")
+        bronze = self.lake.open(taxi.BRONZE_INCREMENTAL.name)
+        version = bronze.add_column(name, data_type)
+        self.lake.name_table(bronze)
+        return version
 
     def compact_bronze(self) -> Version:
         """Merge the small files of the incremental Bronze table."""
@@ -117,31 +200,39 @@ class TripJobs:
         self.lake.name_table(bronze)
         return version
 
+    def check_csv_schema(self) -> DataFrame:
+        """Store the CSV files' columns and types at first; later, report the files that differ."""
+        return watch_csv_schema(self.lake, self.landing)
+
+    def list_folders(self, name: str, kept_versions: int) -> DataFrame:
+        """A table's folders of data, and whether recent versions or its readers still need each."""
+        return data_folders(self.lake.open(name), kept_versions, self.lake.readers_at(name))
+
     def publish_reports(self, *names: str) -> Update:
-        """Replace the named :data:`REPORTS`, or all of them, from the tables as they are now."""
-        reports = {report.name: report for report in REPORTS}
+        """Replace the named reports, or all of them, from the tables as they are now."""
+        reports = {report.name: report for report in declare_reports(self.landing.dialect)}
         if unknown := sorted(set(names) - set(reports)):
             raise PipelineError(f"{unknown[0]} is none of the reports: {', '.join(reports)}")
-        pipeline = self.pipeline.replacing(*(reports[name] for name in names or reports))
-        return Update(pipeline, self.lake, self.retries).run(only=names or reports)
-
-    def follow_silver(self) -> Version:
-        """Bring the current location summary up to date from the Silver files that have changed."""
-        return follow(self.lake, self.lake.open(taxi.SILVER_INCREMENTAL.name))
-
-    @property
-    def _view(self) -> View:
-        return self.pipeline[taxi.VIEW_INCREMENTAL.name]
+        jobs = self.declaring(*(reports[name] for name in names or reports))
+        return jobs._update().run(only=names or reports)
 
     @property
     def _silver(self) -> Table:
-        return self.lake.table(self.pipeline[taxi.SILVER_INCREMENTAL.name].spec)
+        return self.lake.table(self.pipeline[_SILVER].spec)
+
+    def _update(self, **options: object) -> Update:
+        return Update(self.pipeline, self.lake, self.retries, **options)
+
+    def _seed(self) -> DataFrame:
+        return side_loads.as_seed(taxi.parquet_trips(self.landing).read(self.lake.spark))
 
-    def _seed(self, silver: Table) -> Version:
-        if silver.latest().has_applied(side_loads.SEED):
-            return silver.latest()
-        trips = self.pipeline[taxi.BRONZE_COMPLETE.inputs[0]].read(self.lake.spark)
-        return side_loads.seed(self.lake, self._view, silver, trips)
+    def _applied_seed(self) -> list[DataFrame]:
+        return [self._seed()] if self._silver.head().has_applied(side_loads.SEED) else []
 
-    def _refresh_dependents(self, name: str) -> Update:
-        return Update(self.pipeline, self.lake, self.retries).run(self.pipeline.dependents(name))
+    def _raw_tables(self) -> list[Table]:
+        """Bronze, and the accepted backfills if there are any."""
+        bronze = self._update().flow(_SILVER).feed()
+        if not isinstance(bronze, Table):
+            raise PipelineError(f"{_SILVER} reads no stored table that could be read again")
+        backfills = self.lake.table(side_loads.BRONZE_BACKFILL)
+        return [bronze, backfills] if backfills.exists() else [bronze]

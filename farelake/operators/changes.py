@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import StructType
 
-from farelake.functions.values import any_of
-from farelake.operators.joins import matching
-from farelake.storage.snapshot import FILE
-from farelake.storage.table import Batch, Table, Version, WriteKind
+from farelake.functions.ranges import range_number
+from farelake.operators.frames import stack
+from farelake.operators.joins import not_matching
+from farelake.storage.snapshot import BUCKET, Snapshot
+from farelake.storage.table import Table
+from farelake.storage.versions import Batch, TableSpec, Version, WriteKind
 
-# A merge rewrites a segment whole if it has at most this many rows, or at most this many times the
-# rows of the delivery. That is cheaper than searching it, and keeps a run of small deliveries from
-# leaving a trail of small files.
-FOLD_ROWS = 2_000_000
-FOLD_RATIO = 3
-
-# Up to this many integer keys, about 100 MB in memory, are sent to every executor.
-BROADCAST_KEYS = 1_000_000
-
-# Ride ids come in far-apart blocks and some clocks are years off, so one range would skip little.
-COVERING_RANGES = 32
+# A bucket that would outgrow twice this many rows is cut into buckets of about this many.
+BUCKET_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
 class ChangeOrder:
-    """Which columns name a row, and which one orders its versions."""
+    """Which columns name a row, and which one orders its versions.
+
+    Changes that meet the SQL condition ``deletes`` remove their key instead.
+    """
 
     keys: tuple[str, ...]
     sequence: str
+    deletes: str | None = None
 
 
 def latest_per_key(rows: DataFrame, order: ChangeOrder) -> DataFrame:
@@ -44,7 +43,7 @@ def latest_per_key(rows: DataFrame, order: ChangeOrder) -> DataFrame:
     """
     rest = [name for name in rows.columns if name not in (*order.keys, order.sequence)]
     newest = rows.groupBy(*order.keys).agg(F.max(F.struct(order.sequence, *rest)).alias("_newest"))
-    return newest.select(*order.keys, "_newest.*").select(*rows.columns)
+    return newest.select(*(n if n in order.keys else f"_newest.{n}" for n in rows.columns))
 
 
 def upsert(
@@ -53,81 +52,63 @@ def upsert(
     order: ChangeOrder,
     batch: Batch | None = None,
     input_rows: int | None = None,
+    deletions: DataFrame | None = None,
+    restated: DataFrame | None = None,
 ) -> Version:
     """Insert new keys and replace older versions of known ones.
 
     Keys are looked up across all partitions, so a row whose partition value changes leaves its
-    old partition. Pass ``input_rows`` if the changes have been counted already.
+    old partition. One of the ``deletions`` removes its key unless that has a strictly newer row;
+    it is remembered, so that older rows stay out whenever they come. Of the ``restated`` keys, all
+    that is stored is forgotten first. Pass ``input_rows`` if the changes have been counted.
     """
-    changes = table.bind(changes)
-    return merge(
-        table,
-        changes,
-        affected=lambda stored: with_keys_of(stored, changes, order.keys),
-        combine=lambda rows: latest_per_key(rows, order),
-        batch=batch,
-        input_rows=input_rows,
-    )
+    changes, marks = table.bind(changes), [*order.keys, order.sequence]
+    given = (rows for rows in (changes, deletions, restated) if rows is not None)
+    touched = stack(rows.select(*order.keys) for rows in given)
+
+    def newest(stored: DataFrame) -> DataFrame:
+        if restated is not None:
+            stored = not_matching(stored, restated, order.keys)
+        versions = stored.unionByName(changes)
+        if deletions is None:
+            return latest_per_key(versions, order)
+        deleted = _deleted_keys(table, marks)
+        remembered = upsert(deleted, deletions.select(*marks), order, batch, restated=restated)
+        nearby, _ = _reached(deleted, remembered, touched)
+        # First among the other columns, the mark makes a deletion win against its own time.
+        rivals = stack([nearby.read().withColumn("_deleted", F.lit(True)), versions])
+        return latest_per_key(rivals, order).where("_deleted IS NULL").select(*changes.columns)
+
+    return merge(table, touched, newest, batch, input_rows)
 
 
 def merge(
     table: Table,
-    changes: DataFrame,
-    affected: Callable[[DataFrame], DataFrame],
+    touched: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
     input_rows: int | None = None,
 ) -> Version:
-    """Fold changes into a table, rewriting only the files that they reach.
+    """Rewrite the buckets into which the ``touched`` rows fall; all others carry over unread.
 
-    ``affected`` filters stored rows down to those that the changes may alter; Spark reads just the
-    columns it uses. The files holding such rows are read in full, ``combine`` reduces their rows
-    together with the changes, and the result takes their place. All other files carry over, so
-    the write grows with the delivery and not with the table. Only file names leave the executors.
+    ``combine`` gets the stored rows of those buckets and returns all that they are to hold. Buckets
+    are ranges, so the write grows with the delivery and not with the table, and the version record
+    has one entry per bucket however many merges there have been. Only counts leave the executors.
     """
-    base = table.latest()
+    base, spec = table.resume(), table.spec
     if base.has_applied(batch):
         return base
-    if input_rows is None:
-        input_rows = changes.count()
-    stored = kept = table.snapshot(base)
-    if input_rows:
-        fold_rows = max(FOLD_ROWS, FOLD_RATIO * input_rows)
-        kept = replace(stored, segments=[s for s in stored.segments if s.rows > fold_rows])
-    if input_rows and kept.segments:
-        reached = affected(kept.read(with_files=True)).select(FILE).distinct()
-        kept = kept.without(row[FILE] for row in reached.collect())
-    merged = table.spec.arrange(combine(stored.read_missing_from(kept).unionByName(changes)))
-    return table.rewrite(base, WriteKind.MERGE, kept.segments, merged, batch, input_rows)
-
-
-def with_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys occur in the changes.
-
-    For integer keys, a few ranges that cover the first one are pushed into the scan, which skips
-    the row groups of long-settled rows, and keys counted to be few are broadcast. Otherwise Spark
-    shuffles the key columns of both sides.
-    """
-    wanted = changes.select(*keys).distinct()
-    if all(isinstance(field.dataType, IntegralType) for field in wanted.schema):
-        first = F.col(keys[0])
-        ranges = covering_ranges(changes, first)
-        stored = stored.where(first.isNull() | any_of(first.between(r.low, r.high) for r in ranges))
-        if sum(r.row_count for r in ranges) <= BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
-    return matching(stored, wanted, keys)
-
-
-def covering_ranges(rows: DataFrame, number: Column) -> list[Row]:
-    """A few ranges from ``low`` to ``high`` that hold all values, each with its ``row_count``.
-
-    Null values form a range of their own, with null bounds.
-    """
-    bounds = (F.min(number).alias("low"), F.max(number).alias("high"))
-    low, high = rows.agg(*bounds).first()
-    stretch = F.width_bucket(number, F.lit(low), F.lit(high), COVERING_RANGES)
-    stretches = rows.groupBy(number.isNull(), stretch)
-    return stretches.agg(*bounds, F.count("*").alias("row_count")).collect()
+    reached, arriving = _reached(table, base, touched)
+    stored = reached.read()
+    values = stack(rows.selectExpr(f"{_bucket_value(spec)} AS value") for rows in (stored, touched))
+    lows = _new_lows(base, arriving, values)
+    rows, outer = combine(stored), []
+    if len(lows) > 1:
+        rows, outer = rows.withColumn(BUCKET, range_number(_bucket_value(spec), lows[1:])), [BUCKET]
+    kind = WriteKind.MERGE if table.rebuilt_from is None else WriteKind.REBUILD
+    kept = table.snapshot(base).without(reached).segments
+    input_rows = sum(arriving.values()) if input_rows is None else input_rows
+    return table.rewrite(base, kind, kept, spec.arrange(rows, *outer), batch, input_rows, lows)
 
 
 def diff_versions(
@@ -136,11 +117,11 @@ def diff_versions(
     """The keys whose ``compared`` columns differ between two versions of a keyed table.
 
     Gives ``change_kind`` (insert, update or delete), ``changed_columns`` for updates, and the two
-    rows as the structs ``old`` and ``new``. Files that both versions share are not read.
+    rows as the structs ``old`` and ``new``. Buckets that both versions share are not read.
     """
     before, after = table.snapshot(old), table.snapshot(new)
-    gone = before.read_missing_from(after).select(*keys, F.struct(*compared).alias("old"))
-    arrived = after.read_missing_from(before).select(*keys, F.struct(*compared).alias("new"))
+    gone = before.without(after).read().select(*keys, F.struct(*compared).alias("old"))
+    arrived = after.without(before).read().select(*keys, F.struct(*compared).alias("new"))
     pairs = (
         gone.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*keys)
@@ -162,3 +143,45 @@ def diff_versions(
         "old",
         "new",
     )
+
+
+def _bucket_value(spec: TableSpec) -> str:
+    return spec.bucket_by or "0"
+
+
+def _lows(version: Version) -> list[int | None]:
+    """Where each bucket starts. The first takes nulls and all values below the second."""
+    return [None, *(segment.low for segment in version.segments[1:])]
+
+
+def _reached(table: Table, version: Version, rows: DataFrame) -> tuple[Snapshot, dict[int, int]]:
+    """The buckets into which the rows fall, and how many fall into each."""
+    cuts = _lows(version)[1:]
+    if None in cuts:
+        raise ValueError(f"{table.spec.name} has been appended to, so it cannot take merges")
+    bucket = range_number(_bucket_value(table.spec), cuts).alias(BUCKET)
+    counts = dict(rows.select(bucket).groupBy(BUCKET).count().collect())
+    reached = (segment for number, segment in enumerate(version.segments) if number in counts)
+    return table.snapshot(version).of(reached), counts
+
+
+def _new_lows(base: Version, arriving: Mapping[int, int], values: DataFrame) -> list[int | None]:
+    """The starts of the reached buckets, and quantiles of ``value`` to cut the overfull ones at."""
+    old, held = _lows(base), [segment.rows for segment in base.segments] or [0]
+    lows = {old[bucket] for bucket in arriving} or {None}
+    sizes = {bucket: held[bucket] + rows for bucket, rows in arriving.items()}
+    if overfull := {bucket: size for bucket, size in sizes.items() if size > 2 * BUCKET_ROWS}:
+        values = values.where(range_number("value", old[1:]).isin(*overfull))
+        parts = math.ceil(sum(overfull.values()) / BUCKET_ROWS)
+        shares = [part / parts for part in range(1, parts)]
+        cuts = values.agg(F.percentile_approx("value", shares, 10 * parts)).first()[0] or []
+        lows |= {cut for cut in cuts if bisect_right(old, cut, 1) - 1 in overfull}
+    return sorted(lows, key=lambda low: (low is not None, low))
+
+
+def _deleted_keys(table: Table, columns: Sequence[str]) -> Table:
+    """The newest deletion of each key. Only merges read it, so it waits for no commit."""
+    schema = StructType([table.spec.schema[name] for name in columns])
+    name, bucket_by = f"{table.spec.name}_deleted", table.spec.bucket_by
+    spec = TableSpec(name, schema, rebalance=True, bucket_by=bucket_by)
+    return replace(table, root=table.root / "deleted", spec=spec, commit=None)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 GENERATED_AS = "generated_as"
+OPTIONAL = "optional"
 
 # A clock time followed by a zone name or offset. Any other time is taken as UTC.
 _TIME_WITH_ZONE = r":[0-9.]+\s*[A-Za-z+-]"
@@ -32,6 +33,7 @@ class SchemaMismatch(ValueError):
     def __init__(self, column: str, problem: str):
         super().__init__(f"column {column} {problem}")
         self.column = column
+        self.problem = problem
 
 
 def generated_field(name: str, data_type: DataType, sql: str) -> StructField:
@@ -39,6 +41,11 @@ def generated_field(name: str, data_type: DataType, sql: str) -> StructField:
     return StructField(name, data_type, metadata={GENERATED_AS: sql})
 
 
+def optional_field(name: str, data_type: DataType) -> StructField:
+    """Declare a column that is null in rows which do not bring it."""
+    return StructField(name, data_type, metadata={OPTIONAL: True})
+
+
 def name_key(name: str) -> str:
     """The form in which names are compared: ``RideId``, ``RIDE_ID`` and ``ride id`` are one."""
     return name.lower().replace("_", "").replace(" ", "")
@@ -52,6 +59,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     cannot hold. Values are scanned only for columns that arrive in another type.
     """
     given = [field for field in schema if GENERATED_AS not in field.metadata]
+    for field in given:
+        if OPTIONAL in field.metadata and name_key(field.name) not in map(name_key, rows.columns):
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
     pairs = list(zip(_match_names(rows.schema, schema, given), given))
     _require_convertible(rows, pairs)
     if any((have.name, have.dataType) != (want.name, want.dataType) for have, want in pairs):

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.ranges import range_number
 from farelake.schemas import PICKUP_DATE_PARTS, ROUTE
 
 TOTALS = ("total_rides", "total_distance", "total_amount")
@@ -36,19 +37,31 @@ def by_date(trips: DataFrame) -> DataFrame:
     return summarise(trips, *PICKUP_DATE_PARTS)
 
 
-def by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The summary per pickup zone name and borough.
+def by_zone(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The summary per pickup zone name and borough, from the ``totals`` per pickup location.
 
     A ride counts once for every zone row with its pickup location: without one it vanishes, and a
-    repeated id multiplies it. Rides are added up per location first, so the join sees one row for
-    the busiest location just as for the quietest.
+    repeated id multiplies it. The join sees one row for the busiest location just as for the
+    quietest.
     """
-    return (
-        summarise(trips, "pickup_location_id")
-        .join(zones, F.col("pickup_location_id") == F.col("location_id"))
-        .groupBy("zone_name", "borough")
-        .agg(*summed_totals())
-    )
+    matched = totals.join(zones, F.col("pickup_location_id") == F.col("location_id"))
+    return matched.groupBy("zone_name", "borough").agg(*summed_totals())
+
+
+def by_zone_as_of(trips: DataFrame, zones: DataFrame, editions: DataFrame) -> DataFrame:
+    """The zone summary per edition, with each ride under the one in force at its pickup time.
+
+    ``editions`` gives every ``valid_from``, since even an edition without a usable row in ``zones``
+    replaces the one before it. There are only a few, so a ride finds its own by binary search, and
+    rides are added up before the one equality join. Those without a time or edition vanish.
+    """
+    starts = editions.select(F.unix_micros("valid_from")).dropna().distinct().collect()
+    cuts = sorted(start for (start,) in starts)
+    dated = trips.withColumn("edition", range_number("unix_micros(pickup_time)", cuts))
+    totals = summarise(dated, "edition", F.col("pickup_location_id").alias("location_id"))
+    zones = zones.withColumn("edition", range_number("unix_micros(valid_from)", cuts))
+    matched = totals.join(zones.where(F.col("edition") > 0), ["edition", "location_id"])
+    return matched.groupBy("valid_from", "zone_name", "borough").agg(*summed_totals())
 
 
 def restatement(before: DataFrame, after: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -2,66 +2,112 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+
 from farelake.plans.datasets import Mode, Pipeline, Stored
-from farelake.plans.update import Update
+from farelake.plans.update import Update, pause_before_retry
 from farelake.storage.lake import Lake
-from farelake.storage.table import Table
+from farelake.storage.versions import Batch
 from farelake.streaming.runner import TableStream
 
+_log = logging.getLogger(__name__)
+
 
 class ContinuousUpdate:
     """Keeps a pipeline's datasets fresh until it is stopped; use it in a ``with`` block.
 
-    It catches up with one ordinary update, then leaves a stream running for each incremental table
-    and republishes the complete datasets that read it after every batch. Triggered and continuous
-    runs share their checkpoints, so either can take over from the other.
+    It catches up with one update, then leaves a stream running for each incremental table. Every
+    batch is an update of its own, published together with the summaries, which follow by
+    differences. A stream that fails is started again from its recorded progress, up to ``retries``
+    times in a row. Triggered and continuous runs share their checkpoints, so either can take over
+    from the other.
     """
 
-    def __init__(self, pipeline: Pipeline, lake: Lake, interval: str):
-        self._pipeline = pipeline
-        self._lake = lake
-        self._interval = interval
-        self._streams: list[TableStream] = []
-        self._publishing = threading.Lock()
+    def __init__(self, pipeline: Pipeline, lake: Lake, interval: str, retries: int = 0):
+        self._new_update = partial(Update, pipeline, lake, by_differences=True)
+        self._tables = {
+            dataset.name: lake.table(dataset.spec)
+            for dataset in pipeline
+            if isinstance(dataset, Stored) and dataset.mode is Mode.INCREMENTAL
+        }
+        self._in_session = inheritable_thread_target(lake.spark)
+        self._interval, self._retries = interval, retries
+        self._pool = ThreadPoolExecutor(max(1, len(self._tables)))
+        self._keepers: dict[str, Future] = {}
+        self._streams: dict[str, TableStream] = {}
+        self._failures: Counter[str] = Counter()
+        self._starting, self._stopped = threading.Lock(), threading.Event()
 
     def __enter__(self) -> ContinuousUpdate:
-        update = Update(self._pipeline, self._lake).run()
-        try:
-            for dataset in self._pipeline:
-                if isinstance(dataset, Stored) and dataset.mode is Mode.INCREMENTAL:
-                    table = self._lake.table(dataset.spec)
-                    publish = partial(self._publish_dependents, table)
-                    stream = update.start_stream(dataset, table, self._interval, publish)
-                    self._streams.append(stream)
-        except BaseException:
-            self.stop()
-            raise
+        self._new_update(retries=self._retries).run()
+        for name in self._tables:
+            self._keepers[name] = self._pool.submit(self._in_session(self._keep_running), name)
         return self
 
     def __exit__(self, *exception: object) -> None:
         self.stop()
 
     def catch_up(self) -> None:
-        """Block until all that has landed by now has reached the last dataset."""
-        for stream in self._streams:
-            stream.catch_up()
+        """Block until all that has landed by now has reached the last dataset, or one gives up."""
+        for name, keeper in self._keepers.items():
+            while not self._has_caught_up(name):
+                if keeper.done() or self._stopped.wait(0.05):
+                    return keeper.result()
 
     def wait(self, stop_requested: threading.Event) -> None:
-        """Block until the event is set or a stream ends; a stream's failure is raised."""
-        while not stop_requested.wait(1):
-            if any(stream.wait(0.01) for stream in self._streams):
-                return
+        """Block until the event is set or a stream gives up, whose last error is then raised."""
+        while not stop_requested.wait(0.2):
+            for keeper in self._keepers.values():
+                if keeper.done():
+                    return keeper.result()
 
     def stop(self) -> None:
         """Finish the batches in hand and stop, ready to resume."""
-        for stream in self._streams:
+        with self._starting:
+            self._stopped.set()
+        for stream in self._streams.values():
             stream.stop()
+        self._pool.shutdown()
 
-    def _publish_dependents(self, table: Table) -> None:
-        with self._publishing:
-            self._lake.name_table(table)
-            dependents = self._pipeline.dependents(table.spec.name, Mode.COMPLETE)
-            Update(self._pipeline, self._lake).run(only=dependents)
+    def _keep_running(self, name: str) -> None:
+        while True:
+            update = self._new_update()
+            try:
+                with self._starting:
+                    if self._stopped.is_set():
+                        return
+                    self._streams[name] = update.flow(name).start(
+                        self._tables[name], partial(self._take, name), self._interval
+                    )
+                self._streams[name].wait()
+                return
+            except Exception as error:
+                self._failures[name] += 1
+                pause = pause_before_retry(error, self._failures[name], self._retries)
+                outcome = "stopped" if pause is None else "restarted"
+                update.log_outcome(name, 0, outcome, error=error)
+                if pause is None:
+                    raise
+            self._stopped.wait(pause)
+
+    def _take(self, name: str, rows: DataFrame, batch: Batch) -> None:
+        update = self._new_update()
+        update.change(name, lambda table: update.flow(name).apply(table, rows, batch))
+        self._failures[name] = 0
+
+    def _has_caught_up(self, name: str) -> bool:
+        if name not in self._streams:
+            return False
+        try:
+            self._streams[name].catch_up()
+        except Exception as error:
+            _log.debug("waiting for %s to be started again after: %s", name, error)
+            return False
+        return True

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from datetime import datetime
 from enum import StrEnum
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelake.operators.changes import ChangeOrder
 from farelake.operators.expectations import Rule
-from farelake.storage.table import Table, TableSpec, WriteKind
+from farelake.storage.table import Table
+from farelake.storage.versions import TableSpec, WriteKind
 
 
 class Mode(StrEnum):
@@ -30,20 +32,21 @@ class PipelineError(ValueError):
 class Source:
     """Data from outside the pipeline: ``read`` gives all its rows, ``stream`` the new ones.
 
-    For a stream of whole files, ``open_batch`` gives the rows of a micro-batch while it is entered.
+    For a stream of whole files, ``open_files`` gives the rows of a micro-batch, from the files, the
+    columns of the table that they go to, and the time of the run.
     """
 
     name: str
     read: Callable[[SparkSession], DataFrame] | None = None
-    stream: Callable[[SparkSession], DataFrame] | None = None
-    open_batch: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
+    stream: Callable[[SparkSession], DataFrame | Table] | None = None
+    open_files: Callable[[DataFrame, StructType, datetime], DataFrame] | None = None
 
     inputs = ()
 
     @classmethod
     def of_table(cls, table: Table, mode: Mode) -> Source:
         """A published table that another job overwrites or, if incremental, appends to."""
-        stream = (lambda spark: table.read_stream()) if mode is Mode.INCREMENTAL else None
+        stream = (lambda spark: table) if mode is Mode.INCREMENTAL else None
         return cls(table.spec.name, lambda spark: table.read(), stream)
 
     @property
@@ -51,11 +54,6 @@ class Source:
         """Incremental if new rows can be told from old ones."""
         return Mode.INCREMENTAL if self.stream else Mode.COMPLETE
 
-    @property
-    def streams_files(self) -> bool:
-        """Whether the stream holds files that have yet to be opened, rather than rows."""
-        return self.open_batch is not nullcontext
-
 
 @dataclass(frozen=True)
 class View:
@@ -85,6 +83,9 @@ class Stored:
 
     A complete table is replaced by each update. An incremental one gets ``query`` applied to the
     new rows of its one input, and appends them or, given ``upsert_by``, merges them by key.
+
+    A summary with ``totals_by`` gets its first input as the totals of rides per group of those
+    columns, which an update can also keep by differences.
     """
 
     spec: TableSpec
@@ -93,6 +94,7 @@ class Stored:
     query: Callable[..., DataFrame] = unchanged
     rules: tuple[Rule, ...] = ()
     upsert_by: ChangeOrder | None = None
+    totals_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -151,6 +153,14 @@ class Pipeline:
                 reached.add(dataset.name)
         return reached - {name}
 
+    def linked(self, names: Iterable[str]) -> list[set[str]]:
+        """The named datasets in groups, such that none reads a dataset of another group."""
+        groups: list[set[str]] = []
+        for name in sorted(names, key=self._order.index):
+            read = [group for group in groups if group.intersection(self[name].inputs)]
+            groups = [*(group for group in groups if group not in read), {name}.union(*read)]
+        return groups
+
     def replacing(self, *datasets: Dataset) -> Pipeline:
         """A copy in which these declarations take the place of those with the same names."""
         return Pipeline((self._by_name | {dataset.name: dataset for dataset in datasets}).values())
@@ -174,7 +184,7 @@ def _check_modes(dataset: Dataset, inputs: list[Dataset]) -> None:
             )
         if isinstance(dataset, View) and isinstance(source, View):
             raise PipelineError(f"{dataset.name} must read a table or a source, not a view")
-        if isinstance(dataset, View) and isinstance(source, Source) and source.streams_files:
+        if isinstance(dataset, View) and isinstance(source, Source) and source.open_files:
             raise PipelineError(f"{dataset.name} can read {source.name} only once it is stored")
         if isinstance(dataset, Stored) and dataset.spec.schema is None:
             raise PipelineError(f"{dataset.name} is incremental, so it needs a declared schema")

@@ -7,13 +7,20 @@ from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructType
 
 from farelake.operators.expectations import RuleViolation, fail_rules, passing, violations
 from farelake.operators.joins import not_matching
-from farelake.plans.datasets import Stored, View
+from farelake.plans.datasets import Mode, Stored, View
 from farelake.plans.logs import log_rule_counts
 from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, TableSpec
+from farelake.storage.versions import Batch, TableSpec
+
+WITHDRAWN_FILES = TableSpec(
+    "withdrawn_files",
+    StructType().add("file_name", StringType()),
+    comment="The source files that were taken back, whose rows no stream lets in again",
+)
 
 
 class Withdrawal(Enum):
@@ -36,6 +43,15 @@ def withdrawn_table(dataset: str) -> str:
     return f"{dataset}_withdrawn"
 
 
+def without_withdrawn_files(lake: Lake, rows: DataFrame) -> DataFrame:
+    """The rows, less those whose ``file_name`` is among the :data:`WITHDRAWN_FILES`."""
+    withdrawn = lake.table(WITHDRAWN_FILES)
+    files = withdrawn.head()
+    if not files.segments or "file_name" not in rows.columns:
+        return rows
+    return not_matching(rows, withdrawn.read(files), ["file_name"])
+
+
 @dataclass(frozen=True)
 class Gate:
     """Applies the rules of datasets for one run, and logs their counts.
@@ -56,7 +72,7 @@ class Gate:
         """
         if not dataset.rules:
             return Checked(rows)
-        if batch is not None and self.withdrawal is not Withdrawal.NONE:
+        if dataset.mode is Mode.INCREMENTAL and self.withdrawal is not Withdrawal.NONE:
             rows = self._withdraw(dataset, rows, batch)
         counts = log_rule_counts(self.lake, self.run_id, dataset.name, rows, dataset.rules, batch)
         if counts.fatal:
@@ -64,7 +80,7 @@ class Gate:
             raise RuleViolation(self.run_id, dataset.name, rule, counts.violated[rule])
         return Checked(passing(rows, dataset.rules), counts.kept)
 
-    def _withdraw(self, dataset: View | Stored, rows: DataFrame, batch: Batch) -> DataFrame:
+    def _withdraw(self, dataset: View | Stored, rows: DataFrame, batch: Batch | None) -> DataFrame:
         rules = fail_rules(dataset.rules)
         sound, offending = passing(rows, rules), violations(rows, rules)
         quarantine = self.lake.table(TableSpec(withdrawn_table(dataset.name), rebalance=True))

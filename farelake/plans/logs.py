@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 
 from farelake.operators.expectations import Rule, RuleCounts, count_violations
 from farelake.storage.lake import Journal, Lake
-from farelake.storage.table import Batch
+from farelake.storage.versions import Batch
 
 
 def quality_log(lake: Lake) -> Journal:
-    """Passes and violations per run, dataset, micro-batch and rule."""
+    """Passes and violations per run, dataset, micro-batch and rule, with the gate's verdict."""
     return lake.journal(
         "quality",
         "run_id string, dataset_name string, batch_number bigint, rule_name string, "
-        "rule_action string, passed bigint, violated bigint",
+        "rule_action string, passed bigint, violated bigint, verdict string",
     )
 
 
 def update_log(lake: Lake) -> Journal:
-    """What became of each dataset in each run, failed runs included."""
+    """What became of each dataset in each run, with every failed attempt."""
     return lake.journal(
         "updates",
         "run_id string, dataset_name string, run_order int, outcome string, error string, "
@@ -42,6 +42,7 @@ def log_rule_counts(
     A micro-batch that is repeated is logged once, or a second time if only then it passes.
     """
     counts = count_violations(rows, rules)
+    verdict = "refused" if counts.fatal else "accepted"
     entries = (
         {
             "run_id": run_id,
@@ -51,9 +52,9 @@ def log_rule_counts(
             "rule_action": rule.action,
             "passed": counts.rows - violated,
             "violated": violated,
+            "verdict": verdict,
         }
         for rule, violated in counts.violated.items()
     )
-    verdict = "refused" if counts.fatal else "accepted"
     quality_log(lake).record(f"{dataset}-{batch or run_id}-{verdict}", entries)
     return counts

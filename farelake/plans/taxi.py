@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from farelake import schemas
 from farelake.operators import summaries
 from farelake.plans.datasets import Mode, Pipeline, Source, Stored, View
-from farelake.rides import RIDE_VERSIONS, TRIP_RULES, ZONE_RULES
-from farelake.sources.csv_files import open_batch, read_as_archive, stream_csv_files
+from farelake.rides import RIDE_VERSIONS, RIDE_VERSIONS_AND_VOIDS, TRIP_RULES, ZONE_RULES
+from farelake.sources.csv_files import read_landed_texts, read_rows, stream_csv_files
 from farelake.sources.landing import Landing
 from farelake.sources.parquet_files import read_with_provenance
-from farelake.storage.table import TableSpec
+from farelake.storage.versions import TableSpec
 
 RIDE_COLUMNS = (*schemas.RIDE_KEY, *schemas.RIDE_FACTS)
 PICKUP_DATE_COLUMNS = tuple(f"{sql} AS {name}" for name, sql in schemas.PICKUP_DATE_PARTS.items())
@@ -100,13 +101,14 @@ VIEW_INCREMENTAL = View(
     rules=TRIP_RULES,
 )
 
-# Ride ids grow with time, so files clustered by them keep settled rides out of later merges.
+# Ride ids grow with time, so buckets of them keep settled rides out of later merges.
 SILVER_INCREMENTAL = Stored(
     TableSpec(
         "silver_incremental",
         schemas.INCREMENTAL_SILVER_TRIP,
         partition_by="pickup_location_id",
-        cluster_by="ride_id",
+        rebalance=True,
+        bucket_by="ride_id",
     ),
     Mode.INCREMENTAL,
     inputs=("view_incremental",),
@@ -114,7 +116,10 @@ SILVER_INCREMENTAL = Stored(
 )
 
 GOLD_BY_DATE_CURRENT = Stored(
-    TableSpec("gold_by_date_current"), Mode.COMPLETE, ("silver_incremental",), summaries.by_date
+    TableSpec("gold_by_date_current"),
+    Mode.COMPLETE,
+    inputs=("silver_incremental",),
+    totals_by=tuple(schemas.PICKUP_DATE_PARTS),
 )
 
 GOLD_BY_ZONE = Stored(
@@ -122,24 +127,55 @@ GOLD_BY_ZONE = Stored(
     Mode.COMPLETE,
     inputs=("silver_incremental", "zones_silver"),
     query=summaries.by_zone,
+    totals_by=("pickup_location_id",),
 )
 
+# The datasets from here on are optional. A deployment declares those that it wants.
+
+SILVER_WITH_VOIDS = replace(SILVER_INCREMENTAL, upsert_by=RIDE_VERSIONS_AND_VOIDS)
+
+GOLD_BY_LOCATION_CURRENT = Stored(
+    TableSpec("gold_by_location_current"),
+    Mode.COMPLETE,
+    inputs=("silver_incremental",),
+    totals_by=schemas.ROUTE,
+)
+
+ZONE_HISTORY = (
+    Stored(
+        TableSpec("zone_editions_bronze", comment="Every edition of the zone list, as delivered"),
+        Mode.COMPLETE,
+        inputs=("taxi_zone_editions",),
+    ),
+    View("zone_editions_silver", Mode.COMPLETE, "zone_editions_bronze", rules=ZONE_RULES),
+    Stored(
+        TableSpec("gold_by_zone_as_of"),
+        Mode.COMPLETE,
+        inputs=("silver_incremental", "zone_editions_silver", "zone_editions_bronze"),
+        query=summaries.by_zone_as_of,
+    ),
+)
+
+
+def parquet_trips(landing: Landing) -> Source:
+    """The landed Parquet trips, bound to the trip columns."""
+    read = partial(read_with_provenance, path=landing.parquet_trips, schema=schemas.TRIP)
+    return Source("taxi_trips", read)
+
 
 def taxi_pipeline(landing: Landing) -> Pipeline:
     """All eleven datasets, fed from a landing folder."""
     return Pipeline(
         [
-            Source(
-                "taxi_trips",
-                read=partial(read_with_provenance, path=landing.parquet_trips, schema=schemas.TRIP),
-            ),
-            Source("taxi_zones", read=lambda spark: spark.read.parquet(landing.zones)),
+            parquet_trips(landing),
             Source(
                 "trip_csv_files",
-                stream=partial(stream_csv_files, folder=landing.csv_trips),
-                open_batch=partial(open_batch, schema=schemas.TRIP),
+                stream=partial(stream_csv_files, landing=landing),
+                open_files=partial(read_rows, landing=landing),
             ),
-            Source("trip_csv_texts", read=partial(read_as_archive, folder=landing.csv_trips)),
+            Source("trip_csv_texts", partial(read_landed_texts, landing=landing)),
+            Source("taxi_zones", lambda spark: spark.read.parquet(landing.zones)),
+            Source("taxi_zone_editions", lambda spark: spark.read.parquet(landing.zone_editions)),
             BRONZE_COMPLETE,
             SILVER_COMPLETE,
             GOLD_BY_LOCATION,

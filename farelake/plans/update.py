@@ -5,34 +5,56 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import nullcontext
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from farelake.operators.changes import upsert
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation, passing, passing_sql
-from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View, unchanged
-from farelake.plans.gate import Checked, Gate, Withdrawal
+from farelake.operators.summaries import summarise
+from farelake.plans.datasets import Mode, Pipeline, Source, Stored, View
+from farelake.plans.flow import Flow
+from farelake.plans.gate import Gate, Withdrawal
 from farelake.plans.logs import update_log
-from farelake.storage.lake import Lake, new_run_id
-from farelake.storage.table import Batch, Table, TableNotPublished
-from farelake.streaming.runner import CheckpointLost, TableStream
+from farelake.storage.lake import Lake, TableMoved, new_run_id
+from farelake.storage.table import Table, TableNotPublished
+from farelake.storage.versions import WriteKind
+from farelake.streaming.runner import CheckpointLost
+from farelake.streaming.running_totals import running_totals
 
 _log = logging.getLogger(__name__)
 
+# The wait before the first retry, in seconds. It doubles with each further one, up to the limit.
+RETRY_PAUSE, LONGEST_PAUSE = 0.25, 60.0
+
 # Failures that another try would only repeat.
-_LASTING_FAULTS = (RuleViolation, SchemaMismatch, TableNotPublished, CheckpointLost)
+LASTING_FAULTS = (RuleViolation, SchemaMismatch, TableMoved, TableNotPublished, CheckpointLost)
+
+Work = Callable[[Table], object]
+
+
+def pause_before_retry(error: Exception, failures: int, retries: int) -> float | None:
+    """How long to wait after so many ``failures`` in a row, or None if it is time to give up."""
+    if failures > retries or isinstance(error, LASTING_FAULTS):
+        return None
+    return min(RETRY_PAUSE * 2 ** min(failures - 1, 30), LONGEST_PAUSE)
 
 
 class Update:
     """One run of a pipeline against a lake.
 
+    Tables that are linked by what they read are published together, by one commit, or not at all.
+    Only appended tables are published batch by batch, since the streams below them read nothing
+    that is unpublished.
+
     ``retries`` is how often a dataset is tried again after a failure that is not the data's fault.
-    ``withdrawal`` is the way out of a stream that a fail rule has halted; see :class:`Gate`.
+    ``withdrawal`` is the way out of a stream that a fail rule has halted; see :class:`Gate`. With
+    ``by_differences``, summaries follow the changes of their input instead of reading all of it.
     """
 
     def __init__(
@@ -41,57 +63,64 @@ class Update:
         lake: Lake,
         retries: int = 0,
         withdrawal: Withdrawal = Withdrawal.NONE,
+        by_differences: bool = False,
     ):
         self.pipeline = pipeline
         self.lake = lake
         self.run_id = new_run_id()
+        self.started_at = datetime.now(UTC)
         self._retries = retries
+        self._by_differences = by_differences
         self._gate = Gate(lake, self.run_id, withdrawal)
+        self._commits: dict[str, str] = {}
         self._pinned: dict[str, DataFrame] = {}
         self._pinning = threading.RLock()
 
-    def run(self, only: Collection[str] | None = None) -> Update:
+    def run(
+        self, only: Collection[str] | None = None, instead: Mapping[str, Work] | None = None
+    ) -> Update:
         """Update all datasets, or ``only`` the named ones, each as soon as its inputs are done.
 
-        Whatever depends on a failed dataset is skipped and keeps its last version; other branches
-        go on. Every outcome is logged, and then the first failure is raised.
+        ``instead`` gives other work for some tables than their usual refresh. Whatever depends on
+        a failed dataset is skipped, and all that is linked to it is withheld; other branches go on.
+        Every outcome is logged, and then the first failure is raised.
         """
         steps = [
             dataset
             for dataset in self.pipeline
             if not isinstance(dataset, Source) and (only is None or dataset.name in only)
         ]
+        held = [d.name for d in steps if isinstance(d, View) or d.write_kind != WriteKind.APPEND]
+        groups = self.pipeline.linked(held)
+        self._commits = {name: f"{self.run_id}-{min(names)}" for names in groups for name in names}
+
         started: dict[str, Future] = {}
         with ThreadPoolExecutor(max(1, len(steps))) as pool:
             for order, dataset in enumerate(steps, start=1):
                 inputs = [started[name] for name in dataset.inputs if name in started]
+                work = partial(self._refresh, dataset, (instead or {}).get(dataset.name))
                 step = inheritable_thread_target(self.lake.spark)(self._step)
-                started[dataset.name] = pool.submit(step, dataset, order, inputs)
-        for outcome in started.values():
-            outcome.result()
+                started[dataset.name] = pool.submit(step, dataset.name, order, work, inputs)
+        self._publish(started)
+        for step in started.values():
+            step.result()
         return self
 
-    def rebuild(self, name: str, prepare: Callable[[Table], object] = lambda draft: None) -> Update:
-        """Refill a keyed table from all of its input, as after a rule change, and its dependents.
+    def change(self, name: str, work: Work) -> Update:
+        """Let ``work`` write one table, and publish it together with the summaries of it."""
+        return self.run({name} | self.pipeline.dependents(name, Mode.COMPLETE), {name: work})
 
-        The rows are streamed into a draft with a checkpoint of its own, which ``prepare`` may load
-        first. Readers keep the old table until rows and progress are swapped together, and later
-        runs go on from there.
-        """
-        dataset = self.pipeline[name]
-        if not (isinstance(dataset, Stored) and dataset.upsert_by):
-            raise PipelineError(f"{name} is not a keyed incremental table")
-        table = self.lake.table(dataset.spec)
+    def joining(self, name: str, table: Table) -> Table:
+        """Another table, for the work on ``name`` to write as part of the same commit."""
+        return self.lake.table(table.spec, self._commits[name])
 
-        def refill() -> None:
-            draft = table.draft()
-            prepare(draft)
-            self.start_stream(dataset, draft).wait()
-            table.adopt(draft)
-            self.lake.name_table(table)
-
-        self._attempt(name, 0, refill)
-        return self.run(only=self.pipeline.dependents(name))
+    def flow(self, name: str) -> Flow:
+        """The way into an incremental dataset, with this run's gate."""
+        dataset = self.pipeline[name]
+        source = self.pipeline[dataset.inputs[0]]
+        if isinstance(source, View):
+            return Flow(dataset, source, self.pipeline[source.source], self._gate, self.started_at)
+        return Flow(dataset, None, source, self._gate, self.started_at)
 
     def read(self, name: str) -> DataFrame:
         """A dataset's rows. All readers in one update get the same version of it."""
@@ -102,107 +131,104 @@ class Update:
                         rows = read(self.lake.spark)
                     case View(source=source, columns=columns, rules=rules):
                         rows = passing(self.read(source).selectExpr(*columns), rules)
+                    case Stored() if name in self._commits:
+                        rows = self._table(name).read()
                     case Stored():
                         rows = self.lake.read(name)
                 self._pinned[name] = rows
             return self._pinned[name]
 
-    def start_stream(
-        self,
-        dataset: Stored,
-        table: Table,
-        interval: str | None = None,
-        after_batch: Callable[[], object] = lambda: None,
-    ) -> TableStream:
-        """Start moving the new rows of an incremental dataset's input into ``table``."""
-        source = self.pipeline[dataset.inputs[0]]
-        view = source if isinstance(source, View) else None
-        open_batch = source.open_batch if isinstance(source, Source) else nullcontext
-
-        def apply(arrivals: DataFrame, batch: Batch) -> None:
-            if not table.latest().has_applied(batch):
-                with open_batch(arrivals) as rows:
-                    self._apply_batch(dataset, view, table, rows, batch)
-            after_batch()
-
-        return TableStream(self._stream(source.name), table, apply, interval)
-
-    def _step(self, dataset: View | Stored, order: int, inputs: Sequence[Future]) -> None:
-        for earlier in inputs:
-            if error := earlier.exception():
-                self._log_outcome(dataset.name, order, "skipped")
-                raise error
-        refresh = self._refresh_view if isinstance(dataset, View) else self._refresh_table
-        self._attempt(dataset.name, order, lambda: refresh(dataset))
-
-    def _attempt(self, name: str, order: int, work: Callable[[], None]) -> None:
-        began = time.monotonic()
-        for retries_left in range(self._retries, -1, -1):
-            try:
-                work()
-                break
-            except Exception as error:
-                if not retries_left or isinstance(error, _LASTING_FAULTS):
-                    self._log_outcome(name, order, "failed", began, error)
-                    raise
-                _log.warning("%s failed and is tried again: %s", name, error)
-        self._log_outcome(name, order, "updated", began)
-
-    def _refresh_view(self, view: View) -> None:
-        """Check and name a view. An incremental one is checked batch by batch by its readers."""
-        if view.mode is Mode.COMPLETE:
-            self._gate.check(view, self.read(view.source).selectExpr(*view.columns))
-        if self.lake.database and not isinstance(self.pipeline[view.source], Source):
-            selected = f"SELECT {', '.join(view.columns)} FROM {self.lake.database}.{view.source}"
-            query = f"SELECT * FROM ({selected}) WHERE {passing_sql(view.rules)}"
-            self.lake.name_view(view.name, query, view.comment)
-
-    def _refresh_table(self, dataset: Stored) -> None:
-        table = self.lake.table(dataset.spec)
-        if dataset.mode is Mode.INCREMENTAL:
-            self.start_stream(dataset, table).wait()
-        else:
-            rows = dataset.query(*(self.read(name) for name in dataset.inputs))
-            table.overwrite(self._gate.check(dataset, rows).rows)
-        self.lake.name_table(table)
-
-    def _stream(self, name: str) -> DataFrame:
-        """A dataset's new rows. A view narrows them here, where it still prunes the scan."""
-        match self.pipeline[name]:
-            case Source(stream=stream):
-                return stream(self.lake.spark)
-            case View(source=source, columns=columns):
-                return self._stream(source).selectExpr(*columns)
-            case Stored(spec=spec):
-                return self.lake.table(spec).read_stream()
-
-    def _apply_batch(
-        self, dataset: Stored, view: View | None, table: Table, rows: DataFrame, batch: Batch
-    ) -> None:
-        logged_as = Batch(f"{dataset.name}-{batch.writer}", batch.number)
-        passed = self._gate.check(view, rows, logged_as) if view else Checked(rows)
-        if dataset.query is not unchanged or dataset.rules:
-            passed = self._gate.check(dataset, dataset.query(passed.rows), logged_as)
-        if dataset.upsert_by:
-            upsert(table, passed.rows, dataset.upsert_by, batch, passed.row_count)
-        else:
-            table.append(passed.rows, batch)
-
-    def _log_outcome(
+    def log_outcome(
         self,
         name: str,
         order: int,
         outcome: str,
-        began: float | None = None,
+        seconds: float | None = None,
         error: Exception | None = None,
     ) -> None:
-        _log.info("%s %s in run %s", name, outcome, self.run_id)
+        """Add a line to the update log. If storage is down, that must not end the retries."""
+        _log.info("%s %s in run %s%s", name, outcome, self.run_id, f": {error}" if error else "")
         entry = {
             "run_id": self.run_id,
             "dataset_name": name,
             "run_order": order,
             "outcome": outcome,
             "error": error and str(error),
-            "seconds": began and time.monotonic() - began,
+            "seconds": seconds,
         }
-        update_log(self.lake).record(f"{self.run_id}-{name}", [entry])
+        try:
+            update_log(self.lake).record(f"{self.run_id}-{name}-{uuid.uuid4().hex[:8]}", [entry])
+        except Exception:
+            _log.exception("the outcome of %s could not be stored", name)
+
+    def _table(self, name: str) -> Table:
+        return self.lake.table(self.pipeline[name].spec, self._commits.get(name))
+
+    def _step(
+        self, name: str, order: int, work: Callable[[], None], inputs: Sequence[Future] = ()
+    ) -> float:
+        """Do the work once the inputs are there, with retries; returns the seconds that it took."""
+        for earlier in inputs:
+            if error := earlier.exception():
+                self.log_outcome(name, order, "skipped")
+                raise error
+        began, failures = time.monotonic(), 0
+        while True:
+            try:
+                work()
+                return time.monotonic() - began
+            except Exception as error:
+                failures += 1
+                pause = pause_before_retry(error, failures, self._retries)
+                outcome = "failed" if pause is None else "retried"
+                self.log_outcome(name, order, outcome, time.monotonic() - began, error)
+                if pause is None:
+                    raise
+            time.sleep(pause)
+
+    def _refresh(self, dataset: View | Stored, instead: Work | None) -> None:
+        if isinstance(dataset, View):
+            # An incremental view is checked batch by batch by its readers.
+            if dataset.mode is Mode.COMPLETE:
+                self._gate.check(dataset, self.read(dataset.source).selectExpr(*dataset.columns))
+            return
+        table = self._table(dataset.name)
+        if instead:
+            instead(table)
+        elif dataset.mode is Mode.INCREMENTAL:
+            flow = self.flow(dataset.name)
+            flow.start(table, partial(flow.apply, table)).wait()
+            table.resume()
+        else:
+            first, *others = dataset.inputs
+            rows = dataset.query(self._first_input(dataset, first), *map(self.read, others))
+            table.overwrite(self._gate.check(dataset, rows).rows)
+
+    def _first_input(self, dataset: Stored, name: str) -> DataFrame:
+        if not dataset.totals_by:
+            return self.read(name)
+        if self._by_differences:
+            return running_totals(self.lake, dataset.name, self._table(name), dataset.totals_by)
+        return summarise(self.read(name), *dataset.totals_by)
+
+    def _publish(self, steps: Mapping[str, Future]) -> None:
+        """Commit each group in which nothing has failed, then name and log its datasets."""
+        spoilt = {commit for name, commit in self._commits.items() if steps[name].exception()}
+        for order, (name, step) in enumerate(steps.items(), start=1):
+            if step.exception():
+                continue
+            is_withheld = self._commits.get(name) in spoilt
+            if not is_withheld:
+                self._step(name, order, partial(self._release, self.pipeline[name]))
+            self.log_outcome(name, order, "withheld" if is_withheld else "updated", step.result())
+
+    def _release(self, dataset: View | Stored) -> None:
+        if dataset.name in self._commits:
+            self.lake.commit(self._commits[dataset.name])
+        if isinstance(dataset, Stored):
+            self.lake.name_table(self._table(dataset.name))
+        elif self.lake.database and not isinstance(self.pipeline[dataset.source], Source):
+            source = f"{self.lake.database}.{dataset.source}"
+            selected = f"SELECT {', '.join(dataset.columns)} FROM {source}"
+            query = f"SELECT * FROM ({selected}) WHERE {passing_sql(dataset.rules)}"
+            self.lake.name_view(dataset.name, query, dataset.comment)

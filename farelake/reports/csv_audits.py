@@ -1,10 +1,13 @@
 """Strict looks at landed or archived CSV files, whose ingest forgives everything.
 
-Each takes rows of ``file_name`` and ``csv_text`` and splits them just as the ingest does.
+Each takes rows of ``file_name`` and ``csv_text``, whole archived files or the blocks of landed ones,
+and splits them just as the ingest does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -12,22 +15,27 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from farelake.functions.csv_cells import (
     DECIMAL_NUMBER,
     DIGITS,
+    PLAIN,
+    Dialect,
     is_blank,
     is_unconvertible,
     parse_cell,
 )
+from farelake.functions.values import any_of
 from farelake.schemas import TRIP
 from farelake.session import materialised
-from farelake.sources.csv_files import archive_lines, column_positions, declared_cells
+from farelake.sources.csv_files import column_positions, declared_cells, has_data_line, split_lines
 
 # The types that a cell can fit, narrowest first, each as one bit. What fits none is a string.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def validate_files(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
+def validate_files(
+    texts: DataFrame, dialect: Dialect = PLAIN, schema: StructType = TRIP
+) -> DataFrame:
     """Per file: missing and extra columns, ragged lines and bad cells; ``accepted`` if none."""
-    lines = archive_lines(
-        archive, positions=column_positions(F.col("header"), schema), width=F.size("header")
+    lines = split_lines(
+        texts, dialect, positions=column_positions(F.col("header"), schema), width=F.size("header")
     )
     matched = F.size(F.array_remove("positions", 0))
     cells = lines.select(
@@ -37,7 +45,7 @@ def validate_files(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
         (F.array_size("cells") != F.col("width")).alias("is_ragged"),
         *declared_cells(schema),
     )
-    bad_cells = sum(_is_bad(field).cast("int") for field in _typed_fields(schema))
+    bad_cells = sum(_is_bad(field, dialect).cast("int") for field in _typed_fields(schema))
     faults = ("missing_columns", "extra_columns", "ragged_lines", "bad_cells")
     return (
         cells.groupBy("file_name")
@@ -52,12 +60,14 @@ def validate_files(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
     )
 
 
-def rescue_bad_cells(archive: DataFrame, schema: StructType = TRIP) -> DataFrame:
+def rescue_bad_cells(
+    texts: DataFrame, dialect: Dialect = PLAIN, schema: StructType = TRIP
+) -> DataFrame:
     """The raw text of every cell that typing turns into null, with its file, line and column."""
-    lines = archive_lines(archive, positions=column_positions(F.col("header"), schema))
+    lines = split_lines(texts, dialect, positions=column_positions(F.col("header"), schema))
     rescued = (
         F.when(
-            _is_bad(field),
+            _is_bad(field, dialect),
             F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("raw_text")),
         )
         for field in _typed_fields(schema)
@@ -70,25 +80,34 @@ def rescue_bad_cells(archive: DataFrame, schema: StructType = TRIP) -> DataFrame
     )
 
 
-def infer_column_types(archive: DataFrame) -> DataFrame:
-    """How many files suggest each type for each header name, and the type that fits them all.
+def file_columns(texts: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
+    """Per file and ``column_name`` of its header, the types that all its cells fit, as bits.
 
-    Every cell gives the set of types that it fits, and the sets are intersected per file and then
-    over all files, so neither the order of files nor that of lines matters.
+    ``fits`` is null for a column without a filled cell. The sets of types are intersected, so
+    neither the order of lines nor the cuts between blocks matter.
     """
-    header = F.col("header")
+    header, text = F.col("header"), F.get("cells", "position")
     first_of_each = F.transform(
         header, lambda name, index: F.when(F.array_position(header, name) == index + 1, name)
     )
-    cells = (
-        archive_lines(archive, names=first_of_each)
-        .select("file_name", "names", F.posexplode_outer("cells").alias("position", "text"))
-        .select("file_name", F.get("names", "position").alias("column_name"), "text")
-        .where(F.col("column_name").isNotNull() & ~is_blank(F.col("text")))
+    return (
+        split_lines(texts, dialect, names=first_of_each)
+        .select("file_name", "cells", F.posexplode("names").alias("position", "column_name"))
+        .where(F.col("column_name").isNotNull())
+        .groupBy("file_name", "column_name")
+        .agg(F.bit_and(F.when(~is_blank(text), _fitting_types(text))).alias("fits"))
     )
+
+
+def infer_column_types(texts: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
+    """How many files suggest each type for each header name, and the type that fits them all."""
+    return merge_column_types(file_columns(texts, dialect))
+
+
+def merge_column_types(columns: DataFrame) -> DataFrame:
+    """From :func:`file_columns`, the files per column and ``inferred_type``, and the merged type."""
     per_type = (
-        cells.groupBy("file_name", "column_name")
-        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("fits"))
+        columns.where(F.col("fits").isNotNull())
         .groupBy("column_name", _narrowest(F.col("fits")).alias("inferred_type"))
         .agg(F.count("*").alias("file_count"), F.bit_and("fits").alias("fits"))
     )
@@ -98,16 +117,48 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(archive: DataFrame) -> DataFrame:
+def schema_drift(columns: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Where :func:`file_columns` differ from a stored ``schema`` of column names and their types.
+
+    ``drift_kind`` is ``added``, ``missing``, or ``retyped`` if some cell does not fit the stored
+    type. A file without a header gives no row.
+    """
+    name, fits, stored = F.col("column_name"), F.col("fits"), F.col("stored_type")
+    types = F.create_map(*(F.lit(text) for entry in schema.items() for text in entry))
+    types = types.cast("map<string, string>")
+    # A file's group holds no more than the names of its one header line.
+    found = F.map_from_entries(F.collect_list(F.struct(name, fits))).alias("found")
+    either = F.explode(F.array_union(F.map_keys("found"), F.map_keys(types))).alias("column_name")
+    misfit = any_of((stored == kind) & (fits.bitwiseAND(bit) == 0) for kind, bit in _TYPE_BITS.items())
+    kind = (
+        F.when(stored.isNull(), "added")
+        .when(~F.map_contains_key("found", name), "missing")
+        .when(misfit, "retyped")
+    )
+    return (
+        columns.groupBy("file_name")
+        .agg(found)
+        .select("*", either)
+        .withColumns({"fits": F.col("found")[name], "stored_type": types[name]})
+        .withColumns({"drift_kind": kind, "found_type": F.when(fits.isNotNull(), _narrowest(fits))})
+        .where(F.col("drift_kind").isNotNull())
+        .select("file_name", "column_name", "drift_kind", "stored_type", "found_type")
+    )
+
+
+def resent_files(texts: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     """The files whose text, by its SHA-256 digest, had already come in as ``first_file_name``.
 
     The ingest goes by name and reads them again. They get a later intake time from ``landed_at``,
-    so their old rows can undo corrections that arrived in between. Empty files are left out.
+    so their old rows can undo corrections that arrived in between. Files without a data line
+    cannot, and are left out.
     """
+    place = F.col("lines_before") if "lines_before" in texts.columns else F.lit(0)
+    blocks = F.sort_array(F.collect_list(F.struct(place, F.sha2("csv_text", 256))))
     files = materialised(
-        archive.where(F.col("csv_text") != "").select(
-            "file_name", "landed_at", F.sha2("csv_text", 256).alias("digest")
-        )
+        texts.where(has_data_line(dialect))
+        .groupBy("file_name", "landed_at")
+        .agg(F.sha2(blocks.cast("string"), 256).alias("digest"))
     )
     # Written out, the originals are a plain join input, so Spark can split a flood of one file.
     originals = materialised(
@@ -128,8 +179,8 @@ def _typed_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, StringType)]
 
 
-def _is_bad(field: StructField) -> Column:
-    return is_unconvertible(F.col(field.name), field.dataType)
+def _is_bad(field: StructField, dialect: Dialect) -> Column:
+    return is_unconvertible(F.col(field.name), field.dataType, dialect)
 
 
 def _fitting_types(text: Column) -> Column:

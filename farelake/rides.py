@@ -22,6 +22,8 @@ TRIP_RULES = (*TRIP_DROP_RULES, VALID_RIDE_ID)
 ZONE_RULES = (VALID_LOCATION_ID,)
 
 RIDE_VERSIONS = ChangeOrder(keys=RIDE_KEY, sequence="created_on")
+# A void or refund is sent as one more version of its ride, with a negative amount.
+RIDE_VERSIONS_AND_VOIDS = ChangeOrder(RIDE_KEY, "created_on", deletes="total_amount < 0")
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:

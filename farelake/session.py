@@ -25,7 +25,7 @@ PARQUET_WRITE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     # About 150 MB of trips, so that files stay small enough to rewrite however large a task is.
     "maxRecordsPerFile": "5000000",
-    # Smaller row groups let a merge skip more of a file, and take less memory per open writer.
+    # Smaller row groups let filters skip more of a file, and take less memory per open writer.
     "parquet.block.size": str(32 * 2**20),
     # Ids and times seldom repeat, so a dictionary of them would be built only to be given up.
     "parquet.enable.dictionary#ride_id": "false",
@@ -49,7 +49,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the performance settings that the deployment has left unset.
 
-    No result depends on them, nor on the session's time zone or ANSI mode.
+    Only :func:`build_session` calls this; a session that is handed to the library is left as it is.
+    No result depends on these settings, nor on the session's time zone or ANSI mode.
     """
     defaults = {
         # The older INT96 encoding has no statistics, so time filters could not skip row groups.

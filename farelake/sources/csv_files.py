@@ -1,100 +1,123 @@
 """Reading CSV files whose column order differs from file to file.
 
-Both readers, of a landing folder and of an archive table, pair each line with what the header of
-its file says. Lines end with LF or CRLF, blank ones are skipped, and the first that is left is the
-header.
+Landed files of any size, packed or not, and archived texts all go through one splitter, which pairs
+each line with what the header of its file says. Lines end with LF or CRLF, blank ones are skipped,
+and the first that is left is the header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.csv_cells import header_keys, is_blank, parse_cell, split_cells
+from farelake.functions.csv_cells import (
+    PLAIN,
+    Dialect,
+    header_keys,
+    is_blank,
+    parse_cell,
+    split_cells,
+)
 from farelake.operators.conform import name_key
-from farelake.operators.frames import cached, stack, with_computed_once
-from farelake.sources.landing import delivered_name, intake_time, stored_name
-from farelake.storage.location import Location, literal_path
+from farelake.operators.frames import stack, with_computed_once
+from farelake.sources.landing import (
+    IntakeTime,
+    Landing,
+    delivered_name,
+    intake_time,
+    list_files,
+    stored_name,
+)
+from farelake.sources.text_blocks import read_blocks
+from farelake.storage.location import Location
+
+# A micro-batch takes files up to this size in all, unless the reader options say otherwise.
+BATCH_BYTES = 64 * 2**30
+
+# An archived text is one cell of a table. The lines of a longer one are typed by many tasks.
+SPREAD_TEXT_BYTES = 8 * 2**20
+
+PROVENANCE = ("file_name", "created_on")
 
-# Files per micro-batch. It bounds the paths that a batch collects and the headers it broadcasts.
-MAX_FILES_PER_BATCH = 100_000
-
-# One task takes a file of up to this size whole. A larger one is shared among tasks.
-LARGE_TEXT_BYTES = 8 * 2**20
-
-# The endings by which Spark's text source knows that it must unpack a file.
-_PACKED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-
-_BYTE_ORDER_MARK = "\ufeff"
 _LEADING_BLANK_LINES = r"^(?: *+\r?+\n)*+"
 
 
-def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream one row for every file that lands below a folder; read it with :func:`open_batch`.
-
-    Small files bring their ``csv_text``. Large and packed ones are not opened yet and have none.
-    """
-    Location(spark, folder).make_folder()
-    files = (
+def stream_csv_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Stream a row for every file that lands, without opening it; see :func:`read_rows`."""
+    Location(spark, landing.csv_trips).make_folder()
+    # By default Spark skips a file whose modification time is a week behind the newest.
+    options = {"maxbytespertrigger": BATCH_BYTES, "maxfileage": "36500d"} | landing.stream_options
+    uri = F.col("_metadata.file_path")
+    return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        # By default Spark skips a file whose modification time is a week behind the newest.
-        .option("maxFileAge", "36500d")
-        .load(folder, recursiveFileLookup=True)
+        .load(landing.csv_trips, recursiveFileLookup=True, **options)
+        .select(
+            uri.alias("uri"),
+            F.col("length").alias("size_bytes"),
+            delivered_name(stored_name(uri)).alias("file_name"),
+            intake_time(stored_name(uri), F.col("modificationTime")).alias("landed_at"),
+        )
     )
-    is_small = (F.col("length") <= LARGE_TEXT_BYTES) & ~_is_packed()
-    small = files.where(is_small).select(*_provenance(), _text())
-    return stack([small, files.where(~is_small).select(*_provenance())])
 
 
-def read_as_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``landed_at`` and ``csv_text`` of the landed files, for the audits.
+def read_rows(files: DataFrame, schema: StructType, now: datetime, landing: Landing) -> DataFrame:
+    """The rows of some files of :func:`stream_csv_files`, bound to ``schema`` by header name.
 
-    Empty and packed files give no row, and a text cannot be longer than 2 GB.
+    Its columns ``file_name`` and ``created_on`` get the file's name and intake time, which the
+    landing may take from the clock, as ``now``. Nothing is cached, and no line is shuffled.
     """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    texts = files.where(~_is_packed()).select(*_provenance(), _text())
-    return texts.select("file_name", F.col("created_on").alias("landed_at"), "csv_text")
+    dialect = landing.dialect
+    in_files = StructType([field for field in schema if field.name not in PROVENANCE])
+    created_on = F.lit(now) if landing.intake is IntakeTime.CLOCK else F.col("landed_at")
+    texts = read_blocks(files, dialect.header)
+    texts = texts.select("file_name", created_on.alias("created_on"), "csv_text")
+    lines = _text_lines(texts, dialect, positions=column_positions(F.col("header"), in_files))
+    values = {f.name: parse_cell(F.col(f.name), f.dataType, dialect) for f in in_files}
+    return (
+        lines.where(F.col("line").isNotNull())
+        .withColumn("cells", split_cells(F.col("line"), dialect))
+        .select(*declared_cells(in_files), *PROVENANCE)
+        .withColumns(values)
+    )
 
 
-@contextmanager
-def open_batch(files: DataFrame, schema: StructType) -> Iterator[DataFrame]:
-    """The rows of a micro-batch of :func:`stream_csv_files`, bound to ``schema`` by header name.
+def read_landed_texts(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Every landed file, also empty and packed ones, in numbered blocks for the audits."""
+    files = list_files(spark, landing.csv_trips, with_uris=True)
+    landed_at = intake_time(stored_name(F.col("uri")), F.col("modified_at")).alias("landed_at")
+    files = files.select("uri", "size_bytes", "file_name", landed_at)
+    return read_blocks(files, landing.dialect.header, numbered=True)
 
-    Adds ``file_name`` and the file's intake time as ``created_on``. Every file is fetched from
-    storage once, and its lines are not shuffled.
-    """
-    positions = column_positions(F.col("header"), schema)
-    with cached(files):
-        has_text = F.col("csv_text").isNotNull()
-        lines = _text_lines(files.where(has_text).drop("uri"), positions=positions)
-        lines = lines.where(F.col("line").isNotNull()).drop("line_number")
-        unopened = files.where(~has_text).drop("csv_text")
-        uris = [file.uri for file in unopened.select("uri").collect()]
-        if not uris:
-            yield _typed(lines, schema)
-            return
-        with cached(_read_in_blocks(files.sparkSession, uris)) as blocks:
-            yield _typed(stack([lines, _block_lines(blocks, unopened, positions)]), schema)
-
-
-def archive_lines(archive: DataFrame, **per_file: Column) -> DataFrame:
-    """Split the ``csv_text`` of archived files into ``line_number`` and ``cells`` per data line.
+
+def split_lines(texts: DataFrame, dialect: Dialect = PLAIN, **per_file: Column) -> DataFrame:
+    """Split archived files, or the blocks of landed ones, into ``line_number`` and ``cells``.
 
     ``per_file`` are expressions over ``header``, the file's header keys. They are computed once
-    per file and repeated on its lines. Every file, even an empty one, also gives one row with null
+    per text and repeated on its lines. Every text, even an empty one, also gives one row with null
     cells in the place of its header.
     """
-    texts = archive.select("file_name", "csv_text")
-    is_large = F.octet_length("csv_text") > LARGE_TEXT_BYTES
-    small = _text_lines(texts.where(~is_large), **per_file)
-    spread = _text_lines(texts.where(is_large), **per_file).hint("rebalance", "line_number")
-    return stack([small, spread]).withColumn("cells", split_cells(F.col("line"))).drop("line")
+    if "lines_before" in texts.columns:
+        blocks = texts.select("file_name", "lines_before", "csv_text")
+        lines = _text_lines(blocks, dialect, **per_file)
+        lines = lines.withColumn("line_number", F.col("lines_before") + F.col("line_number"))
+    else:
+        texts = texts.select("file_name", "csv_text")
+        is_long = F.octet_length("csv_text") > SPREAD_TEXT_BYTES
+        short = _text_lines(texts.where(~is_long), dialect, **per_file)
+        long = _text_lines(texts.where(is_long), dialect, **per_file)
+        lines = stack([short, long.hint("rebalance", "line_number")])
+    cells = split_cells(F.col("line"), dialect).alias("cells")
+    return lines.select("file_name", *per_file, "line_number", cells)
+
+
+def has_data_line(dialect: Dialect = PLAIN) -> Column:
+    """Whether ``csv_text`` holds a line that is neither blank nor the header."""
+    header = rf"[^\n]*+\n{_LEADING_BLANK_LINES[1:]}" if dialect.header else ""
+    return F.col("csv_text").rlike(f"{_LEADING_BLANK_LINES}{header} *+[^ ]")
 
 
 def column_positions(header: Column, schema: StructType) -> Column:
@@ -111,81 +134,25 @@ def declared_cells(schema: StructType) -> list[Column]:
     ]
 
 
-def _provenance() -> list[Column]:
-    uri = F.col("_metadata.file_path")
-    return [
-        uri.alias("uri"),
-        delivered_name(stored_name(uri)).alias("file_name"),
-        intake_time(stored_name(uri), F.col("modificationTime")).alias("created_on"),
-    ]
-
-
-def _is_packed() -> Column:
-    return F.col("_metadata.file_name").rlike(_PACKED)
-
-
-def _text() -> Column:
-    return F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("csv_text")
-
-
-def _text_lines(files: DataFrame, **per_file: Column) -> DataFrame:
+def _text_lines(files: DataFrame, dialect: Dialect, **per_file: Column) -> DataFrame:
     """Replace ``csv_text`` by a ``line_number`` and ``line`` per row; a header's line is null."""
     kept = [name for name in files.columns if name != "csv_text"]
     text, index, header_index = F.col("csv_text"), F.col("line_index"), F.col("header_index")
+    if not dialect.header:
+        files = files.withColumn("csv_text", F.concat(F.lit(f"{dialect.implied_header}\n"), text))
     # Splitting at one fixed character is several times faster than at a pattern.
     lines = F.when(text.contains("\r"), F.split(text, r"\r?\n")).otherwise(F.split(text, "\n"))
     blank_lines = F.regexp_count(F.regexp_extract(text, _LEADING_BLANK_LINES, 0), F.lit("\n"))
     split = files.select(*kept, lines.alias("lines"), blank_lines.alias("header_index"))
     return (
-        with_computed_once(split, {"header": header_keys(F.get("lines", header_index))})
+        with_computed_once(split, {"header": header_keys(F.get("lines", header_index), dialect)})
         .withColumns(per_file)
         .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
         .where((index == header_index) | ~is_blank(F.col("line")))
         .select(
             *kept,
             *per_file,
-            (index + 1).cast("bigint").alias("line_number"),
+            (index + int(dialect.header)).cast("bigint").alias("line_number"),
             F.when(index > header_index, F.col("line")).alias("line"),
         )
     )
-
-
-def _read_in_blocks(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The filled lines of files that tasks share; ``place`` orders them within their file."""
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return (
-        spark.read.text([literal_path(uri) for uri in uris], lineSep="\n")
-        .select(F.col("_metadata.file_path").alias("uri"), place.alias("place"), line.alias("line"))
-        .where(~is_blank(F.col("line")))
-    )
-
-
-def _block_lines(blocks: DataFrame, files: DataFrame, positions: Column) -> DataFrame:
-    """The data lines of :func:`_read_in_blocks`, each with the ``positions`` of its header.
-
-    ``blocks`` must be cached. That fixes its partitions, so that both passes over it, and any task
-    that has to read its block again, place the lines alike.
-    """
-    layouts = (
-        blocks.groupBy("uri")
-        .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("line"))
-        .withColumn("header", header_keys(F.col("line")))
-        .select("uri", "header_place", positions.alias("positions"))
-        .join(files, "uri")
-    )
-    return (
-        blocks.join(F.broadcast(layouts), "uri")
-        .where(F.col("place") != F.col("header_place"))
-        .drop("uri", "place", "header_place")
-    )
-
-
-def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
-    values = {field.name: parse_cell(F.col(field.name), field.dataType) for field in schema}
-    return (
-        lines.withColumn("cells", split_cells(F.col("line")))
-        .select(*declared_cells(schema), "file_name", "created_on")
-        .withColumns(values)
-    )

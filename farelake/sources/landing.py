@@ -1,40 +1,96 @@
 """The landing folder: where deliveries lie, putting archived files back, and listing it.
 
-A file's intake time is its modification time. Most stores cannot set that, so a file landed from an
-archive carries its original time in its name instead: ``landed-<microseconds>-<name>``.
+A file's intake time is its modification time, or the time of the run that takes it in. Most stores
+cannot set the former, so a file landed from an archive carries its original time in its name
+instead: ``landed-<microseconds>-<name>``.
 """
 
 from __future__ import annotations
 
 import functools
+import os
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from enum import StrEnum
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.csv_cells import Dialect
 from farelake.functions.times import utc_date
+from farelake.schemas import TRIP
 from farelake.storage.location import Location
 
+# Reader options, by their names in Spark: those that describe the cells, and those of the stream.
+DIALECT_OPTIONS = {
+    "sep": "sep",
+    "delimiter": "sep",
+    "quote": "quote",
+    "header": "header",
+    "nullvalue": "null_value",
+    "timestampformat": "timestamp_format",
+}
+STREAM_OPTIONS = ("maxbytespertrigger", "maxfileage", "pathglobfilter")
+
 _STAMPED_NAME = r"^landed-(-?[0-9]{1,18})-(.*)\z"
 
-_ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+_ENTRY_COLUMNS = "path string, uri string, is_folder boolean, size_bytes bigint, micros bigint"
+_ENTRY_TYPES = (pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64())
+
+
+class IntakeTime(StrEnum):
+    """What orders the versions of a ride: the time of their file, or of the run that read it."""
+
+    FILE = "file"
+    CLOCK = "clock"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Where the three kinds of delivery arrive. Any URI that Spark can read will do."""
+    """Where deliveries arrive, and how the CSV files among them are read.
+
+    ``csv_options`` may hold :data:`DIALECT_OPTIONS` and :data:`STREAM_OPTIONS`, in any case.
+    """
 
     parquet_trips: str
     csv_trips: str
     zones: str
+    zone_editions: str
+    csv_options: Mapping[str, str] = field(default_factory=dict)
+    intake: IntakeTime = IntakeTime.FILE
+
+    def __post_init__(self) -> None:
+        if unknown := self._options.keys() - {*DIALECT_OPTIONS, *STREAM_OPTIONS}:
+            raise ValueError(f"{min(unknown)} is not a supported CSV reader option")
 
     @classmethod
     def under(cls, root: str) -> Landing:
         """The usual layout below one landing root."""
-        return cls(f"{root}/taxi_trips.parquet", f"{root}/trip_csv", f"{root}/taxi_zones.parquet")
+        names = "taxi_trips.parquet", "trip_csv", "taxi_zones.parquet", "taxi_zone_editions.parquet"
+        return cls(*(f"{root}/{name}" for name in names))
+
+    @property
+    def dialect(self) -> Dialect:
+        """How the CSV files write their cells; without a header, in the declared column order."""
+        options = self._options
+        given = {DIALECT_OPTIONS[name]: options[name] for name in options.keys() & DIALECT_OPTIONS}
+        header = str(given.pop("header", True)).lower() == "true"
+        return Dialect(**given, header=header, columns=tuple(TRIP.names))
+
+    @property
+    def stream_options(self) -> dict[str, str]:
+        """The reader options that go to Spark's file stream."""
+        return {name: value for name, value in self._options.items() if name in STREAM_OPTIONS}
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {name.lower(): value for name, value in self.csv_options.items()}
 
 
 def stored_name(uri: Column) -> Column:
@@ -54,71 +110,84 @@ def intake_time(name: Column, modified_at: Column) -> Column:
     return F.coalesce(F.timestamp_micros(stamp), modified_at)
 
 
-def land_files(archive: DataFrame, folder: str) -> None:
+def land_files(archive: DataFrame, folder: str, stamped: bool = True) -> None:
     """Write each (``file_name``, ``landed_at``, ``csv_text``) row as a file of exactly that text.
 
     The executors write the files, into one subfolder per day so that listing can be spread too.
     A file gets its name only when it is complete, and a retried task lands the same names again,
-    so a stream that is watching the folder reads each once and whole.
+    so a stream that is watching the folder reads each once and whole. Unless ``stamped``, the time
+    is not put in the name; on a mounted folder it becomes the modification time.
     """
     uri = Location(archive.sparkSession, folder).arrow_uri
-    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    # Spark would go by another ending, such as .gz, and try to unpack the text.
-    encoded = F.regexp_replace(encoded, r"\.(?!csv\z)", "%2E")
+    name = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    # Readers would go by another ending, such as .gz, and try to unpack the text.
+    name = F.regexp_replace(name, r"^\.|\.(?!csv\z)", "%2E")
+    micros = F.unix_micros("landed_at")
+    name = F.concat_ws("-", F.lit("landed"), micros, name) if stamped else name
     files = archive.select(
-        utc_date("landed_at").cast("string").alias("day"),
-        F.concat_ws("-", F.lit("landed"), F.unix_micros("landed_at"), encoded).alias("name"),
-        F.col("csv_text").cast("binary").alias("content"),
+        utc_date("landed_at").cast("string"),
+        F.regexp_replace(name, "^_", "%5F"),
+        micros,
+        F.col("csv_text").cast("binary"),
     )
 
     def write(rows: Iterator[Row]) -> None:
         store, root = fs.FileSystem.from_uri(uri)
         make_folder = functools.cache(store.create_dir)
-        for day, name, content in rows:
+        for day, name, micros, content in rows:
             make_folder(f"{root}/{day}")
             draft = f"{root}/{day}/.{uuid.uuid4().hex}.tmp"
             with store.open_output_stream(draft) as stream:
                 stream.write(content)
+            if not stamped and isinstance(store, fs.LocalFileSystem):
+                os.utime(draft, ns=(micros * 1_000,) * 2)
             store.move(draft, f"{root}/{day}/{name}")
 
     files.foreachPartition(write)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, with_uris: bool = False) -> DataFrame:
     """Name, size, path and modification time of every landed file, without opening any.
 
     Spark's file sources leave out empty files, which are just what an inventory should show, so
-    the executors list the folder: first its top level, then the subfolders side by side. Names that
+    the executors list the folder: its top level once, then the subfolders side by side. Names that
     start with ``_`` or ``.`` are markers and unfinished files, and give no row.
     """
     location = Location(spark, folder)
-    uri = location.arrow_uri
-
-    @F.udtf(returnType=_ENTRY_COLUMNS, useArrow=False)
-    class Entries:
-        def eval(self, subfolder: str, recursive: bool) -> Iterator[tuple]:
-            store, root = fs.FileSystem.from_uri(uri)
-            wanted = fs.FileSelector(root + subfolder, allow_not_found=True, recursive=recursive)
-            for entry in store.get_file_info(wanted):
-                modified = entry.mtime_ns and entry.mtime_ns // 1_000
-                yield entry.path.removeprefix(root), not entry.is_file, entry.size, modified
-
-    is_folder, is_hidden = F.col("is_folder"), F.col("path").rlike("/[_.]")
-    top_level = Entries(F.lit(""), F.lit(False))
-    below = (
-        top_level.where(is_folder & ~is_hidden)
-        .select(F.col("path").alias("subfolder"))
-        .repartition(spark.sparkContext.defaultParallelism, "subfolder")
-        .lateralJoin(Entries(F.col("subfolder").outer(), F.lit(True)))
-        .drop("subfolder")
-    )
+    expand = functools.partial(_expand_folders, location.arrow_uri)
+    is_shown = ~F.col("path").rlike("/[_.]")
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     return (
-        top_level.unionByName(below)
-        .where(~is_folder & ~is_hidden)
+        top.mapInArrow(functools.partial(expand, False), _ENTRY_COLUMNS)
+        .where(is_shown)
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(functools.partial(expand, True), _ENTRY_COLUMNS)
+        .where(is_shown & ~F.col("is_folder"))
         .select(
             delivered_name(F.substring_index("path", "/", -1)).alias("file_name"),
             "size_bytes",
             F.concat(F.lit(location.path), "path").alias("file_path"),
-            F.timestamp_micros("modified_micros").alias("modified_at"),
+            F.timestamp_micros("micros").alias("modified_at"),
+            *(["uri"] if with_uris else []),
         )
     )
+
+
+def _expand_folders(
+    uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and put the entries of each folder in its place."""
+    store, root = fs.FileSystem.from_uri(uri)
+
+    def describe(entry: fs.FileInfo) -> tuple:
+        path, micros = entry.path.removeprefix(root), entry.mtime_ns and entry.mtime_ns // 1_000
+        return path, uri + quote(path), not entry.is_file, entry.size, micros
+
+    names = [column.split()[0] for column in _ENTRY_COLUMNS.split(",")]
+    for batch in batches:
+        if len(files := batch.filter(pc.invert(batch["is_folder"]))):
+            yield files
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            wanted = fs.FileSelector(root + folder, allow_not_found=True, recursive=recursive)
+            for entries in batched(map(describe, store.get_file_info(wanted)), 10_000):
+                yield pa.record_batch(list(map(pa.array, zip(*entries), _ENTRY_TYPES)), names)

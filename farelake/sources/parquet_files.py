@@ -2,32 +2,53 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.operators.conform import conform, name_key
+from farelake.operators.conform import SchemaMismatch, conform
 from farelake.operators.frames import stack
-from farelake.storage.location import Location, literal_path
+from farelake.storage.location import FileOpener, literal_path
+
+# A micro-batch takes files up to this size in all. An update publishes its batches together.
+BATCH_BYTES = 64 * 2**30
 
 
 def read_with_provenance(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row of a Parquet file or folder, bound to ``schema``, with its path as ``file_name``.
 
-    The columns come from the footers of all files, so one that a single file adds is refused. Files
-    that agree on spellings and types are one scan, in which a column that only some of them lack is
-    null. Otherwise the files of each layout are scanned and bound on their own.
+    The executors read every footer, and each layout of names and types is bound by itself. So one
+    file that lacks or adds a column is refused, by its name, whatever else has landed. Only files
+    that differ from the most common layout are ever listed by name.
     """
     declared = StructType([*schema, StructField("file_name", StringType())])
-    merged = _scan_if_alike(spark, path)
-    if merged is not None:
-        return conform(merged, declared)
-    return stack(conform(_scan(spark, files), declared) for files in _files_by_layout(spark, path))
+    uri = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(path).select(uri.alias("uri"))
+    files = files.mapInArrow(_with_layouts, "uri string, layout string")
+    examples = files.groupBy("layout").agg(F.count("*").alias("files"), F.min("uri").alias("uri"))
+    layouts = sorted(examples.collect(), key=lambda each: (-each.files, each.uri))
+    if not layouts:
+        raise FileNotFoundError(f"no Parquet file has landed in {path}")
+
+    def bound(example: str, paths: list[str], left_out: list[str]) -> DataFrame:
+        columns = spark.read.parquet(literal_path(example)).schema
+        rows = spark.read.schema(columns).parquet(*paths).where(~uri.isin(left_out))
+        try:
+            return conform(rows.select("*", uri.alias("file_name")), declared)
+        except SchemaMismatch as mismatch:
+            where = f"in {example} or a file like it"
+            raise SchemaMismatch(mismatch.column, f"{mismatch.problem} {where}") from None
+
+    parts, unusual = [], []
+    for other in layouts[1:]:
+        uris = files.where(F.col("layout") == other.layout).select("uri").toArrow()[0].to_pylist()
+        parts.append(bound(other.uri, [literal_path(each) for each in uris], []))
+        unusual += uris
+    return stack([bound(layouts[0].uri, [path], unusual), *parts])
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,39 +57,19 @@ def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFram
     # The file source takes a folder or a pattern; as a pattern, the path may also be one file.
     return (
         spark.readStream.schema(schema)
-        .option("maxBytesPerTrigger", 2**40)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("maxFileAge", "36500d")
         .parquet(f"{parent}/{{{name}}}")
     )
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    rows = spark.read.option("mergeSchema", True).parquet(*paths)
-    return rows.select("*", F.col("_metadata.file_path").alias("file_name"))
-
-
-def _scan_if_alike(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        rows = _scan(spark, [path])
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        return None
-    return rows if len({name_key(name) for name in rows.columns}) == len(rows.columns) else None
-
-
-def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
-    """The executors read the footers; as for any scan, only the files' names come back."""
-    scheme = Location(spark, path).arrow_uri.partition(":")[0]
-
-    @F.udf(StringType(), useArrow=False)
-    def layout(uri: str) -> str:
-        store, file = fs.FileSystem.from_uri(f"{scheme}:{uri.partition(':')[2]}")
-        return str([(field.name, field.type) for field in pq.read_schema(file, filesystem=store)])
-
-    uri = F.col("_metadata.file_path")
-    files = spark.read.format("binaryFile").load(path)
-    alike = defaultdict(list)
-    for file, columns in files.select(uri, F.sha2(layout(uri), 256)).toLocalIterator():
-        alike[columns].append(literal_path(file))
-    return list(alike.values())
+def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each file's names and types. Spark reads columns by name, so their order is left out."""
+    opener = FileOpener()
+    for batch in batches:
+        layouts = []
+        for uri in batch["uri"].to_pylist():
+            with opener.open(uri) as file:
+                columns = pq.read_schema(file)
+            layouts.append(repr(sorted((field.name, str(field.type)) for field in columns)))
+        yield batch.append_column("layout", pa.array(layouts, pa.string()))

@@ -11,10 +11,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import apply_defaults
 from farelake.storage.location import Location
 from farelake.storage.snapshot import sql_text
-from farelake.storage.table import Table, TableNotPublished, TableSpec, Version
+from farelake.storage.table import Table, TableNotPublished
+from farelake.storage.versions import TableSpec, Version
+
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_COMMITS = "_commits"
+
+
+class TableMoved(ValueError):
+    """A declaration names another location than the one at which its table is stored."""
 
 
 def new_run_id() -> str:
@@ -31,10 +38,10 @@ class Journal:
 
     def record(self, event: str, rows: Iterable[Mapping[str, object]]) -> None:
         """Store an event's rows. An event that is reported again, as on a retry, is kept once."""
-        name = f"{event}.json"
-        if not (self.folder / name).exists():
+        file = self.folder / f"{event}.json"
+        if not file.exists():
             stamp = {"recorded_at": datetime.now(UTC).isoformat()}
-            self.folder.create_file(name, "\n".join(json.dumps({**row, **stamp}) for row in rows))
+            file.create("\n".join(json.dumps({**row, **stamp}) for row in rows))
 
     def read(self) -> DataFrame:
         """Everything recorded so far."""
@@ -56,21 +63,36 @@ class Lake:
         database: str | None = None,
         audit: Callable[[Table, Version], None] | None = None,
     ):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.root = Location(spark, root)
         self.database = database and _identifier(database)
         self.audit = audit
 
-    def table(self, spec: TableSpec) -> Table:
-        """The table with that declaration, whether or not it has been written yet."""
-        return Table(self.root / _identifier(spec.name), spec, self.audit)
+    def table(self, spec: TableSpec, commit: str | None = None) -> Table:
+        """The table with that declaration, whether or not it has been written yet.
+
+        What is written to it under a ``commit`` stays hidden until :meth:`commit` is called.
+        """
+        root = self._locate(spec)
+        # Within the lake the path is relative, so that the lake can be moved as a whole.
+        lake = ".." if root.path == (self.root / spec.name).path else self.root.path
+        return Table(root, spec, self.audit, commit and f"{lake}/{_COMMITS}/{commit}")
+
+    def commit(self, commit: str) -> None:
+        """Publish all that was written under this name, in every table at once."""
+        marker = self.root / _COMMITS / commit
+        if not marker.exists():
+            marker.create("")
 
     def open(self, name: str) -> Table:
         """A published table, with the declaration that is stored with it."""
-        table = self.table(TableSpec(name))
-        if not table.exists():
-            raise TableNotPublished(f"{name} has not been published in {self.root.path}")
-        return self.table(table.latest().spec)
+        return self.table(Table.open(self._locate(TableSpec(name))).spec)
+
+    def readers_at(self, name: str) -> list[int]:
+        """The versions of a table up to which the lake's other tables have read it."""
+        names = filter(_NAME.fullmatch, self.root.list_folders())
+        heads = (self.table(TableSpec(other)).head() for other in names)
+        return [head.progress[name] for head in heads if name in head.progress]
 
     def read(self, name: str) -> DataFrame:
         """The newest rows of a published table."""
@@ -105,9 +127,20 @@ class Lake:
             f"{_comment(comment)} AS {query}"
         )
 
+    def _locate(self, spec: TableSpec) -> Location:
+        """A table's folder. One that lies elsewhere leaves a note, to be found by name alone."""
+        home = self.root / _identifier(spec.name)
+        note, declared = home / "location", spec.location and spec.location.rstrip("/")
+        if declared and not (note.exists() or (home / "versions").exists()):
+            note.create(declared)
+        stored = Location(self.spark, note.read_text()) if note.exists() else home
+        if declared and declared != stored.path:
+            raise TableMoved(f"{spec.name} is stored in {stored.path}, not in {declared}")
+        return stored
+
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
     return name
 

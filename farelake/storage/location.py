@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,21 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
+class FileOpener:
+    """Opens files inside a task by the URIs that Spark gives them, with one client per store."""
+
+    def __init__(self) -> None:
+        self._stores: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+
+    def open(self, uri: str) -> NativeFile:
+        """The file, for reading at any position."""
+        scheme, host, path, *_ = urlsplit(uri)
+        if (scheme, host) not in self._stores:
+            self._stores[scheme, host] = fs.FileSystem.from_uri(_for_arrow(f"{scheme}://{host}/"))
+        store, root = self._stores[scheme, host]
+        return store.open_input_file(root.rstrip("/") + unquote(path))
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials.
 
@@ -34,7 +50,11 @@ class Location:
     def arrow_uri(self) -> str:
         """The full URI as Arrow's file systems spell it, with the default file system filled in."""
         uri = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
-        return uri.replace("s3a://", "s3://", 1)
+        return _for_arrow(uri)
+
+    def resolve(self, path: str) -> Location:
+        """Where a path leads that is either complete or starts from here with ``../``."""
+        return self / path if path.startswith("../") else Location(self.spark, path)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -52,20 +72,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
-        """Add a file to the folder so that it appears whole; never replaces one."""
-        draft = self / f".{uuid.uuid4().hex}.tmp"
+    def list_folders(self) -> list[str]:
+        """The names of the folders in this one, for the few tables of a lake."""
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def create(self, text: str) -> None:
+        """Write this file so that it appears whole; never replaces one."""
+        draft = self / f"../.{uuid.uuid4().hex}.tmp"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self / name)
-
-    def rename(self, target: Location) -> None:
-        """Give this file or folder a name that is not taken yet."""
-        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise FileExistsError(target.path)
+        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+            raise FileExistsError(self.path)
 
     @cached_property
     def _hadoop_path(self):
@@ -75,3 +96,7 @@ class Location:
     def _file_system(self):
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(settings)
+
+
+def _for_arrow(uri: str) -> str:
+    return uri.replace("s3a://", "s3://", 1)

@@ -1,23 +1,20 @@
-"""The Parquet files that make up one version of a table, and how to scan them."""
+"""The Parquet folders that make up one version of a table, and how to scan them."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from farelake.storage.location import Location
 
-# Columns that a scan adds on request: the row's segment, and the path of its file from there on.
-SEGMENT = "segment"
-FILE = "_file"
+# A segment's folder is ``write=<name>/bucket=<number>``. Scans add that name on request.
+WRITE, BUCKET, SEGMENT = "write", "bucket", "segment"
 
-_FILE_SQL = f"substring_index(_metadata.file_path, '/{SEGMENT}=', -1)"
+_SEGMENT_SQL = f"regexp_extract(_metadata.file_path, '.*/({WRITE}=[^/]+/{BUCKET}=[0-9]+)/')"
 
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,22 +22,22 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Segment:
-    """The folder that one write produced. Its files never change.
+    """A folder of ``rows`` with the table's first ``width`` columns. Its files never change.
 
-    ``retired`` names the files whose rows a later write has taken over, and ``rows`` counts the
-    rows of the others.
+    In a bucketed table it holds the keys from ``low`` up to the next segment's.
     """
 
     name: str
     rows: int
-    retired: Sequence[str] = ()
+    width: int
+    low: int | None = None
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """A set of segments below one data folder.
 
-    Segment folders are named like a partition column, so any set of them is a single Parquet scan
+    Segment folders are named like partition columns, so any set of them is a single Parquet scan
     with Spark's usual partition pruning and filter pushdown.
     """
 
@@ -48,103 +45,60 @@ class Snapshot:
     schema: StructType
     segments: Sequence[Segment] = ()
 
-    def read(self, with_files: bool = False) -> DataFrame:
-        """The rows, optionally with the columns that tell where each is stored."""
-        names = [segment.name for segment in self.segments]
-        return self._scan(names, with_files, self._live_sql())
-
-    def read_files(self, files: Iterable[str], with_files: bool = False) -> DataFrame:
-        """The rows of single files or segments, named as in the :data:`FILE` column."""
-        return self._scan([unquote(file) for file in files], with_files)
-
-    def read_missing_from(self, other: Snapshot, with_files: bool = False) -> DataFrame:
-        """The rows of the files that this snapshot holds and ``other`` does not."""
-        shared = {segment.name: segment for segment in other.segments}
-        whole = [segment for segment in self.segments if segment.name not in shared]
-        single = [
-            file
-            for segment in self.segments
-            if segment.name in shared
-            for file in sorted(set(shared[segment.name].retired) - set(segment.retired))
-        ]
-        rows = replace(self, segments=whole).read(with_files)
-        return rows.unionByName(self.read_files(single, with_files)) if single else rows
+    def of(self, segments: Iterable[Segment]) -> Snapshot:
+        """The given segments instead of these."""
+        return replace(self, segments=list(segments))
+
+    def without(self, other: Snapshot) -> Snapshot:
+        """The segments that ``other`` does not hold."""
+        shared = set(other.segments)
+        return self.of(segment for segment in self.segments if segment not in shared)
+
+    def read(self, with_segment: bool = False) -> DataFrame:
+        """The rows, optionally with the name of the :data:`SEGMENT` that holds each."""
+        reader = self.data.spark.read.schema(self.schema)
+        if self.segments:
+            reader = reader.option("basePath", self.data.path)
+        columns = [f"`{name}`" for name in self.schema.names]
+        if with_segment:
+            columns.append(f"{_SEGMENT_SQL} AS {SEGMENT}")
+        return reader.parquet(*self._folders()).selectExpr(*columns)
 
     def list_files(self, partition_by: str | None) -> DataFrame:
-        """Each file's ``partition`` value, ``file`` name and ``bytes``, without opening any."""
-        partition = F.lit(None)
+        """Each file's :data:`SEGMENT`, ``bytes`` and ``partition`` value, without opening any."""
+        partition = F.lit(None).cast("int")
         if partition_by:
-            in_path = F.regexp_extract("file", f"/{partition_by}=([^/]*)/", 1)
+            in_path = F.regexp_extract("path", f".*/{partition_by}=([^/]*)/", 1)
             partition = F.nullif(in_path, F.lit(_NULL_PARTITION))
             partition = partition.try_cast(self.schema[partition_by].dataType)
-        folders = [segment_folder(self.data, segment.name).path for segment in self.segments]
-        files = list_segment_files(self.data.spark, folders, self._live_sql())
-        return files.select(partition.alias("partition"), "file", "bytes")
-
-    def without(self, files: Iterable[str]) -> Snapshot:
-        """This snapshot less some of its files, whose rows are counted from their footers."""
-        files = sorted(files)
-        counted = self.read_files(files, with_files=True).groupBy(SEGMENT).count()
-        lost_rows = dict(counted.collect())
-        lost_files = defaultdict(list)
-        for file in files:
-            lost_files[file.partition("/")[0]].append(file)
-        segments = [
-            Segment(s.name, s.rows - lost_rows.get(s.name, 0), [*s.retired, *lost_files[s.name]])
-            for s in self.segments
-        ]
-        return replace(self, segments=[segment for segment in segments if segment.rows])
+        return list_data_files(self.data.spark, self._folders()).withColumn("partition", partition)
 
     def select_sql(self) -> str:
         """A query for the same rows as :meth:`read`, to define a catalog view with."""
+        widths = sorted({segment.width for segment in self.segments})
+        return " UNION ALL ".join(self._select_sql(width) for width in widths or [0])
+
+    def _select_sql(self, width: int) -> str:
         columns = ", ".join(
-            f"CAST({f'`{field.name}`' if self.segments else 'NULL'} "
+            f"CAST({f'`{field.name}`' if place < width else 'NULL'} "
             f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
+            for place, field in enumerate(self.schema)
         )
-        if not self.segments:
+        names = [segment.name for segment in self.segments if segment.width == width]
+        if not names:
             return f"SELECT {columns} WHERE false"
-        names = ",".join(segment.name for segment in self.segments)
-        folders = segment_folder(self.data, names if len(self.segments) == 1 else f"{{{names}}}")
-        return (
-            f"SELECT {columns} FROM parquet.`{folders.path}` "
-            f"WITH ('basePath' = {sql_text(self.data.path)}) WHERE {self._live_sql()}"
-        )
+        folders = self.data / (names[0] if len(names) == 1 else f"{{{','.join(names)}}}")
+        base = sql_text(self.data.path)
+        return f"SELECT {columns} FROM parquet.`{folders.path}` WITH ('basePath' = {base})"
 
-    def _live_sql(self) -> str:
-        """A filter on file metadata, which Spark applies before it opens any file."""
-        retired = [sql_text(file) for segment in self.segments for file in segment.retired]
-        return f"{_FILE_SQL} NOT IN ({', '.join(retired)})" if retired else "true"
-
-    def _scan(self, names: list[str], with_files: bool, condition: str = "true") -> DataFrame:
-        columns = [f"`{name}`" for name in self.schema.names]
-        if with_files:
-            columns += [SEGMENT, f"{_FILE_SQL} AS {FILE}"]
-        reader = self.data.spark.read.schema(with_segment(self.schema))
-        if names:
-            reader = reader.option("basePath", self.data.path)
-        rows = reader.parquet(*(segment_folder(self.data, name).path for name in names))
-        return rows.where(condition).selectExpr(*columns)
+    def _folders(self) -> list[str]:
+        return [f"{self.data.path}/{segment.name}" for segment in self.segments]
 
 
-def list_segment_files(
-    spark: SparkSession, folders: list[str], condition: str = "true"
-) -> DataFrame:
-    """The ``file`` name and ``bytes`` of the data files below the folders."""
+def list_data_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``path``, :data:`SEGMENT` and ``bytes`` of the data files below the folders."""
     files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
-    return files.where(condition).selectExpr(f"{_FILE_SQL} AS file", "length AS bytes")
-
-
-def segment_folder(data: Location, name: str) -> Location:
-    """Where the segment of that name lies."""
-    return data / f"{SEGMENT}={name}"
-
-
-def with_segment(schema: StructType, partition_by: str | None = None) -> StructType:
-    """The schema as a scan yields it: the files' columns, then those taken from folder names."""
-    in_files = [field for field in schema if field.name != partition_by]
-    in_folders = [field for field in schema if field.name == partition_by]
-    return StructType([*in_files, StructField(SEGMENT, StringType()), *in_folders])
+    return files.selectExpr("path", f"{_SEGMENT_SQL} AS {SEGMENT}", "length AS bytes")
 
 
 def sql_text(text: str) -> str:

@@ -10,13 +10,17 @@ from farelake.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_ho
 from farelake.rides import checked_zones, valid_trips
 from farelake.schemas import RIDE_KEY, TRIP, pickup_week_field
 from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, TableSpec
-from farelake.streaming.runner import TableStream
+from farelake.storage.versions import Batch, TableSpec
+from farelake.streaming.runner import Feed, TableStream
 from farelake.streaming.state import add_up, append_unseen
 
 _SLOT = StructType().add("hour_start", TimestampType()).add("borough", StringType())
 
-BOROUGH_HOURLY = TableSpec("borough_hourly", StructType([*_SLOT, StructField("rides", LongType())]))
+BOROUGH_HOURLY = TableSpec(
+    "borough_hourly",
+    StructType([*_SLOT, StructField("rides", LongType())]),
+    bucket_by="unix_micros(hour_start)",
+)
 
 COUNTED_RIDES = TableSpec(
     "borough_hourly_rides",
@@ -28,7 +32,7 @@ COUNTED_RIDES = TableSpec(
 
 def count_borough_hours(
     lake: Lake,
-    changes: DataFrame,
+    changes: Feed,
     zones: DataFrame,
     interval: str | None = None,
     max_delay_hours: int = 72,
@@ -44,16 +48,16 @@ def count_borough_hours(
         F.col("location_id").alias("pickup_location_id"), "borough"
     )
     delay = F.unix_micros("created_on") - F.unix_micros("pickup_time")
-    timely = (
-        valid_trips(changes)
-        .where(delay.between(0, max_delay_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND))
-        .select(utc_hour_start("pickup_time").alias("hour_start"), "pickup_location_id", *RIDE_KEY)
-    )
+    in_time = delay.between(0, max_delay_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND)
+
+    def timely(rows: DataFrame) -> DataFrame:
+        hour = utc_hour_start("pickup_time").alias("hour_start")
+        return valid_trips(rows).where(in_time).select(hour, "pickup_location_id", *RIDE_KEY)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         rides = rows.join(boroughs.distinct(), "pickup_location_id").drop("pickup_location_id")
-        append_unseen(counted, rides, (*_SLOT.names, *RIDE_KEY), batch)
-        added = counted.read_appended(batch).groupBy(*_SLOT.names).agg(F.count("*").alias("rides"))
+        new = append_unseen(counted, rides, (*_SLOT.names, *RIDE_KEY), batch).read()
+        added = new.groupBy(*_SLOT.names).agg(F.count("*").alias("rides"))
         add_up(counts, added, _SLOT.names, batch)
 
-    return TableStream(timely, counts, apply, interval)
+    return TableStream(changes, counts, apply, interval, timely)

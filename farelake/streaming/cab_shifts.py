@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from farelake.functions.values import any_of
-from farelake.operators.changes import covering_ranges, merge
+from farelake.operators.changes import merge
+from farelake.operators.frames import cached, stack
 from farelake.rides import valid_trips
 from farelake.schemas import TRIP, pickup_week_field
 from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, TableSpec
-from farelake.streaming.runner import TableStream
+from farelake.storage.versions import Batch, TableSpec
+from farelake.streaming.runner import Feed, TableStream
 from farelake.streaming.state import append_unseen
 
+# Some clocks are years off, so one period around all new pickups would leave out few shifts.
+_PERIODS = 32
+
 CAB_SHIFTS = TableSpec(
     "cab_shifts",
     StructType()
@@ -24,7 +28,7 @@ CAB_SHIFTS = TableSpec(
     .add("first_pickup", TimestampType())
     .add("last_pickup", TimestampType())
     .add("pickups", LongType()),
-    cluster_by="last_pickup",
+    bucket_by="unix_micros(last_pickup)",
 )
 
 CAB_PICKUPS = TableSpec(
@@ -37,7 +41,7 @@ CAB_PICKUPS = TableSpec(
 
 def track_cab_shifts(
     lake: Lake,
-    changes: DataFrame,
+    changes: Feed,
     interval: str | None = None,
     max_pause: timedelta = timedelta(hours=2),
 ) -> TableStream:
@@ -47,25 +51,18 @@ def track_cab_shifts(
     """
     shifts, pickups = lake.table(CAB_SHIFTS), lake.table(CAB_PICKUPS)
     pause = max_pause // timedelta(microseconds=1)
-    usable = (
-        valid_trips(changes)
-        .where(F.col("pickup_time").isNotNull() & (F.col("cab_number") != ""))
-        .select("cab_number", "pickup_time")
-    )
+
+    def usable(rows: DataFrame) -> DataFrame:
+        is_known = F.col("pickup_time").isNotNull() & (F.col("cab_number") != "")
+        return valid_trips(rows).where(is_known).select("cab_number", "pickup_time")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        added = append_unseen(pickups, rows, rows.columns, batch)
-        new = pickups.read_appended(batch)
-        merge(
-            shifts,
-            _spans(new, pause),
-            affected=lambda stored: _within_reach(stored, new, pause),
-            combine=lambda spans: _join_spans(spans, pause),
-            batch=batch,
-            input_rows=added.input_rows,
-        )
+        new = append_unseen(pickups, rows, rows.columns, batch).read()
+        with cached(_spans(new, pause)) as spans:
+            touched = stack([spans, _within_reach(shifts.read(), new, pause)])
+            merge(shifts, touched, lambda stored: _join_spans(stack([stored, spans]), pause), batch)
 
-    return TableStream(usable, shifts, apply, interval)
+    return TableStream(changes, shifts, apply, interval, usable)
 
 
 def _spans(pickups: DataFrame, pause: int) -> DataFrame:
@@ -88,11 +85,15 @@ def _spans(pickups: DataFrame, pause: int) -> DataFrame:
 
 def _within_reach(shifts: DataFrame, pickups: DataFrame, pause: int) -> DataFrame:
     """The stored shifts near the periods of the new pickups, as a filter that reaches the scan."""
+    time = F.unix_micros("pickup_time")
+    bounds = F.min(time).alias("low"), F.max(time).alias("high")
+    first, last = map(F.lit, pickups.agg(*bounds).first())
+    periods = pickups.groupBy(F.width_bucket(time, first, last, _PERIODS)).agg(*bounds)
     return shifts.where(
         any_of(
             (F.col("last_pickup") >= F.timestamp_micros(F.lit(period.low - pause)))
             & (F.col("first_pickup") <= F.timestamp_micros(F.lit(period.high + pause)))
-            for period in covering_ranges(pickups, F.unix_micros("pickup_time"))
+            for period in periods.collect()
         )
     )
 

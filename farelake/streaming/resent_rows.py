@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from farelake.schemas import BRONZE_TRIP, TRIP, pickup_week_field
 from farelake.storage.lake import Lake
-from farelake.storage.table import TableSpec
-from farelake.streaming.runner import TableStream
+from farelake.storage.versions import Batch, TableSpec
+from farelake.streaming.runner import Feed, TableStream
 from farelake.streaming.state import append_unseen
 
 DISTINCT_TRIPS = TableSpec(
@@ -26,13 +26,15 @@ DISTINCT_TRIPS = TableSpec(
 )
 
 
-def drop_resent_rows(lake: Lake, changes: DataFrame, interval: str | None = None) -> TableStream:
+def drop_resent_rows(lake: Lake, changes: Feed, interval: str | None = None) -> TableStream:
     """Append each distinct trip row to :data:`DISTINCT_TRIPS` once, however late its copies come.
 
     Rows are copies if all nineteen trip columns agree. The first to arrive gives the file name and
     intake time.
     """
     table = lake.table(DISTINCT_TRIPS)
-    return TableStream(
-        changes, table, lambda rows, batch: append_unseen(table, rows, TRIP.names, batch), interval
-    )
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        append_unseen(table, rows.select(*BRONZE_TRIP.names), TRIP.names, batch)
+
+    return TableStream(changes, table, apply, interval)

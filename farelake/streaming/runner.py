@@ -8,8 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.storage.table import Batch, Table
+from farelake.storage.table import Table
+from farelake.storage.versions import Batch
+
+# The writer of batches that Spark numbers. Those read from a table go by its name and version.
+STREAM = "stream"
+
+# What can be streamed: a streaming DataFrame, or the rows that are appended to a table.
+Feed = DataFrame | Table
 
 
 class CheckpointLost(RuntimeError):
@@ -17,32 +25,37 @@ class CheckpointLost(RuntimeError):
 
 
 class TableStream:
-    """A started stream that hands each micro-batch to ``apply``.
+    """A started stream that hands each micro-batch, narrowed by ``prepare``, to ``apply``.
 
     Without an ``interval`` it takes what has arrived and stops; with one, such as ``"30 seconds"``,
-    it keeps looking. Spark repeats a batch that was cut short under the same number, so ``apply``
-    gets exactly-once results by passing the :class:`Batch` on to each write.
+    it keeps looking. Spark repeats a batch that was cut short, with the same rows and number, so
+    ``apply`` gets exactly-once results by passing the :class:`Batch` on to each write.
+
+    A table is streamed through its version records, so only published rows arrive. They keep the
+    columns that the table had when the stream started.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        feed: Feed,
         table: Table,
         apply: Callable[[DataFrame, Batch], object],
         interval: str | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        version = table.create()
-        checkpoint = table.checkpoint(version)
-        if version.generation in version.progress and not checkpoint.exists():
+        checkpoint = table.root / "checkpoint"
+        if STREAM in table.create().progress and not checkpoint.exists():
             # Batch numbers would start again, and new rows would pass for ones already applied.
             raise CheckpointLost(f"{checkpoint.path} is missing; restore it or rebuild the table")
-        self._writer = version.generation
-        self._apply = apply
+        self._feed, self._table, self._apply, self._prepare = feed, table, apply, prepare
+        self._columns = feed.snapshot().schema.names if isinstance(feed, Table) else None
         self._applying = threading.Lock()
+        self._stopping = False
         self._error: Exception | None = None
+        arrivals = feed.watch() if isinstance(feed, Table) else prepare(feed)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._query = (
-            rows.writeStream.foreachBatch(self._take)
+            arrivals.writeStream.foreachBatch(self._take)
             .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
@@ -60,25 +73,41 @@ class TableStream:
             self._query.processAllAvailable()
 
     def stop(self) -> None:
-        """Let the batch in hand finish, then stop. The next start resumes from here."""
+        """Let the batch in hand finish, begin no other, and stop. The next start resumes here."""
         with self._applying:
-            pass
+            self._stopping = True
         self._query.stop()
 
-    def _take(self, rows: DataFrame, number: int) -> None:
+    def _take(self, arrivals: DataFrame, number: int) -> None:
         with self._applying:
+            if self._stopping:
+                # Returning would tell Spark that the batch is done.
+                raise InterruptedError("the stream is being stopped")
             try:
-                self._apply(rows, Batch(self._writer, number))
+                if isinstance(self._feed, Table):
+                    self._take_version(arrivals.coalesce(1).agg(F.max("table_version")).first()[0])
+                else:
+                    self._apply(arrivals, Batch(STREAM, number))
             except Exception as error:
                 self._error = error
                 raise
 
+    def _take_version(self, number: int) -> None:
+        source = self._feed
+        version = source.version(min(number, source.latest().table_version))
+        batch, head = Batch(source.spec.name, version.table_version), self._table.head()
+        added = source.appended(head.progress.get(batch.writer), version)
+        # A repeated batch is handed on although the table has its rows: its update is unfinished.
+        if added.segments or head.has_applied(batch):
+            self._apply(self._prepare(added.read().select(*self._columns)), batch)
+
     @contextmanager
     def _raising_cause(self) -> Iterator[None]:
         """Raise what ``apply`` raised, rather than Spark's wrapper around its text."""
         try:
             yield
         except StreamingQueryException:
-            if self._error is None:
+            if self._error is not None:
+                raise self._error from self._error.__cause__
+            if not self._stopping:
                 raise
-            raise self._error from self._error.__cause__

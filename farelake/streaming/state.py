@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.values import is_among
-from farelake.operators.changes import BROADCAST_KEYS, merge, with_keys_of
+from farelake.operators.changes import merge
 from farelake.operators.frames import cached, stack
-from farelake.storage.table import Batch, Table, Version
+from farelake.storage.snapshot import Snapshot
+from farelake.storage.table import Table
+from farelake.storage.versions import Batch, Version
 
+# Up to this many row hashes, some tens of megabytes in memory, are sent to every executor.
+BROADCAST_KEYS = 1_000_000
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> Version:
-    """Append one row for each ``identity`` that the table does not hold yet; nulls match.
+
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> Snapshot:
+    """Append one row for each ``identity`` that the table lacks, nulls matching; return those.
 
     New and stored rows meet in one aggregate, so a flood of copies shrinks to one row per task
     before the only shuffle. Of several new copies, the one with the least other columns is kept.
@@ -22,7 +27,7 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch:
     """
     base = table.latest()
     if base.has_applied(batch):
-        return base
+        return table.appended(base.table_version - 1, base)
     rows = table.bind(rows)
     copies = rows.withColumn("_is_new", F.lit(True))
     if base.table_rows:
@@ -34,7 +39,8 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch:
         aggregates.append(F.min(F.struct(*rest)).alias("_first"))
     # With the hash in front, a sort by these keys seldom has to compare whole rows.
     unseen = copies.groupBy(F.xxhash64(*identity), *identity).agg(*aggregates).where("_is_unseen")
-    return table.append(unseen.select(*identity, *(f"_first.{name}" for name in rest)), batch)
+    version = table.append(unseen.select(*identity, *(f"_first.{name}" for name in rest)), batch)
+    return table.appended(base.table_version, version)
 
 
 def _possible_copies(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -52,17 +58,8 @@ def _possible_copies(table: Table, rows: DataFrame, identity: Sequence[str]) ->
     return stored.join(hashes, F.xxhash64(*identity) == F.col("_hash"), "left_semi")
 
 
-def add_up(
-    table: Table, increments: DataFrame, keys: Sequence[str], batch: Batch, keep: str = "true"
-) -> Version:
-    """Add increments to the table's sums per key, once per batch.
-
-    Every other column is a sum. Rows for which the SQL condition ``keep`` no longer holds go.
-    """
-
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums).where(keep)
-
+def add_up(table: Table, increments: DataFrame, keys: Sequence[str], batch: Batch) -> Version:
+    """Add increments to the table's sums per key, once per batch. Every other column is a sum."""
     with cached(table.bind(increments)) as bound:
-        return merge(table, bound, lambda stored: with_keys_of(stored, bound, keys), summed, batch)
+        sums = [F.sum(name).alias(name) for name in bound.columns if name not in keys]
+        return merge(table, bound, lambda old: stack([old, bound]).groupBy(*keys).agg(*sums), batch)

@@ -16,6 +16,12 @@ from tests.odd_tables import write_odd_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, since no result may depend on the zone."""
@@ -44,13 +50,13 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest folder of generated source tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Enough trips for estimates and models to be judged on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,10 +68,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def settled_segments(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make merges treat even tiny segments as large ones, and search them file by file."""
-    monkeypatch.setattr(changes, "FOLD_ROWS", 0)
-    monkeypatch.setattr(changes, "FOLD_RATIO", 0)
+def small_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make merges divide tables of a hundred rows as they would those of billions."""
+    monkeypatch.setattr(changes, "BUCKET_ROWS", 20)
+
+
+@pytest.fixture
+def tiny_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """The same for tables of a few rows."""
+    monkeypatch.setattr(changes, "BUCKET_ROWS", 1)
 
 
 @pytest.fixture

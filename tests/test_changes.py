@@ -3,17 +3,15 @@
 import math
 import uuid
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
-from farelake.operators import changes
-from farelake.operators.changes import ChangeOrder, diff_versions, upsert, with_keys_of
-from farelake.operators.compaction import live_files
-from farelake.storage.table import Batch, TableSpec
+from farelake.operators.changes import ChangeOrder, diff_versions, upsert
+from farelake.operators.upkeep import live_files
+from farelake.storage.versions import Batch, TableSpec
 from tests.building import INF, NAN, frame
-from tests.comparing import assert_rows, final_plan, tuples
+from tests.comparing import assert_rows, tuples
 
 SCHEMA = (
     StructType()
@@ -40,7 +38,7 @@ def rows_of(spark, rows):
 
 def new_table(lake):
     name = f"rides_{uuid.uuid4().hex}"
-    return lake.table(TableSpec(name, SCHEMA, partition_by="zone", cluster_by="ride"))
+    return lake.table(TableSpec(name, SCHEMA, partition_by="zone", rebalance=True, bucket_by="ride"))
 
 
 def newest(rows):
@@ -58,7 +56,7 @@ def newest(rows):
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 @given(st.lists(st.lists(CHANGE, max_size=10), min_size=2, max_size=3))
-def test_any_order_cut_and_replay_gives_the_same_table(spark, lake, settled_segments, deliveries):
+def test_any_order_cut_and_replay_gives_the_same_table(spark, lake, tiny_buckets, deliveries):
     table = new_table(lake)
     for delivery in [*deliveries, deliveries[0]]:
         upsert(table, rows_of(spark, delivery), ORDER)
@@ -67,7 +65,7 @@ def test_any_order_cut_and_replay_gives_the_same_table(spark, lake, settled_segm
     assert table.latest().table_rows == len(expected)
 
 
-def test_a_moved_row_leaves_its_partition_and_other_files_stay(spark, lake, settled_segments):
+def test_a_moved_row_leaves_its_partition_and_other_files_stay(spark, lake, tiny_buckets):
     table = new_table(lake)
     upsert(table, rows_of(spark, [(1, 1, 1, 1, 5.0), (2, 1, 1, 1, 5.0), (3, 1, 1, 2, 5.0)]), ORDER)
     untouched = tuples(live_files(table).where("partition = 2"))
@@ -86,22 +84,45 @@ def test_small_deliveries_do_not_pile_up_segments(spark, lake):
     assert replayed.table_version == version.table_version
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_keys_are_broadcast_only_if_counted_to_be_few(
-    spark, lake, set_conf, monkeypatch, limit, join
+def test_merges_rewrite_only_their_buckets_and_the_record_does_not_grow(spark, lake, small_buckets):
+    table = new_table(lake)
+    rides = [(2**40 * (ride % 3) + ride, 1, 0, ride % 2, 5.0) for ride in range(200)]
+    first = version = upsert(table, rows_of(spark, rides), ORDER)
+    assert len(first.segments) == 10 and max(segment.rows for segment in first.segments) < 30
+    for sent, (ride, *_) in enumerate(rides[::17], start=1):
+        before, version = version, upsert(table, rows_of(spark, [(ride, 1, sent, 7, 1.0)]), ORDER)
+        assert len(set(version.segments) - set(before.segments)) == 1
+    assert len(version.segments) == 10 and version.table_rows == 200
+    assert len(version.to_json()) < len(first.to_json()) + 10
+    assert table.read().where("zone = 7").count() == 12
+
+
+@settings(
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
+@given(st.lists(st.tuples(st.lists(CHANGE, min_size=4), st.lists(CHANGE)), min_size=2, max_size=2))
+def test_a_deletion_removes_all_but_strictly_newer_rows_whenever_they_come(
+    spark, lake, tiny_buckets, deliveries
 ):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.maxMetadataStringLength", "1000")
-    monkeypatch.setattr(changes, "BROADCAST_KEYS", limit)
-    stored = lake.publish("stored", rows_of(spark, [(ride, None, 1, 1, 1.0) for ride in range(9)]))
-    wanted = rows_of(spark, [(3, None, 2, 1, 1.0), (5_000_000_000, None, 2, 1, 1.0)])
-    found = with_keys_of(stored, wanted, ORDER.keys)
-    plan = final_plan(found)
-    assert join in plan and "GreaterThanOrEqual(ride,3),LessThanOrEqual(ride,3)" in plan
-    assert_rows(found, [(3, None, 1, 1, 1.0)])
-
-
-def test_a_diff_lists_inserts_updates_and_deletes_but_no_resends(spark, lake, settled_segments):
+    table = new_table(lake)
+    for changes, deletions in [*deliveries, deliveries[0]]:
+        upsert(table, rows_of(spark, changes), ORDER, deletions=rows_of(spark, deletions))
+    deleted = [row for _, deletions in deliveries for row in deletions]
+    assert_rows(
+        table.read(),
+        (
+            row
+            for row in newest(row for changes, _ in deliveries for row in changes)
+            if all(mark[:2] != row[:2] or (mark[2] or 0) < (row[2] or 0) for mark in deleted)
+        ),
+    )
+
+
+def test_a_diff_lists_inserts_updates_and_deletes_but_no_resends(spark, lake, tiny_buckets):
     table = new_table(lake)
     first = [(1, None, 1, 1, NAN), (2, 1, 1, 1, 5.0), (3, 1, 1, 2, 5.0)]
     second = [(1, None, 2, 1, NAN), (2, 1, 2, None, 6.0), (4, 1, 2, None, None)]

@@ -1,5 +1,6 @@
 """Landing, listing and typing CSV files. The faulty texts are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -12,9 +13,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Tim
 from farelake.functions.csv_cells import parse_cell, split_cells
 from farelake.jobs.trips import TripJobs
 from farelake.queries import csv_intake, csv_intake_sql
-from farelake.queries.workspace import read_source
-from farelake.sources import csv_files
-from farelake.sources.landing import land_files, list_files
+from farelake.sources import csv_files, text_blocks
+from farelake.sources.landing import IntakeTime, land_files, list_files
 from tests.building import utc
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -60,36 +60,112 @@ def test_splitting_undoes_the_standard_csv_writer(spark, quoting):
     assert [row[0] for row in lines.select(split_cells(F.col("line"))).collect()] == rows
 
 
+def jobs_on(spark, tmp_path, files, **settings):
+    """The jobs of a landing that holds files of these names and bytes, all a day old in 1970."""
+    folder = tmp_path / "landing" / "trip_csv"
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (86_400, 86_400))
+    return TripJobs.at(spark, str(folder.parent), str(tmp_path / "lake"), **settings)
+
+
 @pytest.mark.parametrize(
-    ("name", "pack", "large_from"),
+    ("name", "pack", "block_bytes"),
     [
         ("a+b c.csv", bytes, 2**20),
         ("a+b c.csv", bytes, 100),
-        ("[a]%20{b}*.csv", bytes, 100),
+        ("[a]%20{b}*#?.csv", bytes, 7),
         ("a.csv.gz", gzip.compress, 2**20),
+        ("a.csv.bz2", bz2.compress, 100),
     ],
 )
-def test_a_file_is_bound_by_its_one_header_whether_whole_split_or_packed(
-    spark, tmp_path, set_conf, monkeypatch, name, pack, large_from
+def test_a_file_is_ingested_and_audited_alike_whether_whole_split_or_packed(
+    spark, tmp_path, monkeypatch, name, pack, block_bytes
 ):
-    set_conf("spark.sql.files.maxPartitionBytes", "256")
-    set_conf("spark.sql.sources.binaryFile.maxLength", str(large_from))
-    monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", large_from)
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", block_bytes)
     header = "Total_Amount,ride id,RIDEID"
-    lines = [" "] * 200 + [header, *(f"{n}.5,{n},0" for n in range(100)), header, "1.0"]
-    path = tmp_path / "landing" / "trip_csv" / name
-    path.parent.mkdir(parents=True)
-    path.write_bytes(pack("\r\n".join(lines).encode("utf-8-sig")))
-    os.utime(path, (86_400, 86_400))
+    lines = [" "] * 200 + [header, *(f"{n}.5,{n},0" for n in range(100)), header, "1.0", "2.0,7\r"]
+    jobs = jobs_on(spark, tmp_path, {name: pack("\r\n".join(lines).encode("utf-8-sig"))})
 
-    jobs = TripJobs.at(spark, str(tmp_path / "landing"), str(tmp_path / "lake"))
     bronze = jobs.update("bronze_incremental").read("bronze_incremental")
     assert_rows(
         bronze.select("ride_id", "total_amount"),
-        [*((n, n + 0.5) for n in range(100)), (None, None), (None, 1.0)],
+        [*((n, n + 0.5) for n in range(100)), (None, None), (None, 1.0), (None, 2.0)],
     )
     provenance = bronze.select("file_name", "created_on").distinct()
     assert_rows(provenance, [(name, utc("1970-01-02 00:00"))])
+    bad_cells = jobs.publish_reports("csv_bad_cells").read("csv_bad_cells")
+    assert_rows(
+        bad_cells.select("line_number", "raw_text"),
+        [(302, "Total_Amount"), (302, "ride id"), (304, "7\r")],
+    )
+
+
+def test_the_audits_list_empty_and_packed_files_and_no_twins_without_data(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 8)
+    text = b"RideId\n1\n2\n3\n4\n5\nx\n"
+    files = {"a.csv": text, "b.csv.gz": gzip.compress(text), "c.csv": b"", "d.csv.gz": b""}
+    jobs = jobs_on(spark, tmp_path, files | dict.fromkeys(["e.csv", "f.csv"], b"RideId\r\n \r\n"))
+    reports = jobs.publish_reports("csv_file_validation", "resent_csv_files")
+    assert_rows(
+        reports.read("csv_file_validation").select("file_name", "data_lines", "bad_cells"),
+        [("a.csv", 6, 1), ("b.csv.gz", 6, 1)]
+        + [(name, 0, 0) for name in ("c.csv", "d.csv.gz", "e.csv", "f.csv")],
+    )
+    resent = reports.read("resent_csv_files").select("file_name", "first_file_name")
+    assert_rows(resent, [("b.csv.gz", "a.csv")])
+
+
+def test_reader_options_describe_the_dialect_and_bound_the_batches(spark, tmp_path):
+    options = {
+        "Sep": "|",
+        "quote": "'",
+        "header": "false",
+        "nullValue": "-",
+        "timestampFormat": "dd/MM/yyyy HH:mm",
+        "pathGlobFilter": "*.csv",
+        "maxBytesPerTrigger": "1",
+    }
+    files = {"a.csv": b"1|-|31/01/2024 23:30|x|||'O''Hara|\"2\"'|-", "b.csv": b"2", "c.txt": b"3"}
+    jobs = jobs_on(spark, tmp_path, files, csv_options=options)
+    bronze = jobs.update("bronze_incremental").read("bronze_incremental")
+    assert_rows(
+        bronze.select("ride_id", "pickup_time", "cab_number", "driver_license_number"),
+        [(1, utc("2024-01-31 23:30"), 'O\'Hara|"2"', None), (2, None, None, None)],
+    )
+    assert len(jobs.lake.open("bronze_incremental").latest().segments) == 2
+    bad_cells = jobs.publish_reports("csv_bad_cells").read("csv_bad_cells")
+    assert_rows(bad_cells, [("a.csv", 1, "drop_time", "x")])
+    with pytest.raises(ValueError, match="cleansource"):
+        jobs_on(spark, tmp_path, {}, csv_options={"cleanSource": "delete"})
+
+
+def test_by_the_clock_a_correction_wins_despite_its_old_modification_time(spark, tmp_path):
+    for name, amount in (("first.csv", 20), ("correction.csv", 10)):
+        text = f"RideId,TotalAmount,TripDistance\n1,{amount},1".encode()
+        jobs = jobs_on(spark, tmp_path, {name: text}, intake=IntakeTime.CLOCK)
+        silver = jobs.update("silver_incremental").read("silver_incremental")
+    assert_rows(silver.select("total_amount"), [(10.0,)])
+
+
+def test_later_runs_report_drift_from_the_stored_schema_and_leave_it(spark, tmp_path):
+    assert jobs_on(spark, tmp_path, {}).check_csv_schema().isEmpty()
+    assert jobs_on(spark, tmp_path, {"a": b"Id,Fare,Note\n1,2.5,x"}).check_csv_schema().isEmpty()
+    jobs_on(spark, tmp_path, {"b": b"note,FARE,i_d\n7,3,2"}).check_csv_schema()
+    jobs = jobs_on(spark, tmp_path, {"c": b"Id,Fare,Tip\n3000000000, ,", "d": b"\n"})
+    for _ in range(2):
+        assert_rows(
+            jobs.check_csv_schema(),
+            [
+                ("c", "id", "retyped", "int", "bigint"),
+                ("c", "note", "missing", "string", None),
+                ("c", "tip", "added", None, None),
+            ],
+        )
+    assert jobs.lake.open("csv_schema").latest().table_version == 0
 
 
 def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
@@ -124,13 +200,12 @@ def test_landed_files_hold_exactly_their_text_and_markers_are_not_listed(spark,
 
 
 def test_large_and_small_files_are_ingested_side_by_side(spark, sample_dir, monkeypatch):
-    sizes = read_source(spark, sample_dir, "trip_csv_files").select(F.octet_length("csv_text"))
-    monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", max(sizes.collect())[0] - 1)
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 5_000)
     bronze = csv_intake.bronze_csv_ingest(spark, sample_dir)
     assert_matches_sql(bronze, sample_dir, csv_intake_sql.BRONZE_CSV_INGEST)
 
 
 def test_large_archived_texts_are_audited_like_small_ones(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_TEXT_BYTES", 10)
+    monkeypatch.setattr(csv_files, "SPREAD_TEXT_BYTES", 10)
     findings = csv_intake.csv_file_validation(spark, odd_dir)
     assert_matches_sql(findings, odd_dir, csv_intake_sql.CSV_FILE_VALIDATION)

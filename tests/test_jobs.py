@@ -7,20 +7,23 @@ from pathlib import Path
 import pytest
 
 from farelake.cli import main
-from farelake.jobs.reports import REPORTS
+from farelake.jobs.reports import declare_reports
 from farelake.jobs.side_loads import REFUSED_BACKFILL_FILES
 from farelake.jobs.trips import TripJobs
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation
 from farelake.plans.gate import withdrawn_table
 from farelake.plans.logs import quality_log, update_log
-from farelake.plans.taxi import VIEW_INCREMENTAL
+from farelake.plans.taxi import SILVER_WITH_VOIDS, VIEW_INCREMENTAL
 from farelake.rides import VALID_RIDE_ID
 from farelake.schemas import TRIP
 from farelake.storage.lake import Lake
 from tests.building import arrow_rows, frame, trip, utc, write_parquet, zone_rows
 from tests.comparing import assert_rows
 
+COMPLETE = ("silver_complete", "gold_by_location", "gold_by_date")
+INCREMENTAL = ("silver_incremental", "gold_by_date_current", "gold_by_zone")
+
 
 class Site:
     """A landing folder with a zone file, and the jobs that read it."""
@@ -58,6 +61,20 @@ class Site:
     def failing_at(self, audit):
         return replace(self.jobs, lake=Lake(self.lake.spark, self.lake.root.path, audit=audit))
 
+    def crashing_at(self, victim, times=float("inf")):
+        """The jobs, with the next writes of rows to one table failing."""
+        crashes = []
+
+        def crash(table, version):
+            if table.spec.name == victim and version.input_rows and len(crashes) < times:
+                crashes.append(version)
+                raise OSError("the cluster went away")
+
+        return self.failing_at(crash)
+
+    def revenue(self, *tables):
+        return [self.lake.read(table).groupBy().sum("total_amount").first()[0] for table in tables]
+
     def command(self, *words):
         return main(["--landing", str(self.landing), "--lake", self.lake.root.path, *words])
 
@@ -76,7 +93,28 @@ def test_a_refused_complete_refresh_leaves_silver_and_gold(site):
     assert site.versions("silver_complete", "gold_by_date", "gold_by_location") == [0, 0, 0]
     assert_rows(site.lake.read("gold_by_date"), [(2024, 1, 10, 2, 4.0, 20.0)])
     logged = update_log(site.lake).read().where(f"run_id = '{refusal.value.run_id}'")
-    assert_rows(logged.select("outcome"), [("updated",), ("failed",), ("skipped",), ("skipped",)])
+    assert_rows(logged.select("outcome"), [("withheld",), ("failed",), ("skipped",), ("skipped",)])
+
+
+def test_a_failed_gold_write_leaves_silver_and_the_other_summary(site):
+    site.land_parquet(trip(1))
+    site.jobs.refresh_complete()
+    site.land_parquet(trip(2))
+    with pytest.raises(OSError):
+        site.crashing_at("gold_by_date").refresh_complete()
+    assert site.revenue(*COMPLETE) == [10.0] * 3
+    site.jobs.refresh_complete()
+    assert site.revenue(*COMPLETE) == [20.0] * 3
+
+
+@pytest.mark.parametrize("good_files", [0, 1, 2])
+def test_a_parquet_file_that_lacks_a_column_is_refused_by_name(site, good_files):
+    for ride in range(good_files):
+        site.land_parquet(trip(ride + 1))
+    site.land_parquet(trip(9), alter=lambda table: table.drop_columns("total_amount"))
+    with pytest.raises(SchemaMismatch, match=f"total_amount is missing in .*{site.files}.parquet"):
+        site.jobs.refresh_complete()
+    assert not site.lake.table(site.jobs.pipeline["bronze_complete"].spec).exists()
 
 
 def test_parquet_files_with_different_column_orders_bind_by_name(site):
@@ -128,7 +166,7 @@ def test_a_triggered_run_takes_only_what_is_new(site):
     site.jobs.refresh_incremental()
     assert_rows(site.lake.read("gold_by_zone"), [("Quay", "North", 2, 2.0, 17.0)])
     counts = quality_log(site.lake).read().where("rule_name = 'Valid_TotalAmount'")
-    assert_rows(counts.select("batch_number", "passed", "violated"), [(0, 2, 1), (1, 1, 1)])
+    assert_rows(counts.select("batch_number", "passed", "violated"), [(1, 2, 1), (2, 1, 1)])
 
 
 def test_a_halted_stream_stays_halted_until_its_bad_rows_are_withdrawn(site):
@@ -144,6 +182,8 @@ def test_a_halted_stream_stays_halted_until_its_bad_rows_are_withdrawn(site):
     assert_rows(site.silver(), [(1, 12.0), (2, 8.0)])
     withdrawn = site.lake.read(withdrawn_table("view_incremental"))
     assert_rows(withdrawn.select("ride_id", "total_amount"), [(0, 5.0), (None, -5.0)])
+    judged = quality_log(site.lake).read().where("rule_name = 'Valid_RideId' AND batch_number = 2")
+    assert_rows(judged.select("verdict", "violated"), [("refused", 2), ("accepted", 0)])
     site.land_csv((-1, 5))
     with pytest.raises(RuleViolation):
         site.jobs.refresh_incremental()
@@ -151,19 +191,16 @@ def test_a_halted_stream_stays_halted_until_its_bad_rows_are_withdrawn(site):
 
 @pytest.mark.parametrize("victim", ["bronze_incremental", "silver_incremental", "gold_by_zone"])
 def test_readers_see_nothing_of_a_crashed_update_and_a_restart_completes_it(site, victim):
-    def crash(table, version):
-        if table.spec.name == victim:
-            raise OSError("the cluster went away")
-
     site.land_csv((1, 10))
     site.jobs.refresh_incremental()
     site.land_csv((1, 12), (2, 8), (2, 8))
     with pytest.raises(OSError):
-        site.failing_at(crash).refresh_incremental()
-    assert_rows(site.lake.read(victim).select("total_amount"), [(10.0,)])
+        site.crashing_at(victim).refresh_incremental()
+    assert site.revenue(victim, *INCREMENTAL) == [10.0] * 4
     site.jobs.refresh_incremental()
     assert site.lake.read("bronze_incremental").count() == 4
     assert_rows(site.lake.read("gold_by_zone"), [("Quay", "North", 2, 2.0, 20.0)])
+    assert site.revenue(*INCREMENTAL) == [20.0] * 3
 
 
 def test_continuous_and_triggered_runs_take_over_from_each_other(site):
@@ -184,6 +221,30 @@ def test_a_continuous_run_ends_with_the_error_of_its_stream(site):
     assert not site.lake.spark.streams.active
 
 
+@pytest.mark.parametrize("victim", ["bronze_incremental", "gold_by_zone"])
+def test_a_continuous_run_outlives_a_passing_fault_and_stops_cleanly(site, victim):
+    jobs = replace(site.crashing_at(victim, times=1), retries=1)
+    with jobs.run_continuously("100 milliseconds") as running:
+        site.land_csv((1, 10))
+        running.catch_up()
+    assert site.revenue("bronze_incremental", *INCREMENTAL) == [10.0] * 4
+    failed = update_log(site.lake).read().where("outcome = 'failed'")
+    assert_rows(failed.select("dataset_name"), [(victim,)])
+    assert not site.lake.spark.streams.active
+
+
+def test_continuous_summaries_do_not_read_settled_buckets(site, small_buckets):
+    site.land_csv(*((ride, 1) for ride in range(1, 101)))
+    with site.jobs.run_continuously("100 milliseconds") as running:
+        silver = site.lake.open("silver_incremental")
+        # Spoilt on purpose: whatever still read the oldest rides would fail.
+        for file in Path(silver.root.path, "data", silver.latest().segments[0].name).rglob("*.parquet"):
+            file.write_bytes(b"spoilt")
+        site.land_csv((100, 5), (101, 7))
+        running.catch_up()
+    assert site.revenue("gold_by_date_current", "gold_by_zone") == [111.0] * 2
+
+
 def test_a_new_zone_edition_restates_the_summary_without_touching_trips(site):
     site.land_csv((1, 10))
     site.jobs.refresh_incremental()
@@ -212,9 +273,66 @@ def test_a_backfill_refuses_whole_files_and_can_be_repeated(spark, site):
     for _ in range(2):
         site.jobs.merge_backfill(backfill)
         assert_rows(site.lake.read("gold_by_date_current"), [(2024, 1, 10, 1, 2.0, 10.0)])
+        assert site.versions("bronze_backfill", *INCREMENTAL) == [0, 1, 1, 1]
     assert_rows(site.lake.read(REFUSED_BACKFILL_FILES), [("b", 2, 1)])
 
 
+def test_a_backfill_that_failed_after_it_was_stored_is_merged_by_its_repeat(spark, site):
+    site.jobs.refresh_incremental()
+    with pytest.raises(OSError):
+        site.crashing_at("gold_by_zone").merge_backfill(frame(spark, [trip(1)]))
+    assert site.silver().isEmpty()
+    site.jobs.merge_backfill(frame(spark, [trip(1)]))
+    assert site.revenue("bronze_backfill", *INCREMENTAL) == [10.0] * 4
+
+
+@pytest.mark.parametrize("victim", ["bronze_incremental", "gold_by_zone"])
+def test_withdrawn_files_leave_every_layer_together_and_for_good(spark, site, victim):
+    site.land_csv((1, 10), (2, 1))
+    site.land_csv((1, 100), (3, 1000))
+    site.jobs.refresh_incremental()
+    wrong = frame(spark, [trip(file_name="trips2.csv")])
+    with pytest.raises(OSError):
+        site.crashing_at(victim).withdraw_files(wrong)
+    assert site.revenue("bronze_incremental", *INCREMENTAL) == [1111.0, *[1101.0] * 3]
+
+    assert site.command("withdraw-files", "trips2.csv") == 0
+    assert site.revenue("bronze_incremental", *INCREMENTAL) == [11.0] * 4
+    settled = site.versions("bronze_incremental", *INCREMENTAL)
+    site.jobs.withdraw_files(wrong)
+    assert site.versions("bronze_incremental", *INCREMENTAL) == settled
+
+    (site.landing / "trip_csv" / "trips2.csv").write_text("RideId,TotalAmount,TripDistance\n3,9,1")
+    site.jobs.refresh_incremental()
+    site.jobs.rebuild_silver()
+    assert site.revenue("bronze_incremental", *INCREMENTAL) == [11.0] * 4
+
+
+def test_a_void_holds_through_a_rebuild_until_its_file_is_withdrawn(spark, site):
+    jobs = site.jobs.declaring(SILVER_WITH_VOIDS)
+    site.land_csv((1, 10), (2, 1))
+    site.land_csv((1, -10))
+    assert site.command("--apply-voids", "incremental") == 0
+    jobs.rebuild_silver()
+    assert site.revenue(*INCREMENTAL) == [1.0] * 3
+    jobs.withdraw_files(frame(spark, [trip(file_name="trips2.csv")]))
+    assert site.revenue(*INCREMENTAL) == [11.0] * 3
+
+
+def test_incremental_tables_can_lie_elsewhere_and_take_a_new_column(site, tmp_path):
+    elsewhere = [f"--location={name}={tmp_path / name}" for name in ("bronze_incremental", *INCREMENTAL)]
+    site.land_csv((1, 10))
+    assert site.command(*elsewhere, "incremental") == 0
+    assert site.command("add-column", "fees", "array<double>") == 1
+    assert site.command("add-column", "booking_fee", "double") == 0
+    (site.landing / "trip_csv" / "new.csv").write_text("RideId;BookingFee\n2;1.5")
+    assert site.command("--csv", "sep=;", "incremental") == 0
+    bronze = site.lake.read("bronze_incremental")
+    assert_rows(bronze.select("ride_id", "booking_fee"), [(1, None), (2, 1.5)])
+    assert all(f"{tmp_path}/bronze_incremental/" in file for file in bronze.inputFiles())
+    assert site.revenue(*INCREMENTAL) == [10.0] * 3
+
+
 def test_seed_and_backfill_are_bound_by_name_like_every_other_load(spark, site):
     site.jobs.refresh_incremental()
     respelt = {name: name.title().replace("_", "") for name in TRIP.names}
@@ -272,7 +390,7 @@ def test_every_report_is_published_from_the_lake_without_updating_it(site):
     site.jobs.update()
     site.land_parquet(trip(1))
     site.jobs.publish_reports()
-    assert site.versions("bronze_complete", *(r.name for r in REPORTS)) == [0] * (1 + len(REPORTS))
+    assert set(site.versions("bronze_complete", *(r.name for r in declare_reports()))) == {0}
     assert_rows(site.lake.read("primary_key_audit"), [(1, 2, 1, 1, "copies")])
     assert_rows(site.lake.read("csv_bad_cells"), [("trips2.csv", 2, "total_amount", "ten")])
     resent = site.lake.read("resent_csv_files").select("file_name", "first_file_name")
@@ -293,7 +411,7 @@ def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
         (["preview", "zones_silver"], "Quay"),
         (["preview", "delivery_quality"], "Valid_RideId"),
         (["preview", "charge_reconciliation", "--version", "0"], "balanced"),
-        (["folders", "silver_incremental"], "segment=merge"),
+        (["folders", "silver_incremental"], "write=merge"),
         (["history", "silver_incremental"], "merge"),
         (["describe", "bronze_complete"], "primary key"),
         (["lineage"], "trip_csv_files"),
@@ -308,7 +426,8 @@ def test_the_command_line_updates_names_and_shows_datasets(spark, site, capsys):
 def test_the_command_line_prices_by_the_newest_stored_model_and_forecasts(site):
     def ride(day, miles, price):
         start = utc(f"2024-01-{day}")
-        return trip(pickup_time=start, trip_distance=miles, total_amount=price * miles)
+        times = {"pickup_time": start, "drop_time": None}
+        return trip(**times, trip_distance=miles, total_amount=price * miles)
 
     site.land_parquet(ride(10, 1.0, 4), ride(10, 2.0, 4), ride(11, 1.0, 8), ride(11, 2.0, 8))
     site.jobs.update("silver_complete")

@@ -5,17 +5,18 @@ from pyspark.sql.types import LongType, StructType
 
 from farelake.operators.changes import ChangeOrder
 from farelake.operators.expectations import Action, Rule, RuleViolation
-from farelake.operators.frames import cached
 from farelake.plans.datasets import Mode, Pipeline, PipelineError, Source, Stored, View
+from farelake.plans.gate import Withdrawal
 from farelake.plans.logs import update_log
 from farelake.plans.update import Update
-from farelake.storage.table import Batch, TableSpec
+from farelake.sources import parquet_files
+from farelake.storage.versions import Batch, TableSpec
 from tests.comparing import assert_rows
 
 IDS = StructType().add("id", LongType())
 FILES = Source("files", read=lambda spark: spark.range(3))
 FEED = Source("feed", stream=lambda spark: None)
-UNOPENED = Source("unopened", stream=lambda spark: None, open_batch=cached)
+UNOPENED = Source("unopened", stream=lambda spark: None, open_files=lambda files, *_: files)
 BY_ID = ChangeOrder(("id",), "id")
 
 
@@ -93,7 +94,7 @@ def test_a_passing_fault_is_retried(lake):
         return rows
 
     Update(Pipeline([FILES, complete("copy", "files", query=flaky)]), lake, retries=2).run()
-    assert_rows(outcomes(lake), [("copy", "updated")])
+    assert_rows(outcomes(lake), [("copy", "retried"), ("copy", "retried"), ("copy", "updated")])
 
 
 def test_an_incremental_table_applies_its_query_and_rules_to_new_rows_only(spark, lake):
@@ -109,3 +110,29 @@ def test_an_incremental_table_applies_its_query_and_rules_to_new_rows_only(spark
         numbers.append(rows, Batch("test", number))
         Update(pipeline, lake).run()
     assert_rows(lake.read("doubled"), [(2,), (4,), (6,)])
+
+
+def test_a_bad_row_in_a_later_batch_withholds_the_earlier_ones_too(
+    spark, lake, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(parquet_files, "BATCH_BYTES", 1)
+    folder = str(tmp_path / "feed")
+    feed = Source("feed", stream=lambda spark: parquet_files.stream_files(spark, folder, IDS))
+    positive = Rule("Positive", "id > 0", Action.FAIL)
+    keyed = incremental("keyed", "feed", upsert_by=BY_ID, rules=(positive,))
+    pipeline = Pipeline([feed, keyed, complete("summary", "keyed")])
+
+    def land(*ids):
+        for number in ids:
+            spark.range(number, number + 1, numPartitions=1).write.parquet(folder, mode="append")
+
+    land(1)
+    Update(pipeline, lake).run()
+    land(2, 0)
+    with pytest.raises(RuleViolation):
+        Update(pipeline, lake).run()
+    assert lake.open("keyed").head().table_rows == 2
+    for name in ("keyed", "summary"):
+        assert_rows(lake.read(name), [(1,)])
+    Update(pipeline, lake, withdrawal=Withdrawal.ALL).run()
+    assert_rows(lake.read("summary"), [(1,), (2,)])

@@ -4,12 +4,12 @@ import pytest
 
 from farelake.jobs.monitors import start_monitor
 from farelake.operators.summaries import by_location
+from farelake.plans.taxi import GOLD_BY_LOCATION_CURRENT
 from farelake.plans.update import Update
 from farelake.queries import streams_sql
 from farelake.queries.workspace import Workspace
 from farelake.schemas import TRIP
 from farelake.storage.lake import Lake
-from farelake.streaming.location_totals import GOLD_BY_LOCATION_CURRENT, maintain_location_summary
 from tests.building import INF, NAN, frame, trip, utc
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
@@ -50,7 +50,7 @@ def test_arrival_order_batch_cuts_and_crashes_do_not_matter(work, odd_dir, name)
     assert_matches_sql(result, odd_dir, EXPECTED[name])
 
 
-def test_a_late_pickup_joins_two_shifts(spark, work, settled_segments):
+def test_a_late_pickup_joins_two_shifts(spark, work, tiny_buckets):
     def deliver(*times):
         work.deliver(frame(spark, [trip(pickup_time=utc(f"2024-01-10 {time}")) for time in times]))
         start_monitor(work.lake, "cab_shifts").wait()
@@ -60,15 +60,16 @@ def test_a_late_pickup_joins_two_shifts(spark, work, settled_segments):
     assert_rows(deliver("12:00", "12:00", "08:00"), [(1,), (4,), (1,)])
 
 
-def test_corrected_rides_leave_no_trace_in_the_location_summary(spark, work, settled_segments):
-    pipeline = work.jobs_on_deliveries().pipeline
+def test_corrected_rides_leave_no_trace_in_the_location_summary(spark, work, tiny_buckets):
+    jobs = work.jobs_on_deliveries(GOLD_BY_LOCATION_CURRENT)
+    pipeline = jobs.pipeline.leading_to(GOLD_BY_LOCATION_CURRENT.name)
 
     def deliver(day, *trips):
         intake = {"created_on": utc(f"2024-01-{day}")}
         work.deliver(frame(spark, [row | intake for row in trips]))
 
     def check():
-        maintain_location_summary(Update(pipeline, work.lake)).wait()
+        Update(pipeline, work.lake, by_differences=True).run()
         summary = work.lake.read(GOLD_BY_LOCATION_CURRENT.name)
         assert_rows(summary, tuples(by_location(work.lake.read("silver_incremental"))))
         return summary
@@ -79,7 +80,7 @@ def test_corrected_rides_leave_no_trace_in_the_location_summary(spark, work, set
     deliver(12, trip(2), trip(3), trip(9))
     with pytest.raises(OSError):
         crashing = crashing_before(work.lake, GOLD_BY_LOCATION_CURRENT.name)
-        maintain_location_summary(Update(pipeline, crashing)).wait()
+        Update(pipeline, crashing, by_differences=True).run()
     check()
     deliver(13, trip(4), trip(5), trip(6))
     assert_rows(check(), [(1, 2, 7, 14.0, 60.1)])

@@ -1,21 +1,23 @@
 """Publishing: versions, history, exactly-once appends, catalog names and compaction."""
 
+import threading
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from farelake.operators import compaction
 from farelake.operators.changes import upsert
-from farelake.operators.compaction import compact, live_files
 from farelake.operators.conform import SchemaMismatch
+from farelake.operators.upkeep import compact, data_folders, live_files
 from farelake.plans.taxi import BRONZE_INCREMENTAL
 from farelake.rides import RIDE_VERSIONS
-from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, TableNotPublished, TableSpec, WriteKind
-from farelake.streaming.runner import CheckpointLost, TableStream
+from farelake.storage.lake import Lake, TableMoved
+from farelake.storage.location import Location
+from farelake.storage.table import Table, TableNotPublished
+from farelake.storage.versions import Batch, TableSpec, WriteKind
+from farelake.streaming.runner import STREAM, CheckpointLost, TableStream
 from tests.building import frame, trip
 from tests.comparing import assert_rows, tuples
 
@@ -85,9 +87,7 @@ def test_a_later_session_finds_declaration_and_history(spark, lake):
     [{"partition_by": "ride_id"}, {"schema": StructType([TEXT_RIDE_ID, *BRONZE.schema[1:]])}],
     ids=["partitioning", "type"],
 )
-def test_a_changed_declaration_can_replace_the_rows_but_not_join_them(
-    spark, lake, settled_segments, change
-):
+def test_a_changed_declaration_can_replace_the_rows_but_not_join_them(spark, lake, change):
     lake.table(BRONZE).append(rides(spark, 1), Batch("feed", 0))
     changed = lake.table(replace(BRONZE, **change))
     with pytest.raises(SchemaMismatch, match="ride_id"):
@@ -100,19 +100,38 @@ def test_a_changed_declaration_can_replace_the_rows_but_not_join_them(
 
 def test_the_newest_of_many_versions_is_found(lake):
     table = lake.table(BRONZE)
-    draft = table.draft()
-    draft.create()
     for number in range(20):
-        assert table.adopt(draft).table_version == table.latest().table_version == number
+        added = table.add_column(f"fee_{number}", DoubleType())
+        assert added.table_version == table.latest().table_version == number
 
 
-def test_folders_are_needed_by_recent_versions_and_by_streams(spark, lake):
+def test_folders_are_needed_by_recent_versions_and_by_streams_that_lag(spark, lake):
     table = lake.table(BRONZE)
-    versions = [table.append(rides(spark, 1), Batch("feed", 0))]
+    versions = [table.append(rides(spark, ride)) for ride in (1, 2)]
     versions += [table.overwrite(rides(spark, 1, 2, 3)) for _ in range(3)]
-    needed = dict(table.folders(kept_versions=2).select("folder", "is_needed").collect())
-    folders = [f"{table.root.path}/data/segment={version.segments[0].name}" for version in versions]
-    assert needed == dict(zip(folders, [True, False, True, True]))
+    listed = data_folders(table, kept_versions=2, readers_at=[0]).select("folder", "is_needed")
+    folders = [f"{table.root.path}/data/{version.segments[-1].name}" for version in versions]
+    assert dict(listed.collect()) == dict(zip(folders, [False, True, False, True, True]))
+
+
+def test_tables_of_one_commit_appear_together_and_a_failed_one_is_resumed(spark, lake, tmp_path):
+    specs = BRONZE, replace(BRONZE, name="far", location=str(tmp_path / "far away"))
+    for spec in specs:
+        lake.table(spec).append(rides(spark, 1))
+        lake.table(spec, commit="failed").append(rides(spark, 2))
+        lake.table(spec, commit="next").resume()
+        assert ride_ids(lake.read(spec.name)) == [1] and lake.open(spec.name).history().count() == 1
+    far = Table.open(Location(spark, specs[1].location))
+    assert ride_ids(far.read()) == [1]
+    lake.commit("next")
+    assert ride_ids(lake.read(BRONZE.name)) == ride_ids(far.read()) == [1, 2]
+    assert not list((tmp_path / "lake" / "far").rglob("*.parquet"))
+
+
+def test_a_stored_table_cannot_be_declared_elsewhere(lake, tmp_path):
+    lake.table(BRONZE).create()
+    with pytest.raises(TableMoved):
+        lake.table(replace(BRONZE, location=str(tmp_path / "elsewhere")))
 
 
 def test_of_two_writers_from_one_version_the_second_is_refused(spark, lake):
@@ -128,10 +147,11 @@ def test_a_batch_is_appended_and_streamed_once_wherever_its_writer_dies(spark, l
     table, copy = lake.table(BRONZE), lake.table(replace(BRONZE, name="copy"))
     with pytest.raises(OSError):
         replace(table, audit=refuse).append(rides(spark, 1, 2), Batch("feed", 0))
-    assert table.read().isEmpty()
+    TableStream(table, copy, copy.append).wait()
+    assert table.read().isEmpty() and copy.read().isEmpty()
     for _ in range(2):
         assert table.append(rides(spark, 1, 2), Batch("feed", 0)).table_rows == 2
-    TableStream(table.read_stream(), copy, copy.append).wait()
+    TableStream(table, copy, copy.append).wait()
     assert ride_ids(table.read()) == ride_ids(copy.read()) == [1, 2]
 
 
@@ -143,37 +163,70 @@ def test_a_stream_that_dies_after_publishing_does_not_apply_the_batch_again(spar
         refuse(copy, copy.append(rows, batch))
 
     with pytest.raises(OSError):
-        TableStream(table.read_stream(max_bytes_per_batch=1), copy, append_and_die).wait()
-    TableStream(table.read_stream(max_bytes_per_batch=1), copy, copy.append).wait()
+        TableStream(table, copy, append_and_die).wait()
+    TableStream(table, copy, copy.append).wait()
     assert_rows(copy.read(), tuples(table.read()))
 
 
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, lake):
     table = lake.table(BRONZE)
-    table.append(rides(spark, 1), Batch(table.latest().generation, 4))
+    table.append(rides(spark, 1), Batch(STREAM, 4))
     with pytest.raises(CheckpointLost):
-        TableStream(table.read_stream(), table, table.append)
+        TableStream(table, table, table.append)
 
 
-def test_the_catalog_name_follows_the_newest_version(spark, tmp_path, settled_segments):
+def test_a_stream_that_is_stopped_finishes_its_batch_and_begins_no_other(spark, lake):
+    table, copy = lake.table(BRONZE), lake.table(replace(BRONZE, name="copy"))
+    table.append(rides(spark, 1))
+    begun, may_finish, batches = threading.Event(), threading.Event(), []
+
+    def slowly(rows, batch):
+        batches.append("begun")
+        begun.set()
+        may_finish.wait(60)
+        copy.append(rows, batch)
+        batches.append("finished")
+
+    stream = TableStream(table, copy, slowly, "10 milliseconds")
+    assert begun.wait(60)
+    table.append(rides(spark, 2))
+    threading.Timer(0.5, may_finish.set).start()
+    stream.stop()
+    assert stream.wait() and batches == ["begun", "finished"] and ride_ids(copy.read()) == [1]
+    TableStream(table, copy, copy.append).wait()
+    assert ride_ids(copy.read()) == [1, 2]
+
+
+def test_the_catalog_name_follows_the_newest_version(spark, tmp_path, tiny_buckets):
     lake = Lake(spark, str(tmp_path / "a lake's root"), database="named_tables")
-    table, name = lake.table(BRONZE), f"named_tables.{BRONZE.name}"
+    table, name = lake.table(replace(BRONZE, bucket_by="ride_id")), f"named_tables.{BRONZE.name}"
     table.create()
-    for changes in ([], [trip(1), trip(2, vendor_id=None)], [trip(1, total_amount=11.0)]):
+    first = [trip(1), trip(2, vendor_id=None), trip(3)]
+    for changes in ([], first, [trip(1, total_amount=11.0)]):
         upsert(table, frame(spark, changes), RIDE_VERSIONS)
         lake.name_table(table)
         assert spark.table(name).dtypes == table.read().dtypes
         assert_rows(spark.table(name), tuples(table.read()))
-    assert table.latest().segments[0].retired and spark.table(name).count() == 2
+    assert len(table.latest().segments) > 1 and spark.table(name).count() == 3
     assert spark.catalog.getTable(name).description == BRONZE.comment
     assert "primary key" in spark.catalog.listColumns(name)[0].description
 
 
-@pytest.mark.parametrize("files_per_pass", [4, 100])
-def test_compaction_leaves_a_file_per_partition_and_streams_nothing(
-    spark, lake, monkeypatch, files_per_pass
-):
-    monkeypatch.setattr(compaction, "FILES_PER_PASS", files_per_pass)
+def test_an_added_column_is_null_in_older_rows_also_under_the_catalog_name(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), database="widened_tables")
+    table = lake.table(BRONZE)
+    first = table.append(rides(spark, 1))
+    assert table.add_column("fee", DoubleType()).segments == first.segments
+    with pytest.raises(SchemaMismatch, match="already"):
+        table.add_column("FEE", DoubleType())
+    table.append(rides(spark, 2).withColumn("Fee", F.lit(1.5)))
+    table.append(rides(spark, 3))
+    lake.name_table(table)
+    for rows in (table.read(), spark.table(f"widened_tables.{BRONZE.name}")):
+        assert_rows(rows.select("ride_id", "fee"), [(1, None), (2, 1.5), (3, None)])
+
+
+def test_compaction_leaves_a_file_per_partition_that_a_new_stream_starts_from(spark, lake):
     table, copy = lake.table(BRONZE), lake.table(replace(BRONZE, name="copy"))
     for number, ids in enumerate([(1, 2, 3), (3, 4, 6), (7, 9)]):
         table.append(rides(spark, *ids), Batch("feed", number))
@@ -181,7 +234,10 @@ def test_compaction_leaves_a_file_per_partition_and_streams_nothing(
     compacted = compact(table)
     assert_rows(live_files(table).select("partition"), [(None,), (1,), (2,)])
     assert compacted.table_rows == 8 and compact(table).table_version == compacted.table_version
-    TableStream(table.read_stream(), copy, copy.append).wait()
+    assert table.appended(None, compacted).segments == compacted.segments
+    TableStream(table, copy, copy.append).wait()
+    folders = data_folders(table, 1, lake.readers_at(BRONZE.name))
+    assert_rows(folders.select("is_needed"), [(False,)] * 3 + [(True,)])
     assert_rows(table.read(), before)
     assert_rows(copy.read(), before)
 
@@ -190,7 +246,7 @@ def test_a_table_without_rows_has_no_files_to_list_or_compact(spark, lake):
     table = lake.table(BRONZE)
     for write in (table.create, lambda: table.append(rides(spark), Batch("feed", 0))):
         assert write().table_version == compact(table).table_version
-        assert live_files(table).isEmpty() and table.folders(kept_versions=1).isEmpty()
+        assert live_files(table).isEmpty() and data_folders(table, kept_versions=1).isEmpty()
 
 
 def test_compaction_shares_a_large_partition_among_files(spark, lake):
