@@ -7,9 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import stack
-from farelake.plans.datasets import Mode, View
-from farelake.plans.taxi import BRONZE_COMPLETE, PICKUP_DATE_COLUMNS, RIDE_COLUMNS, SILVER_COMPLETE
+from farelake.operators.frames import literal_rows, stack
 from farelake.queries.workspace import (
     DATE_COLUMNS,
     FEBRUARY,
@@ -21,18 +19,8 @@ from farelake.queries.workspace import (
 )
 from farelake.reports.traffic import borough_days
 from farelake.schemas import COMPLETE_SILVER_TRIP
-
-# For Silver alone, the landed trips need not be stored first.
-_UNSTORED_BRONZE = View(BRONZE_COMPLETE.name, Mode.COMPLETE, source="taxi_trips")
-
-# For one summary alone, Silver's rows need to be checked but neither they nor Bronze's stored.
-_UNSTORED_SILVER = View(
-    SILVER_COMPLETE.name,
-    Mode.COMPLETE,
-    source="taxi_trips",
-    columns=(*RIDE_COLUMNS, *PICKUP_DATE_COLUMNS),
-    rules=SILVER_COMPLETE.rules,
-)
+from farelake.storage.location import Location
+from farelake.storage.table import Table
 
 
 @rows_unless_refused(f"gold_table string, {ROUTE_COLUMNS}, {DATE_COLUMNS}, {TOTAL_COLUMNS}")
@@ -65,15 +53,13 @@ def silver_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
 @rows_unless_refused(f"{ROUTE_COLUMNS}, {TOTAL_COLUMNS}")
 def gold_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish rides, distance and revenue per pickup and drop location."""
-    jobs = Workspace(spark, data_dir).jobs(_UNSTORED_SILVER)
-    return jobs.update("gold_by_location").read("gold_by_location")
+    return Workspace(spark, data_dir).jobs().update("gold_by_location").read("gold_by_location")
 
 
 @rows_unless_refused(f"{DATE_COLUMNS}, {TOTAL_COLUMNS}")
 def gold_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish rides, distance and revenue per pickup day."""
-    jobs = Workspace(spark, data_dir).jobs(_UNSTORED_SILVER)
-    return jobs.update("gold_by_date").read("gold_by_date")
+    return Workspace(spark, data_dir).jobs().update("gold_by_date").read("gold_by_date")
 
 
 @rows_unless_refused(
@@ -116,5 +102,31 @@ def partition_pruned_read(
 ) -> DataFrame:
     """Publish all of Silver, then sum up one borough's days from its own partitions."""
     work = Workspace(spark, data_dir)
-    silver = work.jobs(_UNSTORED_BRONZE).update("silver_complete").read("silver_complete")
+    silver = work.jobs().update("silver_complete").read("silver_complete")
     return borough_days(silver, work.source("taxi_zones"), borough)
+
+
+_LOCATED = "dataset_name string, table_location string, rows_by_name bigint, rows_at_location bigint"
+
+
+@rows_unless_refused(_LOCATED)
+def dataset_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the complete job with each table declared at a place of its own, outside the lake.
+
+    One row per table counts it by its name, and as opened from that place alone.
+    """
+    work = Workspace(spark, data_dir)
+    base = f"{work.root}/elsewhere/"
+    places = {
+        "bronze_complete": "raw/trips",
+        "silver_complete": "checked/trips",
+        "gold_by_location": "marts/routes",
+        "gold_by_date": "finance/daily",
+    }
+    work.jobs().storing({name: base + place for name, place in places.items()}).refresh_complete()
+    report = []
+    for name in places:
+        path = work.lake.open(name).root.path
+        counts = work.lake.read(name).count(), Table.open(Location(spark, path)).read().count()
+        report.append((name, path.removeprefix(base), *counts))
+    return literal_rows(spark, report, _LOCATED)

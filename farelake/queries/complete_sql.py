@@ -40,3 +40,17 @@ WHERE {VALID} AND pickup_location_id IN (
     SELECT location_id FROM taxi_zones WHERE location_id > 0 AND borough = 'Brindlequay')
 GROUP BY ALL
 """
+
+DATASET_LOCATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset_name, '{place}' AS table_location, count(*) AS rows_by_name,
+        count(*) AS rows_at_location
+    FROM {rows}
+    """
+    for name, place, rows in (
+        ("bronze_complete", "raw/trips", "taxi_trips"),
+        ("silver_complete", "checked/trips", f"taxi_trips WHERE {VALID}"),
+        ("gold_by_location", "marts/routes", f"({GOLD_BY_LOCATION})"),
+        ("gold_by_date", "finance/daily", f"({GOLD_BY_DATE})"),
+    )
+)

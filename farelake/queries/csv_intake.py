@@ -6,11 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
+from farelake.jobs.csv_schema import CSV_SCHEMA
 from farelake.operators.frames import stack
 from farelake.queries.workspace import (
+    BRONZE_COPY,
     DATE_COLUMNS,
     FEBRUARY,
+    JANUARY,
     TOTAL_COLUMNS,
     ZONE_COLUMNS,
     Workspace,
@@ -18,7 +22,8 @@ from farelake.queries.workspace import (
     rows_unless_refused,
 )
 from farelake.reports import csv_audits
-from farelake.sources.landing import list_files
+from farelake.schemas import BRONZE_TRIP, CHANGE_COLUMNS
+from farelake.sources.landing import IntakeTime, land_files, list_files
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def triggered_ingest_runs(
             work.land_csv(arrivals)
         before = work.bronze.snapshot()
         work.jobs().update("bronze_incremental")
-        added = work.bronze.snapshot().read_missing_from(before)
+        added = work.bronze.snapshot().without(before).read()
         runs.append(
             added.agg(
                 F.lit(number).alias("run_number"),
@@ -108,10 +113,64 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     inferred = csv_audits.infer_column_types(work.source("trip_csv_files"))
     inferred = work.lake.publish("csv_column_types", inferred)
-    work.lake.publish("csv_schema", inferred.select("column_name", "merged_type").distinct())
+    work.lake.table(CSV_SCHEMA).overwrite(inferred.select("column_name", "merged_type").distinct())
     return inferred
 
 
 def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were sent again under a new name, each with the first that had its text."""
     return csv_audits.resent_files(read_source(spark, data_dir, "trip_csv_files"))
+
+
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pin the schema of the first files; list the later ones that add, lack or retype a column."""
+    work = Workspace(spark, data_dir)
+    files, landed = work.source("trip_csv_files"), F.unix_micros("landed_at")
+    is_first = landed == F.lit(files.agg(F.min(landed)).first()[0])
+    work.land_csv(files.where(is_first))
+    work.jobs().check_csv_schema()
+    work.land_csv(files.where(~is_first))
+    return work.jobs().check_csv_schema()
+
+
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY
+) -> DataFrame:
+    """Add ``booking_fee`` to Bronze at ``cut``, under a running ingest and a running copy of it.
+
+    Returns both tables, stacked. Earlier rows have no fee, and the copy keeps its old columns.
+    """
+    work = Workspace(spark, data_dir)
+    jobs = work.jobs(BRONZE_COPY)
+    early, late = work.csv_deliveries(cut)
+    work.land_csv(early)
+    with jobs.run_continuously("200 milliseconds", BRONZE_COPY.name) as running:
+        running.catch_up()
+        jobs.add_bronze_column("booking_fee", DoubleType())
+        work.land_csv(late)
+        running.catch_up()
+    return stack(
+        work.lake.read(table).select(F.lit(label).alias("dataset_name"), "*")
+        for label, table in (("bronze", "bronze_incremental"), ("downstream", BRONZE_COPY.name))
+    )
+
+
+@rows_unless_refused(
+    StructType([BRONZE_TRIP[name] for name in CHANGE_COLUMNS]).add("intake_run", IntegerType())
+)
+def intake_time_sequencing(
+    spark: SparkSession, data_dir: str, start: datetime = JANUARY, end: datetime = FEBRUARY
+) -> DataFrame:
+    """Order versions by the job's clock, so that files moved in late win however old they look.
+
+    The files of one period are held back for a second run. Returns Silver, with the ``intake_run``
+    that took each row in.
+    """
+    work = Workspace(spark, data_dir)
+    jobs = work.jobs(intake=IntakeTime.CLOCK)
+    earlier, held_back, later = work.csv_deliveries(start, end)
+    for files in (earlier.union(later), held_back):
+        land_files(files, work.landing.csv_trips, stamped=False)
+        last_run = jobs.update("silver_incremental")
+    intake_run = F.when(F.col("created_on") < last_run.started_at, 1).otherwise(2)
+    return last_run.read("silver_incremental").withColumn("intake_run", intake_run)

@@ -4,8 +4,11 @@ from farelake.queries.shared_sql import (
     CSV_BRONZE,
     CSV_LINES,
     DATE_PARTS,
+    FACTS,
     FEBRUARY,
+    JANUARY,
     TOTALS,
+    TYPED_CELLS,
     current_rides,
     named_cell,
     parsed_cell,
@@ -76,18 +79,21 @@ _NARROWEST_TYPE = """
         ELSE 'string' END
 """
 
-CSV_SCHEMA_INFERENCE = f"""
-WITH named AS (
-    SELECT file_name, column_name, cells[list_position(header, column_name)] AS cell
+_CELL_FITS = f"""
+named AS (
+    SELECT file_name, landed_at, column_name, cells[list_position(header, column_name)] AS cell
     FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM {CSV_LINES} WHERE place > 1)
 ), fits AS (
-    SELECT file_name, column_name,
+    SELECT file_name, landed_at, column_name,
         cell NOT LIKE '%.%' AND {parsed_cell("cell", "int")} IS NOT NULL AS is_int,
         cell NOT LIKE '%.%' AND {parsed_cell("cell", "bigint")} IS NOT NULL AS is_bigint,
         {parsed_cell("cell", "double")} IS NOT NULL AS is_double,
         {parsed_cell("cell", "timestamp")} IS NOT NULL AS is_time
     FROM named WHERE trim(cell, ' ') <> ''
-), per_file AS (
+)"""
+
+CSV_SCHEMA_INFERENCE = f"""
+WITH {_CELL_FITS}, per_file AS (
     SELECT column_name, {_NARROWEST_TYPE} AS inferred_type FROM fits GROUP BY column_name, file_name
 ), merged AS (
     SELECT column_name, {_NARROWEST_TYPE} AS merged_type FROM fits GROUP BY column_name
@@ -96,10 +102,50 @@ SELECT column_name, inferred_type, count(*) AS file_count, merged_type
 FROM per_file JOIN merged USING (column_name) GROUP BY ALL
 """
 
-RESENT_CSV_FILES = """
+RESENT_CSV_FILES = f"""
 SELECT file_name, landed_at, first_value(file_name) OVER same_text AS first_file_name,
     first_value(landed_at) OVER same_text AS first_landed_at
-FROM trip_csv_files WHERE csv_text <> ''
+FROM trip_csv_files WHERE file_name IN (SELECT file_name FROM {CSV_LINES} WHERE place > 1)
 WINDOW same_text AS (PARTITION BY csv_text ORDER BY landed_at, file_name)
 QUALIFY row_number() OVER same_text > 1
 """
+
+CSV_SCHEMA_DRIFT = f"""
+WITH {_CELL_FITS}, pinned AS (
+    SELECT column_name, {_NARROWEST_TYPE} AS stored_type FROM fits
+    WHERE landed_at = (SELECT min(landed_at) FROM trip_csv_files) GROUP BY column_name
+), later AS (
+    SELECT file_name, header FROM {CSV_LINES}
+    WHERE place = 1 AND landed_at > (SELECT min(landed_at) FROM trip_csv_files)
+), compared AS (
+    SELECT file_name, header, unnest(header) AS column_name FROM later
+    UNION SELECT file_name, header, column_name FROM later, pinned
+), found AS (
+    SELECT file_name, column_name, {_NARROWEST_TYPE} AS found_type FROM fits GROUP BY ALL
+)
+SELECT file_name, column_name,
+    CASE WHEN stored_type IS NULL THEN 'added'
+        WHEN NOT list_contains(header, column_name) THEN 'missing'
+        WHEN stored_type NOT IN ('string', found_type) AND found_type || '>' || stored_type
+            NOT IN ('int>bigint', 'int>double', 'bigint>double') THEN 'retyped' END AS drift_kind,
+    stored_type, found_type
+FROM compared LEFT JOIN pinned USING (column_name) LEFT JOIN found USING (file_name, column_name)
+WHERE drift_kind IS NOT NULL
+"""
+
+BRONZE_SCHEMA_EVOLUTION = f"""
+SELECT dataset_name, {TYPED_CELLS}, file_name, landed_at AS created_on,
+    CASE WHEN dataset_name = 'bronze' AND landed_at >= {FEBRUARY}
+        THEN {parsed_cell(named_cell("booking_fee"), "double")} END AS booking_fee
+FROM {CSV_LINES}, (VALUES ('bronze'), ('downstream')) datasets(dataset_name) WHERE place > 1
+"""
+
+_BY_RUN = f"""(
+    SELECT * REPLACE (if(created_on >= {JANUARY} AND created_on < {FEBRUARY}, 2, 1) AS created_on)
+    FROM {CSV_BRONZE}
+)"""
+
+# Without the intake time, which is that of the run.
+RIDES_BY_INTAKE_RUN = f"""
+SELECT ride_id, vendor_id, {FACTS}, created_on AS intake_run FROM {current_rides(_BY_RUN)}
+"""

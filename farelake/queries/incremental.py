@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.side_loads import apply_changes
+from farelake.functions.times import utc_date
 from farelake.operators.changes import diff_versions
 from farelake.operators.frames import stack
 from farelake.operators.summaries import restatement, summarise
 from farelake.plans.datasets import Mode, Stored
-from farelake.plans.taxi import SILVER_INCREMENTAL, VIEW_INCREMENTAL
+from farelake.plans.taxi import SILVER_INCREMENTAL, SILVER_WITH_VOIDS, VIEW_INCREMENTAL
 from farelake.queries.workspace import (
     DATE_COLUMNS,
     FEBRUARY,
@@ -28,7 +28,7 @@ from farelake.queries.workspace import (
 )
 from farelake.rides import VALID_RIDE_ID, VALID_TOTAL_AMOUNT, VALID_TRIP_DISTANCE
 from farelake.schemas import INCREMENTAL_SILVER_TRIP, PICKUP_DATE_PARTS, RIDE_FACTS, RIDE_KEY
-from farelake.storage.table import TableSpec
+from farelake.storage.versions import TableSpec
 
 
 @rows_unless_refused(INCREMENTAL_SILVER_TRIP)
@@ -48,7 +48,7 @@ def silver_trips_upsert(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (JANUARY, FEBRUARY)
 ) -> DataFrame:
     """Stream the feed into Silver delivery by delivery, keeping each ride's newest version."""
-    work = Workspace.for_replay(spark, data_dir)
+    work = Workspace(spark, data_dir)
     for delivery in work.feed_deliveries(*cuts):
         work.deliver(delivery)
         work.jobs_on_deliveries().update("silver_incremental")
@@ -68,7 +68,7 @@ def upsert_out_of_order(
     earlier, period, later = work.feed_deliveries(start, end)
     states = []
     for number, delivery in enumerate((period, later, earlier, period), start=1):
-        version = apply_changes(work.lake, VIEW_INCREMENTAL, silver, delivery)
+        version = work.jobs().apply_changes(delivery)
         totals = summarise(silver.read(version), "pickup_location_id")
         states.append(totals.withColumn("delivery_number", F.lit(number)))
     return stack(states)
@@ -95,10 +95,7 @@ def silver_version_diff(spark: SparkSession, data_dir: str, cut: datetime = FEBR
     """The rides inserted or changed between Silver before ``cut`` and Silver at the end."""
     work = Workspace(spark, data_dir)
     silver = work.lake.table(SILVER_INCREMENTAL.spec)
-    old, new = (
-        apply_changes(work.lake, VIEW_INCREMENTAL, silver, delivery)
-        for delivery in work.feed_deliveries(cut)
-    )
+    old, new = map(work.jobs().apply_changes, work.feed_deliveries(cut))
     return diff_versions(silver, old, new, RIDE_KEY, RIDE_FACTS).withColumns(
         {"old_amount": F.col("old.total_amount"), "new_amount": F.col("new.total_amount")}
     )
@@ -142,7 +139,7 @@ def incremental_full_rebuild(
 
     Returns the daily summary, which is as if the new rule had always applied.
     """
-    work = Workspace.for_replay(spark, data_dir)
+    work = Workspace(spark, data_dir)
     early, late = work.feed_deliveries(cut)
     work.deliver(early)
     work.jobs_on_deliveries().update("silver_incremental")
@@ -153,3 +150,59 @@ def incremental_full_rebuild(
     jobs.rebuild_silver()
     work.deliver(late)
     return jobs.update().read("gold_by_date_current")
+
+
+@rows_unless_refused(INCREMENTAL_SILVER_TRIP)
+def silver_apply_voids(
+    spark: SparkSession, data_dir: str, start: datetime = JANUARY, end: datetime = FEBRUARY
+) -> DataFrame:
+    """Silver in which a void removes its ride until a strictly newer version restores it.
+
+    A period is streamed first, then all later rows, all earlier ones and the period again. Both
+    summaries are published with each delivery.
+    """
+    work = Workspace(spark, data_dir)
+    jobs = work.jobs_on_deliveries(SILVER_WITH_VOIDS)
+    earlier, period, later = work.feed_deliveries(start, end)
+    for delivery in (period, later, earlier, period):
+        work.deliver(delivery)
+        jobs.refresh_incremental()
+    return work.lake.read("silver_incremental")
+
+
+@rows_unless_refused(f"valid_from timestamp, {ZONE_COLUMNS}, {TOTAL_COLUMNS}")
+def gold_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the zone summary with each ride under the zone list in force at its pickup time."""
+    jobs = Workspace(spark, data_dir).jobs_on_feed()
+    jobs.update("silver_incremental")
+    return jobs.summarise_zone_editions().read("gold_by_zone_as_of")
+
+
+@rows_unless_refused(
+    "ride_id bigint, vendor_id int, outcome string, old_created_on timestamp, old_amount double, "
+    "new_created_on timestamp, new_amount double"
+)
+def withdraw_applied_files(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 1, 15),
+    last_day: date = date(2024, 1, 21),
+) -> DataFrame:
+    """Publish the whole feed, then take back the files that brought rows on the given UTC days.
+
+    Lists the rides that were ``removed`` thereby, or ``reverted`` to another version.
+    """
+    work = Workspace(spark, data_dir)
+    jobs, silver = work.jobs_on_deliveries(), work.lake.table(SILVER_INCREMENTAL.spec)
+    work.deliver(work.source("trip_feed"))
+    jobs.refresh_incremental()
+    before = silver.latest()
+    jobs.withdraw_files(work.bronze.read().where(utc_date("created_on").between(first_day, last_day)))
+    changed = diff_versions(silver, before, silver.latest(), RIDE_KEY, ("created_on", *RIDE_FACTS))
+    return changed.withColumns(
+        {
+            "outcome": F.when(F.col("new").isNull(), "removed").otherwise("reverted"),
+            **{f"{side}_created_on": F.col(f"{side}.created_on") for side in ("old", "new")},
+            **{f"{side}_amount": F.col(f"{side}.total_amount") for side in ("old", "new")},
+        }
+    )

@@ -3,6 +3,7 @@
 from farelake.queries.shared_sql import (
     CURRENT_FEED,
     DATE_PARTS,
+    FACTS,
     FEBRUARY,
     JANUARY,
     PICKUP_DATE,
@@ -89,3 +90,38 @@ INCREMENTAL_FULL_REBUILD = f"""
 SELECT {DATE_PARTS}, {TOTALS}
 FROM {current_rides("trip_feed", "total_amount > 0 AND trip_distance >= 0")} GROUP BY ALL
 """
+
+SILVER_APPLY_VOIDS = f"""
+SELECT {SILVER_COLUMNS} FROM {CURRENT_FEED} ride
+WHERE NOT EXISTS (
+    FROM trip_feed void
+    WHERE void.total_amount < 0 AND void.created_on >= ride.created_on
+        AND void.ride_id = ride.ride_id AND void.vendor_id IS NOT DISTINCT FROM ride.vendor_id
+)
+"""
+
+GOLD_BY_ZONE_AS_OF = f"""
+WITH dated AS (
+    SELECT *, (SELECT max(valid_from) FROM taxi_zone_editions WHERE valid_from <= pickup_time) edition
+    FROM {CURRENT_FEED}
+)
+SELECT valid_from, zone_name, borough, {TOTALS}
+FROM dated JOIN taxi_zone_editions ON valid_from = edition AND {PICKUP_ZONE} GROUP BY ALL
+"""
+
+_REMAINING_FILES = """(
+    FROM trip_feed WHERE file_name NOT IN (
+        SELECT file_name FROM trip_feed
+        WHERE (created_on AT TIME ZONE 'UTC')::DATE BETWEEN '2024-01-15' AND '2024-01-21')
+)"""
+
+WITHDRAW_APPLIED_FILES = f"""
+WITH earlier AS (SELECT *, (created_on, {FACTS}) AS version FROM {CURRENT_FEED}),
+    later AS (SELECT *, (created_on, {FACTS}) AS version FROM {current_rides(_REMAINING_FILES)})
+SELECT earlier.ride_id, earlier.vendor_id, if(later.ride_id IS NULL, 'removed', 'reverted') outcome,
+    earlier.created_on AS old_created_on, earlier.total_amount AS old_amount,
+    later.created_on AS new_created_on, later.total_amount AS new_amount
+FROM earlier LEFT JOIN later
+    ON earlier.ride_id = later.ride_id AND earlier.vendor_id IS NOT DISTINCT FROM later.vendor_id
+WHERE earlier.version IS DISTINCT FROM later.version
+"""

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import replace
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farelake.jobs.side_loads import files_with_bad_ride_ids
 from farelake.jobs.trips import TripJobs
-from farelake.operators.compaction import live_files
 from farelake.operators.expectations import RuleViolation
 from farelake.operators.frames import stack
-from farelake.plans.datasets import Mode, Stored, View
-from farelake.plans.logs import quality_log
+from farelake.operators.upkeep import live_files
+from farelake.plans.logs import quality_log, update_log
 from farelake.plans.taxi import GOLD_BY_DATE, SILVER_COMPLETE
 from farelake.queries.workspace import (
+    BRONZE_COPY,
     FEBRUARY,
     JANUARY,
     MID_JANUARY,
@@ -28,15 +27,32 @@ from farelake.queries.workspace import (
     rows_unless_refused,
 )
 from farelake.rides import VALID_RIDE_ID
-from farelake.schemas import RIDE_KEY, TRIP
+from farelake.schemas import TRIP
 from farelake.storage.lake import Lake
-from farelake.storage.table import Table, TableSpec, Version
+from farelake.storage.table import Table
+from farelake.storage.versions import Version
 
 
 class Interrupted(Exception):
     """A drill has stopped the job between writing data and recording it."""
 
 
+@dataclass
+class _Faults:
+    """Fails the next ``left`` writes of rows to a dataset, after the data and before its record."""
+
+    dataset: str
+    left: float
+
+    def __call__(self, table: Table, version: Version) -> None:
+        if table.spec.name == self.dataset and version.input_rows and self.left:
+            self.left -= 1
+            raise Interrupted(f"before version {version.table_version} of {self.dataset}")
+
+    def striking(self, jobs: TripJobs) -> TripJobs:
+        return replace(jobs, lake=Lake(jobs.lake.spark, jobs.lake.root.path, audit=self))
+
+
 def failed_refresh_keeps_version(
     spark: SparkSession, data_dir: str, cut: datetime = JANUARY
 ) -> DataFrame:
@@ -78,7 +94,7 @@ def failed_refresh_keeps_version(
 
 def failed_stream_resume(spark: SparkSession, data_dir: str, cut: datetime = JANUARY) -> DataFrame:
     """Stream the backfill into Silver; when bad ride ids halt it, withdraw them and resume."""
-    work = Workspace.for_replay(spark, data_dir)
+    work = Workspace(spark, data_dir)
     jobs = work.jobs_on_deliveries()
     for delivery in cut_by_time(work.source("trip_backfill"), "created_on", cut):
         work.deliver(delivery)
@@ -124,25 +140,21 @@ def restart_after_crash(spark: SparkSession, data_dir: str, cut: datetime = FEBR
 def bronze_compaction(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (JANUARY, MID_JANUARY, FEBRUARY)
 ) -> DataFrame:
-    """Compact Bronze before the last delivery, under a stream that notes the keys it gets.
+    """Compact Bronze before the last delivery, under a stream that copies its rows.
 
     Per vendor: its rows after compaction, at the end and as streamed, and its number of files just
     before and after compaction.
     """
     work = Workspace(spark, data_dir)
-    bronze = work.bronze
-    keys = View("bronze_keys", Mode.INCREMENTAL, bronze.spec.name, RIDE_KEY)
-    key_schema = StructType([TRIP[name] for name in RIDE_KEY])
-    copy = Stored(TableSpec("streamed_keys", key_schema), Mode.INCREMENTAL, (keys.name,))
-    jobs = work.jobs_on_deliveries(keys, copy)
+    bronze, jobs = work.bronze, work.jobs_on_deliveries(BRONZE_COPY)
     *early, late = work.feed_deliveries(*cuts)
     for delivery in early:
         work.deliver(delivery)
-    jobs.update(copy.name)
+    jobs.update(BRONZE_COPY.name)
     scattered = bronze.latest()
     compacted = jobs.compact_bronze()
     work.deliver(late)
-    streamed = jobs.update(copy.name).read(copy.name)
+    streamed = jobs.update(BRONZE_COPY.name).read(BRONZE_COPY.name)
 
     counted = {
         "compacted_rows": bronze.read(compacted),
@@ -158,11 +170,63 @@ def bronze_compaction(
     )
 
 
-def _interrupt_before_publishing(jobs: TripJobs, dataset: str) -> None:
-    def stop(table: Table, version: Version) -> None:
-        if table.spec.name == dataset:
-            raise Interrupted(f"before version {version.table_version} of {dataset}")
+@rows_unless_refused(
+    "stage_number int, failed_attempts int, silver_rows bigint, gold_rides bigint, "
+    "total_amount double"
+)
+def continuous_retry(
+    spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY, retries: int = 2
+) -> DataFrame:
+    """Show that a continuous run outlives a passing fault, and keeps its tables in a lasting one.
 
-    lake = Lake(jobs.lake.spark, jobs.lake.root.path, audit=stop)
-    with suppress(Interrupted):
-        replace(jobs, lake=lake).update()
+    While it takes the files before ``cut``, as many Silver writes fail as it has retries. While it
+    takes the others, all fail and it gives up. Started again, it catches up. One row per stage
+    counts the failures that were logged and what readers saw afterwards.
+    """
+    work, faults = Workspace(spark, data_dir), _Faults("silver_incremental", retries)
+    jobs = faults.striking(replace(work.jobs(), retries=retries))
+    early, late = work.csv_deliveries(cut)
+    stages, logged = [], [0]
+
+    def report() -> None:
+        attempts = update_log(work.lake).read().where(F.col("dataset_name") == faults.dataset)
+        logged.append(attempts.where(F.col("outcome").isin("failed", "retried")).count())
+        silver_rows = work.lake.open(faults.dataset).latest().table_rows
+        totals = work.lake.read("gold_by_zone").agg(
+            F.lit(len(stages) + 1).alias("stage_number"),
+            F.lit(logged[-1] - logged[-2]).alias("failed_attempts"),
+            F.lit(silver_rows).cast("bigint").alias("silver_rows"),
+            F.zeroifnull(F.sum("total_rides")).alias("gold_rides"),
+            F.zeroifnull(F.sum("total_amount")).alias("total_amount"),
+        )
+        stages.append(totals)
+
+    with jobs.run_continuously("500 milliseconds") as running:
+        work.land_csv(early)
+        running.catch_up()
+        report()
+        faults.left = math.inf
+        work.land_csv(late)
+        _expect_interruption(jobs, faults.dataset, running.catch_up)
+    report()
+    with work.jobs().run_continuously("500 milliseconds") as running:
+        running.catch_up()
+    report()
+    return stack(stages)
+
+
+def _interrupt_before_publishing(jobs: TripJobs, dataset: str) -> None:
+    _expect_interruption(jobs, dataset, _Faults(dataset, 1).striking(jobs).update)
+
+
+def _expect_interruption(jobs: TripJobs, dataset: str, work: Callable[[], object]) -> None:
+    """Do work that a fault is to stop. It may go through only if it has no rows for the dataset."""
+    table = jobs.lake.open(dataset)
+    before = table.latest().table_version
+    try:
+        work()
+    except Interrupted:
+        return
+    published = range(before + 1, table.latest().table_version + 1)
+    if any(table.version(number).input_rows for number in published):
+        raise RuntimeError(f"{dataset} took new rows although the drill was to interrupt it")

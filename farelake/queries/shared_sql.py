@@ -83,11 +83,11 @@ CSV_LINES = r"""(
     SELECT *, [lower(translate(name, ' _', '')) FOR name IN names] AS header FROM headed
 )"""
 
-_TYPED_CELLS = ",\n".join(
+TYPED_CELLS = ",\n".join(
     f"{parsed_cell(named_cell(field.name), field.dataType.simpleString())} AS {field.name}"
     for field in TRIP
 )
 
 CSV_BRONZE = f"""(
-    SELECT {_TYPED_CELLS}, file_name, landed_at AS created_on FROM {CSV_LINES} WHERE place > 1
+    SELECT {TYPED_CELLS}, file_name, landed_at AS created_on FROM {CSV_LINES} WHERE place > 1
 )"""

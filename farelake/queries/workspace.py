@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from farelake.jobs.trips import TripJobs
 from farelake.operators.expectations import RuleViolation
-from farelake.plans.datasets import Dataset, Mode, Source
+from farelake.plans.datasets import Dataset, Mode, Source, Stored
 from farelake.plans.taxi import BRONZE_INCREMENTAL, taxi_pipeline
-from farelake.schemas import BRONZE_TRIP, CHANGE_COLUMNS, TRIP
-from farelake.session import apply_defaults, scratch_folder
+from farelake.schemas import BRONZE_TRIP, TRIP
+from farelake.session import scratch_folder
 from farelake.sources.landing import Landing, land_files
 from farelake.sources.parquet_files import stream_files
 from farelake.storage.lake import Lake
-from farelake.storage.table import Batch, TableSpec, Version
+from farelake.storage.versions import TableSpec, Version
 
 _log = logging.getLogger(__name__)
 
@@ -46,8 +46,16 @@ SOURCE_TABLES = {
     "trip_csv_files": "file_name string, landed_at timestamp, csv_text string",
     "taxi_zones": f"location_id int, {ZONE_COLUMNS}",
     "taxi_zones_revised": f"location_id int, {ZONE_COLUMNS}",
+    "taxi_zone_editions": f"location_id int, {ZONE_COLUMNS}, valid_from timestamp",
 }
 
+# A stream that passes Bronze's rows on as they are, to show what reaches its readers.
+BRONZE_COPY = Stored(
+    TableSpec("bronze_copy", BRONZE_TRIP, partition_by="vendor_id"),
+    Mode.INCREMENTAL,
+    inputs=(BRONZE_INCREMENTAL.name,),
+)
+
 Query = Callable[..., DataFrame]
 
 
@@ -58,8 +66,7 @@ def source_path(data_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of one of the :data:`SOURCE_TABLES`."""
-    reader = apply_defaults(spark).read.schema(SOURCE_TABLES[name])
-    return reader.parquet(source_path(data_dir, name))
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name))
 
 
 def cut_by_time(rows: DataFrame, column: str, *instants: datetime) -> list[DataFrame]:
@@ -105,16 +112,6 @@ class Workspace:
         self.landing = replace(Landing.under(data_dir), csv_trips=f"{self.root}/landing/trip_csv")
         self.bronze = self.lake.table(BRONZE_INCREMENTAL.spec)
 
-    @classmethod
-    def for_replay(
-        cls, spark: SparkSession, data_dir: str, columns: Collection[str] = CHANGE_COLUMNS
-    ) -> Workspace:
-        """A workspace whose Bronze only hands deliveries on, and so keeps just these columns."""
-        work = cls(spark, data_dir)
-        schema = StructType([field for field in BRONZE_TRIP if field.name in columns])
-        work.bronze = work.lake.table(TableSpec(BRONZE_INCREMENTAL.name, schema))
-        return work
-
     def source(self, name: str) -> DataFrame:
         """All rows of a source table."""
         return read_source(self.spark, self.data_dir, name)
@@ -137,13 +134,12 @@ class Workspace:
 
     def deliver(self, changes: DataFrame) -> Version:
         """Append recorded change rows to the incremental Bronze table, as its ingest would."""
-        batch = Batch("replay", self.bronze.latest().table_version + 1)
-        return self.bronze.append(changes.select(*self.bronze.spec.schema.names), batch)
+        return self.bronze.append(changes)
 
-    def jobs(self, *changed: Dataset, **landing: str) -> TripJobs:
-        """The jobs on the landed files, optionally with other declarations or landing paths."""
-        pipeline = taxi_pipeline(replace(self.landing, **landing)).replacing(*changed)
-        return TripJobs(pipeline, self.lake)
+    def jobs(self, *changed: Dataset, **landing: object) -> TripJobs:
+        """The jobs on the landed files, optionally with other declarations or landing settings."""
+        landed = replace(self.landing, **landing)
+        return TripJobs(taxi_pipeline(landed), self.lake, landed).declaring(*changed)
 
     def jobs_on_deliveries(self, *changed: Dataset) -> TripJobs:
         """The jobs, with Bronze filled by :meth:`deliver` instead of from CSV files."""

@@ -66,7 +66,7 @@ _CELLS = {
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
-    """Write all six source tables."""
+    """Write all seven source tables."""
     dice = random.Random(seed)
     backfill = _trips(dice, 120)
     backfill += [
@@ -80,11 +80,29 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "trip_csv_files": _csv_files(dice),
         "taxi_zones": zone_rows(*_ZONES),
         "taxi_zones_revised": zone_rows(*_REVISED_ZONES),
+        "taxi_zone_editions": _zone_editions(),
     }
+    mid_january = {"created_on": utc("2024-01-21 23:59:59.999999"), "file_name": "6"}
+    late_rows = arrow_rows(row | mid_january for row in _trips(dice, 80))
+    tables["trip_feed"] = pa.concat_tables([tables["trip_feed"], late_rows])
     for name, table in tables.items():
         write_parquet(folder / f"{name}.parquet", table)
 
 
+def _zone_editions() -> pa.Table:
+    """Editions that start right at pickup times, one of them without a usable zone."""
+    editions = {
+        "2024-01-31 04:00:00.000001": _REVISED_ZONES,
+        "2023-12-30 00:00": _ZONES,
+        "2024-01-31 20:00": _ZONES[-2:],
+        "2030-01-01 00:00": _ZONES,
+    }
+    return pa.concat_tables(
+        zone_rows(*zones).append_column("valid_from", [[utc(start)] * len(zones)])
+        for start, zones in editions.items()
+    )
+
+
 def _trips(dice: random.Random, count: int) -> list[dict]:
     def number() -> float | None:
         return dice.choice([NAN, INF, -INF, 1e300] if dice.random() < 0.03 else _NUMBERS)

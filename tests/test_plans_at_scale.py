@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.compaction import live_files
-from farelake.operators.summaries import by_zone
+from farelake.operators.summaries import by_zone, summarise
+from farelake.operators.upkeep import live_files
 from farelake.plans.taxi import SILVER_COMPLETE, SILVER_INCREMENTAL
-from farelake.queries import analytics, audits, complete
-from farelake.queries.workspace import read_source
+from farelake.queries import analytics, audits, complete, complete_sql, csv_intake
+from farelake.queries.workspace import FEBRUARY, Workspace, read_source
+from farelake.reports import traffic
 from farelake.rides import checked_zones, current_rides
-from farelake.schemas import TRIP
+from farelake.schemas import BRONZE_TRIP
 from farelake.session import apply_defaults, materialised, shared_folder
-from farelake.sources.csv_files import open_batch
-from farelake.storage.snapshot import FILE
-from tests.comparing import final_plan, paths_to_scans
+from farelake.sources.csv_files import read_rows
+from farelake.sources.landing import list_files
+from tests.comparing import assert_matches_sql, final_plan, paths_to_scans
 
 REPORTS = [
     audits.file_provenance_summary,
@@ -55,17 +56,40 @@ def test_reports_prune_columns_and_aggregate_before_their_first_shuffle(spark, o
 
 def test_the_zone_summary_joins_totals_and_pushes_its_rules_into_the_scans(spark, odd_dir):
     rides = current_rides(read_source(spark, odd_dir, "trip_feed"))
-    plan = final_plan(by_zone(rides, checked_zones(read_source(spark, odd_dir, "taxi_zones"))))
+    totals = summarise(rides, "pickup_location_id")
+    plan = final_plan(by_zone(totals, checked_zones(read_source(spark, odd_dir, "taxi_zones"))))
     assert plan.index("Join") < plan.index("Aggregate(keys=[pickup_location_id")
     assert "GreaterThan(total_amount,0.0)" in plan and "GreaterThan(location_id,0)" in plan
 
 
 def test_csv_lines_are_typed_without_a_shuffle_and_headers_are_split_once(spark, odd_dir):
-    archive = read_source(spark, odd_dir, "trip_csv_files")
-    files = archive.selectExpr("'' AS uri", "file_name", "landed_at AS created_on", "csv_text")
-    with open_batch(files, TRIP) as rows:
-        plan = final_plan(rows)
-    assert not re.search("Exchange|Python", plan) and plan.count("translate(") == 1
+    work = Workspace(spark, odd_dir)
+    work.land_csv(work.source("trip_csv_files"))
+    listed = materialised(list_files(spark, work.landing.csv_trips, with_uris=True))
+    files = listed.withColumnRenamed("modified_at", "landed_at")
+    typing, _, fetching = final_plan(read_rows(files, BRONZE_TRIP, FEBRUARY, work.landing)).partition(
+        "MapInArrow"
+    )
+    assert not re.search("Exchange|Python|InMemory", typing) and typing.count("translate(") == 1
+    assert "csv_text" not in fetching.partition("Exchange")[2]
+
+
+def test_the_key_audit_scans_once_and_aggregates_before_its_first_shuffle(spark, odd_dir):
+    plan = final_plan(audits.primary_key_audit(spark, odd_dir))
+    (above_scan,) = paths_to_scans(plan)
+    assert "Join" not in plan and above_scan.rfind("Aggregate") > above_scan.rfind("Exchange")
+
+
+def test_the_inventory_lists_the_top_level_once_in_arrow_batches(spark, odd_dir):
+    plan = final_plan(csv_intake.landing_inventory(spark, odd_dir))
+    assert plan.count("Range (") == 1 and plan.count("MapInArrow") == 2 and "Python" not in plan
+
+
+def test_a_borough_of_too_many_locations_to_list_is_joined(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(traffic, "MAX_LISTED_PARTITIONS", 1)
+    days = complete.partition_pruned_read(spark, odd_dir)
+    assert "LeftSemi" in final_plan(days)
+    assert_matches_sql(days, odd_dir, complete_sql.PARTITION_PRUNED_READ)
 
 
 def test_a_borough_is_read_from_its_own_partitions(spark, odd_dir):
@@ -83,7 +107,7 @@ def test_a_hot_location_is_written_by_several_tasks(spark, lake, set_conf, datas
     hot = F.when(F.col("ride_id") % 2 == 0, 83).otherwise(F.col("ride_id") % 20)
     table = lake.table(dataset.spec)
     table.overwrite(rows.withColumn("pickup_location_id", hot))
-    per_file = table.snapshot().read(with_files=True).groupBy(FILE).count()
+    per_file = table.read().groupBy("_metadata.file_path").count()
     assert per_file.agg(F.max("count")).first()[0] < 30_000
     assert live_files(table).count() < 40
 
@@ -97,3 +121,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 def test_settings_of_the_deployment_are_left_alone(spark, set_conf):
     set_conf("spark.sql.files.openCostInBytes", "1m")
     assert apply_defaults(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
+
+
+def test_a_session_that_is_handed_in_keeps_its_settings(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    complete.zones_refresh(session, odd_dir).collect()
+    assert session.conf.getAll == before

@@ -1,8 +1,10 @@
 """Queries with a column that SQL cannot fix: the rest is compared, and that column is checked."""
 
+import inspect
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +19,40 @@ from farelake.queries import (
     incremental,
     recovery,
     recovery_sql,
+    streams,
 )
 from farelake.queries.workspace import read_source
 from farelake.schemas import BRONZE_TRIP, RIDE_FACTS, RIDE_KEY, TRIP
 from farelake.sources.landing import Landing
-from tests.building import arrow_rows, trip, write_parquet
+from tests.building import arrow_rows, trip, utc, write_parquet
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
+REFUSING_QUERIES = [
+    query
+    for module in (catalog, complete, csv_intake, incremental, recovery, streams)
+    for _, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and hasattr(query, "__wrapped__")
+]
+
+
+@pytest.fixture(scope="module")
+def bad_id_dir(tmp_path_factory, odd_dir):
+    """Source tables with a ride id of 0, on a row that the other rules would drop."""
+    folder = tmp_path_factory.mktemp("bad_id")
+    rows = [trip(1), trip(0, total_amount=None)]
+    files = {
+        "file_name": ["a.csv"],
+        "landed_at": [utc("2024-01-11")],
+        "csv_text": ["RideId,TotalAmount,TripDistance\n1,5,1\n0,,1"],
+    }
+    write_parquet(folder / "taxi_trips.parquet", arrow_rows(rows, TRIP))
+    write_parquet(folder / "trip_feed.parquet" / "part.parquet", arrow_rows(rows))
+    write_parquet(folder / "trip_csv_files.parquet", pa.table(files))
+    for table in Path(odd_dir).iterdir():
+        if not (folder / table.name).exists():
+            shutil.copy(table, folder)
+    return str(folder)
+
 
 def test_bronze_holds_every_row_with_its_file_and_one_load_time(spark, odd_dir):
     bronze = complete.bronze_trips_load(spark, odd_dir)
@@ -94,12 +123,25 @@ def test_the_catalog_describes_the_stored_declarations(spark, odd_dir):
         assert (table_comment is not None) == is_bronze
 
 
-@pytest.mark.parametrize("query", [complete.gold_by_date, incremental.gold_by_zone])
-def test_a_refused_update_gives_no_rows_and_says_why(spark, odd_dir, tmp_path, caplog, query):
-    rows = [trip(1), trip(0, total_amount=None)]
-    write_parquet(tmp_path / "taxi_trips.parquet", arrow_rows(rows, TRIP))
-    write_parquet(tmp_path / "trip_feed.parquet" / "part.parquet", arrow_rows(rows))
-    shutil.copy(Path(odd_dir) / "taxi_zones.parquet", tmp_path)
-    refused = query(spark, str(tmp_path))
-    assert refused.isEmpty() and refused.dtypes == query(spark, odd_dir).dtypes
+def test_a_later_run_beats_an_earlier_one_by_the_clock(spark, odd_dir):
+    silver = csv_intake.intake_time_sequencing(spark, odd_dir)
+    assert_matches_sql(silver.drop("created_on"), odd_dir, csv_intake_sql.RIDES_BY_INTAKE_RUN)
+    runs = sorted(tuples(silver.select("created_on", "intake_run").distinct()))
+    assert [run for _, run in runs] == [1, 2]
+
+
+@pytest.mark.parametrize("query", REFUSING_QUERIES)
+def test_a_refused_update_gives_no_rows_and_says_why(spark, bad_id_dir, caplog, query):
+    assert query(spark, bad_id_dir).isEmpty()
     assert "Valid_RideId" in caplog.text
+
+
+@pytest.mark.parametrize("query", [complete.gold_by_date, incremental.gold_by_zone])
+def test_a_refused_update_keeps_the_columns_of_its_result(spark, odd_dir, bad_id_dir, query):
+    assert query(spark, bad_id_dir).dtypes == query(spark, odd_dir).dtypes
+
+
+def test_the_crash_drill_fails_if_nothing_crashes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recovery._Faults, "__call__", lambda *_: None)
+    with pytest.raises(RuntimeError, match="was to interrupt"):
+        recovery.restart_after_crash(spark, odd_dir)
