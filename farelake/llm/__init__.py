@@ -9,10 +9,3 @@ They take a DataFrame with an integer ``doc_id`` and a ``text`` and share these
 - A row without an id is scanned and scored like any other, but is compared with no other row.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions that they run, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
