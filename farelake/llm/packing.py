@@ -2,7 +2,8 @@
 
 Partitions are packed by best-fit decreasing. Dual feasible functions give a lower bound on the
 sequences of each, which certifies it as optimal or shows a gap. Partitions with a gap exchange the
-documents of their unfilled sequences and are packed again.
+documents of their unfilled sequences and are packed again. So do partitions that are optimal only
+for want of short pieces, since they have the room that the others need.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ PARTITION_PIECES = 100_000
 
 _ENCODED_BYTES = 2**22
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-# ``gap`` is how many sequences the piece's partition has beyond its lower bound.
-_PLACES = "key long, length long, sequence_id long, offset long, room long, partition long, gap long"
+# A piece ``is_loose`` if it is to go into the next exchange.
+_PLACES = "key long, length long, sequence_id long, offset long, is_loose boolean"
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,9 @@ class Packing:
     def sequences(self) -> DataFrame:
         """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+        joined = F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
         return self.pieces.groupBy("sequence_id").agg(
-            F.aggregate(parts["token_ids"], F.lit(b""), F.concat).alias("token_ids"),
+            joined.alias("token_ids"),
             parts["doc_id"].alias("doc_ids"),
             parts["offset"].alias("offsets"),
         )
@@ -105,7 +107,8 @@ def place_pieces(
     """
     alone = pieces.selectExpr("key", "length", "key AS sequence_id", "0L AS offset")
     settled, loose = [alone.where(F.col("length") == capacity)], alone.where(f"length < {capacity}")
-    (count, sequences), is_loose = (loose.count(),) * 2, F.expr("gap > 0 AND room > 0")
+    count = sequences = loose.count()
+    is_loose, is_first = F.col("is_loose"), F.col("offset") == 0
     for turn in range(exchanges + 1):
         # Whole sequences are dealt, so each partition can tell by itself whether it has gained.
         partitions = max(1, math.ceil(count / partition_pieces))
@@ -114,8 +117,7 @@ def place_pieces(
         )
         packed = stored(map_groups(dealt, ["partition"], partial(_repack, capacity), _PLACES))
         settled.append(packed.where(~is_loose))
-        loose, is_first = packed.where(is_loose), F.col("offset") == 0
-        before = sequences
+        loose, before = packed.where(is_loose), sequences
         totals = (F.count_if(each) for each in (is_first, is_loose, is_first & is_loose))
         after, count, sequences = packed.agg(*totals).first()
         if after == before or not count:
@@ -191,5 +193,5 @@ def _repack(capacity: int, partition: pa.Table) -> Sequence:
     _, sequences = np.unique(sequence_ids, return_inverse=True)
     rooms = capacity - np.bincount(sequences, lengths).astype(np.int64)
     gap = len(rooms) - lower_bound(*np.unique(lengths, return_counts=True), capacity)
-    placed = keys, lengths, sequence_ids, offsets, rooms[sequences]
-    return *placed, partition["partition"], np.full(len(keys), gap)
+    takes_part = gap > 0 or rooms.sum() >= capacity
+    return keys, lengths, sequence_ids, offsets, takes_part & (rooms[sequences] > 0)
