@@ -64,7 +64,9 @@ class CharacterNetwork(NamedTuple):
         return cls(*(each.astype(np.float32) for each in weights))
 
     @classmethod
-    def trained(cls, examples: Sequence[Example], labels: np.ndarray, steps: int) -> CharacterNetwork:
+    def trained(
+        cls, examples: Sequence[Example], labels: np.ndarray, steps: int
+    ) -> CharacterNetwork:
         """Fit by Adam on batches that draw both labels equally often; both must occur.
 
         A third of the time an example is shown in the context of another, so that the network also
@@ -81,9 +83,9 @@ class CharacterNetwork(NamedTuple):
                 (examples[context][0], examples[row][1], examples[context][2])
                 for row, context in zip(rows, contexts, strict=True)
             ]
-            gradients = network.gradients(batch, labels[rows])
+            slopes = network.gradients(batch, labels[rows])
             rate = LEARNING_RATE * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for weights, slope, mean, square in zip(network, gradients, means, squares, strict=True):
+            for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 weights -= rate * mean / (np.sqrt(square) + 1e-6)

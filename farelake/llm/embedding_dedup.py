@@ -39,7 +39,7 @@ _PACKED = "tile long, nodes array<long>, codes binary, scales array<double>, err
 
 
 class Quantised(NamedTuple):
-    """Unit vectors as ``scales`` times int8 ``codes``; ``errors`` are the lengths of what is lost."""
+    """Unit vectors as ``scales`` times int8 ``codes``; ``errors`` are the lengths of the rests."""
 
     codes: np.ndarray
     scales: np.ndarray
@@ -130,7 +130,7 @@ def near_duplicate_vectors(
 
 
 def _neighbours(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per linked ``node`` and pair of tiles, its ``partners`` there and a ``root`` that it reaches."""
+    """Per linked ``node`` and pair of tiles, its ``partners`` there and a ``root`` it reaches."""
     placed, pairs = _tiles(distinct, threshold, tile_rows)
     packed = map_groups(placed, ["tile"], _pack, _PACKED)
     sides = pairs.select("*", F.explode(F.array_distinct(F.array(*_TILE_PAIR))).alias("tile"))

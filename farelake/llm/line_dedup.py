@@ -33,7 +33,8 @@ KEYS_PER_WORD = 4
 BROADCAST_WORDS = 2_000_000
 
 _LINES = "doc_id long, variant long, line int, key binary, hash long, bits long"
-_FILTERS = "word long, once long, twice long"
+_FILTER_NAMES = ["word", "once", "twice"]
+_FILTERS = ", ".join(f"{name} long" for name in _FILTER_NAMES)
 
 
 def drop_repeated_lines(
@@ -71,9 +72,7 @@ def drop_repeated_lines(
 
 def twice_seen_filter(hashes: DataFrame, words: int) -> DataFrame:
     """The words (``word``, ``twice``) that have bits of a ``hash`` which may occur twice."""
-    single = hashes.select(
-        _word(words).alias("word"), F.col("bits").alias("once"), F.lit(0).cast("long").alias("twice")
-    )
+    single = hashes.select(_word(words), "bits", F.lit(0).cast("long")).toDF(*_FILTER_NAMES)
     # Merged before the shuffle too, so that a frequent line leaves each task as one word.
     per_task = single.sortWithinPartitions("word").mapInArrow(_merge_sorted, _FILTERS)
     merged = per_task.repartition("word").sortWithinPartitions("word")
@@ -128,13 +127,13 @@ def _keyed_lines(
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge filter rows that come in the order of their words; the last word waits for more."""
-    names, waiting = ["word", "once", "twice"], np.empty((3, 0), np.int64)
+    waiting = np.empty((3, 0), np.int64)
     for batch in batches:
-        rows = np.hstack([waiting, np.stack([batch[name].to_numpy() for name in names])])
+        rows = np.hstack([waiting, np.stack([batch[name].to_numpy() for name in _FILTER_NAMES])])
         merged = _merge_words(*rows)
         waiting = merged[:, -1:]
-        yield pa.record_batch(list(merged[:, :-1]), names)
-    yield pa.record_batch(list(waiting), names)
+        yield pa.record_batch(list(merged[:, :-1]), _FILTER_NAMES)
+    yield pa.record_batch(list(waiting), _FILTER_NAMES)
 
 
 def _merge_words(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:

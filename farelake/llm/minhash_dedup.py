@@ -49,7 +49,7 @@ def near_duplicates(
     """Add ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``kept``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its
-    distinct runs of ``shingle_words`` words; a shorter text is one shingle. Two documents are linked
+    distinct runs of ``shingle_words`` words; a shorter text is one shingle. Documents are linked
     if the Jaccard similarity of their sets is ``threshold`` or more, ties included. No link is
     false. A pair right at the threshold is missed at most at ``miss_rate``, closer ones far less.
 
@@ -105,7 +105,7 @@ def _slice(count: Column) -> Column:
 
 
 def _first_tiles(members: DataFrame, slice_documents: int) -> DataFrame:
-    """One slice of each document's largest buckets. Buckets are sliced unalike, so slices overlap."""
+    """One slice of each document's largest buckets. Slices of two buckets overlap at random."""
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
     own = _slice(F.ceil(F.col("load") / slice_documents))
     return (

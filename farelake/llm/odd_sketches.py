@@ -1,8 +1,8 @@
 """Shingle sets, their MinHash bands, and odd sketches of the MinHash samples.
 
-An odd sketch flips one bit for each sample. Samples that two sets share cancel out when the sketches
-are XORed, so a few bytes tell precisely how few differ (Mitzenmacher, Pagh and Pham, "Efficient
-estimation for high similarities using odd sketches", 2014).
+An odd sketch flips one bit for each sample. Samples that two sets share cancel out when the
+sketches are XORed, so a few bytes tell precisely how few differ (Mitzenmacher, Pagh and Pham,
+"Efficient estimation for high similarities using odd sketches", 2014).
 """
 
 from __future__ import annotations

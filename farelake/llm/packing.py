@@ -48,7 +48,7 @@ class Packing:
     capacity: int
 
     def sequences(self) -> DataFrame:
-        """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+        """Per ``sequence_id``, its ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
         joined = F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
         return self.pieces.groupBy("sequence_id").agg(
@@ -59,7 +59,8 @@ class Packing:
 
     def certificate(self) -> DataFrame:
         """One row: the number of ``sequences``, and a ``lower_bound`` that no packing can beat."""
-        by_length = self.pieces.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0))
+        opened = F.count_if(F.col("offset") == 0)
+        by_length = self.pieces.groupBy("length").agg(F.count("*"), opened)
         lengths, counts, firsts = (column.to_numpy() for column in by_length.toArrow().columns)
         row = int(firsts.sum()), lower_bound(lengths, counts, self.capacity)
         return literal_rows(self.pieces.sparkSession, [row], "sequences long, lower_bound long")
@@ -76,9 +77,9 @@ def pack_documents(
     """Tokenise the documents, each followed by ``end_id``, and pack them in ``capacity`` tokens.
 
     ``tokenizer_path`` names a ``tokenizers`` file that the calling program can read; by default
-    :data:`DEFAULT_TOKENIZER` in the folder ``TOKENIZER_DIR``. Only documents beyond ``capacity`` are
-    cut, into full pieces after a first that may be shorter. There are up to ``exchanges`` exchanges,
-    and none after one that saved nothing.
+    :data:`DEFAULT_TOKENIZER` in the folder ``TOKENIZER_DIR``. Only documents beyond ``capacity``
+    are cut, into full pieces after a first that may be shorter. There are up to ``exchanges``
+    exchanges, and none after one that saved nothing.
 
     A null or empty text is just ``end_id``. Every row is packed, also repeated rows and those
     without an id. Pieces of equal length are taken in their stored order. Other columns are
@@ -101,7 +102,7 @@ def pack_documents(
 def place_pieces(
     pieces: DataFrame, capacity: int, exchanges: int = 2, partition_pieces: int = PARTITION_PIECES
 ) -> DataFrame:
-    """For each unique ``key`` with a ``length`` up to ``capacity``, a ``sequence_id`` and ``offset``.
+    """Give each unique ``key``, whose ``length`` must fit, a ``sequence_id`` and ``offset``.
 
     A sequence is named after the key of its first piece.
     """

@@ -66,14 +66,14 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans``: all rule matches (see :func:`rule_spans`) and the learnt ones, by start.
 
-    ``seeds`` (``instance``, ``kind``) may name further identifiers, also of new kinds, such as staff
-    numbers. A pattern is trusted from ``min_confidence`` on, so by default it needs four distinct
-    instances or more. An instance that is learnt anywhere is marked wherever no rule match overlaps
-    it; a tie between kinds goes to the last in the alphabet.
+    ``seeds`` (``instance``, ``kind``) may name further identifiers, also of new kinds, such as
+    staff numbers. A pattern is trusted from ``min_confidence`` on; by default it takes six known
+    instances to vouch for one more. An instance that is learnt anywhere is marked wherever no rule
+    match overlaps it; a tie between kinds goes to the last in the alphabet.
 
     Null and empty texts have no spans. Each row gets the spans of its own text, whatever its id,
-    and copies of a text add no evidence. Other columns stay unless they are named ``spans``. No rows
-    give no rows.
+    and copies of a text add no evidence. Other columns stay unless they are named ``spans``. No
+    rows give no rows.
     """
     mentions = stored(map_texts(keyed_texts(documents), _mentions, _MENTIONS))
     by_rule, unmatched = mentions.where("rule IS NOT NULL"), mentions.where("rule IS NULL")
@@ -85,14 +85,17 @@ def find_personal_data(
 
     wanted = stored(unmatched.groupBy("instance").count().join(instances, "instance"))
     learnt = salted_join(unmatched.drop("patterns"), wanted, ["instance"], "count")
-    spans = by_rule.selectExpr(*ROW_KEY, "start", "end", "rule kind", "false learnt", "1d confidence")
-    spans = spans.union(learnt.select(*ROW_KEY, "start", "end", "kind", F.lit(True), "confidence"))
+    place = [*ROW_KEY, "start", "end"]
+    spans = by_rule.selectExpr(*place, "rule AS kind", "false AS learnt", "1d AS confidence")
+    spans = spans.union(learnt.select(*place, "kind", F.lit(True), "confidence"))
     by_start = F.sort_array(F.collect_set(F.struct("start", F.struct(*Span._fields).alias("span"))))
     found = stored(spans.groupBy(*ROW_KEY).agg(by_start["span"].cast(SPANS).alias("spans")))
     return attach(documents, found).withColumn("spans", or_empty("spans"))
 
 
-def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
+def bootstrap(
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int
+) -> DataFrame:
     """Spread the seeds' kinds over distinct edges (``pattern``, ``instance``).
 
     Returns ``instance``, ``kind`` and ``confidence`` of the seeds and of all that was discovered.
@@ -106,8 +109,8 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, iterati
     def with_degrees(instances: DataFrame) -> DataFrame:
         return stored(instances.join(degrees, "instance", "left"))
 
-    first = seeds.groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    known = with_degrees(first)
+    first = seeds.groupBy("instance").agg(F.max("kind").alias("kind"))
+    known = with_degrees(first.withColumn("confidence", F.lit(1.0)))
     for _ in range(iterations):
         trusted = stored(_pattern_scores(edges, known).where(F.col("trust") >= min_confidence))
         # Each trusted pattern is one more chance that the instance is of its kind.

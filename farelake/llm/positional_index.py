@@ -39,7 +39,7 @@ _MATCHES = "doc_id long, variant long, item_id string, start long, end long, exa
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """A stored index. Words are runs of digits, letters and non-ASCII, with A to Z in lower case."""
+    """A stored index. Words are runs of digits, letters and non-ASCII, with A to Z lowered."""
 
     rows: DataFrame
 
@@ -67,8 +67,8 @@ class PositionalIndex:
 
         A shorter item is one run, and one without words matches nothing. With ``slop``, up to so
         many other words may lie among those of a run; such a match is not ``exact``. Overlapping
-        matches of an item are joined. Returns ``doc_id``, ``variant``, ``item_id`` as text, ``start``
-        and ``end`` (word numbers, end exclusive) and ``exact``.
+        matches of an item are joined. Returns ``doc_id``, ``variant``, ``item_id`` as text,
+        ``start`` and ``end`` (word numbers, end exclusive) and ``exact``.
         """
         if window < 1 or slop < 0:
             raise ValueError("a window needs a word, and slop cannot be negative")
@@ -131,7 +131,7 @@ class _Postings(NamedTuple):
 
 
 def _numbered_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of the texts, the number of each word among them, and the texts' bounds."""
+    """The texts' distinct words, the number of each word among them, and the texts' bounds."""
     tokens = Texts.of(column).lower().tokens(_WORD_BYTES)
     coded = tokens.values().dictionary_encode()
     numbers = coded.indices.to_numpy().astype(np.int64)

@@ -173,7 +173,9 @@ def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list, n
     return [rows[row] for row in order], table["label"].to_numpy()[order]
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, counts: np.ndarray, cost: float) -> _Hyperplane:
+def _fit(
+    rows: list[np.ndarray], labels: np.ndarray, counts: np.ndarray, cost: float
+) -> _Hyperplane:
     """Minimise the hinge loss by dual coordinate descent, with the bias as a constant feature."""
     # Each label is smoothed in proportion to its size, so that an unseen n-gram has no weight.
     totals = counts.sum(axis=1, keepdims=True) + 1

@@ -133,7 +133,7 @@ def _score_report(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Counts and a digest of the rule matches, and all spans as ``kind:start:end`` in that order."""
+    """Counts and a digest of the rule matches, and all spans as ``kind:start:end``, in order."""
     listed = F.array(*map(F.lit, kinds))
 
     def sortable(span: Column) -> Column:

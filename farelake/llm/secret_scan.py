@@ -76,7 +76,7 @@ class SecretModel:
 
 
 def rule_labelled_findings(documents: DataFrame) -> DataFrame:
-    """Findings to train on where none have been reviewed: ``before``, ``value``, ``after``, ``label``.
+    """Findings to train on for want of reviewed ones: ``before``, ``value``, ``after``, ``label``.
 
     Candidates made of plain words and numbers are 0, other rule matches are 1. The label is null
     where the two disagree or neither applies; those are the findings worth reviewing by hand.
@@ -135,7 +135,8 @@ def train_secret_model(
 def _candidates(texts: Texts) -> Iterator[tuple[int, Span, Example]]:
     """Every rule match and other candidate: its row, its span, and its value in context."""
     column = binary_array(*texts)
-    for row in pc.indices_nonzero(pc.match_substring_regex(column, _MAY_HOLD_CANDIDATE)).to_pylist():
+    worth_reading = pc.match_substring_regex(column, _MAY_HOLD_CANDIDATE)
+    for row in pc.indices_nonzero(worth_reading).to_pylist():
         text = column[row].as_py().decode(errors="replace")
         for span, start in sorted(_spans_with_values(text), key=lambda found: found[0].start):
             before = text[max(0, start - CONTEXT_CHARS) : start]

@@ -184,7 +184,7 @@ def _cut_pieces(
             anchors, rows, starts, ends = (column[part] for column in found)
             places = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
             cut = pa.array([texts[row][start:end] for row, start, end in places], pa.binary())
-            doc_ids, variants, shift = (batch[name].to_numpy()[rows] for name in [*ROW_KEY, "start"])
+            doc_ids, variants, shift = map(np.array, batch.select([*ROW_KEY, "start"]).take(rows))
             later = _is_later(cut.dictionary_encode().indices.to_numpy(), doc_ids, shift + starts)
             remaining = pc.if_else(later, None, cut)
             yield anchors, doc_ids, variants, shift + starts, shift + ends, remaining
@@ -261,7 +261,7 @@ def _equal_windows(data: bytes, offsets: np.ndarray, window: int) -> tuple[np.nd
 
 
 def _is_later(classes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether another member of each one's class has a smaller id, or that id and a smaller place."""
+    """Whether each one's class has a member with a smaller id, or that id and an earlier place."""
     later = np.zeros(len(classes), bool)
     for values in (doc_ids, places.astype(np.int64)):
         least = np.full(classes.max(initial=0) + 1, np.iinfo(np.int64).max)

@@ -23,7 +23,8 @@ def lower(text: str | None) -> str:
 def kept_lines(corpus: Corpus) -> dict[int, list[str]]:
     owners, kept = {}, {}
     for doc_id in sorted(corpus):
-        keyed = [(line, lower(line).strip(" \t\n\v\f\r")) for line in (corpus[doc_id] or "").split("\n")]
+        lines = (corpus[doc_id] or "").split("\n")
+        keyed = [(line, lower(line).strip(" \t\n\v\f\r")) for line in lines]
         kept[doc_id] = [
             line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id
         ]
@@ -137,7 +138,8 @@ def secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     found = [("assign", match) for match in re.finditer(assign, lower(text)) if len(match[2]) >= 8]
     for kind, rule, least in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
-        found += [(kind, match) for match in re.finditer(rule, text or "") if len(match[0]) >= least]
+        matches = re.finditer(rule, text or "")
+        found += [(kind, match) for match in matches if len(match[0]) >= least]
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
 
 

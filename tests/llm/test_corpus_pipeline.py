@@ -66,7 +66,9 @@ def test_a_stage_acts_on_its_own_case_and_leaves_odd_rows_and_all_columns(
     assert all(row[name] == "mine" for row in found for name in RESULT_NAMES)
     assert all(row.n_chars == (row.text and len(row.text)) for row in found if row.text != "")
     assert Counter(row[:2] for row in found if row.text) == Counter(
-        (doc_id, changed.get(doc_id, text)) for doc_id, text in rows if text and doc_id not in dropped
+        (doc_id, changed.get(doc_id, text))
+        for doc_id, text in rows
+        if text and doc_id not in dropped
     )
     assert sum(not row.text for row in found) in ((0, 2) if dropped is JUNK else (2,))
 

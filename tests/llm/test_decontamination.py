@@ -54,7 +54,7 @@ def test_proximity_matches_keep_the_word_order_within_their_slop(spark):
 
 
 def test_the_threshold_repeated_rows_missing_ids_and_clashing_names(spark):
-    rows = [(None, "leak"), (1, "leak" + " x" * 19), (1, "leak" + " x" * 19), (1, "leak" + " x" * 20)]
+    rows = [(None, "leak"), *((1, "leak" + " x" * count) for count in (19, 19, 20))]
     corpus = with_clashes(documents(spark, rows), "hits", "n_words")
     result = benchmark_overlap(corpus, with_clashes(spark.createDataFrame([(1, "leak")], ITEMS)))
     found = Counter((row.doc_id, row.n_hit, row.contaminated) for row in collect_unharmed(result))

@@ -35,7 +35,8 @@ def test_the_int8_bound_keeps_every_close_pair_and_few_others(length):
 def test_links_and_groups_are_exact_whatever_the_tiles(spark, tile_rows):
     random = np.random.default_rng(2)
     borderline = crowds(random, 8, 30, 0.26)
-    matrix = np.vstack([borderline, crowds(random, 1, 150, 0.01), borderline[:5].repeat(30, axis=0)])
+    copies = borderline[:5].repeat(30, axis=0)
+    matrix = np.vstack([borderline, crowds(random, 1, 150, 0.01), copies])
     matrix *= random.choice([1, 1, 3.7], (len(matrix), 1))
     vectors = dict(zip((random.permutation(len(matrix)) - 99).tolist(), matrix.tolist()))
     found = near_duplicate_vectors(spark.createDataFrame(vectors.items(), COLUMNS), 0.95, tile_rows)
@@ -59,10 +60,12 @@ def test_tiles_of_far_apart_cells_are_never_multiplied(spark):
 def test_unusable_vectors_repeated_rows_missing_ids_and_clashing_names(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     rows = [(1, [1e300, 1e300]), (1, [1e300, 1e300]), (2, [1e-320, 1e-320]), (None, [1.0, 1.0])]
-    rows += [(3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0]), *enumerate(unusable, 10)]
+    rows += [(3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0])]
+    rows += enumerate(unusable, 10)
     vectors = with_clashes(spark.createDataFrame(rows, COLUMNS), "kept", "n_links")
     found = collect_unharmed(near_duplicate_vectors(vectors))
-    assert Counter((row.vec_id, row.n_links, row.component_id, row.kept) for row in found) == Counter(
+    results = ((row.vec_id, row.n_links, row.component_id, row.kept) for row in found)
+    assert Counter(results) == Counter(
         [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)]
         + [(3, 1, 3, True), (4, 1, 3, False)]
         + [(vec_id, 0, vec_id, True) for vec_id in (5, *range(10, 22))]

@@ -14,11 +14,11 @@ from tests.llm.corpora import collect_unharmed, documents, prose, with_clashes
 
 def corpus():
     dice = random.Random(1)
-    odd = ["", " ", "too short", "ten chars!", "éééééééééé", "ééééééééé", "ÉÉÉÉÉÉÉÉÉÉ", "x" * 50_000]
+    odd = ["", " ", "too short", "ten chars!", "é" * 10, "é" * 9, "É" * 10, "x" * 50_000]
     odd += ["\x0b TEN Chars!\r", "\xa0ten chars!", "ten  chars!"]
     pool = odd + [prose(dice, 4) for _ in range(600)]
     texts = {
-        doc_id: "\n".join([*dice.choices(pool, k=dice.randrange(4)), "a line that all of them share"])
+        doc_id: "\n".join([*dice.choices(pool, k=dice.randrange(4)), "a line that all share"])
         for doc_id in dice.sample(range(-1000, 1000), 400)
     }
     return texts | {-2000: "said twice here\nsaid twice here", 2000: None, 2001: "", 2002: "\n"}

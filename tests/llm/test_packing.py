@@ -89,7 +89,8 @@ def test_every_row_comes_back_whole_from_its_sequences(spark):
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)
         cuts = pairwise([0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)])
         expected.update((doc_id, n, start, ids[start:end]) for n, (start, end) in enumerate(cuts))
-    sequences = {row[0]: np.frombuffer(row.token_ids, "<u4") for row in packed.sequences().collect()}
+    joined = packed.sequences().collect()
+    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in joined}
     pieces = packed.pieces.collect()
     assert expected == Counter(
         (*row[:3], tuple(sequences[row.sequence_id][row.offset :][: row.length])) for row in pieces

@@ -1,4 +1,4 @@
-"""Rules and bootstrapping for personal data. All addresses and numbers are made up for the tests."""
+"""Rules and bootstrapping for personal data. Addresses and numbers are made up for the tests."""
 
 from collections import Counter
 
@@ -45,7 +45,8 @@ def test_trusted_contexts_discover_identifiers_and_these_discover_more(spark):
 
 
 def test_seeds_can_teach_a_new_kind_and_copies_are_no_evidence(spark):
-    texts = [f"staff no. E-{n}2345" for n in range(8)] + ["host 192.0.2.1"] * 300 + ["host 99887766"]
+    texts = [f"staff no. E-{n}2345" for n in range(8)]
+    texts += ["host 192.0.2.1"] * 300 + ["host 99887766"]
     seeds = spark.createDataFrame([(f"E-{n}2345", "staff") for n in range(7)], ["instance", "kind"])
     found = find_personal_data(documents(spark, enumerate(texts)), seeds)
     assert learnt(found) == {("staff", f"E-{n}2345") for n in range(8)}
@@ -56,7 +57,8 @@ def test_odd_rows_keep_their_own_spans_in_code_points_and_can_be_redacted(spark)
     rows = [(None, text), (1, text), (1, text), (1, None), (2, ""), (3, f"{long} b@example.com")]
     found = redact(find_personal_data(with_clashes(documents(spark, rows), "spans", "redacted")))
     hidden = "\U0001f695 [EMAIL]!"
-    assert Counter((row.doc_id, len(row.spans), row.redacted) for row in collect_unharmed(found)) == {
+    results = ((row.doc_id, len(row.spans), row.redacted) for row in collect_unharmed(found))
+    assert Counter(results) == {
         (None, 2, hidden): 1,
         (1, 2, hidden): 2,
         (1, 0, ""): 1,

@@ -31,7 +31,8 @@ def test_against_sql(spark, sample_dir, name):
             database.execute(f"CREATE VIEW {view} AS FROM '{sample_dir}/{view}.parquet'")
         expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     found = getattr(queries, name)(spark, sample_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, tuples(expected))
 
 
@@ -55,7 +56,7 @@ def test_removed_passages_are_counted_in_bytes(spark, sample_dir, texts):
     assert_rows(
         queries.repeated_passages(spark, sample_dir).drop("kept_sha256"),
         (
-            (doc_id, len(texts[doc_id].encode()), sum(end - start for start, end in runs), len(runs))
+            (doc_id, len(texts[doc_id].encode()), sum(b - a for a, b in runs), len(runs))
             for doc_id, runs in brute_force.removed_runs(texts, 100).items()
         ),
     )
@@ -67,7 +68,9 @@ def test_every_document_is_packed(spark, sample_dir, texts):
     assert pieces.length.sum() > 0.98 * 1024 * pieces.sequence_id.nunique()
 
 
-@pytest.mark.parametrize(("query", "place"), [(queries.quality_scores, 1), (queries.toxicity_scores, 2)])
+@pytest.mark.parametrize(
+    ("query", "place"), [(queries.quality_scores, 1), (queries.toxicity_scores, 2)]
+)
 def test_scores_predict_the_labels_that_were_held_out(spark, larger_dir, query, place):
     labels = {row[0]: row[place] for row in table(larger_dir, "labels")}
     rows = query(spark, larger_dir).collect()
@@ -84,5 +87,6 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path, query):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     documents = queries.read_table(spark, sample_dir, "documents").repartition(3)
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    scores = [query(spark, folder).orderBy("doc_id").toPandas().score for folder in (sample_dir, str(tmp_path))]
+    folders = sample_dir, str(tmp_path)
+    scores = [query(spark, folder).orderBy("doc_id").toPandas().score for folder in folders]
     np.testing.assert_allclose(*scores, atol=1e-6)

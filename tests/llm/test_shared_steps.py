@@ -16,7 +16,7 @@ def test_chains_hubs_and_loops_get_their_smallest_id(spark, links_per_task):
     links = [(node, node + 1) for node in range(400)] + [(900, spoke) for spoke in range(500, 1000)]
     links += [(-dice.randrange(1, 400), -dice.randrange(1, 400)) for _ in range(200)]
     links += [(2**63 - 1, -(2**63)), (5000, 5000)]
-    found = smallest_reachable(spark.createDataFrame(links, "left long, right long"), links_per_task)
+    found = smallest_reachable(spark.createDataFrame(links, ["left", "right"]), links_per_task)
     nodes = {node for link in links for node in link}
     assert sorted(found.collect()) == sorted(brute_force.components(nodes, links).items())
 
