@@ -38,8 +38,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every document stays, even if no line is left of it.
     """
     changed = F.size("dropped_lines") > 0
-    cleaned = drop_repeated_lines(_shielded(docs))
-    cleaned = cleaned.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
+    text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    cleaned = drop_repeated_lines(_shielded(docs)).withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(changed, length).otherwise(F.col("others.n_chars"))
