@@ -67,8 +67,9 @@ def split_cells(line: Column, dialect: Dialect = PLAIN) -> Column:
     # A separator and the cell after it, quoted (group 1) or plain (group 2). The quantifiers are
     # possessive so that a long quoted note neither backtracks nor overflows the stack.
     cell = rf"{sep}(?:{quote}((?:[^{quote}]++|{quote * 2})*+){quote}(?={sep}|\z)|([^{sep}]*+))"
-    separated = F.substr(F.regexp_replace(F.concat(F.lit(dialect.sep), line), cell, "\n$1$2"), F.lit(2))
-    unquoted = F.split(F.replace(separated, F.lit(dialect.quote * 2), F.lit(dialect.quote)), "\n")
+    separated = F.regexp_replace(F.concat(F.lit(dialect.sep), line), cell, "\n$1$2")
+    undoubled = F.replace(separated, F.lit(dialect.quote * 2), F.lit(dialect.quote))
+    unquoted = F.split(F.substr(undoubled, F.lit(2)), "\n")
     cells = F.when(line.contains(dialect.quote), unquoted).otherwise(F.split(line, sep))
     if not dialect.null_value:
         return cells

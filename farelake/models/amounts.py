@@ -45,7 +45,8 @@ def train(trips: DataFrame) -> PipelineModel:
         raise ValueError("no trip with a finite, positive amount and distance to learn from")
     usual_price, usual_distance, usual_pace = map(_within_fence, measures, quartiles)
 
-    clock = SQLTransformer(statement=f"SELECT *, IF({usual_pace}, clocked, 0) minutes FROM __THIS__")
+    minutes = f"IF({usual_pace}, clocked, 0)"
+    clock = SQLTransformer(statement=f"SELECT *, {minutes} AS minutes FROM __THIS__")
     cells = (
         clock.transform(usable.where(usual_price).where(usual_distance))
         .groupBy("tariff", "by_card", "day_part", F.ceil(F.col("miles") * 2), F.ceil("minutes"))

@@ -22,6 +22,10 @@ from farelake.schemas import COMPLETE_SILVER_TRIP
 from farelake.storage.location import Location
 from farelake.storage.table import Table
 
+_LOCATED = (
+    "dataset_name string, table_location string, rows_by_name bigint, rows_at_location bigint"
+)
+
 
 @rows_unless_refused(f"gold_table string, {ROUTE_COLUMNS}, {DATE_COLUMNS}, {TOTAL_COLUMNS}")
 def complete_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +110,6 @@ def partition_pruned_read(
     return borough_days(silver, work.source("taxi_zones"), borough)
 
 
-_LOCATED = "dataset_name string, table_location string, rows_by_name bigint, rows_at_location bigint"
-
-
 @rows_unless_refused(_LOCATED)
 def dataset_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complete job with each table declared at a place of its own, outside the lake.

@@ -197,7 +197,8 @@ def withdraw_applied_files(
     work.deliver(work.source("trip_feed"))
     jobs.refresh_incremental()
     before = silver.latest()
-    jobs.withdraw_files(work.bronze.read().where(utc_date("created_on").between(first_day, last_day)))
+    in_period = utc_date("created_on").between(first_day, last_day)
+    jobs.withdraw_files(work.bronze.read().where(in_period))
     changed = diff_versions(silver, before, silver.latest(), RIDE_KEY, ("created_on", *RIDE_FACTS))
     return changed.withColumns(
         {

@@ -102,7 +102,8 @@ WHERE NOT EXISTS (
 
 GOLD_BY_ZONE_AS_OF = f"""
 WITH dated AS (
-    SELECT *, (SELECT max(valid_from) FROM taxi_zone_editions WHERE valid_from <= pickup_time) edition
+    SELECT *, (SELECT max(valid_from) FROM taxi_zone_editions WHERE valid_from <= pickup_time)
+        AS edition
     FROM {CURRENT_FEED}
 )
 SELECT valid_from, zone_name, borough, {TOTALS}

@@ -1,7 +1,7 @@
 """Strict looks at landed or archived CSV files, whose ingest forgives everything.
 
-Each takes rows of ``file_name`` and ``csv_text``, whole archived files or the blocks of landed ones,
-and splits them just as the ingest does.
+Each takes rows of ``file_name`` and ``csv_text``, whole archived files or the blocks of landed
+ones, and splits them just as the ingest does.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def infer_column_types(texts: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
 
 
 def merge_column_types(columns: DataFrame) -> DataFrame:
-    """From :func:`file_columns`, the files per column and ``inferred_type``, and the merged type."""
+    """Sum :func:`file_columns` up: the files per ``inferred_type``, and each ``merged_type``."""
     per_type = (
         columns.where(F.col("fits").isNotNull())
         .groupBy("column_name", _narrowest(F.col("fits")).alias("inferred_type"))
@@ -129,7 +129,9 @@ def schema_drift(columns: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     # A file's group holds no more than the names of its one header line.
     found = F.map_from_entries(F.collect_list(F.struct(name, fits))).alias("found")
     either = F.explode(F.array_union(F.map_keys("found"), F.map_keys(types))).alias("column_name")
-    misfit = any_of((stored == kind) & (fits.bitwiseAND(bit) == 0) for kind, bit in _TYPE_BITS.items())
+    misfit = any_of(
+        (stored == kind) & (fits.bitwiseAND(bit) == 0) for kind, bit in _TYPE_BITS.items()
+    )
     kind = (
         F.when(stored.isNull(), "added")
         .when(~F.map_contains_key("found", name), "missing")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.conform import SchemaMismatch, conform
 from farelake.operators.frames import stack
-from farelake.storage.location import FileOpener, literal_path
+from farelake.sources.uris import FileOpener, literal_path
 
 # A micro-batch takes files up to this size in all. An update publishes its batches together.
 BATCH_BYTES = 64 * 2**30

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.storage.location import FileOpener
+from farelake.sources.uris import FileOpener
 
 BLOCK_BYTES = 8 * 2**20
 TASK_BYTES = 128 * 2**20

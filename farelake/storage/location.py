@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
-from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
-def literal_path(uri: str) -> str:
-    """The path for Spark to read exactly the file of that URI, and not to take it as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
-class FileOpener:
-    """Opens files inside a task by the URIs that Spark gives them, with one client per store."""
-
-    def __init__(self) -> None:
-        self._stores: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
-
-    def open(self, uri: str) -> NativeFile:
-        """The file, for reading at any position."""
-        scheme, host, path, *_ = urlsplit(uri)
-        if (scheme, host) not in self._stores:
-            self._stores[scheme, host] = fs.FileSystem.from_uri(_for_arrow(f"{scheme}://{host}/"))
-        store, root = self._stores[scheme, host]
-        return store.open_input_file(root.rstrip("/") + unquote(path))
+def for_arrow(uri: str) -> str:
+    """The URI as Arrow's file systems spell it."""
+    return uri.replace("s3a://", "s3://", 1)
 
 
 class Location:
@@ -50,7 +32,7 @@ class Location:
     def arrow_uri(self) -> str:
         """The full URI as Arrow's file systems spell it, with the default file system filled in."""
         uri = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
-        return _for_arrow(uri)
+        return for_arrow(uri)
 
     def resolve(self, path: str) -> Location:
         """Where a path leads that is either complete or starts from here with ``../``."""
@@ -96,7 +78,3 @@ class Location:
     def _file_system(self):
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(settings)
-
-
-def _for_arrow(uri: str) -> str:
-    return uri.replace("s3a://", "s3://", 1)

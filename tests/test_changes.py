@@ -38,7 +38,8 @@ def rows_of(spark, rows):
 
 def new_table(lake):
     name = f"rides_{uuid.uuid4().hex}"
-    return lake.table(TableSpec(name, SCHEMA, partition_by="zone", rebalance=True, bucket_by="ride"))
+    spec = TableSpec(name, SCHEMA, partition_by="zone", rebalance=True, bucket_by="ride")
+    return lake.table(spec)
 
 
 def newest(rows):

@@ -238,7 +238,8 @@ def test_continuous_summaries_do_not_read_settled_buckets(site, small_buckets):
     with site.jobs.run_continuously("100 milliseconds") as running:
         silver = site.lake.open("silver_incremental")
         # Spoilt on purpose: whatever still read the oldest rides would fail.
-        for file in Path(silver.root.path, "data", silver.latest().segments[0].name).rglob("*.parquet"):
+        settled = Path(silver.root.path, "data", silver.latest().segments[0].name)
+        for file in settled.rglob("*.parquet"):
             file.write_bytes(b"spoilt")
         site.land_csv((100, 5), (101, 7))
         running.catch_up()
@@ -320,7 +321,8 @@ def test_a_void_holds_through_a_rebuild_until_its_file_is_withdrawn(spark, site)
 
 
 def test_incremental_tables_can_lie_elsewhere_and_take_a_new_column(site, tmp_path):
-    elsewhere = [f"--location={name}={tmp_path / name}" for name in ("bronze_incremental", *INCREMENTAL)]
+    tables = "bronze_incremental", *INCREMENTAL
+    elsewhere = [f"--location={name}={tmp_path / name}" for name in tables]
     site.land_csv((1, 10))
     assert site.command(*elsewhere, "incremental") == 0
     assert site.command("add-column", "fees", "array<double>") == 1

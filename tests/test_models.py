@@ -148,7 +148,8 @@ def test_the_amount_model_ignores_outliers_and_prices_odd_rides(spark):
 
 def test_the_amount_model_learns_from_and_prices_rides_of_any_usual_length(spark):
     rides = [metered(ride, 400.0 + 10 * ride) for ride in range(60)]
-    priced = amounts.predict(amounts.train(frame(spark, rides)), frame(spark, [metered(1, 2_000.0)]))
+    model = amounts.train(frame(spark, rides))
+    priced = amounts.predict(model, frame(spark, [metered(1, 2_000.0)]))
     assert priced.first().predicted_amount == pytest.approx(8_003, rel=0.01)
 
 

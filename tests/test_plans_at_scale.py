@@ -67,9 +67,8 @@ def test_csv_lines_are_typed_without_a_shuffle_and_headers_are_split_once(spark,
     work.land_csv(work.source("trip_csv_files"))
     listed = materialised(list_files(spark, work.landing.csv_trips, with_uris=True))
     files = listed.withColumnRenamed("modified_at", "landed_at")
-    typing, _, fetching = final_plan(read_rows(files, BRONZE_TRIP, FEBRUARY, work.landing)).partition(
-        "MapInArrow"
-    )
+    plan = final_plan(read_rows(files, BRONZE_TRIP, FEBRUARY, work.landing))
+    typing, _, fetching = plan.partition("MapInArrow")
     assert not re.search("Exchange|Python|InMemory", typing) and typing.count("translate(") == 1
     assert "csv_text" not in fetching.partition("Exchange")[2]
 
