@@ -102,7 +102,9 @@ def _suspected_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> Da
     stretches = _stretches(texts, whole, window).drop("variant")
     anchors = map_texts(stretches, list_anchors, _ANCHORS, COMBINED_BYTES)
     # A task sends two rows per anchor at most. It has settled the others, which may go anywhere.
-    settled = anchors.sortWithinPartitions("anchor").mapInArrow(_settle_frequent, _ANCHORS)
+    # The order is total, so a task that is repeated after a loss sends each row the same way.
+    in_order = anchors.sortWithinPartitions("anchor", "doc_id", "start", "end")
+    settled = in_order.mapInArrow(_settle_frequent, _ANCHORS)
     together = settled.repartition("anchor").sortWithinPartitions("anchor")
     suspects = together.mapInArrow(_keep_repeated, _ANCHORS)
     spans = stored(merged_spans(suspects.select("doc_id", "start", "end"), ["doc_id"], "spans"))
