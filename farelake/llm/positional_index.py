@@ -27,7 +27,7 @@ from farelake.session import PARQUET_WRITE_OPTIONS, scratch_folder
 
 SEGMENT_BYTES = 2**23
 # Phrases are broadcast and searched in blocks of about so much text.
-PHRASE_BLOCK_BYTES = 2**23
+PHRASE_BLOCK_BYTES = 2**21
 
 _WORD_BYTES = arrays.byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _CANDIDATES_AT_ONCE = 2**20
