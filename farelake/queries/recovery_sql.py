@@ -7,6 +7,7 @@ from farelake.queries.shared_sql import (
     SILVER_COLUMNS,
     VALID,
     current_rides,
+    zone_summary,
 )
 
 _BAD_RIDE_ID = "(ride_id IS NULL OR ride_id <= 0)"
@@ -53,3 +54,21 @@ SELECT vendor_id, count(*) FILTER (created_on < {FEBRUARY}) AS compacted_rows,
     count(*) AS bronze_rows, count(*) AS streamed_rows
 FROM trip_feed GROUP BY vendor_id
 """
+
+_EARLY_FILES = f"(FROM bronze WHERE created_on < {FEBRUARY})"
+
+CONTINUOUS_RETRY = f"WITH bronze AS MATERIALIZED {CSV_BRONZE}" + " UNION ALL ".join(
+    f"""
+    SELECT {number} AS stage_number,
+        if(EXISTS (FROM bronze WHERE {VALID} AND {landed}), {failures}, 0) AS failed_attempts,
+        (SELECT count(*) FROM {current_rides(taken)}) AS silver_rows,
+        coalesce(sum(total_rides), 0)::BIGINT AS gold_rides,
+        coalesce(sum(total_amount), 0) AS total_amount
+    FROM ({zone_summary(current_rides(taken))})
+    """
+    for number, landed, failures, taken in (
+        (1, f"created_on < {FEBRUARY}", 2, _EARLY_FILES),
+        (2, f"created_on >= {FEBRUARY}", 3, _EARLY_FILES),
+        (3, "false", 0, "bronze"),
+    )
+)
