@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,8 @@ SHARED_WEIGHT = 0.1
 STEM_BYTES = (6, 5, 4, 3)
 # In choosing the vocabulary, a text has this many votes for a form, however often it repeats it.
 VOTES = 4
+# With enough examples any difference is significant, so the shares must also be this far apart.
+MIN_RATIO = 4
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
 _OTHER, _START, _FIRST_WORD = 0, 1, 2
@@ -45,15 +47,15 @@ class BigramModels:
     A bigram is ``context << 32 | symbol``. The last column of ``discounted`` is for unseen ones.
     """
 
-    vocabulary: np.ndarray
-    bigrams: np.ndarray
+    vocabulary: pd.Index
+    bigrams: pd.Index
     discounted: np.ndarray
     backoff: np.ndarray
     lower_order: np.ndarray
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """Each symbol's probability after its context, in ordinary (row 0) and toxic text."""
-        known = _places(bigrams, self.bigrams)
+        known = self.bigrams.get_indexer(bigrams)
         lower_order = self.lower_order[:, bigrams & 0xFFFFFFFF]
         each = self.discounted[:, known] + self.backoff[:, bigrams >> 32] * lower_order
         return (1 - SHARED_WEIGHT) * each[:2] + SHARED_WEIGHT * each[2]
@@ -131,20 +133,15 @@ def _votes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy()[keys & 0xFFFFFFFF], keys >> 32
 
 
-def _bigrams(vocabulary: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(vocabulary: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     forms, owners = _forms(texts)
     symbols = np.full(len(owners), _OTHER)
-    for places in _places(forms.ravel(), vocabulary).reshape(forms.shape)[::-1]:
+    for places in vocabulary.get_indexer(forms.ravel()).reshape(forms.shape)[::-1]:
         np.copyto(symbols, places + _FIRST_WORD, where=places >= 0)
     contexts = np.where(arrays.starts_run(owners), _START, np.roll(symbols, 1))
     return contexts << 32 | symbols, owners
 
 
-def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each value stands among the known ones, or -1."""
-    return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
-
-
 def _count_by_label(examples: DataFrame, grams_of: Callable[[Texts], tuple]) -> DataFrame:
     """How often ``grams_of`` yields each ``gram`` in ordinary, toxic and all (shared) examples."""
 
@@ -161,9 +158,10 @@ def _count_by_label(examples: DataFrame, grams_of: Callable[[Texts], tuple]) ->
     return stored(counts).withColumn("shared", F.col("ordinary") + F.col("toxic"))
 
 
-def _telling_forms(examples: DataFrame, max_words: int) -> np.ndarray:
+def _telling_forms(examples: DataFrame, max_words: int) -> pd.Index:
     """The forms whose share of the votes depends on the label, by a likelihood-ratio test."""
-    toxic, total = examples.agg(VOTES * F.count_if(F.expr("label = 1")), VOTES * F.count("*")).first()
+    texts = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    toxic, total = (VOTES * count for count in texts)
     frequencies = _count_by_label(examples, _votes)
 
     def log_likelihood(ones: Column, count: Column) -> Column:
@@ -177,11 +175,13 @@ def _telling_forms(examples: DataFrame, max_words: int) -> np.ndarray:
     )
     # About the most that any of so many forms gains by chance.
     by_chance = math.log(frequencies.count() + 1)
-    chosen = frequencies.where(gain > by_chance).orderBy(gain.desc(), "gram").limit(max_words)
-    return chosen.select("gram").toArrow()["gram"].to_numpy()
+    shares = F.col("toxic") / max(toxic, 1), F.col("ordinary") / max(total - toxic, 1)
+    is_telling = (gain > by_chance) & (F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
+    chosen = frequencies.where(is_telling).orderBy(gain.desc(), "gram").limit(max_words)
+    return pd.Index(chosen.select("gram").toArrow()["gram"].to_numpy())
 
 
-def _estimate(vocabulary: np.ndarray, counts: DataFrame, max_bigrams: int) -> BigramModels:
+def _estimate(vocabulary: pd.Index, counts: DataFrame, max_bigrams: int) -> BigramModels:
     """Interpolated Kneser-Ney estimates from the counts of all bigrams."""
     symbols = len(vocabulary) + _FIRST_WORD
     context, symbol = F.shiftright("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
@@ -207,4 +207,4 @@ def _estimate(vocabulary: np.ndarray, counts: DataFrame, max_bigrams: int) -> Bi
     discounted = np.maximum(seen - DISCOUNT, 0) / np.maximum(context_totals[:, bigrams >> 32], 1)
     backoff = 1 - np.stack([np.bincount(bigrams >> 32, row, symbols) for row in discounted])
     with_unseen = np.pad(discounted, ((0, 0), (0, 1)))
-    return BigramModels(vocabulary, bigrams, with_unseen, backoff, lower_order)
+    return BigramModels(vocabulary, pd.Index(bigrams), with_unseen, backoff, lower_order)
