@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelake.queries.workspace import SOURCE_TABLES, source_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the source tables of a folder."""
+    """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SOURCE_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{source_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 
