@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import mix
-from farelake.llm.frames import salted_join, stored
+from farelake.llm.frames import salted_join
+from farelake.llm.scratch import stored
 
 LINKS_PER_TASK = 1_000_000
 

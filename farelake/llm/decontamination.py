@@ -7,10 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import ROW_KEY, attach, covered_length, merged_spans, or_empty, stored
+from farelake.llm.frames import ROW_KEY, attach, covered_length, merged_spans, or_empty
 from farelake.llm.positional_index import PositionalIndex
+from farelake.llm.scratch import scratch_space, stored
 
 
+@scratch_space()
 def benchmark_overlap(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -47,4 +49,4 @@ def benchmark_overlap(
         .withColumn("n_hit", covered_length("hits"))
         .withColumn("contaminated", (F.col("n_hit") > 0) & enough)
     )
-    return attach(documents, stored(results))
+    return attach(documents, stored(results, keep=True))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.clusters import smallest_reachable, unite
-from farelake.llm.frames import map_groups, salted_join, stored
+from farelake.llm.frames import map_groups, salted_join
+from farelake.llm.scratch import scratch_space, stored
 
 TILE_ROWS = 4096
 # The cells' centres are fitted on a sample, of fewer vectors if they are very long.
@@ -80,6 +81,7 @@ class Quantised(NamedTuple):
                 yield start + rows[left], skipped + right
 
 
+@scratch_space()
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -116,7 +118,8 @@ def near_duplicate_vectors(
         "coalesce(partners, 0) + copies - 1 AS n_links",
         "coalesce(component, node) AS component",
     )
-    results = salted_join(usable, stored(per_vector), ["vector"], "copies").alias("found")
+    per_id = salted_join(usable, stored(per_vector), ["vector"], "copies")
+    results = stored(per_id.drop("vector", "copies"), keep=True).alias("found")
 
     own_id = F.col("given.vec_id").cast("long")
     component = F.coalesce("found.component", own_id)

@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: Arrow tasks, salted joins, stored results."""
+"""DataFrame steps that the corpus operators share: Arrow tasks, salted joins, merged spans."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.llm.arrays import Texts, contiguous, portions
-from farelake.session import materialised
 
 # Tasks take this much text at a time, so that their arrays stay in the processor's cache.
 PORTION_BYTES = 2**19
@@ -24,19 +23,6 @@ ROWS_PER_SALT = 128
 # What tells one row's text from another: ``variant`` is a hash of the text.
 ROW_KEY = ["doc_id", "variant"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and let Spark free the shuffle files that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialised(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
 
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8; null is empty."""

@@ -24,9 +24,9 @@ from farelake.llm.frames import (
     map_texts,
     or_empty,
     salted_join,
-    stored,
     with_text_columns,
 )
+from farelake.llm.scratch import scratch_space, stored
 
 # Sixteen bits per key, at which about one unique line in 500 is suspected.
 KEYS_PER_WORD = 4
@@ -37,6 +37,7 @@ _FILTER_NAMES = ["word", "once", "twice"]
 _FILTERS = ", ".join(f"{name} long" for name in _FILTER_NAMES)
 
 
+@scratch_space()
 def drop_repeated_lines(
     documents: DataFrame, min_chars: int = 10, broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
@@ -58,13 +59,14 @@ def drop_repeated_lines(
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where(F.col("first") < F.col("last"))
     )
-    dropped = stored(
+    dropped = (
         salted_join(suspects, shared_keys, ["key"], "n")
         .where(F.col("doc_id") > F.col("first"))
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))
     )
-    marked = attach(documents, dropped).withColumn("dropped_lines", or_empty("dropped_lines"))
+    marked = attach(documents, stored(dropped, keep=True))
+    marked = marked.withColumn("dropped_lines", or_empty("dropped_lines"))
     return with_text_columns(
         marked, _without_lines, "n_lines long, kept_text string", F.col("dropped_lines")
     )

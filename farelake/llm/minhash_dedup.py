@@ -25,10 +25,10 @@ from farelake.llm.frames import (
     keyed_texts,
     map_groups,
     salted_join,
-    stored,
     with_text_columns,
 )
 from farelake.llm.odd_sketches import SKETCH_COLUMNS, Sketcher
+from farelake.llm.scratch import scratch_space, stored
 
 SLICE_DOCUMENTS = 512
 # A document of more shingles than this takes the place of several in a slice.
@@ -39,6 +39,7 @@ FIRST_PASS_BUCKETS = 3
 _TILE = ["bucket", "low", "high"]
 
 
+@scratch_space()
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -79,7 +80,7 @@ def near_duplicates(
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
-    return attach(documents, stored(results))
+    return attach(documents, stored(results, keep=True))
 
 
 def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
-from farelake.llm.frames import keyed_texts, map_groups, map_texts, stored
+from farelake.llm.frames import keyed_texts, map_groups, map_texts
+from farelake.llm.scratch import stored
 from farelake.llm.tokenizing import Encoder
 from farelake.operators.frames import literal_rows, stack
 

@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Texts, binary_array
-from farelake.llm.frames import (
-    ROW_KEY,
-    attach,
-    keyed_texts,
-    map_texts,
-    or_empty,
-    salted_join,
-    stored,
-)
+from farelake.llm.frames import ROW_KEY, attach, keyed_texts, map_texts, or_empty, salted_join
+from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.spans import SPANS, Span, covered
 
 KINDS = ("email", "ip", "card", "phone")
@@ -58,6 +51,7 @@ _MENTIONS = """doc_id long, variant long, start int, end int, rule string, insta
     patterns array<string>"""
 
 
+@scratch_space()
 def find_personal_data(
     documents: DataFrame,
     seeds: DataFrame | None = None,
@@ -89,8 +83,8 @@ def find_personal_data(
     spans = by_rule.selectExpr(*place, "rule AS kind", "false AS learnt", "1d AS confidence")
     spans = spans.union(learnt.select(*place, "kind", F.lit(True), "confidence"))
     by_start = F.sort_array(F.collect_set(F.struct("start", F.struct(*Span._fields).alias("span"))))
-    found = stored(spans.groupBy(*ROW_KEY).agg(by_start["span"].cast(SPANS).alias("spans")))
-    return attach(documents, found).withColumn("spans", or_empty("spans"))
+    found = spans.groupBy(*ROW_KEY).agg(by_start["span"].cast(SPANS).alias("spans"))
+    return attach(documents, stored(found, keep=True)).withColumn("spans", or_empty("spans"))
 
 
 def bootstrap(

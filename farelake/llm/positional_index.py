@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
 from farelake.llm.frames import ROW_KEY, keyed_texts, map_groups, map_texts
+from farelake.llm.scratch import stored
 from farelake.operators.frames import stack
-from farelake.session import PARQUET_WRITE_OPTIONS, scratch_folder
+from farelake.session import PARQUET_WRITE_OPTIONS
 
 SEGMENT_BYTES = 2**23
 # Phrases are broadcast and searched in blocks of about so much text.
@@ -47,9 +48,10 @@ class PositionalIndex:
     def build(
         cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> PositionalIndex:
-        """Index every word of every text, in the new folder ``path`` or else in the shared one."""
-        path = path or scratch_folder(documents.sparkSession, "index")
+        """Index every word of every text, in the new folder ``path`` or else as scratch data."""
         rows = map_texts(keyed_texts(documents), _invert, _INDEX, segment_bytes)
+        if path is None:
+            return cls(stored(rows))
         rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(path)
         return cls.open(documents.sparkSession, path)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Texts, binary_array
 from farelake.llm.character_network import CharacterNetwork, Example
-from farelake.llm.frames import keyed_texts, map_texts, stored, with_text_columns
+from farelake.llm.frames import keyed_texts, map_texts, with_text_columns
+from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.spans import SPANS, Span, covered
 from farelake.llm.supervision import Calibration
 
@@ -95,6 +96,7 @@ def rule_labelled_findings(documents: DataFrame) -> DataFrame:
     return map_texts(texts, labelled, "before string, value string, after string, label int")
 
 
+@scratch_space()
 def train_secret_model(
     findings: DataFrame, min_recall: float = 0.99, max_per_label: int = 5000, steps: int = 300
 ) -> SecretModel:

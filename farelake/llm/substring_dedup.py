@@ -30,9 +30,9 @@ from farelake.llm.frames import (
     merged_spans,
     or_empty,
     salted_join,
-    stored,
     with_text_columns,
 )
+from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from farelake.operators.frames import stack
 
@@ -58,6 +58,7 @@ class _Pieces(NamedTuple):
     ends: np.ndarray
 
 
+@scratch_space()
 def drop_repeated_passages(
     documents: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -89,7 +90,7 @@ def drop_repeated_passages(
         if stretches is None:
             break
 
-    spans = stored(merged_spans(stack(removed), ROW_KEY, "removed"))
+    spans = stored(merged_spans(stack(removed), ROW_KEY, "removed"), keep=True)
     marked = attach(documents, spans).withColumn("removed", or_empty("removed"))
     edges = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
     return with_text_columns(marked, _without_spans, "kept_bytes binary", edges)

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import keyed_texts, stored
+from farelake.llm.frames import keyed_texts
+from farelake.llm.scratch import stored
 
 # An id and a label each, so some tens of megabytes.
 BROADCAST_LABELS = 5_000_000

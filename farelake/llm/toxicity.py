@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
-from farelake.llm.frames import map_texts, stored, with_text_columns
+from farelake.llm.frames import map_texts, with_text_columns
+from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.supervision import Calibration, labelled_texts
 
 DISCOUNT = 0.75
@@ -92,6 +93,7 @@ class ToxicityModel:
         return (np.where(np.isnan(margins), 0, scores),)
 
 
+@scratch_space()
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,

@@ -1,12 +1,15 @@
-"""Components and salted joins, on the shapes of data that would overload one task."""
+"""Components and salted joins on data that would overload one task, and scratch folders."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm.clusters import smallest_reachable
-from farelake.llm.frames import salted_join, stored
+from farelake.llm.frames import salted_join
+from farelake.llm.scratch import scratch_space, stored
 from tests.llm import brute_force
 
 
@@ -27,3 +30,12 @@ def test_a_key_with_most_rows_is_spread_over_the_tasks(spark, set_conf):
     joined = salted_join(rows, stored(rows.groupBy("key").count()), ["key"], "count")
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 30_000 and max(per_task) < 8_000
+
+
+def test_only_what_was_stored_for_the_time_being_is_deleted(spark):
+    given = stored(spark.range(3))
+    with scratch_space():
+        passing = stored(given)
+        result = stored(passing, keep=True)
+        files = [Path(urlsplit(rows.inputFiles()[0]).path) for rows in (given, passing, result)]
+    assert [file.exists() for file in files] == [True, False, True] and result.count() == 3
