@@ -26,6 +26,17 @@ def scratch_space() -> Iterator[None]:
             _open_space.reset(outer)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Cut the lineage of the rows by writing them to a new folder, and free their shuffle files.
 
@@ -33,12 +44,8 @@ def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     if not keep and (space := _open_space.get()) is not None:
         space.callback(_delete, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -32,11 +32,12 @@ from farelake.llm.frames import (
     salted_join,
     with_text_columns,
 )
-from farelake.llm.scratch import scratch_space, stored
+from farelake.llm.scratch import scratch_space, setting, stored
 from farelake.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from farelake.operators.frames import stack
 
-SHARD_BYTES = 2**22
+SHARD_BYTES = 2**21
+BROADCAST_ANCHORS = 1_000_000
 # Longer texts are read as overlapping stretches of so many windows.
 STRETCH_WINDOWS = 2**16
 # A task looks for repeats of its own within so much text before it shuffles any.
@@ -75,6 +76,16 @@ def drop_repeated_passages(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
+    # Sorting needs the memory that Spark's usual batches of 64 MB would take up.
+    with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        spans = stored(_repeated_spans(texts, min_bytes, shard_bytes), keep=True)
+    marked = attach(documents, spans).withColumn("removed", or_empty("removed"))
+    edges = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
+    return with_text_columns(marked, _without_spans, "kept_bytes binary", edges)
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Per text that loses bytes, the ranges that are ``removed``."""
     # The pieces of an anchor that would overfill a shard are cut anew by longer anchors.
     anchor_sizes = sorted({math.ceil(min_bytes * share) for share in (0.32, 0.72, 0.92, 1)})
     stretches = _suspected_stretches(texts, min_bytes, anchor_sizes[0])
@@ -89,11 +100,7 @@ def drop_repeated_passages(
         removed.append(stored(map_groups(sharded, ["shard"], search, _SPANS)))
         if stretches is None:
             break
-
-    spans = stored(merged_spans(stack(removed), ROW_KEY, "removed"), keep=True)
-    marked = attach(documents, spans).withColumn("removed", or_empty("removed"))
-    edges = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
-    return with_text_columns(marked, _without_spans, "kept_bytes binary", edges)
+    return merged_spans(stack(removed), ROW_KEY, "removed")
 
 
 def _suspected_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -129,17 +136,19 @@ def _stretches(texts: DataFrame, spans: Column, window: int) -> DataFrame:
 
 
 def _deal(pieces: DataFrame, shard_bytes: int, limit: float) -> tuple[DataFrame, DataFrame | None]:
-    """The pieces with their ``shard``, and apart those of anchors with over ``limit`` bytes."""
+    """The pieces with a task for each ``shard``, and apart those of anchors beyond ``limit``."""
     size = F.sum(F.col("end") - F.col("start"))
     shards = math.ceil((pieces.agg(size).first()[0] or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     sizes = pieces.groupBy("anchor").agg(size.alias("bytes"), F.count("*").alias("pieces"))
-    crowded = stored(sizes.where(F.col("bytes") > limit).drop("bytes"))
-    if crowded.isEmpty():
-        return pieces.withColumn("shard", shard), None
-    marked = stored(salted_join(pieces, crowded, ["anchor"], "pieces", "left"))
-    fitting = marked.where("pieces IS NULL").drop("pieces")
-    return fitting.withColumn("shard", shard), marked.where("pieces IS NOT NULL")
+    crowded, apart = stored(sizes.where(F.col("bytes") > limit).drop("bytes")), None
+    if (count := crowded.count()) > BROADCAST_ANCHORS:
+        marked = stored(salted_join(pieces, crowded, ["anchor"], "pieces", "left"))
+        pieces, apart = marked.where("pieces IS NULL"), marked.where("pieces IS NOT NULL")
+    elif count:
+        few = F.broadcast(crowded)
+        pieces, apart = (pieces.join(few, "anchor", how) for how in ("left_anti", "left_semi"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int")
+    return pieces.withColumn("shard", shard).repartitionById(shards, "shard"), apart
 
 
 def _list_anchors(

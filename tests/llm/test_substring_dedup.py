@@ -41,9 +41,15 @@ def corpus():
     return texts | dict(enumerate([*odd, own[:60], own[60:120], odd[-1][60_000:70_000]], 1000))
 
 
-@pytest.mark.parametrize(("min_bytes", "shard_bytes"), [(100, 2**22), (100, 4000), (5, 2**18)])
-def test_the_result_is_exact_whatever_the_shards(spark, monkeypatch, min_bytes, shard_bytes):
+@pytest.mark.parametrize(
+    ("min_bytes", "shard_bytes", "broadcast_anchors"),
+    [(100, 2**21, 10**6), (100, 4000, 10**6), (100, 4000, 0), (5, 2**18, 10**6)],
+)
+def test_the_result_is_exact_whatever_the_shards(
+    spark, monkeypatch, min_bytes, shard_bytes, broadcast_anchors
+):
     monkeypatch.setattr(substring_dedup, "COMBINED_BYTES", 20_000)
+    monkeypatch.setattr(substring_dedup, "BROADCAST_ANCHORS", broadcast_anchors)
     texts = corpus()
     rows = drop_repeated_passages(documents(spark, texts), min_bytes, shard_bytes).collect()
     assert {row.doc_id: row.removed for row in rows} == brute_force.removed_runs(texts, min_bytes)
