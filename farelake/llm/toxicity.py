@@ -3,8 +3,10 @@
 Both models have one vocabulary: the words and stems whose use differs significantly between the
 labels. A word that is not in it counts as its longest stem that is, which covers rare inflections.
 All other words are one symbol, since their chance differences would drown a few insults in a long
-text. Both models back off to continuation counts that they share, and are mixed with the model of
-all examples, so what one label's examples happen to lack is rare there but not impossible.
+text.
+
+The vocabulary and the models grow with the examples. They are counted, and sent to every task if
+they are small enough. Otherwise each text is joined with its part of them, to the same effect.
 """
 
 from __future__ import annotations
@@ -22,75 +24,49 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
-from farelake.llm.frames import map_texts, with_text_columns
+from farelake.llm.frames import (
+    ROW_KEY,
+    attach,
+    keyed_texts,
+    map_texts,
+    salted_join,
+    with_text_columns,
+)
+from farelake.llm.kneser_ney import BIGRAM, OTHER, START, BigramArrays, BigramTables, symbol_index
 from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.supervision import Calibration, labelled_texts
 
-DISCOUNT = 0.75
-SHARED_WEIGHT = 0.1
 STEM_BYTES = (6, 5, 4, 3)
 # In choosing the vocabulary, a text has this many votes for a form, however often it repeats it.
 VOTES = 4
 # With enough examples any difference is significant, so the shares must also be this far apart.
 MIN_RATIO = 4
+# Symbols and bigrams of at most 80 bytes each.
+BROADCAST_ROWS = 600_000
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
-_OTHER, _START, _FIRST_WORD = 0, 1, 2
-_MODELS = ("ordinary", "toxic", "shared")
-_COUNTS = "gram long, ordinary long, toxic long"
 _COUNTED_BYTES = 2**21
 
 
-@dataclass(frozen=True)
-class BigramModels:
-    """The ordinary, toxic and shared model: one row each of the last three arrays.
-
-    A bigram is ``context << 32 | symbol``. The last column of ``discounted`` is for unseen ones.
-    """
-
-    vocabulary: pd.Index
-    bigrams: pd.Index
-    discounted: np.ndarray
-    backoff: np.ndarray
-    lower_order: np.ndarray
-
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """Each symbol's probability after its context, in ordinary (row 0) and toxic text."""
-        known = self.bigrams.get_indexer(bigrams)
-        lower_order = self.lower_order[:, bigrams & 0xFFFFFFFF]
-        each = self.discounted[:, known] + self.backoff[:, bigrams >> 32] * lower_order
-        return (1 - SHARED_WEIGHT) * each[:2] + SHARED_WEIGHT * each[2]
-
-    def margins(self, texts: Texts) -> np.ndarray:
-        """The toxic less the ordinary log-likelihood, per word; NaN for a text without words."""
-        bigrams, owners = _bigrams(self.vocabulary, texts)
-        distinct = pa.array(bigrams).dictionary_encode()
-        ordinary, toxic = np.log(self.probabilities(distinct.dictionary.to_numpy()))
-        count = len(texts.offsets) - 1
-        sums = np.bincount(owners, (toxic - ordinary)[distinct.indices.to_numpy()], count)
-        words = np.bincount(owners, minlength=count)
-        return np.divide(sums, words, out=np.full(count, np.nan), where=words > 0)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two language models, and the calibration of their likelihood ratio."""
+    """Two language models, also ``in_memory`` if they fit, and the calibration of their ratio."""
 
-    models: BigramModels
+    tables: BigramTables
+    in_memory: BigramArrays | None
     calibration: Calibration
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1, from each whole text alone; no shuffle.
+        """Add ``score``, the probability of label 1, from each whole text alone.
 
         A text without words, such as a null or empty one, scores 0. Equal texts score alike. Every
-        row comes back with its other columns, except one named ``score``.
+        row comes back with its other columns, except one named ``score``. No rows give no rows.
+        Nothing is shuffled if the models are in memory.
         """
-        return with_text_columns(documents, self._scores, "score double")
-
-    def _scores(self, texts: Texts) -> Sequence:
-        margins = self.models.margins(texts)
-        scores = self.calibration.probability(np.nan_to_num(margins))
-        return (np.where(np.isnan(margins), 0, scores),)
+        slope, intercept = self.calibration
+        probability = 1 / (1 + F.exp(-slope * F.col("score") - intercept))
+        scored = _with_margins(documents, self.tables, self.in_memory)
+        return scored.withColumn("score", F.coalesce(probability, F.lit(0.0)))
 
 
 @scratch_space()
@@ -98,25 +74,114 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     column: str = "toxic",
-    max_words: int = 100_000,
-    max_bigrams: int = 500_000,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
     """Learn ``labels[column]`` from the texts with that ``doc_id``; see :func:`labelled_texts`.
 
-    Spark counts and calibrates over all examples. The model keeps the ``max_words`` most telling
-    words and the ``max_bigrams`` most frequent bigrams; the mass of the others goes to the backoff.
+    Spark counts and calibrates over all examples, and the model keeps every telling form and every
+    bigram. ``broadcast_rows`` bounds what is held in memory, and changes scores only by rounding.
     With one label only, all texts with words get its smoothed share; with no example, one half.
     """
-    examples = labelled_texts(documents, labels, column)
-    vocabulary = _telling_forms(examples, max_words)
-    counts = _count_by_label(examples, partial(_bigrams, vocabulary))
-    models = _estimate(vocabulary, counts, max_bigrams)
+    # With its label for an id, an example is counted per label as a text is per document.
+    examples = labelled_texts(documents, labels, column).withColumnRenamed("label", "doc_id")
+    vocabulary = stored(_telling_forms(examples))
+    if vocabulary.count() <= broadcast_rows:
+        index = symbol_index(vocabulary.toArrow()["symbol"].to_numpy())
+        bigrams = _counted(examples, ["doc_id"], BIGRAM, partial(_bigram_symbols, index))
+    else:
+        bigrams = _joined_bigrams(examples, vocabulary)
+    tables = BigramTables.estimate(vocabulary, stored(_by_label(bigrams, BIGRAM), keep=True))
+    in_memory = tables.collected(broadcast_rows)
 
     # The shared weight bounds every margin, and with it the size of this histogram.
-    scored = with_text_columns(examples, lambda texts: (models.margins(texts),), "margin double")
-    histogram = scored.where(~F.isnan("margin")).groupBy(F.round("margin", 4), "label").count()
+    scored = _with_margins(examples, tables, in_memory).where(F.col("score").isNotNull())
+    histogram = scored.groupBy(F.round("score", 4), "doc_id").count()
     margins, targets, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
-    return ToxicityModel(models, Calibration.fit(margins, targets, sizes))
+    return ToxicityModel(tables, in_memory, Calibration.fit(margins, targets, sizes))
+
+
+@scratch_space()
+def _with_margins(
+    documents: DataFrame, tables: BigramTables, in_memory: BigramArrays | None
+) -> DataFrame:
+    """Add as ``score`` the toxic less the ordinary log-likelihood per word; null without words."""
+    if in_memory is not None:
+        return with_text_columns(documents, partial(_margins, in_memory), "score double")
+    bigrams = stored(_joined_bigrams(documents, tables.symbols.select("symbol")))
+    distinct = stored(bigrams.groupBy(*BIGRAM).agg(F.count("*").alias("texts")))
+    rated = salted_join(bigrams, stored(tables.log_ratios(distinct)), BIGRAM, "texts")
+    # Decimals add up alike in any order, so equal texts get equal margins.
+    total = F.sum((F.col("n") * F.col("log_ratio")).cast("decimal(28, 15)")).cast("double")
+    margins = rated.groupBy(*ROW_KEY).agg((total / F.sum("n")).alias("score"))
+    return attach(documents, stored(margins, keep=True))
+
+
+def _margins(models: BigramArrays, texts: Texts) -> Sequence:
+    contexts, symbols, owners = _bigrams(models.symbols, texts)
+    distinct = pa.array(contexts << 32 | symbols).dictionary_encode()
+    ordinary, toxic = np.log(models.probabilities(distinct.dictionary.to_numpy()))
+    count = len(texts.offsets) - 1
+    sums = np.bincount(owners, (toxic - ordinary)[distinct.indices.to_numpy()], count)
+    words = np.bincount(owners, minlength=count)
+    return (pa.array(sums / np.maximum(words, 1), mask=words == 0),)
+
+
+def _telling_forms(examples: DataFrame) -> DataFrame:
+    """The forms whose share of the votes depends on the label, by a likelihood-ratio test."""
+    texts = examples.agg(F.count_if(F.col("doc_id") == 1), F.count("*")).first()
+    toxic, total = (VOTES * count for count in texts)
+    frequencies = stored(_by_label(_counted(examples, ["doc_id"], ["symbol"], _votes), ["symbol"]))
+
+    def log_likelihood(ones: Column, count: Column) -> Column:
+        parts = (F.when(part > 0, part * F.log(part / count)) for part in (ones, count - ones))
+        return sum(F.coalesce(part, F.lit(0)) for part in parts)
+
+    gain = (
+        log_likelihood(F.col("toxic"), F.col("shared"))
+        + log_likelihood(toxic - F.col("toxic"), total - F.col("shared"))
+        - log_likelihood(F.lit(toxic), F.lit(total))
+    )
+    # About the most that any of so many forms gains by chance.
+    by_chance = math.log(frequencies.count() + 1)
+    shares = F.col("toxic") / max(toxic, 1), F.col("ordinary") / max(total - toxic, 1)
+    is_telling = (gain > by_chance) & (F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
+    return frequencies.where(is_telling & (F.col("symbol") != OTHER)).select("symbol")
+
+
+def _joined_bigrams(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often (``n``) each text has each bigram; a text is sent only the symbols that it uses."""
+    texts = keyed_texts(documents)
+    used = stored(_counted(texts, ROW_KEY, ["symbol"], _votes).drop("n"))
+    demand = stored(used.groupBy("symbol").count().join(vocabulary, "symbol"))
+    known = salted_join(used, demand, ["symbol"], "count")
+    known = known.groupBy(*ROW_KEY).agg(F.collect_set("symbol").alias("known"))
+
+    def bigrams_of(batch: pa.RecordBatch) -> Sequence:
+        return _bigram_symbols(symbol_index(batch["known"].flatten().to_numpy()), batch)
+
+    return _counted(attach(texts.dropDuplicates(ROW_KEY), known), ROW_KEY, BIGRAM, bigrams_of)
+
+
+def _counted(
+    texts: DataFrame, keys: list[str], gram: list[str], grams_of: Callable[..., Sequence]
+) -> DataFrame:
+    """Partial counts ``n`` by ``keys`` and ``gram``; ``grams_of`` gives grams and their rows."""
+    names = [*keys, *gram]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            *grams, owners = grams_of(batch)
+            found = pa.table([*batch.select(keys).take(owners).columns, *grams], names)
+            yield found.group_by(names, use_threads=False).aggregate([([], "count_all")]).columns
+
+    columns = ", ".join(f"{name} long" for name in [*names, "n"])
+    return map_texts(texts, count, columns, _COUNTED_BYTES)
+
+
+def _by_label(counts: DataFrame, gram: list[str]) -> DataFrame:
+    """How often each gram occurs in ``ordinary``, ``toxic`` and all (``shared``) examples."""
+    sums = F.sum(F.col("n") * F.col("doc_id")).alias("toxic"), F.sum("n").alias("shared")
+    return counts.groupBy(*gram).agg(*sums).withColumn("ordinary", F.expr("shared - toxic"))
 
 
 def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -127,86 +192,23 @@ def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([tokens.hashes(), *stems]).view(np.int64), arrays.owners_of(tokens.bounds)
 
 
-def _votes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    forms, owners = _forms(texts)
+def _votes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    forms, owners = _forms(Texts.of(batch["text"]))
     coded = pa.array(forms.ravel()).dictionary_encode()
     keys = np.sort(owners << 32 | coded.indices.to_numpy().reshape(forms.shape), axis=None)
     keys = np.delete(keys, np.flatnonzero(keys[VOTES:] == keys[:-VOTES]))
     return coded.dictionary.to_numpy()[keys & 0xFFFFFFFF], keys >> 32
 
 
-def _bigrams(vocabulary: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(index: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, the places of its context and its symbol in the index, and its text."""
     forms, owners = _forms(texts)
-    symbols = np.full(len(owners), _OTHER)
-    for places in vocabulary.get_indexer(forms.ravel()).reshape(forms.shape)[::-1]:
-        np.copyto(symbols, places + _FIRST_WORD, where=places >= 0)
-    contexts = np.where(arrays.starts_run(owners), _START, np.roll(symbols, 1))
-    return contexts << 32 | symbols, owners
-
-
-def _count_by_label(examples: DataFrame, grams_of: Callable[[Texts], tuple]) -> DataFrame:
-    """How often ``grams_of`` yields each ``gram`` in ordinary, toxic and all (shared) examples."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            grams, owners = grams_of(Texts.of(batch["text"]))
-            coded = pa.array(grams).dictionary_encode()
-            cells = 2 * coded.indices.to_numpy() + batch["label"].to_numpy()[owners]
-            totals = np.bincount(cells, minlength=2 * len(coded.dictionary))
-            yield coded.dictionary, totals[0::2], totals[1::2]
+    symbols = np.full(len(owners), OTHER)
+    for places in index.get_indexer(forms.ravel()).reshape(forms.shape)[::-1]:
+        np.copyto(symbols, places, where=places > START)
+    return np.where(arrays.starts_run(owners), START, np.roll(symbols, 1)), symbols, owners
 
-    sums = (F.sum(name).alias(name) for name in ("ordinary", "toxic"))
-    counts = map_texts(examples, count, _COUNTS, _COUNTED_BYTES).groupBy("gram").agg(*sums)
-    return stored(counts).withColumn("shared", F.col("ordinary") + F.col("toxic"))
 
-
-def _telling_forms(examples: DataFrame, max_words: int) -> pd.Index:
-    """The forms whose share of the votes depends on the label, by a likelihood-ratio test."""
-    texts = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    toxic, total = (VOTES * count for count in texts)
-    frequencies = _count_by_label(examples, _votes)
-
-    def log_likelihood(ones: Column, count: Column) -> Column:
-        parts = (F.when(part > 0, part * F.log(part / count)) for part in (ones, count - ones))
-        return sum(F.coalesce(part, F.lit(0)) for part in parts)
-
-    gain = (
-        log_likelihood(F.col("toxic"), F.col("shared"))
-        + log_likelihood(toxic - F.col("toxic"), total - F.col("shared"))
-        - log_likelihood(F.lit(toxic), F.lit(total))
-    )
-    # About the most that any of so many forms gains by chance.
-    by_chance = math.log(frequencies.count() + 1)
-    shares = F.col("toxic") / max(toxic, 1), F.col("ordinary") / max(total - toxic, 1)
-    is_telling = (gain > by_chance) & (F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
-    chosen = frequencies.where(is_telling).orderBy(gain.desc(), "gram").limit(max_words)
-    return pd.Index(chosen.select("gram").toArrow()["gram"].to_numpy())
-
-
-def _estimate(vocabulary: pd.Index, counts: DataFrame, max_bigrams: int) -> BigramModels:
-    """Interpolated Kneser-Ney estimates from the counts of all bigrams."""
-    symbols = len(vocabulary) + _FIRST_WORD
-    context, symbol = F.shiftright("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
-
-    def collected(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, *values = (column.to_numpy() for column in table.toArrow().columns)
-        return keys, np.stack(values)
-
-    def per_symbol(table: DataFrame) -> np.ndarray:
-        keys, values = collected(table)
-        return np.stack([np.bincount(keys, row, symbols) for row in values])
-
-    # The pooled symbol stands for ever new words, so each of its occurrences is a new context.
-    contexts = (F.when(context == _OTHER, F.col(name)).otherwise(F.sign(name)) for name in _MODELS)
-    continuations = per_symbol(counts.groupBy(symbol).agg(*map(F.sum, contexts)))
-    own = np.maximum(continuations - DISCOUNT, 0)
-    own /= np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-    shared = np.maximum(continuations[-1], DISCOUNT)
-    lower_order = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-
-    context_totals = per_symbol(counts.groupBy(context).sum(*_MODELS))
-    bigrams, seen = collected(counts.orderBy(F.desc("shared"), "gram").limit(max_bigrams))
-    discounted = np.maximum(seen - DISCOUNT, 0) / np.maximum(context_totals[:, bigrams >> 32], 1)
-    backoff = 1 - np.stack([np.bincount(bigrams >> 32, row, symbols) for row in discounted])
-    with_unseen = np.pad(discounted, ((0, 0), (0, 1)))
-    return BigramModels(vocabulary, pd.Index(bigrams), with_unseen, backoff, lower_order)
+def _bigram_symbols(index: pd.Index, batch: pa.RecordBatch) -> Sequence:
+    contexts, symbols, owners = _bigrams(index, Texts.of(batch["text"]))
+    return index.to_numpy()[contexts], index.to_numpy()[symbols], owners

@@ -1,6 +1,7 @@
 """The quality and toxicity models on held-out texts. Junk and insults are made up for the tests."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -37,7 +38,8 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def models(labelled):
-    return [train(*map(with_clashes, labelled)) for train in TRAINERS]
+    by_joins = partial(train_toxicity_model, broadcast_rows=0)
+    return [train(*map(with_clashes, labelled)) for train in [*TRAINERS, by_joins]]
 
 
 @pytest.mark.parametrize(("which", "threshold"), [(0, 0.7), (1, 0.3)], ids=["quality", "toxicity"])
@@ -55,7 +57,7 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text(spark, models):
     assert [row.score > 0.3 for row in scored.orderBy("doc_id").collect()] == [False, True]
 
 
-@pytest.mark.parametrize("which", [0, 1])
+@pytest.mark.parametrize("which", [0, 1, 2])
 def test_odd_rows_get_a_score_that_depends_on_their_text_alone(spark, models, which):
     rows = [(None, "ka lo"), (1, "ka lo"), (1, "ka lo"), (2, None), (3, ""), (4, "x" * 2_000_000)]
     scored = collect_unharmed(models[which].score(with_clashes(documents(spark, rows), "score")))
@@ -72,14 +74,22 @@ def test_without_both_labels_every_text_gets_the_prior(spark, train, labels, exp
     assert [row.score for row in scored] == pytest.approx([expected] * 3)
 
 
-def test_both_language_models_sum_to_one_even_when_pruned(labelled):
-    models = train_toxicity_model(*labelled, max_bigrams=5).models
-    symbols = np.arange(models.backoff.shape[1])
+def test_both_language_models_sum_to_one(models):
+    in_memory = models[1].in_memory
+    symbols = np.arange(len(in_memory.symbols))
     for context in symbols:
-        probabilities = models.probabilities(context << 32 | symbols)
+        probabilities = in_memory.probabilities(context << 32 | symbols)
         assert probabilities.min() > 0 and probabilities.sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_language_models_too_large_for_memory_give_the_same_scores(spark, models):
+    dice = random.Random(12)
+    corpus = documents(spark, {n: example(dice, n % 5, n % 2, ["", "ish"]) for n in range(100)})
+    sent, joined = (model.score(corpus).orderBy("doc_id").toPandas().score for model in models[1:])
+    assert models[1].in_memory is not None and models[2].in_memory is None
+    np.testing.assert_allclose(joined, sent, atol=1e-6)
+
+
 def test_the_sample_keeps_both_of_its_bounds(spark):
     examples = documents(spark, {n: f"{n:09} " for n in range(50)}).selectExpr("text", "1 AS label")
     assert len(quality._sample(examples, 20, 10**6)[0]) == 20
