@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from farelake.llm import arrays
 from farelake.llm.arrays import ODD_MULTIPLIER, Texts
 from farelake.llm.frames import map_texts, with_text_columns
+from farelake.llm.scratch import scratch_space
 from farelake.llm.supervision import Calibration, labelled_texts
 
 FEATURE_BITS = 20
@@ -75,6 +76,7 @@ class QualityModel:
         return (self.calibration.probability(self.plane.margins(_features(texts))),)
 
 
+@scratch_space()
 def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,

@@ -12,18 +12,19 @@ from farelake.session import PARQUET_WRITE_OPTIONS, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_open_space: ContextVar[ExitStack | None] = ContextVar("scratch_space", default=None)
+# The innermost comes first.
+_open_spaces: ContextVar[tuple[ExitStack, ...]] = ContextVar("scratch_spaces", default=())
 
 
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """Around a block or function: at its end, delete the folders that :func:`stored` made in it."""
     with ExitStack() as folders:
-        outer = _open_space.set(folders)
+        outer = _open_spaces.set((folders, *_open_spaces.get()))
         try:
             yield
         finally:
-            _open_space.reset(outer)
+            _open_spaces.reset(outer)
 
 
 @contextmanager
@@ -41,13 +42,14 @@ def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Cut the lineage of the rows by writing them to a new folder, and free their shuffle files.
 
     Pass ``keep`` for rows that are still read after the enclosing :func:`scratch_space` has ended.
+    They last as long as the space around that one, and for good if there is none.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
-    if not keep and (space := _open_space.get()) is not None:
-        space.callback(_delete, spark, folder)
+    if spaces := _open_spaces.get()[1 if keep else 0 :]:
+        spaces[0].callback(_delete, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

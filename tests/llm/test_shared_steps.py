@@ -39,3 +39,11 @@ def test_only_what_was_stored_for_the_time_being_is_deleted(spark):
         result = stored(passing, keep=True)
         files = [Path(urlsplit(rows.inputFiles()[0]).path) for rows in (given, passing, result)]
     assert [file.exists() for file in files] == [True, False, True] and result.count() == 3
+
+
+def test_a_kept_result_lasts_as_long_as_the_space_around_its_own(spark):
+    with scratch_space():
+        with scratch_space():
+            file = Path(urlsplit(stored(spark.range(3), keep=True).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
