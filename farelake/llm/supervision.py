@@ -21,8 +21,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> Data
     Labels that are null, neither 0 nor 1, or of no known ``doc_id`` are ignored. A text with both
     labels is an example of both. Up to :data:`BROADCAST_LABELS` labels are broadcast.
     """
-    known = labels.where(F.col(column).cast("double").isin(0, 1)).select(
-        "doc_id", F.col(column).cast("int").alias("label")
+    # Distinct, or a repeated label would meet every repeated row of its document.
+    known = (
+        labels.where(F.col(column).cast("double").isin(0, 1))
+        .select("doc_id", F.col(column).cast("int").alias("label"))
+        .distinct()
     )
     strategy = "broadcast" if known.count() <= BROADCAST_LABELS else "shuffle_hash"
     joined = keyed_texts(documents).join(known.hint(strategy), "doc_id")
