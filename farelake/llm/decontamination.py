@@ -35,7 +35,7 @@ def benchmark_overlap(
     documents give no rows.
     """
     index = index or PositionalIndex.build(documents)
-    matches = stored(index.search(benchmark, window, slop))
+    matches = index.search(benchmark, window, slop)
     items = matches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     # Stacked and grouped instead of joined, so that rows without an id find their matches too.
     parts = index.documents().unionByName(items, allowMissingColumns=True)

@@ -71,15 +71,19 @@ class PositionalIndex:
         many other words may lie among those of a run; such a match is not ``exact``. Overlapping
         matches of an item are joined. Returns ``doc_id``, ``variant``, ``item_id`` as text,
         ``start`` and ``end`` (word numbers, end exclusive) and ``exact``.
+
+        The distinct items are searched block by block, and each block's matches are stored as
+        scratch data before the next is read, so only one block is ever in memory.
         """
         if window < 1 or slop < 0:
             raise ValueError("a window needs a word, and slop cannot be negative")
         items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
+        items = items.where("text != ''")
         size = items.agg(F.sum(F.octet_length("text"))).first()[0]
         blocks = math.ceil((size or 1) / PHRASE_BLOCK_BYTES)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         return stack(
-            self._search_block(items.where(block == number).where("text != ''"), window, slop)
+            stored(self._search_block(items.where(block == number).distinct(), window, slop))
             for number in range(blocks)
         )
 
