@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import ODD_MULTIPLIER, Texts
 from farelake.llm.frames import map_texts, with_text_columns
+from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space
 from farelake.llm.supervision import Calibration, labelled_texts
 
@@ -72,6 +73,19 @@ class QualityModel:
         """
         return with_text_columns(documents, self._scores, "score double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        fitted = {"calibration": self.calibration, "knows_both_labels": self.knows_both_labels}
+        save_arrays(spark, path, "quality", **self.plane._asdict(), **fitted)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that was saved in ``path``."""
+        saved = load_arrays(spark, path, "quality")
+        plane = _Hyperplane(saved["ratios"], saved["weights"], float(saved["bias"]))
+        calibration = Calibration(*saved["calibration"].tolist())
+        return cls(plane, calibration, bool(saved["knows_both_labels"]))
+
     def _scores(self, texts: Texts) -> Sequence:
         return (self.calibration.probability(self.plane.margins(_features(texts))),)
 

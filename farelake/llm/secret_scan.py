@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Texts, binary_array
 from farelake.llm.character_network import CharacterNetwork, Example
 from farelake.llm.frames import keyed_texts, map_texts, with_text_columns
+from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.spans import SPANS, Span, covered
 from farelake.llm.supervision import Calibration
@@ -62,6 +63,20 @@ class SecretModel:
         """
         return with_text_columns(documents, self._spans, f"spans {SPANS}")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        weights = self.network._asdict() if self.network else {}
+        decision = {"calibration": self.calibration, "threshold": self.threshold}
+        save_arrays(spark, path, "secret", **weights, **decision)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretModel:
+        """The model that was saved in ``path``."""
+        saved = load_arrays(spark, path, "secret")
+        calibration, threshold = saved.pop("calibration").tolist(), float(saved.pop("threshold"))
+        network = CharacterNetwork(**saved) if saved else None
+        return cls(network, Calibration(*calibration), threshold)
+
     def _spans(self, texts: Texts) -> Sequence:
         found = list(_candidates(texts))
         if self.network is None:

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
@@ -33,6 +33,7 @@ from farelake.llm.frames import (
     with_text_columns,
 )
 from farelake.llm.kneser_ney import BIGRAM, OTHER, START, BigramArrays, BigramTables, symbol_index
+from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.supervision import Calibration, labelled_texts
 
@@ -68,6 +69,22 @@ class ToxicityModel:
         scored = _with_margins(documents, self.tables, self.in_memory)
         return scored.withColumn("score", F.coalesce(probability, F.lit(0.0)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder; until then its tables are scratch data."""
+        for name, table in self.tables._asdict().items():
+            table.write.parquet(f"{path}/{name}")
+        save_arrays(spark, path, "toxicity", calibration=self.calibration)
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, broadcast_rows: int = BROADCAST_ROWS
+    ) -> ToxicityModel:
+        """The model that was saved in ``path``."""
+        calibration = Calibration(*load_arrays(spark, path, "toxicity")["calibration"].tolist())
+        folders = (f"{path}/{name}" for name in BigramTables._fields)
+        tables = BigramTables(*map(spark.read.parquet, folders))
+        return cls(tables, tables.collected(broadcast_rows), calibration)
+
 
 @scratch_space()
 def train_toxicity_model(

@@ -90,6 +90,15 @@ def test_language_models_too_large_for_memory_give_the_same_scores(spark, models
     np.testing.assert_allclose(joined, sent, atol=1e-6)
 
 
+@pytest.mark.parametrize("which", [0, 1])
+def test_a_saved_model_gives_the_same_scores(spark, labelled, models, tmp_path, which):
+    model, (corpus, _) = models[which], labelled
+    model.save(spark, str(tmp_path))
+    both = model, type(model).load(spark, str(tmp_path))
+    before, after = (each.score(corpus).orderBy("doc_id").collect() for each in both)
+    assert after == before
+
+
 def test_the_sample_keeps_both_of_its_bounds(spark):
     examples = documents(spark, {n: f"{n:09} " for n in range(50)}).selectExpr("text", "1 AS label")
     assert len(quality._sample(examples, 20, 10**6)[0]) == 20
