@@ -38,6 +38,22 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def shielded(rows: DataFrame, inputs: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """An operator's ``inputs``, and all further columns in ``others``, safe from its results."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns if name not in inputs)
+    return rows.select(*inputs, F.struct(*quoted).alias("others"))
+
+
+def restored(
+    results: DataFrame, rows: DataFrame, inputs: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
+    """What an operator has made of :func:`shielded` ``rows``, with just their columns again."""
+    others = F.col("others")
+    return results.select(
+        *(name if name in inputs else others[name].alias(name) for name in rows.columns)
+    )
+
+
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per :data:`ROW_KEY`; else null.
 
