@@ -7,18 +7,21 @@ were given. Null texts are empty, repeated rows are treated alike, and no rows g
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import benchmark_overlap
+from farelake.llm.frames import restored, shielded
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.minhash_dedup import near_duplicates
 from farelake.llm.packing import pack_documents
 from farelake.llm.quality import train_quality_model
 from farelake.llm.queries import MIN_QUALITY, read_table
-from farelake.llm.scratch import stored
+from farelake.llm.scratch import scratch_space, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     if not model.knows_both_labels:
         return docs
-    return _restored(model.score(_shielded(docs)).where(F.col("score") >= MIN_QUALITY), docs)
+    return restored(model.score(shielded(docs)).where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +42,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     changed = F.size("dropped_lines") > 0
     text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
-    cleaned = drop_repeated_lines(_shielded(docs)).withColumn("text", text)
+    cleaned = drop_repeated_lines(shielded(docs)).withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(changed, length).otherwise(F.col("others.n_chars"))
         cleaned = cleaned.withColumn("others", F.col("others").withField("n_chars", n_chars))
-    return _restored(cleaned, docs)
+    return restored(cleaned, docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +55,14 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without words or without an id are linked with nothing, and stay.
     """
-    found = near_duplicates(_shielded(docs), shingle_words=5, threshold=0.8)
-    return _restored(found.where("kept"), docs)
+    found = near_duplicates(shielded(docs), shingle_words=5, threshold=0.8)
+    return restored(found.where("kept"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have 5% or more of their words in quotations of the benchmark."""
-    found = benchmark_overlap(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
-    return _restored(found.where(~F.col("contaminated")), docs)
+    found = benchmark_overlap(shielded(docs), read_table(spark, sf_dir, "benchmark"))
+    return restored(found.where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs).pieces
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_classifier", keep_good_prose),
     ("line_dedup", remove_repeated_lines),
     ("minhash_near_dedup", keep_one_near_duplicate),
@@ -77,24 +80,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
-
-
-def _shielded(docs: DataFrame) -> DataFrame:
-    """All further columns inside ``others``, where no operator's result can replace them."""
-    names = [name for name in docs.columns if name not in ("doc_id", "text")]
-    quoted = (f"`{name.replace('`', '``')}`" for name in names)
-    return docs.select("doc_id", "text", F.struct(*quoted).alias("others"))
-
-
-def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(
-        *(
-            name if name in ("doc_id", "text") else F.col("others")[name].alias(name)
-            for name in docs.columns
-        )
-    )
+    """Apply all stages to ``documents``, writing each result as Parquet to the shared folder.
+
+    A stage's result is deleted once the next has been written, so only the last one stays.
+    """
+    return _result_of(spark, [stage for _, stage in STAGES], sf_dir)
+
+
+@scratch_space()
+def _result_of(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    *earlier, last = stages
+    docs = _result_of(spark, earlier, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return stored(last(spark, docs, sf_dir), keep=True)
