@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from farelake import session
 from tests.llm.corpora import collect_unharmed, documents, prose, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -37,9 +38,11 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_only_the_clean_documents_are_packed(spark, folder):
+def test_only_the_clean_documents_are_packed_and_left_behind(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     packed = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in packed.collect()} == {*CLEAN, 200}
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 @pytest.mark.parametrize(
