@@ -110,7 +110,7 @@ SELECT valid_from, zone_name, borough, {TOTALS}
 FROM dated JOIN taxi_zone_editions ON valid_from = edition AND {PICKUP_ZONE} GROUP BY ALL
 """
 
-_REMAINING_FILES = """(
+REMAINING_FILES = """(
     FROM trip_feed WHERE file_name NOT IN (
         SELECT file_name FROM trip_feed
         WHERE (created_on AT TIME ZONE 'UTC')::DATE BETWEEN '2024-01-15' AND '2024-01-21')
@@ -118,7 +118,7 @@ _REMAINING_FILES = """(
 
 WITHDRAW_APPLIED_FILES = f"""
 WITH earlier AS (SELECT *, (created_on, {FACTS}) AS version FROM {CURRENT_FEED}),
-    later AS (SELECT *, (created_on, {FACTS}) AS version FROM {current_rides(_REMAINING_FILES)})
+    later AS (SELECT *, (created_on, {FACTS}) AS version FROM {current_rides(REMAINING_FILES)})
 SELECT earlier.ride_id, earlier.vendor_id, if(later.ride_id IS NULL, 'removed', 'reverted') outcome,
     earlier.created_on AS old_created_on, earlier.total_amount AS old_amount,
     later.created_on AS new_created_on, later.total_amount AS new_amount

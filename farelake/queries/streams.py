@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelake.functions.times import utc_date
 from farelake.jobs.monitors import start_monitor
+from farelake.operators.changes import diff_versions
 from farelake.plans.taxi import GOLD_BY_LOCATION_CURRENT
 from farelake.plans.update import Update
 from farelake.queries.workspace import (
@@ -19,6 +22,7 @@ from farelake.queries.workspace import (
     rows_unless_refused,
 )
 from farelake.schemas import BRONZE_TRIP
+from farelake.storage.versions import Version
 from farelake.streaming.borough_hourly import BOROUGH_HOURLY
 from farelake.streaming.cab_shifts import CAB_SHIFTS, track_cab_shifts
 from farelake.streaming.resent_rows import DISTINCT_TRIPS
@@ -73,6 +77,37 @@ def stream_drop_resent_rows(
     return _replay_with_restart(work, DISTINCT_TRIPS.name, cut).select(*BRONZE_TRIP.names)
 
 
+@rows_unless_refused(
+    "hour_start timestamp, borough string, rides_before bigint, rides_after bigint"
+)
+def hourly_counts_after_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 1, 15),
+    last_day: date = date(2024, 1, 21),
+) -> DataFrame:
+    """The live hourly counts that change when the files of the given UTC days are taken back.
+
+    A ride that another file has also reported in time stays counted.
+    """
+    work = Workspace(spark, data_dir)
+    jobs, counts = work.jobs_on_deliveries(), work.lake.table(BOROUGH_HOURLY)
+
+    def counted() -> Version:
+        start_monitor(work.lake, BOROUGH_HOURLY.name).wait()
+        return counts.latest()
+
+    work.deliver(work.source("trip_feed"))
+    jobs.refresh_incremental()
+    before = counted()
+    in_period = utc_date("created_on").between(first_day, last_day)
+    jobs.withdraw_files(work.bronze.read().where(in_period))
+    changed = diff_versions(counts, before, counted(), ("hour_start", "borough"), ("rides",))
+    return changed.withColumns(
+        {"rides_before": F.zeroifnull("old.rides"), "rides_after": F.zeroifnull("new.rides")}
+    )
+
+
 def _replay_with_restart(work: Workspace, monitor: str, cut: datetime) -> DataFrame:
     """Give a monitor the feed in two deliveries, with a stop between, and read its table."""
     for delivery in work.feed_deliveries(cut):

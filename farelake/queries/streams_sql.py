@@ -1,6 +1,7 @@
 """The results of :mod:`farelake.queries.streams` as DuckDB SQL."""
 
 from farelake.queries.audits_sql import TRIP_RULES
+from farelake.queries.incremental_sql import REMAINING_FILES
 from farelake.queries.shared_sql import CURRENT_FEED, PICKUP_ZONE, TOTALS, VALID
 from farelake.schemas import TRIP
 
@@ -17,14 +18,25 @@ STREAM_GOLD_MAINTENANCE = f"""
 SELECT pickup_location_id, drop_location_id, {TOTALS} FROM {CURRENT_FEED} GROUP BY ALL
 """
 
-STREAM_BOROUGH_HOURLY = f"""
+_HOURLY_COUNTS = f"""
 SELECT date_trunc('hour', pickup_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start, borough,
     count(DISTINCT [ride_id, vendor_id]) AS rides
-FROM trip_feed JOIN taxi_zones ON {PICKUP_ZONE}
+FROM {{changes}} JOIN taxi_zones ON {PICKUP_ZONE}
 WHERE {VALID} AND epoch_us(created_on) - epoch_us(pickup_time) BETWEEN 0 AND 72 * 3600000000
 GROUP BY ALL
 """
 
+STREAM_BOROUGH_HOURLY = _HOURLY_COUNTS.format(changes="trip_feed")
+
+HOURLY_COUNTS_AFTER_WITHDRAWAL = f"""
+SELECT earlier.hour_start, earlier.borough,
+    earlier.rides AS rides_before, coalesce(later.rides, 0) AS rides_after
+FROM ({STREAM_BOROUGH_HOURLY}) earlier
+LEFT JOIN ({_HOURLY_COUNTS.format(changes=REMAINING_FILES)}) later
+    ON earlier.hour_start = later.hour_start AND earlier.borough IS NOT DISTINCT FROM later.borough
+WHERE earlier.rides IS DISTINCT FROM later.rides
+"""
+
 STREAM_DROP_RESENT_ROWS = f"""
 SELECT * FROM trip_feed
 QUALIFY row_number() OVER (PARTITION BY {", ".join(TRIP.names)} ORDER BY created_on, file_name) = 1

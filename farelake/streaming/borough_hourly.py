@@ -10,9 +10,10 @@ from farelake.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_ho
 from farelake.rides import checked_zones, valid_trips
 from farelake.schemas import RIDE_KEY, TRIP, pickup_week_field
 from farelake.storage.lake import Lake
+from farelake.storage.table import Table
 from farelake.storage.versions import Batch, TableSpec
 from farelake.streaming.runner import Feed, TableStream
-from farelake.streaming.state import add_up, append_unseen
+from farelake.streaming.state import add_up, append_unseen, stateful_stream
 
 _SLOT = StructType().add("hour_start", TimestampType()).add("borough", StringType())
 
@@ -43,7 +44,6 @@ def count_borough_hours(
     judged on the row alone, so unlike a watermark it is not thrown by a meter whose clock is years
     ahead. A ride that is corrected into another hour or borough counts in both.
     """
-    counts, counted = lake.table(BOROUGH_HOURLY), lake.table(COUNTED_RIDES)
     boroughs = checked_zones(zones).select(
         F.col("location_id").alias("pickup_location_id"), "borough"
     )
@@ -54,10 +54,10 @@ def count_borough_hours(
         hour = utc_hour_start("pickup_time").alias("hour_start")
         return valid_trips(rows).where(in_time).select(hour, "pickup_location_id", *RIDE_KEY)
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
+    def apply(rows: DataFrame, batch: Batch, counts: Table, counted: Table) -> None:
         rides = rows.join(boroughs.distinct(), "pickup_location_id").drop("pickup_location_id")
         new = append_unseen(counted, rides, (*_SLOT.names, *RIDE_KEY), batch).read()
         added = new.groupBy(*_SLOT.names).agg(F.count("*").alias("rides"))
         add_up(counts, added, _SLOT.names, batch)
 
-    return TableStream(changes, counts, apply, interval, timely)
+    return stateful_stream(lake, changes, (BOROUGH_HOURLY, COUNTED_RIDES), apply, interval, timely)

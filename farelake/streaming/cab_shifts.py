@@ -14,9 +14,10 @@ from farelake.operators.frames import cached, stack
 from farelake.rides import valid_trips
 from farelake.schemas import TRIP, pickup_week_field
 from farelake.storage.lake import Lake
+from farelake.storage.table import Table
 from farelake.storage.versions import Batch, TableSpec
 from farelake.streaming.runner import Feed, TableStream
-from farelake.streaming.state import append_unseen
+from farelake.streaming.state import append_unseen, stateful_stream
 
 # Some clocks are years off, so one period around all new pickups would leave out few shifts.
 _PERIODS = 32
@@ -49,20 +50,19 @@ def track_cab_shifts(
 
     Each distinct pickup time counts once. No row is too late, and a late one can join two shifts.
     """
-    shifts, pickups = lake.table(CAB_SHIFTS), lake.table(CAB_PICKUPS)
     pause = max_pause // timedelta(microseconds=1)
 
     def usable(rows: DataFrame) -> DataFrame:
         is_known = F.col("pickup_time").isNotNull() & (F.col("cab_number") != "")
         return valid_trips(rows).where(is_known).select("cab_number", "pickup_time")
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
+    def apply(rows: DataFrame, batch: Batch, shifts: Table, pickups: Table) -> None:
         new = append_unseen(pickups, rows, rows.columns, batch).read()
         with cached(_spans(new, pause)) as spans:
             touched = stack([spans, _within_reach(shifts.read(), new, pause)])
             merge(shifts, touched, lambda stored: _join_spans(stack([stored, spans]), pause), batch)
 
-    return TableStream(changes, shifts, apply, interval, usable)
+    return stateful_stream(lake, changes, (CAB_SHIFTS, CAB_PICKUPS), apply, interval, usable)
 
 
 def _spans(pickups: DataFrame, pause: int) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from farelake.schemas import BRONZE_TRIP, TRIP, pickup_week_field
 from farelake.storage.lake import Lake
+from farelake.storage.table import Table
 from farelake.storage.versions import Batch, TableSpec
 from farelake.streaming.runner import Feed, TableStream
-from farelake.streaming.state import append_unseen
+from farelake.streaming.state import append_unseen, stateful_stream
 
 DISTINCT_TRIPS = TableSpec(
     "distinct_trips",
@@ -32,9 +33,11 @@ def drop_resent_rows(lake: Lake, changes: Feed, interval: str | None = None) ->
     Rows are copies if all nineteen trip columns agree. The first to arrive gives the file name and
     intake time.
     """
-    table = lake.table(DISTINCT_TRIPS)
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        append_unseen(table, rows.select(*BRONZE_TRIP.names), TRIP.names, batch)
+    def declared(rows: DataFrame) -> DataFrame:
+        return rows.select(*BRONZE_TRIP.names)
 
-    return TableStream(changes, table, apply, interval)
+    def apply(rows: DataFrame, batch: Batch, table: Table) -> None:
+        append_unseen(table, rows, TRIP.names, batch)
+
+    return stateful_stream(lake, changes, (DISTINCT_TRIPS,), apply, interval, declared)

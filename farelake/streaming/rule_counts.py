@@ -11,9 +11,10 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 from farelake.operators.expectations import Rule, rule_metrics
 from farelake.rides import TRIP_RULES
 from farelake.storage.lake import Lake
+from farelake.storage.table import Table
 from farelake.storage.versions import Batch, TableSpec
 from farelake.streaming.runner import Feed, TableStream
-from farelake.streaming.state import add_up
+from farelake.streaming.state import add_up, stateful_stream
 
 DELIVERY_QUALITY = TableSpec(
     "delivery_quality",
@@ -36,15 +37,14 @@ def track_rule_counts(
 
     It only counts: no rule stops it. A delivery may be spread over any number of batches.
     """
-    table = lake.table(DELIVERY_QUALITY)
     judged = [replace(rule, condition=f"`{rule.name}`") for rule in rules]
 
     def verdicts(rows: DataFrame) -> DataFrame:
         """Judging on the stream leaves the scan with only the columns that the rules use."""
         return rows.select("created_on", *(rule.holds().alias(rule.name) for rule in rules))
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
+    def apply(rows: DataFrame, batch: Batch, table: Table) -> None:
         counts = rule_metrics(rows, judged, "created_on")
         add_up(table, counts, ("created_on", "rule_name", "rule_action"), batch)
 
-    return TableStream(changes, table, apply, interval, verdicts)
+    return stateful_stream(lake, changes, (DELIVERY_QUALITY,), apply, interval, verdicts)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.storage.snapshot import Snapshot
 from farelake.storage.table import Table
 from farelake.storage.versions import Batch
 
@@ -32,7 +33,8 @@ class TableStream:
     ``apply`` gets exactly-once results by passing the :class:`Batch` on to each write.
 
     A table is streamed through its version records, so only published rows arrive. They keep the
-    columns that the table had when the stream started.
+    columns that the table had when the stream started. If rows have left that table, ``restate``
+    is called in the place of ``apply``, with all that remain.
     """
 
     def __init__(
@@ -42,12 +44,14 @@ class TableStream:
         apply: Callable[[DataFrame, Batch], object],
         interval: str | None = None,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        restate: Callable[[DataFrame, Batch], object] | None = None,
     ):
         checkpoint = table.root / "checkpoint"
         if STREAM in table.create().progress and not checkpoint.exists():
             # Batch numbers would start again, and new rows would pass for ones already applied.
             raise CheckpointLost(f"{checkpoint.path} is missing; restore it or rebuild the table")
-        self._feed, self._table, self._apply, self._prepare = feed, table, apply, prepare
+        self._feed, self._table, self._prepare = feed, table, prepare
+        self._apply, self._restate = apply, restate
         self._columns = feed.snapshot().schema.names if isinstance(feed, Table) else None
         self._applying = threading.Lock()
         self._stopping = False
@@ -96,10 +100,19 @@ class TableStream:
         source = self._feed
         version = source.version(min(number, source.latest().table_version))
         batch, head = Batch(source.spec.name, version.table_version), self._table.head()
+        if self._restate:
+            # By the published progress, so that a restatement that was cut short is made again.
+            published_at = self._table.latest().progress.get(batch.writer)
+            if source.has_lost_rows(published_at, version):
+                self._restate(self._prepared(source.snapshot(version)), batch)
+                return
         added = source.appended(head.progress.get(batch.writer), version)
         # A repeated batch is handed on although the table has its rows: its update is unfinished.
         if added.segments or head.has_applied(batch):
-            self._apply(self._prepare(added.read().select(*self._columns)), batch)
+            self._apply(self._prepared(added), batch)
+
+    def _prepared(self, rows: Snapshot) -> DataFrame:
+        return self._prepare(rows.read().select(*self._columns))
 
     @contextmanager
     def _raising_cause(self) -> Iterator[None]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,47 @@ from pyspark.sql import functions as F
 from farelake.functions.values import is_among
 from farelake.operators.changes import merge
 from farelake.operators.frames import cached, stack
+from farelake.storage.lake import Lake, new_run_id
 from farelake.storage.snapshot import Snapshot
 from farelake.storage.table import Table
-from farelake.storage.versions import Batch, Version
+from farelake.storage.versions import Batch, TableSpec, Version
+from farelake.streaming.runner import Feed, TableStream
 
 # Up to this many row hashes, some tens of megabytes in memory, are sent to every executor.
 BROADCAST_KEYS = 1_000_000
 
 
+def stateful_stream(
+    lake: Lake,
+    changes: Feed,
+    state: Sequence[TableSpec],
+    apply: Callable[..., object],
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> TableStream:
+    """Start a stream that calls ``apply(rows, batch, *tables)`` with the tables of its ``state``.
+
+    The first of them is the result, which ``apply`` writes last. Once rows have been withdrawn from
+    the streamed table, all of them are filled anew in one pass over the remaining rows, since a set
+    does not tell which other row would have put a member in it. Readers keep the old tables until
+    the new ones are published together.
+    """
+    tables = [lake.table(spec) for spec in state]
+
+    def take(rows: DataFrame, batch: Batch) -> None:
+        apply(rows, batch, *tables)
+
+    def restate(rows: DataFrame, batch: Batch) -> None:
+        commit = new_run_id()
+        hidden = [lake.table(spec, commit) for spec in state]
+        for table in hidden:
+            table.start_over()
+        apply(rows, batch, *hidden)
+        lake.commit(commit)
+
+    return TableStream(changes, tables[0], take, interval, prepare, restate)
+
+
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch) -> Snapshot:
     """Append one row for each ``identity`` that the table lacks, nulls matching; return those.
 

@@ -1,9 +1,12 @@
 """The streams that watch Bronze, under late rows, odd batch cuts and crashes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.jobs.monitors import start_monitor
+from farelake.operators.frames import literal_rows
 from farelake.operators.summaries import by_location
+from farelake.operators.upkeep import remove_rows
 from farelake.plans.taxi import GOLD_BY_LOCATION_CURRENT
 from farelake.plans.update import Update
 from farelake.queries import streams_sql
@@ -28,14 +31,26 @@ def work(spark, odd_dir):
 
 def crashing_before(lake, name):
     def crash(table, version):
-        if table.spec.name == name:
+        if table.spec.name == name and version.table_rows:
             raise OSError("the cluster went away")
 
     return Lake(lake.spark, lake.root.path, audit=crash)
 
 
+def withdraw(work, file_name):
+    files = literal_rows(work.spark, [(file_name,)], "file_name string")
+    remove_rows(work.bronze, files, files.columns)
+
+
+def assert_follows_feed(work, name):
+    result = work.lake.read(name)
+    if name == "distinct_trips":
+        result = result.select(TRIP.names)
+    assert_matches_sql(result, work.data_dir, EXPECTED[name])
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_arrival_order_batch_cuts_and_crashes_do_not_matter(work, odd_dir, name):
+def test_arrival_order_batch_cuts_and_crashes_do_not_matter(work, name):
     work.jobs().update("zones_bronze")
     feed = work.source("trip_feed")
     for part in range(3):
@@ -44,10 +59,46 @@ def test_arrival_order_batch_cuts_and_crashes_do_not_matter(work, odd_dir, name)
             with pytest.raises(OSError):
                 start_monitor(crashing_before(work.lake, name), name).wait()
         start_monitor(work.lake, name).wait()
-    result = work.lake.read(name)
-    if name == "distinct_trips":
-        result = result.select(TRIP.names)
-    assert_matches_sql(result, odd_dir, EXPECTED[name])
+    assert_follows_feed(work, name)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_a_withdrawn_file_leaves_no_trace_even_after_a_crash(spark, work, name):
+    work.jobs().update("zones_bronze")
+    feed = work.source("trip_feed")
+    early, late = (feed.where(f"pmod(hash(*), 2) = {part}") for part in range(2))
+    # The wrong file has a ride of its own, and copies of rows that come before and after it.
+    wrong = feed.union(frame(spark, [trip(777, cab_number="CAB-777")]))
+    work.deliver(early.union(wrong.withColumn("file_name", F.lit("wrong.csv"))))
+    start_monitor(work.lake, name).wait()
+    published = work.lake.open(name).latest()
+
+    withdraw(work, "wrong.csv")
+    with pytest.raises(OSError):
+        start_monitor(crashing_before(work.lake, name), name).wait()
+    assert work.lake.open(name).latest() == published
+
+    work.deliver(late)
+    start_monitor(work.lake, name).wait()
+    assert_follows_feed(work, name)
+
+
+def test_a_running_monitor_is_emptied_by_a_withdrawal_and_goes_on(spark, work):
+    work.deliver(frame(spark, [trip()]))
+    running = start_monitor(work.lake, "cab_shifts", "100 milliseconds")
+
+    def cabs():
+        running.catch_up()
+        return work.lake.read("cab_shifts").select("cab_number")
+
+    try:
+        assert_rows(cabs(), [("CAB-1",)])
+        withdraw(work, "a.csv")
+        assert_rows(cabs(), [])
+        work.deliver(frame(spark, [trip(file_name="b.csv")]))
+        assert_rows(cabs(), [("CAB-1",)])
+    finally:
+        running.stop()
 
 
 def test_a_late_pickup_joins_two_shifts(spark, work, tiny_buckets):
