@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
 
 REMEMBERED_CHUNKS = 1_000_000
 
+_BYTES_PER_CALL = 2**14
 # Bit 1 marks bytes before a cut at white space, bit 2 those before a cut at punctuation.
 _CUT_AFTER = arrays.byte_classes(rb"[^0-9A-Za-z\x00-\x20]", rb"(?!)", rb"[0-9A-Za-z]")
 _CUT_BEFORE = arrays.byte_classes(rb"[\x20\n]", rb"[!-/:-@\[-`{-~]")
@@ -31,57 +33,100 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._by_chunks = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
-        )
+        self._token_bytes = _token_bytes(tokenizer) if _is_byte_level(tokenizer) else None
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds between the texts."""
-        if not self._by_chunks:
-            return self._encode_each(texts.each())
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         if len(self._chunks) > REMEMBERED_CHUNKS:
             self._forget()
-        cuts, known = _chunk_cuts(texts), len(self._chunks)
-        chunks = arrays.binary_array(texts.data, cuts)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        ids, bounds = self._encode_each(coded.dictionary[known:].to_pylist())
-        self._chunks = coded.dictionary
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-
-        codes = coded.indices.to_numpy()[known:]
-        lengths = np.diff(self._bounds).take(codes)
-        ids = self._ids.take(arrays.ranges(self._bounds.take(codes), lengths))
+        is_cut = _sure_cuts(texts.data)
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = arrays.binary_array(texts.data, cuts).dictionary_encode()
+        places = self._remember(coded.dictionary).take(coded.indices.to_numpy())
+        lengths = np.diff(self._bounds).take(places)
+        ids = self._ids.take(arrays.ranges(self._bounds.take(places), lengths))
         return ids, arrays.bounds_of(lengths)[np.searchsorted(cuts, texts.offsets)]
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_binary())
         self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """As the words of one input, texts are tokenised apart but share the cost of a call."""
-        ids, lengths = [], []
-        for part in arrays.portions(np.array([len(text) for text in texts]), 2**14):
-            words = [text.decode(errors="replace") for text in texts[part]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
+        """Encode those of the distinct chunks that are new, and tell where each is remembered."""
+        known = pc.index_in(self._chunks, value_set=chunks)
+        places = np.full(len(chunks), -1)
+        places[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+
+        chunks = chunks.take(new)
+        ids, bounds = self._encode_chunks(Texts.of(chunks))
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
+
+    def _encode_chunks(self, chunks: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Chunks are joined wherever the tokenizer is sure to part them, which spares it inputs.
+
+        The tokens' lengths tell where each chunk ends, so invalid bytes are replaced first.
+        """
+        data, offsets = Texts.of(pa.array(_decoded(chunks), pa.large_string()))
+        is_sure, ids = _sure_cuts(data), []
+        for part in arrays.portions(np.diff(offsets), _BYTES_PER_CALL):
+            inner = offsets[part][1:]
+            runs = np.r_[offsets[part.start], inner[~is_sure[inner]], offsets[part.stop]]
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [_decoded(Texts(data, runs))], is_pretokenized=True, add_special_tokens=False
+            )
             ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(words)).tolist()
-        return np.array(ids, np.uint32), arrays.bounds_of(np.array(lengths, int))
+        ids = np.array(ids, np.uint32)
+        return ids, np.searchsorted(arrays.bounds_of(self._token_bytes.take(ids)), offsets)
+
+    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
+        return arrays.flat_lists(pa.array(ids, pa.large_list(pa.uint32())))
+
+
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are cut by the byte-level pattern alone, and tokens spell just their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, its length in bytes: a byte-level vocabulary writes a character for each."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
+def _decoded(texts: Texts) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.each()]
 
 
-def _chunk_cuts(texts: Texts) -> np.ndarray:
+def _sure_cuts(data: bytes) -> np.ndarray:
+    """For each position and the end, whether the pre-tokenizer always cuts there."""
     after, before, unsure = (
-        np.frombuffer(texts.data.translate(table), np.uint8)
+        np.frombuffer(data.translate(table), np.uint8)
         for table in (_CUT_AFTER, _CUT_BEFORE, _MAY_END_IN_SPACE)
     )
-    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = after[:-1] & before[1:]
     is_cut[2:-1] &= unsure[:-2] == 0
-    is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

@@ -11,9 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from farelake.llm import packing
+from farelake.llm import packing, tokenizing
 from farelake.llm.arrays import Texts
 from farelake.llm.packing import best_fit_decreasing, lower_bound, pack_documents, place_pieces
 from farelake.llm.tokenizing import Encoder
@@ -31,14 +31,40 @@ def tokenizer_and_encoder(name):
     return tokenizer, Encoder(definition)
 
 
+def assert_encodes_alike(tokenizer, encoder, texts):
+    ids, bounds = encoder.encode(Texts.of(pa.array(texts, pa.binary())))
+    decoded = (text.decode(errors="replace") for text in texts)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_chunks_give_the_ids_of_whole_texts(name):
     dice, (tokenizer, encoder) = random.Random(15), tokenizer_and_encoder(name)
     for _ in range(30):
         texts = ["".join(dice.choices(PARTS, k=dice.randrange(12))) for _ in range(200)]
-        ids, bounds = encoder.encode(Texts.of(pa.array(texts)))
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+        assert_encodes_alike(tokenizer, encoder, [text.encode() for text in texts])
+
+
+def test_invalid_bytes_short_calls_and_forgetting_change_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 500)
+    monkeypatch.setattr(tokenizing, "_BYTES_PER_CALL", 20)
+    dice, pair = random.Random(16), tokenizer_and_encoder(packing.DEFAULT_TOKENIZER)
+    # The broken UTF-8 is made up for the test.
+    parts = [*(part.encode() for part in PARTS), b"\xff", b"\xc3", b"\xe2\x80", b"\xa9"]
+    for count in (0, 200, 200, 1, 200, 200):
+        texts = [b"".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(count)]
+        assert_encodes_alike(*pair, [*texts, b""])
+
+
+@pytest.mark.parametrize("suffix", ["", "</w>"])
+def test_tokens_that_do_not_spell_their_bytes_are_encoded_from_whole_texts(suffix):
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet()) if suffix else ["a", "b"]
+    tokens = dict.fromkeys([*letters, *(letter + suffix for letter in letters)])
+    vocabulary = {token: number for number, token in enumerate(tokens)}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [], end_of_word_suffix=suffix))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert_encodes_alike(tokenizer, Encoder(tokenizer.to_str()), [b"a cab, b", b"", b"ba c a"])
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
