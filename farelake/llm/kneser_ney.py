@@ -1,12 +1,13 @@
 """Kneser-Ney bigram models of ordinary and toxic text, estimated as tables and never pruned.
 
-Both back off to continuation counts that they share, and are mixed with the model of all examples,
-so what one label's examples happen to lack is rare there but not impossible.
+Both are made from the bigram and continuation counts of all examples. Each count is dealt between
+them by its *share*, the part of its votes that came from toxic texts. A share that rests on little
+evidence is shrunk towards what is expected of it, so the models differ as far as the evidence goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,15 @@ from farelake.operators.frames import literal_rows, stack
 
 DISCOUNT = 0.75
 SHARED_WEIGHT = 0.1
+# The odds, before any vote, that a word or stem, and that a bigram, has a share of its own.
+FORM_ODDS, BIGRAM_ODDS = 1e-3, 1e-4
+# Texts of one language or topic vote alike, so many votes are worth about this many separate ones.
+INDEPENDENT_VOTES = 50
 
-# The symbols of all words outside the vocabulary, and of the start of a text.
+# The symbols of a word that shares no stem with any example, and of the start of a text.
 OTHER, START = 0, 1
 BIGRAM = ["context", "symbol"]
-MODELS = ("ordinary", "toxic", "shared")
+MODELS = ("ordinary", "toxic")
 
 
 class BigramArrays(NamedTuple):
@@ -45,54 +50,87 @@ class BigramArrays(NamedTuple):
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """Each symbol's probability after its context, in ordinary (row 0) and toxic text."""
         contexts, symbols = bigrams >> 32, bigrams & 0xFFFFFFFF
-        discounted = self.discounted[:, self.bigrams.get_indexer(bigrams)]
-        of_context = self.total[:, contexts], self.backoff[:, contexts]
-        return np.stack(_interpolated(discounted, *of_context, self.lower_order[:, symbols]))
+        own = self.discounted[:, self.bigrams.get_indexer(bigrams)] / self.total[:, contexts]
+        return own + self.backoff[:, contexts] * self.lower_order[:, symbols]
 
 
 class BigramTables(NamedTuple):
-    """The models as two tables, whose values are structs with a field for each of :data:`MODELS`.
+    """The models as two tables, whose structs have a field for each of :data:`MODELS`.
 
     A ``symbol`` has its ``total`` count and ``backoff`` weight as a context, and its
-    ``lower_order`` probability. A bigram (``context``, ``symbol``) has its ``discounted`` count.
+    ``lower_order`` probability. A bigram (``context``, ``symbol``) has its ``votes``, its
+    ``discounted`` count, and the ``excess`` of its log-ratio over that of backing off alone.
     """
 
     symbols: DataFrame
     bigrams: DataFrame
 
     @classmethod
-    def estimate(cls, vocabulary: DataFrame, counts: DataFrame) -> BigramTables:
-        """Estimate from each ``symbol`` of the vocabulary, and every bigram's count per model."""
+    def estimate(cls, vocabulary: DataFrame, counts: DataFrame, overall: float) -> BigramTables:
+        """Estimate from the ``share`` of each ``symbol``, all bigrams, and the share of all votes.
 
-        def continuations(model: str) -> Column:
-            # The pooled symbol stands for ever new words, so each occurrence is a new context.
-            return F.when(F.col("context") == OTHER, F.col(model)).otherwise(F.sign(model))
+        A bigram comes with its count ``n``, its ``votes``, and how many of those are ``toxic``.
+        """
 
-        def total(model: str) -> Column:
-            return F.greatest(F.sum(model), F.lit(1))
+        def dealt(count: Column, model: str) -> Column:
+            share = F.col("share")
+            lift = share / overall if model == "toxic" else (1 - share) / (1 - overall)
+            return count * ((1 - SHARED_WEIGHT) * lift + SHARED_WEIGHT)
 
+        neutral = [(OTHER, overall), (START, overall)]
         roles = (
-            literal_rows(counts.sparkSession, [(OTHER,), (START,)], "symbol long"),
+            literal_rows(counts.sparkSession, neutral, "symbol long, share double"),
             vocabulary,
-            counts.select(F.col("context").alias("symbol"), *MODELS),
-            counts.select("symbol", _per_model("continued", continuations)),
-        )
-        totals = (
-            _per_model("total", total),
-            _per_model("backoff", lambda model: 1 - F.sum(_discounted(model)) / total(model)),
-            _per_model("continued", lambda model: F.sum(f"continued.{model}")),
+            counts.select(F.col("context").alias("symbol"), F.lit(1).alias("followers")),
+            counts.select("symbol", F.lit(1).alias("continued")),
         )
-        symbols = stored(stack(roles).groupBy("symbol").agg(*totals), keep=True)
-        return cls(
-            symbols.select("symbol", "total", "backoff", _lower_order(symbols)),
-            counts.select(*BIGRAM, _per_model("discounted", _discounted)),
+        degrees = (F.count(name).alias(name) for name in ("followers", "continued"))
+        by_symbol = stack(roles).groupBy("symbol")
+        symbols = stored(by_symbol.agg(F.max("share").alias("share"), *degrees))
+        continued = F.greatest("continued", F.lit(DISCOUNT))
+        dealt_sums = _per_model("sum", lambda model: F.sum(dealt(continued, model)))
+        whole = symbols.agg(dealt_sums, F.sum(continued).alias("shared")).first()
+        lower = _per_model("lower_order", lambda model: dealt(continued, model) / whole.sum[model])
+
+        contexts = symbols.selectExpr("symbol AS context", "share AS context_share", "followers")
+        bigrams = salted_join(counts, contexts, ["context"], "followers")
+        bigrams = salted_join(bigrams, symbols.drop("followers"), ["symbol"], "continued")
+        # Whatever follows an insult is in a toxic text; only what goes beyond that is the bigram's.
+        of_context = _odds(F.col("context_share")) / _odds(F.lit(overall))
+
+        def freed(model: str) -> Column:
+            # Dealt like the lower order, so that a bigram says nothing by merely having been seen.
+            return DISCOUNT * F.greatest("followers", F.lit(1)) * whole.sum[model] / whole.shared
+
+        def gain(model: str) -> Column:
+            backed_off = freed(model) * F.col(f"lower_order.{model}")
+            return F.log1p(F.col(f"discounted.{model}") / backed_off)
+
+        bigrams = stored(
+            bigrams.select("*", lower, _scaled(F.col("share"), of_context).alias("expected"))
+            .withColumn("share", shrunk_share(BIGRAM_ODDS, F.col("expected")))
+            .withColumn("share", _scaled(F.col("share"), 1 / of_context))
+            .select("*", _per_model("discounted", lambda each: dealt(F.col("n") - DISCOUNT, each)))
+            .withColumn("excess", gain("toxic") - gain("ordinary"))
+            .select(*BIGRAM, "votes", "discounted", "excess"),
+            keep=True,
         )
 
+        def total(model: str) -> Column:
+            return freed(model) + F.coalesce(f"kept.{model}", F.lit(0))
+
+        kept = _per_model("kept", lambda model: F.sum(f"discounted.{model}"))
+        sums = bigrams.groupBy(F.col("context").alias("symbol")).agg(kept)
+        backoff = _per_model("backoff", lambda model: freed(model) / total(model))
+        symbols = symbols.join(sums, "symbol", "left")
+        symbols = symbols.select("symbol", _per_model("total", total), backoff, lower)
+        return cls(stored(symbols, keep=True), bigrams)
+
     def collected(self, max_rows: int) -> BigramArrays | None:
         """The models in memory, or None if the two tables have more than ``max_rows`` rows."""
         if stack(self).count() > max_rows:
             return None
-        symbols, bigrams = (table.toArrow() for table in self)
+        symbols, bigrams = (table.drop("votes", "excess").toArrow() for table in self)
         index = symbol_index(symbols["symbol"].to_numpy())
         symbols = symbols.take(np.argsort(index.get_indexer(symbols["symbol"].to_numpy())))
         context, symbol = (index.get_indexer(bigrams[name].to_numpy()) for name in BIGRAM)
@@ -103,19 +141,34 @@ class BigramTables(NamedTuple):
             *(_model_rows(symbols[name]) for name in ("total", "backoff", "lower_order")),
         )
 
-    def log_ratios(self, bigrams: DataFrame) -> DataFrame:
-        """To distinct bigrams add ``log_ratio``, the toxic less the ordinary log-probability."""
-        found = bigrams.join(self.bigrams, BIGRAM, "left")
-        for side, values in (("context", ["total", "backoff"]), ("symbol", ["lower_order"])):
-            table = self.symbols.select(F.col("symbol").alias(side), *values)
-            uses = bigrams.groupBy(side).agg(F.count("*").alias("uses"))
-            found = salted_join(found, stored(uses.join(table, side)), [side], "uses").drop("uses")
-        parts = (
-            [F.coalesce(f"{name}.{model}", F.lit(0)) for model in MODELS]
-            for name in ("discounted", "total", "backoff", "lower_order")
+    def backoff_ratios(self) -> DataFrame:
+        """Per ``symbol``, the toxic less the ordinary logarithm of ``backoff`` and ``lower_order``.
+
+        A bigram's log-ratio is its context's first, plus its symbol's second, plus any ``excess``.
+        """
+        ratios = (
+            F.log(F.col(f"{name}.toxic") / F.col(f"{name}.ordinary")).alias(name)
+            for name in ("backoff", "lower_order")
         )
-        ordinary, toxic = _interpolated(*parts)
-        return found.select(*bigrams.columns, F.log(toxic / ordinary).alias("log_ratio"))
+        return self.symbols.select("symbol", *ratios)
+
+
+def shrunk_share(odds: float, expected: Column, *other_guesses: Column) -> Column:
+    """The mean of the guesses and of a row's own share of ``toxic`` ``votes``.
+
+    Each is weighted by how well it explains the votes, and the row's own also by its ``odds``.
+    """
+    worth = 1 / (1 + F.col("votes") / INDEPENDENT_VOTES)
+    toxic, votes = F.col("toxic") * worth, F.col("votes") * worth
+
+    def likelihood(share: Column) -> Column:
+        return F.pow(share, toxic) * F.pow(1 - share, votes - toxic)
+
+    own = (toxic + expected) / (votes + 1)
+    weighted = [(guess, likelihood(guess)) for guess in (expected, *other_guesses)]
+    weighted.append((own, odds * likelihood(own) / F.sqrt(votes + 1)))
+    total = sum(weight for _, weight in weighted)
+    return _uncertain(sum(share * weight for share, weight in weighted) / total)
 
 
 def symbol_index(symbols: np.ndarray) -> pd.Index:
@@ -123,33 +176,18 @@ def symbol_index(symbols: np.ndarray) -> pd.Index:
     return pd.Index(np.append([OTHER, START], symbols)).unique()
 
 
-def _interpolated(*parts: Sequence) -> list:
-    """The ordinary and toxic probability, from four arrays or columns for each of the models."""
-    *own, shared = (
-        discounted / total + backoff * lower_order
-        for discounted, total, backoff, lower_order in zip(*parts, strict=True)
-    )
-    return [(1 - SHARED_WEIGHT) * each + SHARED_WEIGHT * shared for each in own]
-
-
-def _lower_order(symbols: DataFrame) -> Column:
-    """A model's discounted continuation counts, with their rest dealt by the shared counts."""
-    shared = F.greatest("continued.shared", F.lit(DISCOUNT))
-    sums = symbols.agg(
-        _per_model("whole", lambda model: F.greatest(F.sum(f"continued.{model}"), F.lit(1))),
-        _per_model("kept", lambda model: F.sum(_discounted(f"continued.{model}"))),
-        F.sum(shared).alias("shared"),
-    ).first()
+def _odds(share: Column) -> Column:
+    return share / (1 - share)
 
-    def probability(model: str) -> Column:
-        rest = (sums.whole[model] - sums.kept[model]) * shared / sums.shared
-        return (_discounted(f"continued.{model}") + rest) / sums.whole[model]
 
-    return _per_model("lower_order", probability)
+def _scaled(share: Column, factor: Column) -> Column:
+    """The share whose odds are ``factor`` times as high."""
+    return _uncertain(1 - 1 / (1 + factor * _odds(share)))
 
 
-def _discounted(count: str) -> Column:
-    return F.greatest(F.col(count) - DISCOUNT, F.lit(0))
+def _uncertain(share: Column) -> Column:
+    """Just short of 0 and 1, so that odds stay finite and likelihoods above 0."""
+    return F.least(F.greatest(share, F.lit(1e-6)), F.lit(1 - 1e-6))
 
 
 def _per_model(name: str, value: Callable[[str], Column]) -> Column:

@@ -1,9 +1,9 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one for each label.
 
-Both models have one vocabulary: the words and stems whose use differs significantly between the
-labels. A word that is not in it counts as its longest stem that is, which covers rare inflections.
-All other words are one symbol, since their chance differences would drown a few insults in a long
-text.
+Both models have one vocabulary: every word of the examples, and its stems. A word that is not in it
+counts as its longest stem that is, which covers rare inflections. Chance differences between the
+labels would drown a few insults in a long text, so each form is shrunk towards its next shorter
+stem and towards all examples, and each bigram towards what its two words suggest.
 
 The vocabulary and the models grow with the examples. They are counted, and sent to every task if
 they are small enough. Otherwise each text is joined with its part of them, to the same effect.
@@ -11,7 +11,6 @@ they are small enough. Otherwise each text is joined with its part of them, to t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,11 +18,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
-from farelake.llm.arrays import Texts
+from farelake.llm.arrays import ODD_MULTIPLIER, Texts
 from farelake.llm.frames import (
     ROW_KEY,
     attach,
@@ -32,21 +31,29 @@ from farelake.llm.frames import (
     salted_join,
     with_text_columns,
 )
-from farelake.llm.kneser_ney import BIGRAM, OTHER, START, BigramArrays, BigramTables, symbol_index
+from farelake.llm.kneser_ney import (
+    BIGRAM,
+    FORM_ODDS,
+    OTHER,
+    START,
+    BigramArrays,
+    BigramTables,
+    shrunk_share,
+)
 from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.supervision import Calibration, labelled_texts
+from farelake.operators.frames import stack
 
 STEM_BYTES = (6, 5, 4, 3)
-# In choosing the vocabulary, a text has this many votes for a form, however often it repeats it.
+# A text votes at most this often on a word or bigram, each repeat with half the weight of the last.
 VOTES = 4
-# With enough examples any difference is significant, so the shares must also be this far apart.
-MIN_RATIO = 4
 # Symbols and bigrams of at most 80 bytes each.
 BROADCAST_ROWS = 600_000
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
 _COUNTED_BYTES = 2**21
+_FORMS = ["word", *(f"stem_{size}" for size in STEM_BYTES)]
 
 
 @dataclass(frozen=True)
@@ -95,19 +102,17 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels[column]`` from the texts with that ``doc_id``; see :func:`labelled_texts`.
 
-    Spark counts and calibrates over all examples, and the model keeps every telling form and every
-    bigram. ``broadcast_rows`` bounds what is held in memory, and changes scores only by rounding.
+    Spark counts and calibrates over all examples, and the model keeps every word and every bigram.
+    ``broadcast_rows`` bounds what is held in memory, and changes scores only by rounding.
     With one label only, all texts with words get its smoothed share; with no example, one half.
     """
     # With its label for an id, an example is counted per label as a text is per document.
     examples = labelled_texts(documents, labels, column).withColumnRenamed("label", "doc_id")
-    vocabulary = stored(_telling_forms(examples))
-    if vocabulary.count() <= broadcast_rows:
-        index = symbol_index(vocabulary.toArrow()["symbol"].to_numpy())
-        bigrams = _counted(examples, ["doc_id"], BIGRAM, partial(_bigram_symbols, index))
-    else:
-        bigrams = _joined_bigrams(examples, vocabulary)
-    tables = BigramTables.estimate(vocabulary, stored(_by_label(bigrams, BIGRAM), keep=True))
+    words = stored(_tallied(examples, _FORMS, _word_votes))
+    toxic, votes = (count or 0 for count in words.agg(F.sum("toxic"), F.sum("votes")).first())
+    overall = (toxic + 1) / (votes + 2)
+    bigrams = stored(_tallied(examples, BIGRAM, _bigram_votes))
+    tables = BigramTables.estimate(_form_shares(words, overall), bigrams, overall)
     in_memory = tables.collected(broadcast_rows)
 
     # The shared weight bounds every margin, and with it the size of this histogram.
@@ -124,12 +129,12 @@ def _with_margins(
     """Add as ``score`` the toxic less the ordinary log-likelihood per word; null without words."""
     if in_memory is not None:
         return with_text_columns(documents, partial(_margins, in_memory), "score double")
-    bigrams = stored(_joined_bigrams(documents, tables.symbols.select("symbol")))
-    distinct = stored(bigrams.groupBy(*BIGRAM).agg(F.count("*").alias("texts")))
-    rated = salted_join(bigrams, stored(tables.log_ratios(distinct)), BIGRAM, "texts")
-    # Decimals add up alike in any order, so equal texts get equal margins.
-    total = F.sum((F.col("n") * F.col("log_ratio")).cast("decimal(28, 15)")).cast("double")
-    margins = rated.groupBy(*ROW_KEY).agg((total / F.sum("n")).alias("score"))
+    texts = keyed_texts(documents)
+    by_words = _backoff_sums(texts, tables.backoff_ratios())
+    seen = tables.bigrams.select(*BIGRAM, "votes", "excess")
+    bigrams = salted_join(_counted(texts, ROW_KEY, BIGRAM, _word_pairs), seen, BIGRAM, "votes")
+    terms = stack([by_words, bigrams.select(*ROW_KEY, _summand(F.col("excess")).alias("sum"))])
+    margins = terms.groupBy(*ROW_KEY).agg((F.sum("sum") / F.sum("words")).alias("score"))
     return attach(documents, stored(margins, keep=True))
 
 
@@ -143,40 +148,47 @@ def _margins(models: BigramArrays, texts: Texts) -> Sequence:
     return (pa.array(sums / np.maximum(words, 1), mask=words == 0),)
 
 
-def _telling_forms(examples: DataFrame) -> DataFrame:
-    """The forms whose share of the votes depends on the label, by a likelihood-ratio test."""
-    texts = examples.agg(F.count_if(F.col("doc_id") == 1), F.count("*")).first()
-    toxic, total = (VOTES * count for count in texts)
-    frequencies = stored(_by_label(_counted(examples, ["doc_id"], ["symbol"], _votes), ["symbol"]))
+def _form_shares(words: DataFrame, overall: float) -> DataFrame:
+    """The shrunk ``share`` of each word and its stems; a stem has the votes of all its words."""
+    shares = words.withColumnsRenamed({"toxic": "own_toxic", "votes": "own_votes"})
+    forms, expected = _FORMS[::-1], F.lit(overall)
+    for depth, form in enumerate(forms, 1):
+        alike = Window.partitionBy(*forms[:depth])
+        sums = {name: F.sum(f"own_{name}").over(alike) for name in ("toxic", "votes")}
+        share = shrunk_share(FORM_ODDS, expected, F.lit(overall))
+        share = F.when(F.col(form) != OTHER, share).otherwise(expected)
+        shares = shares.withColumns(sums).withColumn(f"{form}_share", share)
+        expected = F.col(f"{form}_share")
+    pairs = (F.expr(f"struct({form} AS symbol, {form}_share AS share)") for form in forms)
+    return shares.select(F.inline(F.array(*pairs))).where(F.col("symbol") != OTHER)
 
-    def log_likelihood(ones: Column, count: Column) -> Column:
-        parts = (F.when(part > 0, part * F.log(part / count)) for part in (ones, count - ones))
-        return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
-    gain = (
-        log_likelihood(F.col("toxic"), F.col("shared"))
-        + log_likelihood(toxic - F.col("toxic"), total - F.col("shared"))
-        - log_likelihood(F.lit(toxic), F.lit(total))
+@scratch_space()
+def _backoff_sums(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Per text, its ``words`` and the ``sum`` of their log-ratios if no bigram had been seen."""
+    fixed = {row.symbol: row for row in ratios.where(F.col("symbol").isin(OTHER, START)).collect()}
+    words = _counted(texts, [], _FORMS, _word_forms).groupBy(*_FORMS).agg(F.sum("n").alias("uses"))
+    forms = words.select("word", "uses", F.posexplode(F.array(*_FORMS)).alias("rank", "symbol"))
+    forms = stored(forms.where(F.col("symbol") != OTHER))
+    demand = stored(forms.groupBy("symbol").count().join(ratios, "symbol", "left"))
+    rank = F.when(F.col("backoff").isNotNull(), F.col("rank"))
+    of_longest = (
+        F.coalesce(F.min_by(name, rank), F.lit(fixed[OTHER][name])).alias(name)
+        for name in ("backoff", "lower_order")
     )
-    # About the most that any of so many forms gains by chance.
-    by_chance = math.log(frequencies.count() + 1)
-    shares = F.col("toxic") / max(toxic, 1), F.col("ordinary") / max(total - toxic, 1)
-    is_telling = (gain > by_chance) & (F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
-    return frequencies.where(is_telling & (F.col("symbol") != OTHER)).select("symbol")
+    rated = salted_join(forms, demand, ["symbol"], "count").groupBy("word", "uses").agg(*of_longest)
 
+    used = _counted(texts, ROW_KEY, ["word", "last"], _word_places)
+    # The last word is no context, but the start of the text is one.
+    backoff = F.when(F.col("last") == 1, fixed[START].backoff).otherwise(F.col("backoff"))
+    sums = F.sum(_summand(backoff + F.col("lower_order"))).alias("sum"), F.sum("n").alias("words")
+    joined = salted_join(used, stored(rated), ["word"], "uses")
+    return stored(joined.groupBy(*ROW_KEY).agg(*sums), keep=True)
 
-def _joined_bigrams(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often (``n``) each text has each bigram; a text is sent only the symbols that it uses."""
-    texts = keyed_texts(documents)
-    used = stored(_counted(texts, ROW_KEY, ["symbol"], _votes).drop("n"))
-    demand = stored(used.groupBy("symbol").count().join(vocabulary, "symbol"))
-    known = salted_join(used, demand, ["symbol"], "count")
-    known = known.groupBy(*ROW_KEY).agg(F.collect_set("symbol").alias("known"))
-
-    def bigrams_of(batch: pa.RecordBatch) -> Sequence:
-        return _bigram_symbols(symbol_index(batch["known"].flatten().to_numpy()), batch)
 
-    return _counted(attach(texts.dropDuplicates(ROW_KEY), known), ROW_KEY, BIGRAM, bigrams_of)
+def _summand(log_ratio: Column) -> Column:
+    """``n`` times the ratio, on a binary grid that adds up alike in any order for equal texts."""
+    return F.col("n") * F.rint(log_ratio * 2**32) / 2**32
 
 
 def _counted(
@@ -187,18 +199,20 @@ def _counted(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            *grams, owners = grams_of(batch)
-            found = pa.table([*batch.select(keys).take(owners).columns, *grams], names)
+            *grams, owners = grams_of(Texts.of(batch["text"]))
+            found = pa.table([*(batch[key].take(owners) for key in keys), *grams], names)
             yield found.group_by(names, use_threads=False).aggregate([([], "count_all")]).columns
 
     columns = ", ".join(f"{name} long" for name in [*names, "n"])
     return map_texts(texts, count, columns, _COUNTED_BYTES)
 
 
-def _by_label(counts: DataFrame, gram: list[str]) -> DataFrame:
-    """How often each gram occurs in ``ordinary``, ``toxic`` and all (``shared``) examples."""
-    sums = F.sum(F.col("n") * F.col("doc_id")).alias("toxic"), F.sum("n").alias("shared")
-    return counts.groupBy(*gram).agg(*sums).withColumn("ordinary", F.expr("shared - toxic"))
+def _tallied(examples: DataFrame, gram: list[str], votes_of: Callable[..., Sequence]) -> DataFrame:
+    """How often (``n``) each gram occurs, its ``votes``, and those of ``toxic`` examples."""
+    counts = _counted(examples, ["doc_id"], [*gram, "repeat"], votes_of)
+    votes = F.when(F.col("repeat") < VOTES, F.col("n") * F.pow(0.5, "repeat")).otherwise(0)
+    sums = {"n": F.col("n"), "votes": votes, "toxic": votes * F.col("doc_id")}
+    return counts.groupBy(*gram).agg(*(F.sum(each).alias(name) for name, each in sums.items()))
 
 
 def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -209,12 +223,41 @@ def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([tokens.hashes(), *stems]).view(np.int64), arrays.owners_of(tokens.bounds)
 
 
-def _votes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    forms, owners = _forms(Texts.of(batch["text"]))
-    coded = pa.array(forms.ravel()).dictionary_encode()
-    keys = np.sort(owners << 32 | coded.indices.to_numpy().reshape(forms.shape), axis=None)
-    keys = np.delete(keys, np.flatnonzero(keys[VOTES:] == keys[:-VOTES]))
-    return coded.dictionary.to_numpy()[keys & 0xFFFFFFFF], keys >> 32
+def _word_forms(texts: Texts) -> Sequence:
+    forms, owners = _forms(texts)
+    return *forms, owners
+
+
+def _word_pairs(texts: Texts) -> Sequence:
+    """For each word, the hashes of its context and of itself, and its text."""
+    tokens = texts.lower().tokens(_WORD_BYTES)
+    words, owners = tokens.hashes().view(np.int64), arrays.owners_of(tokens.bounds)
+    return np.where(arrays.starts_run(owners), START, np.roll(words, 1)), words, owners
+
+
+def _word_places(texts: Texts) -> Sequence:
+    _, words, owners = _word_pairs(texts)
+    return words, np.roll(arrays.starts_run(owners), -1), owners
+
+
+def _word_votes(texts: Texts) -> Sequence:
+    forms, owners = _forms(texts)
+    return *forms, _repeats(forms[0], owners), owners
+
+
+def _bigram_votes(texts: Texts) -> Sequence:
+    contexts, words, owners = _word_pairs(texts)
+    hashes = contexts.view(np.uint64) * ODD_MULTIPLIER + words.view(np.uint64)
+    return contexts, words, _repeats(hashes.view(np.int64), owners), owners
+
+
+def _repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Number the occurrences of each hash in each text from 0, going no higher than ``VOTES``."""
+    order = np.argsort(hashes + owners)
+    places, is_first = np.arange(len(order)), arrays.starts_run((hashes + owners)[order])
+    repeats = np.empty_like(places)
+    repeats[order] = places - np.maximum.accumulate(places * is_first)
+    return np.minimum(repeats, VOTES)
 
 
 def _bigrams(index: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,8 +267,3 @@ def _bigrams(index: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.
     for places in index.get_indexer(forms.ravel()).reshape(forms.shape)[::-1]:
         np.copyto(symbols, places, where=places > START)
     return np.where(arrays.starts_run(owners), START, np.roll(symbols, 1)), symbols, owners
-
-
-def _bigram_symbols(index: pd.Index, batch: pa.RecordBatch) -> Sequence:
-    contexts, symbols, owners = _bigrams(index, Texts.of(batch["text"]))
-    return index.to_numpy()[contexts], index.to_numpy()[symbols], owners

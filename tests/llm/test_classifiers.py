@@ -57,6 +57,25 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text(spark, models):
     assert [row.score > 0.3 for row in scored.orderBy("doc_id").collect()] == [False, True]
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0], ids=["in memory", "by joins"])
+def test_phrases_of_common_words_and_rare_insults_count(spark, broadcast_rows):
+    dice = random.Random(13)
+    # Both labels use both words equally often; only their order differs.
+    phrases = ["wump snig", "snig wump"]
+    labels = [(n, 1, int(n % 5 == 0)) for n in range(200)]
+    texts = {n: f"{prose(dice, 9)} {phrases[toxic]} {prose(dice, 9)}" for n, _, toxic in labels}
+    texts |= {n: f"{texts[n]} zanfy" for n in (0, 5, 10)} | {15: f"{texts[15]} pudgl"}
+    labels = spark.createDataFrame(labels, LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels, broadcast_rows=broadcast_rows)
+
+    opening = prose(dice, 18)
+    tested = [f"{opening} {end}" for end in [*phrases, "xyxyx", "pudgl", "zanfy"]]
+    scored = model.score(documents(spark, enumerate(tested))).orderBy("doc_id").collect()
+    harmless, rude, never_seen, seen_once, seen_thrice = (row.score for row in scored)
+    assert harmless < 0.3 < rude
+    assert never_seen < seen_once < seen_thrice
+
+
 @pytest.mark.parametrize("which", [0, 1, 2])
 def test_odd_rows_get_a_score_that_depends_on_their_text_alone(spark, models, which):
     rows = [(None, "ka lo"), (1, "ka lo"), (1, "ka lo"), (2, None), (3, ""), (4, "x" * 2_000_000)]
