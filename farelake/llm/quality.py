@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -102,9 +102,10 @@ def train_quality_model(
     """Learn ``labels[column]`` from the texts with that ``doc_id``; see :func:`labelled_texts`.
 
     The log-count ratios are counted over all examples. The hinge loss, weighted by ``cost``, is
-    minimised on a sample of whole texts in hash order: at most ``max_examples`` of them, until
-    they reach ``max_example_bytes``. Probabilities are calibrated by cross-validation on that
-    sample. With one label only, all texts get its smoothed share; with no example, one half.
+    minimised on a sample of whole texts, drawn from each label in turn: at most ``max_examples`` of
+    them, within ``max_example_bytes``. Probabilities are calibrated by cross-validation on that
+    sample, weighted to the labels' sizes among all examples. With one label only, all texts get its
+    smoothed share; with no example, one half.
     """
     examples = labelled_texts(documents, labels, column)
     counts = _document_frequencies(examples)
@@ -123,8 +124,10 @@ def train_quality_model(
         bounds = arrays.bounds_of(np.array([len(ids) for ids in tested]))
         unseen_margins[held] = plane.margins(_Features(np.concatenate(tested), bounds))
 
-    calibration = Calibration.fit(unseen_margins, targets)
-    return QualityModel(_fit(rows, targets, counts, cost), calibration, len(set(targets)) == 2)
+    sizes = np.array(examples.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first())
+    stands_for = sizes[targets] / np.bincount(targets)[targets]
+    calibration = Calibration.fit(unseen_margins, targets, stands_for)
+    return QualityModel(_fit(rows, targets, counts, cost), calibration, bool(sizes.all()))
 
 
 def _features(texts: Texts) -> _Features:
@@ -172,17 +175,32 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list, np.ndarray]:
-    """The features and labels of the first examples in hash order, within both bounds."""
+    """The features and labels of examples taken from each label in turn, in hash order.
+
+    A text that does not fit the bounds is passed over. A label that would be left out still gives
+    its shortest text, which has at most :data:`FEATURES` features however long it is.
+    """
     ranked = examples.withColumn("rank", F.xxhash64("text", "label"))
-    first = ranked.select("rank", F.length("text")).orderBy("rank").limit(max_rows).collect()
-    if not first:
+    sized = ranked.select("label", "rank", F.length("text").alias("size"))
+    # Texts that can never fit come last, so that they use up no places.
+    in_order = sized.orderBy(F.col("size") > max_bytes, "rank")
+    queues = [in_order.where(F.col("label") == label).take(max_rows) for label in (0, 1)]
+    taken, room = set(), max_bytes
+    for row in filter(None, chain.from_iterable(zip_longest(*queues))):
+        if len(taken) < max_rows and row.size <= room:
+            taken.add(row.rank)
+            room -= row.size
+    for queue in queues:
+        if queue and taken.isdisjoint(row.rank for row in queue):
+            taken.add(min(queue, key=lambda row: row.size).rank)
+    if not taken:
         return [], np.empty(0, np.int64)
-    taken = next(arrays.portions(np.array([size for _, size in first]), max_bytes))
 
     def listed(texts: Texts) -> Sequence:
         return (arrays.list_array(*_features(texts)),)
 
-    chosen = ranked.where(F.col("rank") <= first[taken][-1]["rank"])
+    ranks = examples.sparkSession.createDataFrame(pa.table({"rank": sorted(taken)}))
+    chosen = ranked.join(F.broadcast(ranks), "rank", "left_semi")
     table = with_text_columns(chosen, listed, "features array<int>").drop("text").toArrow()
     rows = _Features(*arrays.flat_lists(table["features"])).each()
     order = np.argsort(table["rank"].to_numpy())

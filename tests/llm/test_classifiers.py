@@ -124,6 +124,21 @@ def test_the_sample_keeps_both_of_its_bounds(spark):
     assert len(quality._sample(examples, 20, 75)[0]) == 7
 
 
+def test_a_rare_label_is_learnt_from_a_small_sample(spark):
+    dice = random.Random(14)
+    texts = {n: prose(dice, 30) + " BUY NOW!!" * (9 * (n < 4)) for n in range(600)}
+    labels = spark.createDataFrame([(n, int(n >= 4), 0) for n in texts], LABELS)
+    model = train_quality_model(documents(spark, texts), labels, max_examples=12)
+    rejected = model.score(documents(spark, texts)).where("score < 0.7").collect()
+    assert model.knows_both_labels and {row.doc_id for row in rejected} == {0, 1, 2, 3}
+
+
+def test_the_sample_passes_over_long_texts_but_leaves_out_no_label(spark):
+    rows = [(f"{n:09} " * (1 if n < 5 else 20), int(n < 49)) for n in range(50)]
+    _, labels = quality._sample(spark.createDataFrame(rows, "text string, label int"), 20, 75)
+    assert sorted(labels) == [0, 1, 1, 1, 1, 1]
+
+
 def test_coordinate_descent_separates_with_a_margin_of_one():
     rows, labels = [np.array([1, 3]), np.array([1, 4]), np.array([2, 3])], np.array([1, 1, 0])
     counts = np.zeros((2, quality.FEATURES), int)
