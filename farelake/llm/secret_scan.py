@@ -6,6 +6,8 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,18 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 # Candidates are the long tokens, which hold every access and hex match, and the assigned values.
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 _ASSIGNED_VALUE = re.compile(r"""[:=]\x20*["']?([A-Za-z0-9+/_.=-]{8,})""")
-_MAY_HOLD_CANDIDATE = f"{_LONG_TOKEN.pattern}|{_ASSIGNED_VALUE.pattern}"
-# Words and numbers, alone or joined as in names, hosts and paths.
-_PLAIN = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?:[+/_.=-]++|\Z))+")
+# A value is also offered whole: up to its closing quote or the line's end, or else to white space.
+_VALUES = (
+    _ASSIGNED_VALUE,
+    re.compile(r"""[:=][\x20\t]*"((?:[^"\\\n]|\\.){8,})"""),
+    re.compile(r"""[:=][\x20\t]*'((?:[^'\\\n]|\\.){8,})"""),
+    re.compile(r"""[:=][\x20\t]*([^\s"']\S{7,})"""),
+)
+_MAY_HOLD_CANDIDATE = "|".join(each.pattern for each in (_LONG_TOKEN, *_VALUES))
+# Words and numbers, alone or joined as in names, hosts, paths and sentences.
+_PLAIN = re.compile(
+    r"""(?:(?:[A-Z]?[a-z\x80-\U0010ffff]++|[A-Z]*+)[0-9]*+(?:[\x20"'(),:;?+/_.=-]++|\Z))+"""
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +67,8 @@ class SecretModel:
         The rules are the leftmost non-overlapping matches of each kind: ``assign`` (a name such as
         password or token, and its value of 8 characters or more), ``access`` (16 or more capitals
         and digits from AKIA on) and ``hex`` (32 or more lower-case hexadecimal digits). Every span
-        has the network's ``confidence``, but the network never takes a rule match away.
+        has the network's ``confidence``, but the network never takes a rule match away. A learnt
+        span may reach beyond a rule match, and is left out if it lies within another learnt one.
 
         Null and empty texts have no spans. Each row is scanned alone and whole, without a shuffle,
         and comes back with its other columns, except one named ``spans``. No rows give no rows.
@@ -85,9 +97,13 @@ class SecretModel:
             logits = self.network.logits([example for *_, example in found])
             scores = self.calibration.probability(logits).tolist()
         spans = [[] for _ in texts.offsets[1:]]
+        reach = [0] * len(spans)
         for (row, span, _), score in zip(found, scores, strict=True):
-            if score >= self.threshold or not span.learnt:
-                spans[row].append(span._replace(confidence=score))
+            if span.learnt:
+                if score < self.threshold or span.end <= reach[row]:
+                    continue
+                reach[row] = span.end
+            spans[row].append(span._replace(confidence=score))
         return (spans,)
 
 
@@ -101,9 +117,15 @@ def rule_labelled_findings(documents: DataFrame) -> DataFrame:
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
             rows = []
-            for _, span, example in _candidates(Texts.of(batch["text"])):
-                agreed = span.learnt == bool(_PLAIN.fullmatch(example[1]))
-                rows.append((*example, int(not span.learnt) if agreed else None))
+            for _, of_text in groupby(_candidates(Texts.of(batch["text"])), itemgetter(0)):
+                _, spans, examples = zip(*of_text, strict=True)
+                by_rule = [span for span in spans if not span.learnt]
+                taken = covered(by_rule, max(span.end for span in spans))
+                for span, example in zip(spans, examples, strict=True):
+                    is_plain = bool(_PLAIN.fullmatch(example[1]))
+                    is_harmless = is_plain and 1 not in taken[span.start : span.end]
+                    agreed = is_harmless if span.learnt else not is_plain
+                    rows.append((*example, int(not span.learnt) if agreed else None))
             if rows:
                 yield list(zip(*rows, strict=True))
 
@@ -164,7 +186,7 @@ def _candidates(texts: Texts) -> Iterator[tuple[int, Span, Example]]:
 def _spans_with_values(text: str) -> list[tuple[Span, int]]:
     """The spans of a text's candidates, each with the start of its value."""
     tokens = [match.span() for match in _LONG_TOKEN.finditer(text)]
-    values = [match.span(1) for match in _ASSIGNED_VALUE.finditer(text)]
+    values = [match.span(1) for pattern in _VALUES for match in pattern.finditer(text)]
     assignments = _ASSIGN.finditer(text) if values else ()
     found = [(Span("assign", *each.span()), each.start(1)) for each in assignments if each[1][7:]]
     for kind, rule in (("access", _ACCESS), ("hex", _HEX)):
@@ -172,8 +194,8 @@ def _spans_with_values(text: str) -> list[tuple[Span, int]]:
         found += [(Span(kind, *match.span()), match.start()) for match in matches]
 
     taken = covered([span for span, _ in found], len(text))
-    for start, end in [*values, *tokens]:
-        if 1 not in taken[start:end]:
-            taken[start] = 1
+    # Of candidates with one start the longest comes first, so that it can stand for the others.
+    for start, end in sorted({*values, *tokens}, reverse=True):
+        if 0 in taken[start:end]:
             found.append((Span(LEARNT_KIND, start, end, learnt=True), start))
     return found
