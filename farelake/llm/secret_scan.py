@@ -26,6 +26,8 @@ from farelake.llm.supervision import Calibration
 KINDS = ("assign", "access", "hex")
 LEARNT_KIND = "secret"
 CONTEXT_CHARS = 32
+# The network's last layer bounds its logits, and with them the size of a histogram in such steps.
+LOGIT_STEP = 1e-3
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -139,11 +141,11 @@ def train_secret_model(
 ) -> SecretModel:
     """Learn from findings: a ``value``, the text ``before`` and ``after`` it, and a ``label``.
 
-    The first ``max_per_label`` distinct values of each label, in hash order, are used; a quarter of
-    them is held out to calibrate on. The threshold is one half, or as much lower as it takes to
-    keep ``min_recall`` of the held-out secrets. Findings with a null value or a label other than 0
-    and 1 are ignored, and null context is empty. With fewer than four values of either label the
-    model has no network.
+    The network is fitted on three in four of the first ``max_per_label`` distinct values of each
+    label, in hash order. Spark scores all other values, and all of them calibrate it. The threshold
+    is one half, or as much lower as it takes to keep ``min_recall`` of the secrets among them.
+    Findings with a null value or a label other than 0 and 1 are ignored, and null context is empty.
+    With fewer than four values of either label the model has no network.
     """
     context = F.struct(*(F.coalesce(side, F.lit("")).alias(side) for side in ("before", "after")))
     distinct = stored(
@@ -164,11 +166,35 @@ def train_secret_model(
     examples, labels = negatives + positives, np.repeat([0, 1], [len(negatives), len(positives)])
     taught = np.flatnonzero(np.arange(len(examples)) % 4)
     network = CharacterNetwork.trained([examples[row] for row in taught], labels[taught], steps)
-    logits = network.logits(examples[::4])
-    calibration = Calibration.fit(logits, labels[::4])
-    secrets = np.sort(calibration.probability(logits[labels[::4] == 1]))
-    may_miss = min(math.floor((1 - min_recall) * len(secrets)), len(secrets) - 1)
-    return SecretModel(network, calibration, min(0.5, float(secrets[may_miss])))
+    seen = pa.table({"value": [examples[row].value for row in taught], "label": labels[taught]})
+    seen = F.broadcast(findings.sparkSession.createDataFrame(seen))
+    held_out = distinct.join(seen, ["value", "label"], "left_anti")
+    logits, targets, sizes = _logit_histogram(network, held_out)
+    calibration = Calibration.fit(logits, targets, sizes)
+
+    # A secret counts with the lowest score near its bin, so that rounding never costs recall.
+    lowest = np.minimum(*(calibration.probability(logits + side * LOGIT_STEP) for side in (-1, 1)))
+    order = np.argsort(lowest)
+    secrets = np.cumsum((sizes * targets)[order])
+    may_miss = min(math.floor((1 - min_recall) * secrets[-1]), secrets[-1] - 1)
+    threshold = lowest[order][np.searchsorted(secrets, may_miss, "right")]
+    return SecretModel(network, calibration, min(0.5, float(threshold)))
+
+
+def _logit_histogram(network: CharacterNetwork, findings: DataFrame) -> tuple[np.ndarray, ...]:
+    """Logits rounded to :data:`LOGIT_STEP`, labels, and how many findings have both."""
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            parts = (batch[name].to_pylist() for name in ("before", "text", "after"))
+            logits = network.logits(list(zip(*parts, strict=True)))
+            yield np.rint(logits / LOGIT_STEP).astype(np.int64), batch["label"]
+
+    values = findings.selectExpr("context.*", "value AS text", "label")
+    histogram = map_texts(values, binned, "bin long, label int").groupBy("bin", "label").count()
+    in_order = histogram.toArrow().sort_by([("bin", "ascending"), ("label", "ascending")])
+    bins, labels, sizes = (column.to_numpy() for column in in_order.columns)
+    return bins * LOGIT_STEP, labels, sizes
 
 
 def _candidates(texts: Texts) -> Iterator[tuple[int, Span, Example]]:
