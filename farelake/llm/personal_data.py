@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,14 +57,15 @@ def find_personal_data(
     documents: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.8,
-    iterations: int = 3,
+    iterations: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: all rule matches (see :func:`rule_spans`) and the learnt ones, by start.
 
     ``seeds`` (``instance``, ``kind``) may name further identifiers, also of new kinds, such as
     staff numbers. A pattern is trusted from ``min_confidence`` on; by default it takes six known
     instances to vouch for one more. An instance that is learnt anywhere is marked wherever no rule
-    match overlaps it; a tie between kinds goes to the last in the alphabet.
+    match overlaps it; a tie between kinds goes to the last in the alphabet. Discovery goes on until
+    nothing new is found, unless ``iterations`` limits the steps from a seed.
 
     Null and empty texts have no spans. Each row gets the spans of its own text, whatever its id,
     and copies of a text add no evidence. Other columns stay unless they are named ``spans``. No
@@ -88,7 +90,7 @@ def find_personal_data(
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int | None
 ) -> DataFrame:
     """Spread the seeds' kinds over distinct edges (``pattern``, ``instance``).
 
@@ -105,7 +107,8 @@ def bootstrap(
 
     first = seeds.groupBy("instance").agg(F.max("kind").alias("kind"))
     known = with_degrees(first.withColumn("confidence", F.lit(1.0)))
-    for _ in range(iterations):
+    # Every step but the last adds an instance, so this ends without a limit too.
+    for _ in islice(count(), iterations):
         trusted = stored(_pattern_scores(edges, known).where(F.col("trust") >= min_confidence))
         # Each trusted pattern is one more chance that the instance is of its kind.
         confidence = -F.expm1(F.sum(F.log1p(-F.col("trust"))))

@@ -44,6 +44,21 @@ def test_trusted_contexts_discover_identifiers_and_these_discover_more(spark):
     assert learnt(find_personal_data(corpus)) == first | {("phone", "020 7946 0000")}
 
 
+def test_discovery_goes_on_until_nothing_new_is_found(spark):
+    known = [f"E-{n}0000" for n in range(10)]
+    pairs = [[f"E-{step}1111", f"E-{step}2222"] for step in range(6)]
+    # Each word is trusted only once the pair that the word before it vouches for is known.
+    texts = [
+        f"{word} {number}"
+        for step, word in enumerate(["staff", "badge", "desk", "locker", "payroll"])
+        for number in [*known, *pairs[step], *pairs[step + 1]]
+    ]
+    seeds = [(number, "staff") for number in [*known, *pairs[0]]]
+    seeds = spark.createDataFrame(seeds, ["instance", "kind"])
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds)
+    assert learnt(found) == {("staff", text.split()[1]) for text in texts}
+
+
 def test_seeds_can_teach_a_new_kind_and_copies_are_no_evidence(spark):
     texts = [f"staff no. E-{n}2345" for n in range(8)]
     texts += ["host 192.0.2.1"] * 300 + ["host 99887766"]
