@@ -68,7 +68,7 @@ def read_rows(files: DataFrame, schema: StructType, now: datetime, landing: Land
     """The rows of some files of :func:`stream_csv_files`, bound to ``schema`` by header name.
 
     Its columns ``file_name`` and ``created_on`` get the file's name and intake time, which the
-    landing may take from the clock, as ``now``. Nothing is cached, and no line is shuffled.
+    landing may take from the clock, as ``now``. Nothing is cached; only packed files are shuffled.
     """
     dialect = landing.dialect
     in_files = StructType([field for field in schema if field.name not in PROVENANCE])

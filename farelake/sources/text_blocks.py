@@ -23,7 +23,7 @@ from farelake.sources.uris import FileOpener
 BLOCK_BYTES = 8 * 2**20
 TASK_BYTES = 128 * 2**20
 
-# The endings of packed files, with their codecs. Such a file is unpacked by one task.
+# The endings of packed files, with their codecs. One task unpacks such a file, many type it.
 CODECS = {
     "bz2": "bz2",
     "deflate": "gzip",
@@ -43,12 +43,13 @@ def read_blocks(files: DataFrame, has_header: bool = True, numbered: bool = Fals
 
     Every file gives at least one block, and the same text gives the same blocks whether it is
     packed or not. If ``numbered``, the lines of ``csv_text`` follow ``lines_before`` others in the
-    file; that takes a first pass to count them. Otherwise that column is null.
+    file; that takes a first pass to count them. Otherwise that column is null. The blocks of a
+    packed file come from one task, so they are shuffled; no others are.
     """
-    ending = F.substring_index("uri", ".", -1)
-    last = F.when(ending.isin(*CODECS), 0).otherwise(F.greatest(F.col("size_bytes") - 1, F.lit(0)))
+    is_packed = F.substring_index("uri", ".", -1).isin(*CODECS)
+    last = F.when(is_packed, 0).otherwise(F.greatest(F.col("size_bytes") - 1, F.lit(0)))
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(BLOCK_BYTES)))
-    size = files.agg(F.sum("size_bytes")).first()[0] or 0
+    size, packed = (n or 0 for n in files.agg(F.sum("size_bytes"), F.count_if(is_packed)).first())
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
 
     def fetched(ranges: DataFrame) -> DataFrame:
@@ -56,13 +57,20 @@ def read_blocks(files: DataFrame, has_header: bool = True, numbered: bool = Fals
         fetch = partial(_fetch, BLOCK_BYTES, has_header)
         return ranges.repartition(tasks, "uri", "start").mapInArrow(fetch, schema)
 
-    ranges = files.select("*", starts.alias("start"), F.lit(None).cast("bigint").alias("earlier"))
-    if numbered:
-        counted = fetched(ranges).groupBy(*ranges.columns).agg(F.sum("lines").alias("lines"))
-        so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("start"))
-        ranges = counted.withColumn("earlier", so_far - F.col("lines")).drop("lines")
+    def blocks(some: DataFrame) -> DataFrame:
+        ranges = some.withColumn("start", starts).withColumn("earlier", F.lit(None).cast("bigint"))
+        if numbered:
+            counted = fetched(ranges).groupBy(*ranges.columns).agg(F.sum("lines").alias("lines"))
+            so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("start"))
+            ranges = counted.withColumn("earlier", so_far - F.col("lines")).drop("lines")
+        return fetched(ranges)
+
+    found = blocks(files.where(~is_packed))
+    if packed:
+        unpacked = blocks(files.where(is_packed))
+        found = found.unionByName(unpacked.repartition(tasks, "uri", "skipped"))
     lines_before = (F.col("earlier") + F.col("skipped")).alias("lines_before")
-    return fetched(ranges).select(*files.columns, lines_before, F.col("csv_text").cast("string"))
+    return found.select(*files.columns, lines_before, F.col("csv_text").cast("string"))
 
 
 def _fetch(

@@ -102,6 +102,17 @@ def test_a_file_is_ingested_and_audited_alike_whether_whole_split_or_packed(
     )
 
 
+def test_the_blocks_of_a_packed_file_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(text_blocks, "TASK_BYTES", 500)
+    ids = [str(n) for n in range(1000)]
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(["RideId", *ids]).encode()))
+    blocks = text_blocks.read_blocks(list_files(spark, str(tmp_path), with_uris=True))
+    tasks, texts = zip(*blocks.select(F.spark_partition_id(), "csv_text").collect())
+    assert len(set(tasks)) > 1
+    assert sorted(line for text in texts for line in text.split()[1:]) == sorted(ids)
+
+
 def test_the_audits_list_empty_and_packed_files_and_no_twins_without_data(
     spark, tmp_path, monkeypatch
 ):
