@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.changes import ChangeOrder
 from farelake.operators.expectations import Rule
+from farelake.sources.arrivals import WatchedFolder
 from farelake.storage.table import Table
 from farelake.storage.versions import TableSpec, WriteKind
 
@@ -38,7 +39,7 @@ class Source:
 
     name: str
     read: Callable[[SparkSession], DataFrame] | None = None
-    stream: Callable[[SparkSession], DataFrame | Table] | None = None
+    stream: Callable[[SparkSession], DataFrame | Table | WatchedFolder] | None = None
     open_files: Callable[[DataFrame, StructType, datetime], DataFrame] | None = None
 
     inputs = ()

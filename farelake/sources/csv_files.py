@@ -23,20 +23,11 @@ from farelake.functions.csv_cells import (
 )
 from farelake.operators.conform import name_key
 from farelake.operators.frames import stack, with_computed_once
-from farelake.sources.landing import (
-    IntakeTime,
-    Landing,
-    delivered_name,
-    intake_time,
-    list_files,
-    stored_name,
-)
+from farelake.sources.arrivals import WatchedFolder
+from farelake.sources.landing import IntakeTime, Landing, intake_time, list_files, stored_name
 from farelake.sources.text_blocks import read_blocks
 from farelake.storage.location import Location
 
-# A micro-batch takes files up to this size in all, unless the reader options say otherwise.
-BATCH_BYTES = 64 * 2**30
-
 # An archived text is one cell of a table. The lines of a longer one are typed by many tasks.
 SPREAD_TEXT_BYTES = 8 * 2**20
 
@@ -45,23 +36,11 @@ PROVENANCE = ("file_name", "created_on")
 _LEADING_BLANK_LINES = r"^(?: *+\r?+\n)*+"
 
 
-def stream_csv_files(spark: SparkSession, landing: Landing) -> DataFrame:
+def stream_csv_files(spark: SparkSession, landing: Landing) -> WatchedFolder:
     """Stream a row for every file that lands, without opening it; see :func:`read_rows`."""
-    Location(spark, landing.csv_trips).make_folder()
-    # By default Spark skips a file whose modification time is a week behind the newest.
-    options = {"maxbytespertrigger": BATCH_BYTES, "maxfileage": "36500d"} | landing.stream_options
-    uri = F.col("_metadata.file_path")
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(landing.csv_trips, recursiveFileLookup=True, **options)
-        .select(
-            uri.alias("uri"),
-            F.col("length").alias("size_bytes"),
-            delivered_name(stored_name(uri)).alias("file_name"),
-            intake_time(stored_name(uri), F.col("modificationTime")).alias("landed_at"),
-        )
-    )
+    folder = Location(spark, landing.csv_trips)
+    folder.make_folder()
+    return WatchedFolder.with_options(folder, landing.stream_options)
 
 
 def read_rows(files: DataFrame, schema: StructType, now: datetime, landing: Landing) -> DataFrame:

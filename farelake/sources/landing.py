@@ -85,7 +85,7 @@ class Landing:
 
     @property
     def stream_options(self) -> dict[str, str]:
-        """The reader options that go to Spark's file stream."""
+        """The reader options that choose the files of a stream and cut them into batches."""
         return {name: value for name, value in self._options.items() if name in STREAM_OPTIONS}
 
     @property
@@ -146,16 +146,18 @@ def land_files(archive: DataFrame, folder: str, stamped: bool = True) -> None:
     files.foreachPartition(write)
 
 
-def list_files(spark: SparkSession, folder: str, with_uris: bool = False) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, with_uris: bool = False, hidden: str = "/[_.]"
+) -> DataFrame:
     """Name, size, path and modification time of every landed file, without opening any.
 
     Spark's file sources leave out empty files, which are just what an inventory should show, so
-    the executors list the folder: its top level once, then the subfolders side by side. Names that
-    start with ``_`` or ``.`` are markers and unfinished files, and give no row.
+    the executors list the folder: its top level once, then the subfolders side by side. Paths that
+    match ``hidden`` give no row; markers and unfinished files start with ``_`` or ``.``.
     """
     location = Location(spark, folder)
     expand = functools.partial(_expand_folders, location.arrow_uri)
-    is_shown = ~F.col("path").rlike("/[_.]")
+    is_shown = ~F.col("path").rlike(hidden)
     top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     return (
         top.mapInArrow(functools.partial(expand, False), _ENTRY_COLUMNS)

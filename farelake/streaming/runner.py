@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,21 +12,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.sources.arrivals import Arrivals, WatchedFolder
 from farelake.storage.snapshot import Snapshot
 from farelake.storage.table import Table
 from farelake.storage.versions import Batch
 
-# The writer of batches that Spark numbers. Those read from a table go by its name and version.
+# The writer of batches that a stream numbers. Those read from a table go by its name and version.
 STREAM = "stream"
 
-# What can be streamed: a streaming DataFrame, or the rows that are appended to a table.
-Feed = DataFrame | Table
+# What can be streamed: a streaming DataFrame, the rows appended to a table, or a folder's files.
+Feed = DataFrame | Table | WatchedFolder
+
+# After finding no new file, a stream rests this many times as long as it took to look.
+IDLE_REST = 3
 
 
 class CheckpointLost(RuntimeError):
     """A table has taken batches from a stream whose checkpoint is gone."""
 
 
+class _Stopping(InterruptedError):
+    """A batch is left to the next start."""
+
+
 class TableStream:
     """A started stream that hands each micro-batch, narrowed by ``prepare``, to ``apply``.
 
@@ -35,6 +45,8 @@ class TableStream:
     A table is streamed through its version records, so only published rows arrive. They keep the
     columns that the table had when the stream started. If rows have left that table, ``restate``
     is called in the place of ``apply``, with all that remain.
+
+    A folder is looked through by the executors on each trigger; see :class:`Arrivals`.
     """
 
     def __init__(
@@ -47,16 +59,24 @@ class TableStream:
         restate: Callable[[DataFrame, Batch], object] | None = None,
     ):
         checkpoint = table.root / "checkpoint"
-        if STREAM in table.create().progress and not checkpoint.exists():
+        progress = checkpoint / "files" if isinstance(feed, WatchedFolder) else checkpoint
+        if STREAM in table.create().progress and not progress.exists():
             # Batch numbers would start again, and new rows would pass for ones already applied.
-            raise CheckpointLost(f"{checkpoint.path} is missing; restore it or rebuild the table")
+            raise CheckpointLost(f"{progress.path} is missing; restore it or rebuild the table")
         self._feed, self._table, self._prepare = feed, table, prepare
         self._apply, self._restate = apply, restate
         self._columns = feed.snapshot().schema.names if isinstance(feed, Table) else None
         self._applying = threading.Lock()
         self._stopping = False
         self._error: Exception | None = None
-        arrivals = feed.watch() if isinstance(feed, Table) else prepare(feed)
+        self._files = Arrivals(feed, progress) if isinstance(feed, WatchedFolder) else None
+        self._rest, self._awaited = IDLE_REST if interval else 0, threading.Event()
+        self._looked_at = -math.inf
+        if self._files:
+            # This source only keeps time: it has a row for every trigger.
+            arrivals = table.root.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        else:
+            arrivals = feed.watch() if isinstance(feed, Table) else prepare(feed)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._query = (
             arrivals.writeStream.foreachBatch(self._take)
@@ -73,29 +93,54 @@ class TableStream:
 
     def catch_up(self) -> None:
         """Block until everything that has arrived by now is applied."""
+        asked_at = time.monotonic()
         with self._raising_cause():
-            self._query.processAllAvailable()
+            if not self._files:
+                self._query.processAllAvailable()
+                return
+            while self._looked_at <= asked_at and not self._query.awaitTermination(0.05):
+                self._awaited.set()
 
     def stop(self) -> None:
         """Let the batch in hand finish, begin no other, and stop. The next start resumes here."""
+        self._stopping = True
+        self._awaited.set()
         with self._applying:
-            self._stopping = True
+            pass
         self._query.stop()
 
     def _take(self, arrivals: DataFrame, number: int) -> None:
         with self._applying:
-            if self._stopping:
-                # Returning would tell Spark that the batch is done.
-                raise InterruptedError("the stream is being stopped")
+            self._refuse_if_stopping()
             try:
-                if isinstance(self._feed, Table):
+                if self._files:
+                    self._take_files(number)
+                elif isinstance(self._feed, Table):
                     self._take_version(arrivals.coalesce(1).agg(F.max("table_version")).first()[0])
                 else:
                     self._apply(arrivals, Batch(STREAM, number))
+            except _Stopping:
+                raise
             except Exception as error:
                 self._error = error
                 raise
 
+    def _take_files(self, trigger: int) -> None:
+        began, is_idle = time.monotonic(), True
+        for number, files in self._files.batches(trigger):
+            self._refuse_if_stopping()
+            self._apply(self._prepare(files), Batch(STREAM, number))
+            is_idle = False
+        self._looked_at = began
+        self._awaited.clear()
+        if is_idle and not self._stopping:
+            self._awaited.wait(self._rest * (time.monotonic() - began))
+
+    def _refuse_if_stopping(self) -> None:
+        if self._stopping:
+            # Returning would tell Spark that the batch is done.
+            raise _Stopping("the stream is being stopped")
+
     def _take_version(self, number: int) -> None:
         source = self._feed
         version = source.version(min(number, source.latest().table_version))
