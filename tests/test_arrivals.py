@@ -103,3 +103,14 @@ def test_a_stream_without_its_record_of_files_refuses_to_start(tmp_path, jobs):
     record.rename(tmp_path / "mislaid")
     with pytest.raises(CheckpointLost):
         jobs.update(BRONZE)
+
+
+def test_a_waiting_stream_collects_no_listing_and_takes_later_files(spark, tmp_path, jobs):
+    land_rides(tmp_path, range(1, 2_001))
+    with jobs.run_continuously("100 milliseconds", BRONZE) as running:
+        with stages_run(spark) as stages:
+            running.catch_up()
+        land_rides(tmp_path, [2_001])
+        running.catch_up()
+    assert max(stage.result_bytes for stage in stages) < 300_000
+    assert bronze_rides(jobs) == list(range(1, 2_002))
