@@ -188,7 +188,8 @@ def _expand_folders(
     names = [column.split()[0] for column in _ENTRY_COLUMNS.split(",")]
     for batch in batches:
         if len(files := batch.filter(pc.invert(batch["is_folder"]))):
-            yield files
+            # Built anew, since all batches of a task must agree even on which columns may be null.
+            yield pa.record_batch(files.columns, names)
         for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
             wanted = fs.FileSelector(root + folder, allow_not_found=True, recursive=recursive)
             for entries in batched(map(describe, store.get_file_info(wanted)), 10_000):

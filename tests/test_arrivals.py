@@ -114,3 +114,17 @@ def test_a_waiting_stream_collects_no_listing_and_takes_later_files(spark, tmp_p
         running.catch_up()
     assert max(stage.result_bytes for stage in stages) < 300_000
     assert bronze_rides(jobs) == list(range(1, 2_002))
+
+
+def test_a_restart_repeats_its_batch_without_collecting_the_files(spark, tmp_path, jobs):
+    land_rides(tmp_path, range(1, 2_001))
+    # Made up for the test: a file that cannot be unpacked.
+    land(tmp_path / "trip_csv", "broken.csv.gz", "not packed")
+    with pytest.raises(Exception, match="inflate"):
+        jobs.update(BRONZE)
+    (tmp_path / "trip_csv" / "broken.csv.gz").unlink()
+    land_rides(tmp_path, [2_001])
+    with stages_run(spark) as stages:
+        jobs.update(BRONZE)
+    assert max(stage.result_bytes for stage in stages) < 300_000
+    assert bronze_rides(jobs) == list(range(1, 2_002))
