@@ -20,6 +20,7 @@ from farelake.storage.versions import Batch, TableSpec, WriteKind
 from farelake.streaming.runner import STREAM, CheckpointLost, TableStream
 from tests.building import frame, trip
 from tests.comparing import assert_rows, tuples
+from tests.measuring import stages_run
 
 BRONZE = BRONZE_INCREMENTAL.spec
 TEXT_RIDE_ID = StructField("ride_id", StringType())
@@ -257,3 +258,21 @@ def test_compaction_shares_a_large_partition_among_files(spark, lake):
     compact(table, target_bytes=size * 9 // 2)
     assert live_files(table).count() == 2
     assert ride_ids(table.read()) == list(range(1, 10))
+
+
+def test_appends_and_compaction_hold_no_rows_in_a_session_without_settings(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    table = Lake(session, str(tmp_path)).table(BRONZE)
+    rows = session.range(100_000, numPartitions=2).selectExpr(
+        "id AS ride_id",
+        "int(nullif(id % 3, 0)) AS vendor_id",
+        *(f"NULL AS {name}" for name in BRONZE.schema.names[2:]),
+    )
+    with stages_run(session) as appending:
+        table.append(rows)
+    with stages_run(session) as compacting:
+        compact(table)
+    assert appending[-1].peak_memory_bytes == compacting[-1].peak_memory_bytes == 0
+    assert live_files(table).count() == 3 and table.read().distinct().count() == 100_000
+    assert session.conf.getAll == settings
