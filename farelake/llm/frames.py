@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -60,12 +61,14 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     The results grow with the corpus and are never broadcast. A hash join spares sorting the texts.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    left, right = documents.drop(*added).alias("given"), results.alias("found")
+    # Hashed ahead of the join, texts that nothing else reads stay out of its shuffle.
+    variant = f"variant_{uuid.uuid4().hex}"
+    left = documents.drop(*added).withColumn(variant, F.xxhash64(text_bytes())).alias("given")
     same_row = F.col("given.doc_id").cast("long").eqNullSafe(F.col("found.doc_id")) & (
-        F.xxhash64(text_bytes()) == F.col("found.variant")
+        F.col(variant) == F.col("found.variant")
     )
-    joined = left.join(right.hint("shuffle_hash"), same_row, "left")
-    return joined.select("given.*", *(f"found.{name}" for name in added))
+    joined = left.join(results.alias("found").hint("shuffle_hash"), same_row, "left")
+    return joined.select("given.*", *(f"found.{name}" for name in added)).drop(variant)
 
 
 def with_text_columns(

@@ -7,7 +7,7 @@ evidence is shrunk towards what is expected of it, so the models differ as far a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.frames import salted_join
-from farelake.llm.scratch import stored
+from farelake.llm.scratch import stored, stored_with_release
 from farelake.operators.frames import literal_rows, stack
 
 DISCOUNT = 0.75
@@ -32,6 +32,9 @@ OTHER, START = 0, 1
 BIGRAM = ["context", "symbol"]
 MODELS = ("ordinary", "toxic")
 
+_RATIOS = ("backoff", "lower_order")
+_COUNTS = ("discounted", "total", *_RATIOS)
+
 
 class BigramArrays(NamedTuple):
     """:class:`BigramTables` in memory, with a row per model in each of the last four arrays.
@@ -54,22 +57,40 @@ class BigramArrays(NamedTuple):
         return own + self.backoff[:, contexts] * self.lower_order[:, symbols]
 
 
+class FrequentWords(NamedTuple):
+    """The log-ratios of some ``words``, followed by those of :data:`OTHER`; and that of a start."""
+
+    words: pd.Index
+    backoff: np.ndarray
+    lower_order: np.ndarray
+    start: float
+
+
 class BigramTables(NamedTuple):
-    """The models as two tables, whose structs have a field for each of :data:`MODELS`.
+    """The models as two tables of log-ratios: the toxic less the ordinary logarithm.
+
+    That of a bigram (``context``, ``symbol``) is its context's ``backoff_ratio``, plus its symbol's
+    ``lower_order_ratio``, plus its own ``excess`` if it has been seen. A symbol's ``backoff_step``
+    and ``lower_order_step`` lead to its ratios from those of its next shorter stem.
 
-    A ``symbol`` has its ``total`` count and ``backoff`` weight as a context, and its
-    ``lower_order`` probability. A bigram (``context``, ``symbol``) has its ``votes``, its
-    ``discounted`` count, and the ``excess`` of its log-ratio over that of backing off alone.
+    Models that fit in memory also keep structs with a field for each of :data:`MODELS`: a symbol's
+    ``total`` count and ``backoff`` weight as a context, its ``lower_order`` probability, and a
+    bigram's ``discounted`` count.
     """
 
     symbols: DataFrame
     bigrams: DataFrame
 
     @classmethod
-    def estimate(cls, vocabulary: DataFrame, counts: DataFrame, overall: float) -> BigramTables:
+    def estimate(
+        cls, vocabulary: DataFrame, parts: Sequence[DataFrame], overall: float, max_rows: int
+    ) -> BigramTables:
         """Estimate from the ``share`` of each ``symbol``, all bigrams, and the share of all votes.
 
-        A bigram comes with its count ``n``, its ``votes``, and how many of those are ``toxic``.
+        A symbol names its next shorter ``stem``. A bigram comes with its count ``n``, its ``votes``
+        and how many of those are ``toxic``, in the part that its context modulo their number gives.
+        Each part is rated in as many slices, so that few shuffle files exist at a time. Models of
+        up to ``max_rows`` rows fit in memory.
         """
 
         def dealt(count: Column, model: str) -> Column:
@@ -77,24 +98,25 @@ class BigramTables(NamedTuple):
             lift = share / overall if model == "toxic" else (1 - share) / (1 - overall)
             return count * ((1 - SHARED_WEIGHT) * lift + SHARED_WEIGHT)
 
-        neutral = [(OTHER, overall), (START, overall)]
+        tallies = [stored_with_release(part.sortWithinPartitions("context")) for part in parts]
+        counts = stack(tally for tally, _ in tallies)
+        neutral = [(OTHER, overall, OTHER), (START, overall, OTHER)]
         roles = (
-            literal_rows(counts.sparkSession, neutral, "symbol long, share double"),
+            literal_rows(counts.sparkSession, neutral, "symbol long, share double, stem long"),
             vocabulary,
             counts.select(F.col("context").alias("symbol"), F.lit(1).alias("followers")),
             counts.select("symbol", F.lit(1).alias("continued")),
         )
         degrees = (F.count(name).alias(name) for name in ("followers", "continued"))
         by_symbol = stack(roles).groupBy("symbol")
-        symbols = stored(by_symbol.agg(F.max("share").alias("share"), *degrees))
+        given = (F.max(name).alias(name) for name in ("share", "stem"))
+        symbols, release_symbols = stored_with_release(by_symbol.agg(*given, *degrees))
+        unused = _COUNTS if stack([symbols, counts]).count() > max_rows else ()
         continued = F.greatest("continued", F.lit(DISCOUNT))
         dealt_sums = _per_model("sum", lambda model: F.sum(dealt(continued, model)))
         whole = symbols.agg(dealt_sums, F.sum(continued).alias("shared")).first()
         lower = _per_model("lower_order", lambda model: dealt(continued, model) / whole.sum[model])
 
-        contexts = symbols.selectExpr("symbol AS context", "share AS context_share", "followers")
-        bigrams = salted_join(counts, contexts, ["context"], "followers")
-        bigrams = salted_join(bigrams, symbols.drop("followers"), ["symbol"], "continued")
         # Whatever follows an insult is in a toxic text; only what goes beyond that is the bigram's.
         of_context = _odds(F.col("context_share")) / _odds(F.lit(overall))
 
@@ -106,31 +128,61 @@ class BigramTables(NamedTuple):
             backed_off = freed(model) * F.col(f"lower_order.{model}")
             return F.log1p(F.col(f"discounted.{model}") / backed_off)
 
-        bigrams = stored(
-            bigrams.select("*", lower, _scaled(F.col("share"), of_context).alias("expected"))
-            .withColumn("share", shrunk_share(BIGRAM_ODDS, F.col("expected")))
-            .withColumn("share", _scaled(F.col("share"), 1 / of_context))
-            .select("*", _per_model("discounted", lambda each: dealt(F.col("n") - DISCOUNT, each)))
-            .withColumn("excess", gain("toxic") - gain("ordinary"))
-            .select(*BIGRAM, "votes", "discounted", "excess"),
-            keep=True,
-        )
+        slices = len(parts) ** 2
+        contexts = symbols.selectExpr("symbol AS context", "share AS context_share", "followers")
+        words = symbols.where("continued > 0").select("symbol", "share", "continued")
+        words = words.withColumn("uses", F.col("continued") / slices)
+        expected = _scaled(F.col("share"), of_context).alias("expected")
+        shrunk = shrunk_share(BIGRAM_ODDS, F.col("expected"))
+        discounted = _per_model("discounted", lambda model: dealt(F.col("n") - DISCOUNT, model))
+        excess = _on_grid(gain("toxic") - gain("ordinary")).alias("excess")
+
+        def rated(tally: DataFrame, number: int) -> DataFrame:
+            is_own = F.pmod("context", F.lit(slices)) == number
+            own = contexts.where(is_own & (F.col("followers") > 0))
+            joined = salted_join(tally.where(is_own), own, ["context"], "followers")
+            return (
+                salted_join(joined, words, ["symbol"], "uses")
+                .select("*", lower, expected)
+                .withColumn("share", shrunk)
+                .withColumn("share", _scaled(F.col("share"), 1 / of_context))
+                .select("*", discounted)
+                .select(*BIGRAM, "discounted", excess)
+            )
+
+        kept = _per_model("kept", lambda model: F.sum(f"discounted.{model}"))
+        bigrams, sums = [], []
+        for first, (tally, release_tally) in enumerate(tallies):
+            for number in range(first, slices, len(parts)):
+                some, release = stored_with_release(rated(tally, number))
+                bigrams.append(stored(some.drop(*unused), keep=True))
+                sums.append(stored(some.groupBy(F.col("context").alias("symbol")).agg(kept)))
+                release()
+            release_tally()
 
         def total(model: str) -> Column:
             return freed(model) + F.coalesce(f"kept.{model}", F.lit(0))
 
-        kept = _per_model("kept", lambda model: F.sum(f"discounted.{model}"))
-        sums = bigrams.groupBy(F.col("context").alias("symbol")).agg(kept)
         backoff = _per_model("backoff", lambda model: freed(model) / total(model))
-        symbols = symbols.join(sums, "symbol", "left")
-        symbols = symbols.select("symbol", _per_model("total", total), backoff, lower)
-        return cls(stored(symbols, keep=True), bigrams)
+        ratios = {
+            f"{name}_ratio": _on_grid(F.log(F.col(f"{name}.toxic") / F.col(f"{name}.ordinary")))
+            for name in _RATIOS
+        }
+        symbols = symbols.join(stack(sums), "symbol", "left")
+        symbols = symbols.select("*", _per_model("total", total), backoff, lower)
+        symbols = symbols.withColumns(ratios).drop("share", "followers", "kept", *unused)
+        symbols, release = stored_with_release(symbols)
+        release_symbols()
+        symbols = stored(_with_steps(symbols), keep=True)
+        release()
+        return cls(symbols, stack(bigrams))
 
     def collected(self, max_rows: int) -> BigramArrays | None:
-        """The models in memory, or None if the two tables have more than ``max_rows`` rows."""
-        if stack(self).count() > max_rows:
+        """The models in memory, or None if they have over ``max_rows`` rows, or only log-ratios."""
+        if "discounted" not in self.bigrams.columns or stack(self).count() > max_rows:
             return None
-        symbols, bigrams = (table.drop("votes", "excess").toArrow() for table in self)
+        symbols = self.symbols.select("symbol", "total", *_RATIOS).toArrow()
+        bigrams = self.bigrams.select(*BIGRAM, "discounted").toArrow()
         index = symbol_index(symbols["symbol"].to_numpy())
         symbols = symbols.take(np.argsort(index.get_indexer(symbols["symbol"].to_numpy())))
         context, symbol = (index.get_indexer(bigrams[name].to_numpy()) for name in BIGRAM)
@@ -141,16 +193,20 @@ class BigramTables(NamedTuple):
             *(_model_rows(symbols[name]) for name in ("total", "backoff", "lower_order")),
         )
 
-    def backoff_ratios(self) -> DataFrame:
-        """Per ``symbol``, the toxic less the ordinary logarithm of ``backoff`` and ``lower_order``.
-
-        A bigram's log-ratio is its context's first, plus its symbol's second, plus any ``excess``.
-        """
-        ratios = (
-            F.log(F.col(f"{name}.toxic") / F.col(f"{name}.ordinary")).alias(name)
-            for name in ("backoff", "lower_order")
-        )
-        return self.symbols.select("symbol", *ratios)
+    def frequent_words(self, max_rows: int) -> FrequentWords:
+        """Up to ``max_rows`` words, those that follow the most others, to be rated in memory."""
+        sizes = self.symbols.where("continued > 0").groupBy("continued").count().collect()
+        is_frequent = F.col("continued") > 0
+        for continued, size in sorted(sizes, reverse=True):
+            if (max_rows := max_rows - size) < 0:
+                is_frequent = F.col("continued") > continued
+                break
+        chosen = self.symbols.where(is_frequent | F.col("symbol").isin(OTHER, START))
+        ratios = chosen.select("symbol", "backoff_ratio", "lower_order_ratio").toArrow()
+        ratios = ratios.to_pandas().set_index("symbol")
+        words = ratios.index.drop([OTHER, START])
+        backoff, lower_order = ratios.loc[np.append(words, OTHER)].to_numpy().T
+        return FrequentWords(words, backoff, lower_order, ratios.backoff_ratio[START])
 
 
 def shrunk_share(odds: float, expected: Column, *other_guesses: Column) -> Column:
@@ -176,6 +232,18 @@ def symbol_index(symbols: np.ndarray) -> pd.Index:
     return pd.Index(np.append([OTHER, START], symbols)).unique()
 
 
+def _with_steps(symbols: DataFrame) -> DataFrame:
+    """Put in the place of ``stem`` by how much each symbol's ratios exceed those of that stem."""
+    of_stems = symbols.selectExpr("symbol AS stem", *(f"{n}_ratio AS {n}_step" for n in _RATIOS))
+    steps = {f"{name}_step": F.col(f"{name}_ratio") - F.col(f"{name}_step") for name in _RATIOS}
+    return symbols.join(of_stems, "stem").withColumns(steps).drop("stem")
+
+
+def _on_grid(log_ratio: Column) -> Column:
+    """The ratio on a binary grid, which adds up alike in any order for equal texts."""
+    return F.rint(log_ratio * 2**32) / 2**32
+
+
 def _odds(share: Column) -> Column:
     return share / (1 - share)
 

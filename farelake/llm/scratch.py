@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +45,21 @@ def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
     Pass ``keep`` for rows that are still read after the enclosing :func:`scratch_space` has ended.
     They last as long as the space around that one, and for good if there is none.
     """
+    return stored_with_release(rows, keep)[0]
+
+
+def stored_with_release(
+    rows: DataFrame, keep: bool = False
+) -> tuple[DataFrame, Callable[[], None]]:
+    """The :func:`stored` rows, and a function that deletes their new folder ahead of its time."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
+    release = partial(_delete, spark, folder)
     if spaces := _open_spaces.get()[1 if keep else 0 :]:
-        spaces[0].callback(_delete, spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        spaces[0].callback(release)
+    return spark.read.schema(rows.schema).parquet(folder), release
 
 
 def _delete(spark: SparkSession, folder: str) -> None:

@@ -11,6 +11,7 @@ they are small enough. Otherwise each text is joined with its part of them, to t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,19 +19,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
-from farelake.llm.arrays import ODD_MULTIPLIER, Texts
-from farelake.llm.frames import (
-    ROW_KEY,
-    attach,
-    keyed_texts,
-    map_texts,
-    salted_join,
-    with_text_columns,
-)
+from farelake.llm.arrays import ODD_MULTIPLIER, Texts, Tokens
+from farelake.llm.frames import ROW_KEY, attach, keyed_texts, map_texts, with_text_columns
 from farelake.llm.kneser_ney import (
     BIGRAM,
     FORM_ODDS,
@@ -38,11 +32,13 @@ from farelake.llm.kneser_ney import (
     START,
     BigramArrays,
     BigramTables,
+    FrequentWords,
     shrunk_share,
 )
 from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space, stored
 from farelake.llm.supervision import Calibration, labelled_texts
+from farelake.llm.weight_sums import weight_sums
 from farelake.operators.frames import stack
 
 STEM_BYTES = (6, 5, 4, 3)
@@ -50,19 +46,27 @@ STEM_BYTES = (6, 5, 4, 3)
 VOTES = 4
 # Symbols and bigrams of at most 80 bytes each.
 BROADCAST_ROWS = 600_000
+# Bigrams are counted in a few parts of as many slices each, if a slice would exceed these words.
+SLICE_WORDS, MOST_PARTS = 2_500_000, 3
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
 _COUNTED_BYTES = 2**21
+# A bigram's key is the hash of its context, rotated by this many bits, xor that of its word.
+_ROTATION = 21
 _FORMS = ["word", *(f"stem_{size}" for size in STEM_BYTES)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two language models, also ``in_memory`` if they fit, and the calibration of their ratio."""
+    """Two language models, also ``in_memory`` if they fit, and the calibration of their ratio.
+
+    Of models that do not fit, tasks hold up to ``broadcast_rows`` frequent words.
+    """
 
     tables: BigramTables
     in_memory: BigramArrays | None
     calibration: Calibration
+    broadcast_rows: int = BROADCAST_ROWS
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from each whole text alone.
@@ -73,7 +77,7 @@ class ToxicityModel:
         """
         slope, intercept = self.calibration
         probability = 1 / (1 + F.exp(-slope * F.col("score") - intercept))
-        scored = _with_margins(documents, self.tables, self.in_memory)
+        scored = _with_margins(documents, self.tables, self.in_memory, self.broadcast_rows)
         return scored.withColumn("score", F.coalesce(probability, F.lit(0.0)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -90,7 +94,7 @@ class ToxicityModel:
         calibration = Calibration(*load_arrays(spark, path, "toxicity")["calibration"].tolist())
         folders = (f"{path}/{name}" for name in BigramTables._fields)
         tables = BigramTables(*map(spark.read.parquet, folders))
-        return cls(tables, tables.collected(broadcast_rows), calibration)
+        return cls(tables, tables.collected(broadcast_rows), calibration, broadcast_rows)
 
 
 @scratch_space()
@@ -109,31 +113,35 @@ def train_toxicity_model(
     # With its label for an id, an example is counted per label as a text is per document.
     examples = labelled_texts(documents, labels, column).withColumnRenamed("label", "doc_id")
     words = stored(_tallied(examples, _FORMS, _word_votes))
-    toxic, votes = (count or 0 for count in words.agg(F.sum("toxic"), F.sum("votes")).first())
+    totals = words.agg(F.sum("toxic"), F.sum("votes"), F.sum("n")).first()
+    toxic, votes, size = (total or 0 for total in totals)
     overall = (toxic + 1) / (votes + 2)
-    bigrams = stored(_tallied(examples, BIGRAM, _bigram_votes))
-    tables = BigramTables.estimate(_form_shares(words, overall), bigrams, overall)
+    parts = min(math.isqrt(size // SLICE_WORDS) + 1, MOST_PARTS)
+    bigrams = [_tallied(examples, BIGRAM, partial(_bigram_votes, n, parts)) for n in range(parts)]
+    tables = BigramTables.estimate(_form_shares(words, overall), bigrams, overall, broadcast_rows)
     in_memory = tables.collected(broadcast_rows)
 
     # The shared weight bounds every margin, and with it the size of this histogram.
-    scored = _with_margins(examples, tables, in_memory).where(F.col("score").isNotNull())
+    scored = _with_margins(examples, tables, in_memory, broadcast_rows).where("score IS NOT NULL")
     histogram = scored.groupBy(F.round("score", 4), "doc_id").count()
     margins, targets, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
-    return ToxicityModel(tables, in_memory, Calibration.fit(margins, targets, sizes))
+    calibration = Calibration.fit(margins, targets, sizes)
+    return ToxicityModel(tables, in_memory, calibration, broadcast_rows)
 
 
 @scratch_space()
 def _with_margins(
-    documents: DataFrame, tables: BigramTables, in_memory: BigramArrays | None
+    documents: DataFrame, tables: BigramTables, in_memory: BigramArrays | None, broadcast_rows: int
 ) -> DataFrame:
     """Add as ``score`` the toxic less the ordinary log-likelihood per word; null without words."""
     if in_memory is not None:
         return with_text_columns(documents, partial(_margins, in_memory), "score double")
-    texts = keyed_texts(documents)
-    by_words = _backoff_sums(texts, tables.backoff_ratios())
-    seen = tables.bigrams.select(*BIGRAM, "votes", "excess")
-    bigrams = salted_join(_counted(texts, ROW_KEY, BIGRAM, _word_pairs), seen, BIGRAM, "votes")
-    terms = stack([by_words, bigrams.select(*ROW_KEY, _summand(F.col("excess")).alias("sum"))])
+    texts, frequent = keyed_texts(documents), tables.frequent_words(broadcast_rows)
+    columns = "sum double, words long, keys long"
+    known = stored(with_text_columns(texts, partial(_known_sums, frequent), columns).drop("text"))
+    keys = known.agg(F.sum("keys")).first()[0] or 0
+    joined = weight_sums(texts, partial(_joined_keys, frequent.words), keys, _weights(tables))
+    terms = stack([known.where("words > 0"), joined])
     margins = terms.groupBy(*ROW_KEY).agg((F.sum("sum") / F.sum("words")).alias("score"))
     return attach(documents, stored(margins, keep=True))
 
@@ -159,36 +167,49 @@ def _form_shares(words: DataFrame, overall: float) -> DataFrame:
         share = F.when(F.col(form) != OTHER, share).otherwise(expected)
         shares = shares.withColumns(sums).withColumn(f"{form}_share", share)
         expected = F.col(f"{form}_share")
-    pairs = (F.expr(f"struct({form} AS symbol, {form}_share AS share)") for form in forms)
-    return shares.select(F.inline(F.array(*pairs))).where(F.col("symbol") != OTHER)
-
-
-@scratch_space()
-def _backoff_sums(texts: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Per text, its ``words`` and the ``sum`` of their log-ratios if no bigram had been seen."""
-    fixed = {row.symbol: row for row in ratios.where(F.col("symbol").isin(OTHER, START)).collect()}
-    words = _counted(texts, [], _FORMS, _word_forms).groupBy(*_FORMS).agg(F.sum("n").alias("uses"))
-    forms = words.select("word", "uses", F.posexplode(F.array(*_FORMS)).alias("rank", "symbol"))
-    forms = stored(forms.where(F.col("symbol") != OTHER))
-    demand = stored(forms.groupBy("symbol").count().join(ratios, "symbol", "left"))
-    rank = F.when(F.col("backoff").isNotNull(), F.col("rank"))
-    of_longest = (
-        F.coalesce(F.min_by(name, rank), F.lit(fixed[OTHER][name])).alias(name)
-        for name in ("backoff", "lower_order")
-    )
-    rated = salted_join(forms, demand, ["symbol"], "count").groupBy("word", "uses").agg(*of_longest)
-
-    used = _counted(texts, ROW_KEY, ["word", "last"], _word_places)
+    symbols, stem = [], F.lit(OTHER).cast("long")
+    for form in forms:
+        fields = {"symbol": F.col(form), "share": F.col(f"{form}_share"), "stem": stem}
+        symbols.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        stem = F.when(F.col(form) != OTHER, F.col(form)).otherwise(stem)
+    return shares.select(F.inline(F.array(*symbols))).where(F.col("symbol") != OTHER)
+
+
+def _known_sums(frequent: FrequentWords, texts: Texts) -> Sequence:
+    """Per text, its log-ratio by the frequent words alone, its words, and at most how many keys."""
+    _, words, owners = _word_pairs(_tokens(texts))
+    places, count = frequent.words.get_indexer(words), len(texts.offsets) - 1
     # The last word is no context, but the start of the text is one.
-    backoff = F.when(F.col("last") == 1, fixed[START].backoff).otherwise(F.col("backoff"))
-    sums = F.sum(_summand(backoff + F.col("lower_order"))).alias("sum"), F.sum("n").alias("words")
-    joined = salted_join(used, stored(rated), ["word"], "uses")
-    return stored(joined.groupBy(*ROW_KEY).agg(*sums), keep=True)
-
-
-def _summand(log_ratio: Column) -> Column:
-    """``n`` times the ratio, on a binary grid that adds up alike in any order for equal texts."""
-    return F.col("n") * F.rint(log_ratio * 2**32) / 2**32
+    backoff = np.where(_is_last(owners), frequent.start, frequent.backoff[places])
+    sums = np.bincount(owners, backoff + frequent.lower_order[places], count)
+    sizes, rare = (np.bincount(some, minlength=count) for some in (owners, owners[places < 0]))
+    return sums, sizes, sizes + len(_FORMS) * rare
+
+
+def _joined_keys(frequent: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the :func:`_weights` that :func:`_known_sums` lacks, and the text of each."""
+    tokens = _tokens(texts)
+    contexts, words, owners = _word_pairs(tokens)
+    bits = contexts.view(np.uint64)
+    bigrams = (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ words
+    rare = np.flatnonzero(frequent.get_indexer(words) < 0)
+    forms = np.vstack([words[rare], _stems(tokens, rare)])
+    exists = forms != OTHER
+    steps = np.where(_is_last(owners)[rare], ~forms, forms)[exists]
+    return np.append(bigrams, steps), np.append(owners, owners[rare][exists.nonzero()[1]])
+
+
+def _weights(tables: BigramTables) -> DataFrame:
+    """The ``weight`` that each ``key`` adds: a bigram its excess, and a form its steps.
+
+    The steps of a word's known forms add up to the ratios of the longest. A last word is no
+    context, so it asks by the inverted keys.
+    """
+    rotated = F.shiftleft("context", _ROTATION) + F.shiftrightunsigned("context", 64 - _ROTATION)
+    key = rotated.bitwiseXOR(F.col("symbol")).alias("key")
+    steps = "symbol, backoff_step + lower_order_step, ~symbol, lower_order_step"
+    forms = tables.symbols.selectExpr(f"stack(2, {steps}) AS (key, weight)")
+    return stack([tables.bigrams.select(key, F.col("excess").alias("weight")), forms])
 
 
 def _counted(
@@ -215,29 +236,33 @@ def _tallied(examples: DataFrame, gram: list[str], votes_of: Callable[..., Seque
     return counts.groupBy(*gram).agg(*(F.sum(each).alias(name) for name, each in sums.items()))
 
 
-def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashes of all words, one for each length of their stems, and each word's text."""
-    tokens = texts.lower().tokens(_WORD_BYTES)
-    heads, lengths = arrays.eight_bytes_at(tokens.data)[tokens.starts], tokens.ends - tokens.starts
+def _tokens(texts: Texts) -> Tokens:
+    return texts.lower().tokens(_WORD_BYTES)
+
+
+def _stems(tokens: Tokens, chosen: np.ndarray | slice) -> np.ndarray:
+    """A row of the chosen words' stems for each length; :data:`OTHER` where a word is shorter."""
+    starts = tokens.starts[chosen]
+    heads, lengths = arrays.eight_bytes_at(tokens.data)[starts], tokens.ends[chosen] - starts
     stems = [(heads << 64 - 8 * size | size) * (lengths >= size) for size in STEM_BYTES]
-    return np.stack([tokens.hashes(), *stems]).view(np.int64), arrays.owners_of(tokens.bounds)
+    return np.stack(stems).view(np.int64)
 
 
-def _word_forms(texts: Texts) -> Sequence:
-    forms, owners = _forms(texts)
-    return *forms, owners
+def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashes of all words, one for each length of their stems, and each word's text."""
+    tokens = _tokens(texts)
+    forms = np.vstack([tokens.hashes().view(np.int64), _stems(tokens, slice(None))])
+    return forms, arrays.owners_of(tokens.bounds)
 
 
-def _word_pairs(texts: Texts) -> Sequence:
+def _word_pairs(tokens: Tokens) -> Sequence:
     """For each word, the hashes of its context and of itself, and its text."""
-    tokens = texts.lower().tokens(_WORD_BYTES)
     words, owners = tokens.hashes().view(np.int64), arrays.owners_of(tokens.bounds)
     return np.where(arrays.starts_run(owners), START, np.roll(words, 1)), words, owners
 
 
-def _word_places(texts: Texts) -> Sequence:
-    _, words, owners = _word_pairs(texts)
-    return words, np.roll(arrays.starts_run(owners), -1), owners
+def _is_last(owners: np.ndarray) -> np.ndarray:
+    return np.roll(arrays.starts_run(owners), -1)
 
 
 def _word_votes(texts: Texts) -> Sequence:
@@ -245,8 +270,10 @@ def _word_votes(texts: Texts) -> Sequence:
     return *forms, _repeats(forms[0], owners), owners
 
 
-def _bigram_votes(texts: Texts) -> Sequence:
-    contexts, words, owners = _word_pairs(texts)
+def _bigram_votes(part: int, parts: int, texts: Texts) -> Sequence:
+    pairs = _word_pairs(_tokens(texts))
+    own = np.flatnonzero(pairs[0] % parts == part)
+    contexts, words, owners = (column[own] for column in pairs)
     hashes = contexts.view(np.uint64) * ODD_MULTIPLIER + words.view(np.uint64)
     return contexts, words, _repeats(hashes.view(np.int64), owners), owners
 

@@ -6,11 +6,12 @@ from functools import partial
 import numpy as np
 import pytest
 
-from farelake.llm import quality
+from farelake.llm import quality, toxicity, weight_sums
 from farelake.llm.quality import train_quality_model
 from farelake.llm.supervision import Calibration, sigmoid
 from farelake.llm.toxicity import train_toxicity_model
 from tests.llm.corpora import collect_unharmed, documents, prose, with_clashes
+from tests.measuring import stages_run
 
 LABELS = "doc_id long, quality int, toxic int"
 TRAINERS = [train_quality_model, train_toxicity_model]
@@ -109,6 +110,29 @@ def test_language_models_too_large_for_memory_give_the_same_scores(spark, models
     np.testing.assert_allclose(joined, sent, atol=1e-6)
 
 
+def test_slices_turns_and_frequent_words_change_no_score(
+    spark, labelled, models, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(toxicity, "SLICE_WORDS", 20_000)
+    monkeypatch.setattr(weight_sums, "TURN_BYTES", 500_000)
+    monkeypatch.setattr(weight_sums, "SHARD_ROWS", 5_000)
+    train_toxicity_model(*labelled, broadcast_rows=30).save(spark, str(tmp_path))
+    sliced = toxicity.ToxicityModel.load(spark, str(tmp_path), broadcast_rows=30)
+    dice = random.Random(15)
+    texts = {n: example(dice, n % 5, n % 2, ["", "ish"]) for n in range(100)}
+    corpus = documents(spark, texts | {100: "grobxish", 101: "q", 102: None})
+    whole, cut = (each.score(corpus).orderBy("doc_id").toPandas() for each in (models[1], sliced))
+    np.testing.assert_allclose(cut.score, whole.score, atol=1e-6)
+
+
+def test_scoring_by_joins_shuffles_a_few_rows_per_text(spark, models):
+    dice = random.Random(16)
+    corpus = documents(spark, {n: prose(dice, 2_000) for n in range(50)})
+    with stages_run(spark) as stages:
+        assert len(models[2].score(corpus).select("doc_id", "score").collect()) == 50
+    assert sum(stage.shuffled_rows for stage in stages) < 1_000
+
+
 @pytest.mark.parametrize("which", [0, 1])
 def test_a_saved_model_gives_the_same_scores(spark, labelled, models, tmp_path, which):
     model, (corpus, _) = models[which], labelled

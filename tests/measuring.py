@@ -1,4 +1,4 @@
-"""What the stages of some Spark work sent back and held in memory."""
+"""What the stages of some Spark work sent back, held in memory and shuffled."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ class Stage(NamedTuple):
 
     result_bytes: int
     peak_memory_bytes: int
+    shuffled_rows: int
 
 
 @contextmanager
@@ -27,4 +28,5 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     for number in range(first, last):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
-            stages.append(Stage(stage.resultSize(), stage.peakExecutionMemory()))
+            totals = stage.resultSize(), stage.peakExecutionMemory(), stage.shuffleWriteRecords()
+            stages.append(Stage(*totals))
