@@ -7,6 +7,7 @@ evidence is shrunk towards what is expected of it, so the models differ as far a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ MODELS = ("ordinary", "toxic")
 
 _RATIOS = ("backoff", "lower_order")
 _COUNTS = ("discounted", "total", *_RATIOS)
+# The tables that are read again and again get a file for about this many bigrams.
+_FILE_BIGRAMS = 2_000_000
 
 
 class BigramArrays(NamedTuple):
@@ -71,7 +74,8 @@ class BigramTables(NamedTuple):
 
     That of a bigram (``context``, ``symbol``) is its context's ``backoff_ratio``, plus its symbol's
     ``lower_order_ratio``, plus its own ``excess`` if it has been seen. A symbol's ``backoff_step``
-    and ``lower_order_step`` lead to its ratios from those of its next shorter stem.
+    and ``lower_order_step`` lead to its ratios from those of its next shorter stem. A bigram's
+    count ``n`` and a symbol's ``continued`` tell which of them are worth holding in memory.
 
     Models that fit in memory also keep structs with a field for each of :data:`MODELS`: a symbol's
     ``total`` count and ``backoff`` weight as a context, its ``lower_order`` probability, and a
@@ -89,8 +93,8 @@ class BigramTables(NamedTuple):
 
         A symbol names its next shorter ``stem``. A bigram comes with its count ``n``, its ``votes``
         and how many of those are ``toxic``, in the part that its context modulo their number gives.
-        Each part is rated in as many slices, so that few shuffle files exist at a time. Models of
-        up to ``max_rows`` rows fit in memory.
+        Each of several parts is rated in two slices, so that few shuffle files exist at a time.
+        Models of up to ``max_rows`` rows fit in memory.
         """
 
         def dealt(count: Column, model: str) -> Column:
@@ -110,8 +114,11 @@ class BigramTables(NamedTuple):
         degrees = (F.count(name).alias(name) for name in ("followers", "continued"))
         by_symbol = stack(roles).groupBy("symbol")
         given = (F.max(name).alias(name) for name in ("share", "stem"))
-        symbols, release_symbols = stored_with_release(by_symbol.agg(*given, *degrees))
-        unused = _COUNTS if stack([symbols, counts]).count() > max_rows else ()
+        size = counts.count()
+        files = size // _FILE_BIGRAMS + 1
+        symbols = by_symbol.agg(*given, *degrees).coalesce(files)
+        symbols, release_symbols = stored_with_release(symbols)
+        unused = _COUNTS if symbols.count() + size > max_rows else ()
         continued = F.greatest("continued", F.lit(DISCOUNT))
         dealt_sums = _per_model("sum", lambda model: F.sum(dealt(continued, model)))
         whole = symbols.agg(dealt_sums, F.sum(continued).alias("shared")).first()
@@ -128,7 +135,7 @@ class BigramTables(NamedTuple):
             backed_off = freed(model) * F.col(f"lower_order.{model}")
             return F.log1p(F.col(f"discounted.{model}") / backed_off)
 
-        slices = len(parts) ** 2
+        slices = 2 * len(parts) if len(parts) > 1 else 1
         contexts = symbols.selectExpr("symbol AS context", "share AS context_share", "followers")
         words = symbols.where("continued > 0").select("symbol", "share", "continued")
         words = words.withColumn("uses", F.col("continued") / slices)
@@ -147,7 +154,7 @@ class BigramTables(NamedTuple):
                 .withColumn("share", shrunk)
                 .withColumn("share", _scaled(F.col("share"), 1 / of_context))
                 .select("*", discounted)
-                .select(*BIGRAM, "discounted", excess)
+                .select(*BIGRAM, "n", "share", excess)
             )
 
         kept = _per_model("kept", lambda model: F.sum(f"discounted.{model}"))
@@ -155,7 +162,9 @@ class BigramTables(NamedTuple):
         for first, (tally, release_tally) in enumerate(tallies):
             for number in range(first, slices, len(parts)):
                 some, release = stored_with_release(rated(tally, number))
-                bigrams.append(stored(some.drop(*unused), keep=True))
+                some = some.select(*BIGRAM, "n", discounted, "excess")
+                lasting = some.drop(*unused).coalesce(math.ceil(files / slices))
+                bigrams.append(stored(lasting, keep=True))
                 sums.append(stored(some.groupBy(F.col("context").alias("symbol")).agg(kept)))
                 release()
             release_tally()
@@ -195,12 +204,7 @@ class BigramTables(NamedTuple):
 
     def frequent_words(self, max_rows: int) -> FrequentWords:
         """Up to ``max_rows`` words, those that follow the most others, to be rated in memory."""
-        sizes = self.symbols.where("continued > 0").groupBy("continued").count().collect()
-        is_frequent = F.col("continued") > 0
-        for continued, size in sorted(sizes, reverse=True):
-            if (max_rows := max_rows - size) < 0:
-                is_frequent = F.col("continued") > continued
-                break
+        is_frequent = _is_frequent(self.symbols, "continued", max_rows)
         chosen = self.symbols.where(is_frequent | F.col("symbol").isin(OTHER, START))
         ratios = chosen.select("symbol", "backoff_ratio", "lower_order_ratio").toArrow()
         ratios = ratios.to_pandas().set_index("symbol")
@@ -208,6 +212,12 @@ class BigramTables(NamedTuple):
         backoff, lower_order = ratios.loc[np.append(words, OTHER)].to_numpy().T
         return FrequentWords(words, backoff, lower_order, ratios.backoff_ratio[START])
 
+    def frequent_bigrams(self, max_rows: int) -> DataFrame:
+        """Up to ``max_rows`` bigrams, the commonest; none of a model saved without its counts."""
+        if "n" not in self.bigrams.columns:
+            return self.bigrams.limit(0)
+        return self.bigrams.where(_is_frequent(self.bigrams, "n", max_rows))
+
 
 def shrunk_share(odds: float, expected: Column, *other_guesses: Column) -> Column:
     """The mean of the guesses and of a row's own share of ``toxic`` ``votes``.
@@ -218,7 +228,8 @@ def shrunk_share(odds: float, expected: Column, *other_guesses: Column) -> Colum
     toxic, votes = F.col("toxic") * worth, F.col("votes") * worth
 
     def likelihood(share: Column) -> Column:
-        return F.pow(share, toxic) * F.pow(1 - share, votes - toxic)
+        # Spark takes longer over a power than over a logarithm and an exponential.
+        return F.exp(toxic * F.log(share) + (votes - toxic) * F.log(1 - share))
 
     own = (toxic + expected) / (votes + 1)
     weighted = [(guess, likelihood(guess)) for guess in (expected, *other_guesses)]
@@ -232,6 +243,15 @@ def symbol_index(symbols: np.ndarray) -> pd.Index:
     return pd.Index(np.append([OTHER, START], symbols)).unique()
 
 
+def _is_frequent(rows: DataFrame, count: str, max_rows: int) -> Column:
+    """Whether a row is among at most ``max_rows`` with the highest positive ``count``."""
+    sizes = rows.where(F.col(count) > 0).groupBy(count).count().collect()
+    for value, size in sorted(sizes, reverse=True):
+        if (max_rows := max_rows - size) < 0:
+            return F.col(count) > value
+    return F.col(count) > 0
+
+
 def _with_steps(symbols: DataFrame) -> DataFrame:
     """Put in the place of ``stem`` by how much each symbol's ratios exceed those of that stem."""
     of_stems = symbols.selectExpr("symbol AS stem", *(f"{n}_ratio AS {n}_step" for n in _RATIOS))

@@ -15,10 +15,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,17 +38,16 @@ from farelake.llm.kneser_ney import (
     shrunk_share,
 )
 from farelake.llm.model_files import load_arrays, save_arrays
-from farelake.llm.scratch import scratch_space, stored
+from farelake.llm.scratch import scratch_space, setting, stored
 from farelake.llm.supervision import Calibration, labelled_texts
-from farelake.llm.weight_sums import weight_sums
-from farelake.operators.frames import stack
+from farelake.llm.weight_sums import Terms, Weights, weight_sums
 
 STEM_BYTES = (6, 5, 4, 3)
 # A text votes at most this often on a word or bigram, each repeat with half the weight of the last.
 VOTES = 4
 # Symbols and bigrams of at most 80 bytes each.
 BROADCAST_ROWS = 600_000
-# Bigrams are counted in a few parts of as many slices each, if a slice would exceed these words.
+# From this many words on, bigrams are counted in a few parts and rated in slices.
 SLICE_WORDS, MOST_PARTS = 2_500_000, 3
 
 _WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
@@ -54,19 +55,35 @@ _COUNTED_BYTES = 2**21
 # A bigram's key is the hash of its context, rotated by this many bits, xor that of its word.
 _ROTATION = 21
 _FORMS = ["word", *(f"stem_{size}" for size in STEM_BYTES)]
+# The JVM interprets longer methods, and the shares of a word's forms would make one.
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+
+
+class Frequent(NamedTuple):
+    """What every task holds of models that do not fit in memory."""
+
+    words: FrequentWords
+    bigrams: Weights
+
+    @classmethod
+    def of(cls, tables: BigramTables, max_rows: int) -> Frequent:
+        """Up to ``max_rows`` frequent words, and as many frequent bigrams."""
+        bigrams = _bigram_weights(tables.frequent_bigrams(max_rows)).toArrow()
+        weights = Weights.of(*(column.to_numpy() for column in bigrams.columns))
+        return cls(tables.frequent_words(max_rows), weights)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two language models, also ``in_memory`` if they fit, and the calibration of their ratio.
 
-    Of models that do not fit, tasks hold up to ``broadcast_rows`` frequent words.
+    Of models that do not fit, tasks hold the ``frequent`` words and bigrams.
     """
 
     tables: BigramTables
     in_memory: BigramArrays | None
     calibration: Calibration
-    broadcast_rows: int = BROADCAST_ROWS
+    frequent: Frequent | None = None
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from each whole text alone.
@@ -77,7 +94,7 @@ class ToxicityModel:
         """
         slope, intercept = self.calibration
         probability = 1 / (1 + F.exp(-slope * F.col("score") - intercept))
-        scored = _with_margins(documents, self.tables, self.in_memory, self.broadcast_rows)
+        scored = _with_margins(documents, self.tables, self.in_memory, self.frequent)
         return scored.withColumn("score", F.coalesce(probability, F.lit(0.0)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -94,7 +111,8 @@ class ToxicityModel:
         calibration = Calibration(*load_arrays(spark, path, "toxicity")["calibration"].tolist())
         folders = (f"{path}/{name}" for name in BigramTables._fields)
         tables = BigramTables(*map(spark.read.parquet, folders))
-        return cls(tables, tables.collected(broadcast_rows), calibration, broadcast_rows)
+        in_memory, frequent = _held(tables, broadcast_rows)
+        return cls(tables, in_memory, calibration, frequent)
 
 
 @scratch_space()
@@ -118,31 +136,44 @@ def train_toxicity_model(
     overall = (toxic + 1) / (votes + 2)
     parts = min(math.isqrt(size // SLICE_WORDS) + 1, MOST_PARTS)
     bigrams = [_tallied(examples, BIGRAM, partial(_bigram_votes, n, parts)) for n in range(parts)]
-    tables = BigramTables.estimate(_form_shares(words, overall), bigrams, overall, broadcast_rows)
-    in_memory = tables.collected(broadcast_rows)
+    vocabulary = _form_shares(words, overall)
+    with setting(documents.sparkSession, *_METHOD_LIMIT):
+        tables = BigramTables.estimate(vocabulary, bigrams, overall, broadcast_rows)
+    in_memory, frequent = _held(tables, broadcast_rows)
 
     # The shared weight bounds every margin, and with it the size of this histogram.
-    scored = _with_margins(examples, tables, in_memory, broadcast_rows).where("score IS NOT NULL")
+    scored = _with_margins(examples, tables, in_memory, frequent).where("score IS NOT NULL")
     histogram = scored.groupBy(F.round("score", 4), "doc_id").count()
     margins, targets, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
     calibration = Calibration.fit(margins, targets, sizes)
-    return ToxicityModel(tables, in_memory, calibration, broadcast_rows)
+    return ToxicityModel(tables, in_memory, calibration, frequent)
+
+
+def _held(tables: BigramTables, max_rows: int) -> tuple[BigramArrays | None, Frequent | None]:
+    """The whole models in memory, or else their frequent part."""
+    whole = tables.collected(max_rows)
+    return whole, Frequent.of(tables, max_rows) if whole is None else None
 
 
 @scratch_space()
 def _with_margins(
-    documents: DataFrame, tables: BigramTables, in_memory: BigramArrays | None, broadcast_rows: int
+    documents: DataFrame,
+    tables: BigramTables,
+    in_memory: BigramArrays | None,
+    frequent: Frequent | None,
 ) -> DataFrame:
     """Add as ``score`` the toxic less the ordinary log-likelihood per word; null without words."""
     if in_memory is not None:
         return with_text_columns(documents, partial(_margins, in_memory), "score double")
-    texts, frequent = keyed_texts(documents), tables.frequent_words(broadcast_rows)
-    columns = "sum double, words long, keys long"
-    known = stored(with_text_columns(texts, partial(_known_sums, frequent), columns).drop("text"))
-    keys = known.agg(F.sum("keys")).first()[0] or 0
-    joined = weight_sums(texts, partial(_joined_keys, frequent.words), keys, _weights(tables))
-    terms = stack([known.where("words > 0"), joined])
-    margins = terms.groupBy(*ROW_KEY).agg((F.sum("sum") / F.sum("words")).alias("score"))
+    weights = _bigram_weights(tables.bigrams), _form_weights(tables.symbols)
+    # Sent once for all turns; as part of their tasks it would stay on every disk once for each.
+    sent = documents.sparkSession.sparkContext.broadcast(frequent)
+    try:
+        terms = weight_sums(keyed_texts(documents), partial(_terms, sent), *weights)
+    finally:
+        sent.destroy()
+    terms = terms.where("count > 0")
+    margins = terms.groupBy(*ROW_KEY).agg((F.sum("sum") / F.sum("count")).alias("score"))
     return attach(documents, stored(margins, keep=True))
 
 
@@ -160,9 +191,13 @@ def _form_shares(words: DataFrame, overall: float) -> DataFrame:
     """The shrunk ``share`` of each word and its stems; a stem has the votes of all its words."""
     shares = words.withColumnsRenamed({"toxic": "own_toxic", "votes": "own_votes"})
     forms, expected = _FORMS[::-1], F.lit(overall)
+    # One sort serves all windows, and a word, which has one row, needs none.
+    shares = shares.repartition(forms[0]).sortWithinPartitions(*forms[:-1])
     for depth, form in enumerate(forms, 1):
-        alike = Window.partitionBy(*forms[:depth])
-        sums = {name: F.sum(f"own_{name}").over(alike) for name in ("toxic", "votes")}
+        sums = {name: F.col(f"own_{name}") for name in ("toxic", "votes")}
+        if form != "word":
+            alike = Window.partitionBy(*forms[:depth])
+            sums = {name: F.sum(own).over(alike) for name, own in sums.items()}
         share = shrunk_share(FORM_ODDS, expected, F.lit(overall))
         share = F.when(F.col(form) != OTHER, share).otherwise(expected)
         shares = shares.withColumns(sums).withColumn(f"{form}_share", share)
@@ -175,65 +210,60 @@ def _form_shares(words: DataFrame, overall: float) -> DataFrame:
     return shares.select(F.inline(F.array(*symbols))).where(F.col("symbol") != OTHER)
 
 
-def _known_sums(frequent: FrequentWords, texts: Texts) -> Sequence:
-    """Per text, its log-ratio by the frequent words alone, its words, and at most how many keys."""
-    _, words, owners = _word_pairs(_tokens(texts))
-    places, count = frequent.words.get_indexer(words), len(texts.offsets) - 1
-    # The last word is no context, but the start of the text is one.
-    backoff = np.where(_is_last(owners), frequent.start, frequent.backoff[places])
-    sums = np.bincount(owners, backoff + frequent.lower_order[places], count)
-    sizes, rare = (np.bincount(some, minlength=count) for some in (owners, owners[places < 0]))
-    return sums, sizes, sizes + len(_FORMS) * rare
-
-
-def _joined_keys(frequent: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the :func:`_weights` that :func:`_known_sums` lacks, and the text of each."""
-    tokens = _tokens(texts)
+def _terms(sent: Broadcast[Frequent], turn: int, turns: int, texts: Texts) -> Terms:
+    """Rate frequent words and bigrams, and ask for the others; a word goes with its bigram."""
+    tokens, count = _tokens(texts), len(texts.offsets) - 1
     contexts, words, owners = _word_pairs(tokens)
     bits = contexts.view(np.uint64)
-    bigrams = (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ words
-    rare = np.flatnonzero(frequent.get_indexer(words) < 0)
-    forms = np.vstack([words[rare], _stems(tokens, rare)])
+    keys = (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ words
+    own = _in_part(keys, turn, turns)
+    keys, words, owners, is_last = (each[own] for each in (keys, words, owners, _is_last(owners)))
+
+    frequent, bigrams = sent.value
+    places, pairs = frequent.words.get_indexer(words), bigrams.keys.get_indexer(keys)
+    # The last word is no context, but the start of the text is one.
+    backoff = np.where(is_last, frequent.start, frequent.backoff[places])
+    known = backoff + frequent.lower_order[places] + bigrams.values[pairs]
+
+    rare, rare_pairs = np.flatnonzero(places < 0), np.flatnonzero(pairs < 0)
+    forms = np.vstack([words[rare], _stems(tokens, own[rare])]).T
     exists = forms != OTHER
-    steps = np.where(_is_last(owners)[rare], ~forms, forms)[exists]
-    return np.append(bigrams, steps), np.append(owners, owners[rare][exists.nonzero()[1]])
+    steps = np.where(is_last[rare, None], ~forms, forms)[exists]
+    return Terms(
+        np.append(keys[rare_pairs], steps),
+        np.append(owners[rare_pairs], owners[rare][exists.nonzero()[0]]),
+        np.bincount(owners, known, count),
+        np.bincount(owners, minlength=count),
+    )
 
 
-def _weights(tables: BigramTables) -> DataFrame:
-    """The ``weight`` that each ``key`` adds: a bigram its excess, and a form its steps.
+def _bigram_weights(bigrams: DataFrame) -> DataFrame:
+    """The ``key`` of each bigram, and its excess as the ``weight`` that it adds."""
+    rotated = F.shiftleft("context", _ROTATION) + F.shiftrightunsigned("context", 64 - _ROTATION)
+    key = rotated.bitwiseXOR(F.col("symbol")).alias("key")
+    return bigrams.select(key, F.col("excess").alias("weight"))
+
+
+def _form_weights(symbols: DataFrame) -> DataFrame:
+    """The ``key`` of each form, and its steps as the ``weight`` that it adds.
 
     The steps of a word's known forms add up to the ratios of the longest. A last word is no
     context, so it asks by the inverted keys.
     """
-    rotated = F.shiftleft("context", _ROTATION) + F.shiftrightunsigned("context", 64 - _ROTATION)
-    key = rotated.bitwiseXOR(F.col("symbol")).alias("key")
     steps = "symbol, backoff_step + lower_order_step, ~symbol, lower_order_step"
-    forms = tables.symbols.selectExpr(f"stack(2, {steps}) AS (key, weight)")
-    return stack([tables.bigrams.select(key, F.col("excess").alias("weight")), forms])
+    return symbols.selectExpr(f"stack(2, {steps}) AS (key, weight)")
 
 
-def _counted(
-    texts: DataFrame, keys: list[str], gram: list[str], grams_of: Callable[..., Sequence]
-) -> DataFrame:
-    """Partial counts ``n`` by ``keys`` and ``gram``; ``grams_of`` gives grams and their rows."""
-    names = [*keys, *gram]
+def _tallied(examples: DataFrame, gram: list[str], votes_of: Callable[..., Sequence]) -> DataFrame:
+    """How often (``n``) each gram occurs, its ``votes``, and those of ``toxic`` examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            *grams, owners = grams_of(Texts.of(batch["text"]))
-            found = pa.table([*(batch[key].take(owners) for key in keys), *grams], names)
-            yield found.group_by(names, use_threads=False).aggregate([([], "count_all")]).columns
-
-    columns = ", ".join(f"{name} long" for name in [*names, "n"])
-    return map_texts(texts, count, columns, _COUNTED_BYTES)
+            yield votes_of(_tokens(Texts.of(batch["text"])), batch["doc_id"].to_numpy())
 
-
-def _tallied(examples: DataFrame, gram: list[str], votes_of: Callable[..., Sequence]) -> DataFrame:
-    """How often (``n``) each gram occurs, its ``votes``, and those of ``toxic`` examples."""
-    counts = _counted(examples, ["doc_id"], [*gram, "repeat"], votes_of)
-    votes = F.when(F.col("repeat") < VOTES, F.col("n") * F.pow(0.5, "repeat")).otherwise(0)
-    sums = {"n": F.col("n"), "votes": votes, "toxic": votes * F.col("doc_id")}
-    return counts.groupBy(*gram).agg(*(F.sum(each).alias(name) for name, each in sums.items()))
+    columns = ", ".join([*(f"{name} long" for name in gram), "n long, votes double, toxic double"])
+    counts = map_texts(examples, count, columns, _COUNTED_BYTES)
+    return counts.groupBy(*gram).agg(*(F.sum(name).alias(name) for name in ("n", "votes", "toxic")))
 
 
 def _tokens(texts: Texts) -> Tokens:
@@ -265,26 +295,35 @@ def _is_last(owners: np.ndarray) -> np.ndarray:
     return np.roll(arrays.starts_run(owners), -1)
 
 
-def _word_votes(texts: Texts) -> Sequence:
-    forms, owners = _forms(texts)
-    return *forms, _repeats(forms[0], owners), owners
+def _in_part(hashes: np.ndarray, part: int, parts: int) -> np.ndarray:
+    """Where the hashes leave that remainder; numpy divides much faster than it takes one."""
+    return np.flatnonzero(hashes - hashes // parts * parts == part)
 
 
-def _bigram_votes(part: int, parts: int, texts: Texts) -> Sequence:
-    pairs = _word_pairs(_tokens(texts))
-    own = np.flatnonzero(pairs[0] % parts == part)
-    contexts, words, owners = (column[own] for column in pairs)
-    hashes = contexts.view(np.uint64) * ODD_MULTIPLIER + words.view(np.uint64)
-    return contexts, words, _repeats(hashes.view(np.int64), owners), owners
+def _word_votes(tokens: Tokens, labels: np.ndarray) -> Sequence:
+    words = tokens.hashes().view(np.int64)
+    distinct, *votes = _votes(words, arrays.owners_of(tokens.bounds), labels)
+    return words[distinct], *_stems(tokens, distinct), *votes
 
 
-def _repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Number the occurrences of each hash in each text from 0, going no higher than ``VOTES``."""
-    order = np.argsort(hashes + owners)
-    places, is_first = np.arange(len(order)), arrays.starts_run((hashes + owners)[order])
-    repeats = np.empty_like(places)
-    repeats[order] = places - np.maximum.accumulate(places * is_first)
-    return np.minimum(repeats, VOTES)
+def _bigram_votes(part: int, parts: int, tokens: Tokens, labels: np.ndarray) -> Sequence:
+    pairs = _word_pairs(tokens)
+    own = _in_part(pairs[0], part, parts)
+    contexts, words, owners = (column[own] for column in pairs)
+    hashes = contexts.view(np.uint64) * ODD_MULTIPLIER + words.view(np.uint64)
+    distinct, *votes = _votes(hashes, owners, labels)
+    return contexts[distinct], words[distinct], *votes
+
+
+def _votes(hashes: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> Sequence:
+    """For each distinct hash: one of its places, their number, its votes, and the toxic ones."""
+    codes, distinct = pd.factorize(hashes)
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(codes))
+    pairs, repeats = np.unique(codes << 32 | owners, return_counts=True)
+    votes = np.cumsum(0.5 ** np.arange(VOTES))[np.minimum(repeats, VOTES) - 1]
+    sums = (np.bincount(pairs >> 32, each) for each in (votes, votes * labels[pairs & 0xFFFFFFFF]))
+    return places, np.bincount(codes), *sums
 
 
 def _bigrams(index: pd.Index, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,8 +1,10 @@
 """Adding up, for each text, the weights that its keys have in a table too large to broadcast.
 
 A plain join would shuffle a row with the text's id for every key, several times the corpus in all.
-Here the table is cut into shards by key, and a text sends each shard its keys as one value. Large
-jobs take the shards in turns, and free the shuffle files of one turn before the next.
+Here the table is cut into shards by key, and a block of texts sends each shard its keys as one
+value. A text goes by its place in the block, so a key takes ten bytes there and at most ten back,
+however many shards there are. Large jobs take the table in turns, and free the shuffle files of one
+turn before the next.
 """
 
 from __future__ import annotations
@@ -10,82 +12,155 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
-from farelake.llm.frames import ROW_KEY, map_texts
-from farelake.llm.scratch import stored
+from farelake.llm.frames import PORTION_BYTES, ROW_KEY, map_groups, map_texts
+from farelake.llm.scratch import setting, stored
 from farelake.operators.frames import stack
 
 # A task holds at most about this many weights, and streams the texts' keys past them.
 SHARD_ROWS = 3_000_000
 # Every turn reads the texts again, so there are only a few, and none for less than this.
-TURN_BYTES, MOST_TURNS = 128 * 2**20, 6
+TURN_BYTES, MOST_TURNS = 128 * 2**20, 3
+# A block ends once it has this many keys or texts. Twice those texts can be numbered in two bytes.
+BLOCK_KEYS, BLOCK_TEXTS = 2**18, 2**15
 
 _LEAST_TASK_BYTES = 32 * 2**20
-# A key's remainder by this prime decides its turn and shard.
+_OFFERED_BATCHES = 20
+# Packed keys would fill Spark's batches of 64 MB, of which a task holds several copies.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+# A key's remainder by this prime decides its shard.
 _PLACES = 1_000_003
+_SUMS = ", ".join([*(f"{name} long" for name in ROW_KEY), "sum double", "count long"])
 
-KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
+class Terms(NamedTuple):
+    """The 64-bit ``keys`` to look up and the text of each; per text, a known sum and a count."""
 
-def weight_sums(texts: DataFrame, keys_of: KeysOf, key_count: int, weights: DataFrame) -> DataFrame:
-    """Stored parts of the ``sum`` of each of the :func:`keyed_texts`, by :data:`ROW_KEY`.
+    keys: np.ndarray
+    owners: np.ndarray
+    sums: np.ndarray
+    counts: np.ndarray
 
-    ``keys_of`` gives 64-bit keys and the text of each, about ``key_count`` in all. ``weights`` has
-    a ``weight`` per ``key``; a key that it lacks weighs nothing.
+
+class Weights(NamedTuple):
+    """Distinct ``keys`` and their ``values``, which end with a zero for all other keys."""
+
+    keys: pd.Index
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Weights:
+        """Among billions of hashes two may be equal; their values are added."""
+        table = pd.Series(values, keys)
+        table = table if table.index.is_unique else table.groupby(level=0).sum()
+        return cls(table.index, np.append(table.to_numpy(), 0))
+
+
+def weight_sums(
+    texts: DataFrame,
+    terms_of: Callable[[int, int, Texts], Terms],
+    weights: DataFrame,
+    in_every_turn: DataFrame,
+) -> DataFrame:
+    """Stored parts of the ``sum`` and ``count`` of the :func:`keyed_texts`, by :data:`ROW_KEY`.
+
+    Both tables have a ``weight`` per ``key``; a key that they lack weighs nothing. A turn has those
+    of the ``weights`` whose key modulo the number of turns is its own number. Given both numbers,
+    ``terms_of`` tells what to add up in that turn, which leaves one row for each text.
     """
     rows, cores = weights.count(), texts.sparkSession.sparkContext.defaultParallelism
-    size = 8 * key_count + 16 * rows + 1
+    # The keys of a text take about as many bytes as the text does.
+    size = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) + 16 * rows + 1
     turns = min(math.ceil(size / TURN_BYTES), MOST_TURNS)
     busy = min(math.ceil(size / turns / _LEAST_TASK_BYTES), cores)
-    shards = max(math.ceil(rows / turns / SHARD_ROWS), busy)
-    text_id = ", ".join(f"{name} long" for name in ROW_KEY)
-
-    def sums(low: int, high: int) -> DataFrame:
-        own = weights.where(F.pmod("key", F.lit(_PLACES)).between(low, high - 1))
-        given = own.mapInArrow(partial(_offer, shards), "shard int, keys binary, weights binary")
-        ask = partial(_ask, keys_of, low, high, shards)
-        return stored(
-            stack([given, map_texts(texts, ask, f"shard int, keys binary, {text_id}")])
+    shards = max(math.ceil((rows / turns + in_every_turn.count()) / SHARD_ROWS), busy)
+    # Sorted, so that a task that is run again gives each text the same place in the same block.
+    numbered = texts.sortWithinPartitions(*ROW_KEY).select(
+        *ROW_KEY, "text", F.monotonically_increasing_id().alias("number")
+    )
+    blocks = f"block long, texts array<struct<{_SUMS}>>, owners binary"
+
+    def sums(turn: int) -> DataFrame:
+        own = stack([weights.where(F.pmod("key", F.lit(turns)) == turn), in_every_turn])
+        given = _offered(own.coalesce(shards), shards)
+        ask = partial(_ask, partial(terms_of, turn, turns), shards, BLOCK_KEYS, BLOCK_TEXTS)
+        answers = (
+            stack([given, map_texts(numbered, ask, f"shard int, {blocks}, keys binary")])
             .repartitionById(shards, "shard")
             .sortWithinPartitions(F.col("weights").isNull())
-            .mapInArrow(_add_up, f"{text_id}, sum double")
-            .groupBy(*ROW_KEY)
-            .agg(F.sum("sum").alias("sum"))
+            .mapInArrow(_add_up, f"{blocks}, sums binary")
         )
+        return stored(map_groups(answers, ["block"], _block_sums, _SUMS))
 
-    cuts = (_PLACES * turn // turns for turn in range(turns + 1))
-    return stack(sums(low, high) for low, high in pairwise(cuts))
+    with setting(texts.sparkSession, *_BATCH_LIMIT):
+        return stack(map(sums, range(turns)))
 
 
-def _offer(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-        shard, *packed = _packed(keys % _PLACES % shards, keys, weights)
-        yield pa.record_batch([pa.array(shard, pa.int32()), *packed], ["shard", "keys", "weights"])
+def _offered(weights: DataFrame, shards: int) -> DataFrame:
+    """The ``keys`` and ``weights`` of many rows at a time, packed by ``shard``.
+
+    Spark feeds short rows to a column function four times as fast as to ``mapInArrow``. Such a
+    function answers each row, so the first of the rows gets all packs and the others none.
+    """
+
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for some in batched(batches, _OFFERED_BATCHES):
+            keys, values = (pa.chunked_array(column).to_numpy() for column in zip(*some))
+            packs = pa.StructArray.from_arrays(_by_shard(shards, keys, values), fields.names)
+            yield arrays.list_array(packs, np.append(0, np.full(len(keys), len(packs))))
+
+    fields = StructType.fromDDL("shard int, keys binary, weights binary")
+    return weights.select(F.inline(F.arrow_udf(pack, ArrayType(fields))("key", "weight")))
 
 
 def _ask(
-    keys_of: KeysOf, low: int, high: int, shards: int, batches: Iterator[pa.RecordBatch]
+    terms_of: Callable[[Texts], Terms],
+    shards: int,
+    block_keys: int,
+    block_texts: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Sequence]:
+    block, keys, texts = [], 0, 0
     for batch in batches:
-        keys, owners = keys_of(Texts.of(batch["text"]))
-        places = keys % _PLACES
-        now = np.flatnonzero((places >= low) & (places < high))
-        groups, packed = _packed(owners[now] * shards + places[now] % shards, keys[now])
-        yield groups % shards, packed, *(batch[name].take(groups // shards) for name in ROW_KEY)
+        for start in range(0, len(batch), block_texts):
+            rows = batch.slice(start, block_texts)
+            terms = terms_of(Texts.of(rows["text"]))
+            block.append((rows.drop_columns("text"), terms._replace(owners=terms.owners + texts)))
+            keys, texts = keys + len(terms.keys), texts + len(rows)
+            if keys >= block_keys or texts >= block_texts:
+                yield from _questions(shards, block)
+                block, keys, texts = [], 0, 0
+    if block:
+        yield from _questions(shards, block)
+
+
+def _questions(shards: int, block: list[tuple[pa.RecordBatch, Terms]]) -> Iterator[Sequence]:
+    """A row for each shard that the block has keys in, and one without keys for its ``texts``."""
+    parts, terms = zip(*block)
+    rows, (keys, owners, sums, counts) = pa.concat_batches(parts), map(np.concatenate, zip(*terms))
+    number = rows["number"][0].as_py()
+    asked, keys, owners = _by_shard(shards, keys, owners.astype(np.uint16))
+    yield asked, np.full(len(asked), number), [None] * len(asked), owners, keys
+    columns = [*rows.select(ROW_KEY).columns, sums.astype(np.float64), counts]
+    texts = pa.StructArray.from_arrays(columns, [*ROW_KEY, "sum", "count"])
+    listed = arrays.list_array(texts, np.array([0, len(texts)]))
+    yield [number % _PLACES % shards], [number], listed, [b""], [b""]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the shard's weights, which come first, and then sum up each text's keys."""
+    """Gather the shard's weights, which come first, and then answer the blocks."""
     keys, weights, table = bytearray(), bytearray(), None
     for batch in batches:
         given = len(batch) - batch["weights"].null_count
@@ -95,20 +170,44 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if given == len(batch):
             continue
         if table is None:
-            table = pd.Series(np.frombuffer(weights), np.frombuffer(keys, np.int64))
-            # Among billions of hashes, two may be equal.
-            table = table if table.index.is_unique else table.groupby(level=0).sum()
-            weights = np.append(table.to_numpy(), 0)
-        asked = Texts.of(batch["keys"][given:])
-        found = weights[table.index.get_indexer(np.frombuffer(asked.data, np.int64))]
-        sums = pa.array(np.add.reduceat(found, asked.offsets[:-1] // 8))
-        yield batch[given:].select(ROW_KEY).append_column("sum", sums)
-
-
-def _packed(groups: np.ndarray, *columns: np.ndarray) -> Sequence:
-    """The distinct groups, and for each column of 64-bit numbers the bytes of every group."""
-    order = np.argsort(groups)
-    starts = np.flatnonzero(arrays.starts_run(groups[order]))
-    cuts = 8 * np.append(starts, len(order))
-    values = (arrays.binary_array(column[order], cuts).cast(pa.binary()) for column in columns)
-    return groups[order[starts]], *values
+            table = Weights.of(np.frombuffer(keys, np.int64), np.frombuffer(weights))
+        asked = batch[given:]
+        for part in arrays.portions(pc.binary_length(asked["keys"]).to_numpy(), PORTION_BYTES):
+            yield _answers(table, asked[part])
+
+
+def _answers(table: Weights, asked: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with each of their ``owners`` once, and its ``sums`` in the place of its keys."""
+    keys, bounds = _unpacked(asked["keys"], np.int64)
+    owners, _ = _unpacked(asked["owners"], np.uint16)
+    starts = np.flatnonzero(arrays.starts_run(arrays.owners_of(bounds) << 16 | owners))
+    sums = np.add.reduceat(table.values[table.keys.get_indexer(keys)], starts)
+    cuts = np.searchsorted(starts, bounds)
+    columns = [asked["block"], asked["texts"], _packed(owners[starts], cuts), _packed(sums, cuts)]
+    return pa.record_batch(columns, ["block", "texts", "owners", "sums"])
+
+
+def _block_sums(answers: pa.Table) -> Sequence:
+    *row_key, known, counts = arrays.contiguous(answers["texts"]).flatten().flatten()
+    owners, _ = _unpacked(answers["owners"], np.uint16)
+    sums, _ = _unpacked(answers["sums"], np.float64)
+    return *row_key, known.to_numpy() + np.bincount(owners, sums, len(known)), counts
+
+
+def _by_shard(shards: int, keys: np.ndarray, values: np.ndarray) -> Sequence:
+    """The shards that the keys fall into, with the bytes of the keys and values of each."""
+    places = (keys % _PLACES % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(places, kind="stable")
+    starts = np.flatnonzero(arrays.starts_run(places[order]))
+    packed = (_packed(column[order], np.append(starts, len(order))) for column in (keys, values))
+    return places[order[starts]].astype(np.int32), *packed
+
+
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return arrays.binary_array(numbers, numbers.itemsize * bounds).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = Texts.of(column)
+    numbers = np.frombuffer(data, kind)
+    return numbers, offsets // numbers.itemsize

@@ -1,6 +1,7 @@
 """The quality and toxicity models on held-out texts. Junk and insults are made up for the tests."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -133,6 +134,31 @@ def test_scoring_by_joins_shuffles_a_few_rows_per_text(spark, models):
     assert sum(stage.shuffled_rows for stage in stages) < 1_000
 
 
+def test_more_shards_add_no_rows_per_text(spark, models, monkeypatch):
+    dice = random.Random(17)
+    corpus = documents(spark, {n: prose(dice, 100) for n in range(2_000)}).coalesce(2)
+    scores, shuffled = [], []
+    for shard_rows in (10**9, models[2].tables.bigrams.count() // 12):
+        monkeypatch.setattr(weight_sums, "SHARD_ROWS", shard_rows)
+        with stages_run(spark) as stages:
+            scores.append(dict(models[2].score(corpus).select("doc_id", "score").collect()))
+        shuffled.append(sum(stage.shuffled_rows for stage in stages))
+    assert scores[1] == scores[0] and shuffled[1] < shuffled[0] + 2_000
+
+
+def test_blocks_and_frequent_bigrams_change_no_score(spark, models, monkeypatch):
+    dice = random.Random(18)
+    texts = {n: example(dice, n % 5, n % 2, ["", "ish"]) * (n % 20 > 8) for n in range(100)}
+    corpus, whole = documents(spark, texts).coalesce(1), models[2]
+    expected = dict(whole.score(corpus).select("doc_id", "score").collect())
+    monkeypatch.setattr(weight_sums, "BLOCK_KEYS", 300)
+    monkeypatch.setattr(weight_sums, "BLOCK_TEXTS", 4)
+    assert 0 < whole.tables.frequent_bigrams(3_000).count() <= 3_000
+    for tables in (whole.tables, whole.tables._replace(bigrams=whole.tables.bigrams.drop("n"))):
+        cut = replace(whole, tables=tables, frequent=toxicity.Frequent.of(tables, 3_000))
+        assert dict(cut.score(corpus).select("doc_id", "score").collect()) == expected
+
+
 @pytest.mark.parametrize("which", [0, 1])
 def test_a_saved_model_gives_the_same_scores(spark, labelled, models, tmp_path, which):
     model, (corpus, _) = models[which], labelled
