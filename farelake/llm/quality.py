@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise, zip_longest
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import ODD_MULTIPLIER, Texts
-from farelake.llm.frames import map_texts, with_text_columns
+from farelake.llm.frames import map_texts, or_empty, with_text_columns
 from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space
 from farelake.llm.supervision import Calibration, labelled_texts
@@ -30,6 +31,7 @@ CALIBRATION_FOLDS = 3
 # Runs of punctuation are tokens like words, and case is kept: both tell prose from junk.
 _TOKEN_CLASSES = arrays.byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[^\x20\x09-\x0D]")
 _BYTE_SHAPES = arrays.byte_classes(rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]")
+_FITTED = "ratios array<float>, weights array<float>, bias array<double>, margins array<double>"
 
 
 class _Features(NamedTuple):
@@ -42,6 +44,14 @@ class _Features(NamedTuple):
         return [self.ids[start:end] for start, end in pairwise(self.bounds.tolist())]
 
 
+class _Candidate(NamedTuple):
+    """An example that the sample may take."""
+
+    rank: int
+    label: int
+    size: int
+
+
 class _Hyperplane(NamedTuple):
     """A linear function of a text's indicators, scaled by ``ratios`` and then to unit length."""
 
@@ -106,28 +116,18 @@ def train_quality_model(
     them, within ``max_example_bytes``. Probabilities are calibrated by cross-validation on that
     sample, weighted to the labels' sizes among all examples. With one label only, all texts get its
     smoothed share; with no example, one half.
+
+    The counts and the sample, both of bounded size, meet on an executor. The calling program gets
+    only the model and a few numbers for each candidate of the sample.
     """
     examples = labelled_texts(documents, labels, column)
-    counts = _document_frequencies(examples)
-    rows, targets = _sample(examples, max_examples, max_example_bytes)
-
-    # Dealt in turn within each label, so that every fold has its share of the rarer one.
-    folds = np.argsort(np.argsort(targets, kind="stable")) % CALIBRATION_FOLDS
-    unseen_margins = np.zeros(len(rows))
-    for fold in np.unique(folds):
-        held, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        remaining = counts.copy()
-        for row in held:
-            remaining[targets[row], rows[row]] -= 1
-        plane = _fit([rows[row] for row in others], targets[others], remaining, cost)
-        tested = [rows[row] for row in held]
-        bounds = arrays.bounds_of(np.array([len(ids) for ids in tested]))
-        unseen_margins[held] = plane.margins(_Features(np.concatenate(tested), bounds))
+    ranks, targets = _sample(examples, max_examples, max_example_bytes)
+    plane, unseen_margins = _train(examples, ranks, targets, cost)
 
     sizes = np.array(examples.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first())
     stands_for = sizes[targets] / np.bincount(targets)[targets]
     calibration = Calibration.fit(unseen_margins, targets, stands_for)
-    return QualityModel(_fit(rows, targets, counts, cost), calibration, bool(sizes.all()))
+    return QualityModel(plane, calibration, bool(sizes.all()))
 
 
 def _features(texts: Texts) -> _Features:
@@ -155,8 +155,8 @@ def _features(texts: Texts) -> _Features:
     return _Features(keys & FEATURES - 1, bounds)
 
 
-def _document_frequencies(examples: DataFrame) -> np.ndarray:
-    """For each label and feature, the number of examples with both."""
+def _document_frequencies(examples: DataFrame) -> DataFrame:
+    """Per ``feature``, how many examples of each label have it: ``zeros`` and ``ones``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         totals = np.zeros(2 * FEATURES, np.int64)
@@ -168,43 +168,95 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
         yield seen, zeros[seen], ones[seen]
 
     per_task = map_texts(examples, count, "feature int, zeros long, ones long")
-    features, zeros, ones = per_task.groupBy("feature").sum("zeros", "ones").toArrow().columns
-    counts = np.zeros((2, FEATURES), np.int64)
-    counts[:, features.to_numpy()] = zeros.to_numpy(), ones.to_numpy()
-    return counts
+    return per_task.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("zeros", "ones")))
 
 
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list, np.ndarray]:
-    """The features and labels of examples taken from each label in turn, in hash order.
+def _ranked(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("rank", F.xxhash64("text", "label"))
+
+
+def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[int], np.ndarray]:
+    """The ranks and labels of examples taken from each label in turn, in hash order.
 
     A text that does not fit the bounds is passed over. A label that would be left out still gives
     its shortest text, which has at most :data:`FEATURES` features however long it is.
     """
-    ranked = examples.withColumn("rank", F.xxhash64("text", "label"))
-    sized = ranked.select("label", "rank", F.length("text").alias("size"))
+    sized = _ranked(examples).select("rank", "label", F.length("text").alias("size"))
     # Texts that can never fit come last, so that they use up no places.
     in_order = sized.orderBy(F.col("size") > max_bytes, "rank")
-    queues = [in_order.where(F.col("label") == label).take(max_rows) for label in (0, 1)]
-    taken, room = set(), max_bytes
+    # Unlike ``take``, this merges the first rows of all partitions on an executor.
+    firsts = (in_order.where(F.col("label") == label).limit(max_rows).toArrow() for label in (0, 1))
+    queues = [list(map(_Candidate, *table.to_pydict().values())) for table in firsts]
+    taken, room = {}, max_bytes
     for row in filter(None, chain.from_iterable(zip_longest(*queues))):
         if len(taken) < max_rows and row.size <= room:
-            taken.add(row.rank)
+            taken[row.rank] = row.label
             room -= row.size
-    for queue in queues:
-        if queue and taken.isdisjoint(row.rank for row in queue):
-            taken.add(min(queue, key=lambda row: row.size).rank)
-    if not taken:
-        return [], np.empty(0, np.int64)
+    for label, queue in enumerate(queues):
+        if queue and label not in taken.values():
+            taken[min(queue, key=lambda row: row.size).rank] = label
+    ranks = sorted(taken)
+    return ranks, np.array([taken[rank] for rank in ranks], np.int64)
+
+
+def _train(
+    examples: DataFrame, ranks: list[int], labels: np.ndarray, cost: float
+) -> tuple[_Hyperplane, np.ndarray]:
+    """The plane fitted to the examples of these ranks, and their cross-validated margins."""
+    if not ranks:
+        return _Hyperplane(*np.zeros((2, FEATURES), np.float32), 0.0), np.empty(0)
 
     def listed(texts: Texts) -> Sequence:
         return (arrays.list_array(*_features(texts)),)
 
-    ranks = examples.sparkSession.createDataFrame(pa.table({"rank": sorted(taken)}))
-    chosen = ranked.join(F.broadcast(ranks), "rank", "left_semi")
-    table = with_text_columns(chosen, listed, "features array<int>").drop("text").toArrow()
-    rows = _Features(*arrays.flat_lists(table["features"])).each()
-    order = np.argsort(table["rank"].to_numpy())
-    return [rows[row] for row in order], table["label"].to_numpy()[order]
+    wanted = examples.sparkSession.createDataFrame(pa.table({"rank": ranks}))
+    chosen = _ranked(examples).join(F.broadcast(wanted), "rank", "left_semi")
+    sample = with_text_columns(chosen, listed, "features array<int>").select("rank", "features")
+    inputs = sample.unionByName(_document_frequencies(examples), allowMissingColumns=True)
+    # Spark turns long runs of null lists into Arrow far more slowly than empty ones.
+    inputs = inputs.withColumn("features", or_empty("features"))
+    fitted = inputs.repartition(1).mapInArrow(partial(_fit_sample, ranks, labels, cost), _FITTED)
+    ratios, weights, (bias,), margins = (
+        arrays.flat_lists(values)[0] for values in fitted.toArrow().columns
+    )
+    return _Hyperplane(ratios, weights, float(bias)), margins
+
+
+def _fit_sample(
+    ranks: list[int], labels: np.ndarray, cost: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row of :data:`_FITTED`, from rows of document frequencies and of sampled features."""
+    counts, by_rank = np.zeros((2, FEATURES), np.int64), {}
+    for batch in batches:
+        seen, zeros, ones = batch.select(["feature", "zeros", "ones"]).drop_null().columns
+        counts[:, seen.to_numpy()] = zeros.to_numpy(), ones.to_numpy()
+        found, features = batch.select(["rank", "features"]).drop_null().columns
+        by_rank.update(zip(found.to_pylist(), _Features(*arrays.flat_lists(features)).each()))
+    rows = [by_rank[rank] for rank in ranks]
+    margins = _unseen_margins(rows, labels, counts, cost)
+    ratios, weights, bias = _fit(rows, labels, counts, cost)
+    fitted = {"ratios": ratios, "weights": weights, "bias": [bias], "margins": margins}
+    yield pa.RecordBatch.from_pylist([fitted])
+
+
+def _unseen_margins(
+    rows: list[np.ndarray], labels: np.ndarray, counts: np.ndarray, cost: float
+) -> np.ndarray:
+    """Each row's margin under a plane that was counted and fitted without its fold."""
+    # Dealt in turn within each label, so that every fold has its share of the rarer one.
+    folds = np.argsort(np.argsort(labels, kind="stable")) % CALIBRATION_FOLDS
+    margins = np.zeros(len(rows))
+    for fold in np.unique(folds):
+        held, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+        remaining = counts.copy()
+        for row in held:
+            remaining[labels[row], rows[row]] -= 1
+        plane = _fit([rows[row] for row in others], labels[others], remaining, cost)
+        for part in arrays.portions(np.array([len(rows[row]) for row in held]), FEATURES):
+            tested = [rows[row] for row in held[part]]
+            bounds = arrays.bounds_of(np.array([len(ids) for ids in tested]))
+            margins[held[part]] = plane.margins(_Features(np.concatenate(tested), bounds))
+    return margins
 
 
 def _fit(

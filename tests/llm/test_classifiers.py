@@ -1,6 +1,7 @@
 """The quality and toxicity models on held-out texts. Junk and insults are made up for the tests."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -189,6 +190,22 @@ def test_the_sample_passes_over_long_texts_but_leaves_out_no_label(spark):
     assert sorted(labels) == [0, 1, 1, 1, 1, 1]
 
 
+def test_quality_training_brings_only_the_model_to_the_calling_program(spark):
+    dice = random.Random(20)
+    corpus = documents(spark, {n: prose(dice, 2_000) for n in range(200)})
+    labels = spark.createDataFrame([(n, n % 2, 0) for n in range(200)], LABELS)
+    with stages_run(spark) as stages:
+        tracemalloc.start()
+        try:
+            plane = train_quality_model(corpus, labels).plane
+            _, peak_bytes = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    model_bytes = plane.ratios.nbytes + plane.weights.nbytes
+    assert peak_bytes < 3 * model_bytes
+    assert sum(stage.result_bytes for stage in stages) < model_bytes + 2**20
+
+
 def test_coordinate_descent_separates_with_a_margin_of_one():
     rows, labels = [np.array([1, 3]), np.array([1, 4]), np.array([2, 3])], np.array([1, 1, 0])
     counts = np.zeros((2, quality.FEATURES), int)

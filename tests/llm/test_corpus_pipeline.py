@@ -45,6 +45,12 @@ def test_only_the_clean_documents_are_packed_and_left_behind(spark, folder, tmp_
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_the_tables_may_lie_in_a_store_that_only_spark_reads(spark, folder, set_conf):
+    set_conf("fs.viewfs.mounttable.corpus.link./tables", f"file://{folder}")
+    packed = corpus_pipeline.run(spark, "viewfs://corpus/tables")
+    assert {row.doc_id for row in packed.collect()} == {*CLEAN, 200}
+
+
 @pytest.mark.parametrize(
     ("stage", "dropped", "changed"),
     [
