@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -102,6 +102,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def lots_of(hashes: np.ndarray, lots: int) -> np.ndarray:
+    """The low 32 bits modulo ``lots``; numpy divides them faster than it takes a remainder."""
+    low = hashes.astype(np.uint32)
+    return low - low // lots * lots
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -145,6 +151,27 @@ def binary_array(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
+def packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the numbers between consecutive bounds."""
+    return binary_array(numbers, numbers.itemsize * bounds).cast(pa.binary())
+
+
+def packed_by(places: np.ndarray, *columns: np.ndarray) -> Sequence:
+    """The distinct places, which are small numbers, and each column :func:`packed` per place."""
+    places = places.astype(np.min_scalar_type(places.max(initial=0)))
+    order = np.argsort(places, kind="stable")
+    starts = np.flatnonzero(starts_run(places[order]))
+    packs = (packed(column[order], np.append(starts, len(order))) for column in columns)
+    return places[order[starts]].astype(np.int32), *packs
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type | str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds of a :func:`packed` column."""
+    data, offsets = Texts.of(column)
+    numbers = np.frombuffer(data, kind)
+    return numbers, offsets // numbers.itemsize
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The values between consecutive bounds, as lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -7,8 +7,9 @@ evidence is shrunk towards what is expected of it, so the models differ as far a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
+from functools import partial
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import salted_join
+from farelake.llm.arrays import starts_run
+from farelake.llm.bigram_shards import BigramShards
 from farelake.llm.scratch import stored, stored_with_release
 from farelake.operators.frames import literal_rows, stack
 
@@ -35,8 +37,15 @@ MODELS = ("ordinary", "toxic")
 
 _RATIOS = ("backoff", "lower_order")
 _COUNTS = ("discounted", "total", *_RATIOS)
-# The tables that are read again and again get a file for about this many bigrams.
-_FILE_BIGRAMS = 2_000_000
+# Sums over the bigrams that a context has in one shard; they stand in the row of the first.
+_OF_CONTEXT = ("followers", "kept", "kept_toxic")
+_RATED = (
+    "context long, symbol long, n long, share double, excess double, "
+    "followers long, kept double, kept_toxic double"
+)
+
+# The same formulas rate the forms in Spark's columns and the bigrams in the arrays of a task.
+Numbers = Column | np.ndarray
 
 
 class BigramArrays(NamedTuple):
@@ -87,104 +96,81 @@ class BigramTables(NamedTuple):
 
     @classmethod
     def estimate(
-        cls, vocabulary: DataFrame, parts: Sequence[DataFrame], overall: float, max_rows: int
+        cls,
+        vocabulary: DataFrame,
+        tally: Callable[[BigramShards], Sequence[DataFrame]],
+        overall: float,
+        max_rows: int,
     ) -> BigramTables:
         """Estimate from the ``share`` of each ``symbol``, all bigrams, and the share of all votes.
 
-        A symbol names its next shorter ``stem``. A bigram comes with its count ``n``, its ``votes``
-        and how many of those are ``toxic``, in the part that its context modulo their number gives.
-        Each of several parts is rated in two slices, so that few shuffle files exist at a time.
+        The ``vocabulary`` is stored. A symbol names its next shorter ``stem``, and a word has its
+        count ``n``. ``tally`` gives bigrams with their count ``n``, their ``votes`` and how many of
+        those are ``toxic``, in the part that their shard modulo the number of parts gives. For each
+        of several parts two slices are rated, so that few shuffle files exist at a time.
         Models of up to ``max_rows`` rows fit in memory.
         """
+        neutral = [(OTHER, overall, OTHER), (START, overall, OTHER)]
+        columns = "symbol long, share double, stem long"
+        vocabulary = stack([literal_rows(vocabulary.sparkSession, neutral, columns), vocabulary])
+        forms, words, size = vocabulary.agg(F.count("*"), F.count("n"), F.sum("n")).first()
+        shards = BigramShards.of(vocabulary, size or 0, START)
+        parts = tally(shards)
+        slices = 2 * len(parts) if len(parts) > 1 else 1
+        counted = []
+        for number, part in enumerate(parts):
+            part = shards.counted(part, number, len(parts))
+            part = part.withColumn("slice", F.col("shard") % slices)
+            counted.append(stored_with_release(part, read_by=["slice"]))
+        counts = stack(part for part, _ in counted)
+        degrees = counts.select(F.inline("degrees"))
+        shards = shards.with_degrees(degrees)
+        seen = degrees.agg(F.sum("continued")).first()[0] or 0
+        unused = _COUNTS if forms + seen > max_rows else ()
+        # All continuation counts together; a symbol that continues nothing has the discount.
+        shared = seen + DISCOUNT * (forms - words)
 
         def dealt(count: Column, model: str) -> Column:
-            share = F.col("share")
-            lift = share / overall if model == "toxic" else (1 - share) / (1 - overall)
-            return count * ((1 - SHARED_WEIGHT) * lift + SHARED_WEIGHT)
+            return _dealt(count, F.col("share"), overall, model)
 
-        tallies = [stored_with_release(part.sortWithinPartitions("context")) for part in parts]
-        counts = stack(tally for tally, _ in tallies)
-        neutral = [(OTHER, overall, OTHER), (START, overall, OTHER)]
-        roles = (
-            literal_rows(counts.sparkSession, neutral, "symbol long, share double, stem long"),
-            vocabulary,
-            counts.select(F.col("context").alias("symbol"), F.lit(1).alias("followers")),
-            counts.select("symbol", F.lit(1).alias("continued")),
-        )
-        degrees = (F.count(name).alias(name) for name in ("followers", "continued"))
-        by_symbol = stack(roles).groupBy("symbol")
+        rate = partial(_rated, overall, shared)
+        discounted = _per_model("discounted", partial(dealt, F.col("n") - DISCOUNT))
+
+        def rated(number: int) -> DataFrame:
+            own = shards.rated(counts.where(F.col("slice") == number), number, slices, rate, _RATED)
+            return own.select(*BIGRAM, "n", discounted, "excess", *_OF_CONTEXT).drop(*unused)
+
+        bigrams = stack(stored(rated(number), keep=True) for number in range(slices))
+        sums = bigrams.where("followers > 0").selectExpr("context AS symbol", *_OF_CONTEXT)
+        by_symbol = stack([vocabulary, degrees.drop("followers"), sums]).groupBy("symbol")
         given = (F.max(name).alias(name) for name in ("share", "stem"))
-        size = counts.count()
-        files = size // _FILE_BIGRAMS + 1
-        symbols = by_symbol.agg(*given, *degrees).coalesce(files)
-        symbols, release_symbols = stored_with_release(symbols)
-        unused = _COUNTS if symbols.count() + size > max_rows else ()
-        continued = F.greatest("continued", F.lit(DISCOUNT))
-        dealt_sums = _per_model("sum", lambda model: F.sum(dealt(continued, model)))
-        whole = symbols.agg(dealt_sums, F.sum(continued).alias("shared")).first()
-        lower = _per_model("lower_order", lambda model: dealt(continued, model) / whole.sum[model])
+        added = (F.zeroifnull(F.sum(name)).alias(name) for name in ("continued", *_OF_CONTEXT))
+        symbols, release_symbols = stored_with_release(by_symbol.agg(*given, *added))
+        for _, release_part in counted:
+            release_part()
 
-        # Whatever follows an insult is in a toxic text; only what goes beyond that is the bigram's.
-        of_context = _odds(F.col("context_share")) / _odds(F.lit(overall))
+        continued = F.greatest("continued", F.lit(DISCOUNT))
+        whole = symbols.agg(*(F.sum(dealt(continued, each)).alias(each) for each in MODELS)).first()
+        lower = _per_model("lower_order", lambda model: dealt(continued, model) / whole[model])
 
         def freed(model: str) -> Column:
             # Dealt like the lower order, so that a bigram says nothing by merely having been seen.
-            return DISCOUNT * F.greatest("followers", F.lit(1)) * whole.sum[model] / whole.shared
-
-        def gain(model: str) -> Column:
-            backed_off = freed(model) * F.col(f"lower_order.{model}")
-            return F.log1p(F.col(f"discounted.{model}") / backed_off)
-
-        slices = 2 * len(parts) if len(parts) > 1 else 1
-        contexts = symbols.selectExpr("symbol AS context", "share AS context_share", "followers")
-        words = symbols.where("continued > 0").select("symbol", "share", "continued")
-        words = words.withColumn("uses", F.col("continued") / slices)
-        expected = _scaled(F.col("share"), of_context).alias("expected")
-        shrunk = shrunk_share(BIGRAM_ODDS, F.col("expected"))
-        discounted = _per_model("discounted", lambda model: dealt(F.col("n") - DISCOUNT, model))
-        excess = _on_grid(gain("toxic") - gain("ordinary")).alias("excess")
-
-        def rated(tally: DataFrame, number: int) -> DataFrame:
-            is_own = F.pmod("context", F.lit(slices)) == number
-            own = contexts.where(is_own & (F.col("followers") > 0))
-            joined = salted_join(tally.where(is_own), own, ["context"], "followers")
-            return (
-                salted_join(joined, words, ["symbol"], "uses")
-                .select("*", lower, expected)
-                .withColumn("share", shrunk)
-                .withColumn("share", _scaled(F.col("share"), 1 / of_context))
-                .select("*", discounted)
-                .select(*BIGRAM, "n", "share", excess)
-            )
-
-        kept = _per_model("kept", lambda model: F.sum(f"discounted.{model}"))
-        bigrams, sums = [], []
-        for first, (tally, release_tally) in enumerate(tallies):
-            for number in range(first, slices, len(parts)):
-                some, release = stored_with_release(rated(tally, number))
-                some = some.select(*BIGRAM, "n", discounted, "excess")
-                lasting = some.drop(*unused).coalesce(math.ceil(files / slices))
-                bigrams.append(stored(lasting, keep=True))
-                sums.append(stored(some.groupBy(F.col("context").alias("symbol")).agg(kept)))
-                release()
-            release_tally()
+            return DISCOUNT * F.greatest("followers", F.lit(1)) * whole[model] / shared
 
         def total(model: str) -> Column:
-            return freed(model) + F.coalesce(f"kept.{model}", F.lit(0))
+            kept = _dealt(F.col("kept"), F.try_divide("kept_toxic", "kept"), overall, model)
+            return freed(model) + F.zeroifnull(kept)
 
         backoff = _per_model("backoff", lambda model: freed(model) / total(model))
         ratios = {
             f"{name}_ratio": _on_grid(F.log(F.col(f"{name}.toxic") / F.col(f"{name}.ordinary")))
             for name in _RATIOS
         }
-        symbols = symbols.join(stack(sums), "symbol", "left")
         symbols = symbols.select("*", _per_model("total", total), backoff, lower)
-        symbols = symbols.withColumns(ratios).drop("share", "followers", "kept", *unused)
-        symbols, release = stored_with_release(symbols)
-        release_symbols()
+        symbols = symbols.withColumns(ratios).drop("share", *_OF_CONTEXT, *unused)
         symbols = stored(_with_steps(symbols), keep=True)
-        release()
-        return cls(symbols, stack(bigrams))
+        release_symbols()
+        return cls(symbols, bigrams.drop(*_OF_CONTEXT))
 
     def collected(self, max_rows: int) -> BigramArrays | None:
         """The models in memory, or None if they have over ``max_rows`` rows, or only log-ratios."""
@@ -219,21 +205,23 @@ class BigramTables(NamedTuple):
         return self.bigrams.where(_is_frequent(self.bigrams, "n", max_rows))
 
 
-def shrunk_share(odds: float, expected: Column, *other_guesses: Column) -> Column:
+def shrunk_share(
+    odds: float, toxic: Numbers, votes: Numbers, expected: Numbers, *other_guesses: Numbers
+) -> Numbers:
     """The mean of the guesses and of a row's own share of ``toxic`` ``votes``.
 
     Each is weighted by how well it explains the votes, and the row's own also by its ``odds``.
     """
-    worth = 1 / (1 + F.col("votes") / INDEPENDENT_VOTES)
-    toxic, votes = F.col("toxic") * worth, F.col("votes") * worth
+    maths, worth = _maths(votes), 1 / (1 + votes / INDEPENDENT_VOTES)
+    toxic, votes = toxic * worth, votes * worth
 
-    def likelihood(share: Column) -> Column:
+    def likelihood(share: Numbers) -> Numbers:
         # Spark takes longer over a power than over a logarithm and an exponential.
-        return F.exp(toxic * F.log(share) + (votes - toxic) * F.log(1 - share))
+        return maths.exp(toxic * maths.log(share) + (votes - toxic) * maths.log(1 - share))
 
     own = (toxic + expected) / (votes + 1)
     weighted = [(guess, likelihood(guess)) for guess in (expected, *other_guesses)]
-    weighted.append((own, odds * likelihood(own) / F.sqrt(votes + 1)))
+    weighted.append((own, odds * likelihood(own) / maths.sqrt(votes + 1)))
     total = sum(weight for _, weight in weighted)
     return _uncertain(sum(share * weight for share, weight in weighted) / total)
 
@@ -243,6 +231,33 @@ def symbol_index(symbols: np.ndarray) -> pd.Index:
     return pd.Index(np.append([OTHER, START], symbols)).unique()
 
 
+def _rated(overall: float, shared: float, bigrams: pd.DataFrame) -> Sequence:
+    """The :data:`_RATED` columns of one shard's bigrams."""
+    names = "context", "symbol", "n", "toxic", "votes", "share", "context_share"
+    contexts, symbols, n, toxic, votes, of_symbol, of_context = (bigrams[x].values for x in names)
+    # Whatever follows an insult is in a toxic text; only what goes beyond that is the bigram's.
+    lift = _odds(of_context) / _odds(overall)
+    share = _scaled(shrunk_share(BIGRAM_ODDS, toxic, votes, _scaled(of_symbol, lift)), 1 / lift)
+    kept = n - DISCOUNT
+    backed_off = (DISCOUNT * bigrams.followers * bigrams.continued / shared).to_numpy()
+
+    def gain(model: str) -> np.ndarray:
+        own = _dealt(kept, share, overall, model)
+        return np.log1p(own / _dealt(backed_off, of_symbol, overall, model))
+
+    is_first = starts_run(contexts)
+    runs = np.cumsum(is_first) - 1
+    sums = (np.bincount(runs, each)[runs] for each in (None, kept, kept * share))
+    excess = _on_grid(gain("toxic") - gain("ordinary"))
+    return contexts, symbols, n, share, excess, *(pa.array(each, mask=~is_first) for each in sums)
+
+
+def _dealt(count: Numbers, share: Numbers, overall: float, model: str) -> Numbers:
+    """What one of the :data:`MODELS` gets of a count with that share."""
+    lift = share / overall if model == "toxic" else (1 - share) / (1 - overall)
+    return count * ((1 - SHARED_WEIGHT) * lift + SHARED_WEIGHT)
+
+
 def _is_frequent(rows: DataFrame, count: str, max_rows: int) -> Column:
     """Whether a row is among at most ``max_rows`` with the highest positive ``count``."""
     sizes = rows.where(F.col(count) > 0).groupBy(count).count().collect()
@@ -259,22 +274,28 @@ def _with_steps(symbols: DataFrame) -> DataFrame:
     return symbols.join(of_stems, "stem").withColumns(steps).drop("stem")
 
 
-def _on_grid(log_ratio: Column) -> Column:
+def _maths(numbers: Numbers) -> ModuleType:
+    return F if isinstance(numbers, Column) else np
+
+
+def _on_grid(log_ratio: Numbers) -> Numbers:
     """The ratio on a binary grid, which adds up alike in any order for equal texts."""
-    return F.rint(log_ratio * 2**32) / 2**32
+    return _maths(log_ratio).rint(log_ratio * 2**32) / 2**32
 
 
-def _odds(share: Column) -> Column:
+def _odds(share: Numbers | float) -> Numbers | float:
     return share / (1 - share)
 
 
-def _scaled(share: Column, factor: Column) -> Column:
+def _scaled(share: Numbers, factor: Numbers) -> Numbers:
     """The share whose odds are ``factor`` times as high."""
     return _uncertain(1 - 1 / (1 + factor * _odds(share)))
 
 
-def _uncertain(share: Column) -> Column:
+def _uncertain(share: Numbers) -> Numbers:
     """Just short of 0 and 1, so that odds stay finite and likelihoods above 0."""
+    if isinstance(share, np.ndarray):
+        return share.clip(1e-6, 1 - 1e-6)
     return F.least(F.greatest(share, F.lit(1e-6)), F.lit(1 - 1e-6))
 
 

@@ -51,7 +51,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learnt without the labels of a held-out quarter."""
     documents = _documents(spark, data_dir)
-    model = train_toxicity_model(documents, _training_labels(spark, data_dir))
+    model = train_toxicity_model(documents, _training_labels(spark, data_dir), rate_corpus=True)
     return _score_report(model.score(documents), MIN_TOXICITY)
 
 

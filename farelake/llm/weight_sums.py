@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Texts
-from farelake.llm.frames import PORTION_BYTES, ROW_KEY, map_groups, map_texts
+from farelake.llm.frames import PORTION_BYTES, ROW_KEY, lot_of, map_groups, map_texts
 from farelake.llm.scratch import setting, stored
 from farelake.operators.frames import stack
 
@@ -40,7 +40,7 @@ _LEAST_TASK_BYTES = 32 * 2**20
 _OFFERED_BATCHES = 20
 # Packed keys would fill Spark's batches of 64 MB, of which a task holds several copies.
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-# A key's remainder by this prime decides its shard.
+# A block's remainder by this prime decides which shard passes on its texts.
 _PLACES = 1_000_003
 _SUMS = ", ".join([*(f"{name} long" for name in ROW_KEY), "sum double", "count long"])
 
@@ -71,16 +71,17 @@ class Weights(NamedTuple):
 def weight_sums(
     texts: DataFrame,
     terms_of: Callable[[int, int, Texts], Terms],
-    weights: DataFrame,
+    weights: Sequence[DataFrame],
     in_every_turn: DataFrame,
 ) -> DataFrame:
     """Stored parts of the ``sum`` and ``count`` of the :func:`keyed_texts`, by :data:`ROW_KEY`.
 
-    Both tables have a ``weight`` per ``key``; a key that they lack weighs nothing. A turn has those
-    of the ``weights`` whose key modulo the number of turns is its own number. Given both numbers,
-    ``terms_of`` tells what to add up in that turn, which leaves one row for each text.
+    All tables have a ``weight`` per ``key``; a key that they lack weighs nothing. A turn has those
+    of the ``weights`` whose column ``lot`` gives its number, by :func:`lot_of`. Given that number
+    and how many there are, ``terms_of`` tells what to add up, which leaves one row for each text.
     """
-    rows, cores = weights.count(), texts.sparkSession.sparkContext.defaultParallelism
+    rows = sum(table.count() for table in weights)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     # The keys of a text take about as many bytes as the text does.
     size = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) + 16 * rows + 1
     turns = min(math.ceil(size / TURN_BYTES), MOST_TURNS)
@@ -93,7 +94,7 @@ def weight_sums(
     blocks = f"block long, texts array<struct<{_SUMS}>>, owners binary"
 
     def sums(turn: int) -> DataFrame:
-        own = stack([weights.where(F.pmod("key", F.lit(turns)) == turn), in_every_turn])
+        own = stack([stack(weights).where(lot_of("lot", turns) == turn), in_every_turn])
         given = _offered(own.coalesce(shards), shards)
         ask = partial(_ask, partial(terms_of, turn, turns), shards, BLOCK_KEYS, BLOCK_TEXTS)
         answers = (
@@ -178,36 +179,24 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _answers(table: Weights, asked: pa.RecordBatch) -> pa.RecordBatch:
     """The rows with each of their ``owners`` once, and its ``sums`` in the place of its keys."""
-    keys, bounds = _unpacked(asked["keys"], np.int64)
-    owners, _ = _unpacked(asked["owners"], np.uint16)
+    keys, bounds = arrays.unpacked(asked["keys"], np.int64)
+    owners, _ = arrays.unpacked(asked["owners"], np.uint16)
     starts = np.flatnonzero(arrays.starts_run(arrays.owners_of(bounds) << 16 | owners))
     sums = np.add.reduceat(table.values[table.keys.get_indexer(keys)], starts)
     cuts = np.searchsorted(starts, bounds)
-    columns = [asked["block"], asked["texts"], _packed(owners[starts], cuts), _packed(sums, cuts)]
+    packs = (arrays.packed(column, cuts) for column in (owners[starts], sums))
+    columns = [asked["block"], asked["texts"], *packs]
     return pa.record_batch(columns, ["block", "texts", "owners", "sums"])
 
 
 def _block_sums(answers: pa.Table) -> Sequence:
     *row_key, known, counts = arrays.contiguous(answers["texts"]).flatten().flatten()
-    owners, _ = _unpacked(answers["owners"], np.uint16)
-    sums, _ = _unpacked(answers["sums"], np.float64)
+    owners, _ = arrays.unpacked(answers["owners"], np.uint16)
+    sums, _ = arrays.unpacked(answers["sums"], np.float64)
     return *row_key, known.to_numpy() + np.bincount(owners, sums, len(known)), counts
 
 
 def _by_shard(shards: int, keys: np.ndarray, values: np.ndarray) -> Sequence:
     """The shards that the keys fall into, with the bytes of the keys and values of each."""
-    places = (keys % _PLACES % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(places, kind="stable")
-    starts = np.flatnonzero(arrays.starts_run(places[order]))
-    packed = (_packed(column[order], np.append(starts, len(order))) for column in (keys, values))
-    return places[order[starts]].astype(np.int32), *packed
-
-
-def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return arrays.binary_array(numbers, numbers.itemsize * bounds).cast(pa.binary())
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = Texts.of(column)
-    numbers = np.frombuffer(data, kind)
-    return numbers, offsets // numbers.itemsize
+    places = arrays.lots_of(arrays.mix(keys.view(np.uint64)), shards)
+    return arrays.packed_by(places, keys, values)

@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from farelake.llm import quality, toxicity, weight_sums
+from farelake.llm import bigram_shards, quality, toxicity, weight_sums
 from farelake.llm.quality import train_quality_model
 from farelake.llm.supervision import Calibration, sigmoid
 from farelake.llm.toxicity import train_toxicity_model
@@ -160,6 +160,47 @@ def test_blocks_and_frequent_bigrams_change_no_score(spark, models, monkeypatch)
         assert dict(cut.score(corpus).select("doc_id", "score").collect()) == expected
 
 
+def test_training_shuffles_far_fewer_rows_than_it_learns_bigrams(spark):
+    dice = random.Random(21)
+    corpus = documents(spark, {n: prose(dice, 4_000) for n in range(100)})
+    labels = spark.createDataFrame([(n, 1, n % 2) for n in range(100)], LABELS)
+    with stages_run(spark) as stages:
+        model = train_toxicity_model(corpus, labels)
+    texts = [["", *row.text.split()] for row in corpus.collect()]
+    bigrams = {pair for words in texts for pair in zip(words, words[1:])}
+    assert model.tables.bigrams.count() == len(bigrams)
+    assert sum(stage.shuffled_rows for stage in stages) < len(bigrams) / 2
+
+
+@pytest.mark.parametrize("common_above", [0, 20, 10**9], ids=["all", "some", "none"])
+def test_shards_and_spread_words_change_no_score(
+    spark, labelled, models, monkeypatch, common_above
+):
+    monkeypatch.setattr(toxicity, "SLICE_WORDS", 20_000)
+    monkeypatch.setattr(bigram_shards, "SHARD_WORDS", 3_000)
+    monkeypatch.setattr(bigram_shards, "HOT_KEYS", 10**9)
+    monkeypatch.setattr(bigram_shards, "ROWS_PER_SALT", common_above)
+    both = models[1], train_toxicity_model(*labelled)
+    whole, cut = (each.score(labelled[0]).orderBy("doc_id").toPandas() for each in both)
+    np.testing.assert_allclose(cut.score, whole.score, atol=1e-9)
+
+
+def test_a_corpus_rated_in_training_is_not_rated_again_and_scores_alike(spark, labelled, models):
+    known, labels = labelled
+    unlabelled = [(None, "ka grobx"), (400, "ka lo"), (400, "ka lo"), (400, "zanfy"), (401, "?")]
+    corpus = with_clashes(known.union(known).union(documents(spark, unlabelled)), "score")
+    model = train_toxicity_model(corpus, labels, broadcast_rows=0, rate_corpus=True)
+
+    def scores(scored):
+        return [row.score for row in collect_unharmed(scored.orderBy("doc_id", "text"))]
+
+    assert model.calibration == pytest.approx(models[2].calibration)
+    without_tables = replace(model, tables=None)
+    assert scores(without_tables.score(corpus)) == pytest.approx(scores(models[2].score(corpus)))
+    others = with_clashes(documents(spark, {1: "pudgl mi", 2: "ren tu"}))
+    assert scores(model.score(others)) == pytest.approx(scores(models[2].score(others)))
+
+
 @pytest.mark.parametrize("which", [0, 1])
 def test_a_saved_model_gives_the_same_scores(spark, labelled, models, tmp_path, which):
     model, (corpus, _) = models[which], labelled
