@@ -8,6 +8,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
@@ -27,13 +28,13 @@ class Tokens(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each token."""
-        words, lengths = eight_bytes_at(self.data), self.ends - self.starts
-        first = words[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        blocks, lengths = _blocks(self.data), self.ends - self.starts
+        first = _numbers_at(blocks, self.starts, lengths)
         hashes = mix(first + lengths.astype(np.uint64) * ODD_MULTIPLIER)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_TOKEN_BYTES, 8):
             left = lengths[longer] - done
-            block = words[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            block = _numbers_at(blocks, self.starts[longer] + done, left)
             hashes[longer] = mix(hashes[longer] ^ block)
             longer = longer[left > 8]
         for token in longer:
@@ -41,6 +42,11 @@ class Tokens(NamedTuple):
             hashes[token] = xxhash.xxh3_64_intdigest(whole)
         return hashes
 
+    def heads(self, chosen: np.ndarray | slice, size: int) -> np.ndarray:
+        """The first ``size`` bytes, up to eight, of each chosen token as one number."""
+        starts = self.starts[chosen]
+        return _numbers_at(_blocks(self.data), starts, np.minimum(self.ends[chosen] - starts, size))
+
     def values(self) -> pa.Array:
         """The bytes of each token."""
         cuts = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
@@ -82,6 +88,37 @@ class Texts(NamedTuple):
         return Tokens(self.data, starts, cuts[runs + 1], np.searchsorted(starts, self.offsets))
 
 
+class HashIndex:
+    """Finds 64-bit ``keys`` as a pandas index does, but faster where they outgrow the caches.
+
+    Most keys have a slot to themselves, and numpy reads many slots at once. Only those that have
+    lost their slot to a later one go into a pandas index.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self._bits = keys, len(keys).bit_length() + 1
+        slots, places = self._slots(keys), np.arange(len(keys), dtype=np.int32)
+        self._places = np.full(2**self._bits, -1, np.int32)
+        self._places[slots] = places
+        lost = np.flatnonzero(self._places[slots] != places)
+        self._others, self._other_places = pd.Index(keys[lost]), np.append(lost, -1)
+        self.is_unique = self._others.is_unique and (self.places(keys[lost]) == lost).all()
+
+    def __reduce__(self) -> tuple:
+        return HashIndex, (self.keys,)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each among the keys, which must be unique; -1 if it is none of them."""
+        places = self._places.take(self._slots(wanted)).astype(np.int64)
+        if len(self.keys):
+            unsure = np.flatnonzero((self.keys.take(places) != wanted) & (places >= 0))
+            places[unsure] = self._other_places[self._others.get_indexer(wanted[unsure])]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * ODD_MULTIPLIER >> 64 - self._bits).view(np.int64)
+
+
 def byte_classes(*patterns: bytes) -> bytes:
     """A table from each byte to the first pattern that it matches, counted from 1; else 0."""
     return bytes(
@@ -177,6 +214,15 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def stacked(top: Sequence, bottom: Sequence) -> list[pa.Array]:
+    """The columns of two kinds of rows; each is null in the rows of the other kind."""
+    top, bottom = ([pa.array(column) for column in kind] for kind in (top, bottom))
+    return [
+        *(pa.concat_arrays([each, pa.nulls(len(bottom[0]), each.type)]) for each in top),
+        *(pa.concat_arrays([pa.nulls(len(top[0]), each.type), each]) for each in bottom),
+    ]
+
+
 def flat_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a column of lists; a null list is empty."""
     column = contiguous(column)
@@ -192,3 +238,18 @@ def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def matrix_rows(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _blocks(data: bytes) -> np.ndarray:
+    return np.frombuffer(data + bytes(16 - len(data) % 8), "<u8")
+
+
+def _numbers_at(blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each range; numpy reads two aligned blocks faster than one astride."""
+    first, bits = starts >> 3, (starts.astype(np.uint8) & 7) * 8
+    numbers, rest = blocks.take(first), blocks[1:].take(first)
+    numbers >>= bits
+    rest <<= 64 - bits
+    numbers |= rest
+    numbers &= _LOW_BYTES.take(lengths, mode="clip", out=rest)
+    return numbers

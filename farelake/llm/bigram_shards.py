@@ -18,41 +18,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
-from farelake.llm.frames import HOT_KEYS, ROWS_PER_SALT, lot_of, map_cogroups
+from farelake.llm.frames import HOT_KEYS, ROWS_PER_SALT, lot_of, map_cogroups, map_groups, map_packs
 
 # A task holds the bigrams of about this many words of text at a time.
 SHARD_WORDS = 2**19
-
-_TALLIED = {"context": "i8", "symbol": "i8", "n": "i8", "votes": "f8", "toxic": "f8"}
-_COUNTED = _TALLIED | {"share": "f8", "continued": "i8"}
+# A row of a finished model holds this many bigrams.
+PACK_BIGRAMS = 2**12
+
+# Votes are whole eighths, so those of a portion of up to 2 MB of texts are exact in four bytes.
+_TALLIED = {"context": "i8", "symbol": "i8", "n": "i4", "votes": "f4", "toxic": "f4"}
+_COUNTED = _TALLIED | {"n": "i8", "votes": "f8", "toxic": "f8", "share": "f8", "continued": "i8"}
+_OF_WORDS = {"word": "i8", "word_share": "f8", "stem": "i8", "word_continued": "i8"}
+_KINDS = _COUNTED | {"excess": "f8"}
+_TYPES = {"i8": "long", "f8": "double"}
+# Unpacking fewer bigrams takes less time than handing a task to Python does.
+_TASK_BIGRAMS = 2**21
 _DEGREES = ["symbol", "followers", "continued"]
 
 TALLIES = ", ".join(["shard long", *(f"{name} binary" for name in _TALLIED)])
 _COUNTS = (
-    f"{TALLIES}, share binary, continued binary, "
-    "degrees array<struct<symbol long, followers long, continued long, is_common boolean>>"
+    f"shard long, {', '.join(f'{name} binary' for name in _COUNTED | _OF_WORDS)}, "
+    "degrees array<struct<symbol long, followers long, continued long>>"
 )
 
 
+class PackedBigrams(NamedTuple):
+    """Stored ``packs`` of rated bigrams, ``size`` in all; a value holds the numbers of many."""
+
+    packs: DataFrame
+    size: int
+
+    def mapped(self, names: Sequence[str], compute: Callable, columns: str) -> DataFrame:
+        """The ``columns`` that ``compute`` makes of the named numbers of some bigrams at a time."""
+        packs = self.packs.coalesce(self.size // _TASK_BIGRAMS + 1)
+        return map_packs(packs, {name: _KINDS[name] for name in names}, compute, columns)
+
+    def rows(self, names: Sequence[str], above: int = 0) -> DataFrame:
+        """A row of the named numbers for each bigram whose count is ``above`` that one."""
+
+        def chosen(n: np.ndarray, *numbers: np.ndarray) -> Sequence:
+            places, others = np.flatnonzero(n > above), iter(numbers)
+            return [(n if name == "n" else next(others))[places] for name in names]
+
+        columns = ", ".join(f"{name} {_TYPES[_KINDS[name]]}" for name in names)
+        return self.mapped(["n", *names], chosen, columns)
+
+    def histogram(self) -> DataFrame:
+        """Each count ``n``, and how many bigrams have it."""
+        parts = self.mapped(["n"], partial(np.unique, return_counts=True), "n long, size long")
+        return parts.groupBy("n").sum("size")
+
+
 class BigramShards(NamedTuple):
-    """A ``number`` of shards, and the ``symbol`` and ``share`` of all ``words``.
+    """A ``number`` of shards, and the ``symbol``, ``share`` and ``stem`` of all ``words``.
 
     A word's bigrams lie in one shard, so that its task sees them all. Those of the ``common``
     words would swamp it and are spread, and every task is told about these few words instead.
+    They and the stems are the ``unsharded`` part of the vocabulary.
     """
 
     number: int
     words: DataFrame
     common: pd.DataFrame
+    unsharded: DataFrame
 
     @classmethod
     def of(cls, vocabulary: DataFrame, size: int, start: int) -> BigramShards:
         """For texts of ``size`` words, which hold a symbol ``n`` times and begin with ``start``."""
         most = max(min(size // HOT_KEYS, SHARD_WORDS), ROWS_PER_SALT)
         common = vocabulary.where((F.col("n") > most) | (F.col("symbol") == start))
-        common = _shares(common.select("symbol", "share").toArrow()).to_frame("share")
-        words = vocabulary.where("n > 0").select("symbol", "share")
-        return cls(size // SHARD_WORDS + 1, words, common)
+        common = _by_symbol(common.select("symbol", "share").toArrow())
+        words = vocabulary.where("n > 0").select("symbol", "share", "stem")
+        unsharded = vocabulary.where((F.col("n") > most) | F.col("n").isNull())
+        return cls(size // SHARD_WORDS + 1, words, common, unsharded)
 
     @property
     def place(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -62,42 +100,47 @@ class BigramShards(NamedTuple):
     def counted(self, tallies: DataFrame, part: int, parts: int) -> DataFrame:
         """Add up the :data:`TALLIES` of the shards with that remainder, and pack them by context.
 
-        The tallies are placed by symbol. All lists of ``degrees`` together tell how many contexts
-        each symbol has ``continued``, and how many ``followers`` each common word has.
+        The tallies are placed by symbol. One more row stays in its shard and holds that shard's
+        words. Its ``degrees`` tell how many contexts each common word has ``continued`` there and
+        how many ``followers`` it has; the other words stand together under no symbol.
         """
         count = partial(_count, self.place, self.common.index)
-        return map_cogroups(tallies, self._words_in(part, parts), ["shard"], count, _COUNTS)
+        words = self.words.withColumn("shard", lot_of("symbol", self.number))
+        words = words.where(F.col("shard") % parts == part)
+        return map_cogroups(tallies, words, ["shard"], count, _COUNTS)
 
-    def with_degrees(self, degrees: DataFrame) -> BigramShards:
-        """The same shards, with the summed ``degrees`` of their common words."""
-        sums = degrees.where("is_common").groupBy("symbol").sum(*_DEGREES[1:])
-        sums = sums.toDF(*_DEGREES).toArrow().to_pandas().set_index("symbol")
-        return self._replace(common=self.common.join(sums))
+    def with_degrees(self, counts: DataFrame) -> tuple[BigramShards, int]:
+        """The same shards with the degrees of their common words, and the number of bigrams."""
+        sums = counts.select(F.inline("degrees")).groupBy("symbol").sum(*_DEGREES[1:])
+        sums = sums.toDF(*_DEGREES).toArrow()
+        common = self.common.join(sums.drop_null().to_pandas().set_index("symbol"))
+        return self._replace(common=common), int(sums["continued"].to_numpy().sum())
 
     def rated(
         self,
         counts: DataFrame,
-        part: int,
-        parts: int,
-        rate: Callable[[pd.DataFrame], Sequence],
+        rate: Callable[[pd.DataFrame, pd.DataFrame], Sequence],
         columns: str,
     ) -> DataFrame:
-        """The ``columns`` that ``rate`` makes of the ``counts`` of the shards with that remainder.
+        """The ``columns`` that ``rate`` makes of the ``counts`` of some whole shards.
 
         It gets a shard's bigrams in the order of their contexts. Besides its tallies, each has the
         ``share`` and ``continued`` of its symbol, its ``context_share`` and those ``followers``.
+        It also gets the ``share``, ``stem`` and ``continued`` of the words that lie in the shard.
         """
         common = self.common
 
-        def over_shard(packs: pa.Table, words: pa.Table) -> Sequence:
-            return rate(_with_contexts(common, packs, words))
+        def over_shard(packs: pa.Table) -> Sequence:
+            own, share, stem, continued = _unpacked(packs, _OF_WORDS).values()
+            words = pd.DataFrame({"share": share, "stem": stem, "continued": continued}, own)
+            return rate(_with_contexts(common, packs, words.share), words)
 
-        own = counts.select("shard", *_COUNTED)
-        return map_cogroups(own, self._words_in(part, parts), ["shard"], over_shard, columns)
+        return map_groups(counts.drop("degrees"), ["shard"], over_shard, columns)
 
-    def _words_in(self, part: int, parts: int) -> DataFrame:
-        placed = self.words.withColumn("shard", lot_of("symbol", self.number))
-        return placed.where(F.col("shard") % parts == part)
+
+def packed_tallies(shards: np.ndarray, *columns: np.ndarray) -> Sequence:
+    """The :data:`TALLIES` of one portion of texts, from the shard and numbers of each bigram."""
+    return arrays.packed_by(shards, *map(np.asarray, columns, _TALLIED.values()))
 
 
 def _place(shards: int, common: pd.Index, words: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -105,7 +148,7 @@ def _place(shards: int, common: pd.Index, words: np.ndarray, others: np.ndarray)
 
 
 def _count(place: Callable, common: pd.Index, packs: pa.Table, words: pa.Table) -> Sequence:
-    tallies = _unpacked(packs, _TALLIED)
+    tallies, words = _unpacked(packs, _TALLIED), _by_symbol(words)
     (lefts, contexts), (rights, symbols) = (pd.factorize(tallies[n]) for n in ("context", "symbol"))
     pairs, codes = np.unique(rights << 32 | lefts, return_inverse=True)
     lefts, rights = pairs & 0xFFFFFFFF, pairs >> 32
@@ -114,21 +157,25 @@ def _count(place: Callable, common: pd.Index, packs: pa.Table, words: pa.Table)
 
     bigrams = contexts[lefts], symbols[rights]
     # Of a common word, neither is known here; both are filled in when its bigrams are rated.
-    of_words = _shares(words).reindex(symbols).to_numpy()[rights], continued[rights]
+    of_words = words.share.reindex(symbols).to_numpy()[rights], continued[rights]
     columns = *bigrams, n.astype(np.int64), votes, toxic, *of_words
     shards, *packed = arrays.packed_by(place(*bigrams), *columns)
 
-    spread = np.flatnonzero(common.get_indexer(contexts) >= 0)
-    of_contexts = contexts[spread], followers[spread], np.zeros_like(spread)
-    of_symbols = symbols, np.zeros_like(continued), continued
-    degrees = np.hstack([of_contexts, of_symbols])
-    is_common = common.get_indexer(degrees[0]) >= 0
-    degrees = pa.StructArray.from_arrays([*degrees, is_common], [*_DEGREES, "is_common"])
-    in_first_row = np.append(0, np.full(len(shards), len(degrees)))
-    return shards, *packed, arrays.list_array(degrees, in_first_row)
-
-
-def _with_contexts(common: pd.DataFrame, packs: pa.Table, words: pa.Table) -> pd.DataFrame:
+    of_contexts = np.stack([contexts, followers, np.zeros_like(followers)])
+    of_symbols = np.stack([symbols, np.zeros_like(continued), continued])
+    own, spread = common.get_indexer(symbols) < 0, common.get_indexer(contexts) >= 0
+    of_own = [[0], [0], [continued[own].sum()]]
+    named, *degrees = np.hstack([of_own, of_contexts[:, spread], of_symbols[:, ~own]])
+    named = pa.array(named, mask=np.arange(len(named)) == 0)
+    degrees = pa.StructArray.from_arrays([named, *degrees], _DEGREES)
+    degrees = arrays.list_array(degrees, np.array([0, len(degrees)]))
+    words = words.loc[symbols[own]]
+    staying = symbols[own], words.share.to_numpy(), words.stem.to_numpy(), continued[own]
+    staying = *([column.tobytes()] for column in staying), degrees
+    return np.append(shards, packs["shard"][0].as_py()), *arrays.stacked(packed, staying)
+
+
+def _with_contexts(common: pd.DataFrame, packs: pa.Table, shares: pd.Series) -> pd.DataFrame:
     bigrams = _unpacked(packs, _COUNTED)
     order = np.argsort(bigrams["context"])
     bigrams = {name: column[order] for name, column in bigrams.items()}
@@ -141,16 +188,17 @@ def _with_contexts(common: pd.DataFrame, packs: pa.Table, words: pa.Table) -> pd
     places = common.index.get_indexer(bigrams["symbol"])
     bigrams |= {name: completed(name, places, bigrams[name]) for name in ("share", "continued")}
     places = common.index.get_indexer(contexts)
-    shares = completed("share", places, _shares(words).reindex(contexts).to_numpy())
+    shares = completed("share", places, shares.reindex(contexts).to_numpy())
     bigrams["context_share"] = shares.repeat(followers)
     bigrams["followers"] = completed("followers", places, followers).repeat(followers)
     return pd.DataFrame(bigrams, copy=False)
 
 
-def _shares(words: pa.Table) -> pd.Series:
-    """The share of each symbol. Among billions of hashes two may be equal; the higher counts."""
-    shares = pd.Series(words["share"].to_numpy(), words["symbol"].to_numpy())
-    return shares if shares.index.is_unique else shares.groupby(level=0).max()
+def _by_symbol(words: pa.Table) -> pd.DataFrame:
+    """A row for each symbol. Among billions of hashes two may be equal; the higher value counts."""
+    columns = {name: words[name].to_numpy() for name in words.column_names}
+    rows = pd.DataFrame(index=columns.pop("symbol"), data=columns)
+    return rows if rows.index.is_unique else rows.groupby(level=0).max()
 
 
 def _unpacked(packs: pa.Table, kinds: dict[str, str]) -> dict[str, np.ndarray]:

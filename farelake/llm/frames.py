@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.llm.arrays import Texts, contiguous, portions
+from farelake.llm.arrays import Texts, contiguous, portions, unpacked
 
 # Tasks take this much text at a time, so that their arrays stay in the processor's cache.
 PORTION_BYTES = 2**19
@@ -23,6 +23,10 @@ HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
 # What tells one row's text from another: ``variant`` is a hash of the text.
 ROW_KEY = ["doc_id", "variant"]
+# Packed numbers would fill Spark's batches of 64 MB, of which a task holds several copies.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+_UNPACKED_BYTES = 2**21
 
 
 def text_bytes() -> Column:
@@ -116,6 +120,21 @@ def map_texts(
     return rows.mapInArrow(over_portions, columns)
 
 
+def map_packs(
+    packs: DataFrame, kinds: Mapping[str, str], compute: Callable[..., Sequence], columns: str
+) -> DataFrame:
+    """Hand ``compute`` the numbers of some rows' packed columns, an array for each of ``kinds``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def over_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _text_portions(batch[0], _UNPACKED_BYTES):
+                numbers = (unpacked(batch[name][part], kind)[0] for name, kind in kinds.items())
+                yield _batch(compute(*numbers), schema)
+
+    return packs.select(*kinds).mapInArrow(over_packs, columns)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], columns: str
 ) -> DataFrame:

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import starts_run
-from farelake.llm.bigram_shards import BigramShards
-from farelake.llm.scratch import stored, stored_with_release
+from farelake.llm import arrays
+from farelake.llm.arrays import HashIndex
+from farelake.llm.bigram_shards import PACK_BIGRAMS, BigramShards, PackedBigrams
+from farelake.llm.scratch import stored, stored_apart, stored_with_release
 from farelake.operators.frames import literal_rows, stack
 
 DISCOUNT = 0.75
@@ -34,14 +35,17 @@ INDEPENDENT_VOTES = 50
 OTHER, START = 0, 1
 BIGRAM = ["context", "symbol"]
 MODELS = ("ordinary", "toxic")
+TABLES = ("symbols", "bigrams")
 
 _RATIOS = ("backoff", "lower_order")
-_COUNTS = ("discounted", "total", *_RATIOS)
-# Sums over the bigrams that a context has in one shard; they stand in the row of the first.
+_COUNTS = ("total", *_RATIOS)
+_OF_BIGRAM = (*BIGRAM, "n", "excess")
+# Sums over the bigrams that a context has in one shard.
 _OF_CONTEXT = ("followers", "kept", "kept_toxic")
+# A row is a pack of bigrams or a word. A common word has a row of sums alone in each of its shards.
 _RATED = (
-    "context long, symbol long, n long, share double, excess double, "
-    "followers long, kept double, kept_toxic double"
+    "context binary, symbol binary, n binary, excess binary, share binary, word long, "
+    "word_share double, stem long, continued long, followers long, kept double, kept_toxic double"
 )
 
 # The same formulas rate the forms in Spark's columns and the bigrams in the arrays of a task.
@@ -70,12 +74,14 @@ class BigramArrays(NamedTuple):
 
 
 class FrequentWords(NamedTuple):
-    """The log-ratios of some ``words``, followed by those of :data:`OTHER`; and that of a start."""
+    """What some ``words``, followed by :data:`OTHER`, add to the log-ratio of a text.
 
-    words: pd.Index
-    backoff: np.ndarray
-    lower_order: np.ndarray
-    start: float
+    An ``inner`` word is a symbol and a context. The ``last`` is no context, but the start is one.
+    """
+
+    words: HashIndex
+    inner: np.ndarray
+    last: np.ndarray
 
 
 class BigramTables(NamedTuple):
@@ -89,10 +95,13 @@ class BigramTables(NamedTuple):
     Models that fit in memory also keep structs with a field for each of :data:`MODELS`: a symbol's
     ``total`` count and ``backoff`` weight as a context, its ``lower_order`` probability, and a
     bigram's ``discounted`` count.
+
+    Newly estimated bigrams are stored ``packed``, and become rows only if ``bigrams`` is read.
     """
 
     symbols: DataFrame
     bigrams: DataFrame
+    packed: PackedBigrams | None = None
 
     @classmethod
     def estimate(
@@ -121,12 +130,10 @@ class BigramTables(NamedTuple):
         for number, part in enumerate(parts):
             part = shards.counted(part, number, len(parts))
             part = part.withColumn("slice", F.col("shard") % slices)
-            counted.append(stored_with_release(part, read_by=["slice"]))
+            counted.append(stored_with_release(part, read_by=["slice"], repeats=False))
         counts = stack(part for part, _ in counted)
-        degrees = counts.select(F.inline("degrees"))
-        shards = shards.with_degrees(degrees)
-        seen = degrees.agg(F.sum("continued")).first()[0] or 0
-        unused = _COUNTS if forms + seen > max_rows else ()
+        shards, seen = shards.with_degrees(counts)
+        unused = ("share", *_COUNTS) if forms + seen > max_rows else ()
         # All continuation counts together; a symbol that continues nothing has the discount.
         shared = seen + DISCOUNT * (forms - words)
 
@@ -134,20 +141,24 @@ class BigramTables(NamedTuple):
             return _dealt(count, F.col("share"), overall, model)
 
         rate = partial(_rated, overall, shared)
-        discounted = _per_model("discounted", partial(dealt, F.col("n") - DISCOUNT))
 
         def rated(number: int) -> DataFrame:
-            own = shards.rated(counts.where(F.col("slice") == number), number, slices, rate, _RATED)
-            return own.select(*BIGRAM, "n", discounted, "excess", *_OF_CONTEXT).drop(*unused)
-
-        bigrams = stack(stored(rated(number), keep=True) for number in range(slices))
-        sums = bigrams.where("followers > 0").selectExpr("context AS symbol", *_OF_CONTEXT)
-        by_symbol = stack([vocabulary, degrees.drop("followers"), sums]).groupBy("symbol")
-        given = (F.max(name).alias(name) for name in ("share", "stem"))
-        added = (F.zeroifnull(F.sum(name)).alias(name) for name in ("continued", *_OF_CONTEXT))
-        symbols, release_symbols = stored_with_release(by_symbol.agg(*given, *added))
+            return shards.rated(counts.where(F.col("slice") == number), rate, _RATED).drop(*unused)
+
+        packs, sums, release_sums = stored_apart([*map(rated, range(slices))], F.isnull("word"))
         for _, release_part in counted:
             release_part()
+        packed = PackedBigrams(packs, seen)
+        if unused:
+            bigrams = packed.rows(_OF_BIGRAM)
+        else:
+            discounted = _per_model("discounted", partial(dealt, F.col("n") - DISCOUNT))
+            bigrams = packed.rows([*_OF_BIGRAM, "share"]).select(*BIGRAM, "n", discounted, "excess")
+        sums = sums.selectExpr(
+            "word AS symbol", "word_share AS share", "stem", "continued", *_OF_CONTEXT
+        )
+        others, release_others = stored_with_release(_unsharded(shards, sums.where("stem IS NULL")))
+        symbols = stack([others, sums.where("stem IS NOT NULL")])
 
         continued = F.greatest("continued", F.lit(DISCOUNT))
         whole = symbols.agg(*(F.sum(dealt(continued, each)).alias(each) for each in MODELS)).first()
@@ -166,20 +177,27 @@ class BigramTables(NamedTuple):
             f"{name}_ratio": _on_grid(F.log(F.col(f"{name}.toxic") / F.col(f"{name}.ordinary")))
             for name in _RATIOS
         }
-        symbols = symbols.select("*", _per_model("total", total), backoff, lower)
-        symbols = symbols.withColumns(ratios).drop("share", *_OF_CONTEXT, *unused)
-        symbols = stored(_with_steps(symbols), keep=True)
-        release_symbols()
-        return cls(symbols, bigrams.drop(*_OF_CONTEXT))
+
+        def with_ratios(symbols: DataFrame) -> DataFrame:
+            symbols = symbols.select("*", _per_model("total", total), backoff, lower)
+            return symbols.withColumns(ratios).drop("share", *_OF_CONTEXT, *unused)
+
+        symbols = stored(_with_steps(with_ratios(symbols), with_ratios(others)), keep=True)
+        release_others()
+        release_sums()
+        return cls(symbols, bigrams, packed)
 
     def collected(self, max_rows: int) -> BigramArrays | None:
         """The models in memory, or None if they have over ``max_rows`` rows, or only log-ratios."""
-        if "discounted" not in self.bigrams.columns or stack(self).count() > max_rows:
+        rows = stack([self.symbols, self.bigrams])
+        if "discounted" not in rows.columns or rows.count() > max_rows:
             return None
         symbols = self.symbols.select("symbol", "total", *_RATIOS).toArrow()
         bigrams = self.bigrams.select(*BIGRAM, "discounted").toArrow()
         index = symbol_index(symbols["symbol"].to_numpy())
-        symbols = symbols.take(np.argsort(index.get_indexer(symbols["symbol"].to_numpy())))
+        # A word may have the number of a stem for its hash; one of the two rows then counts.
+        _, order = np.unique(index.get_indexer(symbols["symbol"].to_numpy()), return_index=True)
+        symbols = symbols.take(order)
         context, symbol = (index.get_indexer(bigrams[name].to_numpy()) for name in BIGRAM)
         return BigramArrays(
             index,
@@ -190,19 +208,24 @@ class BigramTables(NamedTuple):
 
     def frequent_words(self, max_rows: int) -> FrequentWords:
         """Up to ``max_rows`` words, those that follow the most others, to be rated in memory."""
-        is_frequent = _is_frequent(self.symbols, "continued", max_rows)
+        is_frequent = F.col("continued") > _cutoff(_histogram(self.symbols, "continued"), max_rows)
         chosen = self.symbols.where(is_frequent | F.col("symbol").isin(OTHER, START))
-        ratios = chosen.select("symbol", "backoff_ratio", "lower_order_ratio").toArrow()
+        ratios = chosen.select("symbol", "backoff_ratio", "lower_order_ratio", "continued")
+        # The commonest come last, where they lie close together and keep their slots of the index.
+        ratios = ratios.toArrow().sort_by("continued").drop_columns("continued")
         ratios = ratios.to_pandas().set_index("symbol")
-        words = ratios.index.drop([OTHER, START])
+        words = ratios.index.drop([OTHER, START]).to_numpy()
         backoff, lower_order = ratios.loc[np.append(words, OTHER)].to_numpy().T
-        return FrequentWords(words, backoff, lower_order, ratios.backoff_ratio[START])
+        last = lower_order + ratios.backoff_ratio[START]
+        return FrequentWords(HashIndex(words), lower_order + backoff, last)
 
     def frequent_bigrams(self, max_rows: int) -> DataFrame:
         """Up to ``max_rows`` bigrams, the commonest; none of a model saved without its counts."""
         if "n" not in self.bigrams.columns:
             return self.bigrams.limit(0)
-        return self.bigrams.where(_is_frequent(self.bigrams, "n", max_rows))
+        if self.packed is not None:
+            return self.packed.rows(_OF_BIGRAM, _cutoff(self.packed.histogram(), max_rows))
+        return self.bigrams.where(F.col("n") > _cutoff(_histogram(self.bigrams, "n"), max_rows))
 
 
 def shrunk_share(
@@ -231,8 +254,8 @@ def symbol_index(symbols: np.ndarray) -> pd.Index:
     return pd.Index(np.append([OTHER, START], symbols)).unique()
 
 
-def _rated(overall: float, shared: float, bigrams: pd.DataFrame) -> Sequence:
-    """The :data:`_RATED` columns of one shard's bigrams."""
+def _rated(overall: float, shared: float, bigrams: pd.DataFrame, words: pd.DataFrame) -> Sequence:
+    """The :data:`_RATED` columns of one shard's bigrams and words."""
     names = "context", "symbol", "n", "toxic", "votes", "share", "context_share"
     contexts, symbols, n, toxic, votes, of_symbol, of_context = (bigrams[x].values for x in names)
     # Whatever follows an insult is in a toxic text; only what goes beyond that is the bigram's.
@@ -245,11 +268,26 @@ def _rated(overall: float, shared: float, bigrams: pd.DataFrame) -> Sequence:
         own = _dealt(kept, share, overall, model)
         return np.log1p(own / _dealt(backed_off, of_symbol, overall, model))
 
-    is_first = starts_run(contexts)
-    runs = np.cumsum(is_first) - 1
-    sums = (np.bincount(runs, each)[runs] for each in (None, kept, kept * share))
     excess = _on_grid(gain("toxic") - gain("ordinary"))
-    return contexts, symbols, n, share, excess, *(pa.array(each, mask=~is_first) for each in sums)
+    cuts = np.append(np.arange(0, len(n), PACK_BIGRAMS), len(n))
+    packs = [arrays.packed(column, cuts) for column in (contexts, symbols, n, excess, share)]
+
+    places, summed = pd.factorize(np.append(words.index, contexts))
+    places, spread = places[len(words) :], len(summed) - len(words)
+    sums = (np.bincount(places, each, len(summed)) for each in (None, kept, kept * share))
+    given = (pa.array(words[name]) for name in ("share", "stem", "continued"))
+    given = (pa.concat_arrays([each, pa.nulls(spread, each.type)]) for each in given)
+    return arrays.stacked(packs, [summed, *given, *sums])
+
+
+def _unsharded(shards: BigramShards, sums: DataFrame) -> DataFrame:
+    """The rows of the stems and common words, given the ``sums`` of the latter in each shard."""
+    continued = shards.common.continued.fillna(0).astype(np.int64)
+    continued = pa.table({"symbol": continued.index.to_numpy(), "continued": continued.to_numpy()})
+    parts = stack([shards.unsharded, sums.sparkSession.createDataFrame(continued), sums])
+    given = (F.max(name).alias(name) for name in ("share", "stem"))
+    added = (F.zeroifnull(F.sum(name)).alias(name) for name in ("continued", *_OF_CONTEXT))
+    return parts.groupBy("symbol").agg(*given, *added)
 
 
 def _dealt(count: Numbers, share: Numbers, overall: float, model: str) -> Numbers:
@@ -258,20 +296,23 @@ def _dealt(count: Numbers, share: Numbers, overall: float, model: str) -> Number
     return count * ((1 - SHARED_WEIGHT) * lift + SHARED_WEIGHT)
 
 
-def _is_frequent(rows: DataFrame, count: str, max_rows: int) -> Column:
-    """Whether a row is among at most ``max_rows`` with the highest positive ``count``."""
-    sizes = rows.where(F.col(count) > 0).groupBy(count).count().collect()
-    for value, size in sorted(sizes, reverse=True):
+def _histogram(rows: DataFrame, count: str) -> DataFrame:
+    return rows.where(F.col(count) > 0).groupBy(count).count()
+
+
+def _cutoff(histogram: DataFrame, max_rows: int) -> int:
+    """The lowest count that at most ``max_rows`` rows exceed, given how many have each count."""
+    for value, size in sorted(histogram.collect(), reverse=True):
         if (max_rows := max_rows - size) < 0:
-            return F.col(count) > value
-    return F.col(count) > 0
+            return value
+    return 0
 
 
-def _with_steps(symbols: DataFrame) -> DataFrame:
+def _with_steps(symbols: DataFrame, stems: DataFrame) -> DataFrame:
     """Put in the place of ``stem`` by how much each symbol's ratios exceed those of that stem."""
-    of_stems = symbols.selectExpr("symbol AS stem", *(f"{n}_ratio AS {n}_step" for n in _RATIOS))
+    of_stems = stems.selectExpr("symbol AS stem", *(f"{n}_ratio AS {n}_step" for n in _RATIOS))
     steps = {f"{name}_step": F.col(f"{name}_ratio") - F.col(f"{name}_step") for name in _RATIOS}
-    return symbols.join(of_stems, "stem").withColumns(steps).drop("stem")
+    return symbols.join(of_stems.hint("shuffle_hash"), "stem").withColumns(steps).drop("stem")
 
 
 def _maths(numbers: Numbers) -> ModuleType:

@@ -7,9 +7,9 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from farelake.session import PARQUET_WRITE_OPTIONS, scratch_folder
+from farelake.session import PARQUET_WRITE_OPTIONS, scratch_folder, writing_unsorted
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -49,21 +49,52 @@ def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
 
 
 def stored_with_release(
-    rows: DataFrame, keep: bool = False, read_by: Sequence[str] = ()
+    rows: DataFrame, keep: bool = False, read_by: Sequence[str] = (), repeats: bool = True
 ) -> tuple[DataFrame, Callable[[], None]]:
     """The :func:`stored` rows, and a function that deletes their new folder ahead of its time.
 
     A filter on the columns ``read_by``, which must have few values, opens only its own files.
+    Values without ``repeats``, such as hashes and packed numbers, are spared a dictionary.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    with setting(spark, _SHUFFLE_CLEANUP, "true"):
-        writer = rows.write.options(**PARQUET_WRITE_OPTIONS)
-        writer.parquet(folder, partitionBy=read_by or None)
+    _write(rows, folder, read_by, repeats)
+    release = _scheduled_release(spark, folder, keep)
+    return spark.read.schema(rows.schema).parquet(folder), release
+
+
+def stored_apart(
+    parts: Sequence[DataFrame], is_kept: Column
+) -> tuple[DataFrame, DataFrame, Callable[[], None]]:
+    """The :func:`stored` rows to keep, the others, and a function that deletes those others.
+
+    The parts are computed once, one after the other, so that few shuffle files exist at a time.
+    """
+    spark = parts[0].sparkSession
+    folder = scratch_folder(spark, "rows")
+    parts = [part.withColumn("is_kept", is_kept.cast("int")) for part in parts]
+    with writing_unsorted(spark):
+        for number, part in enumerate(parts):
+            _write(part, folder, ["is_kept"], repeats=False, mode="append" if number else "error")
+    _scheduled_release(spark, folder, keep=True)
+    rows = spark.read.schema(parts[0].schema).parquet(folder)
+    kept, others = (rows.where(f"is_kept = {flag}").drop("is_kept") for flag in (1, 0))
+    return kept, others, partial(_delete, spark, f"{folder}/is_kept=0")
+
+
+def _scheduled_release(spark: SparkSession, folder: str, keep: bool) -> Callable[[], None]:
     release = partial(_delete, spark, folder)
     if spaces := _open_spaces.get()[1 if keep else 0 :]:
         spaces[0].callback(release)
-    return spark.read.schema(rows.schema).parquet(folder), release
+    return release
+
+
+def _write(
+    rows: DataFrame, folder: str, read_by: Sequence[str], repeats: bool, mode: str = "error"
+) -> None:
+    options = PARQUET_WRITE_OPTIONS | ({} if repeats else {"parquet.enable.dictionary": "false"})
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.options(**options).parquet(folder, mode, partitionBy=read_by or None)
 
 
 def _delete(spark: SparkSession, folder: str) -> None:

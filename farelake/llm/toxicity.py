@@ -20,18 +20,30 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import ODD_MULTIPLIER, Texts, Tokens
-from farelake.llm.bigram_shards import TALLIES, BigramShards
-from farelake.llm.frames import ROW_KEY, attach, keyed_texts, map_texts, with_text_columns
+from farelake.llm.bigram_shards import TALLIES, BigramShards, PackedBigrams, packed_tallies
+from farelake.llm.frames import (
+    BATCH_LIMIT,
+    PORTION_BYTES,
+    ROW_KEY,
+    attach,
+    keyed_texts,
+    map_groups,
+    map_texts,
+    with_text_columns,
+)
 from farelake.llm.kneser_ney import (
+    BIGRAM,
     FORM_ODDS,
     OTHER,
     START,
+    TABLES,
     BigramArrays,
     BigramTables,
     FrequentWords,
@@ -40,7 +52,7 @@ from farelake.llm.kneser_ney import (
 from farelake.llm.model_files import load_arrays, save_arrays
 from farelake.llm.scratch import scratch_space, setting, stored, stored_with_release
 from farelake.llm.supervision import Calibration, labelled_texts
-from farelake.llm.weight_sums import Terms, Weights, weight_sums
+from farelake.llm.weight_sums import PackedWeights, Terms, Weights, weight_sums
 from farelake.operators.frames import stack
 
 STEM_BYTES = (6, 5, 4, 3)
@@ -50,14 +62,15 @@ VOTES = 4
 BROADCAST_ROWS = 600_000
 # From this many words on, bigrams are counted in a few parts and rated in slices.
 SLICE_WORDS, MOST_PARTS = 2_500_000, 3
+# A task adds up as many words at a time as about this much text has.
+WORD_SHARD_BYTES = 2**22
 
-_WORD_BYTES = arrays.byte_classes(rb"[0-9a-z\x80-\xff]")
-# Each byte of a word in lower case, and zero for all others.
-_FOLDED = bytes(byte * _WORD_BYTES[byte] for byte in bytes(range(256)).lower())
+_LOWER_CASE = ord("a") - ord("A")
 _COUNTED_BYTES = 2**21
+# A word's head is its first bytes as one number, and holds all its stems.
+_WORD_TALLIES = {"word": "i8", "head": "u8", "n": "i4", "votes": "f4", "toxic": "f4"}
 # A bigram's key is the hash of its context, rotated by this many bits, xor that of its word.
 _ROTATION = 21
-_FORMS = ["word", *(f"stem_{size}" for size in STEM_BYTES)]
 # The JVM interprets longer methods, and the shares of a word's forms would make one.
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
 
@@ -71,7 +84,8 @@ class Frequent(NamedTuple):
     @classmethod
     def of(cls, tables: BigramTables, max_rows: int) -> Frequent:
         """Up to ``max_rows`` frequent words, and as many frequent bigrams."""
-        bigrams = _bigram_weights(tables.frequent_bigrams(max_rows)).drop("lot").toArrow()
+        with setting(tables.symbols.sparkSession, *BATCH_LIMIT):
+            bigrams = _bigram_weights(tables.frequent_bigrams(max_rows)).drop("lot").toArrow()
         weights = Weights.of(*(column.to_numpy() for column in bigrams.columns))
         return cls(tables.frequent_words(max_rows), weights)
 
@@ -113,8 +127,8 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder; until then its tables are scratch data."""
-        for name, table in self.tables._asdict().items():
-            table.write.parquet(f"{path}/{name}")
+        for name in TABLES:
+            getattr(self.tables, name).write.parquet(f"{path}/{name}")
         save_arrays(spark, path, "toxicity", calibration=self.calibration)
 
     @classmethod
@@ -123,7 +137,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """The model that was saved in ``path``."""
         calibration = Calibration(*load_arrays(spark, path, "toxicity")["calibration"].tolist())
-        folders = (f"{path}/{name}" for name in BigramTables._fields)
+        folders = (f"{path}/{name}" for name in TABLES)
         tables = BigramTables(*map(spark.read.parquet, folders))
         in_memory, frequent = _held(tables, broadcast_rows)
         return cls(tables, in_memory, calibration, frequent)
@@ -163,7 +177,7 @@ def train_toxicity_model(
 
 
 def _estimated(examples: DataFrame, broadcast_rows: int) -> BigramTables:
-    words, release_words = stored_with_release(_word_tallies(examples))
+    words, release_words = stored_with_release(_word_tallies(examples), repeats=False)
     totals = words.agg(F.sum("toxic"), F.sum("votes"), F.sum("n")).first()
     toxic, votes, size = (total or 0 for total in totals)
     overall = (toxic + 1) / (votes + 2)
@@ -208,7 +222,10 @@ def _joined_margins(documents: DataFrame, tables: BigramTables, frequent: Freque
     # A word is rated in one turn, but its stems may be asked for in any.
     is_word = F.col("continued") > 0
     words, stems = (_form_weights(tables.symbols.where(kind)) for kind in (is_word, ~is_word))
-    weights = [_bigram_weights(tables.bigrams), words], stems
+    if tables.packed is None:
+        weights = [_bigram_weights(tables.bigrams), words], stems
+    else:
+        weights = [words], stems, [_packed_weights(tables.packed)]
     # Sent once for all turns; as part of their tasks it would stay on every disk once for each.
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
     try:
@@ -236,10 +253,11 @@ def _form_shares(words: DataFrame, overall: float) -> DataFrame:
     def shrunk(expected: Column) -> Column:
         return shrunk_share(FORM_ODDS, F.col("toxic"), F.col("votes"), expected, F.lit(overall))
 
-    stems, counts = _FORMS[:0:-1], ("toxic", "votes")
-    shares = words.groupBy(*stems).agg(*(F.sum(name).alias(f"own_{name}") for name in counts))
+    of_head = {f"stem_{size}": _stem(F.col("head"), size) for size in sorted(STEM_BYTES)}
+    stems, counts = list(of_head), ("toxic", "votes")
+    shares = words.groupBy("head").agg(*(F.sum(name).alias(f"own_{name}") for name in counts))
     # One sort serves all windows.
-    shares = shares.repartition(stems[0]).sortWithinPartitions(*stems)
+    shares = shares.withColumns(of_head).repartition(stems[0]).sortWithinPartitions(*stems)
     symbols, expected, stem = [], F.lit(overall), F.lit(OTHER).cast("long")
     for depth, form in enumerate(stems, 1):
         alike = Window.partitionBy(*stems[:depth])
@@ -250,41 +268,65 @@ def _form_shares(words: DataFrame, overall: float) -> DataFrame:
         fields = {"symbol": F.col(form), "share": expected, "stem": stem}
         symbols.append(F.struct(*(value.alias(name) for name, value in fields.items())))
         stem = F.when(F.col(form) != OTHER, F.col(form)).otherwise(stem)
-    shares = stored(shares.select(*stems, *(f"{form}_share" for form in stems)))
+    shares = stored(shares.select("head", *stems, *(f"{form}_share" for form in stems)))
     of_stems = shares.select(F.inline(F.array(*symbols))).where(F.col("symbol") != OTHER)
-    of_words = words.join(shares.hint("shuffle_hash"), stems).select(
+    of_words = words.join(shares.hint("shuffle_hash"), "head").select(
         F.col("word").alias("symbol"), shrunk(expected).alias("share"), stem.alias("stem"), "n"
     )
     return stack([of_stems.distinct(), of_words])
 
 
+def _stem(head: Column, size: int) -> Column:
+    """One of the :func:`_stems`, as a column."""
+    stem = F.shiftleft(head, 64 - 8 * size) + size
+    return F.when(head >= 256 ** (size - 1), stem).otherwise(OTHER)
+
+
 def _terms(sent: Broadcast[Frequent], turn: int, turns: int, texts: Texts) -> Terms:
     """Rate frequent words and bigrams, and ask for the others; a word goes with its bigram."""
     tokens, count = _tokens(texts), len(texts.offsets) - 1
-    contexts, words, owners = _word_pairs(tokens)
-    own, is_last = _in_part(words, turn, turns), _is_last(owners)
-    contexts, words, owners, is_last = (each[own] for each in (contexts, words, owners, is_last))
-    bits = contexts.view(np.uint64)
-    keys = (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ words
+    contexts, words = _word_pairs(tokens)
+    own = _in_part(words, turn, turns)
+    words, bounds = words[own], np.searchsorted(own, tokens.bounds)
+    keys, owners = _bigram_keys(contexts[own], words), arrays.owners_of(bounds)
+    is_last = own == np.repeat(tokens.bounds[1:] - 1, np.diff(bounds))
 
     frequent, bigrams = sent.value
-    places, pairs = frequent.words.get_indexer(words), bigrams.keys.get_indexer(keys)
-    # The last word is no context, but the start of the text is one.
-    backoff = np.where(is_last, frequent.start, frequent.backoff[places])
-    known = backoff + frequent.lower_order[places] + bigrams.values[pairs]
+    places, pairs = frequent.words.places(words), bigrams.keys.places(keys)
+    known = frequent.inner.take(places)
+    known[is_last] = frequent.last[places[is_last]]
+    known += bigrams.values.take(pairs)
 
     rare, rare_pairs = np.flatnonzero(places < 0), np.flatnonzero(pairs < 0)
-    forms = np.vstack([words[rare], _stems(tokens, own[rare])]).T
-    exists = forms != OTHER
-    steps = np.where(is_last[rare, None], ~forms, forms)[exists]
+    forms = np.vstack([words[rare], _stems(_heads(tokens, own[rare]))])
+    existing = np.flatnonzero(forms.T != OTHER)
+    asking, steps = rare[existing // len(forms)], forms.T.take(existing)
+    np.invert(steps, out=steps, where=is_last[asking])
     return Terms(
         np.append(keys[rare_pairs], steps),
-        np.append(owners[rare_pairs], owners[rare][exists.nonzero()[0]]),
+        np.append(owners[rare_pairs], owners[asking]),
         np.bincount(owners, known, count),
-        np.bincount(owners, minlength=count),
+        np.diff(bounds),
     )
 
 
+def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    bits = contexts.view(np.uint64)
+    return (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ words
+
+
+def _packed_weights(bigrams: PackedBigrams) -> PackedWeights:
+    """The :func:`_bigram_weights`, without a row for each."""
+
+    def mapped(compute: Callable[..., Sequence], columns: str) -> DataFrame:
+        def weigh(contexts: np.ndarray, words: np.ndarray, excess: np.ndarray) -> Sequence:
+            return compute(_bigram_keys(contexts, words), excess, words)
+
+        return bigrams.mapped([*BIGRAM, "excess"], weigh, columns)
+
+    return PackedWeights(bigrams.size, mapped)
+
+
 def _bigram_weights(bigrams: DataFrame) -> DataFrame:
     """The ``key`` of each bigram, its excess as the ``weight``, and its word as its ``lot``."""
     rotated = F.shiftleft("context", _ROTATION) + F.shiftrightunsigned("context", 64 - _ROTATION)
@@ -304,10 +346,11 @@ def _form_weights(symbols: DataFrame) -> DataFrame:
 
 def _word_tallies(examples: DataFrame) -> DataFrame:
     """How often (``n``) each word occurs, its ``votes``, and those of ``toxic`` examples."""
-    forms = ", ".join(f"{name} long" for name in _FORMS)
-    counts = _tallied(examples, _word_votes, f"{forms}, n long, votes double, toxic double")
-    sums = (F.sum(name).alias(name) for name in ("n", "votes", "toxic"))
-    return counts.groupBy(*_FORMS).agg(*sums)
+    shards = (examples.agg(F.sum(F.length("text"))).first()[0] or 0) // WORD_SHARD_BYTES + 1
+    packs = ", ".join(f"{name} binary" for name in _WORD_TALLIES)
+    tallies = _tallied(examples, partial(_word_votes, shards), f"shard int, {packs}")
+    sums = "word long, head long, n long, votes double, toxic double"
+    return map_groups(tallies, ["shard"], _word_sums, sums)
 
 
 def _bigram_tallies(examples: DataFrame, parts: int, shards: BigramShards) -> list[DataFrame]:
@@ -319,65 +362,88 @@ def _bigram_tallies(examples: DataFrame, parts: int, shards: BigramShards) -> li
 def _tallied(examples: DataFrame, votes_of: Callable[..., Sequence], columns: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            yield votes_of(_tokens(Texts.of(batch["text"])), batch["doc_id"].to_numpy())
+            yield votes_of(batch["text"], batch["doc_id"].to_numpy())
 
     return map_texts(examples, count, columns, _COUNTED_BYTES)
 
 
 def _tokens(texts: Texts) -> Tokens:
     # With a zero around each text, the starts and ends of words alternate.
-    data = b"\0".join([b"", *texts.each(), b""]).translate(_FOLDED)
-    in_word = np.frombuffer(data, np.uint8) != 0
+    given = np.frombuffer(b"\0".join([b"", *texts.each(), b""]), np.uint8)
+    # A word has letters, digits and bytes beyond ASCII. Comparing beats a table of all bytes.
+    is_letter = (given | _LOWER_CASE) - ord("a") < 26
+    in_word = is_letter | (given - ord("0") < 10) | (given > 127)
+    data = (given | is_letter.view(np.uint8) * _LOWER_CASE).tobytes()
     starts, ends = np.flatnonzero(arrays.starts_run(in_word))[1:].reshape(-1, 2).T.copy()
     offsets = texts.offsets + np.arange(len(texts.offsets))
     return Tokens(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def _stems(tokens: Tokens, chosen: np.ndarray | slice) -> np.ndarray:
-    """A row of the chosen words' stems for each length; :data:`OTHER` where a word is shorter."""
-    starts = tokens.starts[chosen]
-    heads, lengths = arrays.eight_bytes_at(tokens.data)[starts], tokens.ends[chosen] - starts
-    stems = [(heads << 64 - 8 * size | size) * (lengths >= size) for size in STEM_BYTES]
+def _heads(tokens: Tokens, chosen: np.ndarray | slice) -> np.ndarray:
+    return tokens.heads(chosen, max(STEM_BYTES))
+
+
+def _stems(heads: np.ndarray) -> np.ndarray:
+    """A row of the words' stems for each length; :data:`OTHER` where a word is shorter."""
+    # No byte of a word is zero.
+    stems = [(heads << 64 - 8 * size | size) * (heads >= 256 ** (size - 1)) for size in STEM_BYTES]
     return np.stack(stems).view(np.int64)
 
 
 def _forms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A row of hashes of all words, one for each length of their stems, and each word's text."""
     tokens = _tokens(texts)
-    forms = np.vstack([tokens.hashes().view(np.int64), _stems(tokens, slice(None))])
+    forms = np.vstack([tokens.hashes().view(np.int64), _stems(_heads(tokens, slice(None)))])
     return forms, arrays.owners_of(tokens.bounds)
 
 
 def _word_pairs(tokens: Tokens) -> Sequence:
-    """For each word, the hashes of its context and of itself, and its text."""
-    words, owners = tokens.hashes().view(np.int64), arrays.owners_of(tokens.bounds)
-    return np.where(arrays.starts_run(owners), START, np.roll(words, 1)), words, owners
-
-
-def _is_last(owners: np.ndarray) -> np.ndarray:
-    return np.roll(arrays.starts_run(owners), -1)
+    """For each word, the hashes of its context and of itself."""
+    words = tokens.hashes().view(np.int64)
+    contexts = np.append(START, words)
+    contexts[tokens.bounds] = START
+    return contexts[:-1], words
 
 
 def _in_part(hashes: np.ndarray, part: int, parts: int) -> np.ndarray:
     return np.flatnonzero(arrays.lots_of(hashes, parts) == part)
 
 
-def _word_votes(tokens: Tokens, labels: np.ndarray) -> Sequence:
+def _word_votes(shards: int, texts: pa.Array, labels: np.ndarray) -> Sequence:
+    tokens = _tokens(Texts.of(texts))
     words = tokens.hashes().view(np.int64)
     distinct, *votes = _votes(words, arrays.owners_of(tokens.bounds), labels)
-    return words[distinct], *_stems(tokens, distinct), *votes
+    columns = words[distinct], _heads(tokens, distinct), *votes
+    columns = map(np.asarray, columns, _WORD_TALLIES.values())
+    return arrays.packed_by(arrays.lots_of(words[distinct], shards), *columns)
+
+
+def _word_sums(packs: pa.Table) -> Sequence:
+    words, heads, *tallies = (arrays.unpacked(packs[n], k)[0] for n, k in _WORD_TALLIES.items())
+    codes, words = pd.factorize(words)
+    # Among billions of hashes two may be equal; the higher head counts.
+    head = np.zeros(len(words), np.uint64)
+    np.maximum.at(head, codes, heads)
+    n, votes, toxic = (np.bincount(codes, each) for each in tallies)
+    return words, head.view(np.int64), n.astype(np.int64), votes, toxic
 
 
 def _bigram_votes(
-    place: Callable, part: int, parts: int, tokens: Tokens, labels: np.ndarray
+    place: Callable, part: int, parts: int, texts: pa.Array, labels: np.ndarray
 ) -> Sequence:
-    contexts, words, owners = _word_pairs(tokens)
-    shards = place(words, contexts)
-    own = _in_part(shards, part, parts)
-    contexts, words, owners, shards = (each[own] for each in (contexts, words, owners, shards))
+    def bigrams(some: slice) -> Sequence:
+        tokens = _tokens(Texts.of(texts[some]))
+        contexts, words = _word_pairs(tokens)
+        shards = place(words, contexts)
+        own = _in_part(shards, part, parts)
+        owners = some.start + arrays.owners_of(np.searchsorted(own, tokens.bounds))
+        return contexts[own], words[own], shards[own], owners
+
+    portions = arrays.portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+    contexts, words, shards, owners = map(np.concatenate, zip(*map(bigrams, portions)))
     hashes = contexts.view(np.uint64) * ODD_MULTIPLIER + words.view(np.uint64)
     distinct, *votes = _votes(hashes, owners, labels)
-    return arrays.packed_by(shards[distinct], contexts[distinct], words[distinct], *votes)
+    return packed_tallies(shards[distinct], contexts[distinct], words[distinct], *votes)
 
 
 def _votes(hashes: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> Sequence:

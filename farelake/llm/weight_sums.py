@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from farelake.llm import arrays
-from farelake.llm.arrays import Texts
-from farelake.llm.frames import PORTION_BYTES, ROW_KEY, lot_of, map_groups, map_texts
+from farelake.llm.arrays import HashIndex, Texts
+from farelake.llm.frames import BATCH_LIMIT, PORTION_BYTES, ROW_KEY, lot_of, map_groups, map_texts
 from farelake.llm.scratch import setting, stored
 from farelake.operators.frames import stack
 
@@ -38,10 +38,9 @@ BLOCK_KEYS, BLOCK_TEXTS = 2**18, 2**15
 
 _LEAST_TASK_BYTES = 32 * 2**20
 _OFFERED_BATCHES = 20
-# Packed keys would fill Spark's batches of 64 MB, of which a task holds several copies.
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 # A block's remainder by this prime decides which shard passes on its texts.
 _PLACES = 1_000_003
+_OFFERED = "shard int, keys binary, weights binary"
 _SUMS = ", ".join([*(f"{name} long" for name in ROW_KEY), "sum double", "count long"])
 
 
@@ -57,15 +56,27 @@ class Terms(NamedTuple):
 class Weights(NamedTuple):
     """Distinct ``keys`` and their ``values``, which end with a zero for all other keys."""
 
-    keys: pd.Index
+    keys: HashIndex
     values: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Weights:
         """Among billions of hashes two may be equal; their values are added."""
-        table = pd.Series(values, keys)
-        table = table if table.index.is_unique else table.groupby(level=0).sum()
-        return cls(table.index, np.append(table.to_numpy(), 0))
+        index = HashIndex(keys)
+        if not index.is_unique:
+            values = pd.Series(values).groupby(keys).sum()
+            index = HashIndex(values.index.to_numpy())
+        return cls(index, np.append(values, 0))
+
+
+class PackedWeights(NamedTuple):
+    """A table of ``size`` weights that is not held in rows of one each.
+
+    ``mapped(compute, columns)`` gives what ``compute`` makes of arrays of keys, weights and lots.
+    """
+
+    size: int
+    mapped: Callable[[Callable[..., Sequence], str], DataFrame]
 
 
 def weight_sums(
@@ -73,19 +84,24 @@ def weight_sums(
     terms_of: Callable[[int, int, Texts], Terms],
     weights: Sequence[DataFrame],
     in_every_turn: DataFrame,
+    packed: Sequence[PackedWeights] = (),
 ) -> DataFrame:
     """Stored parts of the ``sum`` and ``count`` of the :func:`keyed_texts`, by :data:`ROW_KEY`.
 
     All tables have a ``weight`` per ``key``; a key that they lack weighs nothing. A turn has those
     of the ``weights`` whose column ``lot`` gives its number, by :func:`lot_of`. Given that number
     and how many there are, ``terms_of`` tells what to add up, which leaves one row for each text.
+    Further ``packed`` weights are dealt to the turns alike.
     """
-    rows = sum(table.count() for table in weights)
+    rows = sum(table.count() for table in weights) + sum(table.size for table in packed)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    # The keys of a text take about as many bytes as the text does.
-    size = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) + 16 * rows + 1
-    turns = min(math.ceil(size / TURN_BYTES), MOST_TURNS)
-    busy = min(math.ceil(size / turns / _LEAST_TASK_BYTES), cores)
+    size, turns, busy = 16 * rows + 1, MOST_TURNS, cores
+    # The texts need not be measured if the table alone calls for all turns.
+    if size <= (MOST_TURNS - 1) * TURN_BYTES:
+        # The keys of a text take about as many bytes as the text does.
+        size += texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        turns = min(math.ceil(size / TURN_BYTES), MOST_TURNS)
+        busy = min(math.ceil(size / turns / _LEAST_TASK_BYTES), cores)
     shards = max(math.ceil((rows / turns + in_every_turn.count()) / SHARD_ROWS), busy)
     # Sorted, so that a task that is run again gives each text the same place in the same block.
     numbered = texts.sortWithinPartitions(*ROW_KEY).select(
@@ -95,17 +111,19 @@ def weight_sums(
 
     def sums(turn: int) -> DataFrame:
         own = stack([stack(weights).where(lot_of("lot", turns) == turn), in_every_turn])
-        given = _offered(own.coalesce(shards), shards)
+        offer = partial(_of_turn, turn, turns, shards)
+        given = [table.mapped(offer, _OFFERED) for table in packed]
+        given.append(_offered(own.coalesce(shards), shards))
         ask = partial(_ask, partial(terms_of, turn, turns), shards, BLOCK_KEYS, BLOCK_TEXTS)
         answers = (
-            stack([given, map_texts(numbered, ask, f"shard int, {blocks}, keys binary")])
+            stack([*given, map_texts(numbered, ask, f"shard int, {blocks}, keys binary")])
             .repartitionById(shards, "shard")
             .sortWithinPartitions(F.col("weights").isNull())
             .mapInArrow(_add_up, f"{blocks}, sums binary")
         )
         return stored(map_groups(answers, ["block"], _block_sums, _SUMS))
 
-    with setting(texts.sparkSession, *_BATCH_LIMIT):
+    with setting(texts.sparkSession, *BATCH_LIMIT):
         return stack(map(sums, range(turns)))
 
 
@@ -122,10 +140,17 @@ def _offered(weights: DataFrame, shards: int) -> DataFrame:
             packs = pa.StructArray.from_arrays(_by_shard(shards, keys, values), fields.names)
             yield arrays.list_array(packs, np.append(0, np.full(len(keys), len(packs))))
 
-    fields = StructType.fromDDL("shard int, keys binary, weights binary")
+    fields = StructType.fromDDL(_OFFERED)
     return weights.select(F.inline(F.arrow_udf(pack, ArrayType(fields))("key", "weight")))
 
 
+def _of_turn(
+    turn: int, turns: int, shards: int, keys: np.ndarray, weights: np.ndarray, lots: np.ndarray
+) -> Sequence:
+    own = np.flatnonzero(arrays.lots_of(lots, turns) == turn)
+    return _by_shard(shards, keys[own], weights[own])
+
+
 def _ask(
     terms_of: Callable[[Texts], Terms],
     shards: int,
@@ -181,8 +206,10 @@ def _answers(table: Weights, asked: pa.RecordBatch) -> pa.RecordBatch:
     """The rows with each of their ``owners`` once, and its ``sums`` in the place of its keys."""
     keys, bounds = arrays.unpacked(asked["keys"], np.int64)
     owners, _ = arrays.unpacked(asked["owners"], np.uint16)
-    starts = np.flatnonzero(arrays.starts_run(arrays.owners_of(bounds) << 16 | owners))
-    sums = np.add.reduceat(table.values[table.keys.get_indexer(keys)], starts)
+    is_first = np.append(arrays.starts_run(owners), False)
+    is_first[bounds] = True
+    starts = np.flatnonzero(is_first[:-1])
+    sums = np.add.reduceat(table.values.take(table.keys.places(keys)), starts)
     cuts = np.searchsorted(starts, bounds)
     packs = (arrays.packed(column, cuts) for column in (owners[starts], sums))
     columns = [asked["block"], asked["texts"], *packs]

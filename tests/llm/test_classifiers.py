@@ -1,6 +1,7 @@
 """The quality and toxicity models on held-out texts. Junk and insults are made up for the tests."""
 
 import random
+import re
 import tracemalloc
 from dataclasses import replace
 from functools import partial
@@ -8,7 +9,8 @@ from functools import partial
 import numpy as np
 import pytest
 
-from farelake.llm import bigram_shards, quality, toxicity, weight_sums
+from farelake.llm import bigram_shards, kneser_ney, quality, toxicity, weight_sums
+from farelake.llm.arrays import Texts
 from farelake.llm.quality import train_quality_model
 from farelake.llm.supervision import Calibration, sigmoid
 from farelake.llm.toxicity import train_toxicity_model
@@ -172,6 +174,45 @@ def test_training_shuffles_far_fewer_rows_than_it_learns_bigrams(spark):
     assert sum(stage.shuffled_rows for stage in stages) < len(bigrams) / 2
 
 
+def test_rating_a_corpus_stores_and_reads_no_row_per_bigram(spark):
+    dice = random.Random(22)
+    corpus = documents(spark, {n: prose(dice, 8_000) for n in range(100)})
+    labels = spark.createDataFrame([(n, 1, n % 2) for n in range(100)], LABELS)
+    with stages_run(spark) as stages:
+        model = train_toxicity_model(corpus, labels, broadcast_rows=1_000, rate_corpus=True)
+        assert len(model.score(corpus).select("doc_id", "score").collect()) == 100
+    bigrams = model.tables.bigrams.count()
+    assert 0 < sum(stage.written_rows for stage in stages) < bigrams / 4
+    assert 0 < sum(stage.read_rows for stage in stages) < bigrams / 2
+
+
+def test_packs_and_turns_of_a_new_model_change_no_score(spark, labelled, models, monkeypatch):
+    monkeypatch.setattr(toxicity, "WORD_SHARD_BYTES", 20_000)
+    monkeypatch.setattr(kneser_ney, "PACK_BIGRAMS", 7)
+    monkeypatch.setattr(weight_sums, "TURN_BYTES", 1_000)
+    packed = train_toxicity_model(*labelled, broadcast_rows=300)
+    dice = random.Random(23)
+    texts = {n: example(dice, n % 5, n % 2, ["", "ish"]) for n in range(100)}
+    corpus = documents(spark, texts | {100: "grobxish", 101: "q", 102: None})
+    whole, cut = (each.score(corpus).orderBy("doc_id").toPandas() for each in (models[1], packed))
+    np.testing.assert_allclose(cut.score, whole.score, atol=1e-6)
+
+
+def test_a_shard_whose_words_only_end_texts_keeps_them(spark, monkeypatch):
+    monkeypatch.setattr(bigram_shards, "SHARD_WORDS", 1)
+    corpus = documents(spark, {n: f"ka {n}" for n in range(10)})
+    labels = spark.createDataFrame([(n, 1, n % 2) for n in range(10)], LABELS)
+    model = train_toxicity_model(corpus, labels)
+    assert model.tables.symbols.where("continued = 1").count() == 11
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in model.score(corpus).collect())
+
+
+def test_words_are_lower_case_letters_digits_and_bytes_beyond_ascii():
+    text = b"".join(b"x%cY " % byte for byte in range(256))
+    words = toxicity._tokens(Texts(text, np.array([0, len(text)]))).values().to_pylist()
+    assert words == re.findall(rb"[0-9a-z\x80-\xff]+", text.lower())
+
+
 @pytest.mark.parametrize("common_above", [0, 20, 10**9], ids=["all", "some", "none"])
 def test_shards_and_spread_words_change_no_score(
     spark, labelled, models, monkeypatch, common_above

@@ -1,15 +1,19 @@
-"""Components and salted joins on data that would overload one task, and scratch folders."""
+"""Components and salted joins on data that would overload one task, lookups, scratch folders."""
 
+import pickle
 import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import HashIndex, Tokens
 from farelake.llm.clusters import smallest_reachable
 from farelake.llm.frames import salted_join
-from farelake.llm.scratch import scratch_space, stored
+from farelake.llm.scratch import scratch_space, stored, stored_apart
+from farelake.llm.weight_sums import Weights
 from tests.llm import brute_force
 
 
@@ -47,3 +51,35 @@ def test_a_kept_result_lasts_as_long_as_the_space_around_its_own(spark):
             file = Path(urlsplit(stored(spark.range(3), keep=True).inputFiles()[0]).path)
         assert file.exists()
     assert not file.exists()
+
+
+def test_rows_stored_apart_outlast_the_others(spark):
+    kept, others, release = stored_apart([spark.range(4), spark.range(4, 7)], F.expr("id % 3 = 0"))
+    assert sorted(row.id for row in others.collect()) == [1, 2, 4, 5]
+    files = [Path(urlsplit(name).path) for (name,) in others.select(F.input_file_name()).collect()]
+    release()
+    assert not any(file.exists() for file in files)
+    assert sorted(row.id for row in kept.collect()) == [0, 3, 6]
+
+
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+def test_an_index_finds_its_keys_and_no_others(size):
+    wanted = np.append([0, 1, -1], np.random.default_rng(2).integers(-(2**63), 2**63, 10_000))
+    index = pickle.loads(pickle.dumps(HashIndex(wanted[:size])))
+    assert index.is_unique
+    assert index.places(wanted).tolist() == [*range(size), *[-1] * (len(wanted) - size)]
+
+
+def test_the_weights_of_equal_keys_are_added():
+    keys = np.random.default_rng(3).integers(-(2**63), 2**63, 100)
+    for twice in keys:
+        table = Weights.of(np.append(twice, keys), np.ones(101))
+        assert (table.values[table.keys.places(keys)] == 1 + (keys == twice)).all()
+
+
+def test_a_token_has_the_same_head_and_hash_at_any_place():
+    for word in (bytes(range(200, 200 + length)) for length in range(1, 41)):
+        starts = np.cumsum(np.full(8, 41)) - len(word)
+        tokens = Tokens(word.rjust(41) * 8, starts, starts + len(word), np.array([0, 8]))
+        assert set(tokens.heads(slice(None), 8).tolist()) == {int.from_bytes(word[:8], "little")}
+        assert len(set(tokens.hashes().tolist())) == 1

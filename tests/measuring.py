@@ -1,4 +1,4 @@
-"""What the stages of some Spark work sent back, held in memory and shuffled."""
+"""What the stages of some Spark work sent back, held in memory, shuffled, read and wrote."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ class Stage(NamedTuple):
     result_bytes: int
     peak_memory_bytes: int
     shuffled_rows: int
+    read_rows: int
+    written_rows: int
 
 
 @contextmanager
@@ -29,4 +31,4 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals = stage.resultSize(), stage.peakExecutionMemory(), stage.shuffleWriteRecords()
-            stages.append(Stage(*totals))
+            stages.append(Stage(*totals, stage.inputRecords(), stage.outputRecords()))
