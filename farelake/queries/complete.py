@@ -90,13 +90,14 @@ def complete_rerun(spark: SparkSession, data_dir: str, cut: datetime = FEBRUARY)
     for number, arrivals in enumerate((early, late, None), start=1):
         if arrivals is not None:
             arrivals.write.parquet(folder, mode="append")
-        silver = jobs.refresh_complete().read("silver_complete")
+        # Every Silver row is in exactly one day, undated rows too, so the days add up to Silver.
+        days = jobs.refresh_complete().read("gold_by_date")
         sizes = (
             F.lit(work.lake.open(table).latest().table_rows).cast("bigint").alias(column)
             for column, table in sized.items()
         )
         revenue = F.sum("total_amount").alias("total_amount")
-        runs.append(silver.agg(F.lit(number).alias("run_number"), *sizes, revenue))
+        runs.append(days.agg(F.lit(number).alias("run_number"), *sizes, revenue))
     return stack(runs)
 
 
