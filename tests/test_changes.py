@@ -9,9 +9,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from farelake.operators.changes import ChangeOrder, diff_versions, upsert
 from farelake.operators.upkeep import live_files
+from farelake.session import materialised
 from farelake.storage.versions import Batch, TableSpec
 from tests.building import INF, NAN, frame
 from tests.comparing import assert_rows, tuples
+from tests.measuring import stages_run
 
 SCHEMA = (
     StructType()
@@ -123,6 +125,38 @@ def test_a_deletion_removes_all_but_strictly_newer_rows_whenever_they_come(
     )
 
 
+def test_counted_changes_are_read_once_on_their_way_into_an_undivided_table(spark, lake):
+    odd = [(None, None, None, None, None), (1, None, 1, 1, NAN), (1, None, 2, None, 5.0)] * 2
+    table, changes = new_table(lake), materialised(rows_of(spark, odd))
+    for stored_rows in (0, 2):
+        with stages_run(spark) as stages:
+            version = upsert(table, changes, ORDER, input_rows=len(odd))
+        assert_rows(table.read(), newest(odd))
+        assert version.input_rows == len(odd)
+        assert sum(stage.read_rows for stage in stages) == len(odd) + stored_rows
+
+
+def test_counted_changes_divide_a_table_and_then_reach_only_their_bucket(
+    spark, lake, small_buckets
+):
+    table, rides = new_table(lake), [(ride, 1, 0, 1, 5.0) for ride in range(100)]
+    first = upsert(table, rows_of(spark, rides), ORDER, input_rows=len(rides))
+    second = upsert(table, rows_of(spark, [(99, 1, 1, 1, 6.0)]), ORDER, input_rows=1)
+    assert len(first.segments) == 5 and len(set(second.segments) - set(first.segments)) == 1
+    assert_rows(table.read(), [*rides[:-1], (99, 1, 1, 1, 6.0)])
+
+
+def test_a_batch_counted_as_empty_rewrites_nothing_unless_it_brings_deletions(spark, lake):
+    table, none = new_table(lake), rows_of(spark, [])
+    rides = [(1, None, 1, 1, 5.0), (2, 1, 1, 1, 5.0)]
+    first = upsert(table, rows_of(spark, rides), ORDER, input_rows=2)
+    assert upsert(table, none, ORDER, input_rows=0).segments == first.segments
+    upsert(table, none, ORDER, input_rows=0, deletions=rows_of(spark, rides[:1]))
+    assert_rows(table.read(), rides[1:])
+    upsert(table, rows_of(spark, rides), ORDER, input_rows=2, deletions=none)
+    assert_rows(table.read(), rides[1:])
+
+
 def test_a_diff_lists_inserts_updates_and_deletes_but_no_resends(spark, lake, tiny_buckets):
     table = new_table(lake)
     first = [(1, None, 1, 1, NAN), (2, 1, 1, 1, 5.0), (3, 1, 1, 2, 5.0)]

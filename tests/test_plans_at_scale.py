@@ -1,6 +1,7 @@
 """What Spark reads and shuffles: the properties that decide how the jobs behave on large tables."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,12 @@ from farelake.queries.workspace import FEBRUARY, Workspace, read_source
 from farelake.reports import traffic
 from farelake.rides import checked_zones, current_rides
 from farelake.schemas import BRONZE_TRIP
-from farelake.session import apply_defaults, materialised, shared_folder
+from farelake.session import apply_defaults, materialised, shared_folder, writing_unsorted
 from farelake.sources.csv_files import read_rows
 from farelake.sources.landing import list_files
+from farelake.storage.lake import Lake
+from farelake.storage.table import Table
+from tests.building import frame, trip
 from tests.comparing import assert_matches_sql, final_plan, paths_to_scans
 
 REPORTS = [
@@ -122,6 +126,23 @@ def test_settings_of_the_deployment_are_left_alone(spark, set_conf):
     assert apply_defaults(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
 
 
+def test_a_write_keeps_its_settings_when_one_beside_it_ends(spark, tmp_path, monkeypatch):
+    session, key = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    beside, write, seen = ExitStack(), Table._write, []
+
+    def write_after_the_other_ends(*args, **options):
+        beside.close()
+        seen.append(session.conf.get(key, None))
+        return write(*args, **options)
+
+    monkeypatch.setattr(Table, "_write", write_after_the_other_ends)
+    beside.enter_context(writing_unsorted(session))
+    silver = Lake(session, str(tmp_path)).table(SILVER_INCREMENTAL.spec)
+    for _ in range(2):
+        silver.overwrite(frame(session, [trip()], silver.spec.schema))
+    assert seen == ["8", None]
+
+
 def test_a_session_that_is_handed_in_keeps_its_settings(spark, odd_dir):
     session = spark.newSession()
     before = session.conf.getAll
