silver_apply_voids: make both summaries from one scan of Silver

Symptom: After every delivery, the date summary and the zone summary each scanned all of Silver.
Evidence: On 846,376 changes those eight scans read 3,668,808 of the query's 10,123,977 rows, in 524 tasks.
Fix: When both summaries are updated together, add Silver up once per pickup location and day, store that as silver_incremental_totals in the same commit, and roll both up from it. Its size follows locations and days, not rides. A summary that is updated alone reads Silver as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 566 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1713 -> 1701 s, shuffle 11.05 -> 11.06 GB, spill 0.48 -> 0.48 GB, read 31.47 -> 20.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 551 -> 571 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -86,7 +86,8 @@ class Stored:
     new rows of its one input, and appends them or, given ``upsert_by``, merges them by key.
 
     A summary with ``totals_by`` gets its first input as the totals of rides per group of those
-    columns, which an update can also keep by differences.
+    columns, which an update can also keep by differences. Summaries of one input that name the same
+    finer groups in ``rolled_up_from`` share one scan of it when they are updated together.
     """
 
     spec: TableSpec
@@ -96,6 +97,7 @@ class Stored:
     rules: tuple[Rule, ...] = ()
     upsert_by: ChangeOrder | None = None
     totals_by: tuple[str, ...] = ()
+    rolled_up_from: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:

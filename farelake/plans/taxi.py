@@ -115,11 +115,15 @@ SILVER_INCREMENTAL = Stored(
     upsert_by=RIDE_VERSIONS,
 )
 
+# Totals per location and day stay few however many rides there are, and give both summaries.
+_LOCATION_DAYS = ("pickup_location_id", *schemas.PICKUP_DATE_PARTS)
+
 GOLD_BY_DATE_CURRENT = Stored(
     TableSpec("gold_by_date_current"),
     Mode.COMPLETE,
     inputs=("silver_incremental",),
     totals_by=tuple(schemas.PICKUP_DATE_PARTS),
+    rolled_up_from=_LOCATION_DAYS,
 )
 
 GOLD_BY_ZONE = Stored(
@@ -128,6 +132,7 @@ GOLD_BY_ZONE = Stored(
     inputs=("silver_incremental", "zones_silver"),
     query=summaries.by_zone,
     totals_by=("pickup_location_id",),
+    rolled_up_from=_LOCATION_DAYS,
 )
 
 # The datasets from here on are optional. A deployment declares those that it wants.

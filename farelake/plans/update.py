@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 
 from farelake.operators.conform import SchemaMismatch
 from farelake.operators.expectations import RuleViolation, passing, passing_sql
-from farelake.operators.summaries import summarise
+from farelake.operators.summaries import summarise, summed_totals
 from farelake.plans.datasets import Mode, Pipeline, Source, Stored, View
 from farelake.plans.flow import Flow
 from farelake.plans.gate import Gate, Withdrawal
 from farelake.plans.logs import update_log
 from farelake.storage.lake import Lake, TableMoved, new_run_id
 from farelake.storage.table import Table, TableNotPublished
-from farelake.storage.versions import WriteKind
+from farelake.storage.versions import TableSpec, WriteKind
 from farelake.streaming.runner import CheckpointLost
 from farelake.streaming.running_totals import running_totals
 
@@ -75,6 +75,8 @@ class Update:
         self._commits: dict[str, str] = {}
         self._pinned: dict[str, DataFrame] = {}
         self._pinning = threading.RLock()
+        self._totals: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
+        self._totalling = threading.Lock()
 
     def run(
         self, only: Collection[str] | None = None, instead: Mapping[str, Work] | None = None
@@ -209,8 +211,30 @@ class Update:
             return self.read(name)
         if self._by_differences:
             return running_totals(self.lake, dataset.name, self._table(name), dataset.totals_by)
+        if self._shares_totals(dataset):
+            return self._shared_totals(dataset).groupBy(*dataset.totals_by).agg(*summed_totals())
         return summarise(self.read(name), *dataset.totals_by)
 
+    def _shares_totals(self, summary: Stored) -> bool:
+        """Whether another summary of this run is rolled up from the same totals."""
+        others = (self.pipeline[name] for name in self._commits if name != summary.name)
+        return bool(summary.rolled_up_from) and any(
+            isinstance(other, Stored)
+            and other.rolled_up_from == summary.rolled_up_from
+            and other.inputs[0] == summary.inputs[0]
+            for other in others
+        )
+
+    def _shared_totals(self, summary: Stored) -> DataFrame:
+        """The finer totals, which the first summary to ask stores as ``<input>_totals``."""
+        name, groups = summary.inputs[0], summary.rolled_up_from
+        with self._totalling:
+            if (name, groups) not in self._totals:
+                table = self.lake.table(TableSpec(f"{name}_totals"), self._commits[summary.name])
+                written = table.overwrite(summarise(self.read(name), *groups))
+                self._totals[name, groups] = table.read(written)
+            return self._totals[name, groups]
+
     def _publish(self, steps: Mapping[str, Future]) -> None:
         """Commit each group in which nothing has failed, then name and log its datasets."""
         spoilt = {commit for name, commit in self._commits.items() if steps[name].exception()}
